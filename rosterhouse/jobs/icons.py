@@ -5,24 +5,29 @@ from pyspark.sql import functions as F
 
 from rosterhouse.operators import scd
 from rosterhouse.plans import icons
-from rosterhouse.runtime import checkpoint, concurrently
+from rosterhouse.runtime import checkpoint, together
+from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.objects import write_objects
 
 
-def store_icons(listings: DataFrame, pages: DataFrame, images: DataFrame, lake: Lake) -> DataFrame:
+def store_icons(inputs: Inputs, lake: Lake) -> DataFrame:
     """Store a picture per troop, level and file, and return the store.
 
     An icon replaces the one that its key held; other stored icons stay. Pictures that could not be
     fetched are listed in the report ``unfetched_images``.
     """
-    manifest = checkpoint(icons.manifest(listings, pages))
+    listings, images = inputs.read("wiki_categories"), inputs.read("wiki_images")
+    manifest = checkpoint(icons.manifest(listings, inputs.read_spread("wiki_pages")))
     objects = icons.icon_objects(manifest, images)
     if lake.icons.exists():
         objects = scd.upsert(lake.icons.read(), objects, ["key"])
-    writes = {lake.icons: objects, lake.report("unfetched_images"): icons.unfetched(manifest, images)}
-    concurrently(lake.spark, lambda table: table.replace(writes[table]), writes)
-    return lake.icons.read()
+    stored, _ = together(
+        lake.spark,
+        lambda: lake.icons.replace(objects),
+        lambda: lake.report("unfetched_images").replace(icons.unfetched(manifest, images)),
+    )
+    return stored
 
 
 def export_images(images: DataFrame, folder: str) -> int:

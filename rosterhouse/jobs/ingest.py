@@ -12,7 +12,7 @@ from rosterhouse.model import DATE, STRING, TIMESTAMP, Snapshots, record
 from rosterhouse.operators import flatten
 from rosterhouse.operators.conform import conform
 from rosterhouse.plans import crawl, snapshots
-from rosterhouse.runtime import checkpoint, concurrently
+from rosterhouse.runtime import checkpoint, concurrently, together
 from rosterhouse.sources.lake import Lake
 
 # The columns that a flat table has beside those of its payloads.
@@ -25,7 +25,7 @@ _OWN_COLUMNS = {
 def validate_responses(
     responses: DataFrame, lake: Lake, top_clans: int = crawl.TOP_CLANS
 ) -> DataFrame:
-    """Judge every response, set the bad ones aside, and return all verdicts."""
+    """Check every response, set the bad ones aside, and return all verdicts."""
     inspected = checkpoint(crawl.inspect(responses, top_clans))
     lake.report("rejected_responses").replace(crawl.rejected(inspected))
     return inspected
@@ -35,9 +35,13 @@ def crawled_entities(
     responses: DataFrame, lake: Lake, top_clans: int = crawl.TOP_CLANS
 ) -> DataFrame:
     """Report what failed, and return the clans and members of the complete crawls."""
-    crawls = crawl.assemble(responses, validate_responses(responses, lake, top_clans))
-    lake.report("failed_crawls").replace(crawls.failures)
-    return crawls.entities
+    routes = crawl.follow(validate_responses(responses, lake, top_clans))
+    entities, _ = together(
+        lake.spark,
+        lambda: crawl.entities(responses, routes),
+        lambda: lake.report("failed_crawls").replace(crawl.failures(routes)),
+    )
+    return entities
 
 
 def load_raw_store(entities: DataFrame, lake: Lake) -> None:
@@ -63,11 +67,12 @@ def load_wide_tables(entities: DataFrame, lake: Lake) -> None:
     if not all(lake.wide(kind).exists() for kind in _OWN_COLUMNS):
         create_wide_tables(entities, lake)
     dated = entities.withColumns({"member_tag": F.col("tag"), "run_date": utc_date("snapshot_ts")})
-    flat = (
-        flatten.payload_rows(dated.where(F.col("kind") == kind), lake.wide(kind).schema(), own.names)
-        for kind, own in _OWN_COLUMNS.items()
-    )
-    _keep_last_of_day(Snapshots(*flat), lake)
+
+    def flat(kind: str) -> DataFrame:
+        payloads = dated.where(F.col("kind") == kind)
+        return flatten.payload_rows(payloads, lake.wide(kind).schema(), _OWN_COLUMNS[kind].names)
+
+    _keep_last_of_day(Snapshots(flat("clan"), flat("member")), lake)
 
 
 def flat_rows(nested: DataFrame) -> DataFrame:

@@ -47,8 +47,14 @@ def merge_report(staged: Staged, warehouse: Warehouse) -> DataFrame:
         rejected=of_type(scd.REJECTED),
         total_rows=warehouse.read_all(),
     )
-    unchanged = "incoming - inserted - changed - rejected AS unchanged"
-    return counts.selectExpr("table_name", "inserted", "changed", "rejected", unchanged, "total_rows")
+    return counts.selectExpr(
+        "table_name",
+        "inserted",
+        "changed",
+        "rejected",
+        "incoming - inserted - changed - rejected AS unchanged",
+        "total_rows",
+    )
 
 
 def load_camps_daily(raw: Snapshots, lake: Lake) -> DataFrame:

@@ -61,7 +61,7 @@ def compare_storage_forms(raw: Snapshots, lake: Lake) -> DataFrame:
     ``clans`` and ``top_trophies`` sum up each form's answer, and must agree. The forms are timed
     one after the other, from one prepared copy of the input.
     """
-    whole = Snapshots(raw.clans, snapshots.members_of(raw.members, raw.clans.distinct()))
+    whole = Snapshots(raw.clans, snapshots.members_of(raw.members, raw.clans))
     prepared = Snapshots(*map(materialize, snapshots.once(whole)))
     results = []
     for name, form in _FORMS.items():
@@ -81,7 +81,7 @@ def _load_nested(prepared: Snapshots, lake: Lake) -> list[str]:
 
 
 def _top_from_nested(lake: Lake) -> DataFrame:
-    return snapshots.top_players(snapshots.newest_members(lake.raw.read()))
+    return snapshots.top_players(lake.raw.read())
 
 
 def _load_documents(prepared: Snapshots, lake: Lake) -> list[str]:
@@ -95,7 +95,7 @@ def _load_documents(prepared: Snapshots, lake: Lake) -> list[str]:
 
 
 def _top_from_documents(lake: Lake) -> DataFrame:
-    return snapshots.top_players(documents.newest_members(lake.documents.read()), tie_break="path")
+    return documents.top_players(lake.documents.read())
 
 
 def _load_flat(prepared: Snapshots, lake: Lake) -> list[str]:
@@ -106,8 +106,7 @@ def _load_flat(prepared: Snapshots, lake: Lake) -> list[str]:
 
 
 def _top_from_flat(lake: Lake) -> DataFrame:
-    stored = Snapshots(lake.wide("clan").read(), lake.wide("member").read())
-    return snapshots.top_players(snapshots.newest_members(stored))
+    return snapshots.top_players(Snapshots(lake.wide("clan").read(), lake.wide("member").read()))
 
 
 _FORMS = {

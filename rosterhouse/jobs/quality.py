@@ -82,7 +82,7 @@ def profile_tables(locations: Mapping[str, Sequence[str]], lake: Lake) -> DataFr
     any_rows = spark.read.schema("unused int")
     counts = row_counts(row_count={name: any_rows.parquet(*at) for name, at in locations.items()})
     stored = (
-        union_named({name: scan_files(spark, at).select("length") for name, at in locations.items()})
+        union_named({name: scan_files(spark, at) for name, at in locations.items()})
         .groupBy("table_name")
         .agg(mebibytes(F.sum("length")).cast("double").alias("size_mib"))
     )

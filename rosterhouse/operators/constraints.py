@@ -75,7 +75,8 @@ def interval_problems(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     placed = join_null_safe(
         versions, with_neighbours(starts, keys, "start_date"), [*keys, "start_date"], "left"
     )
-    end, next_start = F.col("end_date"), F.expr("if(id < _last_id, start_date, following.start_date)")
+    end = F.col("end_date")
+    next_start = F.expr("if(id < _last_id, start_date, following.start_date)")
     problem = _each_that_applies(
         {
             "null_end": end.isNull(),
@@ -88,13 +89,13 @@ def interval_problems(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return placed.select("id", *keys, problem.alias("problem"))
 
 
-def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """One row: ``checked_rows`` with a value, ``orphan_rows`` without a parent, ``missing_keys``.
 
     Both sides are reduced to their distinct values first, so a popular parent is one row.
     """
     used = child.select(F.col(column).alias("key")).dropna().groupBy("key").count()
-    known = parent.select(F.col(parent_column).alias("key"), F.lit(True).alias("known")).distinct()
+    known = parent.select(F.col(parent_key).alias("key"), F.lit(True).alias("known")).distinct()
     return used.join(known, "key", "left").selectExpr(
         "coalesce(sum(count), 0) AS checked_rows",
         "coalesce(sum(count) FILTER (WHERE known IS NULL), 0) AS orphan_rows",

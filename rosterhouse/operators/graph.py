@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterhouse.operators.joins import join_summary
 from rosterhouse.runtime import checkpoint, materialize
 
 # PageRank steps between two checkpoints; their results are then combined to skip further steps.
@@ -37,13 +38,13 @@ def _least_neighbour(links: DataFrame, node: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the greater neighbours of every node to its least neighbour instead."""
-    relinked = links.join(_least_neighbour(links, "low"), "low", "left")
+    relinked = join_summary(links, _least_neighbour(links, "low"), ["low"], "left")
     return relinked.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    relinked = links.join(_least_neighbour(links, "high"), "high")
+    relinked = join_summary(links, _least_neighbour(links, "high"), ["high"], "left")
     return relinked.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
@@ -82,7 +83,7 @@ def page_rank(
     while largest_pending > tolerance:
         for step in range(_STEPS_PER_PASS):
             state = _pass_on(state, routes, step)
-        state, largest_pending = _settle(materialize(state))
+        state, largest_pending = _settle(checkpoint(state))
 
     total_mass = state.agg(F.sum("mass")).first()[0]
     return state.select("node", (F.col("mass") / (total_mass or 1.0)).alias("score"))
@@ -92,7 +93,7 @@ def _pass_on(state: DataFrame, routes: DataFrame, step: int) -> DataFrame:
     """Add ``pending_{step + 1}``: what each node receives of the others' ``pending_{step}``."""
     own = [F.expr(f"sum(if(share IS NULL, {name}, 0)) AS {name}") for name in state.columns[1:]]
     received = F.expr(f"sum(coalesce(share, 0) * pending_{step}) AS pending_{step + 1}")
-    sent = state.join(routes, F.expr("node = src"), "left")
+    sent = state.join(routes, F.expr("node = src"))
     return sent.groupBy(F.col("dst").alias("node")).agg(*own, received)
 
 

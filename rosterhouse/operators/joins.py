@@ -1,4 +1,4 @@
-"""Joins that Spark has no single word for: on keys that may be null, and on overlapping time."""
+"""Joins on keys that may be null, on keys that may be hot, and on overlapping time."""
 
 from collections.abc import Sequence
 
@@ -16,6 +16,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows`` to an aggregate with one row per key, so that a hot key can be split.
+
+    Adaptive execution only splits a join both of whose sides come straight from a shuffle. An
+    aggregate on the join keys needs no further shuffle, so a plain join to it leaves a hot key in
+    one task. The null-safe form hashes differently, and shuffles the small summary once more.
+    """
+    return join_null_safe(rows, summary.dropna(subset=list(keys)), keys, how)
+
+
 def join_overlapping(
     left: DataFrame,
     right: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rosterhouse.functions.times import OPEN_END, utc_date
 from rosterhouse.operators.dedup import keep_last
 from rosterhouse.operators.ids import with_ids
-from rosterhouse.operators.joins import join_null_safe
+from rosterhouse.operators.joins import join_null_safe, join_summary
 from rosterhouse.operators.ordering import with_neighbours
 
 # Values of the column change_type.
@@ -33,8 +33,7 @@ def open_versions(history: DataFrame) -> DataFrame:
 
 def open_versions_for(history: DataFrame, wanted: DataFrame) -> DataFrame:
     """The open versions that agree with some row of ``wanted`` in all of its columns."""
-    found = open_versions(history).join(wanted.distinct(), wanted.columns, "left_semi")
-    return found.select(*history.columns)
+    return join_summary(open_versions(history), wanted.distinct(), wanted.columns, "left_semi")
 
 
 def current_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -205,7 +204,8 @@ def _classify(compared: DataFrame, values: Sequence[str]) -> DataFrame:
 def _classify_versions(compared: DataFrame, values: Sequence[str]) -> DataFrame:
     too_early = F.col("start_date") <= F.col("_since")
     change_type = F.when(too_early, REJECTED).otherwise(F.col("change_type"))
-    return _classify(compared, values).withColumn("change_type", change_type).drop("_stored", "_since")
+    changes = _classify(compared, values).withColumn("change_type", change_type)
+    return changes.drop("_stored", "_since")
 
 
 def _end_at_next_start(starts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,18 +9,16 @@ Bodies are large and links are small. So responses are first reduced to a verdic
 the crawls are followed on those alone, and only the bodies that are wanted are joined back.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rosterhouse.functions import json_values as js
 from rosterhouse.functions.paths import document_path
 from rosterhouse.functions.text import tag_url
 from rosterhouse.model import CLAN_SNAPSHOT, PLAYER_SNAPSHOT, Snapshots
-from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.dedup import keep_first, keep_last
+from rosterhouse.operators.joins import join_summary
 from rosterhouse.runtime import checkpoint, materialize
 
 TOP_CLANS = 25
@@ -29,7 +27,7 @@ API_URL = "https://api.example/v1/"
 # The endpoints in the order in which a crawl visits them.
 ENDPOINTS = ("locations", "ranking", "clan", "player")
 # Keys that every payload of an endpoint must have, and that are not stored.
-PRUNED_KEYS = {"clan": ("labels", "badgeUrls", "memberList"), "player": ("clan", "labels")}
+PRUNED_KEYS = {"clan": ["labels", "badgeUrls", "memberList"], "player": ["clan", "labels"]}
 # Snapshot columns and fields that the API spells otherwise.
 PAYLOAD_KEYS = {
     "war_wins": "warWins",
@@ -44,19 +42,6 @@ PAYLOAD_KEYS = {
 _REQUEST = ["run_ts", "endpoint", "request_key"]
 
 
-class Crawls(NamedTuple):
-    """What came of a set of crawls.
-
-    ``entities`` has a row per clan and member of the complete ones: ``kind`` (``clan`` or
-    ``member``), ``clan_tag``, ``snapshot_ts``, ``tag``, ``landed_at`` and the pruned payload as the
-    map ``fields``. ``failures`` has a row per other crawl, with the first request that let it
-    down, the ``reason``, and its number of ``problems``.
-    """
-
-    entities: DataFrame
-    failures: DataFrame
-
-
 def inspect(responses: DataFrame, top_clans: int = TOP_CLANS) -> DataFrame:
     """Each response with its ``verdict``, ``entry_count`` and the request keys it ``links`` to.
 
@@ -140,69 +125,101 @@ def ranked_clans(responses: DataFrame, top_clans: int = TOP_CLANS) -> DataFrame:
 def missing_details(inspected: DataFrame, api_url: str = API_URL) -> DataFrame:
     """The clans and players that a crawl links to but has no JSON object for, and their ``url``."""
     requests = checkpoint(_requests(inspected))
-    clans = _follow(requests.where("endpoint = 'ranking'"), "clan", requests)
-    players = _follow(clans, "player", requests)
+    clans = _linked(requests.where("endpoint = 'ranking'"), "clan", requests)
+    players = _linked(clans, "player", requests)
     base = F.concat(F.lit(api_url), "endpoint", F.lit("s/"))
     return (
         clans.unionByName(players)
         .where("response_id IS NULL OR verdict = 'not_object'")
         .selectExpr("run_ts", "endpoint", "request_key AS tag", "coalesce(attempts, 0) AS attempts")
-        .distinct()
         .withColumn("url", tag_url(base, "tag"))
     )
 
 
-def assemble(responses: DataFrame, inspected: DataFrame) -> Crawls:
-    """Follow every crawl through the ``inspected`` responses, and fetch the payloads it needs."""
-    visits = _visits(checkpoint(_requests(inspected)))
-    stage = F.array_position(F.lit(list(ENDPOINTS)), F.col("endpoint"))
-    first = F.min_by(F.struct("endpoint", "request_key", "reason"), F.struct(stage, "request_key"))
-    failures = (
-        visits.where("reason IS NOT NULL")
-        .groupBy("run_ts")
-        .agg(first.alias("first"), F.count("*").alias("problems"))
-        .select("run_ts", "first.*", "problems")
-    )
-    wanted = materialize(
-        visits.where(F.col("endpoint").isin(*PRUNED_KEYS))
-        .join(failures.select("run_ts"), "run_ts", "left_anti")
-        .selectExpr("response_id", "if(endpoint = 'clan', request_key, linked_from) AS clan_tag")
-    )
-    pruned = F.when(F.col("endpoint") == "clan", F.lit(list(PRUNED_KEYS["clan"]))).otherwise(
-        F.lit(list(PRUNED_KEYS["player"]))
+def follow(inspected: DataFrame) -> DataFrame:
+    """A row per route through a crawl, from its country down to a player or as far as it leads.
+
+    For each endpoint after the first, a route has the ``{endpoint}_key`` requested and the id of
+    the ``{endpoint}_answer``. One that was cut short has the ``failure`` that ended it.
+    """
+    requests = checkpoint(_requests(inspected))
+    # One country per crawl. A crawl without an answered lookup keeps its row, to be reported.
+    lookup = """min_by(struct(request_key, verdict, links),
+                       if(endpoint = 'locations' AND verdict IS NOT NULL, request_key, NULL))"""
+    routes = (
+        requests.groupBy("run_ts")
+        .agg(F.expr(lookup).alias("lookup"))
+        .select("run_ts", "lookup.*")
+        .select("run_ts", "links", _failure("locations").alias("failure"))
     )
-    fields = F.map_filter(js.fields(js.parse("body")), lambda key, _: ~F.array_contains(pruned, key))
-    entities = responses.join(wanted, "response_id").select(
-        F.expr("if(endpoint = 'clan', 'clan', 'member') AS kind"),
+    next_key = F.expr("explode_outer(if(failure IS NULL, array_distinct(links), NULL))")
+    for endpoint in ENDPOINTS[1:]:
+        answers = requests.where(F.col("endpoint") == endpoint).drop("endpoint", "attempts")
+        failure = F.when(F.isnull("request_key"), F.col("failure")).otherwise(_failure(endpoint))
+        reached = {"request_key": f"{endpoint}_key", "response_id": f"{endpoint}_answer"}
+        routes = (
+            routes.withColumn("request_key", next_key)
+            .drop("links")
+            .join(answers, ["run_ts", "request_key"], "left")
+            .withColumn("failure", failure)
+            .withColumnsRenamed(reached)
+            .drop("verdict")
+        )
+    return checkpoint(routes.drop("links"))
+
+
+def failures(routes: DataFrame) -> DataFrame:
+    """The crawls that store nothing, each with its first failed request and the ``reason``."""
+    failed = routes.where("failure IS NOT NULL").select("run_ts", "failure.*")
+    stage = F.array_position(F.lit(list(ENDPOINTS)), F.col("endpoint"))
+    return keep_first(failed, ["run_ts"], [stage, "request_key"])
+
+
+def entities(responses: DataFrame, routes: DataFrame) -> DataFrame:
+    """The clans and members of the crawls in which no route failed.
+
+    Has ``kind`` (``clan`` or ``member``), ``clan_tag``, ``snapshot_ts``, ``tag``, ``landed_at``
+    and the pruned payload as the map ``fields``.
+    """
+    failed = routes.where("failure IS NOT NULL").select("run_ts").distinct()
+    answers = "explode(array_compact(array(clan_answer, player_answer))) AS response_id"
+    complete = join_summary(routes, failed, ["run_ts"], "left_anti")
+    wanted = materialize(complete.selectExpr("clan_key AS clan_tag", answers).distinct())
+
+    is_clan = F.col("endpoint") == "clan"
+    pruned = F.when(is_clan, F.lit(PRUNED_KEYS["clan"])).otherwise(F.lit(PRUNED_KEYS["player"]))
+    fields = js.fields(js.parse("body"))
+    return responses.join(wanted, "response_id").select(
+        F.when(is_clan, "clan").otherwise("member").alias("kind"),
         "clan_tag",
         F.col("run_ts").alias("snapshot_ts"),
         F.col("request_key").alias("tag"),
         F.col("fetched_at").alias("landed_at"),
-        fields.alias("fields"),
+        F.map_filter(fields, lambda key, _: ~F.array_contains(pruned, key)).alias("fields"),
     )
-    return Crawls(entities, failures)
 
 
-def to_snapshots(entities: DataFrame) -> Snapshots:
+def to_snapshots(crawled: DataFrame) -> Snapshots:
     """Entities in the typed snapshot columns, with everything that was sent kept in ``payload``."""
+    own_columns = crawled.columns
+
+    def value(field: StructField) -> Column:
+        if field.name in own_columns:
+            return F.col(field.name)
+        sent = F.col("fields")[PAYLOAD_KEYS.get(field.name, field.name)]
+        return js.as_type(sent, field.dataType, PAYLOAD_KEYS).alias(field.name)
 
     def typed(kind: str, schema: StructType) -> DataFrame:
-        values = (
-            js.as_type(F.col("fields")[PAYLOAD_KEYS.get(f.name, f.name)], f.dataType, PAYLOAD_KEYS)
-            if f.name not in entities.columns
-            else F.col(f.name)
-            for f in schema
-        )
-        rows = entities.where(F.col("kind") == kind).select(*values, js.encode("fields"))
-        return rows.toDF(*schema.names, "payload")
+        rows = crawled.where(F.col("kind") == kind)
+        return rows.select(*map(value, schema), js.encode("fields").alias("payload"))
 
     return Snapshots(typed("clan", CLAN_SNAPSHOT), typed("member", PLAYER_SNAPSHOT))
 
 
-def to_documents(entities: DataFrame) -> DataFrame:
+def to_documents(crawled: DataFrame) -> DataFrame:
     """Entities as documents of ``path`` and ``data``."""
     path = document_path("clan_tag", "snapshot_ts", F.expr("if(kind = 'member', tag, NULL)"))
-    return entities.select(path.alias("path"), js.encode("fields").alias("data"))
+    return crawled.select(path.alias("path"), js.encode("fields").alias("data"))
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
@@ -244,29 +261,23 @@ def _requests(inspected: DataFrame) -> DataFrame:
     return grouped.select(*_REQUEST, "attempts", "answer.*")
 
 
-def _follow(answers: DataFrame, endpoint: str, requests: DataFrame) -> DataFrame:
-    """The requests that ``answers`` link to, made or not, once per answer ``linked_from``."""
+def _linked(answers: DataFrame, endpoint: str, requests: DataFrame) -> DataFrame:
+    """The requests to an endpoint that ``answers`` link to, whether they were made or not."""
     wanted = answers.select(
         "run_ts",
         F.lit(endpoint).alias("endpoint"),
-        F.explode(F.array_distinct(F.array_compact("links"))).alias("request_key"),
-        F.col("request_key").alias("linked_from"),
+        F.explode(F.array_compact("links")).alias("request_key"),
     )
-    return wanted.join(requests.where(F.col("endpoint") == endpoint), _REQUEST, "left")
+    return wanted.distinct().join(requests.where(F.col("endpoint") == endpoint), _REQUEST, "left")
 
 
-def _visits(requests: DataFrame) -> DataFrame:
-    """Every request that a crawl needs, with the ``reason`` why it lets the crawl down, if any."""
-    # One country per crawl. A crawl without an answered lookup still gets a row, to be reported.
-    lookups = requests.where("endpoint = 'locations' AND response_id IS NOT NULL")
-    starts = requests.select("run_ts", F.lit("locations").alias("endpoint")).distinct()
-    country = keep_first(lookups, ["run_ts", "endpoint"], ["request_key"])
-    stages = [starts.join(country, ["run_ts", "endpoint"], "left")]
-    for endpoint in ENDPOINTS[1:]:
-        stages.append(_follow(stages[-1], endpoint, requests))
-    reason = """CASE
-        WHEN response_id IS NULL THEN 'no_answer'
+def _failure(endpoint: str) -> Column:
+    """What is wrong with a needed request, going by its answer's verdict and links; else null."""
+    no_country = "array_size(array_compact(links)) = 0" if endpoint == "locations" else "false"
+    reason = f"""CASE
+        WHEN verdict IS NULL THEN 'no_answer'
         WHEN verdict != 'ok' THEN verdict
-        WHEN endpoint = 'locations' AND size(array_compact(links)) = 0 THEN 'unknown_country'
+        WHEN {no_country} THEN 'unknown_country'
         WHEN exists(links, tag -> tag IS NULL) THEN 'null_tag' END"""
-    return checkpoint(union_all(stages).withColumn("reason", F.expr(reason)).drop("links"))
+    failure = f"struct('{endpoint}' AS endpoint, request_key, {reason} AS reason)"
+    return F.expr(f"if({reason} IS NULL, NULL, {failure})")

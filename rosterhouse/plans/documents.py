@@ -68,6 +68,12 @@ def newest_members(documents: DataFrame) -> DataFrame:
     return keep_first(typed, ["path", "clan_tag"], ["write_seq"], keep=list(values))
 
 
+def top_players(documents: DataFrame) -> DataFrame:
+    """Per clan, ``name`` and ``trophies`` of the best among its newest member documents."""
+    order = snapshots.best_first(tie_break="path")
+    return keep_first(newest_members(documents), ["clan_tag"], order, keep=["name", "trophies"])
+
+
 def payloads(documents: DataFrame) -> DataFrame:
     """``kind`` and the map ``fields`` of every clan and member document that is a JSON object."""
     known = documents.withColumn("kind", paths.document_kind("path")).where("kind IS NOT NULL")
@@ -92,7 +98,7 @@ def disagreements(documents: DataFrame, members: DataFrame) -> DataFrame:
         keep_first(_parsed(addressed).select(*key, "write_seq", trophies), key, ["write_seq"])
     )
     originals = (
-        snapshots.members_of(members, copies.select(SNAPSHOT_KEY).distinct())
+        snapshots.members_of(members, copies)
         .selectExpr(*key, "trophies AS snapshot_trophies", "true AS in_snapshots")
         .distinct()
     )

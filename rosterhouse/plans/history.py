@@ -7,13 +7,14 @@ the same result in one pass, however many runs there are.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterhouse.functions.times import OPEN_END
 from rosterhouse.model import CLAN, PLAYER, SNAPSHOT_KEY, Snapshots
 from rosterhouse.operators import scd
 from rosterhouse.operators.joins import join_overlapping
-from rosterhouse.operators.ordering import least_in_force, value_positions
+from rosterhouse.operators.ordering import least_in_force
 from rosterhouse.plans import normalize
 from rosterhouse.plans.snapshots import roster_spans
-from rosterhouse.runtime import materialize
+from rosterhouse.runtime import checkpoint, materialize
 
 
 def clan_observations(clans: DataFrame) -> DataFrame:
@@ -31,31 +32,18 @@ def player_observations(members: DataFrame, spans: DataFrame) -> DataFrame:
     sightings = normalize.player_rows(
         members.join(spans, SNAPSHOT_KEY), "snapshot_ts AS start_date", "held_until"
     )
-    movers = materialize(
-        members.groupBy("tag", "clan_tag").count().groupBy("tag").count().where("count > 1")
-    )
+    clan_counts = members.groupBy("tag").agg(F.count_distinct("clan_tag").alias("clans"))
+    movers = materialize(clan_counts.where("clans > 1"))
     # Most players are only ever seen in one clan, and then every sighting counts as it is.
     settled = sightings.join(movers, "tag", "left_anti").drop("held_until").distinct()
-    contested = materialize(sightings.join(movers, "tag", "left_semi").distinct())
-    return settled.unionByName(_smallest_clan_in_force(contested))
-
 
-def _smallest_clan_in_force(sightings: DataFrame) -> DataFrame:
-    instants = sightings.select(F.explode(F.array("start_date", "held_until")).alias("instant"))
-    steps = materialize(
-        value_positions(instants.distinct(), [], "instant").select("instant", "below")
-    )
     state = F.struct("clan_id", *(name for name in PLAYER.values if name != "clan_id"))
-    spans = (
-        sightings.join(steps.toDF("start_date", "first_step"), "start_date", "left")
-        .join(steps.toDF("held_until", "end_step"), "held_until", "left")
-        .select("tag", "first_step", "end_step", state.alias("state"))
-    )
-    return (
-        least_in_force(spans, ["tag"], "state", steps.count())
-        .join(steps.toDF("start_date", "step"), "step", "left")
-        .select("tag", "state.*", "start_date")
+    until = F.nullif("held_until", F.lit(OPEN_END))
+    contested = sightings.join(movers, "tag", "left_semi").select(
+        "tag", "start_date", until.alias("until"), state.alias("state")
     )
+    winners = least_in_force(checkpoint(contested), ["tag"], "state", "start_date", "until")
+    return settled.unionByName(winners.selectExpr("tag", "state.*", "instant AS start_date"))
 
 
 def clan_history(clans: DataFrame) -> DataFrame:
@@ -84,7 +72,11 @@ def player_clan_timeline(player: DataFrame, clan: DataFrame) -> DataFrame:
     """Each player version beside every version of their clan, for the time that the two share."""
     interval = ["start_date", "end_date"]
     players = player.selectExpr(
-        "id AS player_version", "tag AS player_tag", "clan_id AS clan_tag", "townhall_level", *interval
+        "id AS player_version",
+        "tag AS player_tag",
+        "clan_id AS clan_tag",
+        "townhall_level",
+        *interval,
     )
     clans = clan.selectExpr(
         "id AS clan_version", "tag AS clan_tag", "clan_level", "war_wins", *interval

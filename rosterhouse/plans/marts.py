@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.numbers import exact_mean
+from rosterhouse.operators.joins import join_summary
 from rosterhouse.operators.ordering import exact_quantiles
 from rosterhouse.operators.scd import open_versions
 
@@ -30,8 +31,9 @@ def clan_stats(
         open_versions(player)
         .groupBy(F.col("tag").alias("player_id"), F.col("clan_id").alias("clan_tag"))
         .agg(F.count("*").alias("versions"), F.count_distinct("start_date").alias("starts"))
-        .join(clan.select(F.col("tag").alias("clan_tag")).distinct(), "clan_tag", "left_semi")
     )
+    known_clans = clan.selectExpr("tag AS clan_tag").distinct()
+    memberships = join_summary(memberships, known_clans, ["clan_tag"], "left_semi")
     mean_level = exact_mean(
         F.expr("sum(level * versions)"), F.expr("sum(versions) FILTER (WHERE level IS NOT NULL)")
     )
@@ -99,13 +101,11 @@ def mean_strength(
     clan_stats_mart: DataFrame, village: str | None = None, troop_type: str | None = None
 ) -> DataFrame:
     """Mean of the clans' average levels per item type; a large clan weighs no more than a small."""
+    mean = F.try_divide(F.sum("avg_level").cast("double"), F.count("avg_level"))
     return (
         _narrowed(clan_stats_mart, village, troop_type)
         .groupBy("troop_type")
-        .agg(
-            F.try_divide(F.sum("avg_level").cast("double"), F.count("avg_level")).alias("mean_level"),
-            F.count_distinct("clan_tag").alias("clan_count"),
-        )
+        .agg(mean.alias("mean_level"), F.count_distinct("clan_tag").alias("clan_count"))
     )
 
 

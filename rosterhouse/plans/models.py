@@ -138,5 +138,5 @@ def _predict_held_out(examples: DataFrame, label: Column, family: str, name: str
     least, greatest = training.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
         return held_out.withColumn(name, F.lit(least or 0.0)).drop("features")
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4, predictionCol=name)
-    return model.fit(training).transform(held_out).drop("features")
+    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(training)
+    return model.setPredictionCol(name).transform(held_out).drop("features")

@@ -7,6 +7,7 @@ from rosterhouse.model import SNAPSHOT_KEY, Snapshots
 from rosterhouse.operators import graph
 from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.dedup import keep_first
+from rosterhouse.operators.joins import join_summary
 from rosterhouse.operators.ordering import with_neighbours
 from rosterhouse.plans.snapshots import roster_spans
 from rosterhouse.runtime import checkpoint
@@ -65,7 +66,8 @@ def families(members: DataFrame) -> DataFrame:
     """
     memberships = checkpoint(members.select("tag", "clan_tag").distinct())
     anchors = memberships.groupBy("tag").agg(F.min("clan_tag").alias("anchor"))
-    links = memberships.join(anchors, "tag").selectExpr("clan_tag AS src", "anchor AS dst")
+    anchored = join_summary(memberships, anchors, ["tag"], "left")
+    links = anchored.selectExpr("clan_tag AS src", "anchor AS dst")
     components = graph.connected_components(links).toDF("clan_tag", "family")
     # All clans of a player are in one family, so counting players at their anchor counts them once.
     clans = checkpoint(
@@ -77,7 +79,7 @@ def families(members: DataFrame) -> DataFrame:
     sizes = clans.groupBy("family").agg(
         F.count("*").alias("family_clans"), F.sum("players").alias("family_players")
     )
-    return clans.join(sizes, "family").select("clan_tag", *sizes.columns)
+    return join_summary(clans, sizes, ["family"], "left").select("clan_tag", *sizes.columns)
 
 
 def attraction(members: DataFrame, damping: float = 0.85) -> DataFrame:

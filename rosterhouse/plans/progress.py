@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rosterhouse.functions.times import utc_date
 from rosterhouse.model import ITEM_LISTS
 from rosterhouse.operators.dedup import keep_first, keep_last
+from rosterhouse.operators.joins import join_summary
 from rosterhouse.operators.ordering import with_neighbours, with_rank
 from rosterhouse.plans.normalize import achievement_entries, item_entries
 
@@ -66,7 +67,8 @@ def daily_upgrades(members: DataFrame) -> DataFrame:
     )
     entries = item_entries(camps, ["clan_tag", "stamps"]).dropna(subset=["village", "level"])
     varied = entries.groupBy(held).agg(F.expr("min(level) < max(level) AS varies")).where("varies")
-    sightings = entries.join(varied, held, "left_semi").withColumn("seen", F.explode("stamps"))
+    moving = join_summary(entries, varied, held, "left_semi")
+    sightings = moving.withColumn("seen", F.explode("stamps"))
     levels = keep_first(sightings, [*held, "seen"], ["clan_tag", "position"], keep=["level"])
     return (
         with_neighbours(levels, held, "seen", ["level"])
@@ -102,7 +104,7 @@ def item_name_collisions(members: DataFrame) -> DataFrame:
         .agg(F.count_distinct("tag").alias("players"), F.max("max_level").alias("max_level"))
     )
     shared = variants.groupBy("name").agg(F.count("*").alias("variants")).where("variants > 1")
-    return variants.join(shared, "name").select(
+    return join_summary(variants, shared, ["name"], "inner").select(
         "name", "type", "village", "variants", "players", "max_level"
     )
 

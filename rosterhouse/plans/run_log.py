@@ -81,7 +81,8 @@ def store_speeds(runs: DataFrame) -> DataFrame:
         ],
         record(store=STRING, step=STRING, dag_id=STRING, task_id=STRING),
     )
-    medians = exact_quantiles(runs.join(steps, TASK, "left_semi"), TASK, "duration", {"median": 0.5})
+    measured = runs.join(steps, TASK, "left_semi")
+    medians = exact_quantiles(measured, TASK, "duration", {"median": 0.5})
     return (
         steps.join(medians, TASK, "left")
         .fillna({"row_count": 0})

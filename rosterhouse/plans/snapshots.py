@@ -15,7 +15,9 @@ from rosterhouse.functions.times import OPEN_END, utc_date
 from rosterhouse.model import ITEM_LISTS, SNAPSHOT_KEY, Snapshots
 from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.dedup import greatest_instant, keep_first, keep_last
+from rosterhouse.operators.joins import join_summary
 from rosterhouse.operators.ordering import with_neighbours
+from rosterhouse.runtime import checkpoint
 
 
 def last_run(clans: DataFrame) -> datetime | None:
@@ -35,7 +37,7 @@ def once(snapshots: Snapshots) -> Snapshots:
 
 def members_of(members: DataFrame, clans: DataFrame) -> DataFrame:
     """The member rows that belong to the snapshots in ``clans``."""
-    return members.join(clans.select(SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
+    return join_summary(members, clans.select(SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "left_semi")
 
 
 def newest_clans(clans: DataFrame) -> DataFrame:
@@ -45,8 +47,16 @@ def newest_clans(clans: DataFrame) -> DataFrame:
 
 def newest_members(snapshots: Snapshots, time: str = "snapshot_ts") -> DataFrame:
     """The member rows at each clan's greatest ``time``. Repeated rows are left to the next step."""
-    stamps = snapshots.clans.groupBy("clan_tag").agg(F.max(time).alias(time))
-    return snapshots.members.join(stamps, ["clan_tag", time], "left_semi")
+    stamps = _newest_stamps(snapshots.clans, time)
+    return join_summary(snapshots.members, stamps, ["clan_tag", time], "left_semi")
+
+
+def newest_rosters(snapshots: Snapshots, *columns: str) -> DataFrame:
+    """Tags and ``columns`` of the newest members, stored for plans that read them several times.
+
+    The raw history, which is many times their size, is then scanned only once.
+    """
+    return checkpoint(newest_members(snapshots).select("clan_tag", "tag", *columns).distinct())
 
 
 def newest(*sources: Snapshots, per: Sequence[str] = ()) -> Snapshots:
@@ -70,10 +80,14 @@ def best_first(tie_break: str = "tag") -> list[Column | str]:
     return [F.isnull("trophies"), -F.col("trophies").cast("bigint"), tie_break]
 
 
-def top_players(members: DataFrame, carry: Sequence[str] = (), tie_break: str = "tag") -> DataFrame:
-    """Per clan, the ``carry`` columns, ``name`` and ``trophies`` of the member with most."""
-    candidates = members.select("clan_tag", *carry, "name", "trophies", tie_break)
-    return keep_first(candidates, ["clan_tag"], best_first(tie_break)).drop(tie_break)
+def top_players(snapshots: Snapshots, time: str = "snapshot_ts") -> DataFrame:
+    """Per clan: its greatest ``time``, and ``name`` and ``trophies`` of its best member then.
+
+    Every snapshot is reduced to its best member first, so that no roster is shuffled.
+    """
+    members = snapshots.members.select("clan_tag", time, "tag", "name", "trophies")
+    best = keep_first(members, ["clan_tag", time], best_first(), keep=["name", "trophies"])
+    return best.join(_newest_stamps(snapshots.clans, time), ["clan_tag", time])
 
 
 def item_count() -> Column:
@@ -133,3 +147,7 @@ def thinned(snapshots: Snapshots, keep_all_for: timedelta = timedelta(hours=24))
         return rows.where(is_recent).unionByName(members_of(rows.where(~is_recent), closing))
 
     return once(Snapshots(*map(thin, snapshots)))
+
+
+def _newest_stamps(clans: DataFrame, time: str) -> DataFrame:
+    return clans.groupBy("clan_tag").agg(F.max(time).alias(time))

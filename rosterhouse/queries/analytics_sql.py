@@ -48,7 +48,8 @@ CLAN_DAILY_TREND = f"""
            war_wins::BIGINT - lag(war_wins) OVER w AS wins_gained,
            clan_points::BIGINT - lag(clan_points) OVER w AS points_gained,
            if(clan_points IS NULL, NULL,
-              rank() OVER (PARTITION BY run_date ORDER BY clan_points DESC NULLS LAST)) AS points_rank
+              rank() OVER (PARTITION BY run_date ORDER BY clan_points DESC NULLS LAST))
+               AS points_rank
     FROM (SELECT *, {utc_date("snapshot_ts")} AS run_date FROM clan_snapshots
           QUALIFY row_number() OVER (PARTITION BY clan_tag, run_date ORDER BY snapshot_ts DESC) = 1)
     WINDOW w AS (PARTITION BY clan_tag ORDER BY run_date)"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.functions.paths import segment
 from rosterhouse.jobs import ingest
-from rosterhouse.plans import documents, snapshots
+from rosterhouse.plans import documents
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 
@@ -17,7 +17,7 @@ def document_latest_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_player_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member with most trophies among each clan's newest documents."""
-    return snapshots.top_players(document_latest_members(spark, data_dir), tie_break="path")
+    return documents.top_players(Inputs(spark, data_dir).read("raw_documents"))
 
 
 def document_find(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +42,8 @@ def document_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         before.join(after, "prefix", "left")
         .fillna({"remaining_count": 0})
-        .selectExpr(
-            "prefix", "count - remaining_count AS deleted_count", "remaining_count", "last_write_seq"
-        )
+        .withColumn("deleted_count", F.col("count") - F.col("remaining_count"))
+        .select("prefix", "deleted_count", "remaining_count", "last_write_seq")
     )
 
 

@@ -3,7 +3,8 @@
 from rosterhouse.queries.common_sql import json_integer, json_object, json_string
 
 _PARSED = f"""parsed AS (
-    SELECT *, string_split(path, '/') AS segments, {json_object("data")} AS doc FROM raw_documents)"""
+    SELECT *, string_split(path, '/') AS segments, {json_object("data")} AS doc
+    FROM raw_documents)"""
 
 DOCUMENT_LATEST_MEMBERS = f"""
     WITH {_PARSED}
@@ -33,12 +34,12 @@ DOCUMENT_FIND = f"""
 
 DOCUMENT_DELETE = f"""
     WITH {_PARSED},
-    judged AS (
+    marked AS (
         SELECT *, (doc -> '$.raidOptIn')::VARCHAR IS DISTINCT FROM 'false' AS stays FROM parsed)
     SELECT segments[1] AS prefix, count(*) FILTER (WHERE NOT stays) AS deleted_count,
            count(*) FILTER (WHERE stays) AS remaining_count,
            max(write_seq) FILTER (WHERE stays) AS last_write_seq
-    FROM judged GROUP BY ALL"""
+    FROM marked GROUP BY ALL"""
 
 WIDE_SCHEMA_INFERENCE = rf"""
     WITH {_PARSED},

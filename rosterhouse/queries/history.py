@@ -68,7 +68,8 @@ def backfill_clan_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_player_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player history, rebuilt as if every hourly merge had run."""
-    versions = maintenance.backfill_players(Inputs(spark, data_dir).snapshots(), Lake.scratch(spark))
+    raw = Inputs(spark, data_dir).snapshots()
+    versions = maintenance.backfill_players(raw, Lake.scratch(spark))
     return versions.drop("id").withColumn("end_date", utc_text("end_date"))
 
 

@@ -32,7 +32,8 @@ def merge_outcomes(stored: str, incoming: str, values: str) -> str:
                     WHEN i.state IS NOT DISTINCT FROM c.state THEN 'unchanged'
                     WHEN c.start_date >= {LAST_RUN} THEN 'rejected' ELSE 'changed' END AS outcome
         FROM (SELECT *, struct_pack({values}) AS state FROM ({incoming})) i
-        LEFT JOIN (SELECT *, struct_pack({values}) AS state FROM {_current(stored)}) c USING (tag)"""
+        LEFT JOIN (SELECT *, struct_pack({values}) AS state FROM {_current(stored)}) c
+        USING (tag)"""
 
 
 def _merged(stored: str, incoming: str, values: str) -> str:
@@ -51,7 +52,8 @@ def _versions(observations: str, values: str) -> str:
         SELECT *, {utc_text(f"lead(start_date, 1, {OPEN_END}) OVER later")} AS end_date
         FROM (FROM ({observations})
               WINDOW earlier AS (PARTITION BY tag ORDER BY start_date)
-              QUALIFY struct_pack({values}) IS DISTINCT FROM lag(struct_pack({values})) OVER earlier)
+              QUALIFY struct_pack({values})
+                  IS DISTINCT FROM lag(struct_pack({values})) OVER earlier)
         WINDOW later AS (PARTITION BY tag ORDER BY start_date)"""
 
 
@@ -87,7 +89,8 @@ SCD1_INSERT_LEAGUES = f"""
 SCD2_VERSIONED_DAILY = f"""
     WITH days AS (
         SELECT clan_tag AS tag, name, members AS members_count, clan_level,
-               {utc_date("snapshot_ts")} AS start_date, struct_pack(name, members, clan_level) AS state
+               {utc_date("snapshot_ts")} AS start_date,
+               struct_pack(name, members, clan_level) AS state
         FROM clan_snapshots
         QUALIFY row_number() OVER (PARTITION BY tag, start_date ORDER BY snapshot_ts DESC) = 1),
     starts AS (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterhouse.jobs.icons import export_images, store_icons
+from rosterhouse.model import ITEM_LISTS
 from rosterhouse.operators.captions import captioned_images
 from rosterhouse.plans import icons, normalize, snapshots
 from rosterhouse.runtime import scratch_folder
@@ -29,20 +30,14 @@ def icon_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def icon_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the icon store, and list each stored object's source, size and checksum."""
-    inputs = Inputs(spark, data_dir)
-    stored = store_icons(
-        inputs.read("wiki_categories"),
-        inputs.read_spread("wiki_pages"),
-        inputs.read("wiki_images"),
-        Lake.scratch(spark),
-    )
+    stored = store_icons(Inputs(spark, data_dir), Lake.scratch(spark))
     return icons.fingerprints(stored).selectExpr("key AS icon_key", "url", "byte_count", "sha256")
 
 
 def camp_icon_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's items, each linked to the icon of its level where there is one."""
     inputs = Inputs(spark, data_dir)
-    members = snapshots.newest_members(inputs.snapshots())
+    members = snapshots.newest_rosters(inputs.snapshots(), *ITEM_LISTS)
     pictures = icons.chosen_pictures(icon_manifest(spark, data_dir), inputs.read("wiki_images"))
     return icons.link_icons(normalize.player_camp(members), normalize.item(members), pictures)
 

@@ -14,8 +14,7 @@ from rosterhouse.sources.lake import Lake
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every response, after the bad ones have been quarantined."""
-    responses = Inputs(spark, data_dir).read_spread("api_responses")
-    inspected = ingest.validate_responses(responses, Lake.scratch(spark))
+    inspected = ingest.validate_responses(_responses(spark, data_dir), Lake.scratch(spark))
     return crawl.with_answer_flag(inspected).select(
         "response_id", "endpoint", "verdict", "entry_count", "is_answer"
     )
@@ -33,13 +32,12 @@ def top_ranked_clans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clan and player details that each crawl still needs, with the address to ask."""
-    return crawl.missing_details(crawl.inspect(Inputs(spark, data_dir).read_spread("api_responses")))
+    return crawl.missing_details(crawl.inspect(_responses(spark, data_dir)))
 
 
 def failed_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawls that store nothing, each with the first request that let it down, and why."""
-    _, lake = _crawled(spark, data_dir)
-    return lake.report("failed_crawls").read()
+    return crawl.failures(crawl.follow(crawl.inspect(_responses(spark, data_dir))))
 
 
 def ingest_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +45,12 @@ def ingest_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     entities, lake = _crawled(spark, data_dir)
     ingest.load_raw_store(entities, lake)
     stored = lake.raw.read()
+    snapshot = ["snapshot_ts", "clan_tag"]
     clans = stored.clans.selectExpr(
-        "snapshot_ts", "clan_tag", "'clan' AS kind", "clan_tag AS tag", "name", "clan_points AS points"
+        *snapshot, "'clan' AS kind", "clan_tag AS tag", "name", "clan_points AS points"
     )
     members = stored.members.withColumn("item_count", snapshots.item_count()).selectExpr(
-        "snapshot_ts", "clan_tag", "'member' AS kind", "tag", "name", "trophies AS points", "item_count"
+        *snapshot, "'member' AS kind", "tag", "name", "trophies AS points", "item_count"
     )
     return union_all([clans, members])
 
@@ -88,7 +87,10 @@ def ingest_wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).read_spread("api_responses")
+
+
 def _crawled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lake]:
     lake = Lake.scratch(spark)
-    responses = Inputs(spark, data_dir).read_spread("api_responses")
-    return ingest.crawled_entities(responses, lake), lake
+    return ingest.crawled_entities(_responses(spark, data_dir), lake), lake

@@ -15,7 +15,7 @@ _ANSWERS = f"""
         SELECT *, CASE WHEN endpoint = 'clan' THEN {json_list("payload", "memberList")}
                        WHEN endpoint <> 'player' THEN {json_list("payload", "items")} END AS entries
         FROM parsed),
-    judged AS (
+    marked AS (
         SELECT *,
             CASE WHEN status IS DISTINCT FROM 200 THEN 'http_error'
                  WHEN payload IS NULL THEN 'not_object'
@@ -29,7 +29,7 @@ _ANSWERS = f"""
             response_id IS NOT DISTINCT FROM max(response_id) FILTER (WHERE status = 200)
                 OVER (PARTITION BY run_ts, endpoint, request_key) AS is_answer
         FROM listed),
-    answers AS (SELECT * FROM judged WHERE is_answer),
+    answers AS (SELECT * FROM marked WHERE is_answer),
     entries AS (
         SELECT *, {json_string("entry", "tag")} AS tag
         FROM (SELECT run_ts, endpoint, request_key, unnest(entries) AS entry,
@@ -44,11 +44,11 @@ _ANSWERS = f"""
           AND {json_string("entry", "countryCode")} = request_key
         QUALIFY row_number() OVER (PARTITION BY run_ts, request_key ORDER BY place) = 1)"""
 
-_CRAWLS = f"""{_ANSWERS},
+CRAWLS = f"""{_ANSWERS},
     lookups AS (
         SELECT run_ts, 'locations' AS endpoint,
                min(request_key) FILTER (WHERE is_answer AND endpoint = 'locations') AS request_key
-        FROM judged GROUP BY run_ts),
+        FROM marked GROUP BY run_ts),
     rankings AS (
         SELECT run_ts, 'ranking' AS endpoint, id::VARCHAR AS request_key
         FROM lookups JOIN countries USING (run_ts, request_key) WHERE id IS NOT NULL),
@@ -79,7 +79,7 @@ RESPONSE_VALIDATION = f"""
     WITH {_ANSWERS}
     SELECT response_id, endpoint, verdict,
            if(verdict = 'ok', len(entries), NULL)::INT AS entry_count, is_answer
-    FROM judged"""
+    FROM marked"""
 
 LOCATION_LOOKUP = f"""
     WITH {_ANSWERS}
@@ -104,20 +104,19 @@ REFETCH_REQUESTS = f"""
         SELECT run_ts, 'player', tag FROM clans JOIN entries USING (run_ts, endpoint, request_key))
     SELECT run_ts, endpoint, request_key AS tag, count(response_id) AS attempts,
            'https://api.example/v1/' || endpoint || 's/' || replace(request_key, '#', '%23') AS url
-    FROM wanted LEFT JOIN judged USING (run_ts, endpoint, request_key)
+    FROM wanted LEFT JOIN marked USING (run_ts, endpoint, request_key)
     WHERE request_key IS NOT NULL
     GROUP BY run_ts, endpoint, request_key
     HAVING count(payload) FILTER (WHERE is_answer) = 0"""
 
 FAILED_CRAWLS = f"""
-    WITH {_CRAWLS}
-    SELECT run_ts, endpoint, request_key, reason, count(*) OVER (PARTITION BY run_ts) AS problems
-    FROM needed WHERE reason IS NOT NULL
+    WITH {CRAWLS}
+    SELECT run_ts, endpoint, request_key, reason FROM needed WHERE reason IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY run_ts ORDER BY
         list_position(['locations', 'ranking', 'clan', 'player'], endpoint), request_key) = 1"""
 
 INGEST_RAW_SNAPSHOTS = f"""
-    WITH {_CRAWLS}
+    WITH {CRAWLS}
     SELECT run_ts AS snapshot_ts, clan_tag, if(endpoint = 'clan', 'clan', 'member') AS kind,
            request_key AS tag, {json_string("payload", "name")} AS name,
            if(endpoint = 'clan', {json_integer("payload", "clanPoints")},
@@ -130,7 +129,7 @@ INGEST_RAW_SNAPSHOTS = f"""
 
 # Without document_id, which only has to be unique.
 INGESTED_DOCUMENTS = f"""
-    WITH {_CRAWLS}
+    WITH {CRAWLS}
     SELECT clan_tag || '/' || {utc_text("run_ts")}
                || replace(printf('.%06d', epoch_us(run_ts) % 1000000), '.000000', '') || '+00:00/'
                || if(endpoint = 'clan', 'clan', 'member_' || request_key) || '_info.json' AS path,
@@ -143,7 +142,7 @@ INGESTED_DOCUMENTS = f"""
     FROM stored"""
 
 INGEST_WIDE_TABLES = f"""
-    WITH {_CRAWLS}
+    WITH {CRAWLS}
     SELECT clan_tag, request_key AS member_tag, {utc_date("run_ts")} AS run_date,
            {json_string("payload", "name")} AS name,
            {json_integer("payload", "townHallLevel")} AS townhalllevel,

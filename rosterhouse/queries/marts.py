@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterhouse.jobs.marts import publish_mart, run_sql
 from rosterhouse.jobs.refresh import refresh
-from rosterhouse.model import BUILDER_VILLAGE, HOME_VILLAGE
+from rosterhouse.model import BUILDER_VILLAGE, HOME_VILLAGE, ITEM_LISTS
 from rosterhouse.plans import marts, normalize, snapshots
 from rosterhouse.runtime import scratch_folder
 from rosterhouse.sources.inputs import Inputs
@@ -88,7 +88,7 @@ def _clan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    members = snapshots.newest_members(inputs.snapshots())
+    members = snapshots.newest_rosters(inputs.snapshots(), *ITEM_LISTS)
     return marts.clan_stats(
         normalize.player_camp(members), normalize.item(members), **inputs.histories()
     )
@@ -96,7 +96,7 @@ def _clan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    members = snapshots.newest_members(inputs.snapshots())
+    members = snapshots.newest_rosters(inputs.snapshots(), "achievements")
     return marts.player_activity(
         normalize.player_achievement(members),
         normalize.achievement(members),

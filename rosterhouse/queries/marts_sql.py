@@ -1,6 +1,8 @@
 """Plain SQL for the results of ``queries.marts``."""
 
-from rosterhouse.queries.common_sql import OPEN_END
+from rosterhouse.queries.common_sql import OPEN_END, json_integer, json_list, json_string
+from rosterhouse.queries.history_sql import SCD2_MERGE_PLAYERS
+from rosterhouse.queries.ingest_sql import CRAWLS
 from rosterhouse.queries.normalized_sql import (
     NORM_ACHIEVEMENT,
     NORM_ITEM,
@@ -64,3 +66,36 @@ ROSTERS_AT_PAST_MOMENT = f"""
     FROM (FROM stored_clans {_VALID_THEN}) c
     LEFT JOIN (FROM stored_players {_VALID_THEN}) p ON p.clan_id = c.tag
     GROUP BY ALL"""
+
+_CRAWLED_LISTS = ", ".join(
+    f"""[struct_pack(name := {json_string("e", "name")}, level := {json_integer("e", "level")},
+                     max_level := {json_integer("e", "maxLevel")},
+                     village := {json_string("e", "village")})
+         FOR e IN {json_list("payload", name)}] AS {name}"""
+    for name in ("troops", "heroes", "spells")
+)
+
+# Each level gives the input tables' names to their state after one more stage of the refresh.
+HOURLY_REFRESH = f"""
+    WITH {CRAWLS},
+    crawled AS (SELECT clan_tag, run_ts AS snapshot_ts FROM stored WHERE endpoint = 'clan'),
+    all_clans AS (SELECT clan_tag, snapshot_ts FROM clan_snapshots UNION FROM crawled),
+    all_members AS (
+        FROM player_snapshots ANTI JOIN crawled USING (clan_tag, snapshot_ts)
+        UNION ALL BY NAME
+        SELECT clan_tag, run_ts AS snapshot_ts, request_key AS tag,
+               {json_string("payload", "name")} AS name,
+               {json_integer("payload", "townHallLevel")} AS town_hall_level,
+               struct_pack(id := {json_integer("payload", "league.id", "BIGINT")},
+                           name := {json_string("payload", "league.name")}) AS league,
+               {_CRAWLED_LISTS}
+        FROM stored WHERE endpoint = 'player')
+    FROM (
+        WITH clan_snapshots AS (FROM all_clans), player_snapshots AS (FROM all_members),
+        merged_clans AS (SELECT tag FROM stored_clans UNION SELECT clan_tag FROM all_clans),
+        merged_players AS (
+            SELECT * REPLACE ((end_date || '+00')::TIMESTAMPTZ AS end_date)
+            FROM ({SCD2_MERGE_PLAYERS}))
+        FROM (
+            WITH stored_clans AS (FROM merged_clans), stored_players AS (FROM merged_players)
+            {MART_CLAN_STATS}))"""

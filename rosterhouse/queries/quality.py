@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterhouse.jobs.quality import compare_sizes, full_report, profile_tables
+from rosterhouse.model import ITEM_LISTS
 from rosterhouse.plans import normalize, quality, sizes, snapshots
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
@@ -19,7 +20,8 @@ PROFILED_TABLES = (
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line per check of the warehouse's values, history and size, with whether it passed."""
     inputs = Inputs(spark, data_dir)
-    return full_report(inputs.histories(), inputs.read("store_objects"), inputs.read("size_baseline"))
+    listing, baseline = inputs.read("store_objects"), inputs.read("size_baseline")
+    return full_report(inputs.histories(), listing, baseline)
 
 
 def dq_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def dq_key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphans under each of the warehouse's six foreign keys."""
     inputs = Inputs(spark, data_dir)
-    members = snapshots.newest_members(inputs.snapshots())
+    members = snapshots.newest_rosters(inputs.snapshots(), "league", "achievements", *ITEM_LISTS)
     return quality.orphans(inputs.histories() | normalize.tables_without_history(members))
 
 

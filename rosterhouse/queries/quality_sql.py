@@ -12,7 +12,8 @@ _MIB = "round_even(sum(length)::DOUBLE * 1000 / 1048576, 0) / 1000"
 
 DQ_ANOMALIES = f"""
     SELECT table_name, id, tag, column_name, bad_value
-    FROM {_VERSIONS} UNPIVOT (bad_value FOR column_name IN (members_count, war_wins, townhall_level))
+    FROM {_VERSIONS}
+    UNPIVOT (bad_value FOR column_name IN (members_count, war_wins, townhall_level))
     WHERE bad_value < 0"""
 
 DQ_SCD2_INTERVALS = f"""
@@ -47,7 +48,7 @@ DQ_FOREIGN_KEYS = _WAREHOUSE + " UNION ALL ".join(
     f"""SELECT '{child}' AS child_table, '{column}' AS child_column, count(key) AS checked_rows,
                count(orphan) AS orphan_rows, count(DISTINCT orphan) AS missing_keys
         FROM (SELECT {column} AS key,
-                     if(EXISTS (FROM {parent} p WHERE p.{key} = c.{column}), NULL, {column}) AS orphan
+                     if(EXISTS (FROM {parent} p WHERE p.{key} = c.{column}), NULL, key) AS orphan
               FROM {child} c)"""
     for child, column, parent, key in (
         ("player", "clan_id", "clan", "tag"),

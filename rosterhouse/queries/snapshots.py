@@ -11,7 +11,7 @@ from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.wide_tables import WideTable
 
-# Members with at least this many trophies are worth a look; with fewer than that, worth deleting.
+# A member is strong from the first number of trophies on, and weak below the second.
 STRONG_TROPHIES = 3000
 WEAK_TROPHIES = 1500
 
@@ -33,7 +33,7 @@ def latest_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_player_per_clan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member with most trophies in each clan's newest snapshot."""
-    return snapshots.top_players(snapshots.newest_members(Inputs(spark, data_dir).snapshots()))
+    return snapshots.top_players(Inputs(spark, data_dir).snapshots()).drop("snapshot_ts")
 
 
 def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +52,7 @@ def top_player_from_wide_tables(spark: SparkSession, data_dir: str) -> DataFrame
     lake = Lake.scratch(spark)
     ingest.copy_to_wide_tables(Inputs(spark, data_dir).snapshots(), lake)
     stored = Snapshots(lake.wide("clan").read(), lake.wide("member").read())
-    members = snapshots.newest_members(stored, time="run_date")
-    return snapshots.top_players(members, carry=["run_date"])
+    return snapshots.top_players(stored, time="run_date")
 
 
 def wide_table_find(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +91,6 @@ def wide_table_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flat_members(spark: SparkSession, data_dir: str) -> WideTable:
     table = Lake.scratch(spark).wide("member")
-    table.replace_dates(ingest.flat_rows(Inputs(spark, data_dir).read("player_snapshots").distinct()))
+    members = Inputs(spark, data_dir).read("player_snapshots").distinct()
+    table.replace_dates(ingest.flat_rows(members))
     return table

@@ -21,7 +21,7 @@ SNAPSHOT_RETENTION = f"""
     WITH closing AS (
         SELECT clan_tag, max(snapshot_ts) AS snapshot_ts, true AS closes
         FROM clan_snapshots GROUP BY clan_tag, {_RUN_DATE}),
-    judged AS (
+    marked AS (
         SELECT *, closes OR snapshot_ts > {LAST_RUN} - INTERVAL 24 HOUR AS kept
         FROM (SELECT 'clan_snapshots' AS table_name, clan_tag, snapshot_ts, '' AS tag
               FROM clan_snapshots
@@ -30,7 +30,7 @@ SNAPSHOT_RETENTION = f"""
     SELECT table_name, {_RUN_DATE} AS run_date, count(*) AS rows_before,
            count(DISTINCT (clan_tag, snapshot_ts, tag)) FILTER (WHERE kept) AS rows_kept,
            count(DISTINCT (clan_tag, snapshot_ts)) FILTER (WHERE kept) AS snapshots_kept
-    FROM judged GROUP BY ALL"""
+    FROM marked GROUP BY ALL"""
 
 WIDE_TABLE_FIND = f"""
     WITH {_FLAT_MEMBERS}

@@ -1,4 +1,4 @@
-"""The streaming jobs, run over whole input tables in their order of arrival, to the final result."""
+"""The final results of the streaming jobs, fed whole input tables in their order of arrival."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

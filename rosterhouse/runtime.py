@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -35,7 +36,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute narrow ``rows`` once, into storage that outlives any executor."""
+    """Compute ``rows`` once, into storage that outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -72,6 +73,11 @@ def concurrently[A, R](spark: SparkSession, job: Callable[[A], R], items: Iterab
     return [future.result() for future in running]
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent ``steps`` at once, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A few given rows, or none, as a DataFrame that needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

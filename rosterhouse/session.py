@@ -20,8 +20,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Nested snapshots grow about fifty times when decoded; smaller splits keep tasks short.
     "spark.sql.files.maxPartitionBytes": "32m",
+    # For the same reason, a file's size understates what broadcasting it would take.
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run is many short stages, and a stream repeats them: keep planning and compiling cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,6 +1,7 @@
 """Small metadata files on whatever file system Spark is configured for. Nothing is deleted."""
 
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -22,12 +23,14 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names directly in ``folder``; none if it is missing."""
-        system, location = self._locate(folder)
-        if not system.exists(location):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(location))
+    def subfolders(self, folder: str) -> list[str]:
+        """The sorted names of the folders directly in ``folder``; none if it is missing."""
+        entries = self._entries(folder)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def entry_count(self, folder: str) -> int:
+        """How many files and folders are directly in ``folder``; 0 if it is missing."""
+        return len(self._entries(folder))
 
     def make_folder(self, folder: str) -> None:
         system, location = self._locate(folder)
@@ -42,9 +45,13 @@ class Files:
             stream.close()
 
     def create_text(self, folder: str, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing one is never replaced."""
+        """Create a file that appears whole or not at all. An existing one is never replaced.
+
+        It is drafted beside ``folder``, so that the folder only ever holds finished files.
+        """
+        self.make_folder(folder)
         system, location = self._locate(f"{folder}/{name}")
-        draft = self._path(f"{folder}/.draft-{uuid.uuid4().hex}")
+        draft = self._path(f"{folder}.draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -53,6 +60,10 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"{folder}/{name}")
 
+    def _entries(self, folder: str) -> Sequence[JavaObject]:
+        system, location = self._locate(folder)
+        return system.listStatus(location) if system.exists(location) else []
+
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location

@@ -1,6 +1,6 @@
 """Where each store lies below the one output folder that a job is given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,8 +9,9 @@ from rosterhouse.model import SIZE_BASELINE
 from rosterhouse.runtime import scratch_folder
 from rosterhouse.session import prepare
 from rosterhouse.sources.documents import Collection
+from rosterhouse.sources.files import Files
 from rosterhouse.sources.snapshots import SNAPSHOT_SCHEMAS, RawStore, StagingArea
-from rosterhouse.sources.tables import Table, TableSet
+from rosterhouse.sources.tables import Table, TableSet, Versions
 from rosterhouse.sources.warehouse import Warehouse
 from rosterhouse.sources.wide_tables import WideTable
 
@@ -59,3 +60,13 @@ class Lake:
     def stream_progress(self, name: str) -> str:
         """The checkpoint folder of a streaming job."""
         return f"{self.path}/streams/{name}"
+
+    def superseded_folders(self) -> Iterator[str]:
+        """The data folders that no store uses any more, for an operator to expire."""
+        files, pending = Files(self.spark), [self.path]
+        while pending:
+            versions = Versions(self.spark, pending.pop())
+            if files.exists(versions.manifest_folder):
+                yield from versions.superseded()
+            else:
+                pending += (f"{versions.path}/{name}" for name in files.subfolders(versions.path))

@@ -95,7 +95,7 @@ class StagingArea:
 
     def newest(self) -> Staged:
         """The latest run whose tables were all written."""
-        runs = (int(name) for name in Files(self.spark).names(self.path) if name[-1].isdigit())
+        runs = map(int, Files(self.spark).subfolders(self.path))
         for micros in sorted(runs, reverse=True):
             run = self._run(micros)
             if run.versions.latest().version:

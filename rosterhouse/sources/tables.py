@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes a table before it writes the new one, so a failed job loses it, and
 a job cannot read the table that it replaces. Here every write goes to a new folder and is then
 published by a small manifest that names the folders making up the table. A write that stops
-halfway is never seen. Old folders stay until the storage's own lifecycle rules expire them.
+halfway is never seen. Nothing is deleted; ``Versions.superseded`` lists what could be.
 """
 
 import json
@@ -42,10 +42,12 @@ class Versions:
         self._files = Files(spark)
 
     def latest(self) -> Manifest:
-        names = [name for name in self._files.names(self.manifest_folder) if name[0].isdigit()]
-        if not names:
+        """The newest manifest. They are numbered without gaps, so their count is its number."""
+        version = self._files.entry_count(self.manifest_folder)
+        if not version:
             return Manifest()
-        return Manifest(**json.loads(self._files.read_text(f"{self.manifest_folder}/{names[-1]}")))
+        text = self._files.read_text(f"{self.manifest_folder}/{version:08d}.json")
+        return Manifest(**json.loads(text))
 
     def folders(self) -> list[str]:
         """The paths of the folders that hold the latest version's data, oldest first."""
@@ -75,7 +77,7 @@ class Versions:
         in_use = {folder.split("/")[0] for folder in latest.folders}
         return [
             f"{self.path}/{name}"
-            for name in self._files.names(self.path)
+            for name in self._files.subfolders(self.path)
             if "v" < name < f"v{latest.version + 1:08d}" and name not in in_use
         ]
 
@@ -124,7 +126,8 @@ class StoredTable:
         schema = self._layout(manifest)
         if not folders:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.load([f"{self.path}/{name}" for name in folders], self._format, schema)
+        paths = [f"{self.path}/{name}" for name in folders]
+        return self.spark.read.load(paths, self._format, schema)
 
 
 class Table(StoredTable):

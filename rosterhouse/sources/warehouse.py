@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterhouse.model import TABLES, TableSpec
 from rosterhouse.operators import scd
@@ -81,13 +82,10 @@ class Warehouse:
         """Write as little as the changes allow: nothing, only the new rows, or the whole table."""
         table = self.stored(spec.name)
         changes = self._change_log(spec.name).replace(changes, label)
-        kinds = {scd.CHANGED}
-        if table.exists():
-            kinds = {kind for (kind,) in changes.select("change_type").distinct().collect()}
-        if not kinds & {scd.NEW, scd.CHANGED}:
+        rewrite = not table.exists() or _has(changes, scd.CHANGED)
+        if not rewrite and not _has(changes, scd.NEW):
             return
 
-        rewrite = scd.CHANGED in kinds
         if spec.keeps_history and rewrite:
             rows = scd.apply_history_changes(stored, changes, spec.keys, greatest_id(stored))
         elif spec.keeps_history:
@@ -98,3 +96,7 @@ class Warehouse:
             rows = changes.select(*stored.columns)
         write = table.replace if rewrite else table.append
         write(rows, label)
+
+
+def _has(changes: DataFrame, change_type: str) -> bool:
+    return not changes.where(F.col("change_type") == change_type).isEmpty()

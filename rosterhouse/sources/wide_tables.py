@@ -50,7 +50,7 @@ class WideTable(StoredTable):
             _FOLDER_COLUMN, F.coalesce("run_date", F.raise_error("a row has no run_date"))
         )
         dated.write.partitionBy(_FOLDER_COLUMN).parquet(f"{self.path}/{folder}")
-        names = Files(self.spark).names(f"{self.path}/{folder}")
+        names = Files(self.spark).subfolders(f"{self.path}/{folder}")
         written = [f"{folder}/{name}" for name in names if name.startswith(_FOLDER_COLUMN)]
         self._swap(base, {*emptied, *map(_date_of, written)}, written, schema)
 
@@ -61,7 +61,7 @@ class WideTable(StoredTable):
         params: Mapping[str, Any] | None = None,
     ) -> DataFrame:
         """The rows of a run date that meet a condition, with their JSON columns decoded."""
-        rows = self._judged(run_date, condition, params)
+        rows = self._marked(run_date, condition, params)
         return flatten.decode_columns(rows.where("_matches").drop("_matches"))
 
     def delete(
@@ -75,21 +75,21 @@ class WideTable(StoredTable):
         With neither a date nor a condition, that is everything. A row for which the condition is
         null stays. Whole dates are removed without rewriting anything.
         """
-        rows = self._judged(run_date, condition, params)
+        rows = self._marked(run_date, condition, params)
         counts = _count_by_date(rows.where("_matches"))
         if counts and condition is None:
             base = self.versions.latest()
             self._swap(base, counts, [], self._layout(base))
         elif counts:
-            touched = _judge(self.read_dates(counts), condition, params)
+            touched = _mark(self.read_dates(counts), condition, params)
             self.replace_dates(touched.where("_matches IS NOT TRUE"), emptied=counts)
         return counts
 
-    def _judged(
+    def _marked(
         self, run_date: date | None, condition: str | None, params: Mapping[str, Any] | None
     ) -> DataFrame:
         rows = self.read() if run_date is None else self.read_dates([run_date])
-        return _judge(rows, "true" if condition is None else condition, params)
+        return _mark(rows, "true" if condition is None else condition, params)
 
     def _swap(
         self, base: Manifest, removed: Collection[date], added: list[str], schema: StructType
@@ -106,7 +106,7 @@ def _date_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
-def _judge(rows: DataFrame, condition: str, params: Mapping[str, Any] | None) -> DataFrame:
+def _mark(rows: DataFrame, condition: str, params: Mapping[str, Any] | None) -> DataFrame:
     """Add ``_matches``, the value of the condition."""
     literal_braces = condition.replace("{", "{{").replace("}", "}}")
     return rows.sparkSession.sql(

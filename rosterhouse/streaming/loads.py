@@ -14,7 +14,7 @@ from rosterhouse.jobs import marts, staging
 from rosterhouse.model import BOOLEAN, TABLES, TIMESTAMP, Snapshots, record
 from rosterhouse.operators.dedup import greatest_instant
 from rosterhouse.plans import history, snapshots
-from rosterhouse.runtime import concurrently, materialize
+from rosterhouse.runtime import concurrently, materialize, together
 from rosterhouse.sources.files import Files
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.snapshots import SNAPSHOT_SCHEMAS
@@ -76,11 +76,11 @@ class WarehouseLoader(RawStoreJob):
         carried = Snapshots(**self._rosters.read())
 
         self._merge(carried, fresh, last_applied, label)
-        closing_steps = (
+        together(
+            self.spark,
             lambda: marts.refresh_marts(self.lake),
             lambda: self._rosters.replace(snapshots.newest(carried, fresh)._asdict()),
         )
-        concurrently(self.spark, lambda step: step(), closing_steps)
         # Written last: until the runs are listed, a retry goes through the batch again.
         new_runs = received.clans.select("snapshot_ts").subtract(known_runs.drop("applied"))
         listed = new_runs.withColumn("applied", _later("snapshot_ts", last_applied))
@@ -99,7 +99,8 @@ class WarehouseLoader(RawStoreJob):
                 warehouse.merge_observed(name, history.clan_observations(fresh.clans), label)
             elif name == "player":
                 seen = history.player_observations(members, spans)
-                warehouse.merge_observed(name, seen.where(_later("start_date", last_applied)), label)
+                unmerged = seen.where(_later("start_date", last_applied))
+                warehouse.merge_observed(name, unmerged, label)
             else:
                 warehouse.merge(name, overwritten[name], label=label)
 

@@ -7,16 +7,17 @@ from pyspark.sql.types import StructType
 from rosterhouse.functions.text import name_id
 from rosterhouse.model import BIGINT, BOOLEAN, CLAN, INT, SNAPSHOT_KEY, STRING, TIMESTAMP, record
 from rosterhouse.operators import scd
-from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.dedup import keep_first, least_instant
+from rosterhouse.operators.joins import join_summary
 from rosterhouse.operators.ordering import value_positions
 from rosterhouse.plans import history, normalize, snapshots
 from rosterhouse.runtime import checkpoint
 from rosterhouse.sources.lake import Lake
-from rosterhouse.sources.tables import UpsertTable
+from rosterhouse.sources.tables import Table, UpsertTable
 from rosterhouse.streaming.job import InboxJob
 
 _SNAPSHOT = {"clan_tag": STRING, "snapshot_ts": TIMESTAMP}
+_TRACKED_CLAN_FIELDS = ("name", "members", "war_wins", "clan_level", "clan_points")
 
 
 class ClanHistory(InboxJob):
@@ -27,9 +28,7 @@ class ClanHistory(InboxJob):
     """
 
     name = "clan_history"
-    reads = {
-        "clan_snapshots": [*SNAPSHOT_KEY, "name", "members", "war_wins", "clan_level", "clan_points"]
-    }
+    reads = {"clan_snapshots": [*SNAPSHOT_KEY, *_TRACKED_CLAN_FIELDS]}
 
     def __init__(self, lake: Lake, inbox: str) -> None:
         super().__init__(lake, inbox)
@@ -41,10 +40,10 @@ class ClanHistory(InboxJob):
         arrived = checkpoint(history.clan_observations(batch))
         self._log.append(arrived, label)
         since = arrived.groupBy("tag").agg(F.min("start_date").alias("since"))
-        recent = self._log.read().where(F.col("start_date") >= least_instant(arrived, "start_date"))
-        replayed = recent.join(since, "tag").where("start_date >= since").distinct()
+        logged = join_summary(_as_recent(self._log, arrived, "start_date"), since, ["tag"], "inner")
+        replayed = logged.where("start_date >= since").distinct()
 
-        stored = self._versions.read().join(since, "tag", "left")
+        stored = join_summary(self._versions.read(), since, ["tag"], "left")
         interrupted = stored.where("start_date < since AND since <= end_date").drop("end_date")
         redone = scd.to_versions(interrupted.unionByName(replayed), CLAN.keys, CLAN.values)
         untouched = stored.where("since IS NULL OR end_date < since")
@@ -105,9 +104,10 @@ class TopPlayers(InboxJob):
         rows = self._contenders.read().drop("leads").unionByName(batch)
         rows = rows.withColumn("is_record", F.isnull("tag"))
         best = checkpoint(keep_first(rows, [*SNAPSHOT_KEY, "is_record"], snapshots.best_first()))
-        newest = best.where("is_record").groupBy("clan_tag").agg(F.max("snapshot_ts").alias("newest"))
+        records = best.where("is_record")
+        newest = records.groupBy("clan_tag").agg(F.max("snapshot_ts").alias("newest"))
         contenders = (
-            best.join(newest, "clan_tag", "left")
+            join_summary(best, newest, ["clan_tag"], "left")
             .where("newest IS NULL OR snapshot_ts >= newest")
             .withColumn("leads", F.expr("NOT is_record AND snapshot_ts <=> newest"))
         )
@@ -144,14 +144,18 @@ class SnapshotCompleteness(InboxJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._log.append(_first_arrivals(batch), label)
-        touched = checkpoint(batch.select(SNAPSHOT_KEY).distinct())
-        recent = self._log.read().where(F.col("snapshot_ts") >= least_instant(touched, "snapshot_ts"))
-        self._status.upsert(_completeness(snapshots.members_of(recent, touched)), label)
+        touched = snapshots.members_of(_as_recent(self._log, batch, "snapshot_ts"), batch)
+        self._status.upsert(_completeness(touched), label)
 
     def result(self) -> DataFrame:
         return self._status.read()
 
 
+def _as_recent(log: Table, batch: DataFrame, time: str) -> DataFrame:
+    """The log from the batch's earliest ``time`` on; file statistics let Spark skip the rest."""
+    return log.read().where(F.col(time) >= least_instant(batch, time))
+
+
 def _first_arrivals(arrivals: DataFrame) -> DataFrame:
     rows = arrivals.groupBy(*SNAPSHOT_KEY, "tag", "declared")
     return rows.agg(F.min("landed_at").alias("landed_at"))
@@ -159,9 +163,10 @@ def _first_arrivals(arrivals: DataFrame) -> DataFrame:
 
 def _completeness(arrivals: DataFrame) -> DataFrame:
     """The status of each snapshot whose record, a row without a tag, is among ``arrivals``."""
-    first = _first_arrivals(arrivals)
+    first = checkpoint(_first_arrivals(arrivals))
     records = first.where("tag IS NULL").withColumnRenamed("landed_at", "recorded_at")
     landings = value_positions(first.where("tag IS NOT NULL"), SNAPSHOT_KEY, "landed_at")
+    complete_at = "if(declared BETWEEN 0 AND landed, greatest(recorded_at, filled_at), NULL)"
     return (
         records.join(landings, SNAPSHOT_KEY, "left")
         .groupBy(*SNAPSHOT_KEY, "declared", "recorded_at")
@@ -169,10 +174,5 @@ def _completeness(arrivals: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(equal), 0) AS landed"),
             F.expr("max(landed_at) FILTER (WHERE below < declared) AS filled_at"),
         )
-        .selectExpr(
-            *SNAPSHOT_KEY,
-            "declared",
-            "landed",
-            "if(declared BETWEEN 0 AND landed, greatest(recorded_at, filled_at), NULL) AS complete_at",
-        )
+        .selectExpr(*SNAPSHOT_KEY, "declared", "landed", f"{complete_at} AS complete_at")
     )
