@@ -14,6 +14,7 @@ from rosterhouse.plans.crawl import TOP_CLANS
 from rosterhouse.session import build_session
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
+from rosterhouse.sources.objects import read_entity_files
 from rosterhouse.streaming import documents, loads, run_log, snapshots
 
 _LOADERS = {
@@ -59,6 +60,16 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     lake.report("failed_crawls").read().groupBy("endpoint", "reason").count().show()
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy snapshots that were kept as documents, or as a file per entity, into the raw store."""
+    lake = Lake(spark, options.lake)
+    if options.entity_files:
+        kept = read_entity_files(spark, options.input)
+    else:
+        kept = Inputs(spark, options.input).read("raw_documents")
+    ingest.import_documents(kept, lake)
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the clan and player history from all raw snapshots."""
     raw, lake = Inputs(spark, options.input).snapshots(), Lake(spark, options.lake)
@@ -127,6 +138,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("ingest", _ingest, "input", "lake")
     sub.add_argument("--store", choices=_LOADERS, default="nested")
     sub.add_argument("--top-clans", type=int, default=TOP_CLANS, help="clans per ranking")
+    sub = command("import", _import, "input", "lake")
+    sub.add_argument("--entity-files", action="store_true", help="INPUT is a tree of such files")
     command("backfill", _backfill, "input", "lake")
     command("icons", _icons, "input", "lake")
     sub = command("task-metrics", _task_metrics, "input", "lake")

@@ -11,7 +11,7 @@ from rosterhouse.functions.times import utc_date
 from rosterhouse.model import DATE, STRING, TIMESTAMP, Snapshots, record
 from rosterhouse.operators import flatten
 from rosterhouse.operators.conform import conform
-from rosterhouse.plans import crawl, snapshots
+from rosterhouse.plans import crawl, documents, snapshots
 from rosterhouse.runtime import checkpoint, concurrently, together
 from rosterhouse.sources.lake import Lake
 
@@ -49,6 +49,11 @@ def load_raw_store(entities: DataFrame, lake: Lake) -> None:
     lake.raw.write(crawl.to_snapshots(entities))
 
 
+def import_documents(collection: DataFrame, lake: Lake) -> None:
+    """Write the clans and members of a document collection as one load of nested snapshots."""
+    load_raw_store(documents.entities(collection), lake)
+
+
 def load_documents(entities: DataFrame, lake: Lake) -> DataFrame:
     """Append crawled entities to the document collection, and return them with their ids."""
     return lake.documents.append(crawl.to_documents(entities))

@@ -1,6 +1,7 @@
 """Rebuilding the marts, and answering SQL over them and the warehouse."""
 
 from collections.abc import Callable, Mapping
+from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from rosterhouse.plans import marts
 from rosterhouse.runtime import concurrently
 from rosterhouse.sources.lake import Lake
 
+# A session has one set of view names. They are held until a statement has resolved them.
+_VIEW_NAMES = Lock()
+
 
 class Mart(NamedTuple):
     """How a mart is made, from which warehouse tables, and in what order it is stored."""
@@ -63,6 +67,7 @@ def run_sql(
 
     The statement's ``:name`` markers take their values from ``params``.
     """
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(statement, dict(params or {}))
+    with _VIEW_NAMES:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        return spark.sql(statement, dict(params or {}))

@@ -1,8 +1,5 @@
 """Loading the warehouse: from the newest staged snapshot, or day by day from raw snapshots."""
 
-from collections.abc import Iterator
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +9,7 @@ from rosterhouse.operators import scd
 from rosterhouse.operators.conform import row_counts
 from rosterhouse.operators.joins import join_null_safe
 from rosterhouse.plans import normalize, snapshots
-from rosterhouse.runtime import checkpoint, concurrently, materialize
+from rosterhouse.runtime import checkpoint, concurrently
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.snapshots import Staged
 from rosterhouse.sources.warehouse import Warehouse
@@ -58,9 +55,14 @@ def merge_report(staged: Staged, warehouse: Warehouse) -> DataFrame:
 
 
 def load_camps_daily(raw: Snapshots, lake: Lake) -> DataFrame:
-    """Upsert the players' item levels as of the end of each crawled day, and return the table."""
-    for _, members in _daily_loads(raw, "clan_tag", "tag", *ITEM_LISTS):
-        lake.warehouse.merge("player_camp", normalize.player_camp(members))
+    """Upsert the players' item levels as of the end of each crawled day, and return the table.
+
+    The raw snapshots are read once, not once per day.
+    """
+    camps = ["clan_tag", "tag", *ITEM_LISTS, "run_date", "next_date"]
+    held = checkpoint(snapshots.day_end_members(raw).select(camps).distinct())
+    for day in snapshots.run_dates(raw.clans):
+        lake.warehouse.merge("player_camp", normalize.player_camp(snapshots.day_load(held, day)))
     return lake.warehouse.read("player_camp")
 
 
@@ -70,18 +72,12 @@ def load_leagues_daily(raw: Snapshots, lake: Lake) -> DataFrame:
     Unlike the warehouse's own league table, this register remembers each row's ``first_load``.
     """
     register = lake.table("league_register", record(id=BIGINT, name=STRING, first_load=DATE))
-    for day, members in _daily_loads(raw, "league"):
-        register.create()
-        leagues = normalize.league(members).withColumn("first_load", F.lit(day))
+    register.create()
+    seen = checkpoint(snapshots.day_end_members(raw).select("league", "run_date").distinct())
+    for day in snapshots.run_dates(raw.clans):
+        # The leagues of rosters from earlier days are in the register already.
+        leagues = normalize.league(seen.where(F.col("run_date") == day))
         unseen = checkpoint(join_null_safe(leagues, register.read(), LEAGUE.keys, "left_anti"))
         if not unseen.isEmpty():
-            register.append(unseen)
+            register.append(unseen.withColumn("first_load", F.lit(day)))
     return register.read()
-
-
-def _daily_loads(raw: Snapshots, *columns: str) -> Iterator[tuple[date, DataFrame]]:
-    """Each crawled day with the member rows that held at its end. The raw rows are read once."""
-    held = snapshots.day_end_members(raw).select(*columns, "run_date", "next_date")
-    held = materialize(held.distinct())
-    for day in snapshots.run_dates(raw.clans):
-        yield day, held.where(snapshots.held_on(day))

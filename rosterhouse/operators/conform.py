@@ -3,10 +3,12 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterhouse.runtime import literal_rows
+
 
 def quoted(name: str) -> Column:
     """The column of exactly this name, whatever characters it has."""
@@ -28,15 +30,16 @@ def row_counts(**counted: Mapping[str, DataFrame]) -> DataFrame:
 
     Each argument maps table names to the rows to count.
     """
-    spark = SparkSession.active()
-    names = sorted({name for tables in counted.values() for name in tables})
-    # One mark per name that counts towards nothing, so that an empty table has a row as well.
-    marks = [spark.range(0, 1, 1, 1).select(F.explode(F.lit(names)).alias("table_name"))]
-    for column, tables in counted.items():
-        for name, rows in tables.items():
-            marks.append(rows.select(F.lit(name).alias("table_name"), F.lit(column).alias("of")))
+    marks = union_all(
+        rows.select(F.lit(name).alias("table_name"), F.lit(column).alias("of"))
+        for column, tables in counted.items()
+        for name, rows in tables.items()
+    )
+    # One more mark per name, which counts towards nothing, gives an empty table its row.
+    names = sorted({(name,) for tables in counted.values() for name in tables})
+    blanks = literal_rows(marks.sparkSession, names, T.StructType().add("table_name", "string"))
     counts = (F.count_if(F.col("of") == column).alias(column) for column in counted)
-    return union_all(marks).groupBy("table_name").agg(*counts)
+    return union_all([marks, blanks]).groupBy("table_name").agg(*counts)
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:

@@ -77,8 +77,25 @@ def top_players(documents: DataFrame) -> DataFrame:
 def payloads(documents: DataFrame) -> DataFrame:
     """``kind`` and the map ``fields`` of every clan and member document that is a JSON object."""
     known = documents.withColumn("kind", paths.document_kind("path")).where("kind IS NOT NULL")
-    fields = F.explode(F.array(js.fields(js.parse("data")))).alias("fields")
-    return known.select("kind", fields).where("fields IS NOT NULL")
+    return _with_fields(known).select("kind", "fields")
+
+
+def entities(documents: DataFrame) -> DataFrame:
+    """The clans and members that the collection holds, in the shape of ``crawl.entities``.
+
+    A document with a stray path, or whose data is no JSON object, is left out. When a document
+    landed is not known, so the time of its run stands in.
+    """
+    key = [*SNAPSHOT_KEY, "tag"]
+    is_entity = F.col("tag").isNotNull() | F.col("path").endswith("/clan_info.json")
+    first = keep_first(_addressed(documents).where(is_entity), key, ["write_seq"], keep=["data"])
+    return _with_fields(first).selectExpr(
+        "if(tag IS NULL, 'clan', 'member') AS kind",
+        *SNAPSHOT_KEY,
+        "coalesce(tag, clan_tag) AS tag",
+        "snapshot_ts AS landed_at",
+        "fields",
+    )
 
 
 def disagreements(documents: DataFrame, members: DataFrame) -> DataFrame:
@@ -87,12 +104,7 @@ def disagreements(documents: DataFrame, members: DataFrame) -> DataFrame:
     Only snapshots of which the collection has a member are compared: it copies just some runs.
     """
     key = [*SNAPSHOT_KEY, "tag"]
-    addressed = (
-        _located(documents)
-        .withColumn("snapshot_ts", paths.parse_stamp("stamp"))
-        .withColumn("tag", paths.member_tag(paths.segment("path", 3)))
-        .dropna(subset=key)
-    )
+    addressed = _addressed(documents).where("tag IS NOT NULL")
     trophies = js.as_integer(_at("trophies"), or_digits=True).alias("document_trophies")
     copies = checkpoint(
         keep_first(_parsed(addressed).select(*key, "write_seq", trophies), key, ["write_seq"])
@@ -120,6 +132,20 @@ def _located(documents: DataFrame) -> DataFrame:
     )
 
 
+def _addressed(documents: DataFrame) -> DataFrame:
+    """The located documents whose stamp reads as a ``snapshot_ts``, with a member's ``tag``."""
+    named = {
+        "snapshot_ts": paths.parse_stamp("stamp"),
+        "tag": paths.member_tag(paths.segment("path", 3)),
+    }
+    return _located(documents).withColumns(named).where("snapshot_ts IS NOT NULL")
+
+
+def _with_fields(documents: DataFrame) -> DataFrame:
+    objects = _parsed(documents).where(js.is_object("document"))
+    return objects.withColumn("fields", js.fields("document"))
+
+
 def _parsed(documents: DataFrame) -> DataFrame:
     return documents.withColumn("document", js.parse_once("data"))
 

@@ -48,7 +48,8 @@ def expected_trophies(members: DataFrame) -> DataFrame:
         *_involvement(),
     ]
     players = _with_shares(_latest_rows(members)).select("tag", "trophies", _features(inputs))
-    return _predict_held_out(players.distinct(), F.col("trophies"), "gaussian", "predicted")
+    scored = _predict_held_out(players.distinct(), F.col("trophies"), "gaussian")
+    return scored.select("tag", "trophies", F.round("prediction", 1).alias("predicted"))
 
 
 def leave_risk(snapshots: Snapshots) -> DataFrame:
@@ -75,9 +76,8 @@ def leave_risk(snapshots: Snapshots) -> DataFrame:
         snapshots.members, watched.selectExpr("clan_tag", "last_ts AS snapshot_ts")
     ).selectExpr("clan_tag", "tag", "false AS has_left")
     examples = founders.distinct().join(stayers.distinct(), ["clan_tag", "tag"], "left")
-    return _predict_held_out(
-        examples.fillna({"has_left": True}), F.col("has_left"), "binomial", "risk"
-    )
+    scored = _predict_held_out(examples.fillna({"has_left": True}), F.col("has_left"), "binomial")
+    return scored.select("clan_tag", "tag", "has_left", F.round("prediction", 4).alias("risk"))
 
 
 def _latest_rows(members: DataFrame) -> DataFrame:
@@ -127,8 +127,8 @@ def _features(inputs: Sequence[Column]) -> Column:
     return F.flatten(pairs).alias("features")
 
 
-def _predict_held_out(examples: DataFrame, label: Column, family: str, name: str) -> DataFrame:
-    """Fit a linear model of ``family`` to the other players, and score the held-out ones."""
+def _predict_held_out(examples: DataFrame, label: Column, family: str) -> DataFrame:
+    """Fit a linear model of ``family`` to the other players, for a held-out ``prediction``."""
     examples = checkpoint(examples).withColumn("features", array_to_vector("features"))
     is_held_out = F.sha2("tag", 256) < "4"
     training = examples.where(~is_held_out & label.isNotNull()).select(
@@ -137,6 +137,6 @@ def _predict_held_out(examples: DataFrame, label: Column, family: str, name: str
     held_out = examples.where(is_held_out)
     least, greatest = training.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
-        return held_out.withColumn(name, F.lit(least or 0.0)).drop("features")
+        return held_out.withColumn("prediction", F.lit(least or 0.0))
     model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(training)
-    return model.setPredictionCol(name).transform(held_out).drop("features")
+    return model.transform(held_out)

@@ -1,21 +1,23 @@
 """How clans and players develop. The warehouse overwrites levels; the raw snapshots keep them.
 
-A member's lists rarely change from one hour to the next. Plans over the whole history therefore
-collapse equal lists before unnesting them, which leaves a fraction of the rows.
+Unnesting the whole history gives tens of rows for every member row, nearly all of which repeat the
+hour before. So these plans reduce by hashing first, and only sort the little that is left.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.times import utc_date
-from rosterhouse.model import ITEM_LISTS
+from rosterhouse.model import SNAPSHOT_KEY
+from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.dedup import keep_first, keep_last
-from rosterhouse.operators.joins import join_summary
 from rosterhouse.operators.ordering import with_neighbours, with_rank
 from rosterhouse.plans.normalize import achievement_entries, item_entries
+from rosterhouse.runtime import checkpoint, materialize
 
 # Here an item is told apart by all three, unlike in the warehouse, where the name is enough.
 _ITEM = ["type", "village", "name"]
+_HELD = ["tag", "name", "type", "village"]
 
 
 def clan_daily_trend(clans: DataFrame) -> DataFrame:
@@ -58,30 +60,53 @@ def player_activity_ranking(members: DataFrame) -> DataFrame:
 def daily_upgrades(members: DataFrame) -> DataFrame:
     """Per UTC day and item: the ``upgrades`` seen, the ``levels_gained``, and by how many players.
 
-    Only where a player has held an item at two levels are the sightings put in order.
+    Sightings are reduced to the first and last time that a player held an item at each level.
+    Where those stretches follow each other, they are the whole story. Only where they overlap, as
+    when a level falls back or two rosters disagree, are the single sightings gone through.
     """
-    held = ["tag", *_ITEM]
-    # The stamps of one player's unchanged camp on one day: as many as the day has runs.
-    camps = members.groupBy("tag", "clan_tag", utc_date("snapshot_ts"), *ITEM_LISTS).agg(
-        F.collect_set("snapshot_ts").alias("stamps")
+    stretches = (
+        _sightings(members)
+        .groupBy(*_HELD, "level")
+        .agg(F.min("snapshot_ts").alias("snapshot_ts"), F.max("snapshot_ts").alias("last_seen"))
     )
-    entries = item_entries(camps, ["clan_tag", "stamps"]).dropna(subset=["village", "level"])
-    varied = entries.groupBy(held).agg(F.expr("min(level) < max(level) AS varies")).where("varies")
-    moving = join_summary(entries, varied, held, "left_semi")
-    sightings = moving.withColumn("seen", F.explode("stamps"))
-    levels = keep_first(sightings, [*held, "seen"], ["clan_tag", "position"], keep=["level"])
+    levels = Window.partitionBy(_HELD)
+    in_order = levels.orderBy("snapshot_ts")
+    steps = checkpoint(
+        stretches.select(
+            *_HELD,
+            "snapshot_ts",
+            (F.col("level").cast("bigint") - F.lag("level").over(in_order)).alias("rise"),
+            (F.lag("last_seen").over(in_order) >= F.col("snapshot_ts")).alias("overlaps"),
+        )
+        .where("rise IS NOT NULL")
+        .withColumn("tangled", F.max("overlaps").over(levels))
+    )
+    tangled = materialize(steps.where("tangled").select(_HELD).distinct())
     return (
-        with_neighbours(levels, held, "seen", ["level"])
-        .where("level > previous.level")
-        .groupBy(utc_date("seen").alias("run_date"), *_ITEM)
+        union_all([steps.where("NOT tangled"), _rises_one_by_one(members, tangled)])
+        .where("rise > 0")
+        .groupBy(utc_date("snapshot_ts").alias("run_date"), *_ITEM)
         .agg(
             F.count("*").alias("upgrades"),
-            F.expr("sum(bigint(level) - previous.level) AS levels_gained"),
+            F.sum("rise").alias("levels_gained"),
             F.count_distinct("tag").alias("players"),
         )
     )
 
 
+def _sightings(members: DataFrame) -> DataFrame:
+    return item_entries(members, SNAPSHOT_KEY).dropna(subset=["village", "level"])
+
+
+def _rises_one_by_one(members: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``rise`` from each sighting of the ``held`` items to the next."""
+    holders = members.join(held.select("tag"), "tag", "left_semi")
+    sightings = _sightings(holders).join(held, _HELD, "left_semi")
+    counting = keep_first(sightings, [*_HELD, "snapshot_ts"], ["clan_tag", "position"], ["level"])
+    ordered = with_neighbours(counting, _HELD, "snapshot_ts", ["level"])
+    return ordered.selectExpr(*_HELD, "snapshot_ts", "bigint(level) - previous.level AS rise")
+
+
 def clan_strength(members: DataFrame) -> DataFrame:
     """Per village and clan: its players' total level, its share of the possible, and its rank."""
     entries = item_entries(members).dropna(subset=["village", "level", "max_level"])
@@ -95,18 +120,17 @@ def clan_strength(members: DataFrame) -> DataFrame:
 
 
 def item_name_collisions(members: DataFrame) -> DataFrame:
-    """The different items that share a name, and so one warehouse id, and how many hold each."""
-    camps = members.select("tag", *ITEM_LISTS).distinct()
-    variants = (
-        item_entries(camps, carry=[])
-        .where("village IS NOT NULL")
-        .groupBy(_ITEM)
+    """The different items that share a name, and so one warehouse id, and how many hold each.
+
+    A first pass finds the few shared names, so that players are only told apart for those.
+    """
+    entries = item_entries(members, carry=[]).where("village IS NOT NULL")
+    names = entries.groupBy("name").agg(F.count_distinct("type", "village").alias("variants"))
+    return (
+        entries.join(materialize(names.where("variants > 1")), "name")
+        .groupBy("name", "type", "village", "variants")
         .agg(F.count_distinct("tag").alias("players"), F.max("max_level").alias("max_level"))
     )
-    shared = variants.groupBy("name").agg(F.count("*").alias("variants")).where("variants > 1")
-    return join_summary(variants, shared, ["name"], "inner").select(
-        "name", "type", "village", "variants", "players", "max_level"
-    )
 
 
 def item_holders(members: DataFrame, precision: int = 14) -> DataFrame:

@@ -75,6 +75,20 @@ def newest(*sources: Snapshots, per: Sequence[str] = ()) -> Snapshots:
     return once(Snapshots(*(rows.drop("_source") for rows in kept)))
 
 
+def freshness(clans: DataFrame) -> DataFrame:
+    """Per clan: its number of ``snapshots``, the newest one's time, and its ``hours_behind``.
+
+    The warehouse goes on showing a clan as current however long ago it was last crawled.
+    """
+    latest = F.lit(last_run(clans)).cast("timestamp")
+    behind = (F.unix_micros(latest) - F.unix_micros(F.max("snapshot_ts"))) / 3_600_000_000
+    return clans.groupBy("clan_tag").agg(
+        F.count_distinct("snapshot_ts").alias("snapshots"),
+        F.max("snapshot_ts").alias("newest_ts"),
+        behind.alias("hours_behind"),
+    )
+
+
 def best_first(tie_break: str = "tag") -> list[Column | str]:
     """The order of members by trophies: most first, nulls last, and ties by ``tie_break``."""
     return [F.isnull("trophies"), -F.col("trophies").cast("bigint"), tie_break]
@@ -95,6 +109,18 @@ def item_count() -> Column:
     return F.expr(" + ".join(f"coalesce(array_size({name}), 0)" for name in ITEM_LISTS))
 
 
+def inventory(snapshots: Snapshots) -> DataFrame:
+    """A line per clan record and member row: its ``kind``, name, ``points`` and number of items."""
+    snapshot = ["snapshot_ts", "clan_tag"]
+    clans = snapshots.clans.selectExpr(
+        *snapshot, "'clan' AS kind", "clan_tag AS tag", "name", "clan_points AS points"
+    )
+    members = snapshots.members.withColumn("item_count", item_count()).selectExpr(
+        *snapshot, "'member' AS kind", "tag", "name", "trophies AS points", "item_count"
+    )
+    return union_all([clans, members])
+
+
 def roster_spans(clans: DataFrame) -> DataFrame:
     """Per snapshot: ``previous_ts``, and ``held_until`` the clan's next one or the open end."""
     ordered = with_neighbours(clans.select(SNAPSHOT_KEY).distinct(), ["clan_tag"], "snapshot_ts")
@@ -127,9 +153,16 @@ def day_end_members(snapshots: Snapshots) -> DataFrame:
     return snapshots.members.join(days, SNAPSHOT_KEY)
 
 
-def held_on(day: date) -> Column:
-    """Whether a row of ``day_end_members`` held at the end of ``day``."""
-    return (F.col("run_date") <= F.lit(day)) & (F.lit(day) < F.col("next_date"))
+def day_load(held: DataFrame, day: date) -> DataFrame:
+    """The ``day_end_members`` that held at the end of ``day``, of the players whom it affected.
+
+    Those are the players with a row that began or ceased to hold. For all others, a load would
+    only repeat the one before.
+    """
+    run_date, next_date = F.col("run_date"), F.col("next_date")
+    affected = held.where((run_date == day) | (next_date == day)).select("tag").distinct()
+    holding = held.where((run_date <= day) & (next_date > day))
+    return join_summary(holding, affected, ["tag"], "left_semi")
 
 
 def thinned(snapshots: Snapshots, keep_all_for: timedelta = timedelta(hours=24)) -> Snapshots:

@@ -2,6 +2,8 @@
 
 OPEN_END = "TIMESTAMPTZ '9999-12-31 00:00:00+00'"
 
+_LISTS = ("troops", "heroes", "spells")
+
 
 def utc_date(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))::DATE"
@@ -38,7 +40,7 @@ def item_entries(members: str) -> str:
                    {number} AS list_number, generate_subscripts({name}, 1) AS place,
                    unnest({name}, recursive := true)
             FROM {members}"""
-        for number, name in enumerate(("troops", "heroes", "spells"))
+        for number, name in enumerate(_LISTS)
     )
     return f"(SELECT * FROM ({lists}) WHERE name IS NOT NULL)"
 
@@ -54,6 +56,18 @@ def achievement_entries(members: str) -> str:
         WHERE name IS NOT NULL)"""
 
 
+def inventory(entities: str) -> str:
+    """A line per ``payload`` of ``entities``, in which a clan's has a null ``tag``."""
+    lengths = (f"coalesce(len({json_list('payload', name)}), 0)" for name in _LISTS)
+    return f"""
+        SELECT snapshot_ts, clan_tag, if(e.tag IS NULL, 'clan', 'member') AS kind,
+               coalesce(e.tag, clan_tag) AS tag, {json_string("payload", "name")} AS name,
+               if(kind = 'clan', {json_integer("payload", "clanPoints")},
+                  {json_integer("payload", "trophies")}) AS points,
+               if(kind = 'clan', NULL, {" + ".join(lengths)})::INT AS item_count
+        FROM {entities} e"""
+
+
 LAST_RUN = "(SELECT max(snapshot_ts) FROM clan_snapshots)"
 
 NEWEST_MEMBERS = """(

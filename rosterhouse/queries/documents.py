@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.functions.paths import segment
 from rosterhouse.jobs import ingest
-from rosterhouse.plans import documents
+from rosterhouse.plans import documents, snapshots
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 
@@ -53,6 +53,13 @@ def wide_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.create_wide_tables(payloads, Lake.scratch(spark)).drop("mixed")
 
 
+def snapshots_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the collection into the nested raw store, and list each clan and member stored."""
+    lake = Lake.scratch(spark)
+    ingest.import_documents(Inputs(spark, data_dir).read("raw_documents"), lake)
+    return snapshots.inventory(lake.raw.read())
+
+
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members on whom the documents and the nested snapshots of one crawl disagree."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,6 @@
 """Plain SQL for the results of ``queries.documents``."""
 
-from rosterhouse.queries.common_sql import json_integer, json_object, json_string
+from rosterhouse.queries.common_sql import inventory, json_integer, json_object, json_string
 
 _PARSED = f"""parsed AS (
     SELECT *, string_split(path, '/') AS segments, {json_object("data")} AS doc
@@ -59,17 +59,25 @@ WIDE_SCHEMA_INFERENCE = rf"""
            count(DISTINCT write_seq) FILTER (WHERE value_type IS NOT NULL) AS filled
     FROM typed WHERE kind IS NOT NULL GROUP BY kind, column_name"""
 
-STORE_RECONCILIATION = rf"""
-    WITH {_PARSED},
-    copies AS (
+_FIRST_PER_ADDRESS = rf"""{_PARSED},
+    addressed AS (
         SELECT segments[1] AS clan_tag, TRY_CAST(segments[2] AS TIMESTAMPTZ) AS snapshot_ts,
-               segments[3][8:-11] AS tag,
-               {json_integer("doc", "trophies", or_digits=True)} AS trophies
+               if(segments[3] = 'clan_info.json', NULL, segments[3][8:-11]) AS tag, doc
         FROM parsed
-        WHERE len(segments) = 3 AND regexp_full_match(segments[3], 'member_.*_info\.json')
+        WHERE len(segments) = 3 AND regexp_full_match(segments[3], '(clan|member_.*)_info\.json')
           AND regexp_full_match(segments[2], '[\d-]{{10}} [\d:]{{8}}(\.\d{{6}})?\+00:00')
           AND snapshot_ts IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY clan_tag, snapshot_ts, tag ORDER BY write_seq) = 1),
+        QUALIFY write_seq = min(write_seq) OVER (PARTITION BY clan_tag, snapshot_ts, tag))"""
+
+SNAPSHOTS_FROM_DOCUMENTS = f"""
+    WITH {_FIRST_PER_ADDRESS}
+    {inventory("(SELECT *, doc AS payload FROM addressed WHERE doc IS NOT NULL)")}"""
+
+STORE_RECONCILIATION = f"""
+    WITH {_FIRST_PER_ADDRESS},
+    copies AS (
+        SELECT *, {json_integer("doc", "trophies", or_digits=True)} AS trophies
+        FROM addressed WHERE tag IS NOT NULL),
     originals AS (
         SELECT DISTINCT clan_tag, snapshot_ts, tag, trophies
         FROM player_snapshots SEMI JOIN copies USING (clan_tag, snapshot_ts))

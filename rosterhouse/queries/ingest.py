@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rosterhouse.functions import json_values as js
 from rosterhouse.jobs import ingest
-from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.flatten import payload_value
 from rosterhouse.plans import crawl, snapshots
 from rosterhouse.sources.inputs import Inputs
@@ -44,15 +43,7 @@ def ingest_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the complete crawls as nested snapshots, and list each clan and member stored."""
     entities, lake = _crawled(spark, data_dir)
     ingest.load_raw_store(entities, lake)
-    stored = lake.raw.read()
-    snapshot = ["snapshot_ts", "clan_tag"]
-    clans = stored.clans.selectExpr(
-        *snapshot, "'clan' AS kind", "clan_tag AS tag", "name", "clan_points AS points"
-    )
-    members = stored.members.withColumn("item_count", snapshots.item_count()).selectExpr(
-        *snapshot, "'member' AS kind", "tag", "name", "trophies AS points", "item_count"
-    )
-    return union_all([clans, members])
+    return snapshots.inventory(lake.raw.read())
 
 
 def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plain SQL for the results of ``queries.ingest``."""
 
 from rosterhouse.queries.common_sql import (
+    inventory,
     json_integer,
     json_list,
     json_object,
@@ -116,16 +117,12 @@ FAILED_CRAWLS = f"""
         list_position(['locations', 'ranking', 'clan', 'player'], endpoint), request_key) = 1"""
 
 INGEST_RAW_SNAPSHOTS = f"""
-    WITH {CRAWLS}
-    SELECT run_ts AS snapshot_ts, clan_tag, if(endpoint = 'clan', 'clan', 'member') AS kind,
-           request_key AS tag, {json_string("payload", "name")} AS name,
-           if(endpoint = 'clan', {json_integer("payload", "clanPoints")},
-              {json_integer("payload", "trophies")}) AS points,
-           if(endpoint = 'clan', NULL,
-              coalesce(len({json_list("payload", "troops")}), 0)
-              + coalesce(len({json_list("payload", "heroes")}), 0)
-              + coalesce(len({json_list("payload", "spells")}), 0))::INT AS item_count
-    FROM stored"""
+    WITH {CRAWLS},
+    entities AS (
+        SELECT run_ts AS snapshot_ts, clan_tag, if(endpoint = 'player', request_key, NULL) AS tag,
+               payload
+        FROM stored)
+    {inventory("entities")}"""
 
 # Without document_id, which only has to be unique.
 INGESTED_DOCUMENTS = f"""

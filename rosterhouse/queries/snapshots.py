@@ -31,6 +31,11 @@ def latest_members(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
+def clan_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each clan's newest snapshot lags behind the newest run."""
+    return snapshots.freshness(Inputs(spark, data_dir).read("clan_snapshots"))
+
+
 def top_player_per_clan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member with most trophies in each clan's newest snapshot."""
     return snapshots.top_players(Inputs(spark, data_dir).snapshots()).drop("snapshot_ts")

@@ -11,6 +11,11 @@ LATEST_MEMBERS = f"""
                AS item_count
     FROM {NEWEST_MEMBERS}"""
 
+CLAN_FRESHNESS = f"""
+    SELECT clan_tag, count(DISTINCT snapshot_ts) AS snapshots, max(snapshot_ts) AS newest_ts,
+           (epoch_us({LAST_RUN}) - epoch_us(newest_ts)) / 3.6e9 AS hours_behind
+    FROM clan_snapshots GROUP BY clan_tag"""
+
 TOP_PLAYER_FROM_WIDE_TABLES = f"""
     SELECT clan_tag, {_RUN_DATE} AS run_date, name, trophies FROM {NEWEST_MEMBERS}
     QUALIFY row_number() OVER (PARTITION BY clan_tag ORDER BY trophies DESC NULLS LAST, tag) = 1"""

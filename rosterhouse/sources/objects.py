@@ -3,16 +3,19 @@
 Spark's listing passes over empty files, and over names that start with ``_`` or ``.``.
 """
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from rosterhouse.model import BIGINT, BINARY, STRING, record
+from rosterhouse.model import BIGINT, BINARY, DOCUMENT, STRING, record
 from rosterhouse.runtime import literal_rows
 from rosterhouse.sources.files import Files
 
@@ -50,6 +53,28 @@ def list_objects(spark: SparkSession, folder: str, prefix: str = "") -> DataFram
     return read_objects(spark, folder, prefix).drop("content")
 
 
+def read_entity_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A store that has a small Parquet file per clan and member, as a collection's documents.
+
+    ``{name}.parquet`` becomes the document ``{name}.json``. Each such file has a schema of its own,
+    down to untyped empty lists, and Spark can merge neither those nor conflicting types. So the
+    executors decode the files one by one.
+    """
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = [
+                {"write_seq": number, "path": path.as_py(), "data": json.dumps(row, default=str)}
+                for path, content in zip(*batch.columns)
+                for number, row in enumerate(ParquetFile(content.as_buffer()).read().to_pylist())
+            ]
+            yield pa.RecordBatch.from_pylist(documents, to_arrow_schema(DOCUMENT))
+
+    files = read_objects(spark, folder).where(F.col("key").endswith(".parquet"))
+    renamed = files.select(F.regexp_replace("key", r"\.parquet\z", ".json"), "content")
+    return renamed.toDF("path", "content").mapInArrow(decode, DOCUMENT)
+
+
 def write_objects(objects: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to the file ``{folder}/{key}``, and return how many there were.
 

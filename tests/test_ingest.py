@@ -2,9 +2,13 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from rosterhouse import cli
 from rosterhouse.jobs import ingest
+from rosterhouse.plans.snapshots import inventory
 from rosterhouse.queries import ingest_sql
 from rosterhouse.queries.ingest import ingest_documents
 from rosterhouse.sources.lake import Lake
@@ -67,3 +71,21 @@ def test_every_ingested_document_has_its_own_id(spark, awkward_dir):
     assert_matches_sql(stored.drop("document_id"), awkward_dir, ingest_sql.INGESTED_DOCUMENTS)
     ids = rows(stored.select("document_id"))
     assert len(set(ids)) == len(ids) > 20
+
+
+def test_a_file_per_entity_is_imported_whatever_types_each_file_has(spark, lake, tmp_path):
+    run = tmp_path / "files" / "#A" / "2025-12-09 01:00:00+00:00"
+    run.mkdir(parents=True)
+    payloads = {
+        "clan_info": {"name": "Alpha", "clanPoints": 9},
+        "member_#P1_info": {"name": None, "trophies": 5, "troops": []},
+        "member_#P2_info": {"name": "Bob", "troops": [{"name": "Archer", "maxLevel": 3}]},
+    }
+    for name, payload in payloads.items():
+        pq.write_table(pa.Table.from_pylist([payload]), run / f"{name}.parquet")
+    assert cli.main(["import", "--entity-files", str(tmp_path / "files"), lake.path], spark) == 0
+    assert rows(inventory(lake.raw.read())) == [
+        (at(1), "#A", "clan", "#A", "Alpha", 9, None),
+        (at(1), "#A", "member", "#P1", None, 5, 0),
+        (at(1), "#A", "member", "#P2", "Bob", None, 1),
+    ]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from rosterhouse.jobs import ingest
 from rosterhouse.model import INT, PLAYER_SNAPSHOT, TABLES, record
-from rosterhouse.plans import documents
+from rosterhouse.plans import documents, sizes
 from rosterhouse.runtime import shared_folder
 from rosterhouse.sources import objects
 from rosterhouse.sources.inputs import Inputs, read_drifted
@@ -147,3 +147,9 @@ def test_objects_come_back_under_their_keys(spark, tmp_path):
     assert rows(objects.list_objects(spark, folder, "missing/")) == []
     with pytest.raises(PySparkException, match="not a key below"):
         objects.write_objects(frame(spark, "key string, content binary", [("../x", b"1")]), folder)
+
+
+def test_child_folders_leave_out_files_and_look_alike_prefixes(spark):
+    paths = ["raw/#B/1/f", "raw/#A/2/f", "raw/#A/3/f", "raw/#C/", "raw/file", "rawer/#D/f"]
+    listing = frame(spark, "path string", [(path,) for path in paths])
+    assert sizes.child_folders(listing, "raw").collect() == [("#A",), ("#B",), ("#C",)]
