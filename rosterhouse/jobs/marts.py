@@ -30,7 +30,7 @@ MARTS = {
     "player_activity": Mart(
         marts.player_activity,
         ("player_achievement", "achievement", "player"),
-        ("start_date", "player_tag"),
+        ("start_date", "player_tag", "achievement_name"),
     ),
 }
 

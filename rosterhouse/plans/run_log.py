@@ -81,7 +81,8 @@ def store_speeds(runs: DataFrame) -> DataFrame:
         ],
         record(store=STRING, step=STRING, dag_id=STRING, task_id=STRING),
     )
-    measured = runs.join(steps, TASK, "left_semi")
+    # Six rows, whatever the size of the log.
+    measured = runs.join(F.broadcast(steps), TASK, "left_semi")
     medians = exact_quantiles(measured, TASK, "duration", {"median": 0.5})
     return (
         steps.join(medians, TASK, "left")

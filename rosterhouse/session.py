@@ -5,16 +5,18 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results depend on these. JSON allows an object to repeat a key (the last value counts), but
-# Spark treats such a document as malformed unless it is told otherwise.
-REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# The jobs rely on these, so they are applied to any session that is handed in.
+REQUIRED_SETTINGS = {
+    # JSON allows an object to repeat a key, but by default Spark takes that for malformed text.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # By default, no hot join key is split if any later step would then need one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 # These only affect speed and housekeeping, and give way to the cluster's own configuration.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even when the next step then needs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "zstd",

@@ -166,13 +166,17 @@ def _completeness(arrivals: DataFrame) -> DataFrame:
     first = checkpoint(_first_arrivals(arrivals))
     records = first.where("tag IS NULL").withColumnRenamed("landed_at", "recorded_at")
     landings = value_positions(first.where("tag IS NOT NULL"), SNAPSHOT_KEY, "landed_at")
-    complete_at = "if(declared BETWEEN 0 AND landed, greatest(recorded_at, filled_at), NULL)"
-    return (
-        records.join(landings, SNAPSHOT_KEY, "left")
-        .groupBy(*SNAPSHOT_KEY, "declared", "recorded_at")
+    members = (
+        landings.join(records.select(*SNAPSHOT_KEY, "declared"), SNAPSHOT_KEY)
+        .groupBy(SNAPSHOT_KEY)
         .agg(
-            F.expr("coalesce(sum(equal), 0) AS landed"),
+            F.sum("equal").alias("landed"),
             F.expr("max(landed_at) FILTER (WHERE below < declared) AS filled_at"),
         )
+    )
+    complete_at = "if(declared BETWEEN 0 AND landed, greatest(recorded_at, filled_at), NULL)"
+    return (
+        records.join(members, SNAPSHOT_KEY, "left")
+        .fillna({"landed": 0})
         .selectExpr(*SNAPSHOT_KEY, "declared", "landed", f"{complete_at} AS complete_at")
     )
