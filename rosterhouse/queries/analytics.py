@@ -38,7 +38,7 @@ def most_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def camp_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each troop, hero and spell was upgraded, day by day."""
-    return progress.daily_upgrades(_members(spark, data_dir))
+    return progress.daily_upgrades(Inputs(spark, data_dir).read_spread("player_snapshots"))
 
 
 def clan_strength_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,6 +96,6 @@ def wide_table_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flat_members(spark: SparkSession, data_dir: str) -> WideTable:
     table = Lake.scratch(spark).wide("member")
-    members = Inputs(spark, data_dir).read("player_snapshots").distinct()
+    members = Inputs(spark, data_dir).read_spread("player_snapshots").distinct()
     table.replace_dates(ingest.flat_rows(members))
     return table

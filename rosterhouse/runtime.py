@@ -52,16 +52,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if its splits would leave most of them idle.
-
-    For inputs whose compressed size hides how much work a row is, such as JSON and HTML. An
-    input of any real size is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores / 2 else scan
-
-
 def concurrently[A, R](spark: SparkSession, job: Callable[[A], R], items: Iterable[A]) -> list[R]:
     """Run ``job`` on each of a few items at once, so that their Spark jobs share the cluster.
 

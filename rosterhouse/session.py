@@ -22,6 +22,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Nested snapshots grow about fifty times when decoded; smaller splits keep tasks short.
     "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
     # For the same reason, a file's size understates what broadcasting it would take.
     "spark.sql.sources.fileCompressionFactor": "4",
     "spark.checkpoint.compress": "true",

@@ -4,11 +4,12 @@ from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterhouse.model import INPUT_SCHEMAS, Snapshots
 from rosterhouse.operators.conform import conform, union_all
-from rosterhouse.runtime import literal_rows, spread
+from rosterhouse.runtime import literal_rows
 from rosterhouse.session import prepare
 from rosterhouse.sources.files import Files
 
@@ -27,8 +28,16 @@ class Inputs:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
     def read_spread(self, name: str) -> DataFrame:
-        """A table whose rows are about to be parsed, on all cores even if it is small."""
-        return spread(self.read(name))
+        """A table dealt out to all cores, if its splits would leave most of them idle.
+
+        For work on every row of JSON, HTML or long lists, whose compressed size hides what it
+        costs. A table of any real size is read as it is.
+        """
+        scan, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        if scan.rdd.getNumPartitions() > cores / 2:
+            return scan
+        placed = scan.withColumn("_place", F.col("_metadata.row_index"))
+        return placed.repartition(cores, "_place").drop("_place")
 
     def read_if_present(self, name: str) -> DataFrame:
         """A table that the folder need not have; it then reads as empty."""
