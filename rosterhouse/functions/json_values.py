@@ -55,8 +55,10 @@ def is_object(value: Column | str) -> Column:
 def kind(value: Column) -> Column:
     """``boolean``, ``integer``, ``float``, ``string`` or ``nested``; null for a null value."""
     name = F.schema_of_variant(value)
+    # Asked first, because naming the type of a nested value means walking through all of it.
+    has_content = is_object(value) | F.try_variant_get(value, "$[0]", "variant").isNotNull()
     return (
-        F.when(is_object(value) | field_at(value, 0).isNotNull(), "nested")
+        F.when(has_content, "nested")
         .when(name == "STRING", "string")
         .when(name == "BIGINT", "integer")
         .when(name == "BOOLEAN", "boolean")
@@ -67,11 +69,6 @@ def kind(value: Column) -> Column:
     )
 
 
-def field_at(value: Column | str, index: int) -> Column:
-    """The element of a list at ``index``, counted from 0."""
-    return F.try_variant_get(value, f"$[{index}]", "variant")
-
-
 def as_string(value: Column) -> Column:
     """A JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

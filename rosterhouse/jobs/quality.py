@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.numbers import mebibytes
-from rosterhouse.model import TableSpec
+from rosterhouse.model import TABLES, TableSpec
 from rosterhouse.operators import constraints
 from rosterhouse.operators.conform import row_counts, union_named
 from rosterhouse.plans import quality, sizes
@@ -18,13 +18,18 @@ from rosterhouse.sources.tables import Table
 _WAREHOUSE_CHECKS = {
     "anomalies": quality.anomalies,
     "broken_intervals": quality.broken_intervals,
-    "colliding_versions": quality.colliding_versions,
+    "broken_constraints": quality.broken_constraints,
     "quality": quality.history_report,
 }
 
 
 def check_warehouse(lake: Lake) -> DataFrame:
-    """Run the value and history checks, keep their findings as reports, and return the summary."""
+    """Run the value and history checks, keep their findings as reports, and return the summary.
+
+    A missing warehouse is an error, as it would otherwise pass every check.
+    """
+    if not any(lake.warehouse.stored(name).exists() for name in TABLES):
+        raise FileNotFoundError(f"there is no warehouse at {lake.path}")
     tables = lake.warehouse.read_all()
 
     def run(name: str) -> None:
@@ -58,7 +63,7 @@ def publish_checked(rows: DataFrame, spec: TableSpec, table: Table) -> DataFrame
     Otherwise raise ``QualityError`` and leave the table as it was.
     """
     rows = materialize(rows)
-    findings = quality.constraint_findings(rows, spec)
+    findings = quality.constraint_findings(rows, spec).select("rule")
     if spec.keeps_history:
         problems = constraints.interval_problems(rows, spec.keys)
         findings = findings.unionByName(problems.selectExpr("problem AS rule"))
@@ -79,6 +84,7 @@ def profile_tables(locations: Mapping[str, Sequence[str]], lake: Lake) -> DataFr
     ``locations`` gives each table's files or folders. Only listings and footers are read.
     """
     spark = lake.spark
+    # Counting needs no column, so any schema saves inferring the real one.
     any_rows = spark.read.schema("unused int")
     counts = row_counts(row_count={name: any_rows.parquet(*at) for name, at in locations.items()})
     stored = (

@@ -104,6 +104,7 @@ class TableSpec:
     schema: T.StructType
     keys: tuple[str, ...]
     keeps_history: bool = False
+    nullable_keys: tuple[str, ...] = ()
 
     @property
     def values(self) -> list[str]:
@@ -133,7 +134,7 @@ PLAYER = TableSpec(
     keys=("tag",),
     keeps_history=True,
 )
-LEAGUE = TableSpec("league", LEAGUE_VALUE, keys=("id", "name"))
+LEAGUE = TableSpec("league", LEAGUE_VALUE, keys=("id", "name"), nullable_keys=("name",))
 ACHIEVEMENT = TableSpec(
     "achievement", record(id=STRING, name=STRING, max_progress=INT), keys=("id",)
 )

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.times import OPEN_END
-from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.joins import join_null_safe
 from rosterhouse.operators.ordering import with_neighbours
 
@@ -44,17 +43,18 @@ def collisions(rows: DataFrame, columns: Sequence[str], *details: Column) -> Dat
 
 
 def key_violations(
-    rows: DataFrame, primary_key: Sequence[str], not_null: Sequence[str]
+    rows: DataFrame, primary_key: Sequence[str], not_null: Sequence[str], *details: Column
 ) -> DataFrame:
-    """A ``rule`` per finding: ``primary_key`` for a repeated key, ``not_null_{column}`` for a null.
+    """Findings of ``rule``, any aggregated ``details`` and ``row_count``.
 
-    Null counts as a value of the primary key, since some keys may hold one.
+    There is one of ``primary_key`` per repeated key, in which null counts as a value, and one of
+    ``not_null_{column}`` per column that has nulls.
     """
-    repeated = rows.groupBy(*primary_key).count().where("count > 1")
+    figures = [*details, F.count("*").alias("row_count")]
+    by_key = rows.groupBy(F.lit("primary_key").alias("rule"), *primary_key).agg(*figures)
     nulls = _each_that_applies({f"not_null_{name}": F.isnull(name) for name in not_null})
-    return union_all(
-        [repeated.select(F.lit("primary_key").alias("rule")), rows.select(nulls.alias("rule"))]
-    )
+    by_null = rows.withColumn("rule", nulls).groupBy("rule").agg(*figures)
+    return by_key.where("row_count > 1").drop(*primary_key).unionByName(by_null)
 
 
 def has_bad_dates() -> Column:

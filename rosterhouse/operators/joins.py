@@ -1,14 +1,33 @@
-"""Joins on keys that may be null, on keys that may be hot, and on overlapping time."""
+"""Joins to a side that may be small, on keys that may be null or hot, and on overlapping time."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterhouse.runtime import checkpoint
+
+# The most that is broadcast, measured as JSON text, which is about its size in a hash table.
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
 # The cells of each grid are 2**4 times as wide as those of the grid below it.
 _GRID_BITS = 4
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Store and measure a join's lesser side, and mark it to be broadcast or else shuffled.
+
+    Left to itself, Spark learns the size of an aggregate only after it has begun to shuffle the
+    other side, which may be the whole raw history. A session with broadcasts turned off gets none.
+    """
+    stored = checkpoint(rows)
+    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    size = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+    if allowed and stored.selectExpr(size).first()[0] <= MAX_BROADCAST_BYTES:
+        return F.broadcast(stored)
+    return stored.hint("merge")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on like-named ``keys`` with null equal to null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rosterhouse.functions.times import OPEN_END, utc_date
 from rosterhouse.operators.dedup import keep_last
 from rosterhouse.operators.ids import with_ids
-from rosterhouse.operators.joins import join_null_safe, join_summary
+from rosterhouse.operators.joins import broadcast_if_small, join_null_safe, join_summary
 from rosterhouse.operators.ordering import with_neighbours
 
 # Values of the column change_type.
@@ -53,7 +53,7 @@ def diff(incoming: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFr
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table without history after ``changes`` have replaced or joined its rows."""
-    kept = join_null_safe(stored, changes.select(*keys), keys, "left_anti")
+    kept = join_null_safe(stored, broadcast_if_small(changes.select(*keys)), keys, "left_anti")
     return kept.unionByName(changes.select(*stored.columns))
 
 
@@ -181,7 +181,8 @@ def _beside_stored(
 ) -> DataFrame:
     """Add the stored row as the struct ``_stored``, which is null only for an unknown key."""
     packed = stored.select(*keys, F.struct(*(carry or keys)).alias("_stored"))
-    return join_null_safe(rows, packed, keys, "left")
+    # Both sides are whole tables, however small their compressed files may look.
+    return join_null_safe(rows, packed.hint("merge"), keys, "left")
 
 
 def _beside_current(

@@ -18,8 +18,8 @@ from rosterhouse.functions.paths import document_path
 from rosterhouse.functions.text import tag_url
 from rosterhouse.model import CLAN_SNAPSHOT, PLAYER_SNAPSHOT, Snapshots
 from rosterhouse.operators.dedup import keep_first, keep_last
-from rosterhouse.operators.joins import join_summary
-from rosterhouse.runtime import checkpoint, materialize
+from rosterhouse.operators.joins import broadcast_if_small, join_summary
+from rosterhouse.runtime import checkpoint
 
 TOP_CLANS = 25
 API_URL = "https://api.example/v1/"
@@ -184,7 +184,7 @@ def entities(responses: DataFrame, routes: DataFrame) -> DataFrame:
     failed = routes.where("failure IS NOT NULL").select("run_ts").distinct()
     answers = "explode(array_compact(array(clan_answer, player_answer))) AS response_id"
     complete = join_summary(routes, failed, ["run_ts"], "left_anti")
-    wanted = materialize(complete.selectExpr("clan_key AS clan_tag", answers).distinct())
+    wanted = broadcast_if_small(complete.selectExpr("clan_key AS clan_tag", answers).distinct())
 
     is_clan = F.col("endpoint") == "clan"
     pruned = F.when(is_clan, F.lit(PRUNED_KEYS["clan"])).otherwise(F.lit(PRUNED_KEYS["player"]))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from rosterhouse.functions.times import OPEN_END
 from rosterhouse.model import CLAN, PLAYER, SNAPSHOT_KEY, Snapshots
 from rosterhouse.operators import scd
-from rosterhouse.operators.joins import join_overlapping
+from rosterhouse.operators.joins import broadcast_if_small, join_overlapping
 from rosterhouse.operators.ordering import least_in_force
 from rosterhouse.plans import normalize
 from rosterhouse.plans.snapshots import roster_spans
-from rosterhouse.runtime import checkpoint, materialize
+from rosterhouse.runtime import checkpoint
 
 
 def clan_observations(clans: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def player_observations(members: DataFrame, spans: DataFrame) -> DataFrame:
         members.join(spans, SNAPSHOT_KEY), "snapshot_ts AS start_date", "held_until"
     )
     clan_counts = members.groupBy("tag").agg(F.count_distinct("clan_tag").alias("clans"))
-    movers = materialize(clan_counts.where("clans > 1"))
+    movers = broadcast_if_small(clan_counts.where("clans > 1").select("tag"))
     # Most players are only ever seen in one clan, and then every sighting counts as it is.
     settled = sightings.join(movers, "tag", "left_anti").drop("held_until").distinct()
 
@@ -53,8 +53,7 @@ def clan_history(clans: DataFrame) -> DataFrame:
 
 def player_history(snapshots: Snapshots) -> DataFrame:
     """The player versions that merging every run in turn would leave, without ids."""
-    spans = materialize(roster_spans(snapshots.clans))
-    observations = player_observations(snapshots.members, spans)
+    observations = player_observations(snapshots.members, roster_spans(snapshots.clans))
     return scd.to_versions(observations, PLAYER.keys, PLAYER.values)
 
 

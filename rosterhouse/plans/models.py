@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.model import BUILDER_VILLAGE, HOME_VILLAGE, ITEM_LISTS, SNAPSHOT_KEY, Snapshots
 from rosterhouse.operators.dedup import keep_first
+from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.plans.snapshots import members_of
 from rosterhouse.runtime import checkpoint
 
@@ -57,7 +58,7 @@ def leave_risk(snapshots: Snapshots) -> DataFrame:
 
     The risk uses only what was known at that snapshot, and how long the clan was then watched.
     """
-    watched = (
+    watched = broadcast_if_small(
         snapshots.clans.groupBy("clan_tag")
         .agg(F.min("snapshot_ts").alias("snapshot_ts"), F.max("snapshot_ts").alias("last_ts"))
         .where("snapshot_ts < last_ts")
@@ -83,7 +84,7 @@ def leave_risk(snapshots: Snapshots) -> DataFrame:
 def _latest_rows(members: DataFrame) -> DataFrame:
     """Each player's newest row, and any copies of it. The choice is made without their lists."""
     order = [-F.unix_micros("snapshot_ts"), "clan_tag"]
-    chosen = keep_first(members, ["tag"], order, keep=SNAPSHOT_KEY)
+    chosen = broadcast_if_small(keep_first(members, ["tag"], order, keep=SNAPSHOT_KEY))
     return members.join(chosen, chosen.columns, "left_semi")
 
 

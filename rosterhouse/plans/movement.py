@@ -45,18 +45,20 @@ def turnover(snapshots: Snapshots) -> DataFrame:
     appearances = snapshots.members.join(spans, SNAPSHOT_KEY).selectExpr(
         "clan_tag", "tag", "stack(2, snapshot_ts, true, held_until, false) AS (snapshot_ts, own)"
     )
-    counts = (
-        appearances.groupBy(*SNAPSHOT_KEY, "tag")
-        .agg(F.expr("any(own) AS is_member"), F.expr("any(NOT own) AS was_member"))
+    presence = appearances.groupBy(*SNAPSHOT_KEY, "tag").agg(
+        F.expr("any(own) AS is_member"), F.expr("any(NOT own) AS was_member")
+    )
+    return (
+        union_all([presence, spans])
         .groupBy(SNAPSHOT_KEY)
         .agg(
+            F.max("previous_ts").alias("previous_ts"),
             F.expr("count_if(NOT was_member) AS joined"),
             F.expr("count_if(NOT is_member) AS departed"),
             F.expr("count_if(is_member AND was_member) AS stayed"),
         )
+        .where("previous_ts IS NOT NULL")
     )
-    later_snapshots = spans.where("previous_ts IS NOT NULL").drop("held_until")
-    return later_snapshots.join(counts, SNAPSHOT_KEY, "left").fillna(0)
 
 
 def families(members: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from rosterhouse.functions.times import utc_date
 from rosterhouse.model import SNAPSHOT_KEY
 from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.dedup import keep_first, keep_last
+from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.operators.ordering import with_neighbours, with_rank
 from rosterhouse.plans.normalize import achievement_entries, item_entries
-from rosterhouse.runtime import checkpoint, materialize
+from rosterhouse.runtime import checkpoint
 
 # Here an item is told apart by all three, unlike in the warehouse, where the name is enough.
 _ITEM = ["type", "village", "name"]
@@ -81,7 +82,7 @@ def daily_upgrades(members: DataFrame) -> DataFrame:
         .where("rise IS NOT NULL")
         .withColumn("tangled", F.max("overlaps").over(levels))
     )
-    tangled = materialize(steps.where("tangled").select(_HELD).distinct())
+    tangled = broadcast_if_small(steps.where("tangled").select(_HELD).distinct())
     return (
         union_all([steps.where("NOT tangled"), _rises_one_by_one(members, tangled)])
         .where("rise > 0")
@@ -127,7 +128,7 @@ def item_name_collisions(members: DataFrame) -> DataFrame:
     entries = item_entries(members, carry=[]).where("village IS NOT NULL")
     names = entries.groupBy("name").agg(F.count_distinct("type", "village").alias("variants"))
     return (
-        entries.join(materialize(names.where("variants > 1")), "name")
+        entries.join(broadcast_if_small(names.where("variants > 1")), "name")
         .groupBy("name", "type", "village", "variants")
         .agg(F.count_distinct("tag").alias("players"), F.max("max_level").alias("max_level"))
     )

@@ -28,19 +28,28 @@ def broken_intervals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _each_history(tables, lambda rows, spec: constraints.interval_problems(rows, spec.keys))
 
 
-def colliding_versions(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Groups of one tag's versions that share a start, or an end, as two open ones do."""
-    return _each_history(tables, _collisions)
+def broken_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``constraint_findings`` of both history tables."""
+    return _each_history(tables, constraint_findings)
 
 
 def constraint_findings(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """A ``rule`` for every breach of a table's primary key, not-null and unique constraints."""
+    """A ``rule`` and ``row_count`` per breach of a table's key, not-null and unique constraints.
+
+    No two versions of a tag may share a start, or an end, as two open ones would. A history
+    table's findings also have the tag, and the first and last id involved.
+    """
     if not spec.keeps_history:
-        # A league's name is part of its key, yet can be missing.
-        required = [key for key in spec.keys if key != "name"]
+        required = [key for key in spec.keys if key not in spec.nullable_keys]
         return constraints.key_violations(rows, spec.keys, required)
-    keys = constraints.key_violations(rows, ["id"], ["id", *spec.keys, "start_date"])
-    return keys.unionByName(_collisions(rows, spec).select("rule"))
+    ids = (F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    colliding = {
+        rule: constraints.collisions(rows, [*spec.keys, instant], *ids).drop(instant)
+        for rule, instant in (("unique_tag_start", "start_date"), ("unique_tag_end", "end_date"))
+    }
+    keys = (F.min(key).alias(key) for key in spec.keys)
+    others = constraints.key_violations(rows, ["id"], ["id", *spec.keys, "start_date"], *keys, *ids)
+    return union_named(colliding, "rule").unionByName(others)
 
 
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -98,16 +107,6 @@ def incomplete_snapshots(snapshots: Snapshots) -> DataFrame:
     )
 
 
-def _collisions(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    ids = (F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    rules = {"unique_tag_start": "start_date", "unique_tag_end": "end_date"}
-    groups = {
-        rule: constraints.collisions(rows, [*spec.keys, instant], *ids).drop(instant)
-        for rule, instant in rules.items()
-    }
-    return union_named(groups, "rule")
-
-
 def _each_history(
     tables: Mapping[str, DataFrame], check: Callable[[DataFrame, TableSpec], DataFrame]
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from rosterhouse.functions.times import OPEN_END, utc_date
 from rosterhouse.model import ITEM_LISTS, SNAPSHOT_KEY, Snapshots
 from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.dedup import greatest_instant, keep_first, keep_last
-from rosterhouse.operators.joins import join_summary
+from rosterhouse.operators.joins import broadcast_if_small, join_summary
 from rosterhouse.operators.ordering import with_neighbours
 from rosterhouse.runtime import checkpoint
 
@@ -37,7 +37,8 @@ def once(snapshots: Snapshots) -> Snapshots:
 
 def members_of(members: DataFrame, clans: DataFrame) -> DataFrame:
     """The member rows that belong to the snapshots in ``clans``."""
-    return join_summary(members, clans.select(SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "left_semi")
+    wanted = broadcast_if_small(clans.select(SNAPSHOT_KEY).distinct())
+    return members.join(wanted, SNAPSHOT_KEY, "left_semi")
 
 
 def newest_clans(clans: DataFrame) -> DataFrame:
@@ -47,8 +48,8 @@ def newest_clans(clans: DataFrame) -> DataFrame:
 
 def newest_members(snapshots: Snapshots, time: str = "snapshot_ts") -> DataFrame:
     """The member rows at each clan's greatest ``time``. Repeated rows are left to the next step."""
-    stamps = _newest_stamps(snapshots.clans, time)
-    return join_summary(snapshots.members, stamps, ["clan_tag", time], "left_semi")
+    stamps = broadcast_if_small(_newest_stamps(snapshots.clans, time))
+    return snapshots.members.join(stamps, ["clan_tag", time], "left_semi")
 
 
 def newest_rosters(snapshots: Snapshots, *columns: str) -> DataFrame:
@@ -70,7 +71,7 @@ def newest(*sources: Snapshots, per: Sequence[str] = ()) -> Snapshots:
         for parts in zip(*sources)
     )
     order = ["snapshot_ts", "_source"]
-    chosen = keep_last(clans, ["clan_tag", *per], order, keep=order).drop(*per)
+    chosen = broadcast_if_small(keep_last(clans, ["clan_tag", *per], order, keep=order).drop(*per))
     kept = (rows.join(chosen, chosen.columns, "left_semi") for rows in (clans, members))
     return once(Snapshots(*(rows.drop("_source") for rows in kept)))
 
@@ -122,13 +123,17 @@ def inventory(snapshots: Snapshots) -> DataFrame:
 
 
 def roster_spans(clans: DataFrame) -> DataFrame:
-    """Per snapshot: ``previous_ts``, and ``held_until`` the clan's next one or the open end."""
+    """Per snapshot: ``previous_ts``, and ``held_until`` the clan's next one or the open end.
+
+    The result is stored and measured, ready to be joined to the member rows.
+    """
     ordered = with_neighbours(clans.select(SNAPSHOT_KEY).distinct(), ["clan_tag"], "snapshot_ts")
-    return ordered.select(
+    spans = ordered.select(
         *SNAPSHOT_KEY,
         F.col("previous.snapshot_ts").alias("previous_ts"),
         F.coalesce("following.snapshot_ts", F.lit(OPEN_END)).alias("held_until"),
     )
+    return broadcast_if_small(spans)
 
 
 def day_closing(clans: DataFrame) -> DataFrame:
@@ -150,7 +155,7 @@ def day_end_members(snapshots: Snapshots) -> DataFrame:
     by_day = Window.partitionBy("clan_tag").orderBy("run_date")
     next_date = F.coalesce(F.lead("run_date").over(by_day), F.lit(OPEN_END.date()))
     days = day_closing(snapshots.clans).withColumn("next_date", next_date)
-    return snapshots.members.join(days, SNAPSHOT_KEY)
+    return snapshots.members.join(broadcast_if_small(days), SNAPSHOT_KEY)
 
 
 def day_load(held: DataFrame, day: date) -> DataFrame:
@@ -174,10 +179,11 @@ def thinned(snapshots: Snapshots, keep_all_for: timedelta = timedelta(hours=24))
     if latest is None:
         return where(snapshots, F.lit(False))
     is_recent = F.col("snapshot_ts") > F.lit(latest - keep_all_for)
-    closing = day_closing(snapshots.clans)
+    closing = broadcast_if_small(day_closing(snapshots.clans).select(SNAPSHOT_KEY))
 
     def thin(rows: DataFrame) -> DataFrame:
-        return rows.where(is_recent).unionByName(members_of(rows.where(~is_recent), closing))
+        older = rows.where(~is_recent).join(closing, SNAPSHOT_KEY, "left_semi")
+        return rows.where(is_recent).unionByName(older)
 
     return once(Snapshots(*map(thin, snapshots)))
 

@@ -35,8 +35,8 @@ def dq_scd2_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of one tag's versions that start together or end together."""
-    return quality.colliding_versions(Inputs(spark, data_dir).histories())
+    """One tag's versions that start or end together, and any repeated id or null key."""
+    return quality.broken_constraints(Inputs(spark, data_dir).histories())
 
 
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rosterhouse-")
-    if not context.getCheckpointDir():
+    if urlsplit(folder).path.rstrip("/") + "/" not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -44,8 +45,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder.
 
-    Dearer to write than a checkpoint, but far smaller for nested rows, readable by column, and
-    of a size that the optimizer knows.
+    Dearer to write than a checkpoint, but far smaller, and readable by column.
     """
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path)

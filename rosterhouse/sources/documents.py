@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rosterhouse.functions import json_values
 from rosterhouse.model import DOCUMENT
 from rosterhouse.operators.ids import greatest_id, with_ids
-from rosterhouse.runtime import materialize
+from rosterhouse.operators.joins import broadcast_if_small
+from rosterhouse.runtime import checkpoint
 from rosterhouse.sources.tables import Table
 
 
@@ -41,8 +42,8 @@ class Collection:
         """
         stored = self.read()
         parsed = stored.withColumn("document", json_values.parse_once("data"))
-        matches = materialize(parsed.where(condition).select("write_seq"))
+        matches = checkpoint(parsed.where(condition).select("write_seq"))
         count = matches.count()
         if count:
-            self.table.replace(stored.join(matches, "write_seq", "left_anti"))
+            self.table.replace(stored.join(broadcast_if_small(matches), "write_seq", "left_anti"))
         return count

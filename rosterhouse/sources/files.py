@@ -12,6 +12,7 @@ class Files:
 
     def __init__(self, spark: SparkSession) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -25,12 +26,12 @@ class Files:
 
     def subfolders(self, folder: str) -> list[str]:
         """The sorted names of the folders directly in ``folder``; none if it is missing."""
-        entries = self._entries(folder)
+        entries = self._entries(folder, "*")
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def entry_count(self, folder: str) -> int:
-        """How many files and folders are directly in ``folder``; 0 if it is missing."""
-        return len(self._entries(folder))
+    def count(self, folder: str, pattern: str) -> int:
+        """How many names directly in ``folder`` match a glob ``pattern``; none is fetched."""
+        return len(self._entries(folder, pattern))
 
     def make_folder(self, folder: str) -> None:
         system, location = self._locate(folder)
@@ -44,13 +45,14 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, folder: str, name: str, text: str) -> None:
+    def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced.
 
-        It is drafted beside ``folder``, so that the folder only ever holds finished files.
+        It is drafted outside its folder, which therefore only ever holds finished files.
         """
+        folder = path.rpartition("/")[0]
         self.make_folder(folder)
-        system, location = self._locate(f"{folder}/{name}")
+        system, location = self._locate(path)
         draft = self._path(f"{folder}.draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
@@ -58,11 +60,11 @@ class Files:
         finally:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):
-            raise FileExistsError(f"{folder}/{name}")
+            raise FileExistsError(path)
 
-    def _entries(self, folder: str) -> Sequence[JavaObject]:
+    def _entries(self, folder: str, pattern: str) -> Sequence[JavaObject]:
         system, location = self._locate(folder)
-        return system.listStatus(location) if system.exists(location) else []
+        return system.listStatus(location, self._filter(pattern)) if system.exists(location) else []
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)

@@ -19,7 +19,8 @@ from rosterhouse.model import (
     Snapshots,
     record,
 )
-from rosterhouse.runtime import literal_rows, materialize
+from rosterhouse.operators.joins import broadcast_if_small
+from rosterhouse.runtime import literal_rows
 from rosterhouse.sources.files import Files
 from rosterhouse.sources.tables import TableSet
 
@@ -61,8 +62,7 @@ class RawStore:
 
 
 def _without_replaced(stored: Snapshots) -> Snapshots:
-    # Rewrites are rare. Once stored, the list is known to be small, and no member is shuffled.
-    rewritten = materialize(
+    rewritten = broadcast_if_small(
         stored.clans.groupBy(F.struct(*SNAPSHOT_KEY).alias("snapshot"))
         .agg(F.min("load").alias("first_load"), F.max("load").alias("last_load"))
         .where("first_load < last_load")

@@ -42,12 +42,13 @@ class Versions:
         self._files = Files(spark)
 
     def latest(self) -> Manifest:
-        """The newest manifest. They are numbered without gaps, so their count is its number."""
-        version = self._files.entry_count(self.manifest_folder)
+        """The newest manifest. They are numbered from 1, so their count says where to look."""
+        version = self._files.count(self.manifest_folder, "[0-9]*.json")
+        while self._files.exists(self._manifest_path(version + 1)):
+            version += 1
         if not version:
             return Manifest()
-        text = self._files.read_text(f"{self.manifest_folder}/{version:08d}.json")
-        return Manifest(**json.loads(text))
+        return Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
 
     def folders(self) -> list[str]:
         """The paths of the folders that hold the latest version's data, oldest first."""
@@ -67,9 +68,7 @@ class Versions:
         """Make ``folders`` the version after ``base``."""
         layout = None if schema is None else schema.toNullable().jsonValue()
         manifest = Manifest(base.version + 1, folders, layout, label)
-        self._files.create_text(
-            self.manifest_folder, f"{manifest.version:08d}.json", json.dumps(asdict(manifest))
-        )
+        self._files.create_text(self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
 
     def superseded(self) -> list[str]:
         """The data folders that the latest version no longer uses, for an operator to expire."""
@@ -81,6 +80,9 @@ class Versions:
             if "v" < name < f"v{latest.version + 1:08d}" and name not in in_use
         ]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.manifest_folder}/{version:08d}.json"
+
 
 class StoredTable:
     """The reading side of a table. Until it is published, it is empty with the given ``schema``."""

@@ -35,10 +35,9 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table with all its versions. Only a missing table reads as empty; errors are raised."""
-        table = self.stored(name)
-        if name in self._adopted and not table.exists():
+        if self._stands_in(name):
             return self._adopted[name].to(TABLES[name].stored_schema)
-        return table.read()
+        return self.stored(name).read()
 
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in TABLES}
@@ -54,6 +53,10 @@ class Warehouse:
         """The rows that the last merge found new, changed or rejected, by ``change_type``."""
         return self._change_log(name).read()
 
+    def rejected(self, name: str) -> DataFrame:
+        """The changes that the last merge refused, as they were not later than the open version."""
+        return self.changes(name).where(F.col("change_type") == scd.REJECTED)
+
     def merge(
         self, name: str, incoming: DataFrame, at: datetime | None = None, label: str | None = None
     ) -> None:
@@ -73,6 +76,9 @@ class Warehouse:
         spec, stored = TABLES[name], self.read(name)
         self._apply(spec, stored, scd.observed_changes(stored, observations, spec.keys), label)
 
+    def _stands_in(self, name: str) -> bool:
+        return name in self._adopted and not self.stored(name).exists()
+
     def _change_log(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/changes/{name}")
 
@@ -82,8 +88,9 @@ class Warehouse:
         """Write as little as the changes allow: nothing, only the new rows, or the whole table."""
         table = self.stored(spec.name)
         changes = self._change_log(spec.name).replace(changes, label)
-        rewrite = not table.exists() or _has(changes, scd.CHANGED)
+        rewrite = self._stands_in(spec.name) or _has(changes, scd.CHANGED)
         if not rewrite and not _has(changes, scd.NEW):
+            table.create()
             return
 
         if spec.keeps_history and rewrite:

@@ -14,7 +14,7 @@ from rosterhouse.jobs import marts, staging
 from rosterhouse.model import BOOLEAN, TABLES, TIMESTAMP, Snapshots, record
 from rosterhouse.operators.dedup import greatest_instant
 from rosterhouse.plans import history, snapshots
-from rosterhouse.runtime import concurrently, materialize, together
+from rosterhouse.runtime import concurrently, together
 from rosterhouse.sources.files import Files
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.snapshots import SNAPSHOT_SCHEMAS
@@ -90,7 +90,7 @@ class WarehouseLoader(RawStoreJob):
         self, carried: Snapshots, fresh: Snapshots, last_applied: datetime | None, label: str
     ) -> None:
         clans, members = (old.unionByName(new) for old, new in zip(carried, fresh))
-        spans = materialize(snapshots.roster_spans(clans))
+        spans = snapshots.roster_spans(clans)
         overwritten = history.last_held_tables(members, spans)
         warehouse = self.lake.warehouse
 

@@ -134,7 +134,7 @@ class _Draw(random.Random):
         def items() -> list | None:
             return self.list_of(lambda: self.spoilt(self.item("maxLevel")))
 
-        odd_keys = {key: "hi" for key in self.sample(["Motto", " motto ", "a.b", "c`d", "E f"], 2)}
+        odd_keys = {key: "hi" for key in self.sample(["Motto", " motto ", "a.b", "c`d", " "], 2)}
         return odd_keys | self.spoilt(
             {
                 "tag": self.choice(PLAYERS),

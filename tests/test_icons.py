@@ -5,6 +5,8 @@ from hashlib import sha256
 from html.parser import HTMLParser
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from rosterhouse.jobs.icons import store_icons
 from rosterhouse.operators.captions import captioned_images
@@ -85,6 +87,16 @@ def test_captions_on_hand_written_pages(spark):
     assert_same_rows(rows(captioned_images(pages).drop("title")), filter(None, PAGES.values()))
 
 
+@settings(max_examples=5, deadline=None, derandomize=True)
+@given(st.randoms(use_true_random=True))
+def test_captions_on_shuffled_markup(spark, draw):
+    pieces = [IMAGE, IMAGE, "<p>", "</p>", "<div>", "</div>", "<h3>", "</h3>", "<br>", "<!--x-->"]
+    pieces += ["Level", "Level 1", "2", "-", "&amp; 3", " ", "x", "<b>summary</b>"]
+    pages = [("Hog Rider", "".join(draw.choices(pieces, k=30))) for _ in range(500)]
+    found = captioned_images(frame(spark, "title string, html string", pages))
+    assert_same_rows(rows(found), [image for page in pages for image in slow_images(*page)])
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_from_pages_to_linked_icons(request, spark, tables):
     folder = request.getfixturevalue(tables)

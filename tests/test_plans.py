@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.functions.times import OPEN_END
 from rosterhouse.model import Snapshots
+from rosterhouse.operators import joins
 from rosterhouse.operators.joins import join_overlapping, join_summary
 from rosterhouse.plans.snapshots import newest_members
 from rosterhouse.queries import analytics, documents, marts, normalized, run_log, snapshots
@@ -92,3 +93,10 @@ def test_a_hot_clan_is_split_over_tasks(skewed, plan_of, join):
     joined = join(skewed)
     assert joined.toArrow().num_rows == 30000
     assert "skew=true" in plan_of(joined, "simple")
+
+
+@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHash"), (10, "SortMerge")])
+def test_only_a_small_side_is_broadcast(spark, plan_of, monkeypatch, limit, strategy):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    joined = spark.range(1000).join(joins.broadcast_if_small(spark.range(10)), "id")
+    assert strategy in plan_of(joined) and joined.count() == 10

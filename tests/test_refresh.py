@@ -133,10 +133,15 @@ def test_sql_reaches_the_marts_from_the_command_line(spark, refreshed, capsys):
 
 def test_the_checks_find_nothing(refreshed):
     quality.require_passed(refreshed.report("quality").read())
-    for findings in ("anomalies", "broken_intervals", "colliding_versions"):
+    for findings in ("anomalies", "broken_intervals", "broken_constraints"):
         assert refreshed.report(findings).read().isEmpty()
 
 
+def test_a_missing_warehouse_does_not_pass(lake):
+    with pytest.raises(FileNotFoundError):
+        quality.check_warehouse(lake)
+
+
 def test_a_failing_report_names_all_its_failed_checks(spark):
     checks = [("a", 2.0, False), ("b", 0.0, True), ("c", 1.0, False)]
     report = frame(spark, "check_name string, measure double, passed boolean", checks)

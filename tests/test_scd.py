@@ -9,8 +9,8 @@ from rosterhouse.jobs.quality import publish_checked
 from rosterhouse.model import LEAGUE, PLAYER
 from rosterhouse.operators import scd
 from rosterhouse.operators.constraints import QualityError
-from rosterhouse.plans import quality
-from tests.builders import at, frame, input_table
+from rosterhouse.plans import normalize, quality
+from tests.builders import at, frame, input_table, item, member
 from tests.compare import assert_same_rows, rows
 
 HISTORY = "id bigint, k string, v string, start_date timestamp, end_date timestamp"
@@ -93,4 +93,25 @@ def test_a_table_with_findings_is_not_published(spark, lake):
 def test_a_league_may_lack_its_name_but_only_once(spark):
     leagues = frame(spark, "id bigint, name string", [(1, None), (1, None), (2, None), (None, "x")])
     findings = quality.constraint_findings(leagues, LEAGUE)
-    assert rows(findings) == [("not_null_id",), ("primary_key",)]
+    assert rows(findings) == [("not_null_id", 1), ("primary_key", 2)]
+
+
+def test_a_merge_reports_what_it_rejects_and_only_appends_what_is_new(spark, lake):
+    def merge(hours: int, **names: str) -> list[str]:
+        incoming = frame(spark, "tag string, name string", list(names.items()))
+        lake.warehouse.merge("player", incoming, at(hours))
+        return lake.warehouse.stored("player").versions.folders()
+
+    before, after = merge(5, P="Ann"), merge(4, P="Earlier Ann", Q="Bob")
+    assert rows(lake.warehouse.rejected("player").select("name")) == [("Earlier Ann",)]
+    assert [name for _, _, name, *_ in rows(lake.warehouse.read("player"))] == ["Ann", "Bob"]
+    assert after[:-1] == before
+
+
+def test_items_of_one_name_merge_unless_their_identity_says_more(spark):
+    camp = [item("Dragon", 4), item("Dragon", 15, village="builderBase")]
+    members = input_table(spark, "player_snapshots", [member("#A", 0, "#P", troops=camp)])
+    for identity, levels in ((["name"], [4]), (["name", "village"], [4, 15])):
+        items = normalize.item(members, identity=identity).withColumnRenamed("id", "item_id")
+        held = normalize.player_camp(members, identity=identity).join(items, "item_id")
+        assert [level for (level,) in rows(held.select("level"))] == levels
