@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from rosterhouse.jobs import icons, ingest, maintenance, marts, metrics, quality
 from rosterhouse.jobs.refresh import refresh
+from rosterhouse.model import CLAN, PLAYER
 from rosterhouse.operators.constraints import QualityError
 from rosterhouse.plans.crawl import TOP_CLANS
 from rosterhouse.session import build_session
@@ -72,11 +73,29 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the clan and player history from all raw snapshots."""
-    raw, lake = Inputs(spark, options.input).snapshots(), Lake(spark, options.lake)
+    lake = Lake(spark, options.lake)
+    raw = maintenance.all_snapshots(Inputs(spark, options.input), lake)
     maintenance.backfill_clans(raw.clans, lake)
     maintenance.backfill_players(raw, lake)
 
 
+def _thin(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a copy of all raw snapshots in which the older ones are only daily."""
+    lake = Lake(spark, options.lake)
+    raw = maintenance.all_snapshots(Inputs(spark, options.input), lake)
+    thinned = maintenance.thin(raw, lake, timedelta(hours=options.hours))
+    maintenance.thinning_report(raw, thinned).groupBy("table_name").sum().show()
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write repaired copies of the clan and player history."""
+    lake = Lake(spark, options.lake)
+    for spec in (CLAN, PLAYER):
+        repaired = maintenance.repair(lake.warehouse.read(spec.name), spec, lake)
+        if options.publish:
+            lake.warehouse.stored(spec.name).replace(repaired)
+
+
 def _icons(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fill the icon store from fetched wiki pages and images."""
     icons.store_icons(Inputs(spark, options.input), Lake(spark, options.lake))
@@ -93,9 +112,23 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     quality.require_passed(quality.check_warehouse(Lake(spark, options.lake)))
 
 
+def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show and save the rows and size of every warehouse table and mart."""
+    lake = Lake(spark, options.lake)
+    tables = marts.published_tables(lake)
+    locations = {name: table.versions.folders() for name, table in tables.items()}
+    quality.profile_tables(locations, lake).show(truncate=False)
+
+
+def _register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Offer the warehouse and the marts as views in the cluster's catalog."""
+    marts.register_views(Lake(spark, options.lake), options.database)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer SQL over the warehouse and the marts."""
-    tables = marts.queryable_tables(Lake(spark, options.lake))
+    stored = marts.published_tables(Lake(spark, options.lake))
+    tables = {name: table.read() for name, table in stored.items()}
     answer = marts.run_sql(spark, tables, options.statement, dict(options.param))
     answer.show(options.rows, truncate=False)
 
@@ -141,11 +174,17 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("import", _import, "input", "lake")
     sub.add_argument("--entity-files", action="store_true", help="INPUT is a tree of such files")
     command("backfill", _backfill, "input", "lake")
+    sub = command("thin", _thin, "input", "lake")
+    sub.add_argument("--hours", type=float, default=24, help="how long every snapshot is kept")
+    sub = command("repair", _repair, "lake")
+    sub.add_argument("--publish", action="store_true", help="make the copies the warehouse's own")
     command("icons", _icons, "input", "lake")
     sub = command("task-metrics", _task_metrics, "input", "lake")
     sub.add_argument("--as-of", type=_moment, help="ISO 8601; by default the log's last fetch")
     sub.add_argument("--hours", type=float, default=24, help="how far to look back")
     command("check", _check, "lake")
+    command("profile", _profile, "lake")
+    command("register", _register, "lake", "database")
     sub = command("sql", _sql, "lake", "statement")
     sub.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     sub.add_argument("--rows", type=int, default=50, help="how many rows to print")

@@ -12,10 +12,22 @@ from rosterhouse.operators import scd
 from rosterhouse.operators.conform import union_named
 from rosterhouse.operators.ids import with_ids
 from rosterhouse.plans import history, snapshots
+from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.tables import TableSet
 
 
+def all_snapshots(inputs: Inputs, lake: Lake) -> Snapshots:
+    """The whole raw history: the lake's loads, over any snapshots from an earlier system.
+
+    Having none is an error, as whatever is rebuilt from them would come out empty.
+    """
+    raw = snapshots.overlay(inputs.snapshots(optional=True), lake.raw.read())
+    if raw.clans.isEmpty():
+        raise FileNotFoundError(f"there are no snapshots in {inputs.folder} or {lake.path}")
+    return raw
+
+
 def backfill_clans(clans: DataFrame, lake: Lake) -> DataFrame:
     """Replace the warehouse's clan history by that of all raw clan records, and return it."""
     return _replace_history(CLAN, history.clan_history(clans), lake)

@@ -6,9 +6,12 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterhouse.model import TABLES
+from rosterhouse.operators.conform import identifier
 from rosterhouse.plans import marts
 from rosterhouse.runtime import concurrently
 from rosterhouse.sources.lake import Lake
+from rosterhouse.sources.tables import Table
 
 # A session has one set of view names. They are held until a statement has resolved them.
 _VIEW_NAMES = Lock()
@@ -51,10 +54,26 @@ def refresh_marts(lake: Lake) -> None:
     concurrently(lake.spark, rebuild, MARTS)
 
 
-def queryable_tables(lake: Lake) -> dict[str, DataFrame]:
-    """The warehouse tables under their own names, and the built marts as ``mart_{name}``."""
-    built = {f"mart_{name}": lake.mart(name).read() for name in MARTS if lake.mart(name).exists()}
-    return lake.warehouse.read_all() | built
+def published_tables(lake: Lake) -> dict[str, Table]:
+    """The stored warehouse tables under their own names, and the marts as ``mart_{name}``."""
+    tables = {name: lake.warehouse.stored(name) for name in TABLES}
+    tables |= {f"mart_{name}": lake.mart(name) for name in MARTS}
+    return {name: table for name, table in tables.items() if table.exists()}
+
+
+def register_views(lake: Lake, database: str) -> None:
+    """Point a view in the session's catalog at the present files of each published table.
+
+    Tools that share the catalog can then query them by name. Run it after every refresh.
+    """
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
+    for name, table in published_tables(lake).items():
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema())
+        # The first part has no rows. It gives the view its columns even if the table has no files.
+        parts = [f"SELECT {', '.join(nulls)} WHERE false"]
+        parts += (f"SELECT * FROM parquet.{identifier(path)}" for path in table.versions.folders())
+        view = f"{identifier(database)}.{name}"
+        lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
 
 
 def run_sql(

@@ -10,9 +10,14 @@ from pyspark.sql import types as T
 from rosterhouse.runtime import literal_rows
 
 
+def identifier(name: str) -> str:
+    """A name as SQL spells it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(name: str) -> Column:
-    """The column of exactly this name, whatever characters it has."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name, even if it has dots."""
+    return F.col(identifier(name))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -41,6 +41,13 @@ def members_of(members: DataFrame, clans: DataFrame) -> DataFrame:
     return members.join(wanted, SNAPSHOT_KEY, "left_semi")
 
 
+def overlay(older: Snapshots, newer: Snapshots) -> Snapshots:
+    """All snapshots of both; one that both have is taken from ``newer`` entirely."""
+    replaced = broadcast_if_small(newer.clans.select(SNAPSHOT_KEY).distinct())
+    kept = (rows.join(replaced, SNAPSHOT_KEY, "left_anti") for rows in older)
+    return Snapshots(*map(union_all, zip(kept, newer)))
+
+
 def newest_clans(clans: DataFrame) -> DataFrame:
     """Each clan's newest record."""
     return keep_last(clans, ["clan_tag"], ["snapshot_ts"])

@@ -26,7 +26,7 @@ class Lake:
         self, spark: SparkSession, path: str, adopted: Mapping[str, DataFrame] | None = None
     ) -> None:
         self.spark = prepare(spark)
-        self.path = str(path).rstrip("/")
+        self.path = Files(spark).qualified(str(path)).rstrip("/")
         self.raw = RawStore(spark, f"{self.path}/raw")
         self.documents = Collection(spark, f"{self.path}/documents")
         self.newest = TableSet(spark, f"{self.path}/newest", SNAPSHOT_SCHEMAS)

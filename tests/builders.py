@@ -49,6 +49,10 @@ def write_file(path: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(_arrow(name, rows), path)
 
 
+def local_path(uri: str, *below: str) -> Path:
+    return Path(uri.removeprefix("file:"), *below)
+
+
 def clan(clan_tag: str, hours: float, **values: object) -> dict:
     return {"clan_tag": clan_tag, "snapshot_ts": at(hours), "landed_at": at(hours), **values}
 

@@ -13,11 +13,13 @@ from tests.builders import write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Not UTC, and not a whole number of hours from it: no result may depend on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",

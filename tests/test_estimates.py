@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from rosterhouse.plans.run_log import PERCENTILES
 from rosterhouse.queries import analytics, analytics_sql, quality, run_log, run_log_sql, snapshots
 from rosterhouse.queries.snapshots_sql import TOP_PLAYER_PER_CLAN
 from rosterhouse.sources.inputs import Inputs
-from tests.builders import at, clan, frame, input_table, member, snapshots_of
+from tests.builders import at, clan, frame, input_table, item, local_path, member, snapshots_of
 from tests.compare import assert_matches_sql, assert_same_rows, rows, run_sql
 
 LATEST_ROWS = """(
@@ -24,11 +25,16 @@ LATEST_ROWS = """(
     QUALIFY row_number() OVER (PARTITION BY tag ORDER BY snapshot_ts DESC, clan_tag) = 1)"""
 
 
-def test_estimated_percentiles_are_close_in_rank(spark, small_dir):
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_estimated_percentiles_are_close_in_rank(spark, folder):
     exact = f"""SELECT dag_id, task_id, list(duration ORDER BY duration)
                 FROM {run_log_sql.FINISHED_RUNS} GROUP BY ALL"""
-    durations = {(dag, task): values for dag, task, values in rows(run_sql(small_dir, exact))}
-    found = rows(run_log.approx_task_percentiles(spark, small_dir))
+    durations = {(dag, task): values for dag, task, values in rows(run_sql(folder, exact))}
+    found = rows(run_log.approx_task_percentiles(spark, folder))
     assert {row[:2]: row[2] for row in found} == {k: len(v) for k, v in durations.items()}
     for dag, task, count, *estimates in found:
         values, last = durations[dag, task], count - 1
@@ -37,20 +43,20 @@ def test_estimated_percentiles_are_close_in_rank(spark, small_dir):
             assert values[low] <= estimate <= values[high]
 
 
-def test_estimated_item_holders_are_within_five_percent(spark, small_dir):
-    exact = rows(run_sql(small_dir, analytics_sql.EXACT_ITEM_PLAYERS))
-    found = rows(analytics.approx_item_players(spark, small_dir))
+def test_estimated_item_holders_are_within_five_percent(spark, folder):
+    exact = rows(run_sql(folder, analytics_sql.EXACT_ITEM_PLAYERS))
+    found = rows(analytics.approx_item_players(spark, folder))
     for (*key, estimate, level), (*wanted, count, max_level) in zip(found, exact, strict=True):
         assert (key, level) == (wanted, max_level)
         assert abs(estimate - count) <= max(2, 0.05 * count)
 
 
-def test_attraction_solves_the_page_rank_equations(spark, small_dir):
-    found = rows(analytics.clan_transfer_rank(spark, small_dir))
-    clans = rows(run_sql(small_dir, "SELECT DISTINCT clan_tag FROM player_snapshots"))
+def test_attraction_solves_the_page_rank_equations(spark, folder):
+    found = rows(analytics.clan_transfer_rank(spark, folder))
+    clans = rows(run_sql(folder, "SELECT DISTINCT clan_tag FROM player_snapshots"))
     place = {tag: number for number, (tag,) in enumerate(clans)}
     moves = np.zeros((len(place), len(place)))
-    for _, _, origin, target, _, _ in rows(run_sql(small_dir, analytics_sql.CLAN_TRANSFERS)):
+    for _, _, origin, target, _, _ in rows(run_sql(folder, analytics_sql.CLAN_TRANSFERS)):
         moves[place[target], place[origin]] += 1
     flows = np.where(moves.any(axis=0), moves, 1)
     equations = np.eye(len(place)) - 0.85 * flows / flows.sum(axis=0)
@@ -117,6 +123,24 @@ def test_those_who_left_were_given_higher_risks(spark, small_dir):
     assert (np.sign(left[:, None] - stayed).mean() + 1) / 2 >= 0.65
 
 
+def test_models_find_planted_patterns_among_blank_rows(spark):
+    draw, given = random.Random(1), [clan("#A", 0), clan("#A", 9)]
+    for number in range(400):
+        level, gives = draw.choice([1, 5, 9]), draw.random() < 0.5
+        values = {"troops": [item("Hog", level)], "trophies": 300 * level, "donations": 99 * gives}
+        blank = number % 20 == 0
+        hours = (0, 9) if gives and not blank else (0,)
+        given += (member("#A", h, f"#P{number}", **({} if blank else values)) for h in hours)
+    planted = snapshots_of(spark, given)
+
+    segments = rows(models.segments(planted.members).select("troop_share", "segment").distinct())
+    assert len(segments) == len({segment for _, segment in segments}) == 4
+    trophies = rows(models.expected_trophies(planted.members).dropna())
+    assert trophies and all(abs(true - predicted) < 10 for _, true, predicted in trophies)
+    risks = rows(models.leave_risk(planted))
+    assert risks and all(has_left == (risk > 0.5) for *_, has_left, risk in risks)
+
+
 def test_models_cope_with_extreme_and_missing_inputs(spark, awkward_dir):
     for query in (analytics.player_segments, analytics.trophy_model, analytics.leave_risk_model):
         predictions = [row[-1] for row in rows(query(spark, awkward_dir))]
@@ -131,20 +155,20 @@ def test_models_cope_with_nothing_to_learn_from(spark):
     assert Counter(row[-1] for row in rows(models.segments(given.members))) == {0: 12}
 
 
-def test_all_storage_forms_give_the_same_answer(spark, tiny_dir):
+def test_all_storage_forms_give_the_same_answer(spark, folder):
     summed_up = f"SELECT count(*), sum(trophies) FROM ({TOP_PLAYER_PER_CLAN})"
-    (answer,) = rows(run_sql(tiny_dir, summed_up))
-    forms = rows(snapshots.storage_form_benchmark(spark, tiny_dir))
+    (answer,) = rows(run_sql(folder, summed_up))
+    forms = rows(snapshots.storage_form_benchmark(spark, folder))
     assert [form[0] for form in forms] == ["documents", "flat_tables", "nested_files"]
     assert all(min(form[1:4]) > 0 and form[4:] == answer for form in forms)
 
 
-def test_the_profile_counts_rows_and_file_bytes(spark, tiny_dir):
-    found = rows(quality.table_profile(spark, tiny_dir))
+def test_the_profile_counts_rows_and_file_bytes(spark, folder):
+    found = rows(quality.table_profile(spark, folder))
     assert [row[0] for row in found] == list(quality.PROFILED_TABLES)
     for name, count, size in found:
-        assert [(count,)] == rows(run_sql(tiny_dir, f"SELECT count(*) FROM {name}"))
-        assert size == round(Path(tiny_dir, f"{name}.parquet").stat().st_size / 2**20, 3)
+        assert [(count,)] == rows(run_sql(folder, f"SELECT count(*) FROM {name}"))
+        assert size == round(Path(folder, f"{name}.parquet").stat().st_size / 2**20, 3)
 
 
 def test_each_size_comparison_is_the_baseline_of_the_next(spark, lake):
@@ -160,7 +184,7 @@ def test_percentiles_are_saved_as_json_unless_there_are_none(spark, lake):
     for as_of in (at(2), at(25)):
         metrics.save_task_percentiles(pages, lake, as_of)
 
-    (saved,) = Path(lake.path, "metrics").iterdir()
+    (saved,) = local_path(lake.path, "metrics").iterdir()
     (record,) = (line for file in saved.glob("v*/*.json") for line in file.read_text().splitlines())
     assert saved.name == "task_durations_20251209T020000Z"
     figures = [json.loads(record)[name] for name in PERCENTILES]

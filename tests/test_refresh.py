@@ -131,6 +131,12 @@ def test_sql_reaches_the_marts_from_the_command_line(spark, refreshed, capsys):
     assert "Clan #B" in printed and "Clan #A" not in printed
 
 
+def test_registered_views_show_the_stored_tables(spark, refreshed):
+    assert cli.main(["register", refreshed.path, "game"], spark) == 0
+    assert rows(spark.table("game.player")) == rows(refreshed.warehouse.read("player"))
+    assert spark.table("game.mart_clan_stats").count() == 5
+
+
 def test_the_checks_find_nothing(refreshed):
     quality.require_passed(refreshed.report("quality").read())
     for findings in ("anomalies", "broken_intervals", "broken_constraints"):

@@ -1,7 +1,6 @@
 """Tables, snapshot stores, documents and object folders: what is written is what is read."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,7 +15,7 @@ from rosterhouse.runtime import shared_folder
 from rosterhouse.sources import objects
 from rosterhouse.sources.inputs import Inputs, read_drifted
 from rosterhouse.sources.tables import UpsertTable
-from tests.builders import clan, frame, member, snapshots_of
+from tests.builders import clan, frame, local_path, member, snapshots_of
 from tests.compare import rows
 
 FIRST_DAY, SECOND_DAY = date(2025, 12, 9), date(2025, 12, 10)
@@ -71,7 +70,7 @@ def test_writing_a_raw_snapshot_again_replaces_just_that_snapshot(spark, lake):
 
 
 def test_an_unfinished_staged_run_is_not_the_newest(lake):
-    Path(lake.staging.path, "5", "v00000001-unfinished", "clan").mkdir(parents=True)
+    local_path(lake.staging.path, "5", "v00000001-unfinished", "clan").mkdir(parents=True)
     staged = lake.staging.newest()
     assert staged.snapshot_ts is None
     for name, spec in TABLES.items():

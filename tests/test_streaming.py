@@ -3,7 +3,6 @@
 import random
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +12,7 @@ from rosterhouse.queries import streams_sql
 from rosterhouse.sources.tables import Versions
 from rosterhouse.streaming import documents, loads, run_log, snapshots
 from tests.awkward import awkward_tables
-from tests.builders import at, clan, item, member, snapshots_of, write_file
+from tests.builders import at, clan, item, local_path, member, snapshots_of, write_file
 from tests.compare import assert_matches_sql, rows
 
 
@@ -70,7 +69,7 @@ def test_a_stopped_job_resumes_without_loss_or_doubling(lake, tmp_path, awkward_
 
 def test_a_load_is_not_staged_before_it_is_whole(spark, lake):
     lake.raw.write(snapshots_of(spark, [clan("#A", 0), member("#A", 0, "#P")]))
-    unfinished = Path(lake.raw.versions.path, "v00000002-unfinished", "clans", "part.parquet")
+    unfinished = local_path(lake.raw.versions.path, "v00000002-unfinished", "clans", "0.parquet")
     write_file(unfinished, "clan_snapshots", [clan("#A", 1)])
     loads.Normalizer(lake).catch_up()
     staged = lake.staging.newest()
