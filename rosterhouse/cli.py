@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from rosterhouse.jobs import icons, ingest, maintenance, marts, metrics, quality
+from rosterhouse.jobs import icons, ingest, maintenance, marts, metrics, quality, top_players
 from rosterhouse.jobs.refresh import refresh
 from rosterhouse.model import CLAN, PLAYER
 from rosterhouse.operators.constraints import QualityError
@@ -23,6 +23,11 @@ _LOADERS = {
     "documents": ingest.load_documents,
     "flat": ingest.load_wide_tables,
 }
+_TOP_PLAYER_READERS = {
+    "nested": top_players.from_nested_files,
+    "documents": top_players.from_documents,
+    "flat": top_players.from_flat_tables,
+}
 _RAW_STORE_JOBS = {job.name: job for job in (loads.Normalizer, loads.WarehouseLoader)}
 _INBOX_JOBS = {
     job.name: job
@@ -61,6 +66,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     lake.report("failed_crawls").read().groupBy("endpoint", "reason").count().show()
 
 
+def _top_players(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Report each clan's member with most trophies from a raw store."""
+    lake = Lake(spark, options.lake)
+    lake.report("top_players").replace(_TOP_PLAYER_READERS[options.store](lake)).show()
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy snapshots that were kept as documents, or as a file per entity, into the raw store."""
     lake = Lake(spark, options.lake)
@@ -171,6 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("ingest", _ingest, "input", "lake")
     sub.add_argument("--store", choices=_LOADERS, default="nested")
     sub.add_argument("--top-clans", type=int, default=TOP_CLANS, help="clans per ranking")
+    sub = command("top-players", _top_players, "lake")
+    sub.add_argument("--store", choices=_TOP_PLAYER_READERS, default="nested")
     sub = command("import", _import, "input", "lake")
     sub.add_argument("--entity-files", action="store_true", help="INPUT is a tree of such files")
     command("backfill", _backfill, "input", "lake")

@@ -1,5 +1,8 @@
 """Ids, slugs, addresses and level captions."""
 
+import sys
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,16 +20,24 @@ def name_id(*parts: Column | str) -> Column:
     return F.sha2(parts[0] if len(parts) == 1 else F.to_json(F.array(*parts)), 256)
 
 
+def lower_case(text: Column | str) -> Column:
+    """Each character in lower case on its own, so a sigma never takes its word-final form.
+
+    Spark's ``lower`` also builds case tables on first use, which stalls an executor for seconds.
+    """
+    # The only capital whose lower case is two characters.
+    expanded = F.replace(text, F.lit("İ"), F.lit("İ".lower()))
+    return F.translate(expanded, _capitals(), "".join(map(str.lower, _capitals())))
+
+
 def slug(name: Column | str) -> Column:
     """Each letter or digit in lower case, and every other character as one ``_``."""
-    plain = F.regexp_replace(name, r"[^\p{L}\p{N}]", "_")
-    # Left to lower(), a capital sigma would take its word-final form in some places only.
-    return F.lower(F.translate(plain, "Σ", "σ"))
+    return lower_case(F.regexp_replace(name, r"[^\p{L}\p{N}]", "_"))
 
 
 def column_name(key: Column | str) -> Column:
     """A payload key as a column name: in lower case and without white space around it."""
-    return F.lower(F.regexp_replace(key, r"(?U)^\s+|\s+\z", ""))
+    return lower_case(F.regexp_replace(key, r"(?U)^\s+|\s+\z", ""))
 
 
 def tag_url(base: Column, tag: Column | str) -> Column:
@@ -50,3 +61,9 @@ def caption_levels(caption: Column | str, lenient: bool = False) -> Column:
     first = first_text.try_cast("int")
     last = F.when(last_text == "", first).otherwise(last_text.try_cast("int"))
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+
+@cache
+def _capitals() -> str:
+    characters = map(chr, range(sys.maxunicode + 1))
+    return "".join(c for c in characters if c.lower() != c and len(c.lower()) == 1)

@@ -27,11 +27,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
-def utc_hour(instant: Column | str) -> Column:
-    """The start of the UTC hour that holds an instant."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
-
-
 def utc_text(instant: Column | str) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC.
 

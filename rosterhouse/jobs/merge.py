@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.times import EPOCH
-from rosterhouse.model import BIGINT, DATE, ITEM_LISTS, LEAGUE, STRING, TABLES, Snapshots, record
+from rosterhouse.model import (
+    BIGINT,
+    DATE,
+    ITEM_LISTS,
+    LEAGUE,
+    SNAPSHOT_KEY,
+    STRING,
+    TABLES,
+    Snapshots,
+    record,
+)
 from rosterhouse.operators import scd
 from rosterhouse.operators.conform import row_counts
 from rosterhouse.operators.joins import join_null_safe
@@ -73,7 +83,8 @@ def load_leagues_daily(raw: Snapshots, lake: Lake) -> DataFrame:
     """
     register = lake.table("league_register", record(id=BIGINT, name=STRING, first_load=DATE))
     register.create()
-    seen = checkpoint(snapshots.day_end_members(raw).select("league", "run_date").distinct())
+    per_roster = raw._replace(members=raw.members.select(*SNAPSHOT_KEY, "league").distinct())
+    seen = checkpoint(snapshots.day_end_members(per_roster).select("league", "run_date").distinct())
     for day in snapshots.run_dates(raw.clans):
         # The leagues of rosters from earlier days are in the register already.
         leagues = normalize.league(seen.where(F.col("run_date") == day))

@@ -12,10 +12,11 @@ from rosterhouse.functions import json_values
 from rosterhouse.functions.numbers import mebibytes
 from rosterhouse.functions.paths import document_path
 from rosterhouse.functions.times import EPOCH
+from rosterhouse.jobs import top_players
 from rosterhouse.jobs.ingest import flat_rows
 from rosterhouse.model import BIGINT, DOUBLE, SNAPSHOT_KEY, STRING, Snapshots, record
 from rosterhouse.operators.dedup import greatest_instant
-from rosterhouse.plans import documents, run_log, snapshots
+from rosterhouse.plans import run_log, snapshots
 from rosterhouse.runtime import checkpoint, literal_rows, materialize
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.objects import scan_files
@@ -52,7 +53,7 @@ class _Form(NamedTuple):
     """A way to store snapshots: loading them, which tells the folders, and finding top players."""
 
     load: Callable[[Snapshots, Lake], list[str]]
-    top_players: Callable[[Lake], DataFrame]
+    read: Callable[[Lake], DataFrame]
 
 
 def compare_storage_forms(raw: Snapshots, lake: Lake) -> DataFrame:
@@ -68,7 +69,7 @@ def compare_storage_forms(raw: Snapshots, lake: Lake) -> DataFrame:
         started = perf_counter()
         folders = form.load(prepared, lake)
         loaded = perf_counter()
-        answer = form.top_players(lake).agg(F.count("*"), F.sum("trophies")).first()
+        answer = form.read(lake).agg(F.count("*"), F.sum("trophies")).first()
         answered = perf_counter()
         size = scan_files(lake.spark, folders).agg(mebibytes(F.sum("length"))).first()[0]
         results.append((name, float(size or 0), loaded - started, answered - loaded, *answer))
@@ -80,10 +81,6 @@ def _load_nested(prepared: Snapshots, lake: Lake) -> list[str]:
     return lake.raw.versions.folders()
 
 
-def _top_from_nested(lake: Lake) -> DataFrame:
-    return snapshots.top_players(lake.raw.read())
-
-
 def _load_documents(prepared: Snapshots, lake: Lake) -> list[str]:
     def as_documents(rows: DataFrame, member_tag: Column) -> DataFrame:
         data = json_values.encode(F.struct(*rows.drop(*SNAPSHOT_KEY).columns))
@@ -94,10 +91,6 @@ def _load_documents(prepared: Snapshots, lake: Lake) -> list[str]:
     return lake.documents.table.versions.folders()
 
 
-def _top_from_documents(lake: Lake) -> DataFrame:
-    return documents.top_players(lake.documents.read())
-
-
 def _load_flat(prepared: Snapshots, lake: Lake) -> list[str]:
     tables = [lake.wide("clan"), lake.wide("member")]
     for table, rows in zip(tables, prepared):
@@ -105,12 +98,8 @@ def _load_flat(prepared: Snapshots, lake: Lake) -> list[str]:
     return [folder for table in tables for folder in table.versions.folders()]
 
 
-def _top_from_flat(lake: Lake) -> DataFrame:
-    return snapshots.top_players(Snapshots(lake.wide("clan").read(), lake.wide("member").read()))
-
-
 _FORMS = {
-    "nested_files": _Form(_load_nested, _top_from_nested),
-    "documents": _Form(_load_documents, _top_from_documents),
-    "flat_tables": _Form(_load_flat, _top_from_flat),
+    "nested_files": _Form(_load_nested, top_players.from_nested_files),
+    "documents": _Form(_load_documents, top_players.from_documents),
+    "flat_tables": _Form(_load_flat, top_players.from_flat_tables),
 }

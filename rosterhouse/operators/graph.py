@@ -8,11 +8,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterhouse.operators.joins import join_summary
+from rosterhouse.operators.joins import broadcast_if_small, join_summary
 from rosterhouse.runtime import checkpoint, materialize
 
 # PageRank steps between two checkpoints; their results are then combined to skip further steps.
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def page_rank(
     )
     # A node's own figures travel along a route to itself, so that a step is a single join.
     staying = state.selectExpr("node AS src", "node AS dst")
-    routes = materialize(passing.unionByName(staying, allowMissingColumns=True))
+    routes = broadcast_if_small(passing.unionByName(staying, allowMissingColumns=True))
 
     largest_pending = 1.0
     while largest_pending > tolerance:

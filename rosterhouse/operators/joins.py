@@ -21,7 +21,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     other side, which may be the whole raw history. A session with broadcasts turned off gets none.
     """
     stored = checkpoint(rows)
-    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     size = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
     if allowed and stored.selectExpr(size).first()[0] <= MAX_BROADCAST_BYTES:
         return F.broadcast(stored)

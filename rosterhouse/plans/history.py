@@ -29,13 +29,13 @@ def player_observations(members: DataFrame, spans: DataFrame) -> DataFrame:
     on several rosters goes to the smallest clan tag. So the row can also change when another
     clan's roster lets go of the player, and an older one shows through.
     """
-    sightings = normalize.player_rows(
-        members.join(spans, SNAPSHOT_KEY), "snapshot_ts AS start_date", "held_until"
-    )
-    clan_counts = members.groupBy("tag").agg(F.count_distinct("clan_tag").alias("clans"))
+    seen = checkpoint(normalize.player_rows(members, "snapshot_ts AS start_date").distinct())
+    rosters = spans.selectExpr("clan_tag AS clan_id", "snapshot_ts AS start_date", "held_until")
+    sightings = seen.join(rosters, ["clan_id", "start_date"])
+    clan_counts = seen.groupBy("tag").agg(F.count_distinct("clan_id").alias("clans"))
     movers = broadcast_if_small(clan_counts.where("clans > 1").select("tag"))
     # Most players are only ever seen in one clan, and then every sighting counts as it is.
-    settled = sightings.join(movers, "tag", "left_anti").drop("held_until").distinct()
+    settled = sightings.join(movers, "tag", "left_anti").drop("held_until")
 
     state = F.struct("clan_id", *(name for name in PLAYER.values if name != "clan_id"))
     until = F.nullif("held_until", F.lit(OPEN_END))

@@ -38,7 +38,7 @@ def troop_titles(listings: DataFrame, wiki_url: str = WIKI_URL) -> DataFrame:
     entries = (
         listings.where(F.col("category").isin(*CATEGORIES))
         .select("listing_id", F.posexplode("categorymembers.title").alias("position", "title"))
-        .where(~F.lower("title").rlike("|".join(["/", *TEMPORARY_WORDS]).lower()))
+        .where(~text.lower_case("title").rlike("|".join(["/", *TEMPORARY_WORDS]).lower()))
     )
     return entries.withColumns(
         {"slug": text.slug("title"), "page_url": text.page_url(F.lit(wiki_url), "title")}

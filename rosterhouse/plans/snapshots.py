@@ -79,7 +79,7 @@ def newest(*sources: Snapshots, per: Sequence[str] = ()) -> Snapshots:
     )
     order = ["snapshot_ts", "_source"]
     chosen = broadcast_if_small(keep_last(clans, ["clan_tag", *per], order, keep=order).drop(*per))
-    kept = (rows.join(chosen, chosen.columns, "left_semi") for rows in (clans, members))
+    kept = (rows.join(chosen, chosen.columns, "left_semi") for rows in (clans.distinct(), members))
     return once(Snapshots(*(rows.drop("_source") for rows in kept)))
 
 

@@ -1,4 +1,4 @@
-"""The landed input tables: a folder with one Parquet file or data set per table."""
+"""The landed input tables: a folder with one file or data set per table."""
 
 from collections import defaultdict
 from collections.abc import Iterable
@@ -15,35 +15,43 @@ from rosterhouse.sources.files import Files
 
 
 class Inputs:
-    """The tables of ``model.INPUT_SCHEMAS``, each at ``{folder}/{name}.parquet``."""
+    """The tables of ``model.INPUT_SCHEMAS``, each at ``{folder}/{name}.parquet`` or ``.json``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = prepare(spark)
         self.folder = str(folder).rstrip("/")
+        self._files = Files(spark)
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        """Where a table lies; ``FileNotFoundError`` if the folder lacks it."""
+        for path in (f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.json"):
+            if self._files.exists(path):
+                return path
+        raise FileNotFoundError(f"there is no table {name} in {self.folder}")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        """A table with its declared schema. A JSON line that does not fit it fails the job."""
+        path, reader = self.path(name), self.spark.read.schema(INPUT_SCHEMAS[name])
+        return reader.json(path, mode="FAILFAST") if path.endswith("json") else reader.parquet(path)
 
     def read_spread(self, name: str) -> DataFrame:
-        """A table dealt out to all cores, if its splits would leave most of them idle.
+        """A table dealt out to all cores, if its Parquet splits would leave most of them idle.
 
         For work on every row of JSON, HTML or long lists, whose compressed size hides what it
         costs. A table of any real size is read as it is.
         """
         scan, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        if scan.rdd.getNumPartitions() > cores / 2:
+        if self.path(name).endswith("json") or scan.rdd.getNumPartitions() > cores / 2:
             return scan
         placed = scan.withColumn("_place", F.col("_metadata.row_index"))
         return placed.repartition(cores, "_place").drop("_place")
 
     def read_if_present(self, name: str) -> DataFrame:
         """A table that the folder need not have; it then reads as empty."""
-        if Files(self.spark).exists(self.path(name)):
+        try:
             return self.read(name)
-        return literal_rows(self.spark, [], INPUT_SCHEMAS[name])
+        except FileNotFoundError:
+            return literal_rows(self.spark, [], INPUT_SCHEMAS[name])
 
     def snapshots(self, optional: bool = False) -> Snapshots:
         """The raw clan and member snapshots."""

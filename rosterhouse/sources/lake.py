@@ -51,7 +51,7 @@ class Lake:
         return self.table(f"marts/{name}")
 
     def report(self, name: str) -> Table:
-        """What the last run of a job set aside or found wrong."""
+        """What the last run of a job found, or set aside."""
         return self.table(f"reports/{name}")
 
     def metrics(self, name: str) -> Table:

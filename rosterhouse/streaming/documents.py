@@ -7,7 +7,8 @@ from rosterhouse.functions import json_values, paths
 from rosterhouse.model import BIGINT, STRING, record
 from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.dedup import keep_first
-from rosterhouse.runtime import concurrently, materialize
+from rosterhouse.operators.joins import broadcast_if_small
+from rosterhouse.runtime import checkpoint, concurrently
 from rosterhouse.sources.lake import Lake
 from rosterhouse.streaming.job import InboxJob
 
@@ -37,9 +38,11 @@ class DocumentLanding(InboxJob):
             .when(~json_values.is_object(json_values.parse("data")), "bad_data")
             .otherwise(kind)
         )
-        first = keep_first(batch, ["path"], ["write_seq"])
-        unseen = first.join(self.result(), "path", "left_anti")
-        routed = materialize(unseen.withColumn("target", target).to(_LANDED))
+        # The landed paths are searched for the batch's, so they need not be shuffled each time.
+        arriving = broadcast_if_small(batch.select("path").distinct())
+        known = broadcast_if_small(self.result().select("path").join(arriving, "path", "left_semi"))
+        unseen = keep_first(batch, ["path"], ["write_seq"]).join(known, "path", "left_anti")
+        routed = checkpoint(unseen.withColumn("target", target).to(_LANDED))
 
         def land(name: str) -> None:
             self.outputs[name].append(routed.where(F.col("target").isin(_OUTPUTS[name])), label)

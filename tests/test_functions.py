@@ -34,6 +34,10 @@ def test_slug_neither_collapses_nor_trims(check):
     check(text.slug("x"), cases)
 
 
+def test_lower_case_covers_every_script(check):
+    check(text.lower_case("x"), {word: word.lower() for word in ["İI", "ЖÑẞ", "\U00010400 ǅ"]})
+
+
 def test_addresses_escape_tags_and_titles(check):
     check(text.tag_url(F.lit("u/"), "x"), {"#A#1": "u/%23A%231"})
     check(text.page_url(F.lit("u/"), "x"), {"Hog  Rider": "u/Hog__Rider"})

@@ -12,7 +12,7 @@ from rosterhouse.plans.snapshots import inventory
 from rosterhouse.queries import ingest_sql
 from rosterhouse.queries.ingest import ingest_documents
 from rosterhouse.sources.lake import Lake
-from tests.builders import at, crawl, input_table, response
+from tests.builders import at, crawl, input_table, response, write_inputs
 from tests.compare import assert_matches_sql, rows
 
 ANN = {"name": "123", "trophies": "many", "Motto ": "Hi", "league": {"id": 1, "icon": [1]}}
@@ -66,6 +66,16 @@ def test_flat_tables_are_typed_from_all_payloads_and_then_keep_their_columns(cra
     ]
 
 
+@pytest.mark.parametrize("store", ["nested", "documents", "flat"])
+def test_every_store_names_the_same_top_players(spark, lake, tmp_path, store):
+    tied = {"#P2": BOB, "#P1": {"name": "123", "trophies": 5}, "#P0": ANN}
+    earlier = crawl(0, {"#A": {"#OLD": {"trophies": 9}}, "#B": {"#P3": BOB}, "#C": {"#P4": BOB}})
+    folder = write_inputs(tmp_path, api_responses=earlier + crawl(1, {"#A": tied, "#C": {}}, 100))
+    assert cli.main(["ingest", folder, lake.path, "--store", store], spark) == 0
+    assert cli.main(["top-players", lake.path, "--store", store], spark) == 0
+    assert rows(lake.report("top_players").read()) == [("#A", "123", 5), ("#B", "Bob", 5)]
+
+
 def test_every_ingested_document_has_its_own_id(spark, awkward_dir):
     stored = ingest_documents(spark, awkward_dir)
     assert_matches_sql(stored.drop("document_id"), awkward_dir, ingest_sql.INGESTED_DOCUMENTS)

@@ -4,6 +4,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +28,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_inputs_may_be_json_lines_but_must_fit_their_schema(spark, tmp_path):
+    (tmp_path / "size_baseline.json").write_text('{"table_name": "clan", "size_mib": 1}\n')
+    (tmp_path / "store_objects.json").write_text('{"path": "a", "length": "long"}\n')
+    inputs = Inputs(spark, str(tmp_path))
+    assert rows(inputs.read_spread("size_baseline")) == [("clan", 1.0)]
+    assert rows(inputs.read_if_present("wiki_pages")) == []
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        inputs.read("store_objects").collect()
+
+
 def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_write(spark, lake):
     table = lake.table("numbers", record(n=INT))
     assert rows(table.read()) == [] and not table.exists()
