@@ -1,17 +1,24 @@
 """The corpus operators with their production settings, each over a whole table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterhouse.llm import tokenization, vector_search
+from rosterhouse.llm.columns import whole_text
 from rosterhouse.llm.exact_dedup import exact_duplicates
+from rosterhouse.llm.jaccard_join import similar_documents
+from rosterhouse.llm.license_scan import scan_licenses
 from rosterhouse.llm.line_dedup import dedup_lines
 from rosterhouse.llm.mixing import plan_mix
 from rosterhouse.llm.substring_dedup import remove_repeats
+from rosterhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rosterhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
 from rosterhouse.operators.ordering import value_positions
 from rosterhouse.runtime import literal_rows
 
+TOXIC_SCORE = 0.5
+
 URL_RULES = (
     ("org", "/", ALLOW),
     ("example.org", "/es/", BLOCK),
@@ -21,6 +28,12 @@ URL_RULES = (
 )
 
 
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    docs = with_checked_pieces(read_table(spark, data_dir, "documents"))
+    return docs.select("doc_id", "piece_ids", "n_pieces", "round_trip")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -39,6 +52,11 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, at a Jaccard similarity of 0.8 over five-word shingles."""
+    return similar_documents(read_table(spark, data_dir, "documents")).drop("doc")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which of ``URL_RULES``."""
     schema = StructType.fromDDL("host string, path string, verdict string")
@@ -52,6 +70,17 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when lines stay only in the first document that has them."""
     return dedup_lines(read_table(spark, data_dir, "documents")).select(
@@ -59,6 +88,31 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where the pinned base phrases stand in it."""
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections.label)), ",")
+
+    base = F.filter("detections", lambda detection: detection.pinned)
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.start).cast("long").alias("first_word"),
+        F.array_max(base.start).cast("long").alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("detections")).alias("labels"),
+        "score",
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products, among all rows, of each vector whose id is a multiple of 100."""
+    vectors = vector_search.quantise(read_table(spark, data_dir, "embeddings"))
+    return vector_search.search(vector_search.build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -68,3 +122,21 @@ def cycling_weights(docs: DataFrame) -> DataFrame:
     names = docs.select(F.struct(F.isnull("source").alias("missing"), "source").alias("name"))
     places = value_positions(names.distinct(), [], "name")
     return places.selectExpr("name.source", "below % 3 + 1 AS weight")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of a folder's documents and labels. A fifth of the labels is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def with_checked_pieces(docs: DataFrame) -> DataFrame:
+    """Add the default model's ``piece_ids``, ``n_pieces``, and if they make the ``round_trip``."""
+    model = tokenization.read_model()
+    both = tokenization.decode(tokenization.encode(docs, model), model)
+    checks = {"n_pieces": F.size("piece_ids").cast("long"), "round_trip": both.decoded == whole_text()}
+    return both.withColumns(checks).drop("decoded")
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
