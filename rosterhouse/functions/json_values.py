@@ -5,30 +5,55 @@ Spark's JSON readers coerce: the number 123 reads as the string "123", and ``tru
 Absent, null and mistyped values are all null.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterhouse.functions.binding import let
+
 Scalar = str | bool | int | float
 
+# No sender can know this text, so where it stands in parsed JSON, this module has put it.
+_MARK = secrets.token_hex(12)
+
+# A quick test for numbers that a variant may not give back as they were written.
+_HAS_FRAGILE_NUMBER = r"[\d.](?:[eE][+-]?\d+(?![^\s,\]}])|[\d.]{18}|(?<=\.)\d*0(?!\d))"
+# The text up to the next number that is no short integer, strings included, and that number.
+_NEXT_FRAGILE_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,19}+(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+(?:[,\]}]|\z))"
+)
+
 
-def parse(text: Column | str) -> Column:
-    """JSON text as a variant; null if it is malformed.
+def parse(text: Column | str, as_written: bool = False) -> Column:
+    """JSON text as a variant; null unless the whole text is exactly one value.
 
-    The parser stops after the first value, so the text is enclosed to expose trailing debris.
+    The parser stops after the first value. So the text is parsed as the first entry of a list, and
+    the second must be the mark that was put behind it.
+
+    A variant turns 9000.0 into 9000 and rounds long numbers. With ``as_written``, such numbers keep
+    their spelling, in a form that only this module reads; store the value through ``encode``.
     """
-    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].value", "variant")
+    if as_written:
+        marked = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_MARK}$2"')
+        text = F.coalesce(F.when(F.rlike(text, F.lit(_HAS_FRAGILE_NUMBER)), marked), text)
+
+    def sole_value(entries: Column) -> Column:
+        is_whole = F.try_variant_get(entries, "$[1]", "string") == _MARK
+        return F.when(is_whole, F.try_variant_get(entries, "$[0]", "variant"))
 
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))), sole_value)
 
-def parse_once(text: Column | str) -> Column:
+
+def parse_once(text: Column | str, as_written: bool = False) -> Column:
     """Like ``parse``, for ``withColumn``: later filters cannot be pushed below it.
 
     A pushed-down filter would parse the text again for every field that it looks at.
     """
-    return F.explode(F.array(parse(text)))
+    return F.explode(F.array(parse(text, as_written)))
 
 
 def field(value: Column | str, *keys: str) -> Column:
@@ -53,13 +78,18 @@ def is_object(value: Column | str) -> Column:
 
 
 def kind(value: Column) -> Column:
-    """``boolean``, ``integer``, ``float``, ``string`` or ``nested``; null for a null value."""
-    name = F.schema_of_variant(value)
+    """``boolean``, ``integer``, ``float``, ``string`` or ``nested``; null for a null value.
+
+    To tell long integers from floats, the value must have been parsed ``as_written``.
+    """
+    name, text = F.schema_of_variant(value), value.try_cast("string")
+    of_number = F.when(text.rlike(rf"^{_MARK}-?\d+\z"), "integer").otherwise("float")
+    of_text = F.when(text.startswith(_MARK), of_number).otherwise("string")
     # Asked first, because naming the type of a nested value means walking through all of it.
     has_content = is_object(value) | F.try_variant_get(value, "$[0]", "variant").isNotNull()
     return (
         F.when(has_content, "nested")
-        .when(name == "STRING", "string")
+        .when(name == "STRING", of_text)
         .when(name == "BIGINT", "integer")
         .when(name == "BOOLEAN", "boolean")
         .when(name.startswith("ARRAY"), "nested")
@@ -71,7 +101,8 @@ def kind(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """A JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    text = value.try_cast("string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_MARK), text)
 
 
 def as_boolean(value: Column) -> Column:
@@ -82,7 +113,8 @@ def as_boolean(value: Column) -> Column:
 def as_number(value: Column) -> Column:
     """Any JSON number, as a double."""
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
+    spelling = F.regexp_extract(value.try_cast("string"), f"^{_MARK}(.+)", 1)
+    return F.when(is_number, value.try_cast("double")).otherwise(spelling.try_cast("double"))
 
 
 def as_integer(value: Column, width: T.DataType | str = "int", or_digits: bool = False) -> Column:
@@ -140,8 +172,9 @@ def equals(value: Column, expected: Scalar) -> Column:
 
 
 def encode(nested: Column | str) -> Column:
-    """A struct, array or map as JSON text that spells out its nulls."""
-    return F.to_json(nested, {"ignoreNullFields": "false"})
+    """A struct, array, map or variant as JSON text that spells out its nulls."""
+    text = F.to_json(nested, {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, f'"{_MARK}([^"]+)"', "$1")
 
 
 def decode(text: Column | str, data_type: T.DataType) -> Column:

@@ -12,7 +12,7 @@ from rosterhouse.model import DATE, STRING, TIMESTAMP, Snapshots, record
 from rosterhouse.operators import flatten
 from rosterhouse.operators.conform import conform
 from rosterhouse.plans import crawl, documents, snapshots
-from rosterhouse.runtime import checkpoint, concurrently, together
+from rosterhouse.runtime import checkpoint, concurrently, literal_rows, together
 from rosterhouse.sources.lake import Lake
 
 # The columns that a flat table has beside those of its payloads.
@@ -27,7 +27,7 @@ def validate_responses(
 ) -> DataFrame:
     """Check every response, set the bad ones aside, and return all verdicts."""
     inspected = checkpoint(crawl.inspect(responses, top_clans))
-    lake.report("rejected_responses").replace(crawl.rejected(inspected))
+    _set_aside(inspected, lake)
     return inspected
 
 
@@ -35,7 +35,10 @@ def crawled_entities(
     responses: DataFrame, lake: Lake, top_clans: int = crawl.TOP_CLANS
 ) -> DataFrame:
     """Report what failed, and return the clans and members of the complete crawls."""
-    routes = crawl.follow(validate_responses(responses, lake, top_clans))
+    inspected = checkpoint(crawl.inspect(responses, top_clans))
+    routes, _ = together(
+        lake.spark, lambda: crawl.follow(inspected), lambda: _set_aside(inspected, lake)
+    )
     entities, _ = together(
         lake.spark,
         lambda: crawl.entities(responses, routes),
@@ -44,9 +47,9 @@ def crawled_entities(
     return entities
 
 
-def load_raw_store(entities: DataFrame, lake: Lake) -> None:
-    """Write crawled entities as one load of nested snapshots."""
-    lake.raw.write(crawl.to_snapshots(entities))
+def load_raw_store(entities: DataFrame, lake: Lake, label: str | None = None) -> None:
+    """Write crawled entities as one load of nested snapshots; ``label`` names their origin."""
+    lake.raw.write(crawl.to_snapshots(entities), label)
 
 
 def import_documents(collection: DataFrame, lake: Lake) -> None:
@@ -61,23 +64,29 @@ def load_documents(entities: DataFrame, lake: Lake) -> DataFrame:
 
 def create_wide_tables(payloads: DataFrame, lake: Lake) -> DataFrame:
     """Create each missing flat table with the columns of its ``kind``, and return the columns."""
-    columns = checkpoint(flatten.infer_columns(payloads, ["kind"]))
+    inferred = flatten.infer_columns(payloads, ["kind"])
+    columns = inferred.collect()
     for kind, own in _OWN_COLUMNS.items():
-        lake.wide(kind).create(flatten.table_schema(columns.where(F.col("kind") == kind), own))
-    return columns
+        lake.wide(kind).create(flatten.table_schema((c for c in columns if c.kind == kind), own))
+    return literal_rows(lake.spark, columns, inferred.schema)
 
 
 def load_wide_tables(entities: DataFrame, lake: Lake) -> None:
-    """Load crawled entities into the flat tables, which get their columns from the first load."""
+    """Load crawled entities into the flat tables, which get their columns from the first load.
+
+    The entities are stored first, so that their bodies are read and parsed only once.
+    """
+    dated = checkpoint(entities).withColumns(
+        {"member_tag": F.col("tag"), "run_date": utc_date("snapshot_ts")}
+    )
     if not all(lake.wide(kind).exists() for kind in _OWN_COLUMNS):
-        create_wide_tables(entities, lake)
-    dated = entities.withColumns({"member_tag": F.col("tag"), "run_date": utc_date("snapshot_ts")})
+        create_wide_tables(dated, lake)
 
     def flat(kind: str) -> DataFrame:
         payloads = dated.where(F.col("kind") == kind)
         return flatten.payload_rows(payloads, lake.wide(kind).schema(), _OWN_COLUMNS[kind].names)
 
-    _keep_last_of_day(Snapshots(flat("clan"), flat("member")), lake)
+    _keep_last_of_day(Snapshots(flat("clan"), flat("member")), lake, has_repeats=False)
 
 
 def flat_rows(nested: DataFrame) -> DataFrame:
@@ -87,10 +96,14 @@ def flat_rows(nested: DataFrame) -> DataFrame:
 
 def copy_to_wide_tables(nested: Snapshots, lake: Lake) -> None:
     """Load snapshots that are already typed into the flat tables."""
-    _keep_last_of_day(Snapshots(*map(flat_rows, nested)), lake)
+    _keep_last_of_day(Snapshots(*map(flat_rows, nested)), lake, has_repeats=True)
+
+
+def _set_aside(inspected: DataFrame, lake: Lake) -> None:
+    lake.report("rejected_responses").replace(crawl.rejected(inspected))
 
 
-def _keep_last_of_day(incoming: Snapshots, lake: Lake) -> None:
+def _keep_last_of_day(incoming: Snapshots, lake: Lake, has_repeats: bool) -> None:
     """Leave the flat tables with one snapshot per clan and date: the latest, stored or incoming."""
     tables = [lake.wide(kind) for kind in _OWN_COLUMNS]
     sources, dates = [incoming], []
@@ -100,5 +113,6 @@ def _keep_last_of_day(incoming: Snapshots, lake: Lake) -> None:
             Snapshots(*(table.read_dates(dates) for table in tables)),
             Snapshots(*(conform(rows, table.schema()) for rows, table in zip(incoming, tables))),
         ]
-    kept = dict(zip(tables, snapshots.newest(*sources, per=["run_date"])))
+    newest = snapshots.newest(*sources, per=["run_date"], unique=len(sources) - has_repeats)
+    kept = dict(zip(tables, newest))
     concurrently(lake.spark, lambda table: table.replace_dates(kept[table], dates), tables)

@@ -5,9 +5,9 @@ name like ``123`` stays text.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,8 +15,8 @@ from rosterhouse.functions import json_values
 from rosterhouse.functions.text import column_name
 from rosterhouse.operators.conform import quoted
 
-# Beyond this, the keys are data rather than a layout, and no flat table should be made of them.
-MAX_COLUMNS = 2000
+# The column that maps the names of others to the JSON text of values that are not of their type.
+MISFITS = "_misfits"
 
 _ENCODED_TYPE = "json_type"
 _SCALAR_TYPES = {"BOOLEAN": T.BooleanType(), "INTEGER": T.LongType(), "FLOAT": T.DoubleType()}
@@ -69,40 +69,41 @@ def infer_columns(payloads: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def table_schema(columns: DataFrame, own: T.StructType) -> T.StructType:
+def table_schema(columns: Iterable[Row], own: T.StructType) -> T.StructType:
     """A table with the inferred ``columns`` of one group, followed by the loader's ``own``.
 
     Nested values are kept as JSON text. So are those of a mixed column, which leaves the number
     12 apart from the string "12".
     """
-    found = columns.select("column_name", "sql_type", "mixed").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the payloads have more than {MAX_COLUMNS} different keys")
     any_json = {_ENCODED_TYPE: T.VariantType().json()}
     fields = [
         T.StructField(
-            name,
-            _SCALAR_TYPES.get(sql_type, T.StringType()),
-            metadata=any_json if mixed or sql_type == "JSONB" else None,
+            column.column_name,
+            _SCALAR_TYPES.get(column.sql_type, T.StringType()),
+            metadata=any_json if column.mixed or column.sql_type == "JSONB" else None,
         )
-        for name, sql_type, mixed in sorted(found)
-        if name not in own.names
+        for column in sorted(columns, key=lambda column: column.column_name)
+        if column.column_name not in [*own.names, MISFITS]
     ]
-    return T.StructType(fields + own.fields)
+    misfits = T.StructField(MISFITS, T.MapType(T.StringType(), T.StringType()))
+    return T.StructType([*fields, *own.fields, misfits])
 
 
 def payload_rows(payloads: DataFrame, schema: T.StructType, own: Sequence[str]) -> DataFrame:
     """``payloads`` as rows of ``schema``; the ``own`` columns are copied instead.
 
-    Keys that the table lacks are dropped. A missing key or a value of another type gives null.
+    Keys that the table lacks are dropped, and a missing key gives null. No value of a known key is
+    lost: one of another type than its column, such as 0.5 among integers, goes to ``MISFITS``.
     """
 
     def cell(field: T.StructField) -> Column:
         if field.name in own:
             return F.col(field.name)
+        if field.name == MISFITS:
+            return _misfits([other for other in schema if other.name not in own])
         value = F.get("_values", (F.array_position("_filled", field.name) - 1).cast("int"))
         if _ENCODED_TYPE in field.metadata:
-            return F.to_json(value)
+            return json_values.encode(value)
         return json_values.as_type(value, field.dataType)
 
     return _by_column(payloads).select(
@@ -111,16 +112,33 @@ def payload_rows(payloads: DataFrame, schema: T.StructType, own: Sequence[str])
 
 
 def payload_value(table: DataFrame, name: str) -> Column:
-    """A column made by ``payload_rows`` as a variant again, whichever type it was given."""
+    """A column made by ``payload_rows`` as a variant again, of the type it was written in."""
     if name not in table.columns:
         return F.lit(None).cast("variant")
-    field = table.schema[name]
-    value = _decoded(field)
-    if isinstance(field.dataType, T.DoubleType):
-        # One fraction in a column turns all its integers into doubles.
-        whole = F.when(value % 1 == 0, value.try_cast("bigint"))
-        return F.coalesce(whole.cast("variant"), value.cast("variant"))
-    return value.cast("variant")
+    typed = _decoded(table.schema[name]).cast("variant")
+    if MISFITS not in table.columns:
+        return typed
+    return F.coalesce(F.parse_json(quoted(MISFITS)[name]), typed)
+
+
+def _misfits(fields: Sequence[T.StructField]) -> Column:
+    def is_misfit(entry: Column, index: Column) -> Column:
+        name, value = entry["_filled"], entry["_values"]
+
+        def has_type(data_type: T.DataType) -> Column:
+            plain = (field for field in fields if _ENCODED_TYPE not in field.metadata)
+            return name.isin([field.name for field in plain if field.dataType == data_type])
+
+        unfit = (
+            F.when(has_type(T.LongType()), json_values.as_integer(value, "bigint").isNull())
+            .when(has_type(T.StringType()), json_values.as_string(value).isNull())
+            .when(has_type(T.BooleanType()), json_values.as_boolean(value).isNull())
+            .when(has_type(T.DoubleType()), json_values.kind(value) != "float")
+        )
+        return unfit & (F.array_position("_filled", name) == index + 1)
+
+    found = F.map_from_entries(F.filter(F.arrays_zip("_filled", "_values"), is_misfit))
+    return F.transform_values(found, lambda _, value: json_values.encode(value))
 
 
 def _by_column(payloads: DataFrame) -> DataFrame:

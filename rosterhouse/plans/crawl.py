@@ -188,7 +188,7 @@ def entities(responses: DataFrame, routes: DataFrame) -> DataFrame:
 
     is_clan = F.col("endpoint") == "clan"
     pruned = F.when(is_clan, F.lit(PRUNED_KEYS["clan"])).otherwise(F.lit(PRUNED_KEYS["player"]))
-    fields = js.fields(js.parse("body"))
+    fields = js.fields(js.parse("body", as_written=True))
     return responses.join(wanted, "response_id").select(
         F.when(is_clan, "clan").otherwise("member").alias("kind"),
         "clan_tag",

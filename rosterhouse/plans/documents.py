@@ -142,12 +142,12 @@ def _addressed(documents: DataFrame) -> DataFrame:
 
 
 def _with_fields(documents: DataFrame) -> DataFrame:
-    objects = _parsed(documents).where(js.is_object("document"))
+    objects = _parsed(documents, as_written=True).where(js.is_object("document"))
     return objects.withColumn("fields", js.fields("document"))
 
 
-def _parsed(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("document", js.parse_once("data"))
+def _parsed(documents: DataFrame, as_written: bool = False) -> DataFrame:
+    return documents.withColumn("document", js.parse_once("data", as_written))
 
 
 def _at(dotted_path: str) -> Column:

@@ -31,8 +31,11 @@ def where(snapshots: Snapshots, condition: Column) -> Snapshots:
 
 
 def once(snapshots: Snapshots) -> Snapshots:
-    """The snapshots without repeated rows."""
-    return Snapshots(*(rows.distinct() for rows in snapshots))
+    """The snapshots without repeated rows. Rows that agree in their key are copies."""
+    return Snapshots(
+        snapshots.clans.dropDuplicates(SNAPSHOT_KEY),
+        snapshots.members.dropDuplicates([*SNAPSHOT_KEY, "tag"]),
+    )
 
 
 def members_of(members: DataFrame, clans: DataFrame) -> DataFrame:
@@ -67,20 +70,25 @@ def newest_rosters(snapshots: Snapshots, *columns: str) -> DataFrame:
     return checkpoint(newest_members(snapshots).select("clan_tag", "tag", *columns).distinct())
 
 
-def newest(*sources: Snapshots, per: Sequence[str] = ()) -> Snapshots:
+def newest(*sources: Snapshots, per: Sequence[str] = (), unique: int = 0) -> Snapshots:
     """Each clan's newest snapshot in any of ``sources``, without repeated rows.
 
     Where several sources have that snapshot, the last one's replaces the others' entirely.
     ``per`` names further columns, such as a date, for each value of which one snapshot is kept.
+    The first ``unique`` sources are known to have no repeats, and pass without a shuffle.
     """
-    clans, members = (
-        union_all(rows.withColumn("_source", F.lit(number)) for number, rows in enumerate(parts))
-        for parts in zip(*sources)
-    )
-    order = ["snapshot_ts", "_source"]
+    numbered = [
+        Snapshots(*(rows.withColumn("_source", F.lit(number)) for rows in source))
+        for number, source in enumerate(sources)
+    ]
+    clans, order = union_all(source.clans for source in numbered), ["snapshot_ts", "_source"]
     chosen = broadcast_if_small(keep_last(clans, ["clan_tag", *per], order, keep=order).drop(*per))
-    kept = (rows.join(chosen, chosen.columns, "left_semi") for rows in (clans.distinct(), members))
-    return once(Snapshots(*(rows.drop("_source") for rows in kept)))
+    kept = [
+        Snapshots(*(rows.join(chosen, chosen.columns, "left_semi") for rows in source))
+        for source in numbered
+    ]
+    kept[unique:] = map(once, kept[unique:])
+    return Snapshots(*(union_all(parts).drop("_source") for parts in zip(*kept)))
 
 
 def freshness(clans: DataFrame) -> DataFrame:
@@ -105,11 +113,10 @@ def best_first(tie_break: str = "tag") -> list[Column | str]:
 def top_players(snapshots: Snapshots, time: str = "snapshot_ts") -> DataFrame:
     """Per clan: its greatest ``time``, and ``name`` and ``trophies`` of its best member then.
 
-    Every snapshot is reduced to its best member first, so that no roster is shuffled.
+    Older rosters are dropped first, and each task then passes on one member per clan.
     """
-    members = snapshots.members.select("clan_tag", time, "tag", "name", "trophies")
-    best = keep_first(members, ["clan_tag", time], best_first(), keep=["name", "trophies"])
-    return best.join(_newest_stamps(snapshots.clans, time), ["clan_tag", time])
+    members = newest_members(snapshots, time).select("clan_tag", time, "tag", "name", "trophies")
+    return keep_first(members, ["clan_tag", time], best_first(), keep=["name", "trophies"])
 
 
 def item_count() -> Column:
@@ -165,16 +172,19 @@ def day_end_members(snapshots: Snapshots) -> DataFrame:
     return snapshots.members.join(broadcast_if_small(days), SNAPSHOT_KEY)
 
 
+def day_players(held: DataFrame, day: date) -> DataFrame:
+    """The ``tag`` of each player with one of ``day_end_members`` that began or ceased to hold."""
+    changing = held.where((F.col("run_date") == day) | (F.col("next_date") == day))
+    return changing.select("tag").distinct()
+
+
 def day_load(held: DataFrame, day: date) -> DataFrame:
-    """The ``day_end_members`` that held at the end of ``day``, of the players whom it affected.
+    """The ``day_end_members`` that held at the end of ``day``, of its ``day_players``.
 
-    Those are the players with a row that began or ceased to hold. For all others, a load would
-    only repeat the one before.
+    For all other players, a load would only repeat the one before.
     """
-    run_date, next_date = F.col("run_date"), F.col("next_date")
-    affected = held.where((run_date == day) | (next_date == day)).select("tag").distinct()
-    holding = held.where((run_date <= day) & (next_date > day))
-    return join_summary(holding, affected, ["tag"], "left_semi")
+    holding = held.where((F.col("run_date") <= day) & (F.col("next_date") > day))
+    return join_summary(holding, day_players(held, day), ["tag"], "left_semi")
 
 
 def thinned(snapshots: Snapshots, keep_all_for: timedelta = timedelta(hours=24)) -> Snapshots:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.functions import json_values
 from rosterhouse.model import DOCUMENT
-from rosterhouse.operators.ids import greatest_id, with_ids
+from rosterhouse.operators.ids import greatest_id
 from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.runtime import checkpoint
 from rosterhouse.sources.tables import Table
@@ -29,10 +29,16 @@ class Collection:
         self.table.replace(documents.to(DOCUMENT))
 
     def append(self, documents: DataFrame) -> DataFrame:
-        """Add rows of ``path`` and ``data``, and return them as stored, with their ids."""
-        last = greatest_id(self.read(), "write_seq") if self.table.exists() else 0
-        self.table.append(with_ids(documents.select("path", "data"), ["path"], last, "write_seq"))
-        return self.read().where(F.col("write_seq") > last)
+        """Add rows of ``path`` and ``data``, and return them as stored, with their ids.
+
+        Ids rise from write to write, so only the last that added any is read. Tasks number their
+        own rows, so no document is shuffled.
+        """
+        ends = (greatest_id(part, "write_seq") for part in self.table.parts())
+        last = next(filter(None, ends), 0)
+        number = F.monotonically_increasing_id() + (last + 1)
+        self.table.append(documents.select(number.alias("write_seq"), "path", "data"))
+        return next(self.table.parts())
 
     def delete(self, condition: Column) -> int:
         """Remove the documents for which ``condition`` is true, and return how many went.

@@ -45,11 +45,11 @@ class RawStore:
     def last_load(self) -> int:
         return self.versions.latest().version
 
-    def write(self, snapshots: Snapshots) -> None:
+    def write(self, snapshots: Snapshots, label: str | None = None) -> None:
         """Add a load. It must hold whole runs, as streams take it up once it is published."""
         load = F.lit(self.last_load() + 1)
-        parts = snapshots._asdict()
-        self._loads.append({name: rows.withColumn("load", load) for name, rows in parts.items()})
+        parts = {name: rows.withColumn("load", load) for name, rows in snapshots._asdict().items()}
+        self._loads.append(parts, label)
 
     def read(self, after: int = 0, until: int | None = None, payloads: bool = False) -> Snapshots:
         """The snapshots of the loads that follow load ``after``, up to load ``until``."""

@@ -7,17 +7,21 @@ halfway is never seen. Nothing is deleted; ``Versions.superseded`` lists what co
 """
 
 import json
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rosterhouse.operators.dedup import keep_first
-from rosterhouse.runtime import concurrently, literal_rows
+from rosterhouse.runtime import concurrently, literal_rows, together
 from rosterhouse.sources.files import Files
 
+# Appended folders are gathered into one whenever this many of like age have piled up.
+_FOLDERS_PER_GENERATION = 32
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -140,23 +144,68 @@ class Table(StoredTable):
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
-        self._write(rows, label, keep_stored=False)
+        base = self.versions.latest()
+        if label is None or base.label != label:
+            self.versions.publish(base, [self._save(base, rows)], rows.schema, label)
         return self.read()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, which have the table's columns."""
-        self._write(rows, label, keep_stored=True)
-
-    def _write(self, rows: DataFrame, label: str | None, keep_stored: bool) -> None:
         base = self.versions.latest()
-        if label is not None and base.label == label:
-            return
-        if keep_stored and base.version:
-            rows = rows.to(self._layout(base))
-        folder = self.versions.new_folder(base)
+        if label is None or base.label != label:
+            rows = rows.to(self._layout(base)) if base.version else rows
+            folders = [*self._gathered(base, base.folders), self._save(base, rows)]
+            self.versions.publish(base, folders, rows.schema, label)
+
+    def parts(self) -> Iterator[DataFrame]:
+        """The table folder by folder, the latest write first."""
+        latest = self.versions.latest()
+        return (self._scan(latest, [folder]) for folder in reversed(latest.folders))
+
+    def _save(self, base: Manifest, rows: DataFrame, suffix: str = "") -> str:
+        folder = self.versions.new_folder(base) + suffix
         rows.write.format(self._format).save(f"{self.path}/{folder}")
-        kept = base.folders if keep_stored else []
-        self.versions.publish(base, [*kept, folder], rows.schema, label)
+        return folder
+
+    def _gathered(self, base: Manifest, folders: list[str]) -> list[str]:
+        """``folders``, with every full generation at their end rewritten as one of the next.
+
+        Their number, and how often a row is copied, so grow with the logarithm of the writes.
+        """
+        while len(folders) >= _FOLDERS_PER_GENERATION:
+            older, latest = folders[:-_FOLDERS_PER_GENERATION], folders[-_FOLDERS_PER_GENERATION:]
+            endings = {re.search(r"(?:-g(\d+))?(-closed)?$", name).groups("") for name in latest}
+            if len(endings) > 1:
+                break
+            ((generation, kind),) = endings
+            suffix = f"-g{int(generation or 0) + 1}{kind}"
+            folders = [*older, self._save(base, self._scan(base, latest), suffix)]
+        return folders
+
+
+class HistoryTable(Table):
+    """A table whose closed versions lie in folders of their own, which a merge leaves alone."""
+
+    def read_active(self, with_last_closed: bool = False) -> DataFrame:
+        """The rows that are not yet filed as closed, and if asked those that were filed last."""
+        latest = self.versions.latest()
+        return self._scan(latest, latest.folders[max(len(_closed(latest)) - with_last_closed, 0) :])
+
+    def replace_active(self, active: DataFrame, closed: DataFrame, label: str | None) -> None:
+        """Replace the active rows and add ``closed`` ones, in one step."""
+        base = self.versions.latest()
+        if label is None or base.label != label:
+            written = together(
+                self.spark,
+                lambda: self._save(base, closed, "-closed"),
+                lambda: self._save(base, active),
+            )
+            folders = self._gathered(base, _closed(base)) + written
+            self.versions.publish(base, folders, active.schema, label)
+
+
+def _closed(manifest: Manifest) -> list[str]:
+    return [folder for folder in manifest.folders if folder.endswith("-closed")]
 
 
 class TableSet:
@@ -181,9 +230,9 @@ class TableSet:
         base = self.versions.latest()
         self.versions.publish(base, [self._write(base, tables)], label=label)
 
-    def append(self, tables: Mapping[str, DataFrame]) -> None:
+    def append(self, tables: Mapping[str, DataFrame], label: str | None = None) -> None:
         base = self.versions.latest()
-        self.versions.publish(base, [*base.folders, self._write(base, tables)])
+        self.versions.publish(base, [*base.folders, self._write(base, tables)], label=label)
 
     def _write(self, base: Manifest, tables: Mapping[str, DataFrame]) -> str:
         folder = self.versions.new_folder(base)

@@ -7,9 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from rosterhouse import cli
+from rosterhouse.functions.json_values import encode
 from rosterhouse.jobs import ingest
+from rosterhouse.operators.flatten import MISFITS, payload_value
 from rosterhouse.plans.snapshots import inventory
 from rosterhouse.queries import ingest_sql
+from rosterhouse.queries.documents import wide_schema_inference
 from rosterhouse.queries.ingest import ingest_documents
 from rosterhouse.sources.lake import Lake
 from tests.builders import at, crawl, input_table, response, write_inputs
@@ -66,9 +69,32 @@ def test_flat_tables_are_typed_from_all_payloads_and_then_keep_their_columns(cra
     ]
 
 
+def test_a_later_flat_load_loses_no_value_of_a_known_key(spark, lake):
+    first = {"#P1": {"winRate": 1, "league": None, "trophies": 9000.0}, "#P2": {"trophies": 5}}
+    second = {"#P3": {"winRate": 0.5, "league": {"id": 7}, "trophies": 2**62 + 1}}
+    for hours, players in ((0, first), (30, second)):
+        responses = input_table(spark, "api_responses", crawl(hours, {"#A": players}))
+        ingest.load_wide_tables(ingest.crawled_entities(responses, lake), lake)
+    stored = lake.wide("member").read()
+    values = (encode(payload_value(stored, name)) for name in ("winrate", "league", "trophies"))
+    assert rows(stored.select("member_tag", *values)) == [
+        ("#P1", "1", None, "9000.0"),
+        ("#P2", None, None, "5"),
+        ("#P3", "0.5", '{"id":7}', str(2**62 + 1)),
+    ]
+    assert rows(stored.where("member_tag = '#P1'").select("winrate", MISFITS)) == [(1, [])]
+
+
+def test_any_number_of_keys_become_columns(spark, tmp_path):
+    data = json.dumps({f"key{number}": number for number in range(2001)})
+    folder = write_inputs(tmp_path, raw_documents=[{"path": "member", "data": data}])
+    assert wide_schema_inference(spark, folder).where("sql_type = 'INTEGER'").count() == 2001
+
+
 @pytest.mark.parametrize("store", ["nested", "documents", "flat"])
 def test_every_store_names_the_same_top_players(spark, lake, tmp_path, store):
     tied = {"#P2": BOB, "#P1": {"name": "123", "trophies": 5}, "#P0": ANN}
+    tied["#P9"] = {"name": "No integer", "trophies": 9000.0}
     earlier = crawl(0, {"#A": {"#OLD": {"trophies": 9}}, "#B": {"#P3": BOB}, "#C": {"#P4": BOB}})
     folder = write_inputs(tmp_path, api_responses=earlier + crawl(1, {"#A": tied, "#C": {}}, 100))
     assert cli.main(["ingest", folder, lake.path, "--store", store], spark) == 0
