@@ -72,7 +72,7 @@ def page_rank(
         raise ValueError("damping must be at least 0 and below 1")
     state = checkpoint(nodes.selectExpr("node", "0D AS mass", "1D AS pending_0"))
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    passing = edges.join(totals, "src").select(
+    passing = join_summary(edges, totals, ["src"], "inner").select(
         "src", "dst", (F.col("weight") / F.col("total") * damping).alias("share")
     )
     # A node's own figures travel along a route to itself, so that a step is a single join.
@@ -93,7 +93,7 @@ def _pass_on(state: DataFrame, routes: DataFrame, step: int) -> DataFrame:
     """Add ``pending_{step + 1}``: what each node receives of the others' ``pending_{step}``."""
     own = [F.expr(f"sum(if(share IS NULL, {name}, 0)) AS {name}") for name in state.columns[1:]]
     received = F.expr(f"sum(coalesce(share, 0) * pending_{step}) AS pending_{step + 1}")
-    sent = state.join(routes, F.expr("node = src"))
+    sent = join_summary(routes, state.withColumnRenamed("node", "src"), ["src"], "inner")
     return sent.groupBy(F.col("dst").alias("node")).agg(*own, received)
 
 

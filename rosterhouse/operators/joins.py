@@ -1,8 +1,8 @@
-"""Joins to a side that may be small, on keys that may be null or hot, and on overlapping time."""
+"""Joins to a side that may be small, and on keys that may be null or hot."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.runtime import checkpoint
@@ -10,9 +10,6 @@ from rosterhouse.runtime import checkpoint
 # The most that is broadcast, measured as JSON text, which is about its size in a hash table.
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
-# The cells of each grid are 2**4 times as wide as those of the grid below it.
-_GRID_BITS = 4
-
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store and measure a join's lesser side, and mark it to be broadcast or else shuffled.
@@ -43,72 +40,3 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     one task. The null-safe form hashes differently, and shuffles the small summary once more.
     """
     return join_null_safe(rows, summary.dropna(subset=list(keys)), keys, how)
-
-
-def join_overlapping(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    start: str = "start_date",
-    end: str = "end_date",
-) -> DataFrame:
-    """Pairs of rows with equal ``keys`` whose half-open intervals share some time.
-
-    ``start`` and ``end`` of the result bound the shared time. Empty, reversed and endless
-    intervals match nothing. The two sides must have no other column name in common.
-
-    Joining on the keys and filtering afterwards would compare everything with everything inside
-    a key. Instead, time is cut into grids of growing cell width. An interval is at home in the
-    finest grid whose cells are no shorter than itself, so it touches at most two cells there or
-    in any coarser grid. It visits the coarser grids that the other side uses, and rows only meet
-    as host and visitor of one cell. The work therefore follows the size of the result.
-    """
-    left, right = _timed(left, "_left", start, end), _timed(right, "_right", start, end)
-    left_grids, right_grids = _grids_in_use(left, right)
-    pairs = _cells(left, "_left", right_grids).join(
-        _cells(right, "_right", left_grids), [*keys, "_left_hosts", "_grid", "_cell"]
-    )
-    shared = pairs.withColumns(
-        {
-            start: F.greatest("_left.start", "_right.start"),
-            end: F.least("_left.end", "_right.end"),
-        }
-    )
-    # A pair can meet in two cells; it is reported by the one in which its shared time begins.
-    return (
-        shared.where(f"`{start}` < `{end}` AND shiftright(`{start}`, _grid) = _cell")
-        .withColumns({name: F.timestamp_micros(name) for name in (start, end)})
-        .drop("_left", "_right", "_left_hosts", "_grid", "_cell")
-    )
-
-
-def _timed(rows: DataFrame, side: str, start: str, end: str) -> DataFrame:
-    """Replace the interval by a struct of microseconds and the bit width of its home cells."""
-    first, last = F.unix_micros(start), F.unix_micros(end)
-    bits = F.length(F.bin(last - first))
-    grid = (F.ceil(bits / _GRID_BITS) * _GRID_BITS).cast("int")
-    interval = F.struct(first.alias("start"), last.alias("end"), grid.alias("grid"))
-    return rows.where(F.col(start) < F.col(end)).withColumn(side, interval).drop(start, end)
-
-
-def _grids_in_use(left: DataFrame, right: DataFrame) -> tuple[list[int], list[int]]:
-    """The home grids of each side; 64 bits of time allow at most 16."""
-    sides = left.select("_left").unionByName(right.select("_right"), allowMissingColumns=True)
-    return tuple(sides.agg(F.collect_set("_left.grid"), F.collect_set("_right.grid")).first())
-
-
-def _cells(rows: DataFrame, side: str, other_grids: list[int]) -> DataFrame:
-    """A row per interval and cell that it hosts or visits. Between equals, the left side hosts."""
-    is_left, home = side == "_left", F.col(f"{side}.grid")
-
-    def place(grid: Column, left_hosts: bool) -> Column:
-        return F.struct(grid.alias("_grid"), F.lit(left_hosts).alias("_left_hosts"))
-
-    visited = F.filter(
-        F.lit(other_grids).cast("array<int>"), lambda grid: grid > home if is_left else grid >= home
-    )
-    places = F.array_append(
-        F.transform(visited, lambda grid: place(grid, not is_left)), place(home, is_left)
-    )
-    cells = F.expr(f"sequence(shiftright({side}.start, _grid), shiftright({side}.end - 1, _grid))")
-    return rows.select("*", F.inline(places)).withColumn("_cell", F.explode(cells))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rosterhouse.operators.joins import join_null_safe
 from rosterhouse.runtime import checkpoint
 
-_SLICE_SECONDS = 3600
+_SLICE_SECONDS = 24 * 3600
 
 
 def with_neighbours(
@@ -24,10 +24,11 @@ def with_neighbours(
     The structs hold ``time`` and the ``carry`` columns, and are null at either end. A key must
     not have two rows at one instant.
 
-    Neighbours are first found inside each hour. Only the first and last row of an hour still
-    lack one, so only those meet the rest of their key: two rows an hour, however hot it is.
+    Neighbours are first found inside each day. Only the first and last row of a day still
+    lack one, so only those meet the rest of their key: two rows a day, however hot it is.
     """
-    rows = rows.withColumns({"_row": F.struct(time, *carry), "_slice": _slice_of(time)})
+    day = F.floor(F.unix_seconds(time) / _SLICE_SECONDS)
+    rows = rows.withColumns({"_row": F.struct(time, *carry), "_slice": day})
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
     before, after = F.lag("_row").over(in_slice), F.lead("_row").over(in_slice)
     return (
@@ -119,69 +120,3 @@ def exact_quantiles(
         F.sum("equal").alias("row_count"),
         *(quantile(fraction).alias(name) for name, fraction in fractions.items()),
     )
-
-
-def least_in_force(
-    spans: DataFrame, keys: Sequence[str], value: str, start: str, end: str
-) -> DataFrame:
-    """The least ``value`` in force at each ``instant`` at which a span of the key starts or ends.
-
-    A span holds from ``start`` up to but not including ``end``, or for good if that is null. An
-    instant that no span covers gives no row. ``spans`` is read three times.
-
-    Spans are never paired with instants. The instants are numbered, a span is split into aligned
-    blocks of 1, 2, 4, ... numbers, at most two of each size, and every block keeps only its least
-    value. An instant then looks up the one block of each size that holds it, however many spans
-    overlap.
-    """
-    bounds = spans.select(*keys, F.explode(F.array(start, end)).alias("instant"))
-    bounds = bounds.where("instant IS NOT NULL")
-    steps, bits = _numbered(bounds.select("instant").distinct())
-    sizes = F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("_bits")
-    blocks = (
-        spans.join(steps.toDF(start, "_first"), start, "left")
-        .join(steps.toDF(end, "_end"), end, "left")
-        .select("*", sizes)
-        .withColumns(
-            {
-                "_low": F.expr("-shiftright(-_first, _bits)"),
-                "_high": F.expr(f"shiftright(coalesce(_end, {1 << bits}L), _bits)"),
-            }
-        )
-        .where("_low < _high")
-        # Blocks _low to _high - 1 lie inside the span. Those that pair up belong to the next size.
-        .withColumn(
-            "_block",
-            F.expr("explode(array(if(_low % 2 = 1, _low, -1), if(_high % 2 = 1, _high - 1, -1)))"),
-        )
-        .where("_block >= 0")
-        .groupBy(*keys, "_bits", "_block")
-        .agg(F.min(value).alias(value))
-    )
-    lookups = (
-        bounds.distinct()
-        .join(steps, "instant", "left")
-        .select("*", sizes)
-        .withColumn("_block", F.expr("shiftright(step, _bits)"))
-    )
-    found = join_null_safe(lookups, blocks, [*keys, "_bits", "_block"], "inner")
-    return found.groupBy(*keys, "instant").agg(F.min(value).alias(value))
-
-
-def _slice_of(time: str) -> Column:
-    return F.floor(F.unix_seconds(time) / _SLICE_SECONDS)
-
-
-def _numbered(instants: DataFrame) -> tuple[DataFrame, int]:
-    """Each distinct ``instant`` with a small ``step`` that keeps their order, and its bit width.
-
-    Every hour numbers its own instants, within a range that is wide enough for the busiest hour.
-    """
-    place = F.row_number().over(Window.partitionBy("hour").orderBy("instant"))
-    by_hour = instants.withColumn("hour", _slice_of("instant"))
-    placed = checkpoint(by_hour.withColumn("place", place))
-    extent = placed.agg(F.min("hour"), F.max("hour"), F.max("place")).first()
-    first_hour, last_hour, width = (number or 0 for number in extent)
-    step = (F.col("hour") - first_hour) * width + F.col("place") - 1
-    step_count = (last_hour - first_hour + 1) * width
-    return placed.select("instant", step.alias("step")), step_count.bit_length()

@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 _BLOCK = 65_536
 
 
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+def explode_range(
+    rows: DataFrame, first: Column, last: Column, name: str, spread: bool = False
+) -> DataFrame:
     """A copy of each row for every integer from ``first`` to ``last``, in the new column ``name``.
 
     A reversed range, or one with a null end, gives no row. The range is cut into blocks, and the
-    blocks into numbers, so that even billions of them need only short arrays.
+    blocks into numbers, so that even billions of them need only short arrays. With ``spread``, the
+    blocks are shuffled, so that no one task has to write out a whole range.
     """
     first, last, block = first.cast("long"), last.cast("long"), F.col(name)
     blocks = F.when(first <= last, F.sequence(first, last, F.lit(_BLOCK).cast("long")))
     numbers = F.sequence(block, F.least(block + (_BLOCK - 1), last))
-    return rows.withColumn(name, F.explode(blocks)).withColumn(name, F.explode(numbers))
+    cut = rows.withColumn(name, F.explode(blocks))
+    return (cut.repartition(*cut.columns) if spread else cut).withColumn(name, F.explode(numbers))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rosterhouse.functions.times import OPEN_END
 from rosterhouse.model import CLAN, PLAYER, SNAPSHOT_KEY, Snapshots
 from rosterhouse.operators import scd
-from rosterhouse.operators.joins import broadcast_if_small, join_overlapping
-from rosterhouse.operators.ordering import least_in_force
+from rosterhouse.operators.intervals import join_overlapping, least_in_force
+from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.plans import normalize
 from rosterhouse.plans.snapshots import roster_spans
 from rosterhouse.runtime import checkpoint
@@ -57,14 +57,22 @@ def player_history(snapshots: Snapshots) -> DataFrame:
     return scd.to_versions(observations, PLAYER.keys, PLAYER.values)
 
 
-def last_held_tables(members: DataFrame, spans: DataFrame) -> dict[str, DataFrame]:
+def last_held_tables(
+    members: DataFrame, affected: DataFrame, spans: DataFrame
+) -> dict[str, DataFrame]:
     """The tables without history as merging every run in turn would leave them.
 
     A key keeps the row of the last run that had it. The rosters that had it then are those that
     held longest, so they take precedence, and among them the smallest clan tag as usual.
+
+    Only the ``affected`` part of the members gives rows, except that any of them may describe an
+    item.
     """
-    held = members.join(spans, SNAPSHOT_KEY).withColumn("age", -F.unix_micros("held_until"))
-    return normalize.tables_without_history(held, precedence=["age", "clan_tag"])
+    precedence, age = ["age", "clan_tag"], -F.unix_micros("held_until")
+    members, affected = (
+        rows.join(spans, SNAPSHOT_KEY).withColumn("age", age) for rows in (members, affected)
+    )
+    return normalize.tables_without_history(affected, precedence, item_holders=members)
 
 
 def player_clan_timeline(player: DataFrame, clan: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rosterhouse.functions.text import name_id
 from rosterhouse.model import ITEM_LISTS, Snapshots
 from rosterhouse.operators.dedup import keep_first
+from rosterhouse.operators.joins import broadcast_if_small
 
 # Every achievement has three stars to earn.
 MAX_PROGRESS = 3
@@ -105,10 +106,14 @@ def item(
     """The items that anyone holds, each as its first entry describes it.
 
     An item is its name, so same-named ones of two villages merge unless ``identity`` says more.
+    Hashing first finds each item's leading roster, so that only the entries of those are sorted.
     """
+    holders = item_entries(members, precedence).select(*identity, *precedence).distinct()
+    leading = broadcast_if_small(keep_first(holders, identity, precedence).select(*precedence))
+    entries = item_entries(members.join(leading, list(precedence), "left_semi"), precedence)
     order = [*precedence, "tag", "list_number", "position"]
     described = ["name", "type", "village", "max_level"]
-    first = keep_first(item_entries(members, precedence), identity, order, keep=described)
+    first = keep_first(entries, identity, order, keep=described)
     return first.select(name_id(*identity).alias("id"), *described)
 
 
@@ -124,15 +129,15 @@ def player_camp(
 
 
 def tables_without_history(
-    members: DataFrame, precedence: Sequence[str] = BY_CLAN
+    members: DataFrame, precedence: Sequence[str] = BY_CLAN, item_holders: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    """The five tables that the warehouse overwrites, by name."""
+    """The five tables that the warehouse overwrites, by name. Items may come from other members."""
     return {
         "league": league(members),
         "achievement": achievement(members),
         "player_achievement": player_achievement(members, precedence),
         "player_camp": player_camp(members, precedence),
-        "item": item(members, precedence),
+        "item": item(members if item_holders is None else item_holders, precedence),
     }
 
 

@@ -10,7 +10,8 @@ from rosterhouse.functions.times import OPEN_END
 from rosterhouse.operators import graph, ordering
 from rosterhouse.operators.dedup import keep_first
 from rosterhouse.operators.ids import with_ids
-from rosterhouse.operators.joins import join_overlapping
+from rosterhouse.operators.intervals import join_overlapping, least_in_force
+from rosterhouse.operators.ranges import explode_range
 from tests.builders import at, frame, settings
 from tests.compare import assert_same_rows, rows
 
@@ -84,7 +85,7 @@ def test_least_value_in_force(spark, draw):
     for key, t in {(k, t) for k, *bounds, _ in given for t in bounds if t}:
         if held := [v for k, a, b, v in given if k == key and a <= t < (b or OPEN_END)]:
             expected.append((key, t, min(held)))
-    assert_same_rows(rows(ordering.least_in_force(spans, ["k"], "v", "since", "until")), expected)
+    assert_same_rows(rows(least_in_force(spans, ["k"], "v", "since", "until")), expected)
 
 
 def test_overlapping_intervals_of_any_length_meet_once(spark, draw):
@@ -123,3 +124,10 @@ def test_components_of_a_long_chain_and_a_hub(spark, draw):
     found = graph.connected_components(frame(spark, "src int, dst int", edges))
     expected = [(n, 0) for n in range(1, 100)] + [(n, 200) for n in [*range(201, 260), 500]]
     assert_same_rows(rows(found), expected)
+
+
+def test_ranges_become_rows_across_block_borders(spark):
+    ends = [(3, 200_000), (7, 7), (5, 4), (None, 1), (2**31 - 2, 2**31 - 1)]
+    given = frame(spark, "a int, b int", ends)
+    numbers = explode_range(given, given.a, given.b, "n").select("n")
+    assert rows(numbers) == [(n,) for n in sorted([*range(3, 200_001), 7, 2**31 - 2, 2**31 - 1])]

@@ -1,6 +1,7 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from rosterhouse.functions.times import OPEN_END
 from rosterhouse.model import Snapshots
-from rosterhouse.operators import joins
-from rosterhouse.operators.joins import join_overlapping, join_summary
+from rosterhouse.operators import graph, joins
+from rosterhouse.operators.intervals import join_overlapping
+from rosterhouse.operators.joins import join_summary
 from rosterhouse.plans.snapshots import newest_members
 from rosterhouse.queries import analytics, documents, marts, normalized, run_log, snapshots
-from tests.builders import at, settings
+from tests.builders import at, frame, settings
 
 # As on a cluster: nothing is small enough to broadcast, and a hot partition counts as large.
 AS_IF_LARGE = {
@@ -44,10 +46,24 @@ def skewed(spark):
         )
 
 
-def test_top_player_reads_no_lists(spark, tiny_dir, plan_of):
-    plan = plan_of(snapshots.top_player_per_clan(spark, tiny_dir))
-    schemas = re.findall("ReadSchema: (.*)", plan)
-    assert len(schemas) == 2 and not any("array" in schema for schema in schemas)
+def test_top_player_reads_no_lists_and_sorts_only_the_newest_rosters(spark, tiny_dir, plan_of):
+    plan = plan_of(snapshots.top_player_per_clan(spark, tiny_dir), "simple")
+    assert "array" not in plan and plan.rindex("Sort [") < plan.index("LeftSemi")
+
+
+def test_open_versions_meet_only_the_versions_they_overlap(spark, monkeypatch):
+    columns = "clan_tag string, start_date timestamp, end_date timestamp"
+    players = frame(spark, columns, [("#A", at(2000 + n), OPEN_END) for n in range(2000)])
+    closed = [("#A", at(n), at(n + 1)) for n in range(2000)]
+    clans = frame(spark, columns, [*closed, ("#A", at(2000), OPEN_END)])
+    formed, join = [], type(players).join
+
+    def recording(*arguments: object) -> DataFrame:
+        formed.append(join(*arguments))
+        return formed[-1]
+
+    monkeypatch.setattr(type(players), "join", recording)
+    assert join_overlapping(players, clans, ["clan_tag"]).count() == formed[-1].count() == 2000
 
 
 def test_filters_reach_the_files(spark, tiny_dir, plan_of):
@@ -84,11 +100,18 @@ def newest(members: DataFrame) -> DataFrame:
 
 
 def overlapping(members: DataFrame) -> DataFrame:
-    versions = members.withColumn("end_date", F.lit(OPEN_END))
+    start = F.timestamp_seconds(F.col("clan_tag").cast("int"))
+    versions = members.withColumns({"snapshot_ts": start, "end_date": start + timedelta(seconds=1)})
     return join_overlapping(versions, versions.drop("tag").distinct(), ["clan_tag"], "snapshot_ts")
 
 
-@pytest.mark.parametrize("join", [summarized, newest, overlapping])
+def passed_on_by_a_hub(members: DataFrame) -> DataFrame:
+    routes = members.selectExpr("clan_tag AS src", "tag AS dst", "1D AS share")
+    state = routes.groupBy(F.col("src").alias("node")).agg(F.sum("share").alias("pending_0"))
+    return graph._pass_on(state, routes, 0)
+
+
+@pytest.mark.parametrize("join", [summarized, newest, overlapping, passed_on_by_a_hub])
 def test_a_hot_clan_is_split_over_tasks(skewed, plan_of, join):
     joined = join(skewed)
     assert joined.toArrow().num_rows == 30000
