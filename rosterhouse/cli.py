@@ -108,8 +108,12 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _icons(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fill the icon store from fetched wiki pages and images."""
-    icons.store_icons(Inputs(spark, options.input), Lake(spark, options.lake))
+    """Fill the icon store from fetched wiki pages and images, and link the camps to it."""
+    lake = Lake(spark, options.lake)
+    icons.store_icons(Inputs(spark, options.input), lake)
+    if options.files:
+        icons.export_icons(lake, options.files)
+    icons.link_warehouse(lake)
 
 
 def _task_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,7 +124,9 @@ def _task_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the warehouse, and fail if anything is found."""
-    quality.require_passed(quality.check_warehouse(Lake(spark, options.lake)))
+    report = quality.check_warehouse(Lake(spark, options.lake))
+    report.orderBy("check_name").show(truncate=False)
+    quality.require_passed(report)
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -191,7 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--hours", type=float, default=24, help="how long every snapshot is kept")
     sub = command("repair", _repair, "lake")
     sub.add_argument("--publish", action="store_true", help="make the copies the warehouse's own")
-    command("icons", _icons, "input", "lake")
+    sub = command("icons", _icons, "input", "lake")
+    sub.add_argument("--files", metavar="FOLDER", help="also write each icon there, under its key")
     sub = command("task-metrics", _task_metrics, "input", "lake")
     sub.add_argument("--as-of", type=_moment, help="ISO 8601; by default the log's last fetch")
     sub.add_argument("--hours", type=float, default=24, help="how far to look back")

@@ -30,6 +30,26 @@ def store_icons(inputs: Inputs, lake: Lake) -> DataFrame:
     return stored
 
 
+def export_icons(lake: Lake, folder: str) -> int:
+    """Write each stored icon to ``{folder}/{key}``, the file that links name; return how many."""
+    return write_objects(lake.icons.read(), folder)
+
+
+def with_links(player_camp: DataFrame, item: DataFrame, lake: Lake) -> DataFrame:
+    """``player_camp`` with the keys of the lake's icons as its links, once there are any."""
+    if not lake.icons.exists():
+        return player_camp
+    return icons.link_icons(player_camp, item, lake.icons.read().selectExpr("key AS icon_key"))
+
+
+def link_warehouse(lake: Lake) -> None:
+    """Point the stored camps at the stored icons. Later merges link their own rows."""
+    warehouse = lake.warehouse
+    if warehouse.stored("player_camp").exists():
+        linked = with_links(warehouse.read("player_camp"), warehouse.read("item"), lake)
+        warehouse.merge("player_camp", linked)
+
+
 def export_images(images: DataFrame, folder: str) -> int:
     """Write each non-empty image to a file named by the hash of its ``url``; return how many.
 

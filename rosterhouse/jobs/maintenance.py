@@ -20,9 +20,10 @@ from rosterhouse.sources.tables import TableSet
 def all_snapshots(inputs: Inputs, lake: Lake) -> Snapshots:
     """The whole raw history: the lake's loads, over any snapshots from an earlier system.
 
+    The lake's rows keep their ``payload``, so that a copy loses no field unknown to the model.
     Having none is an error, as whatever is rebuilt from them would come out empty.
     """
-    raw = snapshots.overlay(inputs.snapshots(optional=True), lake.raw.read())
+    raw = snapshots.overlay(inputs.snapshots(optional=True), lake.raw.read(payloads=True))
     if raw.clans.isEmpty():
         raise FileNotFoundError(f"there are no snapshots in {inputs.folder} or {lake.path}")
     return raw
@@ -73,4 +74,4 @@ def thinning_report(raw: Snapshots, thinned: Snapshots) -> DataFrame:
 
 def _replace_history(spec: TableSpec, versions: DataFrame, lake: Lake) -> DataFrame:
     numbered = with_ids(versions, [*spec.keys, "start_date"])
-    return lake.warehouse.stored(spec.name).replace(numbered.to(spec.stored_schema))
+    return publish_checked(numbered.to(spec.stored_schema), spec, lake.warehouse.stored(spec.name))

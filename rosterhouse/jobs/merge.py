@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.times import EPOCH
+from rosterhouse.jobs.icons import with_links
 from rosterhouse.model import (
     BIGINT,
     DATE,
@@ -31,9 +32,11 @@ def merge_staged(lake: Lake) -> Staged:
     Without one, the tables that are missing are created and nothing changes.
     """
     staged = lake.staging.newest()
+    camps = with_links(staged.tables["player_camp"], staged.tables["item"], lake)
+    incoming = staged.tables | {"player_camp": camps}
 
     def merge(name: str) -> None:
-        lake.warehouse.merge(name, staged.tables[name], staged.snapshot_ts or EPOCH)
+        lake.warehouse.merge(name, incoming[name], staged.snapshot_ts or EPOCH)
 
     concurrently(lake.spark, merge, TABLES)
     return staged
@@ -69,10 +72,12 @@ def load_camps_daily(raw: Snapshots, lake: Lake) -> DataFrame:
 
     The raw snapshots are read once, not once per day.
     """
-    camps = ["clan_tag", "tag", *ITEM_LISTS, "run_date", "next_date"]
-    held = checkpoint(snapshots.day_end_members(raw).select(camps).distinct())
+    columns = ["clan_tag", "tag", *ITEM_LISTS, "run_date", "next_date"]
+    held = checkpoint(snapshots.day_end_members(raw).select(columns).distinct())
     for day in snapshots.run_dates(raw.clans):
-        lake.warehouse.merge("player_camp", normalize.player_camp(snapshots.day_load(held, day)))
+        players = snapshots.day_players(held, day)
+        camps = normalize.player_camp(snapshots.day_load(held, day))
+        lake.warehouse.merge("player_camp", camps, within=players.toDF("player_id"))
     return lake.warehouse.read("player_camp")
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.numbers import mebibytes
-from rosterhouse.model import TABLES, TableSpec
+from rosterhouse.model import BIGINT, STRING, TABLES, TableSpec, record
 from rosterhouse.operators import constraints
-from rosterhouse.operators.conform import row_counts, union_named
+from rosterhouse.operators.conform import row_counts, union_all, union_named
 from rosterhouse.plans import quality, sizes
-from rosterhouse.runtime import concurrently, materialize
+from rosterhouse.runtime import concurrently, literal_rows, materialize
+from rosterhouse.sources.files import Files
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.objects import scan_files
 from rosterhouse.sources.tables import Table
@@ -19,12 +20,16 @@ _WAREHOUSE_CHECKS = {
     "anomalies": quality.anomalies,
     "broken_intervals": quality.broken_intervals,
     "broken_constraints": quality.broken_constraints,
-    "quality": quality.history_report,
+    "orphans": quality.orphans,
+    "history_checks": quality.history_report,
 }
 
 
 def check_warehouse(lake: Lake) -> DataFrame:
-    """Run the value and history checks, keep their findings as reports, and return the summary.
+    """Run all checks, keep their findings as reports, and return the summary ``quality``.
+
+    The summary has a line for each check of values, history, keys and references. It also has the
+    MiB of the newest raw load and those that the warehouse has grown by, which always pass.
 
     A missing warehouse is an error, as it would otherwise pass every check.
     """
@@ -36,7 +41,16 @@ def check_warehouse(lake: Lake) -> DataFrame:
         lake.report(name).replace(_WAREHOUSE_CHECKS[name](tables))
 
     concurrently(lake.spark, run, _WAREHOUSE_CHECKS)
-    return lake.report("quality").read()
+    findings = {name: lake.report(name).read() for name in _WAREHOUSE_CHECKS}
+    raw = _measured(lake, {str(lake.raw.last_load()): lake.raw.versions.folders()[-1:]}, "stamp")
+    comparison = sizes.growth_over(lake.size_baseline.read(), _table_sizes(lake), raw)
+    lines = [findings["history_checks"], quality.findings_report(findings), _as_passed(comparison)]
+    return lake.report("quality").replace(union_all(lines))
+
+
+def save_size_baseline(lake: Lake) -> None:
+    """Note the sizes of the warehouse's tables, as is due before a merge."""
+    lake.size_baseline.replace(_table_sizes(lake).coalesce(1))
 
 
 def full_report(
@@ -46,8 +60,8 @@ def full_report(
 
     The sizes have no threshold, so they always pass.
     """
-    measured = quality.as_checks(sizes.size_comparison(listing, baseline).drop("stamp"))
-    return quality.history_report(tables).unionByName(measured.withColumn("passed", F.lit(True)))
+    measured = _as_passed(sizes.size_comparison(listing, baseline))
+    return quality.history_report(tables).unionByName(measured)
 
 
 def require_passed(report: DataFrame) -> None:
@@ -94,3 +108,20 @@ def profile_tables(locations: Mapping[str, Sequence[str]], lake: Lake) -> DataFr
     )
     profile = counts.join(stored, "table_name", "left").fillna({"size_mib": 0.0})
     return lake.size_baseline.replace(profile)
+
+
+def _as_passed(comparison: DataFrame) -> DataFrame:
+    return quality.as_checks(comparison.drop("stamp")).withColumn("passed", F.lit(True))
+
+
+def _table_sizes(lake: Lake) -> DataFrame:
+    folders = {name: lake.warehouse.stored(name).versions.folders() for name in TABLES}
+    return _measured(lake, folders, "table_name")
+
+
+def _measured(lake: Lake, folders: Mapping[str, Sequence[str]], column: str) -> DataFrame:
+    """Each name, in ``column``, with the ``size_mib`` of its folders."""
+    files = Files(lake.spark)
+    totals = [(name, sum(map(files.size, own))) for name, own in folders.items()]
+    listed = literal_rows(lake.spark, totals, record(**{column: STRING}, length=BIGINT))
+    return listed.select(column, mebibytes(F.col("length")).cast("double").alias("size_mib"))

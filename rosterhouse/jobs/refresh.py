@@ -1,10 +1,13 @@
 """The hourly run: from landed API responses to fresh marts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 from rosterhouse.jobs import ingest, marts, merge, quality, staging
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
+from rosterhouse.sources.tables import Versions
 
 
 def refresh(spark: SparkSession, input_folder: str, lake_folder: str) -> Lake:
@@ -13,18 +16,29 @@ def refresh(spark: SparkSession, input_folder: str, lake_folder: str) -> Lake:
     To take over from an earlier system, the folder may also hold its raw snapshots and history
     tables; later runs need only the responses.
 
-    Each stage publishes its result whole and reads only what was published, and repeating a stage
-    changes nothing. So a run that stopped anywhere is simply started again. The checks come last
-    and withhold nothing: their findings are in the lake's reports.
+    Each stage publishes its result whole and reads only what was published, and one that has been
+    done for these responses is skipped. So a run that stopped anywhere is simply started again.
+    The checks come last and withhold nothing: their findings are in the lake's reports.
     """
     inputs = Inputs(spark, input_folder)
     lake = Lake(spark, lake_folder, adopted=inputs.histories(optional=True))
 
-    entities = ingest.crawled_entities(inputs.read_spread("api_responses"), lake)
-    ingest.load_raw_store(entities, lake)
+    delivery = inputs.fingerprint("api_responses")
+    if lake.raw.versions.latest().label != delivery:
+        entities = ingest.crawled_entities(inputs.read_spread("api_responses"), lake)
+        ingest.load_raw_store(entities, lake, delivery)
     newest = staging.update_newest(lake, inputs.snapshots(optional=True))
-    staging.stage(newest, lake)
-    merge.merge_staged(lake)
-    marts.refresh_marts(lake)
-    quality.check_warehouse(lake)
+    _once_per_load(lake, "staging", lambda lake: staging.stage(newest, lake))
+    _once_per_load(lake, "size_baseline", quality.save_size_baseline)
+    _once_per_load(lake, "merge", merge.merge_staged)
+    _once_per_load(lake, "marts", marts.refresh_marts)
+    _once_per_load(lake, "checks", quality.check_warehouse)
     return lake
+
+
+def _once_per_load(lake: Lake, name: str, stage: Callable[[Lake], object]) -> None:
+    progress, load = Versions(lake.spark, f"{lake.path}/progress/{name}"), str(lake.raw.last_load())
+    done = progress.latest()
+    if done.label != load:
+        stage(lake)
+        progress.publish(done, [], label=load)

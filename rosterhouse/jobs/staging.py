@@ -17,21 +17,29 @@ from rosterhouse.sources.snapshots import Staged
 def update_newest(lake: Lake, *adopted: Snapshots, until_load: int | None = None) -> Snapshots:
     """Fold the raw loads that are not yet in the newest snapshots into them, and return those.
 
-    ``adopted`` snapshots from outside the lake are folded in too, but replace none of its own.
+    ``adopted`` snapshots from outside the lake are folded in the first time, and never read again.
+    They replace none of the lake's own.
     """
     stored = lake.newest.versions.latest()
     folded = int(stored.label or 0)
     last_load = max(folded, lake.raw.last_load() if until_load is None else until_load)
-    if adopted or last_load > folded:
-        sources = list(adopted)
-        if stored.version:
-            sources.append(Snapshots(**lake.newest.read()))
-        if last_load > folded:
-            sources.append(lake.raw.read(folded, last_load))
-        lake.newest.replace(snapshots.newest(*sources)._asdict(), label=str(last_load))
+    arriving = [] if stored.version else list(adopted)
+    if last_load > folded:
+        arriving.append(lake.raw.read(folded, last_load))
+    if arriving:
+        carried = [Snapshots(**lake.newest.read())] if stored.version else []
+        newest = snapshots.newest(*carried, *arriving, unique=len(carried))
+        lake.newest.replace(newest._asdict(), label=str(last_load))
     return Snapshots(**lake.newest.read())
 
 
+def recent_snapshots(lake: Lake) -> Snapshots:
+    """Snapshots among which is each clan's newest. Loads that were folded in are not opened."""
+    stored = lake.newest.versions.latest()
+    later = lake.raw.read(after=int(stored.label or 0))
+    return snapshots.overlay(Snapshots(**lake.newest.read()), later) if stored.version else later
+
+
 def stage(newest: Snapshots, lake: Lake) -> Staged:
     """Write the seven normalized tables under the newest run's time; nothing without a run."""
     run = snapshots.last_run(newest.clans)

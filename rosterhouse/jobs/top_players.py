@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.functions import json_values
+from rosterhouse.jobs.staging import recent_snapshots
 from rosterhouse.model import SNAPSHOT_KEY, Snapshots
 from rosterhouse.operators.flatten import payload_value
 from rosterhouse.plans import documents, snapshots
@@ -12,7 +13,7 @@ from rosterhouse.sources.lake import Lake
 
 def from_nested_files(lake: Lake) -> DataFrame:
     """``clan_tag``, ``name`` and ``trophies`` from the nested snapshots."""
-    return snapshots.top_players(lake.raw.read()).drop("snapshot_ts")
+    return snapshots.top_players(recent_snapshots(lake)).drop("snapshot_ts")
 
 
 def from_documents(lake: Lake) -> DataFrame:

@@ -31,6 +31,11 @@ def open_versions(history: DataFrame) -> DataFrame:
     return history.where(_is_open())
 
 
+def closed_versions(history: DataFrame) -> DataFrame:
+    """All versions but the open ones. No merge changes these again."""
+    return history.where(~_is_open())
+
+
 def open_versions_for(history: DataFrame, wanted: DataFrame) -> DataFrame:
     """The open versions that agree with some row of ``wanted`` in all of its columns."""
     return join_summary(open_versions(history), wanted.distinct(), wanted.columns, "left_semi")
@@ -109,7 +114,7 @@ def apply_history_changes(
         .drop("_closed_at")
     )
     successors = opened_versions(changes, keys, history.columns, after_id)
-    return history.where(~_is_open()).unionByName(were_open).unionByName(successors)
+    return closed_versions(history).unionByName(were_open).unionByName(successors)
 
 
 def to_versions(observations: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:

@@ -82,6 +82,19 @@ def history_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.selectExpr("check_name", "measure", "measure = 0 AS passed")
 
 
+def findings_report(findings: Mapping[str, DataFrame]) -> DataFrame:
+    """Like ``history_report``, from the stored ``findings`` of the checks of these names."""
+    counted = [
+        as_checks(findings[name].agg(F.count("*").alias(name)))
+        for name in ("broken_intervals", "broken_constraints")
+    ]
+    orphaned = findings["orphans"].selectExpr(
+        "concat_ws('_', 'orphan', child_table, child_column) AS check_name",
+        "double(orphan_rows) AS measure",
+    )
+    return union_all([*counted, orphaned]).withColumn("passed", F.col("measure") == 0)
+
+
 def as_checks(figures: DataFrame) -> DataFrame:
     """One row of figures as a row of ``check_name`` and ``measure`` for each of its columns."""
     checks = figures.unpivot([], figures.columns, "check_name", "measure")

@@ -43,14 +43,15 @@ def size_comparison(listing: DataFrame, baseline: DataFrame) -> DataFrame:
 
     A table that ``baseline`` has no size for grew from nothing.
     """
-    raw = snapshot_sizes(listing).select("stamp", "size_mib")
+    return growth_over(baseline, table_sizes(listing), snapshot_sizes(listing))
+
+
+def growth_over(baseline: DataFrame, tables: DataFrame, raw: DataFrame) -> DataFrame:
+    """The ``size_comparison`` of ``size_mib`` by ``table_name`` and, in ``raw``, by ``stamp``."""
     before = baseline.selectExpr("table_name", "size_mib AS earlier_mib")
-    growth = (
-        table_sizes(listing)
-        .join(before, "table_name", "left")
-        .selectExpr("size_mib - coalesce(earlier_mib, 0) AS growth")
-    )
-    return union_all([raw, growth]).selectExpr(
+    compared = tables.join(before, "table_name", "left")
+    growth = compared.selectExpr("size_mib - coalesce(earlier_mib, 0) AS growth")
+    return union_all([raw.select("stamp", "size_mib"), growth]).selectExpr(
         "max(stamp) AS stamp",
         "coalesce(max_by(size_mib, stamp), 0) AS before_norm",
         "coalesce(sum(growth), 0) AS after_norm",

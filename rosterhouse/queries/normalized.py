@@ -11,7 +11,7 @@ from rosterhouse.sources.lake import Lake
 def normalize_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all seven tables, and count each one's rows before and after deduplication."""
     lake = Lake.scratch(spark)
-    newest = staging.update_newest(lake, Inputs(spark, data_dir).snapshots())
+    newest = staging.update_newest(lake, Inputs(spark, data_dir).snapshots(optional=True))
     return staging.staging_report(newest, staging.stage(newest, lake))
 
 

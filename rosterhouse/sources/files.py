@@ -33,6 +33,11 @@ class Files:
         """How many names directly in ``folder`` match a glob ``pattern``; none is fetched."""
         return len(self._entries(folder, pattern))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below ``folder``, as the file system adds them up."""
+        system, location = self._locate(folder)
+        return system.getContentSummary(location).getLength()
+
     def make_folder(self, folder: str) -> None:
         system, location = self._locate(folder)
         system.mkdirs(location)

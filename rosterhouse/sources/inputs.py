@@ -46,6 +46,12 @@ class Inputs:
         placed = scan.withColumn("_place", F.col("_metadata.row_index"))
         return placed.repartition(cores, "_place").drop("_place")
 
+    def fingerprint(self, name: str) -> str:
+        """A text that changes whenever a file of the table does. No column is read."""
+        facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+        files = self.read(name).select(F.xxhash64(*facts).alias("id"))
+        return f"{name}-{files.distinct().agg(F.bit_xor('id')).first()[0]}"
+
     def read_if_present(self, name: str) -> DataFrame:
         """A table that the folder need not have; it then reads as empty."""
         try:

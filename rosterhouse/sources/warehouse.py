@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterhouse.model import TABLES, TableSpec
-from rosterhouse.operators import scd
+from rosterhouse.operators import constraints, scd
 from rosterhouse.operators.ids import greatest_id
-from rosterhouse.sources.tables import Table
+from rosterhouse.operators.joins import broadcast_if_small
+from rosterhouse.sources.tables import HistoryTable, Table
 
 
 class Warehouse:
@@ -19,8 +20,9 @@ class Warehouse:
     table until the first merge, and is never written to.
 
     A merge publishes a table in one step, so a version is never closed without its successor.
-    Merging the same rows again finds nothing to do. A merge that has the ``label`` of the one
-    before it is a retry, and only finishes what that one left undone.
+    It reads and rewrites open versions only, and raises ``QualityError`` rather than store a null
+    or repeated key. Merging the same rows again finds nothing to do. A merge that has the ``label``
+    of the one before it is a retry, and only finishes what that one left undone.
     """
 
     def __init__(
@@ -31,7 +33,8 @@ class Warehouse:
         self._adopted = dict(adopted or {})
 
     def stored(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", TABLES[name].stored_schema)
+        kind = HistoryTable if TABLES[name].keeps_history else Table
+        return kind(self.spark, f"{self.path}/{name}", TABLES[name].stored_schema)
 
     def read(self, name: str) -> DataFrame:
         """A table with all its versions. Only a missing table reads as empty; errors are raised."""
@@ -44,7 +47,7 @@ class Warehouse:
 
     def current(self, name: str) -> DataFrame:
         """A table's present state in its business columns: one row per key."""
-        spec, rows = TABLES[name], self.read(name)
+        spec, rows = TABLES[name], self._changeable(name)
         if spec.keeps_history:
             rows = scd.current_versions(rows, spec.keys)
         return rows.select(*spec.schema.names)
@@ -58,52 +61,79 @@ class Warehouse:
         return self.changes(name).where(F.col("change_type") == scd.REJECTED)
 
     def merge(
-        self, name: str, incoming: DataFrame, at: datetime | None = None, label: str | None = None
+        self,
+        name: str,
+        incoming: DataFrame,
+        at: datetime | None = None,
+        label: str | None = None,
+        within: DataFrame | None = None,
     ) -> None:
-        """Merge one row per key. A history table needs the instant ``at`` which they were seen."""
-        spec, stored = TABLES[name], self.read(name)
-        incoming = incoming.to(spec.schema)
+        """Merge one row per key. A history table needs the instant ``at`` which they were seen.
+
+        If every incoming key agrees with a row of ``within``, such as the players of a load, then
+        only such stored rows are shuffled and compared.
+        """
+        spec, stored = TABLES[name], self._changeable(name)
+        incoming, rivals = incoming.to(spec.schema), stored
+        if within is not None:
+            rivals = stored.join(broadcast_if_small(within), within.columns, "left_semi")
         if not spec.keeps_history:
-            changes = scd.diff(incoming, stored, spec.keys)
+            changes = scd.diff(incoming, rivals, spec.keys)
         elif at is None:
             raise ValueError(f"{name} keeps history, so a merge needs the time of its snapshot")
         else:
-            changes = scd.history_changes(stored, incoming, spec.keys, at)
+            changes = scd.history_changes(rivals, incoming, spec.keys, at)
         self._apply(spec, stored, changes, label)
 
     def merge_observed(self, name: str, observations: DataFrame, label: str | None = None) -> None:
         """Merge the states seen over many snapshots, one per key and ``start_date``, at once."""
-        spec, stored = TABLES[name], self.read(name)
+        spec, stored = TABLES[name], self._changeable(name)
         self._apply(spec, stored, scd.observed_changes(stored, observations, spec.keys), label)
 
     def _stands_in(self, name: str) -> bool:
         return name in self._adopted and not self.stored(name).exists()
 
+    def _changeable(self, name: str, with_last_closed: bool = False) -> DataFrame:
+        if TABLES[name].keeps_history and not self._stands_in(name):
+            return self.stored(name).read_active(with_last_closed)
+        return self.read(name)
+
     def _change_log(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/changes/{name}")
 
     def _apply(
         self, spec: TableSpec, stored: DataFrame, changes: DataFrame, label: str | None
     ) -> None:
-        """Write as little as the changes allow: nothing, only the new rows, or the whole table."""
+        """Write as little as the changes allow: nothing, the new rows, or all that can change."""
         table = self.stored(spec.name)
         changes = self._change_log(spec.name).replace(changes, label)
-        rewrite = self._stands_in(spec.name) or _has(changes, scd.CHANGED)
-        if not rewrite and not _has(changes, scd.NEW):
+        types = _checked_change_types(changes, spec)
+        rewrite = self._stands_in(spec.name) or scd.CHANGED in types
+        if not rewrite and scd.NEW not in types:
             table.create()
-            return
-
-        if spec.keeps_history and rewrite:
-            rows = scd.apply_history_changes(stored, changes, spec.keys, greatest_id(stored))
         elif spec.keeps_history:
-            rows = scd.opened_versions(changes, spec.keys, stored.columns, greatest_id(stored))
+            # The last merge gave out the greatest id, to a version that it left open or closed.
+            last_id = greatest_id(self._changeable(spec.name, with_last_closed=True))
+            if rewrite:
+                rows = scd.apply_history_changes(stored, changes, spec.keys, last_id)
+                table.replace_active(scd.open_versions(rows), scd.closed_versions(rows), label)
+            else:
+                rows = scd.opened_versions(changes, spec.keys, stored.columns, last_id)
+                table.append(rows, label)
         elif rewrite:
-            rows = scd.upsert(stored, changes, spec.keys)
+            table.replace(scd.upsert(stored, changes, spec.keys), label)
         else:
-            rows = changes.select(*stored.columns)
-        write = table.replace if rewrite else table.append
-        write(rows, label)
-
-
-def _has(changes: DataFrame, change_type: str) -> bool:
-    return not changes.where(F.col("change_type") == change_type).isEmpty()
+            table.append(changes.select(*stored.columns), label)
+
+
+def _checked_change_types(changes: DataFrame, spec: TableSpec) -> set[str]:
+    """The types that occur among ``changes``, provided that these keep the table's key."""
+    key = [*spec.keys, "start_date"] if spec.keeps_history else list(spec.keys)
+    required = [name for name in key if name not in spec.nullable_keys]
+    rules = {"primary_key": F.col("count") > 1} | {f"not_null_{n}": F.isnull(n) for n in required}
+    per_key = changes.groupBy("change_type", *key).count()
+    found = per_key.groupBy("change_type").agg(*(F.count_if(c).alias(r) for r, c in rules.items()))
+    types = found.collect()
+    if broken := {rule: n for rule in rules if (n := sum(row[rule] for row in types))}:
+        raise constraints.QualityError(spec.name, broken)
+    return {row.change_type for row in types}

@@ -10,9 +10,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterhouse.jobs import marts, staging
+from rosterhouse.jobs import icons, marts, staging
 from rosterhouse.model import BOOLEAN, TABLES, TIMESTAMP, Snapshots, record
 from rosterhouse.operators.dedup import greatest_instant
+from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.plans import history, snapshots
 from rosterhouse.runtime import concurrently, together
 from rosterhouse.sources.files import Files
@@ -79,7 +80,7 @@ class WarehouseLoader(RawStoreJob):
         together(
             self.spark,
             lambda: marts.refresh_marts(self.lake),
-            lambda: self._rosters.replace(snapshots.newest(carried, fresh)._asdict()),
+            lambda: self._rosters.replace(snapshots.newest(carried, fresh, unique=1)._asdict()),
         )
         # Written last: until the runs are listed, a retry goes through the batch again.
         new_runs = received.clans.select("snapshot_ts").subtract(known_runs.drop("applied"))
@@ -91,18 +92,26 @@ class WarehouseLoader(RawStoreJob):
     ) -> None:
         clans, members = (old.unionByName(new) for old, new in zip(carried, fresh))
         spans = snapshots.roster_spans(clans)
-        overwritten = history.last_held_tables(members, spans)
+        # Only the players on a crawled clan's old or new rosters can change.
+        crawled = broadcast_if_small(fresh.clans.select("clan_tag").distinct())
+        listed = members.join(crawled, "clan_tag", "left_semi")
+        tags = broadcast_if_small(listed.select("tag").distinct())
+        affected = members.join(tags, "tag", "left_semi")
+        overwritten = history.last_held_tables(members, affected, spans)
+        camps, item = overwritten["player_camp"], overwritten["item"]
+        overwritten["player_camp"] = icons.with_links(camps, item, self.lake)
         warehouse = self.lake.warehouse
 
         def merge(name: str) -> None:
             if name == "clan":
                 warehouse.merge_observed(name, history.clan_observations(fresh.clans), label)
             elif name == "player":
-                seen = history.player_observations(members, spans)
+                seen = history.player_observations(affected, spans)
                 unmerged = seen.where(_later("start_date", last_applied))
                 warehouse.merge_observed(name, unmerged, label)
             else:
-                warehouse.merge(name, overwritten[name], label=label)
+                within = tags.toDF("player_id") if "player_id" in TABLES[name].keys else None
+                warehouse.merge(name, overwritten[name], label=label, within=within)
 
         concurrently(self.spark, merge, TABLES)
 

@@ -4,10 +4,10 @@ import pytest
 
 from rosterhouse import cli
 from rosterhouse.functions.times import OPEN_END
-from rosterhouse.jobs import maintenance
+from rosterhouse.jobs import ingest, maintenance
 from rosterhouse.plans import snapshots
 from rosterhouse.sources.inputs import Inputs
-from tests.builders import at, clan, input_table, member, snapshots_of, write_inputs
+from tests.builders import at, clan, crawl, input_table, member, snapshots_of, write_inputs
 from tests.compare import rows
 
 
@@ -38,6 +38,29 @@ def test_a_published_repair_makes_the_check_pass(spark, lake, capsys):
     assert rows(lake.size_baseline.read().drop("size_mib")) == [("clan", 1), ("player", 0)]
 
 
+@pytest.mark.parametrize(
+    ("second", "failed"),
+    [
+        ({"id": 2, "tag": "#P"}, "broken_constraints (1), broken_intervals (1)"),
+        ({"id": 1, "tag": "#Q"}, "broken_constraints (1)"),
+        ({"id": 2, "tag": "#Q", "clan_id": "#GONE"}, "orphan_player_clan_id (1)"),
+    ],
+)
+def test_the_check_fails_on_any_finding(spark, lake, capsys, second, failed):
+    first = {"id": 1, "tag": "#P", "start_date": at(0), "end_date": OPEN_END}
+    versions = [first, first | {"start_date": at(1)} | second]
+    lake.warehouse.stored("player").replace(input_table(spark, "stored_players", versions))
+    assert cli.main(["check", lake.path], spark) == 1
+    assert capsys.readouterr().err.endswith(f"checks: {failed}\n")
+
+
+def test_a_thinned_copy_keeps_fields_that_the_model_does_not_know(spark, lake, tmp_path):
+    responses = input_table(spark, "api_responses", crawl(0, {"#A": {"#P": {"motto": "Hi"}}}))
+    ingest.load_raw_store(ingest.crawled_entities(responses, lake), lake)
+    thinned = maintenance.thin(maintenance.all_snapshots(Inputs(spark, str(tmp_path)), lake), lake)
+    assert rows(thinned.members.select("payload")) == [('{"motto":"Hi","tag":"#P"}',)]
+
+
 def test_thinning_leaves_every_newest_roster_whole(spark, lake, awkward_dir):
     raw = Inputs(spark, awkward_dir).snapshots()
     before, after = (snapshots.newest(parts) for parts in (raw, maintenance.thin(raw, lake)))

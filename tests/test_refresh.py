@@ -9,14 +9,15 @@ import pytest
 
 from rosterhouse import cli
 from rosterhouse.functions.times import OPEN_END
-from rosterhouse.jobs import merge, quality
+from rosterhouse.jobs import merge, quality, staging, top_players
 from rosterhouse.jobs.refresh import refresh
 from rosterhouse.model import TABLES
 from rosterhouse.operators.constraints import QualityError
 from rosterhouse.plans import marts, snapshots
+from rosterhouse.queries.normalized import normalize_snapshot
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.tables import Versions
-from tests.builders import at, crawl, frame, stars, write_inputs
+from tests.builders import at, clan, crawl, frame, local_path, member, snapshots_of, stars, write_inputs
 from tests.compare import rows
 
 
@@ -92,6 +93,34 @@ def test_a_clan_that_is_not_crawled_stays_as_it_was(refreshed):
     assert rows(best) == [("#A", at(1), "Ann", 5100), ("#B", at(0), "Вера", 3000)]
 
 
+def test_running_again_publishes_nothing(spark, refreshed, monkeypatch):
+    assert refreshed.raw.last_load() == 2
+    monkeypatch.delattr(Versions, "publish")
+    refresh(spark, refreshed.path.removesuffix("lake") + "second", refreshed.path)
+
+
+def test_top_players_need_no_load_that_was_folded_in(refreshed):
+    best = top_players.from_nested_files(refreshed)
+    assert rows(best) == [("#A", "Ann", 5100), ("#B", "Вера", 3000)]
+    assert not any("/raw/" in path for path in best.inputFiles())
+
+
+def test_snapshots_are_adopted_only_once(spark, lake):
+    for tag in ("#FIRST", "#NEVER_READ"):
+        newest = staging.update_newest(lake, snapshots_of(spark, [clan(tag, 0)]))
+    assert rows(newest.clans.select("clan_tag")) == [("#FIRST",)]
+
+
+@pytest.mark.parametrize(
+    "given",
+    [{}, {"clan_snapshots": [clan("#A", 0)]}, {"player_snapshots": [member("#A", 0, "#P")]}],
+)
+def test_an_absent_input_is_normalized_as_empty(spark, tmp_path, given):
+    report = normalize_snapshot(spark, write_inputs(tmp_path, **given))
+    expected = dict.fromkeys(TABLES, 0) | {"clan": len(given.get("clan_snapshots", []))}
+    assert dict(rows(report.select("table_name", "rows_written"))) == expected
+
+
 def test_merging_again_changes_and_rewrites_nothing(refreshed):
     def manifests() -> list:
         return [refreshed.warehouse.stored(name).versions.latest() for name in TABLES]
@@ -143,6 +172,19 @@ def test_the_checks_find_nothing(refreshed):
         assert refreshed.report(findings).read().isEmpty()
 
 
+def test_the_checks_report_the_sizes_of_the_load_and_of_its_merge(refreshed):
+    measures = dict(rows(refreshed.report("quality").read().drop("passed")))
+    before_merge = sum(size for (size,) in rows(refreshed.size_baseline.read().select("size_mib")))
+
+    def mebibytes(folders: list[str]) -> float:
+        files = (file for folder in folders for file in local_path(folder).rglob("*.parquet"))
+        return round(sum(file.stat().st_size for file in files) / 2**20, 3)
+
+    now = sum(mebibytes(refreshed.warehouse.stored(name).versions.folders()) for name in TABLES)
+    assert measures["before_norm"] == mebibytes(refreshed.raw.versions.folders()[-1:])
+    assert 0 < before_merge < now and measures["after_norm"] == pytest.approx(now - before_merge)
+
+
 def test_a_missing_warehouse_does_not_pass(lake):
     with pytest.raises(FileNotFoundError):
         quality.check_warehouse(lake)
