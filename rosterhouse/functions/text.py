@@ -50,17 +50,17 @@ def page_url(base: Column, title: Column | str) -> Column:
     return F.concat(base, F.translate(title, " ", "_"))
 
 
-def caption_levels(caption: Column | str, lenient: bool = False) -> Column:
-    """The levels that a caption covers, both ends included; ``&`` also makes a range.
+def caption_levels(caption: Column | str, lenient: bool = False) -> tuple[Column, Column]:
+    """The first and last level that a caption covers; ``&`` also makes a range.
 
-    Any other text and a reversed range give an empty array. ``lenient`` accepts any case and an
-    en dash as well.
+    Any other text and a reversed range give nulls. ``lenient`` accepts any case and an en dash as
+    well.
     """
     pattern = _LENIENT_LEVEL_RANGE if lenient else _LEVEL_RANGE
     first_text, last_text = (F.regexp_extract(caption, pattern, group) for group in (1, 2))
     first = first_text.try_cast("int")
     last = F.when(last_text == "", first).otherwise(last_text.try_cast("int"))
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+    return F.when(first <= last, first), F.when(first <= last, last)
 
 
 @cache

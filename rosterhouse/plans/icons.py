@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rosterhouse.functions import paths, text
 from rosterhouse.operators.captions import captioned_images
 from rosterhouse.operators.dedup import keep_last
+from rosterhouse.operators.ranges import explode_range
 
 WIKI_URL = "https://wiki.example/wiki/"
 
@@ -51,8 +52,9 @@ def manifest(listings: DataFrame, pages: DataFrame, lenient: bool = False) -> Da
     Only the pages of listed titles are parsed. See ``caption_levels`` for ``lenient``.
     """
     wanted = pages.join(troop_titles(listings).select("title").distinct(), "title", "left_semi")
-    levels = F.explode(text.caption_levels("caption", lenient)).alias("level")
-    images = captioned_images(wanted).select("title", "position", levels, "url")
+    levels = text.caption_levels("caption", lenient)
+    images = explode_range(captioned_images(wanted), *levels, "level", spread=True)
+    images = images.select("title", "position", F.col("level").cast("int"), "url")
     return images.withColumn("icon_key", paths.icon_key(text.slug("title"), "level", "url"))
 
 

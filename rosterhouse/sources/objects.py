@@ -1,29 +1,41 @@
 """Folder trees of binary objects, one file each, keyed by their path below the folder.
 
-Spark's listing passes over empty files, and over names that start with ``_`` or ``.``.
+Executors list, read and write the objects. Spark's own file source would hold an entry for each of
+them in one process, and pass over empty files and names that start with ``_`` or ``.``.
 """
 
 import json
+import re
+import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyarrow.parquet import ParquetFile
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rosterhouse.model import BIGINT, BINARY, DOCUMENT, STRING, record
-from rosterhouse.runtime import literal_rows
+from rosterhouse.operators.conform import union_all
+from rosterhouse.runtime import checkpoint, literal_rows
 from rosterhouse.sources.files import Files
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _FILE = record(path=STRING, length=BIGINT, content=BINARY)
+_ENTRY = record(key=STRING, length=BIGINT)
+_OBJECT = record(key=STRING, length=BIGINT, content=BINARY)
+# The name that a file has until it is completely written.
+_DRAFT = re.compile(r"\.draft-[0-9a-f]{32}")
+_BATCH_BYTES = 16 * 1024 * 1024
 
 
 def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``path``, ``length`` and ``content`` of every file at or below ``paths``.
+    """``path``, ``length`` and ``content`` of the files of a table that lie at or below ``paths``.
 
     Files are only opened if ``content`` is used.
     """
@@ -33,24 +45,50 @@ def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return files.select(*_FILE.names)
 
 
-def read_objects(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """``key``, ``length`` and ``content`` of the objects whose key starts with ``prefix``.
+def list_objects(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """``key`` and ``length`` of every object whose key starts with ``prefix``; none is opened.
 
-    Only the subfolder that the prefix names is listed. A missing folder has no objects.
+    The tree is listed level by level, from the subfolder that the prefix names, and the folders
+    of a level side by side. A missing folder has no objects.
     """
-    files = Files(spark)
-    root = files.qualified(folder)
-    start = f"{root}/{prefix}".rpartition("/")[0]
-    found = scan_files(spark, [start] if files.exists(start) else [])
-    key = F.substr("path", F.lit(len(root) + 2))
-    return found.select(key.alias("key"), "length", "content").where(
-        F.col("key").startswith(prefix)
-    )
+    uri = _uri(spark, folder)
 
+    def children(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for parent in (key for batch in batches for key in batch["key"].to_pylist()):
+            found = system.get_file_info(FileSelector(f"{root}/{parent}", allow_not_found=True))
+            entries = [
+                {"key": parent + entry.base_name + "/" * (not entry.is_file), "length": entry.size}
+                for entry in found
+                if not _DRAFT.fullmatch(entry.base_name)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(_ENTRY))
 
-def list_objects(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """``key`` and ``length`` of the objects under ``prefix``, without opening any."""
-    return read_objects(spark, folder, prefix).drop("content")
+    levels, folders = [], literal_rows(spark, [(prefix[: prefix.rfind("/") + 1], None)], _ENTRY)
+    while not folders.isEmpty():
+        listed = _dealt_out(folders).mapInArrow(children, _ENTRY)
+        levels.append(checkpoint(listed.where(F.col("key").startswith(prefix))))
+        folders = levels[-1].where(F.col("key").endswith("/"))
+    return union_all(levels).where(~F.col("key").endswith("/"))
+
+
+def read_objects(spark: SparkSession, folder: str, prefix: str = "", suffix: str = "") -> DataFrame:
+    """``key``, ``length`` and ``content`` of the objects whose key has that start and end."""
+    uri = _uri(spark, folder)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        objects, held = [], 0
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            with system.open_input_file(f"{root}/{entry['key']}") as file:
+                objects.append(entry | {"content": file.read()})
+            if (held := held + entry["length"] + len(entry["key"])) > _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(objects, to_arrow_schema(_OBJECT))
+                objects, held = [], 0
+        yield pa.RecordBatch.from_pylist(objects, to_arrow_schema(_OBJECT))
+
+    wanted = list_objects(spark, folder, prefix).where(F.col("key").endswith(suffix))
+    return _dealt_out(wanted).mapInArrow(read, _OBJECT)
 
 
 def read_entity_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +108,7 @@ def read_entity_files(spark: SparkSession, folder: str) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(documents, to_arrow_schema(DOCUMENT))
 
-    files = read_objects(spark, folder).where(F.col("key").endswith(".parquet"))
+    files = read_objects(spark, folder, suffix=".parquet").where("length > 0")
     renamed = files.select(F.regexp_replace("key", r"\.parquet\z", ".json"), "content")
     return renamed.toDF("path", "content").mapInArrow(decode, DOCUMENT)
 
@@ -81,8 +119,7 @@ def write_objects(objects: DataFrame, folder: str) -> int:
     Executors write their own rows. A file gets its name only once it is complete, so a retried
     task does no harm. A key that would lead out of the folder fails the job.
     """
-    uri = quote(Files(objects.sparkSession).qualified(folder), safe=":/@")
-    uri = uri.replace("s3a://", "s3://", 1)
+    uri = _uri(objects.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -99,3 +136,12 @@ def write_objects(objects: DataFrame, folder: str) -> int:
             yield batch.select(["key"])
 
     return objects.select("key", "content").mapInArrow(write, "key string").count()
+
+
+def _uri(spark: SparkSession, folder: str) -> str:
+    return quote(Files(spark).qualified(folder), safe=":/@").replace("s3a://", "s3://", 1)
+
+
+def _dealt_out(keys: DataFrame) -> DataFrame:
+    """Keys are far smaller than the work they stand for, so Spark must not size the tasks."""
+    return keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "key")

@@ -1,5 +1,7 @@
 """Column functions on their edge cases. The malformed JSON is made up for the tests."""
 
+import json
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -44,10 +46,11 @@ def test_addresses_escape_tags_and_titles(check):
 
 
 def test_caption_levels(check):
-    ranges = {"Level 03": [3], "Level1-3": [1, 2, 3], "Level\xa01 & 3": [1, 2, 3]}
+    ranges = {"Level 03": [3, 3], "Level1-3": [1, 3], "Level\xa01 & 3": [1, 3]}
     others = ["Level 5-3", "level 3", "Level 3–4", "Level ٣", "Level 1-3000000000", "Level 3\n"]
-    check(text.caption_levels("x"), ranges | dict.fromkeys([*others, None], []))
-    check(text.caption_levels("x", lenient=True), {"level 3": [3], "Level 3–4": [3, 4]})
+    check(F.array(*text.caption_levels("x")), ranges | dict.fromkeys([*others, None], [None, None]))
+    lenient = F.array(*text.caption_levels("x", lenient=True))
+    check(lenient, {"level 3": [3, 3], "Level 3–4": [3, 4]})
 
 
 def test_icon_key_keeps_the_query_string(check):
@@ -89,10 +92,44 @@ def test_means_take_halves_away_from_zero_and_sizes_to_even(check):
 
 def test_only_whole_well_formed_objects_are_objects(check):
     broken = ['{"a": 1} x', '{"a": 1}}', '{"a": 1},{}', '{"a": [1', "{'a': 1}", "[]", "null", ""]
+    broken += ['{"items":[]},"x":1', '{"items":[]}}] junk', '5,"value":{"items":[1]}', '{},"x"]']
     cases = dict.fromkeys([" {} ", '{"_": "x"}'], True) | dict.fromkeys([*broken, None], False)
     check(js.is_object(js.parse("x")), cases)
 
 
+@pytest.mark.parametrize("as_written", [False, True])
+def test_exactly_the_texts_parse_that_python_accepts(check, as_written):
+    draw = random.Random(8)
+    parts = [*'{}[],: "\\-.', '"a"', '"value":', "1", "0", "1.0", "2e3", "null", "{}", '{"a":1.50}']
+    valid = ['{', '"a"', ":", "[", "1.0", ",", '"\\"1.0"', "]", ",", '"b"', ":", "-0", "}"]
+
+    def damaged() -> str:
+        at = draw.randrange(len(valid) + 1)
+        inserted = draw.choices(parts, k=draw.randrange(4))
+        return "".join(valid[:at] + inserted + valid[at + draw.randrange(2) :])
+
+    def parses(candidate: str) -> bool:
+        try:
+            json.loads(candidate)
+        except ValueError:
+            return False
+        return True
+
+    texts = [damaged() for _ in range(10_000)]
+    texts += ["".join(draw.choices(parts, k=draw.randrange(6))) for _ in range(10_000)]
+    check(js.parse("x", as_written).isNotNull(), {each: parses(each) for each in texts})
+
+
+def test_numbers_can_be_kept_as_they_were_written(check):
+    value, long = js.parse("x", as_written=True), "1" * 40
+    texts = [f'{{"a":[9000.0,1E2,-0.10,{long},7,0.5],"b":"1.0, \\"2.0"}}', "9000.0"]
+    check(js.encode(value), {each: each for each in texts})
+    check(js.kind(value), {long: "integer", "1234567890123456789.0": "float", '"1.0"': "string"})
+    check(js.as_number(value), {"9000.0": 9000.0, '"9000.0"': None, "2": 2.0})
+    check(js.as_integer(value, "bigint"), {"9000.0": None, str(2**63 - 1): 2**63 - 1})
+    check(js.as_string(value), {"9000.0": None})
+
+
 def test_values_are_only_read_as_their_own_type(check):
     value = js.parse("x")
     mistyped = dict.fromkeys(["1.0", "1e2", "true", "2147483648", '"-3"', '"1.5"', "[1]", "null"])

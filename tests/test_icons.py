@@ -8,11 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rosterhouse import cli
 from rosterhouse.jobs.icons import store_icons
+from rosterhouse.jobs.merge import merge_staged
+from rosterhouse.jobs.staging import stage
 from rosterhouse.operators.captions import captioned_images
 from rosterhouse.queries import icons, icons_sql, normalized_sql
 from rosterhouse.sources.inputs import Inputs
-from tests.builders import frame, write_inputs
+from tests.builders import clan, frame, item, member, snapshots_of, write_inputs
 from tests.compare import assert_same_rows, rows, run_sql
 
 IMAGE = '<img src="Hog_Rider.png">'
@@ -146,3 +149,29 @@ def test_a_second_run_replaces_icons_and_reports_what_it_could_not_fetch(spark,
         stored = store_icons(Inputs(spark, folder), lake)
     assert rows(stored) == [("k/1/K1.png", "K1", b"new"), ("k/2/K2.png", "K2", b"kept")]
     assert rows(lake.report("unfetched_images").read().select("url")) == [("K2",)]
+
+
+def test_links_name_files_and_outlast_the_next_merge(spark, lake, tmp_path):
+    folder = write_inputs(
+        tmp_path / "wiki",
+        wiki_categories=[{"category": "Category:Heroes", "categorymembers": [{"title": "K"}]}],
+        wiki_pages=[{"title": "K", "html": '<img src="K1">Level 1-2'}],
+        wiki_images=[{"url": "K1", "content": b"picture"}],
+    )
+    roster = [clan("#A", 0), member("#A", 0, "#P", heroes=[item("K", 2)])]
+    stage(snapshots_of(spark, roster), lake)
+    merge_staged(lake)
+    assert cli.main(["icons", folder, lake.path, "--files", str(tmp_path / "files")], spark) == 0
+    linked = rows(lake.warehouse.read("player_camp").select("icon_link"))
+    assert (tmp_path / "files" / linked[0][0]).read_bytes() == b"picture"
+    merge_staged(lake)
+    assert rows(lake.warehouse.read("player_camp").select("icon_link")) == linked
+
+
+def test_a_caption_may_cover_every_level(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        wiki_categories=[{"category": "Category:Heroes", "categorymembers": [{"title": "K"}]}],
+        wiki_pages=[{"title": "K", "html": '<img src="K1">Level 0-2147483647'}],
+    )
+    assert len(icons.icon_manifest(spark, folder).take(3)) == 3

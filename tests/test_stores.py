@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterhouse.jobs import ingest
-from rosterhouse.model import INT, PLAYER_SNAPSHOT, TABLES, record
+from rosterhouse.model import INT, PLAYER, PLAYER_SNAPSHOT, TABLES, record
+from rosterhouse.operators.constraints import QualityError
 from rosterhouse.plans import documents, sizes
-from rosterhouse.runtime import shared_folder
-from rosterhouse.sources import objects
+from rosterhouse.runtime import literal_rows, shared_folder
+from rosterhouse.sources import objects, tables
 from rosterhouse.sources.inputs import Inputs, read_drifted
 from rosterhouse.sources.tables import UpsertTable
-from tests.builders import clan, frame, local_path, member, snapshots_of
+from tests.builders import at, clan, frame, local_path, member, snapshots_of
 from tests.compare import rows
 
 FIRST_DAY, SECOND_DAY = date(2025, 12, 9), date(2025, 12, 10)
@@ -62,6 +63,34 @@ def test_a_retried_write_happens_once_and_a_stale_writer_fails(spark, lake):
         table.versions.publish(stale, [])
 
 
+def test_appended_folders_are_gathered_in_generations(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLDERS_PER_GENERATION", 3)
+    table, counts = lake.table("log"), []
+    for number in range(11):
+        table.append(frame(spark, "n int", [(number,)]))
+        counts.append(len(table.versions.folders()))
+    assert counts == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert rows(table.read()) == [(number,) for number in range(11)]
+
+
+def test_a_merge_leaves_the_files_of_closed_versions_alone(spark, lake):
+    table, closed = lake.warehouse.stored("player"), []
+    for hours in range(4):
+        players = [(f"#P{n}", f"Name {hours * n}", 1, "#A", None) for n in range(3)]
+        lake.warehouse.merge("player", literal_rows(spark, players, PLAYER.schema), at(hours))
+        assert table.versions.folders()[: len(closed)] == closed
+        closed = table.versions.folders()[:-1]
+    assert len(closed) == 3 and table.read_active().count() == 3
+    assert table.read().count() == table.read().select("id").distinct().count() == 9
+
+
+def test_a_merge_refuses_null_and_repeated_keys(spark, lake):
+    leagues = frame(spark, "id long, name string", [(1, None), (1, None), (None, "A"), (2, None)])
+    with pytest.raises(QualityError, match=r"not_null_id \(1\), primary_key \(1\)"):
+        lake.warehouse.merge("league", leagues)
+    assert not lake.warehouse.stored("league").exists()
+
+
 def test_upserts_are_settled_before_and_after_compaction(spark, lake):
     table = lake.table("scores")
     scores = UpsertTable(table, ["k"], [-F.col("n")], compact_every=2)
@@ -92,8 +121,9 @@ def test_documents_get_rising_ids_and_are_deleted_one_by_one(spark, lake):
     def append(*given: tuple) -> list[tuple]:
         return rows(lake.documents.append(frame(spark, "path string, data string", given)))
 
-    # The cut document is made up for the test.
+    # The malformed documents are made up for the test.
     first = append(("a/1", '{"n": {"m": 1}}'), ("a/2", '{"n": '), ("b/1", '{"n": {"m": 1}}'))
+    first += append(("a/3", '{"n": {"m": 1}},"x":1'), ("a/4", '{"n": {"m": 1}}}] junk'))
     (second,) = append(("a/1", '{"n": {"m": "1"}}'))
     assert second[0] > max(row[0] for row in first)
 
@@ -151,7 +181,8 @@ def test_drifted_data_sets_are_matched_by_name_at_every_depth(spark, tmp_path):
 def test_objects_come_back_under_their_keys(spark, tmp_path):
     folder = str(tmp_path / "icon store")
     given = [("a/1/x y%20.png?c=1", b"\x00\xff"), ("a/2/z.gz", b"plain"), ("ab", b"1"), ("c", b"1")]
-    assert objects.write_objects(frame(spark, "key string, content binary", given), folder) == 4
+    given = [(".hidden", b"1"), ("_slug/1/_x", b"2"), *given, ("empty", b"")]
+    assert objects.write_objects(frame(spark, "key string, content binary", given), folder) == 7
     assert rows(objects.read_objects(spark, folder).drop("length")) == given
     assert rows(objects.list_objects(spark, folder, "a/2")) == [("a/2/z.gz", 5)]
     assert rows(objects.list_objects(spark, folder, "missing/")) == []
