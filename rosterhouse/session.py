@@ -25,6 +25,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # For the same reason, a file's size understates what broadcasting it would take.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # The keyed state of a stream outgrows the heap, in which Spark would keep it by default.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run is many short stages, and a stream repeats them: keep planning and compiling cheap.

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from rosterhouse.functions import json_values, paths
 from rosterhouse.model import BIGINT, STRING, record
 from rosterhouse.operators.conform import union_all
-from rosterhouse.operators.dedup import keep_first
-from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.runtime import checkpoint, concurrently
 from rosterhouse.sources.lake import Lake
 from rosterhouse.streaming.job import InboxJob
@@ -22,6 +20,8 @@ class DocumentLanding(InboxJob):
 
     These are ``clan``, ``member`` and ``quarantine``, where ``target`` gives the reason. Files must
     land in the order of their ``write_seq``, as an append-only collection produces them.
+
+    Spark's keyed state remembers the paths, so a batch never reads what was landed before it.
     """
 
     name = "document_landing"
@@ -31,6 +31,11 @@ class DocumentLanding(InboxJob):
         super().__init__(lake, inbox)
         self.outputs = {name: lake.table(f"live/documents/{name}", _LANDED) for name in _OUTPUTS}
 
+    def source(self) -> DataFrame:
+        """The documents, and a row without ``write_seq`` for each path that is new in a batch."""
+        documents = super().source()
+        return union_all([documents, documents.select("path").dropDuplicates()])
+
     def apply(self, batch: DataFrame, label: str) -> None:
         kind = paths.document_kind("path")
         target = (
@@ -38,10 +43,11 @@ class DocumentLanding(InboxJob):
             .when(~json_values.is_object(json_values.parse("data")), "bad_data")
             .otherwise(kind)
         )
-        # The landed paths are searched for the batch's, so they need not be shuffled each time.
-        arriving = broadcast_if_small(batch.select("path").distinct())
-        known = broadcast_if_small(self.result().select("path").join(arriving, "path", "left_semi"))
-        unseen = keep_first(batch, ["path"], ["write_seq"]).join(known, "path", "left_anti")
+        per_path = batch.groupBy("path").agg(
+            F.expr("min_by(struct(write_seq, data), write_seq) AS first"),
+            F.expr("any(write_seq IS NULL) AS is_new"),
+        )
+        unseen = per_path.where("is_new").select("path", "first.*")
         routed = checkpoint(unseen.withColumn("target", target).to(_LANDED))
 
         def land(name: str) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterhouse.functions.text import name_id
+from rosterhouse.functions.times import utc_date
 from rosterhouse.model import BIGINT, BOOLEAN, CLAN, INT, SNAPSHOT_KEY, STRING, TIMESTAMP, record
 from rosterhouse.operators import scd
 from rosterhouse.operators.dedup import keep_first, least_instant
@@ -14,6 +15,7 @@ from rosterhouse.plans import history, normalize, snapshots
 from rosterhouse.runtime import checkpoint
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.tables import Table, UpsertTable
+from rosterhouse.sources.wide_tables import WideTable
 from rosterhouse.streaming.job import InboxJob
 
 _SNAPSHOT = {"clan_tag": STRING, "snapshot_ts": TIMESTAMP}
@@ -25,6 +27,7 @@ class ClanHistory(InboxJob):
 
     A late row can split a version, and only the snapshots show where its second half resumes. So
     all are logged, and a clan's versions are redone from its earliest row in the batch onwards.
+    Versions are filed by the date on which they end, and earlier dates are not even read.
     """
 
     name = "clan_history"
@@ -34,23 +37,31 @@ class ClanHistory(InboxJob):
         super().__init__(lake, inbox)
         _, *observed, end = CLAN.stored_schema.fields
         self._log = lake.table(f"state/{self.name}", StructType(observed))
-        self._versions = lake.table(f"live/{self.name}", StructType([*observed, end]))
+        filed = StructType([*observed, end]).add("run_date", "date")
+        self._versions = WideTable(self.spark, f"{lake.path}/live/{self.name}", filed)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived = checkpoint(history.clan_observations(batch))
+        earliest = least_instant(arrived, "start_date")
+        if earliest is None:
+            return
         self._log.append(arrived, label)
         since = arrived.groupBy("tag").agg(F.min("start_date").alias("since"))
-        logged = join_summary(_as_recent(self._log, arrived, "start_date"), since, ["tag"], "inner")
+        recent = self._log.read().where(F.col("start_date") >= earliest)
+        logged = join_summary(recent, since, ["tag"], "inner")
         replayed = logged.where("start_date >= since").distinct()
 
-        stored = join_summary(self._versions.read(), since, ["tag"], "left")
+        reached = [day for day in self._versions.dates() if day >= earliest.date()]
+        stored = self._versions.read_dates(reached).drop("run_date")
+        stored = join_summary(stored, since, ["tag"], "left")
         interrupted = stored.where("start_date < since AND since <= end_date").drop("end_date")
         redone = scd.to_versions(interrupted.unionByName(replayed), CLAN.keys, CLAN.values)
-        untouched = stored.where("since IS NULL OR end_date < since")
-        self._versions.replace(untouched.unionByName(redone).drop("since"), label)
+        versions = stored.where("since IS NULL OR end_date < since").unionByName(redone)
+        filed = versions.drop("since").withColumn("run_date", utc_date("end_date"))
+        self._versions.replace_dates(filed, emptied=reached)
 
     def result(self) -> DataFrame:
-        return self._versions.read()
+        return self._versions.read().drop("run_date")
 
 
 class AchievementProgress(InboxJob):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from rosterhouse.functions.times import OPEN_END, utc_text
 from rosterhouse.queries import streams_sql
-from rosterhouse.sources.tables import Versions
+from rosterhouse.sources.tables import StoredTable, Versions
 from rosterhouse.streaming import documents, loads, run_log, snapshots
 from tests.awkward import awkward_tables
 from tests.builders import at, clan, item, local_path, member, snapshots_of, write_file
@@ -67,6 +67,31 @@ def test_a_stopped_job_resumes_without_loss_or_doubling(lake, tmp_path, awkward_
     assert_matches_sql(result, awkward_dir, statement)
 
 
+def test_a_late_record_rewrites_no_version_that_ended_on_an_earlier_day(lake, tmp_path):
+    job, folders = snapshots.ClanHistory(lake, str(tmp_path)), []
+    for number, hours in enumerate([(0, 1, 50), (30,)]):
+        records = [clan("#A", hour, war_wins=hour) for hour in hours]
+        write_file(tmp_path / "clan_snapshots" / f"{number}.parquet", "clan_snapshots", records)
+        job.catch_up()
+        folders.append({path for path in job.result().inputFiles() if "=2025-12-09" in path})
+    assert folders[0] == folders[1] != set()
+    ends = [(0, at(1)), (1, at(30)), (30, at(50)), (50, OPEN_END)]
+    assert rows(job.result().select("war_wins", "end_date")) == ends
+
+
+def test_landing_never_reads_what_it_has_landed(lake, tmp_path):
+    # The malformed document is made up for the test.
+    batches = [[("a/b/member1", "{}"), ("a/b/member2", '{},"x":1')], [("a/b/member2", "{}")]]
+    job = documents.DocumentLanding(lake, str(tmp_path))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(StoredTable, "read")
+        for number, batch in enumerate(batches):
+            given = [{"write_seq": number, "path": path, "data": data} for path, data in batch]
+            write_file(tmp_path / "raw_documents" / f"{number}.parquet", "raw_documents", given)
+            job.catch_up()
+    assert rows(job.result()) == [("a/b/member1", 0, "member"), ("a/b/member2", 0, "bad_data")]
+
+
 def test_a_load_is_not_staged_before_it_is_whole(spark, lake):
     lake.raw.write(snapshots_of(spark, [clan("#A", 0), member("#A", 0, "#P")]))
     unfinished = local_path(lake.raw.versions.path, "v00000002-unfinished", "clans", "0.parquet")
