@@ -8,11 +8,11 @@ is counted over the whole corpus. All costs are negative log probabilities.
 
 import math
 import re
+import string
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +40,17 @@ _SPACING_COST = 0.1
 
 # A gram is one integer with 12 bits for each of five characters. Zero is the edge of a word.
 _ORDER, _BITS = 5, 12
-_LAST = [(1 << _BITS * characters) - 1 for characters in range(_ORDER + 1)]
 _CODE_POINTS = 1 << 16
-_CACHED_TOKENS = 1 << 18
+_CACHE_ENTRIES = 1 << 17
+_LONGEST_CACHED = 64
 
-_TOKEN = re.compile(r"\S(?:(?: \S){2,}[.,;:!?]*(?!\S)|\S*)")
-_SPACED = re.compile(r".(?:[\W_].){2,}\W*")
+# At the end of a token, these stand for no letter.
+_TRAILING = "!" + "".join(sign for sign in string.punctuation if sign not in LEETSPEAK)
+_SET_APART = re.compile(r"(?<!\S)\S(?: \S){2,}(?=[.,;:!?]*(?!\S))")
+_SPACED = re.compile(r".(?:[\W_].){2,}+\W*")
 _DOUBLED = re.compile(r"(.)\1")
+# A character that may not be what it seems: a repetition, or anything but a letter.
+_DOUBTFUL = re.compile(r"(?<=(.))\1|[\W\d_]")
 
 
 def count_character_grams(docs: DataFrame, model_size: int = 250_000) -> dict[int, int]:
@@ -55,8 +59,8 @@ def count_character_grams(docs: DataFrame, model_size: int = 250_000) -> dict[in
     Words are runs of letters, in lower case.
     """
     prepare_tasks(docs.sparkSession)
-    partial = docs.select(whole_text()).mapInArrow(_count_grams, "gram long, count long")
-    counts = partial.groupBy("gram").agg(F.sum("count").alias("count"))
+    by_batch = docs.select(whole_text()).mapInArrow(_count_grams, "gram long, count long")
+    counts = by_batch.groupBy("gram").agg(F.sum("count").alias("count"))
     common = counts.orderBy(F.desc("count"), "gram").limit(model_size).toArrow()
     return dict(zip(common["gram"].to_pylist(), common["count"].to_pylist()))
 
@@ -66,7 +70,7 @@ class CharacterModel:
 
     def __init__(self, gram_counts: dict[int, int]) -> None:
         self._orders = []
-        for mask in _LAST[1:]:
+        for mask in ((1 << _BITS * length) - 1 for length in range(1, _ORDER + 1)):
             counts, totals, kinds = Counter(), Counter(), Counter()
             for gram, count in gram_counts.items():
                 counts[gram & mask] += count
@@ -75,7 +79,8 @@ class CharacterModel:
                 kinds[gram >> _BITS] += 1
             self._orders.append((mask, counts, totals, kinds))
 
-    def cost(self, gram: int) -> float:
+    def cost(self, characters: str) -> float:
+        gram = reduce(lambda gram, code: gram << _BITS | code, map(_code, characters))
         chance = 1 / 256
         for mask, counts, totals, kinds in self._orders:
             context = (gram & mask) >> _BITS
@@ -85,52 +90,74 @@ class CharacterModel:
 
 
 class Restorer:
-    """Maps a text to its likeliest reading: words of lower-case letters, set apart by spaces."""
+    """Maps texts to their likeliest readings: words in lower case, set apart by single spaces.
+
+    Each distinct token of a batch is looked at once, and one whose lattice has only one path is
+    its own reading.
+    """
 
     def __init__(self, gram_counts: dict[int, int]) -> None:
-        self._cost = lru_cache(_CACHED_TOKENS)(CharacterModel(gram_counts).cost)
-        self._known = lru_cache(_CACHED_TOKENS)(self._restore)
+        gram_cost = lru_cache(_CACHE_ENTRIES)(CharacterModel(gram_counts).cost)
+
+        def cost_after(context: str, letters: str) -> float:
+            cost = 0.0
+            for letter in letters:
+                context = context[1 - _ORDER :] + letter
+                cost += gram_cost(context)
+            return cost
+
+        self._decode = partial(_viterbi, cost_after)
+        self._recall = lru_cache(_CACHE_ENTRIES)(self._decode)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        tokens = pc.utf8_split_whitespace(_with_spaced_letters_joined(_folded(texts)))
+        coded = pc.utf8_rtrim(tokens.flatten(), _TRAILING).dictionary_encode()
+        readings = pa.array(map(self._reading, coded.dictionary.to_pylist()), pa.string())
+        words = pa.ListArray.from_arrays(tokens.offsets, readings.take(coded.indices))
+        return pc.utf8_rtrim(pc.binary_join(words, ""), " ")
+
+    def _reading(self, token: str) -> str:
+        if token.isalpha() and not _DOUBLED.search(token):
+            return f"{token} "
+        return self._recall(token) if len(token) <= _LONGEST_CACHED else self._decode(token)
 
-    def __call__(self, text: str) -> str:
-        tokens = _TOKEN.findall(_folded(text))
-        words = [self._known(token) if len(token) < 64 else self._restore(token) for token in tokens]
-        return " ".join(filter(None, words))
 
-    def _restore(self, token: str) -> str:
-        token = token.rstrip(".,;:!?")
-        if token.isalpha() and not _DOUBLED.search(token):
-            return token
-        return self._viterbi(token) if any(map(_code, token)) else ""
-
-    def _viterbi(self, token: str) -> str:
-        """Keeps the best reading for each context, as its cost and a linked list of characters."""
-        readings: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
-        for arcs in _lattice(token):
-            extended: dict[int, tuple[float, tuple | None]] = {}
-            contested = len(readings) > 1 or len(arcs) > 1
-            for context, (spent, trail) in readings.items():
-                for character, price in arcs:
-                    after, cost, written = context, spent + price, trail
-                    if character and (gram := context << _BITS | _code(character)):
-                        after = 0 if character == " " else gram & _LAST[-2]
-                        cost += self._cost(gram) if contested else 0.0
-                        written = (trail, character)
-                    if after not in extended or cost < extended[after][0]:
-                        extended[after] = (cost, written)
-            readings = extended
-
-        characters, (_, trail) = [], readings[0]
-        while trail:
-            trail, character = trail
-            characters.append(character)
-        return "".join(reversed(characters)).strip()
+def _viterbi(cost_after: Callable[[str, str], float], token: str) -> str:
+    """The best reading of ``token``, with a space after each word; nothing if it has no letter.
+
+    For each context, the best reading so far is kept as its cost and a linked list of its parts.
+    """
+    if not any(map(str.isalpha, token)):
+        return ""
+    readings: dict[str, tuple[float, tuple | None]] = {"": (0.0, None)}
+    for arcs in _lattice(token):
+        extended: dict[str, tuple[float, tuple | None]] = {}
+        # What all readings would pay alike is left out: a lone arc, and a long one's later letters.
+        contested = len(readings) > 1 or len(arcs) > 1
+        for context, (spent, trail) in readings.items():
+            for letters, price in arcs:
+                written = letters if context else letters.strip()
+                cost = spent + price + (contested and cost_after(context, written[: _ORDER - 1]))
+                after = "" if letters == " " else (context + letters)[1 - _ORDER :]
+                if after not in extended or cost < extended[after][0]:
+                    extended[after] = (cost, (trail, written))
+        readings = extended
+
+    parts, (_, trail) = [], readings[""]
+    while trail:
+        trail, part = trail
+        parts.append(part)
+    return "".join(reversed(parts))
 
 
 def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character, what it may stand for and at which price; last, the end of the word."""
-    spaced = _SPACED.fullmatch(token)
-    for at, seen in enumerate(token):
-        if _code(seen):
+    """For each step through ``token``, what it may stand for and at which price."""
+    spaced, done = _SPACED.fullmatch(token), 0
+    for doubtful in _DOUBTFUL.finditer(token):
+        at, seen = doubtful.start(), doubtful[0]
+        if done < at:
+            yield [(token[done:at], 0.0)]
+        if unicodedata.category(seen)[0] in "LM":
             arcs = [(seen, 0.0)]
         elif unicodedata.category(seen) == "Cf":
             arcs = [("", 0.0)]
@@ -140,31 +167,50 @@ def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
                 ("", _SPACING_COST if spaced and at % 2 else _STRAY_SIGN_COST),
                 *((letter, _LEET_COST) for letter in LEETSPEAK.get(seen, "")),
             ]
-        if at and token[at - 1] == seen:
+        if doubtful[1] == seen:
             stretched = seen * 3 in token[max(at - 2, 0) : at + 2]
             arcs.append(("", _STRETCHING_COST if stretched else _DOUBLING_COST))
         yield arcs
+        done = at + 1
+    yield [(token[done:], 0.0)]
     yield [(" ", 0.0)]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes = np.array([_code(chr(point)) for point in range(_CODE_POINTS)], np.int64)
+    """The counts of each batch, from its distinct tokens and how often each occurs."""
+    codes = np.array([_code(chr(point)) for point in range(_CODE_POINTS)], np.uint16)
     for batch in batches:
-        text = " ".join([" " * _ORDER, *map(_folded, batch[0].to_pylist()), ""])
-        grams = coded = codes.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
-        for place in range(1, _ORDER):
-            grams = grams[:-1] << _BITS
-            grams |= coded[place:]
-        grams, counts = pc.value_counts(grams).flatten()
-        grams = grams.to_numpy()
-        # Whatever lies before the edge of a word is no context for it.
-        for inside, with_edge in pairwise(_LAST[1:-1]):
-            grams = np.where(grams & inside == grams & with_edge, grams & inside, grams)
-        yield pa.record_batch({"gram": grams, "count": counts}).filter(grams != 0)
-
-
-def _folded(text: str) -> str:
-    return unicodedata.normalize("NFKC", text).lower()
+        split = pc.utf8_split_whitespace(_folded(batch[0]))
+        tokens, counts = pc.value_counts(split.flatten()).flatten()
+        text = " ".join([" " * (_ORDER - 2), *tokens.to_pylist(), ""])
+        coded = codes.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
+        grams = np.zeros(len(coded) - _ORDER + 1, np.int64)
+        for place in range(_ORDER):
+            grams <<= _BITS
+            grams |= coded[place : place + len(grams)]
+            if place < _ORDER - 1:
+                # Whatever lies before the edge of a word is no context for it.
+                grams *= coded[place : place + len(grams)] > 0
+        distinct = pa.array(grams).dictionary_encode()
+        weights = np.repeat(counts.to_numpy(), pc.utf8_length(tokens).to_numpy() + 1)
+        totals = np.bincount(distinct.indices.to_numpy(), weights).astype(np.int64)
+        found = pa.record_batch({"gram": distinct.dictionary, "count": totals})
+        yield found.filter(pc.not_equal(found["gram"], 0))
+
+
+def _folded(texts: pa.Array) -> pa.Array:
+    normal = (unicodedata.normalize("NFKC", text).lower() for text in texts.to_pylist())
+    return pa.array(normal, pa.string())
+
+
+def _with_spaced_letters_joined(texts: pa.Array) -> pa.Array:
+    """Make one token of each run of three or more single characters, by underscores for spaces."""
+    suspect = pc.match_substring_regex(texts, r"\S \S \S[.,;:!?]*(?:[\s\pZ]|$)")
+    joined = (
+        _SET_APART.sub(lambda run: run[0].replace(" ", "_"), text)
+        for text in texts.filter(suspect).to_pylist()
+    )
+    return pc.replace_with_mask(texts, suspect, pa.array(joined, pa.string()))
 
 
 def _code(character: str) -> int:

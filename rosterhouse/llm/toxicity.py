@@ -84,7 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("struct<score: double, toxic_words: array<string>>")
     def judged(texts: pa.Array) -> pa.Array:
-        return pa.array(map(judge(), texts.to_pylist()), _JUDGEMENT)
+        return judge()(texts)
 
     scored = pack(docs, text=whole_text()).select("row", F.inline(F.array(judged("text"))))
     return unpack(scored, score=F.col("score"), toxic_words=F.col("toxic_words"))
@@ -96,7 +96,7 @@ def restore_texts(docs: DataFrame, gram_counts: dict[int, int]) -> DataFrame:
 
     @F.arrow_udf("string")
     def restored(texts: pa.Array) -> pa.Array:
-        return pa.array(map(restorer(), texts.to_pylist()), pa.string())
+        return restorer()(texts)
 
     return docs.withColumn("restored", restored(whole_text()))
 
@@ -109,8 +109,11 @@ class _Judge:
             self._entries.add_word(f" {entry}", (len(entry), chance))
         self._entries.make_automaton()
 
-    def __call__(self, text: str) -> tuple[float, list[str]]:
-        restored = f" {self._restore(text)} "
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        restored = self._restore(texts).to_pylist()
+        return pa.array((self._score(f" {words} ") for words in restored), _JUDGEMENT)
+
+    def _score(self, restored: str) -> tuple[float, list[str]]:
         matches = self._entries.iter(restored) if len(self._entries) else ()
         # Matches come in the order of their ends, so a word's longest is its last.
         at_start = {end - length + 1: chance for end, (length, chance) in matches}
@@ -142,16 +145,20 @@ def _stem_chances(words: DataFrame, usual: float) -> DataFrame:
     votes = _by_stem(words).groupBy("entry").agg(
         F.expr("sum(if(suspect, least(toxic, 2), 0)) AS toxic"),
         F.expr("count_if(NOT suspect) AS clean"),
-        F.expr("(count_if(toxic = 1 AND clean = 0) + 0.3D) / (count_if(toxic + clean = 1) + 1) AS rare"),
+        F.expr("count_if(toxic + clean = 1) AS rare"),
+        F.expr("count_if(toxic = 1 AND clean = 0) AS rare_toxic"),
     )
     believed = votes.withColumn("belief", _posterior(_STEM_PRIOR, _STEM_PURITY, usual))
     return believed.where("belief > 0.2 AND toxic > clean").withColumns(
-        {"prior": F.expr("belief * toxic / (toxic + clean + 1)"), "chance": F.expr("belief * rare")}
+        {
+            "prior": F.expr("belief * toxic / (toxic + clean + 1)"),
+            "chance": F.expr("belief * (rare_toxic + 0.3D) / (rare + 1)"),
+        }
     )
 
 
 def _word_chances(words: DataFrame, stems: DataFrame, usual: float) -> DataFrame:
-    """The ``chance`` of each word that seems toxic, or that would be mistaken for it by its stem."""
+    """The ``chance`` of each word that seems toxic, or whose stem does."""
     of_stems = _by_stem(words).join(F.broadcast(stems.select("entry", "prior")), "entry")
     priors = (
         of_stems.unionByName(words.where("suspect"), allowMissingColumns=True)
@@ -168,7 +175,7 @@ def _word_chances(words: DataFrame, stems: DataFrame, usual: float) -> DataFrame
 
 
 def _posterior(prior: Column | float, purity: float, usual: float) -> Column:
-    """How likely the counts ``toxic`` and ``clean`` come from ``purity``, not the ``usual`` rate."""
+    """How likely ``toxic`` and ``clean`` come from the rate ``purity``, not the ``usual`` one."""
     purity, prior = max(purity, (1 + usual) / 2), F.lit(prior)
     log_odds = (
         F.log(prior / (1 - prior))

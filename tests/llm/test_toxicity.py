@@ -2,6 +2,7 @@
 
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from rosterhouse.llm import queries
@@ -37,13 +38,14 @@ def test_grams_are_counted_over_all_words(spark):
 
 
 def test_disguised_words_are_restored(model):
-    restore = Restorer(model.gram_counts)
-    assert {text: restore(text) for text in DISGUISES} == DISGUISES
+    restored = Restorer(model.gram_counts)(pa.array(DISGUISES)).to_pylist()
+    assert dict(zip(DISGUISES, restored)) == DISGUISES
 
 
 def test_the_language_model_decides_between_readings(spark):
     restore = Restorer(count_character_grams(documents(spark, [(1, "kill little cool " * 50)])))
-    assert restore("k111 1itt1e coooool littttle") == "kill little cool little"
+    disguised = pa.array(["k111 1itt1e", "coooool littttle"])
+    assert restore(disguised).to_pylist() == ["kill little", "cool little"]
 
 
 def test_one_disguised_word_counts_in_a_text_of_any_length(spark, model):
