@@ -4,6 +4,8 @@ Every load leaves two reports in the lake: ``rejected_responses``, the responses
 for use, with their bodies, and ``failed_crawls``, the crawls that stored nothing, with the reason.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,14 +81,17 @@ def load_wide_tables(entities: DataFrame, lake: Lake) -> None:
     dated = checkpoint(entities).withColumns(
         {"member_tag": F.col("tag"), "run_date": utc_date("snapshot_ts")}
     )
-    if not all(lake.wide(kind).exists() for kind in _OWN_COLUMNS):
-        create_wide_tables(dated, lake)
+    incoming = Snapshots(*(dated.where(F.col("kind") == kind) for kind in _OWN_COLUMNS))
+
+    def create_if_missing() -> None:
+        if not all(lake.wide(kind).exists() for kind in _OWN_COLUMNS):
+            create_wide_tables(dated, lake)
 
-    def flat(kind: str) -> DataFrame:
-        payloads = dated.where(F.col("kind") == kind)
+    def flat(payloads: DataFrame, kind: str) -> DataFrame:
         return flatten.payload_rows(payloads, lake.wide(kind).schema(), _OWN_COLUMNS[kind].names)
 
-    _keep_last_of_day(Snapshots(flat("clan"), flat("member")), lake, has_repeats=False)
+    days, _ = together(lake.spark, lambda: _LoadedDays(incoming, lake), create_if_missing)
+    days.write(days.incoming, flat)
 
 
 def flat_rows(nested: DataFrame) -> DataFrame:
@@ -96,23 +101,39 @@ def flat_rows(nested: DataFrame) -> DataFrame:
 
 def copy_to_wide_tables(nested: Snapshots, lake: Lake) -> None:
     """Load snapshots that are already typed into the flat tables."""
-    _keep_last_of_day(Snapshots(*map(flat_rows, nested)), lake, has_repeats=True)
+    dated = Snapshots(*(rows.withColumn("run_date", utc_date("snapshot_ts")) for rows in nested))
+    days = _LoadedDays(dated, lake)
+    days.write(snapshots.once(days.incoming), lambda rows, _: flatten.encode_columns(rows))
 
 
 def _set_aside(inspected: DataFrame, lake: Lake) -> None:
     lake.report("rejected_responses").replace(crawl.rejected(inspected))
 
 
-def _keep_last_of_day(incoming: Snapshots, lake: Lake, has_repeats: bool) -> None:
-    """Leave the flat tables with one snapshot per clan and date: the latest, stored or incoming."""
-    tables = [lake.wide(kind) for kind in _OWN_COLUMNS]
-    sources, dates = [incoming], []
-    if all(table.exists() for table in tables) and any(table.dates() for table in tables):
-        dates = snapshots.run_dates(incoming.clans)
-        sources = [
-            Snapshots(*(table.read_dates(dates) for table in tables)),
-            Snapshots(*(conform(rows, table.schema()) for rows, table in zip(incoming, tables))),
-        ]
-    newest = snapshots.newest(*sources, per=["run_date"], unique=len(sources) - has_repeats)
-    kept = dict(zip(tables, newest))
-    concurrently(lake.spark, lambda table: table.replace_dates(kept[table], dates), tables)
+class _LoadedDays:
+    """One snapshot per clan for each date of a flat load: the latest, stored or ``incoming``.
+
+    They are chosen by their times alone, so that only those that stay need be made flat.
+    """
+
+    def __init__(self, incoming: Snapshots, lake: Lake) -> None:
+        self._lake, self._dates, stored = lake, [], []
+        tables = [lake.wide(kind) for kind in _OWN_COLUMNS]
+        if all(table.exists() for table in tables) and any(table.dates() for table in tables):
+            self._dates = snapshots.run_dates(incoming.clans)
+            stored.append(Snapshots(*(table.read_dates(self._dates) for table in tables)))
+        kept = snapshots.newest_by_source(*stored, incoming, per=["run_date"])
+        *self._stored, self.incoming = kept
+
+    def write(self, incoming: Snapshots, flat: Callable[[DataFrame, str], DataFrame]) -> None:
+        """Rewrite the dates. ``flat`` makes table rows of the incoming ones of a kind."""
+        parts = dict(zip(_OWN_COLUMNS, zip(incoming, *self._stored)))
+
+        def write(kind: str) -> None:
+            table, (rows, *stored) = self._lake.wide(kind), parts[kind]
+            rows = flat(rows, kind)
+            if stored:
+                rows = conform(rows, table.schema()).unionByName(*stored)
+            table.replace_dates(rows, self._dates)
+
+        concurrently(self._lake.spark, write, parts)

@@ -53,6 +53,8 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     Fields are matched by name. Extra ones are dropped, and missing ones are null, as is a value
     that the wanted type cannot hold.
     """
+    if rows.schema.toNullable() == schema.toNullable():
+        return rows
     found = {field.name: field.dataType for field in rows.schema}
     return rows.select(
         *(
@@ -78,6 +80,6 @@ def _convert(value: Column, found: T.DataType | None, wanted: T.DataType) -> Col
             return F.transform(
                 value, lambda entry: _convert(entry, found.elementType, wanted.elementType)
             )
-        case T.AtomicType(), T.AtomicType():
+        case (T.AtomicType(), T.AtomicType()) | (T.MapType(), T.MapType()):
             return value.try_cast(wanted)
     return F.lit(None).cast(wanted)

@@ -70,25 +70,34 @@ def newest_rosters(snapshots: Snapshots, *columns: str) -> DataFrame:
     return checkpoint(newest_members(snapshots).select("clan_tag", "tag", *columns).distinct())
 
 
-def newest(*sources: Snapshots, per: Sequence[str] = (), unique: int = 0) -> Snapshots:
+def newest(*sources: Snapshots, unique: int = 0) -> Snapshots:
     """Each clan's newest snapshot in any of ``sources``, without repeated rows.
 
+    The first ``unique`` sources are known to have no repeats, and pass without a shuffle.
+    """
+    kept = newest_by_source(*sources)
+    kept[unique:] = map(once, kept[unique:])
+    return Snapshots(*map(union_all, zip(*kept)))
+
+
+def newest_by_source(*sources: Snapshots, per: Sequence[str] = ()) -> list[Snapshots]:
+    """The rows of each source that belong to their clan's newest snapshot in any of them.
+
     Where several sources have that snapshot, the last one's replaces the others' entirely.
     ``per`` names further columns, such as a date, for each value of which one snapshot is kept.
-    The first ``unique`` sources are known to have no repeats, and pass without a shuffle.
     """
     numbered = [
         Snapshots(*(rows.withColumn("_source", F.lit(number)) for rows in source))
         for number, source in enumerate(sources)
     ]
-    clans, order = union_all(source.clans for source in numbered), ["snapshot_ts", "_source"]
-    chosen = broadcast_if_small(keep_last(clans, ["clan_tag", *per], order, keep=order).drop(*per))
-    kept = [
-        Snapshots(*(rows.join(chosen, chosen.columns, "left_semi") for rows in source))
-        for source in numbered
-    ]
-    kept[unique:] = map(once, kept[unique:])
-    return Snapshots(*(union_all(parts).drop("_source") for parts in zip(*kept)))
+    order = ["snapshot_ts", "_source"]
+    clans = union_all(source.clans.select("clan_tag", *per, *order) for source in numbered)
+    chosen = broadcast_if_small(keep_last(clans, ["clan_tag", *per], order).drop(*per))
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return rows.join(chosen, chosen.columns, "left_semi").drop("_source")
+
+    return [Snapshots(*map(kept, source)) for source in numbered]
 
 
 def freshness(clans: DataFrame) -> DataFrame:
