@@ -11,25 +11,32 @@ A text's encoding is the output of the shortest path through text ∘ N ∘ L 
   exactly if merging gives each pair of neighbours in it (Berglund, Martens and van der Merwe,
   "Constructing a BPE Tokenization DFA", 2024). So such a pair costs 0, and any other infinity.
 
-The composition is lazy: only the states that the search reaches are built.
+The composition is lazy, and made for all distinct words of a batch at once, as arrays of arcs.
 """
 
 import math
 import re
 import struct
-from collections.abc import Iterable
-from functools import lru_cache
-from heapq import heappop, heappush
+from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache, partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from rosterhouse.llm.piece_model import Kind, PieceModel
+from rosterhouse.llm.tasks import run_bounds
 
+# Pieces spell a space like this. Here both are plain spaces.
 SPACE = "▁"
 
-_CACHED_WORDS = 1 << 18
-_CACHED_PAIRS = 1 << 17
+_CACHE_ENTRIES = 1 << 17
+_TABLE_BITS = 20
+_WORDS_AT_ONCE = 8192
 _FALLBACK_PENALTY = 10.0
-# The key under which a state of the trie holds the piece that it accepts.
-_FINAL = ""
+_NO_CHARACTER = 0x110000
+# The greatest code points that take one, two and three bytes.
+_UTF8_LIMITS = (0x7F, 0x7FF, 0xFFFF)
 
 
 class Normaliser:
@@ -40,7 +47,7 @@ class Normaliser:
         size = int.from_bytes(model.character_map[:4], "little")
         self._units = struct.unpack(f"<{size // 4}I", model.character_map[4 : 4 + size])
         self._outputs = model.character_map[4 + size :]
-        self._rewrite = lru_cache(_CACHED_WORDS)(self._rewrite_word)
+        self._rewrite = lru_cache(_CACHE_ENTRIES)(self._rewrite_word)
 
     def __call__(self, text: str) -> str:
         if not text:
@@ -49,10 +56,11 @@ class Normaliser:
             parts = self._reserved.split(text) if self._reserved else [text]
             parts[::2] = (" ".join(map(self._rewrite, part.split(" "))) for part in parts[::2])
             text = "".join(parts)
-        prefix = SPACE * self._model.adds_prefix_space
+        prefix = " " * self._model.adds_prefix_space
         if self._model.squeezes_spaces:
-            return (prefix + SPACE.join(filter(None, text.split(" ")))).rstrip(SPACE)
-        return prefix + text.replace(" ", SPACE)
+            text = " ".join(filter(None, text.split(" ")))
+            return (prefix + text.replace(SPACE, " ")).rstrip(" ")
+        return prefix + text.replace(SPACE, " ")
 
     def _rewrite_word(self, word: str) -> str:
         data, written, at = word.encode(), [], 0
@@ -78,18 +86,21 @@ class Normaliser:
 
 
 class MergeGrammar:
-    """The acceptor G of a BPE model, whose state is the last piece."""
+    """The acceptor G of a BPE model, whose state is the label of the last piece, or 0 for none."""
 
-    def __init__(self, scores: dict[str, float]) -> None:
-        self._scores = scores
-        self._merges = lru_cache(_CACHED_PAIRS)(self._trace_merges)
+    def __init__(self, labels: Sequence[str], scores: dict[str, float]) -> None:
+        self._labels, self._scores = labels, scores
+        self._merges = lru_cache(_CACHE_ENTRIES)(partial(_trace_merges, scores))
 
-    def weight(self, previous: str | None, piece: str) -> float:
+    def weight(self, state: int, label: int) -> float:
         """0 if merging the characters of both pieces ends in just these two, else infinity."""
+        previous, piece = self._labels[state], self._labels[label]
+        if not piece:
+            return 0.0
         right = self._merges(piece)
         if right[-1][0] != piece:
             return math.inf
-        if previous is None:
+        if not previous:
             return 0.0
         left, i, j = self._merges(previous), 0, 0
         while True:
@@ -102,104 +113,184 @@ class MergeGrammar:
                 return 0.0
             i, j = (i + 1, j) if left_score >= right_score else (i, j + 1)
 
-    def _trace_merges(self, piece: str) -> list[tuple[str, str, float]]:
-        """While ``piece`` forms: its first and last symbol, and the score of its next merge."""
-        symbols, trace = list(piece), []
-        while True:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
-            best = max(scores, default=-math.inf)
-            trace.append((symbols[0], symbols[-1], best))
-            if best == -math.inf:
-                return trace
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
+class Lattice:
+    """L ∘ G. An arc's label numbers a piece, or else a character that only falls back.
 
-class Transducer:
-    """N ∘ L ∘ G. Ids are written as little-endian 32-bit integers, ready for an Arrow buffer."""
+    Label 0 stands for all the characters that occur in no piece.
+    """
 
     def __init__(self, model: PieceModel) -> None:
-        ids: dict[int, dict[str, bytes]] = {kind: {} for kind in Kind}
-        for number, piece in enumerate(model.pieces):
-            ids[piece.kind][piece.text] = number.to_bytes(4, "little")
-        self._ids, self._reserved_ids = ids[Kind.NORMAL], ids[Kind.USER_DEFINED]
-        self._byte_ids = {int(name[1:-1], 16): output for name, output in ids[Kind.BYTE].items()}
-        (self._unknown_id,) = ids[Kind.UNKNOWN].values()
-        self._reserved = _longest_of(self._reserved_ids)
-        self._normalise = Normaliser(model, self._reserved)
-
-        scores = {piece.text: piece.score for piece in model.pieces if piece.kind == Kind.NORMAL}
-        self._pair_weight = None
-        self._fallback_weight = _FALLBACK_PENALTY - min(scores.values())
-        if model.merges_pairs:
-            self._pair_weight = lru_cache(_CACHED_PAIRS)(MergeGrammar(scores).weight)
-            self._fallback_weight = 0.0
-        self._lexicon: dict = {}
-        for piece, score in scores.items():
-            state = self._lexicon
+        ids = _ids(model, Kind.NORMAL)
+        self._byte_ids = np.array([n for _, n in sorted(_ids(model, Kind.BYTE).items())])
+        (self._unknown_id,) = _ids(model, Kind.UNKNOWN).values()
+        scores = {piece: model.pieces[number].score for piece, number in ids.items()}
+        labels = ["", *ids, *sorted(set("".join(ids)) - set(ids))]
+        self._outputs = np.array([ids.get(piece, -1) for piece in labels], np.int32)
+        self._lengths = np.array([len(piece) or 1 for piece in labels])
+
+        arcs: dict[tuple[int, int], int] = {}
+        self._accepted = np.zeros(self._lengths.sum(), np.int64)
+        for label, piece in enumerate(labels):
+            state = 0
             for character in piece:
-                state = state.setdefault(character, {})
-            state[_FINAL] = (piece, 0.0 if model.merges_pairs else -score)
-
-        # Where no piece spans the start of a word, every path passes through it. The shortest
-        # path is then made of each word's own, which are remembered.
-        spans_words = any(SPACE in piece.lstrip(SPACE) for piece in scores)
-        self._words = re.compile("(?s).+" if spans_words else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self._path = lru_cache(0 if spans_words else _CACHED_WORDS)(self._shortest_path)
-
-    def encode(self, text: str) -> bytes:
-        normal = self._normalise(text)
-        parts = self._reserved.split(normal) if self._reserved else [normal]
-        parts[::2] = map(self._encode_words, parts[::2])
-        parts[1::2] = map(self._reserved_ids.get, parts[1::2])
-        ids = b"".join(parts)
-        return ids if self._byte_ids else self._one_unknown_per_run(ids)
-
-    def _encode_words(self, normal: str) -> bytes:
-        words = self._words.findall(normal)
-        return b"".join([self._path(w) if len(w) < 64 else self._shortest_path(w) for w in words])
-
-    def _shortest_path(self, word: str) -> bytes:
-        """Dijkstra's search over the positions of ``word``; at equal cost, the furthest is next.
-
-        A position has one shortest path, so it also fixes the state of G. That acceptor only
-        ever adds 0 or infinity, so it is asked when an arc is taken rather than when it is found.
+                state = arcs.setdefault((state, ord(character)), len(arcs) + 1)
+            self._accepted[state] = label
+        self._next_states = _LazyTable(lambda *arc: arcs.get(arc, 0), np.int64)
+
+        fallback = min(scores.values()) - _FALLBACK_PENALTY
+        self._weights = _LazyTable(
+            MergeGrammar(labels, scores).weight
+            if model.merges_pairs
+            else lambda _, label: -scores.get(labels[label], fallback),
+            np.float64,
+        )
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids along the shortest path of each of the non-empty ``words``."""
+        points = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<u4")
+        bounds = np.append(0, pc.utf8_length(words).to_numpy().cumsum())
+        starts, labels = self._shortest_path(*self._arcs(points, bounds), len(points))
+        ids = self._outputs[labels]
+        strange, repeats = ids < 0, np.ones(len(ids), np.int64)
+        if len(self._byte_ids):
+            unspelt = points[starts[strange]]
+            repeats[strange] += np.searchsorted(_UTF8_LIMITS, unspelt)
+            spelt = unspelt.tobytes().decode("utf-32-le").encode()
+            fallback = self._byte_ids[np.frombuffer(spelt, np.uint8)]
+        else:
+            repeats[1:] = ~(strange[1:] & strange[:-1]) | np.isin(starts[1:], bounds)
+            fallback = self._unknown_id
+        ids, starts = ids.repeat(repeats), starts.repeat(repeats)
+        ids[ids < 0] = fallback
+        return pa.ListArray.from_arrays(starts.searchsorted(bounds), ids)
+
+    def _arcs(self, points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Compose with L, by walking the trie from every position: each arc's start and label."""
+        following = np.append(points, 0)
+        following[bounds] = _NO_CHARACTER
+        starts = np.arange(len(points))
+        states = self._next_states(np.zeros_like(starts), points)
+        found = [(starts, self._accepted[states])]
+        while len(alive := np.flatnonzero(states)):
+            starts = starts[alive]
+            states = self._next_states(states[alive], following[starts + len(found)])
+            labels = self._accepted[states]
+            final = np.flatnonzero(labels)
+            found.append((starts[final], labels[final]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _shortest_path(
+        self, starts: np.ndarray, labels: np.ndarray, length: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The start and label of the arcs on the shortest path, found in topological order.
+
+        Every path passes the positions that no arc spans, so the search begins anew at each of
+        them, and all these stretches advance together. A position has one shortest path, which
+        thus also fixes the state of G there.
         """
-        length, pair_weight = len(word), self._pair_weight
-        arrivals: dict[int, str | None] = {0: None}
-        frontier: list[tuple[float, int, int, str]] = []
-        cost, position = 0.0, 0
-        while position < length:
-            if word[position] not in self._ids:
-                weight = self._fallback_weight
-                heappush(frontier, (cost + weight, -position - 1, position, word[position]))
-            state, end = self._lexicon, position
-            while end < length and (state := state.get(word[end])):
-                end += 1
-                if _FINAL in state:
-                    piece, weight = state[_FINAL]
-                    heappush(frontier, (cost + weight, -end, position, piece))
-            while position in arrivals:
-                cost, end, start, piece = heappop(frontier)
-                if -end not in arrivals and not (pair_weight and pair_weight(arrivals[start], piece)):
-                    position = -end
-            arrivals[position] = piece
-
-        outputs = []
-        while position:
-            piece = arrivals[position]
-            outputs.append(self._ids.get(piece) or self._fallback(piece))
-            position -= len(piece)
-        return b"".join(reversed(outputs))
-
-    def _fallback(self, character: str) -> bytes:
-        if not self._byte_ids:
-            return self._unknown_id
-        return b"".join(self._byte_ids[byte] for byte in character.encode())
-
-    def _one_unknown_per_run(self, ids: bytes) -> bytes:
-        each = [ids[at : at + 4] for at in range(0, len(ids), 4)]
-        return b"".join(b for a, b in zip([b"", *each], each) if not a == b == self._unknown_id)
+        ends = starts + self._lengths[labels]
+        positions, reach = np.arange(length + 1), np.zeros(length + 1, np.int64)
+        reach[starts + 1] = ends
+        is_gate = np.maximum.accumulate(reach) == positions
+        depth = positions - np.maximum.accumulate(positions * is_gate)
+        depths = depth.astype(np.min_scalar_type(depth.max()))[starts]
+        order = np.argsort(depths, kind="stable")
+        sources, labels, ends = (positions * ~is_gate)[starts[order]], labels[order], ends[order]
+
+        distance, arrival = np.full(length + 1, math.inf), np.zeros(length + 1, np.int64)
+        distance[0] = 0.0
+        bounds = run_bounds(depths[order]).tolist()
+        for level in map(slice, bounds, bounds[1:]):
+            source, label, end = sources[level], labels[level], ends[level]
+            total = distance[source] + self._weights(arrival[source], label)
+            shorter = (total < distance[end]).nonzero()
+            distance[end[shorter]], arrival[end[shorter]] = total[shorter], label[shorter]
+
+        on_path, at = is_gate.copy(), np.flatnonzero(is_gate)[1:]
+        while len(at):
+            at = at - self._lengths[arrival[at]]
+            at = at[~is_gate[at]]
+            on_path[at] = True
+        visited = np.flatnonzero(on_path)
+        return visited[:-1], arrival[visited[1:]]
+
+
+class Transducer:
+    """N ∘ L ∘ G. Pieces that the model's maker reserved are found first, and stand alone."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._reserved_ids = _ids(model, Kind.USER_DEFINED)
+        self._reserved = _longest_of(self._reserved_ids)
+        self._normalise, self._lattice = Normaliser(model, self._reserved), Lattice(model)
+        self._spans_words = any(" " in piece.lstrip(" ") for piece in _ids(model, Kind.NORMAL))
+
+    def encode(self, texts: Sequence[str]) -> pa.Array:
+        """The list of ids of each text."""
+        normal = list(map(self._normalise, texts))
+        if not self._reserved:
+            return self._encode_plain(normal)
+        split = list(map(self._reserved.split, normal))
+        plain = iter(self._encode_plain([part for parts in split for part in parts[::2]]))
+        for parts in split:
+            parts[::2] = (next(plain).values for _ in parts[::2])
+            parts[1::2] = ([self._reserved_ids[piece]] for piece in parts[1::2])
+        return pa.array(map(np.concatenate, split), pa.list_(pa.int32()))
+
+    def _encode_plain(self, texts: Sequence[str]) -> pa.Array:
+        """Unless a piece spans the start of a word, a text's path is made of its words' own."""
+        encoded = [text.encode() for text in texts]
+        data, text_bounds = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        blank, begins = np.frombuffer(data, np.uint8) == ord(" "), np.zeros(len(data) + 1, bool)
+        begins[1:-1] = blank[1:] & ~blank[:-1] & (not self._spans_words)
+        begins[text_bounds] = True
+        bounds = np.flatnonzero(begins).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
+
+        coded = words.dictionary_encode()
+        some = range(0, len(coded.dictionary), _WORDS_AT_ONCE)
+        paths = [self._lattice.encode(coded.dictionary.slice(at, _WORDS_AT_ONCE)) for at in some]
+        by_word = pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(coded.indices)
+        offsets = by_word.offsets.take(bounds.searchsorted(text_bounds))
+        return pa.ListArray.from_arrays(offsets, by_word.values)
+
+
+class _LazyTable:
+    """A function of a state and a symbol, for arrays. Results stay in a table of fixed size."""
+
+    def __init__(self, function: Callable[[int, int], float], dtype: type) -> None:
+        self._function = function
+        self._keys, self._values = np.full(1 << _TABLE_BITS, -1), np.zeros(1 << _TABLE_BITS, dtype)
+
+    def __call__(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        keys = states << 32 | symbols
+        slots = keys * 0x1E3779B97F4A7C15 >> (64 - _TABLE_BITS) & (1 << _TABLE_BITS) - 1
+        values = self._values.take(slots)
+        if len(missing := (self._keys.take(slots) != keys).nonzero()[0]):
+            distinct, inverse = np.unique(keys[missing], return_inverse=True)
+            computed = [self._function(*divmod(key, 1 << 32)) for key in distinct.tolist()]
+            values[missing] = np.take(computed, inverse)
+            self._keys[slots[missing]] = keys[missing]
+            self._values[slots[missing]] = values[missing]
+        return values
+
+
+def _trace_merges(scores: dict[str, float], piece: str) -> list[tuple[str, str, float]]:
+    """While ``piece`` forms: its first and last symbol, and the score of its next merge."""
+    symbols, trace = list(piece), []
+    while True:
+        possible = [scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
+        best = max(possible, default=-math.inf)
+        trace.append((symbols[0], symbols[-1], best))
+        if best == -math.inf:
+            return trace
+        at = possible.index(best)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+
+
+def _ids(model: PieceModel, kind: Kind) -> dict[str, int]:
+    listed = enumerate(model.pieces)
+    return {piece.text.replace(SPACE, " "): n for n, piece in listed if piece.kind == kind}
 
 
 def _jump(unit: int) -> int:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterhouse.llm import tokenization, vector_search
-from rosterhouse.llm.columns import whole_text
 from rosterhouse.llm.exact_dedup import exact_duplicates
 from rosterhouse.llm.jaccard_join import similar_documents
 from rosterhouse.llm.license_scan import scan_licenses
@@ -60,8 +59,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which of ``URL_RULES``."""
     schema = StructType.fromDDL("host string, path string, verdict string")
-    judged = judge_urls(read_table(spark, data_dir, "pages"), literal_rows(spark, URL_RULES, schema))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    pages, rules = read_table(spark, data_dir, "pages"), literal_rows(spark, URL_RULES, schema)
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +107,10 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest inner products, among all rows, of each vector whose id is a multiple of 100."""
+    """For each vector whose id is a multiple of 100, its ten best inner products with any other."""
     vectors = vector_search.quantise(read_table(spark, data_dir, "embeddings"))
-    return vector_search.search(vector_search.build_index(vectors), vectors.where("vec_id % 100 = 0"))
+    index = vector_search.build_index(vectors)
+    return vector_search.search(index, vectors.where("vec_id % 100 = 0"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -132,10 +132,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def with_checked_pieces(docs: DataFrame) -> DataFrame:
     """Add the default model's ``piece_ids``, ``n_pieces``, and if they make the ``round_trip``."""
-    model = tokenization.read_model()
-    both = tokenization.decode(tokenization.encode(docs, model), model)
-    checks = {"n_pieces": F.size("piece_ids").cast("long"), "round_trip": both.decoded == whole_text()}
-    return both.withColumns(checks).drop("decoded")
+    encoded = tokenization.encode(docs, tokenization.read_model())
+    return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
 
 
 def _held_out() -> Column:

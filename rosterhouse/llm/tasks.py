@@ -8,13 +8,18 @@ from pyspark.sql import SparkSession
 
 from rosterhouse.session import prepare
 
-# Spark would otherwise hand over ten thousand documents at once, however long they are.
-_BATCH_BYTES = 4 * 1024 * 1024
+_MEBIBYTE = 1024 * 1024
 
 
-def prepare_tasks(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings to a session, and bound the batches that Python receives."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+def prepare_tasks(spark: SparkSession, bulky_results: bool = False) -> SparkSession:
+    """Apply the library's settings to a session, and bound the batches that Python receives.
+
+    Spark would otherwise hand over ten thousand documents at once, however long they are. Batches
+    with ``bulky_results`` are smaller still, so that each result fits the send buffer of its
+    socket: a worker that waits to write while its input overflows can stall for good.
+    """
+    limit = _MEBIBYTE if bulky_results else 4 * _MEBIBYTE
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
     return prepare(spark)
 
 

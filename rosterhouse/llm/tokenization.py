@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterhouse.llm.columns import whole_text
+from rosterhouse.llm.columns import pack, unpack, whole_text
 from rosterhouse.llm.piece_model import Kind, Piece, PieceModel, parse_model
 from rosterhouse.llm.piece_transducer import SPACE, Transducer
 from rosterhouse.llm.tasks import per_worker, prepare_tasks
@@ -27,22 +27,24 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
-    """Add ``piece_ids``, the encoding of each whole text, without start or end marks.
+    """Add the ``piece_ids`` of each whole text, and whether decoding them makes the ``round_trip``.
 
-    A null or empty text has no pieces, and the spelling of a control piece is ordinary text. Rows
-    are encoded one by one, so repeated ones stay repeated, and other columns pass through.
+    No start or end mark is added. A null or empty text has no pieces, and the spelling of a control
+    piece is ordinary text. Every input row gives one output row, and other columns pass through,
+    unless a new one has their name.
     """
-    spark = prepare_tasks(docs.sparkSession)
+    spark = prepare_tasks(docs.sparkSession, bulky_results=True)
     transducer = per_worker(spark, lambda content: Transducer(parse_model(content)), model)
+    decoder = per_worker(spark, lambda content: _Decoder(parse_model(content)), model)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<piece_ids: array<int>, round_trip: boolean>")
     def shortest_paths(texts: pa.Array) -> pa.Array:
-        encoded = list(map(transducer().encode, texts.to_pylist()))
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
+        ids = transducer().encode(texts.to_pylist())
+        checked = [ids, pc.equal(decoder()(ids), texts)]
+        return pa.StructArray.from_arrays(checked, ["piece_ids", "round_trip"])
 
-    # As the output of a generator, the ids are never computed again for each of their readers.
-    return docs.withColumn("piece_ids", F.explode(F.array(shortest_paths(whole_text()))))
+    encoded = pack(docs, text=whole_text()).select("row", F.inline(F.array(shortest_paths("text"))))
+    return unpack(encoded, piece_ids=F.col("piece_ids"), round_trip=F.col("round_trip"))
 
 
 def decode(rows: DataFrame, model: bytes) -> DataFrame:
@@ -52,7 +54,7 @@ def decode(rows: DataFrame, model: bytes) -> DataFrame:
     the word mark U+2581 comes back as a space. A null list is empty, a null or foreign id is the
     unknown piece, control pieces vanish, and a byte that is no part of a character becomes U+FFFD.
     """
-    spark = prepare_tasks(rows.sparkSession)
+    spark = prepare_tasks(rows.sparkSession, bulky_results=True)
     decoder = per_worker(spark, lambda content: _Decoder(parse_model(content)), model)
 
     @F.arrow_udf("string")

@@ -35,7 +35,8 @@ def field(number: int, value: int | float | bytes) -> bytes:
 def unigram_model() -> bytes:
     """A made-up vocabulary with Unicode normalisation, a reserved piece and no byte fallback."""
     scores = {"▁": 2, "a": 3, "b": 3, "e": 3, "t": 3, "h": 4, "aa": 4, "ab": 7, "▁the": 5, "he": 2}
-    pieces = [("<unk>", 0, Kind.UNKNOWN), ("<s>", 0, Kind.CONTROL), ("<mask>", 0, Kind.USER_DEFINED)]
+    pieces = [("<unk>", 0, Kind.UNKNOWN), ("<s>", 0, Kind.CONTROL)]
+    pieces.append(("<mask>", 0, Kind.USER_DEFINED))
     pieces += [(text, -cost, Kind.NORMAL) for text, cost in {**scores, "fi": 3, "é": 5}.items()]
     listed = (field(1, t.encode()) + field(2, float(s)) + field(3, kind) for t, s, kind in pieces)
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
@@ -54,23 +55,28 @@ def library():
     return sentencepiece.SentencePieceProcessor(model_proto=read_model())
 
 
-@settings(deadline=None, max_examples=2000)
-@given(TEXTS)
-def test_the_shortest_path_is_the_encoding_of_the_library(both, text):
+@settings(deadline=None, max_examples=500)
+@given(st.lists(TEXTS, min_size=1))
+def test_the_shortest_path_is_the_encoding_of_the_library(both, texts):
     transducer, library = both
-    assert memoryview(transducer.encode(text)).cast("i").tolist() == library.encode(text)
+    assert transducer.encode(texts).to_pylist() == library.encode(texts, num_threads=1)
 
 
 def test_odd_texts_make_the_round_trip(spark, library):
-    texts = [None, "", " ", "  two  spaces ", "<s>\x00😀\r\n", "a" * 20_001, " " * 100, "twice", "twice"]
-    texts.append(prose(random.Random(0), 30_000))
+    texts = [None, "", " ", "  two  spaces ", "<s>\x00😀\r\n", "a" * 20_001, " " * 100]
+    texts += ["twice", "twice", prose(random.Random(0), 30_000)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     result = decode(encode(docs, read_model()), read_model())
-    assert result.columns == [*docs.columns, "piece_ids", "decoded"]
+    assert result.columns == [*docs.columns, "piece_ids", "round_trip", "decoded"]
     expected = [(text, library.encode(text or ""), text or "") for text in texts]
     assert_same_rows(rows(result.select("text", "piece_ids", "decoded")), expected)
 
 
+def test_a_text_with_the_word_mark_is_reported_as_changed(spark):
+    encoded = encode(documents(spark, [(1, "a▁b"), (2, "a b"), (3, None)]), read_model())
+    assert rows(encoded.select("doc_id", "round_trip")) == [(1, False), (2, True), (3, True)]
+
+
 def test_any_ids_decode_as_in_the_library(spark, library):
     chance = random.Random(4)
     pool = [0, 1, 2, 35, 198, 172, 229, 153, 259, 272, 28705, 31999]
