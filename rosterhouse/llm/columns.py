@@ -1,7 +1,6 @@
 """Column expressions that the corpus operators share."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +30,6 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once even if lambdas inside ``body`` read it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, and the input's own in a struct ``row``, where no name clashes."""
     return rows.select(F.struct("*").alias("row"), *_named(working))

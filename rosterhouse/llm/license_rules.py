@@ -238,14 +238,13 @@ def _versioned_rules() -> Iterator[Rule]:
 
 
 def _commons_rules() -> Iterator[Rule]:
-    for code, conditions in _COMMONS.items():
-        words = code.replace("-", " ")
-        endings = {"": ""} | {f"-{v.removesuffix('.0')}": f" {_digits(v)}" for v in _COMMONS_VERSIONS}
-        for suffix, version in endings.items():
-            label = f"cc-{code}{suffix}"
-            yield Rule(label, Priority.IDENTIFIER, f"<creativecommons> org licenses {words}{version}")
-            yield Rule(label, Priority.STATEMENT, f"<cc> {words}{version}")
-            yield Rule(label, Priority.STATEMENT, f"(?:commons|cc) <attribution>{conditions}{version}")
+    endings = {f"-{each.removesuffix('.0')}": f" {_digits(each)}" for each in _COMMONS_VERSIONS}
+    for code, terms in _COMMONS.items():
+        for suffix, version in [("", ""), *endings.items()]:
+            label, words = f"cc-{code}{suffix}", code.replace("-", " ") + version
+            yield Rule(label, Priority.IDENTIFIER, f"<creativecommons> org licenses {words}")
+            yield Rule(label, Priority.STATEMENT, f"<cc> {words}")
+            yield Rule(label, Priority.STATEMENT, f"(?:commons|cc) <attribution>{terms}{version}")
 
 
 def _listed_rules(priority: Priority, signatures: dict[str, list[str]]) -> Iterator[Rule]:

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterhouse.llm.columns import ascii_lower, let, pack, unpack, whole_text
+from rosterhouse.functions.binding import let
+from rosterhouse.llm.columns import ascii_lower, pack, unpack, whole_text
 from rosterhouse.llm.license_rules import CONFIDENCE, RULES, Rule
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_RULE_FACTS = ("rule", "label", "priority", "confidence", "pinned")
 _RULE_TYPE = (
     "struct<rule: int, keyword: string, pattern: string, "
     "label: string, priority: int, confidence: double, pinned: boolean>"
@@ -87,11 +89,12 @@ def _detections(text: Column, rule: Column) -> Column:
 
     def detection(start: Column, match: Column) -> Column:
         end = start + F.size(F.split(match, " ")) - 1
-        facts = (rule[name].alias(name) for name in ("rule", "label", "priority", "confidence", "pinned"))
+        facts = (rule[name].alias(name) for name in _RULE_FACTS)
         return F.struct(start.alias("start"), end.alias("end"), *facts)
 
     def located(matches: Column) -> Column:
-        return F.zip_with(F.when(F.size(matches) > 0, starts).otherwise(F.array()), matches, detection)
+        found = F.zip_with(starts, matches, detection)
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, rule.pattern, 0), located)
 

@@ -8,15 +8,8 @@ a document is a compressed bitmap of the lines it keeps; no line's text is shuff
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterhouse.llm.columns import (
-    WHITESPACE,
-    ascii_lower,
-    document_key,
-    let,
-    pack,
-    unpack,
-    whole_text,
-)
+from rosterhouse.functions.binding import let
+from rosterhouse.llm.columns import WHITESPACE, ascii_lower, document_key, pack, unpack, whole_text
 from rosterhouse.runtime import materialize
 from rosterhouse.session import prepare
 
@@ -46,7 +39,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
     )
     hashed = lines.where("hash IS NOT NULL")
     hot = F.broadcast(materialize(_hot_hashes(hashed)))
-    lanes = hashed.join(hot, "hash", "semi").withColumn("lane", F.xxhash64("doc_id") % _LANES)
+    lane = F.pmod(F.xxhash64("doc_id", "mark"), F.lit(_LANES))
+    lanes = hashed.join(hot, "hash", "semi").withColumn("lane", lane)
     kept = (
         lines.where("hash IS NULL")
         .unionByName(_first_occurrences(hashed.join(hot, "hash", "anti"), "hash"))

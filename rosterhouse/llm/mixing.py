@@ -100,7 +100,8 @@ def plan_mix(
     )
     given = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     sources = materialize(join_null_safe(sizes, given, ["source"], "left").fillna(0, ["weight"]))
-    corpus_words, count = (n or 0 for n in sources.agg(F.sum("source_size"), F.sum("documents")).first())
+    totals = sources.agg(F.sum("source_size"), F.sum("documents")).first()
+    corpus_words, count = (total or 0 for total in totals)
     total_words = corpus_words if total_words is None else total_words
     sources = _with_targets(sources, total_words, max_epochs)
 
@@ -170,7 +171,7 @@ def _draw_blocks(ranges: DataFrame, seed: int) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, total_words: int, max_epochs: int) -> DataFrame:
-    """Raise the words per unit of weight until the sources, each up to its limit, give the total."""
+    """Raise the words per unit of weight until the sources, within limits, give the total."""
     limit, weight = F.col("source_size") * max_epochs, F.col("weight").cast("double")
     level = 0.0
     while True:

@@ -39,7 +39,9 @@ def judge_urls(
         path=F.regexp_extract(url, _HOST_AND_PATH, 2),
     )
     rules = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
-        ascii_lower(F.col("host")).alias("host"), F.ifnull("path", F.lit("")).alias("path"), "verdict"
+        ascii_lower(F.col("host")).alias("host"),
+        F.coalesce("path", F.lit("")).alias("path"),
+        "verdict",
     )
     listed = rules.select(_digest(F.col("host"), F.col("path")).alias("listed"), _precedence())
     # The rules of a short hash travel as one list, so that the join compares short hashes only.

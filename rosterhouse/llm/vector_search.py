@@ -106,8 +106,8 @@ def _search_blocks(batches: Batches, k: int, skip_own: bool) -> Batches:
             eligible = to_bitmap((ids != query_ids[:, None]) | (not skip_own))
             query, row = np.nonzero(top_rows(scores, eligible, k))
             beyond_least = (read(scores, query, row) - np.uint64(surplus % 2**64)).view(np.int64)
-            score = beyond_least + (weights @ least)[query]
-            yield pa.record_batch({"query_id": query_ids[query], "vec_id": ids[row], "score": score})
+            found = [query_ids[query], ids[row], beyond_least + (weights @ least)[query]]
+            yield pa.record_batch(found, ["query_id", "vec_id", "score"])
 
 
 def _subset_sums(components: Slices) -> Slices:
@@ -126,12 +126,15 @@ def _weighted_sums(sums: Slices, weights: np.ndarray) -> tuple[Slices, int]:
     which keeps all numbers unsigned and causes the surplus.
     """
     total, sign_digit = [], int(np.abs(weights).max()).bit_length()
+    grouped = weights.reshape(len(weights), -1, _GROUP)
     for place in range(sign_digit + 1):
-        subsets = (weights >> place & 1).reshape(len(weights), -1, _GROUP) @ (1 << np.arange(_GROUP))
+        subsets = (grouped >> place & 1) @ (1 << np.arange(_GROUP))
         selected: Slices = []
         for group, subset in enumerate(subsets.T):
             selected = add(selected, [digit[group, subset] for digit in sums])
-        total = add(total, [~digit for digit in selected] if place == sign_digit else selected, place)
+        if place == sign_digit:
+            selected = [~digit for digit in selected]
+        total = add(total, selected, place)
     return total, ((1 << len(selected)) - 1) << sign_digit
 
 

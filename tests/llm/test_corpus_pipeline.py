@@ -22,7 +22,8 @@ def write_corpus(folder, texts: dict, toxic: set) -> str:
         "source": pa.array(["web" if n % 3 else None for n in range(len(texts))], pa.string()),
         "n_chars": pa.array([len(text or "") for text in texts.values()], pa.int64()),
     }
-    labels = {"doc_id": columns["doc_id"], "toxic": pa.array([+(n in toxic) for n in texts], "int32")}
+    marks = pa.array([int(doc_id in toxic) for doc_id in texts], pa.int32())
+    labels = {"doc_id": columns["doc_id"], "toxic": marks}
     pq.write_table(pa.table(columns), folder / "documents.parquet")
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     return str(folder)
@@ -34,7 +35,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     # The insult is made up for the test.
     toxic = {n: f"{texts[n]} {'vexwump' if n else 'v3xwuuump'}" for n in range(30)}
     clean = {n: text for n, text in texts.items() if n not in toxic}
-    planted = {300: f"{texts[50]}\nits own line", 301: f"{texts[51]} more", 302: None, None: "no id"}
+    planted = {300: f"{texts[50]}\nits own line", 301: f"{texts[51]} more", 302: None, None: "x"}
     folder = write_corpus(tmp_path, texts | toxic | planted, set(toxic) - {0})
 
     docs, results = spark.read.parquet(f"{folder}/documents.parquet"), {}

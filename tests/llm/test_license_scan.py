@@ -8,6 +8,7 @@ from rosterhouse.llm.license_scan import scan_licenses
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import documents, plan_of, sample_rows, with_clashing_columns
 
+# These notices are made up for the test, and license nothing.
 NOTICES = {
     "Licensed under the Apache License, Version 2.0.": ["apache-2"],
     "// SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3"],
@@ -56,7 +57,8 @@ def test_priority_then_containment_then_order_decide(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    texts = [None, "", "?!", "cc by nc cc by nc", "écc by nc", "CC_BY\x00NC", "x cc by nc " * 30_000]
+    texts = [None, "", "?!", "cc by nc cc by nc", "écc by nc", "CC_BY\x00NC"]
+    texts.append("x cc by nc " * 30_000)
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (0, None), (None, "a")]))
     starts = "filter(detections, d -> d.pinned).start"
     assert rows(scan_licenses(docs).selectExpr("doc_id", "n_words", starts, "score")) == [
@@ -79,7 +81,8 @@ def test_the_query_finds_every_base_phrase_without_python_or_a_shuffle(spark, sm
         runs = ((at, " ".join(words[at : at + n])) for at in range(len(words)) for n in (3, 4))
         places = {at: phrases[run] for at, run in runs if run in phrases}
         bounds = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(words), len(places), *bounds, ",".join(sorted({*places.values()}))))
+        labels = ",".join(sorted(set(places.values())))
+        expected.append((doc_id, len(words), len(places), *bounds, labels))
 
     result = queries.license_findings(spark, small_dir)
     assert not re.search("Exchange|Python|Arrow|from_json", plan_of(result))

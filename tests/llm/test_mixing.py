@@ -72,8 +72,9 @@ def test_quotas_are_split_exactly_and_as_a_shuffle_would(spark):
     ranges = split_quotas(listed, 600, seed=3).collect()
     totals = Counter()
     for source, quota in quotas.items():
-        own = sorted((row.shard, row["first"], row["count"]) for row in ranges if row.source == source)
-        assert [n for _, first, count in own for n in range(first, first + count)] == [*range(quota)]
+        own = sorted((r.shard, r["first"], r["count"]) for r in ranges if r.source == source)
+        draws = [draw for _, first, count in own for draw in range(first, first + count)]
+        assert draws == [*range(quota)]
         totals.update({shard: count for shard, _, count in own})
     assert sorted(totals) == [*range(600)] and set(totals.values()) == {100, 101}
     spread = statistics.variance(row["count"] for row in ranges if row.source == "a")
@@ -81,8 +82,8 @@ def test_quotas_are_split_exactly_and_as_a_shuffle_would(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    odd = [(1, None, "a"), (2, " ", "b"), (3, "x y", "a"), (3, "x y", "a"), (None, "w " * 10**5, "c")]
-    docs = documents(spark, odd)
+    odd = [(1, None, "a"), (2, " ", "b"), (3, "x y", "a"), (3, "x y", "a")]
+    docs = documents(spark, [*odd, (None, "w " * 100_000, "c")])
     usage = plan_mix(docs, queries.cycling_weights(docs)).usage()
     assert rows(usage.select("doc_id", "size", "source_size", "target", "taken")) == [
         (None, 100_000, 100_000, 99_992, 100_000),

@@ -50,8 +50,9 @@ def test_suffixes_come_out_sorted_with_their_common_prefixes(text, depth, chance
 def test_repeats_are_removed_exactly(spark, window, bucket_segments):
     chance = random.Random(window)
     passage, halves = prose(chance, 90), prose(chance, 80).encode()[:300].decode(errors="ignore")
+    tails = [passage[chance.randrange(300) :] for _ in range(25)]
     texts = [
-        *(prose(chance, 20) + passage[chance.randrange(300) :] + prose(chance, 9) for _ in range(25)),
+        *(prose(chance, 20) + tail + prose(chance, 9) for tail in tails),
         *(halves, halves[:140], halves[140:]),
         *("z" * 200, "y" * 201, "xw" * 150, "é" * 199, "\x00\x01" * 120),
         prose(chance, 15_000) + passage,

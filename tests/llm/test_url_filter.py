@@ -1,4 +1,4 @@
-"""URL rules: parsing, precedence, and hash prefixes that collide."""
+"""URL rules: parsing, precedence, and hash prefixes that collide. All addresses are made up."""
 
 import random
 
@@ -7,10 +7,12 @@ from rosterhouse.llm.url_filter import judge_urls
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import CLASHING, assert_matches_sql, plan_of, with_clashing_columns
 
+RULE = "host string, path string, verdict string"
+
 
 def judged(spark, urls, rules=queries.URL_RULES, **options):
     pages = spark.createDataFrame([(url,) for url in urls], "url string")
-    listed = spark.createDataFrame(list(rules), "host string, path string, verdict string")
+    listed = spark.createDataFrame(list(rules), RULE)
     return judge_urls(pages, listed, **options)
 
 
@@ -75,7 +77,7 @@ def test_empty_tables_and_clashing_columns(spark):
     assert judged(spark, []).isEmpty()
     assert rows(judged(spark, ["x://a/"], [])) == [("x://a/", "a", "/", None, "allow")]
     pages = with_clashing_columns(spark.createDataFrame([("x://org/", 1)], "url string, Host int"))
-    rules = spark.createDataFrame(list(queries.URL_RULES), "host string, path string, verdict string")
+    rules = spark.createDataFrame(list(queries.URL_RULES), RULE)
     result = judge_urls(pages, with_clashing_columns(rules))
     assert rows(result) == [("x://org/", "org", *["mine"] * len(CLASHING), "/", "org/", "allow")]
 

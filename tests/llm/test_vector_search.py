@@ -31,8 +31,8 @@ def by_brute_force(embeddings, k):
 @given(st.lists(st.tuples(st.integers(0, 999), st.integers(0, 9)), min_size=1), st.integers(0, 12))
 def test_sliced_sums_and_their_top_rows(pairs, shift):
     first, second = np.array(pairs).T[:, None]
-    total, expected = add(to_slices(first), to_slices(second), shift), (first + (second << shift))[0]
-    every = np.arange(len(pairs))
+    total = add(to_slices(first), to_slices(second), shift)
+    every, expected = np.arange(len(pairs)), (first + (second << shift))[0]
     assert read(total, 0 * every, every).tolist() == expected.tolist()
     chosen = np.flatnonzero(top_rows(total, to_bitmap(first >= 0), 3)[0])
     assert chosen.tolist() == sorted(np.argsort(-expected, kind="stable")[:3])
@@ -44,8 +44,8 @@ def test_the_search_is_exact_with_ties_and_odd_rows(spark, values, k):
     usable = [(n, chance.choices(values, k=chance.choice([5, 5, 5, 2, 9]))) for n in range(-5, 150)]
     usable += [(200, []), (201, [1.0] * 5), (201, [1.0] * 5)]
     chance.shuffle(usable)
-    unusable = [(None, [1.0]), (300, None), (301, [None, 1.0]), (302, [math.nan]), (303, [-math.inf])]
-    every = vectors(spark, [*usable, *unusable, (304, [1e30])])
+    unusable = [(None, [1.0]), (300, None), (301, [None, 1.0]), (302, [math.nan])]
+    every = vectors(spark, [*usable, *unusable, (303, [-math.inf]), (304, [1e30])])
     result = search(build_index(every, block_rows=40), every, k)
     assert_same_rows(rows(result), by_brute_force(usable, k))
 
