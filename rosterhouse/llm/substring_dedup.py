@@ -20,9 +20,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterhouse.functions.binding import let
 from rosterhouse.llm.columns import document_key, whole_text
 from rosterhouse.llm.suffix_array import TERMINATOR, adjacent_common_prefixes, sort_suffixes
 from rosterhouse.llm.tasks import prepare_tasks, scramble, spread, whole_groups
@@ -48,7 +49,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_segments: int = 40
     documents. A null text is empty. Every row is a document of its own, whatever its id, so a
     repeated row repeats all its text. Other columns are ignored.
     """
-    prepare_tasks(docs.sparkSession)
+    prepare_tasks(docs.sparkSession, bulky_results=True)
     texts = docs.select(document_key().alias("doc"), whole_text().cast("binary").alias("bytes"))
     doc = f"doc {texts.schema['doc'].dataType.simpleString()}"
     segments = materialize(
@@ -105,17 +106,15 @@ def _cut_segments(batches: Batches, window: int) -> Batches:
         row = np.searchsorted(offsets, starts, "right") - 1
         ends = np.minimum(np.append(starts[1:], len(data)), (offsets + lengths - window + 1)[row])
         starts, ends, row = (values[starts < ends] for values in (starts, ends, row))
-        digests = [
-            xxhash.xxh3_64_intdigest(data[start : end + window - 1])
-            for start, end in zip(starts.tolist(), ends.tolist())
-        ]
+        pieces = map(data.__getitem__, map(slice, starts, ends + window - 1))
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64)
         yield pa.record_batch(
             {
                 "doc": batch["doc"].take(row),
                 "start": (starts - offsets[row]).astype(np.int32),
                 "end": (ends - offsets[row]).astype(np.int32),
                 "anchor": anchors[np.searchsorted(moves, starts, "right") - 1].view(np.int64),
-                "digest": np.array(digests, np.uint64).view(np.int64),
+                "digest": digests.view(np.int64),
             }
         )
 
@@ -157,13 +156,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    def piece(text: Column, segment: Column) -> Column:
+        own = text.substr(segment.start + 1, segment.end - segment.start + (window - 1))
+        return segment.withField("bytes", own).dropFields("end")
+
     wanted = F.collect_list(F.struct("anchor", "start", "end", "single")).alias("wanted")
-    pieces = F.expr(
-        "transform(wanted, segment -> struct(segment.anchor, segment.start, segment.single, "
-        f"substring(bytes, segment.start + 1, segment.end - segment.start + {window - 1})))"
-    )
     fetched = texts.join(segments.groupBy("doc").agg(wanted), "doc").dropDuplicates(["doc"])
-    return fetched.select("doc", F.inline(pieces).alias("anchor", "start", "single", "bytes"))
+    pieces = let(F.col("bytes"), lambda text: F.transform("wanted", lambda own: piece(text, own)))
+    return fetched.select("doc", F.inline(pieces))
 
 
 def _sorted_repeats(batches: Batches, window: int) -> Batches:
