@@ -176,6 +176,103 @@ _STATEMENTS = {
     ],
 }
 
+# Sentences from the body of a licence, by which its full text is known without its title.
+_WORDINGS = {
+    "apache-2": [
+        "you may not use this file except in <compliance> with the license",
+        "terms and conditions for use <reproduction> and distribution",
+        "how to apply the <apache> license to your work",
+    ],
+    "apache-1.1": ["includes software developed by the <apache> software foundation"],
+    "gpl": [
+        "this program is free software you can <redistribute> it and or modify it",
+        "does not permit <incorporating> your program into proprietary programs",
+    ],
+    "gpl-3": ["is a free <copyleft> license for software and other kinds of works the licenses"],
+    "agpl-3": [
+        "designed to ensure <cooperation> with the community in the case of network server",
+        "all users interacting with it <remotely> through a computer network",
+    ],
+    "lgpl": ["this library is free software you can <redistribute> it and or modify it"],
+    "gfdl": [
+        "with no <invariant> sections no front cover texts",
+        "to make a manual <textbook> or other (?:functional and useful|written) document free",
+    ],
+    "fsfap": ["are permitted in any medium without <royalty> provided the copyright notice"],
+    "fsful": ["gives <unlimited> permission to copy (?:and or distribute|distribute and modify)"],
+    "classpath-exception": ["give you permission to link this library with independent <modules>"],
+    "gcc-exception": ["<gcc> runtime library exception"],
+    "llvm-exception": ["<llvm> exceptions?"],
+    "font-exception": ["if you create a document which uses this font and <embed> this font"],
+    "mit": ["shall be included in all copies or <substantial> portions of the software"],
+    "x11": ["the name of the x <consortium> shall not be used in advertising"],
+    "hpnd": ["and this permission notice appear in supporting <documentation>"],
+    "postgresql": ["without fee and without a written agreement is <hereby> granted"],
+    "ncsa": ["to deal with the software without <restriction>"],
+    "bsd-3-clause-clear": ["no express or <implied> licenses to any party s patent rights"],
+    "openssl": ["includes software developed by the <openssl> project"],
+    "ssleay": ["includes <cryptographic> software written by"],
+    "php": ["this product includes <php> software freely available from"],
+    "psf": ["this license agreement is between the <python> software foundation"],
+    "unicode": ["obtaining a copy of (?:the )?<unicode> data files"],
+    "libpng": ["the <png> reference library is supplied as is"],
+    "ijg": ["based in part on the work of the independent <jpeg> group"],
+    "ftl": ["<freetype> project license"],
+    "blessing": ["in place of a legal notice here is a <blessing>"],
+    "artistic-1-or-gpl": ["under the same terms as <perl> itself"],
+    "ruby": ["under the same terms as <ruby>"],
+    "vim": ["vim is <charityware>"],
+    "mpl-1.1": ["the initial <developer> of the original code is"],
+    "mpl-2": ["this source code form is <subject> to the terms of the"],
+    "epl": ["any use reproduction or distribution of the program constitutes <recipient> s"],
+    "cddl": ["include this <cddl> header in each file"],
+    "eupl": ["as soon they will be approved by the european <commission>"],
+    "ms-pl": ["this license <governs> use of the accompanying software"],
+    "ofl": ["with reserved <font> names?", "neither the <font> software nor any of its individual"],
+    "lppl": ["this work has the <lppl> maintenance status"],
+    "sspl-1": ["offering the program as a service if you make the <functionality>"],
+    "busl-1.1": ["the <licensor> may make an additional use grant"],
+    "elastic-2": ["provide the software to third parties as a <hosted> or managed service"],
+    "commons-clause": ["the license does not <grant> to you the right to sell the software"],
+    "polyform-noncommercial": ["<polyform> noncommercial"],
+    "polyform-shield": ["<polyform> shield"],
+    "polyform-small-business": ["<polyform> small business"],
+    "blueoak-1": ["blue <oak> model license"],
+    "hippocratic": ["<hippocratic> licen[cs]e"],
+    "mulanpsl": ["<mulan> (?:psl|permissive software license)"],
+    "w3c": ["<w3c> software (?:and document )?notice and license"],
+    "ietf-trust": ["subject to bcp 78 and the <ietf> trust s legal provisions"],
+    "cdla-permissive": ["community data license agreement <permissive>", "<cdla> permissive"],
+    "cdla-sharing": ["community data license agreement <sharing>", "<cdla> sharing"],
+    "dbcl": ["<database> contents licen[cs]e"],
+    "etalab": ["licence <ouverte>"],
+    "dl-de": ["<datenlizenz> deutschland"],
+    "ogl-uk": ["contains public <sector> information licensed under the open government licence"],
+    "ogl-canada": ["open government licence <canada>"],
+    "open-publication": ["open <publication> licen[cs]e"],
+    "open-game": ["open <game> licen[cs]e"],
+    "free-art": ["free <art> licen[cs]e", "licence art <libre>"],
+    "creative-commons": ["creative <commons> corporation (?:creative commons )?is not a law firm"],
+    "cc0": ["affirmer hereby <overtly> fully permanently irrevocably and unconditionally waives"],
+    "public-domain": [
+        "the author <disclaims> copyright",
+        "not subject to <copyright> protection in the united states",
+        "free of known <restrictions> under copyright law",
+        "ist <gemeinfrei>",
+        "(?:est|placée?) dans le <domaine> public",
+        "(?:es de|está en el) <dominio> público",
+    ],
+    "proprietary": [
+        "is <licensed> not sold",
+        "end user licen[cs]e <agreement>",
+        "may not (?:[^ ]+ ){0,4}?reverse engineer <decompile>",
+        "may not be published broadcast <rewritten> or redistributed",
+        "<nachdruck> (?:[^ ]+ ){0,4}?(?:verboten|nur mit genehmigung)",
+        "<reproduction> (?:[^ ]+ ){0,6}?interdite",
+        "<prohibida> (?:su|la) reproducción",
+    ],
+}
+
 _NAMES = {
     "mit": ["<mit> licen[cs]ed?", "<expat> licen[cs]e", "mit <lizenz>", "<licencia> mit"],
     "isc": ["<isc> licen[cs]ed?"],
@@ -244,7 +341,8 @@ def _commons_rules() -> Iterator[Rule]:
             label, words = f"cc-{code}{suffix}", code.replace("-", " ") + version
             yield Rule(label, Priority.IDENTIFIER, f"<creativecommons> org licenses {words}")
             yield Rule(label, Priority.STATEMENT, f"<cc> {words}")
-            yield Rule(label, Priority.STATEMENT, f"(?:commons|cc) <attribution>{terms}{version}")
+            spelt_out = f"(?:creative commons|cc) <attribution>{terms}{version}"
+            yield Rule(label, Priority.STATEMENT, spelt_out)
 
 
 def _listed_rules(priority: Priority, signatures: dict[str, list[str]]) -> Iterator[Rule]:
@@ -262,6 +360,7 @@ RULES = (
     *(Rule(None, Priority.DENIAL, signature) for signature in _DENIALS),
     *_listed_rules(Priority.IDENTIFIER, _IDENTIFIERS),
     *_listed_rules(Priority.STATEMENT, _STATEMENTS),
+    *_listed_rules(Priority.STATEMENT, _WORDINGS),
     *_versioned_rules(),
     *_commons_rules(),
     *_listed_rules(Priority.NAME, _NAMES),

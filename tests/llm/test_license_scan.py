@@ -2,6 +2,9 @@
 
 import re
 
+from hypothesis import Phase, find, settings
+from hypothesis import strategies as st
+
 from rosterhouse.llm import queries
 from rosterhouse.llm.license_rules import RULES, Priority, Rule
 from rosterhouse.llm.license_scan import scan_licenses
@@ -43,6 +46,14 @@ def test_no_match_can_do_without_its_keyword():
         assert re.search(r"(^| | \)\?)$", before) and re.match(r"$| |\(\?: ", after), rule
 
 
+def test_every_rule_labels_a_text_made_from_its_own_pattern(spark):
+    first = settings(phases=[Phase.generate], database=None, derandomize=True)
+    texts = [find(st.from_regex(r.pattern, fullmatch=True), bool, settings=first) for r in RULES]
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    found = rows(scanned.select("doc_id", "text", "detections.label"))
+    assert [row for row in found if RULES[row[0]].label not in (row[2] or [None])] == []
+
+
 def test_priority_then_containment_then_order_decide(spark):
     rules = [
         Rule("first", Priority.NAME, "<a> b"),
