@@ -8,6 +8,7 @@ the threshold thus expect to share at least one child, while less similar ones s
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -34,7 +35,7 @@ class ChosenPath:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must be in (0, 1], and recall in (0, 1)")
 
-    @property
+    @cached_property
     def runs(self) -> int:
         """How many runs reach the recall, even for a pair that must last to the greatest depth."""
         extra, places = math.modf(1 / self.threshold)
@@ -47,7 +48,7 @@ class ChosenPath:
             runs += 1
         return runs
 
-    @property
+    @cached_property
     def least_agreement(self) -> int:
         """The tokens that candidates must share. It uses up the last 1% of the misses allowed."""
         missed, hit = 0.0, self.threshold
@@ -70,10 +71,15 @@ class ChosenPath:
         moved, place = self._sample(paths)
         return moved, _extend(paths[moved], place, sketches[members[moved], place])
 
+    def is_dense(self, sketches: np.ndarray) -> bool:
+        """Whether a bucket's sets are alike on average, so that splitting would only copy it."""
+        shuffled = np.random.default_rng(self.seed).permutation(sketches)
+        return bool(_agreement(shuffled, np.roll(shuffled, 1, 0)).mean() >= self.least_agreement)
+
     def link(
         self, paths: np.ndarray, depths: np.ndarray, members: np.ndarray, sketches: np.ndarray
     ) -> np.ndarray:
-        """Finish the recursion of whole buckets. Gives each sketch the least one it is linked to."""
+        """Finish the recursion of whole buckets. Gives each sketch its least linked one."""
         needed, links = self.least_agreement, [np.empty((2, 0), int)]
         while len(paths):
             order = np.argsort(paths, kind="stable")
@@ -88,11 +94,10 @@ class ChosenPath:
             for some in np.array_split(pairs, pairs.shape[1] // _PAIRS_AT_ONCE + 1, axis=1):
                 links.append(some[:, _agreement(*sketches[some]) >= needed])
 
-            # Splitting a bucket whose sets are alike on average would only make copies of it.
             for large in np.flatnonzero(sizes > self.small_bucket):
                 start, end = bounds[large : large + 2]
                 own = sketches[members[start:end]]
-                if depths[start] >= self.max_depth or _agreement(own[1:], own[:-1]).mean() >= needed:
+                if depths[start] >= self.max_depth or self.is_dense(own):
                     links.append(members[start + _flood(own, needed)])
                     unfinished[start:end] = False
 
@@ -130,7 +135,7 @@ def _agreement(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _flood(sketches: np.ndarray, needed: int) -> np.ndarray:
-    """Brute force that skips pairs which are already connected. Returns links that span the rest."""
+    """Links that span all agreeing pairs, by brute force that skips connected ones."""
     waiting, origin = np.arange(len(sketches)), np.arange(len(sketches))
     while len(waiting):
         reached, waiting = [waiting[0]], waiting[1:]

@@ -5,8 +5,8 @@
    that are too large for a task; tasks finish the others and compare sketches in the small ones.
 3. Candidates are not listed as pairs, which a large group of near copies would make quadratic.
    Tasks emit links that span them, and the connected candidates form *clusters*.
-4. Only the texts of clustered nodes are fetched. A cluster is cut into tiles of bounded size, and
-   exact similarities there decide every link. A tile returns a row for each node, never a pair.
+4. Only the texts of clustered nodes are fetched, and their exact similarities decide every link
+   (see ``cluster_links``).
 """
 
 from collections.abc import Iterator
@@ -18,10 +18,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterhouse.llm.chosen_path import ChosenPath, least_linked
+from rosterhouse.llm.chosen_path import ChosenPath
+from rosterhouse.llm.cluster_links import exact_links
 from rosterhouse.llm.columns import document_key, pack, repeat_rows, unpack, whole_text
-from rosterhouse.llm.shingles import TOKENS, min_hashes, shingle_sets, similarities
-from rosterhouse.llm.tasks import prepare_tasks, run_bounds, whole_groups
+from rosterhouse.llm.shingles import TOKENS, min_hashes, shingle_sets
+from rosterhouse.llm.tasks import prepare_tasks, whole_groups
 from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.graph import connected_components
 from rosterhouse.operators.joins import join_summary
@@ -30,8 +31,8 @@ from rosterhouse.runtime import materialize
 Batches = Iterator[pa.RecordBatch]
 
 _ROWS_AT_ONCE = 8192
-# A document counts for at least this many shingles, which bounds the rows of a tile as well.
-_LEAST_LOAD = 512
+# About this many sketches tell whether a bucket that is too large for a task is dense.
+_DENSITY_SAMPLE = 256
 
 
 def similar_documents(
@@ -68,12 +69,9 @@ def similar_documents(
         .withColumn("node", F.monotonically_increasing_id())
     )
     clusters = _components(_candidates(nodes, search, task_bucket))
-    confirmed = materialize(
-        _tiles(clusters.join(nodes, "node"), texts, tile_shingles).mapInArrow(
-            partial(_confirm, words=words, threshold=search.threshold),
-            "src long, dst long, links long",
-        )
-    )
+    clustered = clusters.join(nodes.select("node", "first.doc", "copies", "size"), "node")
+    members = materialize(texts.join(clustered, "doc").dropDuplicates(["doc"]).drop("doc"))
+    confirmed = exact_links(members, words, search.threshold, tile_shingles)
     links = confirmed.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     classed = materialize(
         nodes.join(connected_components(confirmed), "node", "left")
@@ -111,16 +109,19 @@ def _candidates(nodes: DataFrame, search: ChosenPath, task_bucket: int) -> DataF
     """Links (``src``, ``dst``) that connect the nodes of every candidate pair."""
     sketches = nodes.select("node", "sketch")
     frontier = nodes.select("node", F.explode("roots").alias("path"))
-    manageable = []
+    manageable, spanned = [], []
     for depth in range(1, search.max_depth + 1):
         sizes = frontier.groupBy("path").count().where("count > 1")
         buckets = materialize(join_summary(frontier, sizes, ["path"], "inner"))
         fits = F.col("count") <= task_bucket
         manageable.append(buckets.where(fits).select("node", "path", F.lit(depth).alias("depth")))
-        oversized = buckets.where(~fits)
-        if oversized.isEmpty():
+        if buckets.where(~fits).isEmpty():
             break
-        frontier = oversized.join(sketches, "node").mapInArrow(
+        oversized = materialize(_with_hubs(buckets.where(~fits).join(sketches, "node"), search))
+        # A bucket that splitting will not bring down to size becomes one cluster.
+        final = F.col("dense") | F.lit(depth == search.max_depth)
+        spanned.append(oversized.where(final).selectExpr("node AS src", "hub AS dst"))
+        frontier = oversized.where(~final).mapInArrow(
             partial(_split, search=search), "node long, path long"
         )
     linked = (
@@ -130,11 +131,20 @@ def _candidates(nodes: DataFrame, search: ChosenPath, task_bucket: int) -> DataF
         .sortWithinPartitions("path", "sketch")
         .mapInArrow(partial(_link, search=search), "src long, dst long")
     )
-    if depth < search.max_depth:
-        return linked
-    # What no number of splits has brought down to size goes to the tiles as one cluster.
-    hubs = oversized.groupBy("path").agg(F.min("node").alias("hub"))
-    return linked.union(join_summary(oversized, hubs, ["path"], "inner").select("node", "hub"))
+    return union_all([linked, *spanned])
+
+
+def _with_hubs(buckets: DataFrame, search: ChosenPath) -> DataFrame:
+    """Add one node of each bucket as its ``hub``, and whether the bucket is ``dense``."""
+
+    def judge(sample: pa.Table) -> pa.Table:
+        dense = search.is_dense(_sketches(sample.sort_by("sketch")["sketch"]))
+        return pa.table({"path": sample["path"][:1], "dense": [dense]})
+
+    sample = buckets.where(F.pmod(F.xxhash64("node"), "count") < _DENSITY_SAMPLE)
+    verdicts = sample.groupBy("path").applyInArrow(judge, "path long, dense boolean")
+    hubs = buckets.groupBy("path").agg(F.min("node").alias("hub")).join(verdicts, "path", "left")
+    return join_summary(buckets, hubs.fillna({"dense": False}), ["path"], "inner")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -143,23 +153,6 @@ def _components(links: DataFrame) -> DataFrame:
     return others.union(others.select("component", "component").distinct()).toDF("node", "cluster")
 
 
-def _tiles(members: DataFrame, texts: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal each cluster into blocks, and send every text to each tile of two blocks it is in."""
-    members = materialize(members.select("cluster", "node", "first.doc", "copies", "size"))
-    load = F.sum(F.greatest("size", F.lit(_LEAST_LOAD)))
-    blocks = members.groupBy("cluster").agg(F.ceil(load / tile_shingles).alias("blocks"))
-    return (
-        texts.join(join_summary(members, blocks, ["cluster"], "inner"), "doc")
-        .dropDuplicates(["doc"])
-        .withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumn("tile", F.expr("least(block, other) * blocks + greatest(block, other)"))
-        .selectExpr("cluster", "tile", "int(sign(block - other)) AS side", "node", "copies", "text")
-        .repartition("cluster", "tile")
-        .sortWithinPartitions("cluster", "tile", "side", "node")
-    )
-
-
 def _sketch(batches: Batches, words: int, search: ChosenPath) -> Batches:
     for batch in batches:
         sets = shingle_sets(batch["text"], words)
@@ -190,27 +183,5 @@ def _link(batches: Batches, search: ChosenPath) -> Batches:
         yield pa.record_batch({"src": nodes, "dst": least}).filter(nodes != least)
 
 
-def _confirm(batches: Batches, words: int, threshold: float) -> Batches:
-    """Per tile and node: how many rows it is linked to there, and one node that stands for them.
-
-    The two blocks of a tile have the sides -1 and 1; a block that meets itself has side 0.
-    """
-    for batch in whole_groups(batches, ["cluster", "tile"], _ROWS_AT_ONCE):
-        sets = shingle_sets(batch["text"], words)
-        sides, nodes, copies = (batch[name].to_numpy() for name in ("side", "node", "copies"))
-        links, least = np.zeros(len(batch), np.int64), np.arange(len(batch))
-        bounds = run_bounds(batch["cluster"].to_numpy(), batch["tile"].to_numpy())
-        for tile in map(slice, bounds, bounds[1:]):
-            left = slice(0, sides[tile].searchsorted(1))
-            right = slice(sides[tile].searchsorted(0), None)
-            first, second = np.nonzero(similarities(sets[tile], left, right) >= threshold)
-            second += right.start
-            first, second = first[first < second], second[first < second]
-            np.add.at(links[tile], first, copies[tile][second])
-            np.add.at(links[tile], second, copies[tile][first])
-            least[tile] = tile.start + least_linked(tile.stop - tile.start, first, second)
-        yield pa.record_batch({"src": nodes, "dst": nodes[least], "links": links}).filter(links > 0)
-
-
 def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, TOKENS)

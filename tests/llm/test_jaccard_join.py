@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rosterhouse.llm import queries
+from rosterhouse.llm import cluster_links, queries
 from rosterhouse.llm.chosen_path import ChosenPath
 from rosterhouse.llm.jaccard_join import drop_similar, similar_documents
 from rosterhouse.llm.shingles import TOKENS, min_hashes, shingle_sets
@@ -25,7 +25,8 @@ def by_brute_force(docs):
                 links[i], links[j] = links[i] + 1, links[j] + 1
                 low, high = sorted([leader[i], leader[j]])
                 leader = [low if each == high else each for each in leader]
-    return [(docs[i][0], docs[n][0], leader.count(n), links[i], n == i) for i, n in enumerate(leader)]
+    ids = [doc_id for doc_id, _ in docs]
+    return [(ids[i], ids[n], leader.count(n), links[i], n == i) for i, n in enumerate(leader)]
 
 
 @pytest.fixture(scope="module")
@@ -51,16 +52,28 @@ def corpus():
     return [*enumerate(texts), (3, texts[3]), (3, "another text"), (None, base), (None, "no id")]
 
 
-@pytest.mark.parametrize(
-    "options",
-    [{}, {"search": ChosenPath(small_bucket=4, max_depth=3), "task_bucket": 60, "tile_shingles": 9000}],
-    ids=["in tasks", "split by Spark"],
-)
+CRAMPED = dict(search=ChosenPath(small_bucket=4, max_depth=3), task_bucket=60, tile_shingles=9000)
+
+
+@pytest.mark.parametrize("options", [{}, CRAMPED], ids=["in tasks", "split by Spark"])
 def test_classes_and_links_are_those_of_brute_force(spark, corpus, options):
     result = similar_documents(with_clashing_columns(documents(spark, corpus)), **options)
     assert_same_rows(rows(result.drop("doc")), by_brute_force(corpus))
 
 
+def test_a_large_group_of_close_copies_is_counted_and_not_compared(spark, monkeypatch):
+    base, tiled, tiles = prose(random.Random(9), 100), [], cluster_links._tiles
+    docs = documents(spark, [(number, f"{base} {number}") for number in range(6000)])
+
+    def recording(members):
+        tiled.append(tiles(members))
+        return tiled[-1]
+
+    monkeypatch.setattr(cluster_links, "_tiles", recording)
+    result = similar_documents(docs, task_bucket=1000).select("class_id", "class_size", "n_links")
+    assert rows(result) == [(0, 6000, 5999)] * 6000 and tiled[0].isEmpty()
+
+
 def test_pairs_on_the_threshold_last_to_the_greatest_depth_as_often_as_promised():
     chance, search = random.Random(6), ChosenPath(recall=0.9)
     wholes = [prose(chance, 204).split() for _ in range(1500)]
