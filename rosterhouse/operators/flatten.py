@@ -20,6 +20,8 @@ MISFITS = "_misfits"
 
 _ENCODED_TYPE = "json_type"
 _SCALAR_TYPES = {"BOOLEAN": T.BooleanType(), "INTEGER": T.LongType(), "FLOAT": T.DoubleType()}
+# The kind of JSON value that a column of each type holds as it is.
+_KINDS = {"boolean": "boolean", "bigint": "integer", "double": "float", "string": "string"}
 
 
 def encode_columns(rows: DataFrame) -> DataFrame:
@@ -122,19 +124,15 @@ def payload_value(table: DataFrame, name: str) -> Column:
 
 
 def _misfits(fields: Sequence[T.StructField]) -> Column:
+    plain = (field for field in fields if _ENCODED_TYPE not in field.metadata)
+    kinds = {field.name: _KINDS.get(field.dataType.simpleString()) for field in plain}
+    expected = F.from_json(F.lit(json.dumps(kinds)), "map<string,string>")
+
     def is_misfit(entry: Column, index: Column) -> Column:
         name, value = entry["_filled"], entry["_values"]
-
-        def has_type(data_type: T.DataType) -> Column:
-            plain = (field for field in fields if _ENCODED_TYPE not in field.metadata)
-            return name.isin([field.name for field in plain if field.dataType == data_type])
-
-        unfit = (
-            F.when(has_type(T.LongType()), json_values.as_integer(value, "bigint").isNull())
-            .when(has_type(T.StringType()), json_values.as_string(value).isNull())
-            .when(has_type(T.BooleanType()), json_values.as_boolean(value).isNull())
-            .when(has_type(T.DoubleType()), json_values.kind(value) != "float")
-        )
+        kind = expected[name]
+        unfit = F.when(kind == "integer", json_values.as_integer(value, "bigint").isNull())
+        unfit = unfit.otherwise(kind != json_values.kind(value))
         return unfit & (F.array_position("_filled", name) == index + 1)
 
     found = F.map_from_entries(F.filter(F.arrays_zip("_filled", "_values"), is_misfit))

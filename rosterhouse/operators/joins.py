@@ -16,11 +16,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Left to itself, Spark learns the size of an aggregate only after it has begun to shuffle the
     other side, which may be the whole raw history. A session with broadcasts turned off gets none.
+    Rows that Spark's own estimate already puts below its threshold need neither step.
     """
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(estimate) <= min(threshold, MAX_BROADCAST_BYTES):
+        return F.broadcast(rows)
     stored = checkpoint(rows)
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     size = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
-    if allowed and stored.selectExpr(size).first()[0] <= MAX_BROADCAST_BYTES:
+    if threshold >= 0 and stored.selectExpr(size).first()[0] <= MAX_BROADCAST_BYTES:
         return F.broadcast(stored)
     return stored.hint("merge")
 
