@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share."""
+"""What the corpus operators share: keys, and passing rows of any shape through."""
 
 import string
 
@@ -42,6 +42,12 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     return packed.select(*_named(own | results))
 
 
+def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each ``document_key`` in the column ``doc`` of ``chosen``."""
+    packed = pack(docs, doc=document_key())
+    return unpack(packed.join(chosen.select("doc"), "doc").dropDuplicates(["doc"]))
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, numbered from 1 in ``copy``."""
     return explode_range(rows, F.lit(1), F.col(times), "copy").drop(times)

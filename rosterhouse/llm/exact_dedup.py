@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterhouse.llm.columns import WHITESPACE, repeat_rows, whole_text
+from rosterhouse.llm.columns import WHITESPACE, document_key, one_row_each, repeat_rows, whole_text
 from rosterhouse.runtime import materialize
 from rosterhouse.session import prepare
 
@@ -26,16 +26,19 @@ def sha256(content: Column) -> Column:
 def exact_duplicates(
     docs: DataFrame, salts: int = 256, digest: Callable[[Column], Column] = sha256
 ) -> DataFrame:
-    """Per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the text's ``digest``.
+    """Per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``doc``.
 
     Texts are equal if they are identical without ASCII white space, so null, empty and blank ones
     form one group. The row with the most code points stays, then the one with the smallest id; a
     null id comes last. Repeated rows all count, and exactly one row of each group is ``kept``.
-    Texts of any length are compared whole. Other columns are ignored.
+    Texts of any length are compared whole. ``doc`` is the ``document_key``. Other columns are
+    ignored.
     """
     prepare(docs.sparkSession)
     standing = F.struct(
-        (-F.length(whole_text())).alias("shortness"), F.isnull("doc_id").alias("unnamed"), "doc_id"
+        (-F.length(whole_text())).alias("shortness"),
+        F.isnull("doc_id").alias("unnamed"),
+        document_key().alias("doc"),
     )
     rows = docs.select(
         standing.alias("standing"),
@@ -50,15 +53,21 @@ def exact_duplicates(
     else:
         belongs &= F.expr("disputed_content IS NULL OR disputed_content = content")
     members = rows.groupBy(*rows.columns).count().join(groups, belongs)
-    return repeat_rows(members, "count").select(
-        "standing.doc_id",
-        F.col("winner.doc_id").alias("keep_id"),
+    return repeat_rows(members, "count").selectExpr(
+        "standing.doc.doc_id",
+        "winner.doc.doc_id AS keep_id",
         "group_size",
-        F.expr("standing = winner AND copy = 1 AS kept"),
+        "standing = winner AND copy = 1 AS kept",
         "digest",
+        "standing.doc",
     )
 
 
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """The one row of each group that ``exact_duplicates`` keeps, with all its columns."""
+    return one_row_each(docs, exact_duplicates(docs).where("kept"))
+
+
 def _combine(rows: DataFrame, salts: int) -> DataFrame:
     """The ``winner`` and size of each group; its content only if another shares its digest."""
     # All rows of a task have one salt, so Spark's partial aggregate is the local stage.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.llm.chosen_path import ChosenPath
 from rosterhouse.llm.cluster_links import exact_links
-from rosterhouse.llm.columns import document_key, pack, repeat_rows, unpack, whole_text
+from rosterhouse.llm.columns import document_key, one_row_each, repeat_rows, whole_text
 from rosterhouse.llm.shingles import TOKENS, min_hashes, shingle_sets
 from rosterhouse.llm.tasks import prepare_tasks, whole_groups
 from rosterhouse.operators.conform import union_all
@@ -101,8 +101,7 @@ def similar_documents(
 
 def drop_similar(docs: DataFrame, words: int = 5, search: ChosenPath = ChosenPath()) -> DataFrame:
     """The one row of each class that ``similar_documents`` keeps, with all its columns."""
-    leaders = similar_documents(docs, words, search).where("kept").select("doc")
-    return unpack(pack(docs, doc=document_key()).join(leaders, "doc").dropDuplicates(["doc"]))
+    return one_row_each(docs, similar_documents(docs, words, search).where("kept"))
 
 
 def _candidates(nodes: DataFrame, search: ChosenPath, task_bucket: int) -> DataFrame:

@@ -66,7 +66,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of the texts that equal it but for white space stays."""
     groups = exact_duplicates(read_table(spark, data_dir, "documents"))
-    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest", "doc")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterhouse.llm import queries, queries_sql
-from rosterhouse.llm.exact_dedup import exact_duplicates, sha256
+from rosterhouse.llm.exact_dedup import drop_copies, exact_duplicates, sha256
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import assert_matches_sql, documents, with_clashing_columns
 
@@ -33,10 +33,17 @@ CASES = [
 @pytest.mark.parametrize("digest", [sha256, lambda content: F.length(content) % 2])
 def test_groups_follow_the_content_whatever_the_digest(spark, digest):
     docs = with_clashing_columns(documents(spark, [case[:2] for case in CASES], partitions=5))
-    result = exact_duplicates(docs, salts=2, digest=digest).drop("digest")
+    result = exact_duplicates(docs, salts=2, digest=digest).drop("digest", "doc")
     assert_same_rows(rows(result), [(case[0], *case[2:]) for case in CASES])
 
 
+def test_the_kept_rows_come_back_whole(spark):
+    docs = with_clashing_columns(documents(spark, [case[:2] for case in CASES]))
+    kept = drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert_same_rows(rows(kept.select("doc_id", "text")), [case[:2] for case in CASES if case[4]])
+
+
 def test_a_large_group_is_counted_across_all_salts(spark):
     docs = spark.range(3000, numPartitions=7).selectExpr(
         "id AS doc_id", "if(id % 3 = 1, 'hot', string(id)) AS text"
