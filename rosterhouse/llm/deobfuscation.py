@@ -151,12 +151,18 @@ def _viterbi(cost_after: Callable[[str, str], float], token: str) -> str:
 
 
 def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
-    """For each step through ``token``, what it may stand for and at which price."""
+    """For each step through ``token``, what it may stand for and at which price.
+
+    No word has one character more than five times in a row, so further repetitions are no steps.
+    """
     spaced, done = _SPACED.fullmatch(token), 0
     for doubtful in _DOUBTFUL.finditer(token):
         at, seen = doubtful.start(), doubtful[0]
         if done < at:
             yield [(token[done:at], 0.0)]
+        done = at + 1
+        if token.endswith(seen * _ORDER, 0, at):
+            continue
         if unicodedata.category(seen)[0] in "LM":
             arcs = [(seen, 0.0)]
         elif unicodedata.category(seen) == "Cf":
@@ -171,7 +177,6 @@ def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
             stretched = seen * 3 in token[max(at - 2, 0) : at + 2]
             arcs.append(("", _STRETCHING_COST if stretched else _DOUBLING_COST))
         yield arcs
-        done = at + 1
     yield [(token[done:], 0.0)]
     yield [(" ", 0.0)]
 
