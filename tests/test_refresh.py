@@ -17,7 +17,17 @@ from rosterhouse.plans import marts, snapshots
 from rosterhouse.queries.normalized import normalize_snapshot
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.tables import Versions
-from tests.builders import at, clan, crawl, frame, local_path, member, snapshots_of, stars, write_inputs
+from tests.builders import (
+    at,
+    clan,
+    crawl,
+    frame,
+    local_path,
+    member,
+    snapshots_of,
+    stars,
+    write_inputs,
+)
 from tests.compare import rows
 
 
