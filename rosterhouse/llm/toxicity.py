@@ -8,6 +8,7 @@ whose words are mostly toxic raises their prior, and stands in for those that no
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -19,10 +20,14 @@ from rosterhouse.llm.deobfuscation import Restorer, count_character_grams
 from rosterhouse.llm.tasks import per_worker, prepare_tasks
 from rosterhouse.runtime import materialize
 
-# How likely a word or stem is to be toxic before any label is seen, and how often a toxic one
-# then stands in toxic examples.
-_WORD_PRIOR, _WORD_PURITY = 5e-4, 0.98
-_STEM_PRIOR, _STEM_PURITY = 5e-5, 0.85
+# How many toxic words and stems are expected before any label is seen, however large the
+# vocabulary, and how often each of them then stands in toxic examples.
+_EXPECTED_WORDS, _WORD_PURITY = 15, 0.98
+_EXPECTED_STEMS, _STEM_PURITY = 1, 0.85
+# The same rate for a word that has harmless uses too. It takes two such to make a text toxic.
+_AMBIGUOUS_PURITY, _AMBIGUOUS_CHANCE = 0.8, 0.35
+# Related texts share rare words. So a word without a toxic stem needs this share of toxic examples.
+_LEAST_SHARE = 0.01
 _SHORTEST_STEM, _LONGEST_STEM = 4, 12
 # Smaller chances count as none, since thousands of them would add up in a long text.
 _LEAST_CHANCE = 0.1
@@ -41,6 +46,14 @@ class ToxicityModel:
     chances: dict[str, float]
 
 
+class _Background(NamedTuple):
+    """What is usual: the ``rate`` at which any word stands in toxic examples, and two totals."""
+
+    rate: float
+    words: int
+    toxic_examples: int
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, model_size: int = 100_000
 ) -> ToxicityModel:
@@ -63,11 +76,12 @@ def fit_toxicity(
     )
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     words = materialize(_count_words(restore_texts(examples, gram_counts)))
-    toxic, clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
+    totals = words.agg(F.sum("toxic"), F.sum("clean"), F.count("*"), F.max("toxic"))
+    toxic, clean, *sizes = totals.first()
     if not toxic or not clean:
         return ToxicityModel(gram_counts, {})
 
-    usual = toxic / (toxic + clean)
+    usual, words = _Background(toxic / (toxic + clean), *sizes), words.where("word != ''")
     stems = materialize(_best_known(_stem_chances(words, usual), model_size))
     known = _best_known(_word_chances(words, stems, usual), model_size)
     entries = stems.select("entry", "chance").union(known.select("entry", "chance"))
@@ -122,21 +136,20 @@ class _Judge:
 
 
 def _count_words(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` examples each ``word`` stands."""
+    """In how many ``toxic`` and ``clean`` examples each ``word`` is. All have the empty word."""
     fingerprint = F.expr("slice(sort_array(transform(words, word -> xxhash64(word))), 1, 6)")
     return (
-        examples.selectExpr("toxic", "array_distinct(split(restored, ' ')) AS words")
+        examples.selectExpr("toxic", "array_union(split(restored, ' '), array('')) AS words")
         .groupBy("toxic", fingerprint)
         .agg(F.min("words").alias("words"))
         .select("toxic", F.explode("words").alias("word"))
-        .where("word != ''")
         .groupBy("word")
         .agg(F.expr("count_if(toxic) AS toxic"), F.expr("count_if(NOT toxic) AS clean"))
         .withColumn("suspect", F.expr("toxic >= 19 * clean"))
     )
 
 
-def _stem_chances(words: DataFrame, usual: float) -> DataFrame:
+def _stem_chances(words: DataFrame, usual: _Background) -> DataFrame:
     """The stems that seem toxic: the ``prior`` of their words, and the ``chance`` of an unseen one.
 
     Words vote, not their occurrences, so that one common and harmless word acquits no stem. The
@@ -148,7 +161,8 @@ def _stem_chances(words: DataFrame, usual: float) -> DataFrame:
         F.expr("count_if(toxic + clean = 1) AS rare"),
         F.expr("count_if(toxic = 1 AND clean = 0) AS rare_toxic"),
     )
-    believed = votes.withColumn("belief", _posterior(_STEM_PRIOR, _STEM_PURITY, usual))
+    prior = F.lit(_EXPECTED_STEMS / (usual.words + _EXPECTED_STEMS))
+    believed = votes.withColumn("belief", _posterior(prior, _STEM_PURITY, usual))
     return believed.where("belief > 0.2 AND toxic > clean").withColumns(
         {
             "prior": F.expr("belief * toxic / (toxic + clean + 1)"),
@@ -157,30 +171,34 @@ def _stem_chances(words: DataFrame, usual: float) -> DataFrame:
     )
 
 
-def _word_chances(words: DataFrame, stems: DataFrame, usual: float) -> DataFrame:
+def _word_chances(words: DataFrame, stems: DataFrame, usual: _Background) -> DataFrame:
     """The ``chance`` of each word that seems toxic, or whose stem does."""
     of_stems = _by_stem(words).join(F.broadcast(stems.select("entry", "prior")), "entry")
+    common = (F.col("toxic") >= _LEAST_SHARE * usual.toxic_examples) & F.expr("toxic > clean")
     priors = (
-        of_stems.unionByName(words.where("suspect"), allowMissingColumns=True)
+        of_stems.unionByName(words.where(common), allowMissingColumns=True)
         .groupBy(*words.columns)
         .agg(F.max("prior").alias("prior"))
     )
-    chance = _posterior(F.greatest("prior", F.lit(_WORD_PRIOR)), _WORD_PURITY, usual) * _WORD_PURITY
+    prior = F.greatest("prior", F.lit(_EXPECTED_WORDS / (usual.words + _EXPECTED_WORDS)))
+    chance = F.when(F.col("suspect"), _posterior(prior, _WORD_PURITY, usual) * _WORD_PURITY).when(
+        F.expr("toxic > clean"), _posterior(prior, _AMBIGUOUS_PURITY, usual) * _AMBIGUOUS_CHANCE
+    )
     return priors.withColumns(
         {
             "entry": F.concat("word", F.lit(" ")),
-            "chance": F.when(F.col("suspect") & (chance > _LEAST_CHANCE), chance).otherwise(0.0),
+            "chance": F.when(chance > _LEAST_CHANCE, chance).otherwise(0.0),
         }
     ).where("chance > 0 OR prior IS NOT NULL")
 
 
-def _posterior(prior: Column | float, purity: float, usual: float) -> Column:
+def _posterior(prior: Column, purity: float, usual: _Background) -> Column:
     """How likely ``toxic`` and ``clean`` come from the rate ``purity``, not the ``usual`` one."""
-    purity, prior = max(purity, (1 + usual) / 2), F.lit(prior)
+    purity = max(purity, (1 + usual.rate) / 2)
     log_odds = (
         F.log(prior / (1 - prior))
-        + F.col("toxic") * math.log(purity / usual)
-        + F.col("clean") * math.log((1 - purity) / (1 - usual))
+        + F.col("toxic") * math.log(purity / usual.rate)
+        + F.col("clean") * math.log((1 - purity) / (1 - usual.rate))
     )
     return 1 / (1 + F.exp(-log_odds))
 

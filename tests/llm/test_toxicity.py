@@ -1,5 +1,6 @@
 """Deobfuscation, and toxicity on held-out documents. The insults are made up for the tests."""
 
+import random
 import zlib
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from rosterhouse.llm import queries
 from rosterhouse.llm.deobfuscation import Restorer, count_character_grams
 from rosterhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tests.compare import rows
-from tests.llm.corpus import documents, sample_rows, with_clashing_columns
+from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
 
 DISGUISES = {
     "the 1d10t": "the idiot",
@@ -57,6 +58,18 @@ def test_one_disguised_word_counts_in_a_text_of_any_length(spark, model):
     assert all(0 <= score <= 1 for score in scores) and scores[4:7] == [0, 0, 0]
 
 
+def test_a_word_with_harmless_uses_needs_a_second_one(spark):
+    chance = random.Random(3)
+    added = ["grumwort snarfle"] * 40 + ["grumwort", "snarfle"] * 8 + [""] * 400
+    docs = documents(spark, [(n, f"{prose(chance, 30)} {words}") for n, words in enumerate(added)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 40) AS toxic"))
+    scored = score_toxicity(documents(spark, [(1, "a snarfle"), (2, "grumwort, sn4rfle")]), model)
+    assert rows(scored.selectExpr("score >= 0.5", "toxic_words")) == [
+        (False, ["snarfle"]),
+        (True, ["grumwort", "snarfle"]),
+    ]
+
+
 def test_without_usable_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([(1, None), (None, 1), (7, 1)], "doc_id long, toxic int")
     for given in ([], [(1, "idiot"), (None, "idiot"), (2, None)]):
