@@ -33,6 +33,8 @@ SPACE = "▁"
 _CACHE_ENTRIES = 1 << 17
 _TABLE_BITS = 20
 _WORDS_AT_ONCE = 8192
+_REMEMBERED_BYTES = 2_000_000
+_IDS = pa.list_(pa.int32())
 _FALLBACK_PENALTY = 10.0
 _NO_CHARACTER = 0x110000
 # The greatest code points that take one, two and three bytes.
@@ -224,6 +226,7 @@ class Transducer:
         self._reserved = _longest_of(self._reserved_ids)
         self._normalise, self._lattice = Normaliser(model, self._reserved), Lattice(model)
         self._spans_words = any(" " in piece.lstrip(" ") for piece in _ids(model, Kind.NORMAL))
+        self._recent = pa.record_batch({"word": pa.array([], "string"), "ids": pa.array([], _IDS)})
 
     def encode(self, texts: Sequence[str]) -> pa.Array:
         """The list of ids of each text."""
@@ -235,7 +238,7 @@ class Transducer:
         for parts in split:
             parts[::2] = (next(plain).values for _ in parts[::2])
             parts[1::2] = ([self._reserved_ids[piece]] for piece in parts[1::2])
-        return pa.array(map(np.concatenate, split), pa.list_(pa.int32()))
+        return pa.array(map(np.concatenate, split), _IDS)
 
     def _encode_plain(self, texts: Sequence[str]) -> pa.Array:
         """Unless a piece spans the start of a word, a text's path is made of its words' own."""
@@ -248,12 +251,24 @@ class Transducer:
         words = pa.StringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
 
         coded = words.dictionary_encode()
-        some = range(0, len(coded.dictionary), _WORDS_AT_ONCE)
-        paths = [self._lattice.encode(coded.dictionary.slice(at, _WORDS_AT_ONCE)) for at in some]
-        by_word = pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(coded.indices)
+        by_word = self._encode_words(coded.dictionary).take(coded.indices)
         offsets = by_word.offsets.take(bounds.searchsorted(text_bounds))
         return pa.ListArray.from_arrays(offsets, by_word.values)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct ``words``. Those of the latest batches are remembered."""
+        place = pc.index_in(words, self._recent["word"]).fill_null(-1).to_numpy().copy()
+        new, parts = words.filter(place < 0), [self._recent]
+        for offset in range(0, len(new), _WORDS_AT_ONCE):
+            some = new.slice(offset, _WORDS_AT_ONCE)
+            parts.append(pa.record_batch({"word": some, "ids": self._lattice.encode(some)}))
+        known = pa.concat_batches(parts)
+        place[place < 0] = np.arange(len(self._recent), len(known))
+        known = known.take(np.append(place, np.delete(np.arange(len(known)), place)))
+        held = pc.binary_length(known["word"]).to_numpy().cumsum()
+        self._recent = known.slice(0, held.searchsorted(_REMEMBERED_BYTES))
+        return known["ids"].slice(0, len(words))
+
 
 class _LazyTable:
     """A function of a state and a symbol, for arrays. Results stay in a table of fixed size."""
