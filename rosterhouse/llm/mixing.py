@@ -25,6 +25,8 @@ from rosterhouse.runtime import materialize
 
 _SHARD_WORDS = 4_000_000
 _LEAST_SHARDS = 8
+# Beyond this number of shards, each task writes several in turn.
+_MOST_TASKS = 100_000
 # Hypergeometric draws need fewer than 10**9 items, so blocks grow rather than exceed this number.
 _MOST_BLOCKS = 500_000_000
 # A prime above every quota: multiplying by it permutes the numbers below any of them.
@@ -45,6 +47,7 @@ class MixPlan:
     documents: DataFrame
     sources: DataFrame
     placements: DataFrame
+    shards: int
 
     def usage(self) -> DataFrame:
         """Per input row: its size, its source's figures, the words ``taken`` and their shards."""
@@ -64,7 +67,8 @@ class MixPlan:
         A shard lies whole and shuffled in one partition, ready to be written.
         """
         placed = pack(docs, doc=document_key("source")).join(self.placements, "doc")
-        shuffled = placed.repartition("shard").sortWithinPartitions("shard", "sort_key")
+        dealt = placed.repartitionById(min(self.shards, _MOST_TASKS), F.col("shard").cast("int"))
+        shuffled = dealt.sortWithinPartitions("shard", "sort_key")
         return unpack(shuffled, shard=F.col("shard"), epoch=F.col("epoch"))
 
 
@@ -120,7 +124,7 @@ def plan_mix(
     placements = join_null_safe(on_tape, drawn, ["source", "block"], "inner").select(
         "doc", "epoch", "shard", F.xxhash64(F.lit(seed), "epoch", "doc").alias("sort_key")
     )
-    return MixPlan(documents, sources, placements)
+    return MixPlan(documents, sources, placements, shards)
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
