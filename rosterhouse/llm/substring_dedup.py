@@ -26,9 +26,14 @@ from pyspark.sql import functions as F
 from rosterhouse.functions.binding import let
 from rosterhouse.llm.columns import document_key, whole_text
 from rosterhouse.llm.suffix_array import TERMINATOR, adjacent_common_prefixes, sort_suffixes
-from rosterhouse.llm.tasks import prepare_tasks, scramble, spread, whole_groups
+from rosterhouse.llm.tasks import (
+    materialize_and_release,
+    prepare_tasks,
+    scramble,
+    spread,
+    whole_groups,
+)
 from rosterhouse.operators.joins import join_summary
-from rosterhouse.runtime import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -52,7 +57,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_segments: int = 40
     prepare_tasks(docs.sparkSession, bulky_results=True)
     texts = docs.select(document_key().alias("doc"), whole_text().cast("binary").alias("bytes"))
     doc = f"doc {texts.schema['doc'].dataType.simpleString()}"
-    segments = materialize(
+    segments = materialize_and_release(
         texts.mapInArrow(
             partial(_cut_segments, window=window),
             f"{doc}, start int, end int, anchor long, digest long",
@@ -62,7 +67,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_segments: int = 40
         .selectExpr("anchor", "place.*", "copies = 1 AS single")
     )
     rivals = segments.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    contested = materialize(join_summary(segments, rivals, ["anchor"], "inner"))
+    contested = materialize_and_release(join_summary(segments, rivals, ["anchor"], "inner"))
 
     repeats = (
         _with_bytes(contested.where(F.col("rivals") <= bucket_segments), texts, window)

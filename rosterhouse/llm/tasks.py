@@ -4,11 +4,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from rosterhouse.runtime import materialize
 from rosterhouse.session import prepare
 
 _MEBIBYTE = 1024 * 1024
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare_tasks(spark: SparkSession, bulky_results: bool = False) -> SparkSession:
@@ -23,6 +25,20 @@ def prepare_tasks(spark: SparkSession, bulky_results: bool = False) -> SparkSess
     return prepare(spark)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Store ``rows``, and have Spark drop their shuffle files before the next step adds its own.
+
+    Otherwise they stay until some garbage collection finds them unused.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def per_worker[D, T](spark: SparkSession, build: Callable[[D], T], data: D) -> Callable[[], T]:
     """Broadcast ``data`` of bounded size; the returned function gives tasks ``build(data)``.
 
