@@ -101,8 +101,8 @@ def kind(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """A JSON string."""
-    text = value.try_cast("string")
-    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_MARK), text)
+    unmarked = let(value.try_cast("string"), lambda text: F.when(~text.startswith(_MARK), text))
+    return F.when(F.schema_of_variant(value) == "STRING", unmarked)
 
 
 def as_boolean(value: Column) -> Column:
@@ -133,26 +133,12 @@ def as_integer(value: Column, width: T.DataType | str = "int", or_digits: bool =
 def as_type(
     value: Column, data_type: T.DataType, renamed: Mapping[str, str] | None = None
 ) -> Column:
-    """A value of any nested type. ``renamed`` maps struct fields to JSON keys spelt otherwise."""
+    """A value of any nested type. ``renamed`` maps struct fields to JSON keys spelt otherwise.
+
+    The value is taken apart in one pass, since every lookup in a variant copies what it finds.
+    """
     keys = renamed or {}
-    match data_type:
-        case T.StructType():
-            members = [
-                as_type(field(value, keys.get(f.name, f.name)), f.dataType, keys).alias(f.name)
-                for f in data_type
-            ]
-            return F.when(is_object(value), F.struct(*members))
-        case T.ArrayType(elementType=element_type):
-            return F.transform(elements(value), lambda entry: as_type(entry, element_type, keys))
-        case T.StringType():
-            return as_string(value)
-        case T.BooleanType():
-            return as_boolean(value)
-        case T.IntegralType():
-            return as_integer(value, data_type)
-        case T.DoubleType():
-            return as_number(value)
-    raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
+    return _typed(value.try_cast(_outline(data_type, keys)), data_type, keys)
 
 
 def equals(value: Column, expected: Scalar) -> Column:
@@ -184,3 +170,36 @@ def decode(text: Column | str, data_type: T.DataType) -> Column:
     """
     holder = T.StructType([T.StructField("value", data_type)])
     return F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), holder)["value"]
+
+
+def _outline(data_type: T.DataType, keys: Mapping[str, str]) -> T.DataType:
+    """The lists and objects of ``data_type``, under their JSON keys and with variants as leaves."""
+    match data_type:
+        case T.StructType():
+            members = ((keys.get(f.name, f.name), _outline(f.dataType, keys)) for f in data_type)
+            return T.StructType([T.StructField(*member) for member in members])
+        case T.ArrayType(elementType=element_type):
+            return T.ArrayType(_outline(element_type, keys))
+    return T.VariantType()
+
+
+def _typed(value: Column, data_type: T.DataType, keys: Mapping[str, str]) -> Column:
+    """A value in the ``_outline`` of ``data_type``, with each leaf read as its own type."""
+    match data_type:
+        case T.StructType():
+            members = [
+                _typed(value[keys.get(f.name, f.name)], f.dataType, keys).alias(f.name)
+                for f in data_type
+            ]
+            return F.when(value.isNotNull(), F.struct(*members))
+        case T.ArrayType(elementType=element_type):
+            return F.transform(value, lambda entry: _typed(entry, element_type, keys))
+        case T.StringType():
+            return as_string(value)
+        case T.BooleanType():
+            return as_boolean(value)
+        case T.IntegralType():
+            return as_integer(value, data_type)
+        case T.DoubleType():
+            return as_number(value)
+    raise TypeError(f"JSON has no values of type {data_type.simpleString()}")

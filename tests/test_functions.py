@@ -152,3 +152,25 @@ def test_kinds_of_values(check):
 def test_nested_values_keep_their_nulls_through_json(check):
     lists = ['[null,{"name":null,"level":1,"max_level":null,"village":"null"}]', "[]", None]
     check(js.encode(js.decode("x", ITEM_LIST)), {encoded: encoded for encoded in lists})
+
+
+def test_nested_values_are_typed_strictly_at_every_depth(check):
+    def item(**known):
+        return dict.fromkeys(ITEM_LIST.elementType.names) | known
+
+    check(
+        js.as_type(js.parse("x", as_written=True), ITEM_LIST, {"max_level": "maxLevel"}),
+        {
+            '[{"name": "", "level": 1, "maxLevel": 2}]': [item(name="", level=1, max_level=2)],
+            '[{"name": 12, "level": "3", "maxLevel": true, "village": {}}]': [item()],
+            '[{"name": 1.50, "level": 3.0, "maxLevel": 3000000000}]': [item()],
+            '[{"Name": "a", "max_level": 2, "village": "home"}]': [item(village="home")],
+            '[{"name": null, "level": 1, "level": 2}]': [item(level=2)],
+            '[null, 1, "a", [{"level": 1}], {}]': [None, None, None, None, item()],
+            "[]": [],
+            '{"name": "a"}': None,
+            '"[]"': None,
+            "null": None,
+            None: None,
+        },
+    )
