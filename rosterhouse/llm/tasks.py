@@ -19,9 +19,12 @@ def prepare_tasks(spark: SparkSession, bulky_results: bool = False) -> SparkSess
     Spark would otherwise hand over ten thousand documents at once, however long they are. Batches
     with ``bulky_results`` are smaller still, so that each result fits the send buffer of its
     socket: a worker that waits to write while its input overflows can stall for good.
+
+    The bound is never raised, as a plan that was built earlier may still rely on it.
     """
     limit = _MEBIBYTE if bulky_results else 4 * _MEBIBYTE
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
+    if spark._jconf.arrowMaxBytesPerBatch() > limit:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
     return prepare(spark)
 
 

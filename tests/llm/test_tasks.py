@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rosterhouse.llm.tasks import materialize_and_release
+from rosterhouse.llm.tasks import materialize_and_release, prepare_tasks
 from tests.compare import assert_same_rows, rows
 
 
@@ -21,3 +21,8 @@ def test_a_failed_step_leaves_the_cleanup_setting_as_it_was(spark):
     with pytest.raises(Exception, match="step failed"):
         materialize_and_release(spark.range(1).where(F.raise_error("step failed").isNull()))
     assert spark.conf.get(setting) == "false"
+
+
+def test_a_later_operator_does_not_lift_the_bound_on_batches(spark):
+    prepare_tasks(prepare_tasks(spark, bulky_results=True))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(1024 * 1024)
