@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterhouse.llm import tokenization, vector_search
+from rosterhouse.llm import byte_pairs, tokenization, vector_search
 from rosterhouse.llm.exact_dedup import exact_duplicates
 from rosterhouse.llm.jaccard_join import similar_documents
 from rosterhouse.llm.license_scan import scan_licenses
 from rosterhouse.llm.line_dedup import dedup_lines
 from rosterhouse.llm.mixing import plan_mix
 from rosterhouse.llm.substring_dedup import remove_repeats
+from rosterhouse.llm.token_alignment import index_links, score_documents
+from rosterhouse.llm.token_links import read_tokenizers
 from rosterhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rosterhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
 from rosterhouse.operators.ordering import value_positions
@@ -113,6 +115,29 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.search(index, vectors.where("vec_id % 100 = 0"))
 
 
+def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and digests of them and of their bytes."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return byte_pairs.encode(docs, byte_pairs.read_ranks()).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    index = index_links(read_table(spark, data_dir, "documents"), read_tokenizers(), digest)
+    figures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return score_documents(index).selectExpr("doc_id", *figures, "groups AS groups_sha256")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
