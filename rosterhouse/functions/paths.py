@@ -53,6 +53,47 @@ def member_tag(file: Column) -> Column:
     return F.when(file.rlike(_MEMBER_FILE), F.regexp_extract(file, _MEMBER_FILE, 1))
 
 
+def entity_address(path: Column | str, extension: str) -> Column:
+    """``kind``, ``clan_tag``, ``snapshot_ts`` and ``tag`` of a clan's or member's path.
+
+    It is null unless ``document_path`` would spell the path just so, but for its ``extension``.
+    """
+    form = rf"^([^/]*)/([^/]*)/(clan|member_([^/]*))_info\.{extension}\z"
+    clan_tag, text, name, tag = (F.regexp_extract(path, form, group) for group in range(1, 5))
+    address = F.struct(
+        F.when(name == "clan", "clan").otherwise("member").alias("kind"),
+        clan_tag.alias("clan_tag"),
+        parse_stamp(text).alias("snapshot_ts"),
+        F.when(name == "clan", clan_tag).otherwise(tag).alias("tag"),
+    )
+    return F.when(stamp(parse_stamp(text)) == text, address)
+
+
+def file_name(key: Column | str) -> Column:
+    """Any key as a relative path that file systems and Spark take; a plain key stays as it is.
+
+    The key is percent-encoded but for its slashes. Then come marks that the encoding never writes:
+    ``@/`` breaks a name that is too long, ``~`` leads one that would be empty or hidden, and a
+    file's name ends in ``!`` unless it has a dot. A folder's never has one, so no key is in the way
+    of another.
+    """
+    name = F.replace(F.url_encode(key), F.lit("%2F"), F.lit("/"))
+    for pattern, replacement in (
+        (r"\*", "%2A"),
+        (r"(?:[^/.]{1,3}+|\.){66}+(?=[^/])", "$0@/"),
+        (r"\.(?=.*/|_COPYING_)", "%2E"),
+        (r"(?<=^|/)(?=[_./]|\z)", "~"),
+        (r"(?<=^|/)[^/.]+\z", "$0!"),
+    ):
+        name = F.regexp_replace(name, pattern, replacement)
+    return name
+
+
+def object_key(name: Column | str) -> Column:
+    """The reverse of ``file_name``."""
+    return F.url_decode(F.regexp_replace(name, "@/|[~!]", ""))
+
+
 def icon_key(slug: Column | str, level: Column | str, url: Column | str) -> Column:
     """Where an icon is stored. The file name keeps its query string and always gains ``.png``."""
     return F.format_string("%s/%d/%s.png", slug, level, segment(url, -1))

@@ -1,7 +1,7 @@
 """Small metadata files on whatever file system Spark is configured for. Nothing is deleted."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -24,6 +24,32 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def resolved(self, path: str) -> str:
+        """Like ``qualified``, but in the store that any mount table leads to."""
+        system, location = self._locate(path)
+        found = system.resolvePath(location).toString() if system.exists(location) else path
+        return self.qualified(found)
+
+    def settings(self, prefix: str) -> dict[str, str]:
+        """The session's Hadoop settings whose names start with ``prefix``."""
+        found = self._configuration.getPropsWithPrefix(prefix)
+        return {prefix + name: value for name, value in found.items()}
+
+    def walk(self, root: str, below: str = "") -> Iterator[tuple[str, int]]:
+        """The path from ``root`` and the length of each file in a subfolder, at any depth.
+
+        Listings are fetched as they are consumed.
+        """
+        system, location = self._locate(f"{root}/{below}")
+        entries = system.listStatusIterator(location) if system.exists(location) else None
+        while entries is not None and entries.hasNext():
+            entry = entries.next()
+            path = below + entry.getPath().getName()
+            if entry.isFile():
+                yield path, entry.getLen()
+            else:
+                yield from self.walk(root, f"{path}/")
+
     def subfolders(self, folder: str) -> list[str]:
         """The sorted names of the folders directly in ``folder``; none if it is missing."""
         entries = self._entries(folder, "*")
