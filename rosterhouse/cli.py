@@ -7,16 +7,30 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from rosterhouse.jobs import icons, ingest, maintenance, marts, metrics, quality, top_players
-from rosterhouse.jobs.refresh import refresh
+from rosterhouse.jobs import (
+    audit,
+    exports,
+    icons,
+    ingest,
+    maintenance,
+    mart_upkeep,
+    marts,
+    merge,
+    metrics,
+    quality,
+    raw_objects,
+    top_players,
+)
+from rosterhouse.jobs.refresh import MERGES, refresh
 from rosterhouse.model import CLAN, PLAYER
 from rosterhouse.operators.constraints import QualityError
+from rosterhouse.operators.scd import row_changes
 from rosterhouse.plans.crawl import TOP_CLANS
 from rosterhouse.session import build_session
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
-from rosterhouse.sources.objects import read_entity_files
-from rosterhouse.streaming import documents, loads, run_log, snapshots
+from rosterhouse.sources.objects import ObjectStore, read_objects
+from rosterhouse.streaming import crawls, documents, loads, run_log, snapshots
 
 _LOADERS = {
     "nested": ingest.load_raw_store,
@@ -32,6 +46,7 @@ _RAW_STORE_JOBS = {job.name: job for job in (loads.Normalizer, loads.WarehouseLo
 _INBOX_JOBS = {
     job.name: job
     for job in (
+        crawls.CrawlAssembly,
         snapshots.ClanHistory,
         snapshots.AchievementProgress,
         snapshots.TopPlayers,
@@ -55,7 +70,23 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Carry landed API responses through to fresh marts."""
-    refresh(spark, options.input, options.lake).report("quality").read().show(truncate=False)
+    lake = refresh(spark, options.input, options.lake, options.on_violation)
+    lake.report("quality").read().show(truncate=False)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the newest staged snapshot, and report the changes that came too early."""
+    lake = Lake(spark, options.lake)
+    MERGES[options.on_violation](lake)
+    lake.report("rejected_changes").replace(merge.rejected_changes(lake.warehouse)).show()
+
+
+def _update_marts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the marts up to the warehouse's state, and report how the clans' strength changed."""
+    lake = Lake(spark, options.lake)
+    update = mart_upkeep.update_marts(lake)["clan_stats"]
+    changes = row_changes(update.before, update.after, marts.MARTS["clan_stats"].order)
+    lake.report("clan_stats_changes").replace(changes).groupBy("change_type").count().show()
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -76,10 +107,26 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy snapshots that were kept as documents, or as a file per entity, into the raw store."""
     lake = Lake(spark, options.lake)
     if options.entity_files:
-        kept = read_entity_files(spark, options.input)
+        objects = read_objects(spark, options.input)
+    elif options.exported_objects:
+        objects = ObjectStore(spark, options.input).read()
     else:
-        kept = Inputs(spark, options.input).read("raw_documents")
-    ingest.import_documents(kept, lake)
+        ingest.import_documents(Inputs(spark, options.input).read("raw_documents"), lake)
+        return
+    raw_objects.import_objects(objects, lake).groupBy("status").count().show()
+
+
+def _export_objects(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the document collection as a Parquet object per clan and member."""
+    collection = Lake(spark, options.lake).documents.read()
+    print(raw_objects.export_documents(collection, ObjectStore(spark, options.folder)), "objects")
+
+
+def _export_profiles(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write each current player as one nested JSON document, and print the folder."""
+    lake = Lake(spark, options.lake)
+    exports.export_profiles(lake)
+    print(*lake.export("player_profiles").versions.folders())
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,6 +137,13 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     maintenance.backfill_players(raw, lake)
 
 
+def _close_departed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """End the history of the players whom a complete snapshot of their clan shows gone."""
+    lake = Lake(spark, options.lake)
+    raw = maintenance.all_snapshots(Inputs(spark, options.input), lake)
+    print(maintenance.close_departed(raw, lake).count(), "versions ended")
+
+
 def _thin(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a copy of all raw snapshots in which the older ones are only daily."""
     lake = Lake(spark, options.lake)
@@ -108,12 +162,8 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _icons(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fill the icon store from fetched wiki pages and images, and link the camps to it."""
-    lake = Lake(spark, options.lake)
-    icons.store_icons(Inputs(spark, options.input), lake)
-    if options.files:
-        icons.export_icons(lake, options.files)
-    icons.link_warehouse(lake)
+    """Publish the icons of fetched wiki pages as objects, and link the camps to them."""
+    icons.publish_icons(Inputs(spark, options.input), Lake(spark, options.lake), options.files)
 
 
 def _task_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -129,6 +179,13 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     quality.require_passed(report)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Audit each table and measure the last load, and fail if anything is found."""
+    report = (audit.audited_merge if options.merge else audit.audit)(Lake(spark, options.lake))
+    report.show(truncate=False)
+    audit.require_passed(report)
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show and save the rows and size of every warehouse table and mart."""
     lake = Lake(spark, options.lake)
@@ -184,7 +241,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(positional, metavar=positional.upper())
         return sub
 
-    command("refresh", _refresh, "input", "lake")
+    for sub in (command("refresh", _refresh, "input", "lake"), command("merge", _merge, "lake")):
+        sub.add_argument("--on-violation", choices=MERGES, default="report", help="of a constraint")
+    command("update-marts", _update_marts, "lake")
     sub = command("ingest", _ingest, "input", "lake")
     sub.add_argument("--store", choices=_LOADERS, default="nested")
     sub.add_argument("--top-clans", type=int, default=TOP_CLANS, help="clans per ranking")
@@ -192,17 +251,23 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--store", choices=_TOP_PLAYER_READERS, default="nested")
     sub = command("import", _import, "input", "lake")
     sub.add_argument("--entity-files", action="store_true", help="INPUT is a tree of such files")
+    sub.add_argument("--exported-objects", action="store_true", help="INPUT is from export-objects")
+    command("export-objects", _export_objects, "lake", "folder")
+    command("export-profiles", _export_profiles, "lake")
     command("backfill", _backfill, "input", "lake")
+    command("close-departed", _close_departed, "input", "lake")
     sub = command("thin", _thin, "input", "lake")
     sub.add_argument("--hours", type=float, default=24, help="how long every snapshot is kept")
     sub = command("repair", _repair, "lake")
     sub.add_argument("--publish", action="store_true", help="make the copies the warehouse's own")
     sub = command("icons", _icons, "input", "lake")
-    sub.add_argument("--files", metavar="FOLDER", help="also write each icon there, under its key")
+    sub.add_argument("--files", metavar="FOLDER", help="put the objects there, not in the lake")
     sub = command("task-metrics", _task_metrics, "input", "lake")
     sub.add_argument("--as-of", type=_moment, help="ISO 8601; by default the log's last fetch")
     sub.add_argument("--hours", type=float, default=24, help="how far to look back")
     command("check", _check, "lake")
+    sub = command("audit", _audit, "lake")
+    sub.add_argument("--merge", action="store_true", help="first merge the newest staged snapshot")
     command("profile", _profile, "lake")
     command("register", _register, "lake", "database")
     sub = command("sql", _sql, "lake", "statement")

@@ -1,4 +1,4 @@
-"""Filling the icon store from fetched wiki pages and images, and exporting images as files."""
+"""Filling the icon store from fetched wiki pages and images, and publishing images as files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,20 +8,27 @@ from rosterhouse.plans import icons
 from rosterhouse.runtime import checkpoint, together
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
-from rosterhouse.sources.objects import write_objects
+from rosterhouse.sources.object_sink import write_objects
+from rosterhouse.sources.objects import ObjectStore
 
 
-def store_icons(inputs: Inputs, lake: Lake) -> DataFrame:
+def store_icons(inputs: Inputs, lake: Lake, published: ObjectStore | None = None) -> DataFrame:
     """Store a picture per troop, level and file, and return the store.
 
     An icon replaces the one that its key held; other stored icons stay. Pictures that could not be
     fetched are listed in the report ``unfetched_images``.
+
+    Merges link to whatever the store lists. So where icons are also ``published`` as objects, it
+    lists them only once those exist.
     """
     listings, images = inputs.read("wiki_categories"), inputs.read("wiki_images")
     manifest = checkpoint(icons.manifest(listings, inputs.read_spread("wiki_pages")))
     objects = icons.icon_objects(manifest, images)
     if lake.icons.exists():
         objects = scd.upsert(lake.icons.read(), objects, ["key"])
+    if published:
+        objects = checkpoint(objects)
+        published.put(objects)
     stored, _ = together(
         lake.spark,
         lambda: lake.icons.replace(objects),
@@ -30,9 +37,15 @@ def store_icons(inputs: Inputs, lake: Lake) -> DataFrame:
     return stored
 
 
-def export_icons(lake: Lake, folder: str) -> int:
-    """Write each stored icon to ``{folder}/{key}``, the file that links name; return how many."""
-    return write_objects(lake.icons.read(), folder)
+def publish_icons(inputs: Inputs, lake: Lake, folder: str | None = None) -> ObjectStore:
+    """Store each icon as an object under its key, then link the stored camps to those keys.
+
+    The objects go to ``folder``, or into the lake. A second run changes no object and no link.
+    """
+    published = ObjectStore(lake.spark, folder) if folder else lake.objects("icons")
+    store_icons(inputs, lake, published)
+    link_warehouse(lake)
+    return published
 
 
 def with_links(player_camp: DataFrame, item: DataFrame, lake: Lake) -> DataFrame:

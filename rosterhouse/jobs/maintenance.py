@@ -12,6 +12,7 @@ from rosterhouse.operators import scd
 from rosterhouse.operators.conform import union_named
 from rosterhouse.operators.ids import with_ids
 from rosterhouse.plans import history, snapshots
+from rosterhouse.plans.departures import departures
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.tables import TableSet
@@ -48,6 +49,19 @@ def repair(damaged: DataFrame, spec: TableSpec, lake: Lake) -> DataFrame:
     return publish_checked(repaired, spec, lake.table(f"repaired/{spec.name}"))
 
 
+def close_departed(raw: Snapshots, lake: Lake) -> DataFrame:
+    """End the versions of the players who have left their clan; see ``departures``.
+
+    They get no successor, and are listed in the report ``departed_players``, which is returned. A
+    second run finds none, and a player who comes back gets a new version from the next merge.
+    """
+    found = departures(lake.warehouse.read_active("player"), raw)
+    departed = lake.report("departed_players").replace(found)
+    if not (departed.isEmpty() and lake.warehouse.stored("player").exists()):
+        lake.warehouse.end_versions("player", departed.selectExpr("id", "left_at AS end_date"))
+    return departed
+
+
 def thin(raw: Snapshots, lake: Lake, keep_all_for: timedelta = timedelta(hours=24)) -> Snapshots:
     """Write a copy of ``raw`` that has only daily snapshots of the past, and return it."""
     kept = snapshots.thinned(raw, keep_all_for)._asdict()

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterhouse.model import TABLES
 from rosterhouse.operators.conform import identifier
 from rosterhouse.plans import marts
-from rosterhouse.runtime import concurrently
 from rosterhouse.sources.lake import Lake
-from rosterhouse.sources.tables import Table
+from rosterhouse.sources.tables import StoredTable
 
 # A session has one set of view names. They are held until a statement has resolved them.
 _VIEW_NAMES = Lock()
@@ -43,18 +42,7 @@ def publish_mart(name: str, rows: DataFrame, lake: Lake) -> DataFrame:
     return lake.mart(name).replace(rows.orderBy(*MARTS[name].order))
 
 
-def refresh_marts(lake: Lake) -> None:
-    """Rebuild all marts from the warehouse as it is now."""
-    tables = lake.warehouse.read_all()
-
-    def rebuild(name: str) -> None:
-        mart = MARTS[name]
-        publish_mart(name, mart.build(*(tables[source] for source in mart.sources)), lake)
-
-    concurrently(lake.spark, rebuild, MARTS)
-
-
-def published_tables(lake: Lake) -> dict[str, Table]:
+def published_tables(lake: Lake) -> dict[str, StoredTable]:
     """The stored warehouse tables under their own names, and the marts as ``mart_{name}``."""
     tables = {name: lake.warehouse.stored(name) for name in TABLES}
     tables |= {f"mart_{name}": lake.mart(name) for name in MARTS}
@@ -71,7 +59,8 @@ def register_views(lake: Lake, database: str) -> None:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema())
         # The first part has no rows. It gives the view its columns even if the table has no files.
         parts = [f"SELECT {', '.join(nulls)} WHERE false"]
-        parts += (f"SELECT * FROM parquet.{identifier(path)}" for path in table.versions.folders())
+        if folders := ",".join(table.versions.latest().folders):
+            parts.append(f"SELECT * FROM parquet.{identifier(f'{table.path}/{{{folders}}}')}")
         view = f"{identifier(database)}.{name}"
         lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
 

@@ -17,7 +17,7 @@ from rosterhouse.model import (
     record,
 )
 from rosterhouse.operators import scd
-from rosterhouse.operators.conform import row_counts
+from rosterhouse.operators.conform import row_counts, union_named
 from rosterhouse.operators.joins import join_null_safe
 from rosterhouse.plans import normalize, snapshots
 from rosterhouse.runtime import checkpoint, concurrently
@@ -32,8 +32,7 @@ def merge_staged(lake: Lake) -> Staged:
     Without one, the tables that are missing are created and nothing changes.
     """
     staged = lake.staging.newest()
-    camps = with_links(staged.tables["player_camp"], staged.tables["item"], lake)
-    incoming = staged.tables | {"player_camp": camps}
+    incoming = incoming_tables(staged, lake)
 
     def merge(name: str) -> None:
         lake.warehouse.merge(name, incoming[name], staged.snapshot_ts or EPOCH)
@@ -42,6 +41,23 @@ def merge_staged(lake: Lake) -> Staged:
     return staged
 
 
+def incoming_tables(staged: Staged, lake: Lake) -> dict[str, DataFrame]:
+    """The staged tables as they are merged: with the camps linked to the lake's icons."""
+    camps = with_links(staged.tables["player_camp"], staged.tables["item"], lake)
+    return staged.tables | {"player_camp": camps}
+
+
+def rejected_changes(warehouse: Warehouse) -> DataFrame:
+    """The values that the last merges of clans and players refused as too early, one per row."""
+    return union_named(
+        {
+            spec.name: scd.rejected_values(warehouse.changes(spec.name), spec.keys, spec.values)
+            for spec in TABLES.values()
+            if spec.keeps_history
+        }
+    )
+
+
 def merge_report(staged: Staged, warehouse: Warehouse) -> DataFrame:
     """Per table, what the last merge did with the ``staged`` rows, and its ``total_rows`` now."""
     changes = {name: warehouse.changes(name) for name in TABLES}

@@ -43,14 +43,20 @@ def check_warehouse(lake: Lake) -> DataFrame:
     concurrently(lake.spark, run, _WAREHOUSE_CHECKS)
     findings = {name: lake.report(name).read() for name in _WAREHOUSE_CHECKS}
     raw = _measured(lake, {str(lake.raw.last_load()): lake.raw.versions.folders()[-1:]}, "stamp")
-    comparison = sizes.growth_over(lake.size_baseline.read(), _table_sizes(lake), raw)
+    comparison = sizes.growth_over(lake.size_baseline.read(), table_sizes(lake), raw)
     lines = [findings["history_checks"], quality.findings_report(findings), _as_passed(comparison)]
     return lake.report("quality").replace(union_all(lines))
 
 
-def save_size_baseline(lake: Lake) -> None:
-    """Note the sizes of the warehouse's tables, as is due before a merge."""
-    lake.size_baseline.replace(_table_sizes(lake).coalesce(1))
+def table_sizes(lake: Lake) -> DataFrame:
+    """``table_name`` and ``size_mib`` of each warehouse table's present files."""
+    folders = {name: lake.warehouse.stored(name).versions.folders() for name in TABLES}
+    return _measured(lake, folders, "table_name")
+
+
+def save_size_baseline(lake: Lake, label: str | None = None) -> None:
+    """Note the sizes of the warehouse's tables, as is due before a merge; once per ``label``."""
+    lake.size_baseline.replace(table_sizes(lake).coalesce(1), label)
 
 
 def full_report(
@@ -114,11 +120,6 @@ def _as_passed(comparison: DataFrame) -> DataFrame:
     return quality.as_checks(comparison.drop("stamp")).withColumn("passed", F.lit(True))
 
 
-def _table_sizes(lake: Lake) -> DataFrame:
-    folders = {name: lake.warehouse.stored(name).versions.folders() for name in TABLES}
-    return _measured(lake, folders, "table_name")
-
-
 def _measured(lake: Lake, folders: Mapping[str, Sequence[str]], column: str) -> DataFrame:
     """Each name, in ``column``, with the ``size_mib`` of its folders."""
     files = Files(lake.spark)

@@ -1,16 +1,26 @@
 """The hourly run: from landed API responses to fresh marts."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from rosterhouse.jobs import ingest, marts, merge, quality, staging
+from rosterhouse.jobs import constrained, ingest, mart_upkeep, merge, quality, staging
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.tables import Versions
 
+# The merge for each way of dealing with rows that break a constraint.
+MERGES = {
+    "report": merge.merge_staged,
+    "quarantine": constrained.merge_constrained,
+    "fail": partial(constrained.merge_constrained, strict=True),
+}
 
-def refresh(spark: SparkSession, input_folder: str, lake_folder: str) -> Lake:
+
+def refresh(
+    spark: SparkSession, input_folder: str, lake_folder: str, on_violation: str = "report"
+) -> Lake:
     """Carry the ``api_responses`` of ``input_folder`` through every stage of the lake.
 
     To take over from an earlier system, the folder may also hold its raw snapshots and history
@@ -18,7 +28,8 @@ def refresh(spark: SparkSession, input_folder: str, lake_folder: str) -> Lake:
 
     Each stage publishes its result whole and reads only what was published, and one that has been
     done for these responses is skipped. So a run that stopped anywhere is simply started again.
-    The checks come last and withhold nothing: their findings are in the lake's reports.
+    The checks come last and withhold nothing: their findings are in the lake's reports. To keep
+    offending rows out of the warehouse, let ``on_violation`` name another of ``MERGES``.
     """
     inputs = Inputs(spark, input_folder)
     lake = Lake(spark, lake_folder, adopted=inputs.histories(optional=True))
@@ -30,8 +41,8 @@ def refresh(spark: SparkSession, input_folder: str, lake_folder: str) -> Lake:
     newest = staging.update_newest(lake, inputs.snapshots(optional=True))
     _once_per_load(lake, "staging", lambda lake: staging.stage(newest, lake))
     _once_per_load(lake, "size_baseline", quality.save_size_baseline)
-    _once_per_load(lake, "merge", merge.merge_staged)
-    _once_per_load(lake, "marts", marts.refresh_marts)
+    _once_per_load(lake, "merge", MERGES[on_violation])
+    _once_per_load(lake, "marts", mart_upkeep.update_marts)
     _once_per_load(lake, "checks", quality.check_warehouse)
     return lake
 

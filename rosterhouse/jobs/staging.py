@@ -23,21 +23,18 @@ def update_newest(lake: Lake, *adopted: Snapshots, until_load: int | None = None
     stored = lake.newest.versions.latest()
     folded = int(stored.label or 0)
     last_load = max(folded, lake.raw.last_load() if until_load is None else until_load)
-    arriving = [] if stored.version else list(adopted)
-    if last_load > folded:
-        arriving.append(lake.raw.read(folded, last_load))
-    if arriving:
-        carried = [Snapshots(**lake.newest.read())] if stored.version else []
-        newest = snapshots.newest(*carried, *arriving, unique=len(carried))
+    if last_load > folded or (adopted and not stored.version):
+        carried, arriving = _carried_and_later(lake, last_load)
+        sources = [*(carried or adopted), *([arriving] if last_load > folded else [])]
+        newest = snapshots.newest(*sources, unique=len(carried))
         lake.newest.replace(newest._asdict(), label=str(last_load))
     return Snapshots(**lake.newest.read())
 
 
 def recent_snapshots(lake: Lake) -> Snapshots:
     """Snapshots among which is each clan's newest. Loads that were folded in are not opened."""
-    stored = lake.newest.versions.latest()
-    later = lake.raw.read(after=int(stored.label or 0))
-    return snapshots.overlay(Snapshots(**lake.newest.read()), later) if stored.version else later
+    carried, later = _carried_and_later(lake, lake.raw.last_load())
+    return snapshots.overlay(*carried, later) if carried else later
 
 
 def stage(newest: Snapshots, lake: Lake) -> Staged:
@@ -53,3 +50,17 @@ def staging_report(newest: Snapshots, staged: Staged) -> DataFrame:
     counts = row_counts(rows_split=normalize.candidate_rows(newest), rows_written=staged.tables)
     run = F.lit(staged.snapshot_ts).cast("timestamp").alias("snapshot_ts")
     return counts.select("table_name", run, "rows_split", "rows_written")
+
+
+def _carried_and_later(lake: Lake, last_load: int) -> tuple[list[Snapshots], Snapshots]:
+    """The stored newest snapshots, if there are any, and the raw ones that may replace them.
+
+    Once a run is withdrawn, an older snapshot is its clans' newest again, so all loads are asked.
+    """
+    stored = lake.newest.versions.latest()
+    folded = int(stored.label or 0)
+    carried = [Snapshots(**lake.newest.read())] if stored.version else []
+    withdrawn = lake.raw.withdrawn_runs(folded, last_load)
+    if withdrawn is not None:
+        carried, folded = [snapshots.without_runs(part, withdrawn) for part in carried], 0
+    return carried, lake.raw.read_recent(folded, last_load)

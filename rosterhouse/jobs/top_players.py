@@ -18,7 +18,7 @@ def from_nested_files(lake: Lake) -> DataFrame:
 
 def from_documents(lake: Lake) -> DataFrame:
     """The same from the document collection."""
-    return documents.top_players(lake.documents.read())
+    return documents.top_players(lake.documents.parsed())
 
 
 def from_flat_tables(lake: Lake) -> DataFrame:

@@ -98,13 +98,17 @@ class Snapshots(NamedTuple):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table: its business columns and key, and whether old values are kept."""
+    """A warehouse table: its business columns and key, and whether old values are kept.
+
+    A large table is stored in buckets by its ``bucket_key``, which is a part of its key.
+    """
 
     name: str
     schema: T.StructType
     keys: tuple[str, ...]
     keeps_history: bool = False
     nullable_keys: tuple[str, ...] = ()
+    bucket_key: str | None = None
 
     @property
     def values(self) -> list[str]:
@@ -142,11 +146,13 @@ PLAYER_ACHIEVEMENT = TableSpec(
     "player_achievement",
     record(achievement_id=STRING, player_id=STRING, progress=INT),
     keys=("player_id", "achievement_id"),
+    bucket_key="player_id",
 )
 PLAYER_CAMP = TableSpec(
     "player_camp",
     record(player_id=STRING, item_id=STRING, level=INT, icon_link=STRING),
     keys=("player_id", "item_id"),
+    bucket_key="player_id",
 )
 ITEM = TableSpec(
     "item",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.times import OPEN_END, utc_date
+from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.dedup import keep_last
 from rosterhouse.operators.ids import with_ids
 from rosterhouse.operators.joins import broadcast_if_small, join_null_safe, join_summary
@@ -62,13 +63,46 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.unionByName(changes.select(*stored.columns))
 
 
+def diff_aligned(incoming: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``diff``, without a shuffle if both sides are dealt out alike by a part of the key.
+
+    A join would shuffle them by all of the key. A union keeps them as they are, and a window then
+    needs only that a key's rows lie together.
+    """
+    values = _values(incoming, keys)
+    stored = current.select(*keys, F.struct(*values).alias("_own"))
+    beside = F.first("_own", ignorenulls=True).over(Window.partitionBy(*keys))
+    paired = union_all([incoming, stored]).withColumn("_stored", beside).where("_own IS NULL")
+    return _classify(paired, values).drop("_own", "_stored")
+
+
+def upsert_aligned(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``upsert``, without a shuffle however many the changes are; see ``diff_aligned``."""
+    both = union_all([changes.select(*stored.columns, F.lit(True).alias("_is_change")), stored])
+    return keep_last(both, keys, ["_is_change"], keep=stored.columns)
+
+
+def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose row differs between two states of a table that has one row per key.
+
+    ``change_type`` is ``insert``, ``update`` or ``delete``. The values are the new ones, and for a
+    deleted row the old.
+    """
+    values = F.struct(*_values(after, keys))
+    sides = [before.select(*keys, values.alias("old")), after.select(*keys, values.alias("new"))]
+    paired = union_all(sides).groupBy(*keys).agg(*(F.max(n).alias(n) for n in ("old", "new")))
+    change_type = "if(old IS NULL, 'insert', if(new IS NULL, 'delete', 'update')) AS change_type"
+    changed = paired.where("NOT old <=> new")
+    return changed.selectExpr(*keys, change_type, "inline(array(coalesce(new, old)))")
+
+
 def history_changes(
     history: DataFrame, incoming: DataFrame, keys: Sequence[str], at: datetime
 ) -> DataFrame:
     """The versions that one snapshot, taken ``at`` an instant, would open; see ``diff``.
 
     A change that is not later than the start of the current version is marked as rejected, as
-    applying it would leave an empty or reversed interval.
+    applying it would leave an empty or reversed interval. It has that version as ``blocked_by``.
     """
     values = _values(incoming, keys)
     versions = incoming.withColumns({"start_date": F.lit(at), "end_date": F.lit(OPEN_END)})
@@ -92,11 +126,39 @@ def observed_changes(history: DataFrame, observations: DataFrame, keys: Sequence
     return _end_at_next_start(_classify_versions(compared.drop("previous"), values), keys)
 
 
+def accepted(changes: DataFrame) -> DataFrame:
+    """The changes that were not rejected."""
+    return changes.where(F.col("change_type") != REJECTED)
+
+
+def rejected_values(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """A row for each of ``values`` that a rejected change would have altered, as text."""
+    compared = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col("blocked_by")[name].cast("string").alias("stored_value"),
+            F.col(name).cast("string").alias("incoming_value"),
+        )
+        for name in values
+    )
+    rejected = changes.where(F.col("change_type") == REJECTED)
+    by_column = rejected.select(*keys, "blocked_by", "start_date", F.inline(F.array(*compared)))
+    return by_column.where("NOT stored_value <=> incoming_value").selectExpr(
+        *keys,
+        "column_name",
+        "blocked_by.id AS stored_id",
+        "blocked_by.start_date AS stored_start",
+        "start_date AS change_ts",
+        "stored_value",
+        "incoming_value",
+    )
+
+
 def opened_versions(
     changes: DataFrame, keys: Sequence[str], columns: Sequence[str], after_id: int
 ) -> DataFrame:
     """The accepted ``changes`` as history rows of ``columns``, with ids above ``after_id``."""
-    return with_ids(_accepted(changes), [*keys, "start_date"], after_id).select(*columns)
+    return with_ids(accepted(changes), [*keys, "start_date"], after_id).select(*columns)
 
 
 def apply_history_changes(
@@ -107,7 +169,7 @@ def apply_history_changes(
     ``after_id`` is the greatest id in ``history``. Closed versions, which are most of an old
     table, pass through without a shuffle.
     """
-    closings = _accepted(changes).groupBy(*keys).agg(F.min("start_date").alias("_closed_at"))
+    closings = accepted(changes).groupBy(*keys).agg(F.min("start_date").alias("_closed_at"))
     were_open = (
         join_null_safe(open_versions(history), closings, keys, "left")
         .withColumn("end_date", F.coalesce("_closed_at", "end_date"))
@@ -117,6 +179,13 @@ def apply_history_changes(
     return closed_versions(history).unionByName(were_open).unionByName(successors)
 
 
+def end_versions(history: DataFrame, ends: DataFrame) -> DataFrame:
+    """The history with the ``end_date`` that ``ends`` gives for an ``id``, and no successors."""
+    listed = broadcast_if_small(ends.selectExpr("id", "end_date AS _ended"))
+    ended = history.join(listed, "id", "left")
+    return ended.withColumn("end_date", F.coalesce("_ended", "end_date")).select(history.columns)
+
+
 def to_versions(observations: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """Turn a row per key and ``start_date`` into abutting versions, of which the last is open.
 
@@ -166,10 +235,6 @@ def _is_open() -> Column:
     return F.col("end_date").eqNullSafe(F.lit(OPEN_END))
 
 
-def _accepted(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("change_type") != REJECTED)
-
-
 def _values(rows: DataFrame, besides: Sequence[str]) -> list[str]:
     return [name for name in rows.columns if name not in besides]
 
@@ -193,8 +258,10 @@ def _beside_stored(
 def _beside_current(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    compared = _beside_stored(rows, current_versions(history, keys), keys, ["start_date", *values])
-    return compared.withColumn("_since", F.col("_stored.start_date"))
+    carry, current = ["id", "start_date", *values], F.col("_stored")
+    return _beside_stored(rows, current_versions(history, keys), keys, carry).withColumns(
+        {"_current": current, "_stored": current.dropFields("id"), "_since": current.start_date}
+    )
 
 
 def _classify(compared: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -210,8 +277,8 @@ def _classify(compared: DataFrame, values: Sequence[str]) -> DataFrame:
 def _classify_versions(compared: DataFrame, values: Sequence[str]) -> DataFrame:
     too_early = F.col("start_date") <= F.col("_since")
     change_type = F.when(too_early, REJECTED).otherwise(F.col("change_type"))
-    changes = _classify(compared, values).withColumn("change_type", change_type)
-    return changes.drop("_stored", "_since")
+    verdict = {"change_type": change_type, "blocked_by": F.when(too_early, F.col("_current"))}
+    return _classify(compared, values).withColumns(verdict).drop("_current", "_stored", "_since")
 
 
 def _end_at_next_start(starts: DataFrame, keys: Sequence[str]) -> DataFrame:

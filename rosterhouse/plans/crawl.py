@@ -9,6 +9,8 @@ Bodies are large and links are small. So responses are first reduced to a verdic
 the crawls are followed on those alone, and only the bodies that are wanted are joined back.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -47,6 +49,15 @@ def inspect(responses: DataFrame, top_clans: int = TOP_CLANS) -> DataFrame:
 
     Only a response that is not ``ok`` keeps its ``body``, so the result is small.
     """
+    summary = {
+        "entry_count": F.expr("if(verdict = 'ok', array_size(entries), NULL)"),
+        "body": F.expr("if(verdict = 'ok', NULL, body)"),
+    }
+    return judge(responses, top_clans).withColumns(summary).drop("payload", "entries")
+
+
+def judge(responses: DataFrame, top_clans: int = TOP_CLANS) -> DataFrame:
+    """Add the parsed ``payload``, the ``entries`` that it lists, its ``verdict`` and ``links``."""
     endpoint, entries = F.col("endpoint"), F.col("entries")
     lacks_field = (endpoint != "player") & entries.isNull()
     for name, keys in PRUNED_KEYS.items():
@@ -64,17 +75,7 @@ def inspect(responses: DataFrame, top_clans: int = TOP_CLANS) -> DataFrame:
         endpoint == "locations",
         F.transform(F.slice(_countries(), 1, 1), lambda entry: _location_id(entry).cast("string")),
     ).otherwise(F.transform(followed, lambda entry: js.as_string(js.field(entry, "tag"))))
-    return (
-        _parsed(responses)
-        .withColumns({"verdict": verdict, "links": links})
-        .withColumns(
-            {
-                "entry_count": F.expr("if(verdict = 'ok', array_size(entries), NULL)"),
-                "body": F.expr("if(verdict = 'ok', NULL, body)"),
-            }
-        )
-        .drop("payload", "entries")
-    )
+    return _parsed(responses).withColumns({"verdict": verdict, "links": links})
 
 
 def rejected(inspected: DataFrame) -> DataFrame:
@@ -139,18 +140,18 @@ def missing_details(inspected: DataFrame, api_url: str = API_URL) -> DataFrame:
 def follow(inspected: DataFrame) -> DataFrame:
     """A row per route through a crawl, from its country down to a player or as far as it leads.
 
-    For each endpoint after the first, a route has the ``{endpoint}_key`` requested and the id of
-    the ``{endpoint}_answer``. One that was cut short has the ``failure`` that ended it.
+    For each endpoint, a route has the id of the ``{endpoint}_answer``, and after the first the
+    ``{endpoint}_key`` requested. One that was cut short has the ``failure`` that ended it.
     """
     requests = checkpoint(_requests(inspected))
     # One country per crawl. A crawl without an answered lookup keeps its row, to be reported.
-    lookup = """min_by(struct(request_key, verdict, links),
+    lookup = """min_by(struct(request_key, response_id AS locations_answer, verdict, links),
                        if(endpoint = 'locations' AND verdict IS NOT NULL, request_key, NULL))"""
     routes = (
         requests.groupBy("run_ts")
         .agg(F.expr(lookup).alias("lookup"))
         .select("run_ts", "lookup.*")
-        .select("run_ts", "links", _failure("locations").alias("failure"))
+        .select("run_ts", "locations_answer", "links", _failure("locations").alias("failure"))
     )
     next_key = F.expr("explode_outer(if(failure IS NULL, array_distinct(links), NULL))")
     for endpoint in ENDPOINTS[1:]:
@@ -175,16 +176,21 @@ def failures(routes: DataFrame) -> DataFrame:
     return keep_first(failed, ["run_ts"], [stage, "request_key"])
 
 
+def needed_answers(routes: DataFrame, endpoints: Iterable[str] = ENDPOINTS) -> DataFrame:
+    """The ``response_id`` of each answer on the complete crawls' routes, once per ``clan_tag``."""
+    failed = routes.where("failure IS NOT NULL").select("run_ts").distinct()
+    answers = F.explode(F.array_compact(F.array(*(f"{name}_answer" for name in endpoints))))
+    complete = join_summary(routes, failed, ["run_ts"], "left_anti")
+    return complete.select("clan_key", answers).toDF("clan_tag", "response_id").distinct()
+
+
 def entities(responses: DataFrame, routes: DataFrame) -> DataFrame:
     """The clans and members of the crawls in which no route failed.
 
     Has ``kind`` (``clan`` or ``member``), ``clan_tag``, ``snapshot_ts``, ``tag``, ``landed_at``
     and the pruned payload as the map ``fields``.
     """
-    failed = routes.where("failure IS NOT NULL").select("run_ts").distinct()
-    answers = "explode(array_compact(array(clan_answer, player_answer))) AS response_id"
-    complete = join_summary(routes, failed, ["run_ts"], "left_anti")
-    wanted = broadcast_if_small(complete.selectExpr("clan_key AS clan_tag", answers).distinct())
+    wanted = broadcast_if_small(needed_answers(routes, PRUNED_KEYS))
 
     is_clan = F.col("endpoint") == "clan"
     pruned = F.when(is_clan, F.lit(PRUNED_KEYS["clan"])).otherwise(F.lit(PRUNED_KEYS["player"]))

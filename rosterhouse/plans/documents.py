@@ -1,6 +1,7 @@
 """Questions put to the document collection.
 
 The collection is append-only, so a path can hold several documents. The first one written counts.
+Documents that come with their variant, as a stored collection's do, are not parsed again.
 """
 
 from collections.abc import Mapping
@@ -147,6 +148,8 @@ def _with_fields(documents: DataFrame) -> DataFrame:
 
 
 def _parsed(documents: DataFrame, as_written: bool = False) -> DataFrame:
+    if "document" in documents.columns and not as_written:
+        return documents
     return documents.withColumn("document", js.parse_once("data", as_written))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.functions import paths, text
 from rosterhouse.operators.captions import captioned_images
+from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.dedup import keep_last
 from rosterhouse.operators.ranges import explode_range
 
@@ -98,5 +99,19 @@ def link_icons(player_camp: DataFrame, item: DataFrame, icon_keys: DataFrame) ->
     return linked.select(*player_camp.columns)
 
 
+def link_usage(objects: DataFrame, player_camp: DataFrame) -> DataFrame:
+    """Per ``icon_key``: its object's ``byte_count`` and ``sha256``, and the camp's ``linked_rows``.
+
+    A row with a null key, which is always there, counts the rows without a link. A link that names
+    no object has a row without a size.
+    """
+    links = player_camp.groupBy(F.col("icon_link").alias("key")).count()
+    unlinked = links.where("key IS NULL").agg(F.sum("count").alias("count"))
+    usage = fingerprints(objects).join(links.where("key IS NOT NULL"), "key", "full")
+    return union_all([usage, unlinked]).selectExpr(
+        "key AS icon_key", "byte_count", "sha256", "coalesce(count, 0) AS linked_rows"
+    )
+
+
 def _fetched(images: DataFrame) -> DataFrame:
     return images.where("content IS NOT NULL").select("url")

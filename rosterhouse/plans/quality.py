@@ -1,6 +1,6 @@
 """The warehouse's quality checks. ``tables`` maps warehouse names to tables throughout."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,13 +52,15 @@ def constraint_findings(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return union_named(colliding, "rule").unionByName(others)
 
 
-def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
+def orphans(
+    tables: Mapping[str, DataFrame], references: Sequence[tuple[str, ...]] = FOREIGN_KEYS
+) -> DataFrame:
     """For each foreign key, how many child rows have a value that no parent has."""
     return union_all(
         constraints.orphan_counts(tables[child], column, tables[parent], parent_column).select(
             F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), "*"
         )
-        for child, column, parent, parent_column in FOREIGN_KEYS
+        for child, column, parent, parent_column in references
     )
 
 

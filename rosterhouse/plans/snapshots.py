@@ -51,6 +51,12 @@ def overlay(older: Snapshots, newer: Snapshots) -> Snapshots:
     return Snapshots(*map(union_all, zip(kept, newer)))
 
 
+def without_runs(snapshots: Snapshots, runs: DataFrame) -> Snapshots:
+    """The snapshots whose ``snapshot_ts`` is not among ``runs``."""
+    listed = broadcast_if_small(runs)
+    return Snapshots(*(rows.join(listed, "snapshot_ts", "left_anti") for rows in snapshots))
+
+
 def newest_clans(clans: DataFrame) -> DataFrame:
     """Each clan's newest record."""
     return keep_last(clans, ["clan_tag"], ["snapshot_ts"])

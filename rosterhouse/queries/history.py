@@ -13,6 +13,7 @@ from rosterhouse.operators import scd
 from rosterhouse.operators.ids import greatest_id
 from rosterhouse.plans import history, normalize, snapshots
 from rosterhouse.queries.normalized import norm_clan, norm_player
+from rosterhouse.runtime import concurrently
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 
@@ -41,6 +42,23 @@ def scd2_merge_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(Inputs(spark, data_dir), PLAYER, norm_player(spark, data_dir))
 
 
+def rejected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clan and player values that the merge refuses as too early, beside the stored ones."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = Lake.scratch(spark, adopted=inputs.histories()).warehouse
+    incoming = {"clan": norm_clan, "player": norm_player}
+    at = snapshots.last_run(inputs.read("clan_snapshots")) or EPOCH
+    concurrently(spark, lambda n: warehouse.merge(n, incoming[n](spark, data_dir), at), incoming)
+    return merge.rejected_changes(warehouse)
+
+
+def close_departed_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End the stored history of the players who have left, and list the versions that end."""
+    inputs = Inputs(spark, data_dir)
+    lake = Lake.scratch(spark, adopted={"player": inputs.read("stored_players")})
+    return maintenance.close_departed(inputs.snapshots(), lake).withColumnRenamed("id", "stored_id")
+
+
 def scd1_merge_player_camp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players' item levels after a load at the end of each day has overwritten them."""
     return merge.load_camps_daily(Inputs(spark, data_dir).snapshots(), Lake.scratch(spark))

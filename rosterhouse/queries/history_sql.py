@@ -3,6 +3,7 @@
 from rosterhouse.queries.common_sql import (
     LAST_RUN,
     MEMBERS_AT_EACH_RUN,
+    NEWEST_MEMBERS,
     OPEN_END,
     item_entries,
     utc_date,
@@ -76,6 +77,34 @@ SCD2_MERGE_CLANS = _merged("stored_clans", NORM_CLAN, _CLAN_VALUES)
 
 SCD2_MERGE_PLAYERS = _merged("stored_players", NORM_PLAYER, _PLAYER_VALUES)
 
+REJECTED_CHANGES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, tag, '{column}' AS column_name, c.id AS stored_id,
+               start_date AS stored_start, {LAST_RUN} AS change_ts,
+               c.{column}::VARCHAR AS stored_value, i.{column}::VARCHAR AS incoming_value
+        FROM ({incoming}) i JOIN {_current(f"stored_{table}s")} c USING (tag)
+        WHERE start_date >= {LAST_RUN} AND stored_value IS DISTINCT FROM incoming_value"""
+    for table, incoming, values in (
+        ("clan", NORM_CLAN, _CLAN_VALUES),
+        ("player", NORM_PLAYER, _PLAYER_VALUES),
+    )
+    for column in values.split(", ")
+)
+
+CLOSE_DEPARTED_PLAYERS = f"""
+    WITH complete AS (
+        FROM clan_snapshots c
+        WHERE members = (SELECT count(DISTINCT tag) FROM player_snapshots p
+                         WHERE p.clan_tag = c.clan_tag AND p.snapshot_ts = c.snapshot_ts)),
+    absent AS (
+        SELECT id AS stored_id, tag, clan_id, start_date,
+               (SELECT max(snapshot_ts) FROM player_snapshots p WHERE p.tag = s.tag) AS last_seen_at
+        FROM stored_players s
+        WHERE end_date = {OPEN_END} AND tag NOT IN (SELECT tag FROM {NEWEST_MEMBERS}))
+    SELECT absent.*, min(snapshot_ts) AS left_at
+    FROM absent JOIN complete ON clan_tag = clan_id
+    WHERE snapshot_ts > start_date AND (last_seen_at IS NULL OR snapshot_ts > last_seen_at)
+    GROUP BY ALL"""
+
 SCD1_MERGE_PLAYER_CAMP = f"""
     SELECT tag AS player_id, sha256(name) AS item_id, level, 'icon_link' AS icon_link
     FROM {item_entries(_MEMBERS_AT_EACH_DAY_END)}

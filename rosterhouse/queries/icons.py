@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterhouse.jobs.icons import export_images, store_icons
+from rosterhouse.jobs.icons import export_images, publish_icons, store_icons
 from rosterhouse.model import ITEM_LISTS
 from rosterhouse.operators.captions import captioned_images
 from rosterhouse.plans import icons, normalize, snapshots
-from rosterhouse.runtime import scratch_folder
+from rosterhouse.runtime import concurrently, scratch_folder
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.objects import read_objects
@@ -42,6 +42,16 @@ def camp_icon_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return icons.link_icons(normalize.player_camp(members), normalize.item(members), pictures)
 
 
+def icon_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the icons as objects and link the camps to them; list each with its linked rows."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    members = snapshots.newest_rosters(inputs.snapshots(), *ITEM_LISTS)
+    tables = {"player_camp": normalize.player_camp, "item": normalize.item}
+    concurrently(spark, lambda name: lake.warehouse.restore(name, tables[name](members)), tables)
+    published = publish_icons(inputs, lake)
+    return icons.link_usage(published.read(), lake.warehouse.read("player_camp"))
+
+
 def binary_object_read(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
     """Export the fetched images as files, and describe the bytes read back from each file."""
     folder = scratch_folder(spark, "images")

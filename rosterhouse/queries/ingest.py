@@ -48,8 +48,9 @@ def ingest_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the complete crawls as documents, and list each one's id, top-level keys and name."""
-    stored = ingest.load_documents(*_crawled(spark, data_dir))
-    return stored.withColumn("fields", js.fields(js.parse("data"))).select(
+    entities, lake = _crawled(spark, data_dir)
+    ingest.load_documents(entities, lake)
+    return lake.documents.parsed().withColumn("fields", js.fields("document")).select(
         "path",
         F.col("write_seq").cast("string").alias("document_id"),
         F.array_join(F.sort_array(F.map_keys("fields")), ",").alias("field_names"),

@@ -7,6 +7,7 @@ from rosterhouse.functions.times import utc_text
 from rosterhouse.model import Snapshots
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
+from rosterhouse.streaming.crawls import CrawlAssembly
 from rosterhouse.streaming.documents import DocumentLanding
 from rosterhouse.streaming.job import InboxJob
 from rosterhouse.streaming.loads import Normalizer, RawStoreJob, WarehouseLoader
@@ -72,6 +73,11 @@ def stream_task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_rows(TaskDurations, Inputs(spark, data_dir), arrival="fetched_at")
 
 
+def stream_crawl_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each crawl once its responses have all landed; say what became of every one."""
+    return _follow_rows(CrawlAssembly, Inputs(spark, data_dir), arrival="fetched_at")
+
+
 def _follow_runs(job_type: type[RawStoreJob], inputs: Inputs) -> Lake:
     lake = Lake.scratch(inputs.spark)
     raw = Snapshots(inputs.read("clan_snapshots"), inputs.read_spread("player_snapshots"))

@@ -5,8 +5,10 @@ from rosterhouse.queries.common_sql import (
     MEMBERS_AT_EACH_RUN,
     NEWEST_MEMBERS,
     achievement_entries,
+    json_integer,
     json_object,
 )
+from rosterhouse.queries.ingest_sql import CRAWLS
 from rosterhouse.queries.run_log_sql import FINISHED_RUNS
 
 STREAM_NORMALIZE = f"""
@@ -67,3 +69,17 @@ STREAM_TASK_DURATIONS = f"""
            count(*) AS runs, count(*) FILTER (WHERE state = 'failed') AS failed_runs,
            avg(duration) AS avg_duration, max(duration) AS max_duration
     FROM {FINISHED_RUNS} WHERE ended IS NOT NULL GROUP BY ALL"""
+
+STREAM_CRAWL_ASSEMBLY = f"""
+    WITH {CRAWLS},
+    outcomes AS (
+        SELECT run_ts, count(reason) = 0 AS complete, max(fetched_at) AS last_fetch
+        FROM needed LEFT JOIN answers USING (run_ts, endpoint, request_key) GROUP BY run_ts)
+    SELECT run_ts, response_count, complete,
+           count(*) FILTER (WHERE endpoint = 'clan') AS clan_count,
+           count(*) FILTER (WHERE endpoint = 'player') AS member_count,
+           (sum({json_integer("payload", "trophies")}) FILTER (WHERE endpoint = 'player'))::BIGINT
+               AS trophy_sum,
+           if(complete, last_fetch, NULL) AS completed_at
+    FROM (SELECT run_ts, count(*) AS response_count FROM api_responses GROUP BY run_ts)
+    JOIN outcomes USING (run_ts) LEFT JOIN stored USING (run_ts) GROUP BY ALL"""

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 REQUIRED_SETTINGS = {
     # JSON allows an object to repeat a key, but by default Spark takes that for malformed text.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split into typed columns, stored variants would no longer tell 1 from 1.0.
+    "spark.sql.variant.inferShreddingSchema": "false",
     # By default, no hot join key is split if any later step would then need one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

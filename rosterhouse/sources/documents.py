@@ -2,31 +2,39 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
 from rosterhouse.functions import json_values
-from rosterhouse.model import DOCUMENT
+from rosterhouse.model import DOCUMENT, record
 from rosterhouse.operators.ids import greatest_id
-from rosterhouse.operators.joins import broadcast_if_small
-from rosterhouse.runtime import checkpoint
 from rosterhouse.sources.tables import Table
 
+_STORED = StructType([*DOCUMENT, *record(document=VariantType())])
+
 
 class Collection:
-    """Documents (``write_seq``, ``path``, ``data``) whose data is kept as the text that was given.
+    """Documents (``write_seq``, ``path``, ``data``) that are parsed once, when they are written.
+
+    They are stored as variants, so no search parses text. ``data`` still reads back exactly as it
+    was given: where the variant would be spelt otherwise, or the text is malformed, that is kept too.
 
     ``write_seq`` is a document's id. A path can be written again, and later writes have greater
     numbers.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, DOCUMENT)
+        self.table = Table(spark, path, _STORED)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.parsed().drop("document")
+
+    def parsed(self) -> DataFrame:
+        """The documents with ``document``, their data as a variant; null if it is malformed."""
+        return _with_text(self.table.read())
 
     def restore(self, documents: DataFrame) -> None:
         """Make ``documents``, which already have their ids, the whole collection."""
-        self.table.replace(documents.to(DOCUMENT))
+        self.table.replace(_to_stored(documents.to(DOCUMENT)))
 
     def append(self, documents: DataFrame) -> DataFrame:
         """Add rows of ``path`` and ``data``, and return them as stored, with their ids.
@@ -34,22 +42,28 @@ class Collection:
         Ids rise from write to write, so only the last that added any is read. Tasks number their
         own rows, so no document is shuffled.
         """
-        ends = (greatest_id(part, "write_seq") for part in self.table.parts())
+        ends = (greatest_id(_with_text(part), "write_seq") for part in self.table.parts())
         last = next(filter(None, ends), 0)
         number = F.monotonically_increasing_id() + (last + 1)
-        self.table.append(documents.select(number.alias("write_seq"), "path", "data"))
-        return next(self.table.parts())
+        self.table.append(_to_stored(documents.select(number.alias("write_seq"), "path", "data")))
+        return _with_text(next(self.table.parts())).drop("document")
 
     def delete(self, condition: Column) -> int:
         """Remove the documents for which ``condition`` is true, and return how many went.
 
-        The condition can use ``path`` and ``document``, the parsed data. If nothing matches,
-        nothing is rewritten.
+        The condition can use ``path`` and ``document``. If nothing matches, nothing is rewritten.
         """
-        stored = self.read()
-        parsed = stored.withColumn("document", json_values.parse_once("data"))
-        matches = checkpoint(parsed.where(condition).select("write_seq"))
-        count = matches.count()
+        stored = self.table.read()
+        count = stored.where(condition).count()
         if count:
-            self.table.replace(stored.join(broadcast_if_small(matches), "write_seq", "left_anti"))
+            self.table.replace(stored.where(~condition.eqNullSafe(True)))
         return count
+
+
+def _to_stored(documents: DataFrame) -> DataFrame:
+    parsed = documents.withColumn("document", json_values.parse_once("data"))
+    return parsed.withColumn("data", F.nullif("data", F.to_json("document")))
+
+
+def _with_text(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("data", F.coalesce("data", F.to_json("document")))

@@ -10,6 +10,7 @@ from rosterhouse.runtime import scratch_folder
 from rosterhouse.session import prepare
 from rosterhouse.sources.documents import Collection
 from rosterhouse.sources.files import Files
+from rosterhouse.sources.objects import ObjectStore
 from rosterhouse.sources.snapshots import SNAPSHOT_SCHEMAS, RawStore, StagingArea
 from rosterhouse.sources.tables import Table, TableSet, Versions
 from rosterhouse.sources.warehouse import Warehouse
@@ -57,16 +58,32 @@ class Lake:
     def metrics(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/metrics/{name}", file_format="json")
 
+    def export(self, name: str) -> Table:
+        """JSON lines for other systems to read."""
+        return Table(self.spark, f"{self.path}/exports/{name}", file_format="json")
+
+    def objects(self, name: str) -> ObjectStore:
+        return ObjectStore(self.spark, f"{self.path}/objects/{name}")
+
     def stream_progress(self, name: str) -> str:
         """The checkpoint folder of a streaming job."""
         return f"{self.path}/streams/{name}"
 
     def superseded_folders(self) -> Iterator[str]:
         """The data folders that no store uses any more, for an operator to expire."""
-        files, pending = Files(self.spark), [self.path]
+        files, editions = Files(self.spark), self.warehouse.editions
+
+        def below(folder: str, but: str | None = None) -> list[str]:
+            return [f"{folder}/{name}" for name in files.subfolders(folder) if name != but]
+
+        pending = below(self.path, but="objects")
+        if editions.folders():
+            yield from below(self.warehouse.path, but="editions")
+            pending.remove(self.warehouse.path)
+            pending += [editions.path, *editions.folders()]
         while pending:
             versions = Versions(self.spark, pending.pop())
             if files.exists(versions.manifest_folder):
                 yield from versions.superseded()
             else:
-                pending += (f"{versions.path}/{name}" for name in files.subfolders(versions.path))
+                pending += below(versions.path)

@@ -1,37 +1,62 @@
 """Folder trees of binary objects, one file each, keyed by their path below the folder.
 
-Executors list, read and write the objects. Spark's own file source would hold an entry for each of
-them in one process, and pass over empty files and names that start with ``_`` or ``.``.
+Given a whole tree, Spark's file source would hold an entry for each object in one process, and
+pass over empty files and names that start with ``_`` or ``.``. So executors list and read a tree
+that is mounted on them. Any other store is reached through Spark's own file system, with the
+session's settings, a page of names at a time. No process ever holds a whole folder's listing.
 """
 
-import json
+import os
 import re
 import sys
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from urllib.parse import quote
+from functools import partial
+from itertools import batched
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyarrow.parquet import ParquetFile
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rosterhouse.model import BIGINT, BINARY, DOCUMENT, STRING, record
+from rosterhouse.functions.paths import file_name, object_key
+from rosterhouse.model import BIGINT, BINARY, STRING, record
 from rosterhouse.operators.conform import union_all
-from rosterhouse.runtime import checkpoint, literal_rows
+from rosterhouse.runtime import checkpoint, literal_rows, scratch_folder
 from rosterhouse.sources.files import Files
+from rosterhouse.sources.object_sink import DRAFTS, write_objects
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterator[pa.RecordBatch]
+
 _FILE = record(path=STRING, length=BIGINT, content=BINARY)
 _ENTRY = record(key=STRING, length=BIGINT)
 _OBJECT = record(key=STRING, length=BIGINT, content=BINARY)
-# The name that a file has until it is completely written.
-_DRAFT = re.compile(r"\.draft-[0-9a-f]{32}")
+
+_PAGE_ENTRIES = 10_000
 _BATCH_BYTES = 16 * 1024 * 1024
+# A task reads about this much, where opening a file counts as reading some more of it.
+_TASK_BYTES = 128 * 1024 * 1024
+_OPENING_BYTES = 16 * 1024
+
+
+class ObjectStore:
+    """Objects under keys of any spelling. Files are named by ``paths.file_name`` of their key."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+
+    def put(self, objects: DataFrame) -> int:
+        """Store rows of ``key`` and ``content`` as ``write_objects`` does; return how many."""
+        return write_objects(objects.withColumn("key", file_name("key")), self.folder)
+
+    def read(self) -> DataFrame:
+        """``key``, ``length`` and ``content`` of every object."""
+        return read_objects(self.spark, self.folder).withColumn("key", object_key("key"))
 
 
 def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -48,100 +73,87 @@ def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def list_objects(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """``key`` and ``length`` of every object whose key starts with ``prefix``; none is opened.
 
-    The tree is listed level by level, from the subfolder that the prefix names, and the folders
-    of a level side by side. A missing folder has no objects.
+    The tree is listed from the subfolder that the prefix names; a mounted one level by level, and
+    the folders of a level side by side. A missing folder has no objects.
     """
-    uri = _uri(spark, folder)
+    root = Files(spark).resolved(folder)
+    if not root.startswith("file:"):
+        pages = (literal_rows(spark, page, _ENTRY) for page in _pages(spark, root, prefix))
+        return _gathered(spark, pages, _ENTRY)
 
-    def children(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
-        for parent in (key for batch in batches for key in batch["key"].to_pylist()):
-            found = system.get_file_info(FileSelector(f"{root}/{parent}", allow_not_found=True))
-            entries = [
-                {"key": parent + entry.base_name + "/" * (not entry.is_file), "length": entry.size}
-                for entry in found
-                if not _DRAFT.fullmatch(entry.base_name)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(_ENTRY))
-
-    levels, folders = [], literal_rows(spark, [(prefix[: prefix.rfind("/") + 1], None)], _ENTRY)
+    children = partial(_mounted_children, root.removeprefix("file:"), _PAGE_ENTRIES)
+    levels, folders = [], literal_rows(spark, [(_subfolder(prefix), None)], _ENTRY)
     while not folders.isEmpty():
-        listed = _dealt_out(folders).mapInArrow(children, _ENTRY)
+        spread = folders.repartition(spark.sparkContext.defaultParallelism, "key")
+        listed = spread.mapInArrow(children, _ENTRY)
         levels.append(checkpoint(listed.where(F.col("key").startswith(prefix))))
         folders = levels[-1].where(F.col("key").endswith("/"))
     return union_all(levels).where(~F.col("key").endswith("/"))
 
 
-def read_objects(spark: SparkSession, folder: str, prefix: str = "", suffix: str = "") -> DataFrame:
-    """``key``, ``length`` and ``content`` of the objects whose key has that start and end."""
-    uri = _uri(spark, folder)
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
-        objects, held = [], 0
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with system.open_input_file(f"{root}/{entry['key']}") as file:
-                objects.append(entry | {"content": file.read()})
-            if (held := held + entry["length"] + len(entry["key"])) > _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(objects, to_arrow_schema(_OBJECT))
-                objects, held = [], 0
-        yield pa.RecordBatch.from_pylist(objects, to_arrow_schema(_OBJECT))
-
-    wanted = list_objects(spark, folder, prefix).where(F.col("key").endswith(suffix))
-    return _dealt_out(wanted).mapInArrow(read, _OBJECT)
+def read_objects(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """``key``, ``length`` and ``content`` of the objects whose key starts with ``prefix``.
 
-
-def read_entity_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A store that has a small Parquet file per clan and member, as a collection's documents.
-
-    ``{name}.parquet`` becomes the document ``{name}.json``. Each such file has a schema of its own,
-    down to untyped empty lists, and Spark can merge neither those nor conflicting types. So the
-    executors decode the files one by one.
-    """
-
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            documents = [
-                {"write_seq": number, "path": path.as_py(), "data": json.dumps(row, default=str)}
-                for path, content in zip(*batch.columns)
-                for number, row in enumerate(ParquetFile(content.as_buffer()).read().to_pylist())
-            ]
-            yield pa.RecordBatch.from_pylist(documents, to_arrow_schema(DOCUMENT))
-
-    files = read_objects(spark, folder, suffix=".parquet").where("length > 0")
-    renamed = files.select(F.regexp_replace("key", r"\.parquet\z", ".json"), "content")
-    return renamed.toDF("path", "content").mapInArrow(decode, DOCUMENT)
-
-
-def write_objects(objects: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` to the file ``{folder}/{key}``, and return how many there were.
-
-    Executors write their own rows. A file gets its name only once it is complete, so a retried
-    task does no harm. A key that would lead out of the folder fails the job.
+    Where the tree is not mounted, Spark opens no file whose name starts with ``_`` or ``.``, and
+    its content is null. An ``ObjectStore`` has no such names.
     """
-    uri = _uri(objects.sparkSession, folder)
+    root = Files(spark).resolved(folder)
+    if not root.startswith("file:"):
+        pages = (_read_page(spark, root, page) for page in _pages(spark, root, prefix))
+        return _gathered(spark, pages, _OBJECT)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for key, content in zip(batch["key"].to_pylist(), batch["content"]):
-                if {"", ".", ".."} & set(key.split("/")):
-                    raise ValueError(f"not a key below the folder: {key!r}")
-                parent = f"{root}/{key}".rpartition("/")[0]
-                draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-                system.create_dir(parent)
-                with system.open_output_stream(draft, compression=None) as file:
-                    file.write(content.as_buffer())
-                system.move(draft, f"{root}/{key}")
-            yield batch.select(["key"])
+    wanted = list_objects(spark, root, prefix)
+    # Keys are far smaller than the work they stand for, so Spark must not size the tasks.
+    work = wanted.agg(F.sum(F.col("length") + _OPENING_BYTES)).first()[0] or 0
+    tasks = max(work // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    read = partial(_mounted_contents, root.removeprefix("file:"))
+    return wanted.repartition(tasks, "key").mapInArrow(read, _OBJECT)
 
-    return objects.select("key", "content").mapInArrow(write, "key string").count()
 
+def _subfolder(prefix: str) -> str:
+    return prefix[: prefix.rfind("/") + 1]
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    return quote(Files(spark).qualified(folder), safe=":/@").replace("s3a://", "s3://", 1)
 
-
-def _dealt_out(keys: DataFrame) -> DataFrame:
-    """Keys are far smaller than the work they stand for, so Spark must not size the tasks."""
-    return keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "key")
+def _mounted_children(root: str, page_entries: int, batches: Batches) -> Batches:
+    def entries() -> Iterator[dict]:
+        for parent in (key for batch in batches for key in batch["key"].to_pylist()):
+            if os.path.isdir(f"{root}/{parent}") and not re.fullmatch(f"{DRAFTS}/", parent):
+                for entry in os.scandir(f"{root}/{parent}"):
+                    key = parent + entry.name + "/" * entry.is_dir()
+                    yield {"key": key, "length": entry.stat().st_size}
+
+    for page in batched(entries(), page_entries):
+        yield pa.RecordBatch.from_pylist(page, to_arrow_schema(_ENTRY))
+
+
+def _mounted_contents(root: str, batches: Batches) -> Batches:
+    objects, held = [], 0
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        objects.append(entry | {"content": Path(root, entry["key"]).read_bytes()})
+        if (held := held + entry["length"] + len(entry["key"])) > _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(objects, to_arrow_schema(_OBJECT))
+            objects, held = [], 0
+    yield pa.RecordBatch.from_pylist(objects, to_arrow_schema(_OBJECT))
+
+
+def _pages(spark: SparkSession, root: str, prefix: str) -> Iterator[tuple[tuple[str, int], ...]]:
+    entries = Files(spark).walk(root, _subfolder(prefix))
+    wanted = (e for e in entries if e[0].startswith(prefix) and not re.match(f"{DRAFTS}/", e[0]))
+    return batched(wanted, _PAGE_ENTRIES)
+
+
+def _read_page(spark: SparkSession, root: str, page: Sequence[tuple[str, int]]) -> DataFrame:
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{root}/{key}") for key, length in page if length]
+    key = F.substr("path", F.lit(len(root) + 2)).alias("key")
+    opened = scan_files(spark, paths).select(key, "content")
+    objects = literal_rows(spark, page, _ENTRY).join(opened, "key", "left")
+    return objects.withColumn("content", F.expr("if(length = 0, X'', content)"))
+
+
+def _gathered(spark: SparkSession, pages: Iterable[DataFrame], schema: StructType) -> DataFrame:
+    """Write one page after another to the shared folder, and read them as one table."""
+    path = scratch_folder(spark, "objects")
+    Files(spark).make_folder(path)
+    for page in pages:
+        page.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)

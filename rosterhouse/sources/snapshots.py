@@ -4,27 +4,38 @@ from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterhouse.functions.times import from_micros, to_micros
 from rosterhouse.model import (
+    BIGINT,
     CLAN_SNAPSHOT,
+    DOUBLE,
     INT,
     PLAYER_SNAPSHOT,
     SNAPSHOT_KEY,
     STRING,
     TABLES,
+    TIMESTAMP,
     Snapshots,
     record,
 )
+from rosterhouse.operators.conform import union_all
+from rosterhouse.operators.dedup import greatest_instant
 from rosterhouse.operators.joins import broadcast_if_small
-from rosterhouse.runtime import literal_rows
+from rosterhouse.runtime import concurrently, literal_rows
 from rosterhouse.sources.files import Files
-from rosterhouse.sources.tables import TableSet
+from rosterhouse.sources.tables import TableSet, Versions
 
 SNAPSHOT_SCHEMAS = {"clans": CLAN_SNAPSHOT, "members": PLAYER_SNAPSHOT}
+_RAW_SCHEMAS = {
+    f"{name}_by_hour": StructType([*schema, *record(payload=STRING, load=INT, run_hour=BIGINT)])
+    for name, schema in SNAPSHOT_SCHEMAS.items()
+}
+_WITHDRAWAL = record(withdrawn_ts=TIMESTAMP, withdrawn_by=INT)
+_WITHDRAWS = "-withdraws"
 _STAGED_SCHEMAS = {name: spec.schema for name, spec in TABLES.items()}
 
 
@@ -32,33 +43,111 @@ class RawStore:
     """Nested snapshots, written in loads that are numbered from 1 and appear whole.
 
     Beside its typed columns, a row keeps its JSON ``payload``, so that fields which the model does
-    not know yet can be read later. Loads are never rewritten: a snapshot that a later load holds
-    again is replaced on reading.
+    not know yet can be read later. A load is partitioned by the hour of its runs. Loads are never
+    rewritten: a snapshot that a later load holds again, or withdraws, is left out on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        extra = record(payload=STRING, load=INT).fields
-        schemas = {name: StructType(s.fields + extra) for name, s in SNAPSHOT_SCHEMAS.items()}
-        self._loads = TableSet(spark, path, schemas)
-        self.versions = self._loads.versions
+        self.spark = spark
+        self.versions = Versions(spark, path)
 
     def last_load(self) -> int:
         return self.versions.latest().version
 
-    def write(self, snapshots: Snapshots, label: str | None = None) -> None:
-        """Add a load. It must hold whole runs, as streams take it up once it is published."""
-        load = F.lit(self.last_load() + 1)
-        parts = {name: rows.withColumn("load", load) for name, rows in snapshots._asdict().items()}
-        self._loads.append(parts, label)
+    def write(
+        self, snapshots: Snapshots, label: str | None = None, withdraw: DataFrame | None = None
+    ) -> None:
+        """Add a load. It must hold whole runs, as streams take it up once it is published.
+
+        In the same step, earlier loads lose the runs whose ``snapshot_ts`` is listed in ``withdraw``.
+        """
+        base = self.versions.latest()
+        folder = self.versions.new_folder(base) + _WITHDRAWS * (withdraw is not None)
+        path, load = f"{self.versions.path}/{folder}", F.lit(base.version + 1)
+        parts = dict(zip(_RAW_SCHEMAS, snapshots))
+
+        def write(name: str) -> None:
+            rows = parts[name].withColumns({"load": load, "run_hour": _hour("snapshot_ts")})
+            by_hour = rows.to(_RAW_SCHEMAS[name]).hint("rebalance", "run_hour")
+            by_hour.write.partitionBy("run_hour").parquet(f"{path}/{name}")
+
+        concurrently(self.spark, write, parts)
+        if withdraw is not None:
+            runs = withdraw.select("snapshot_ts", load).toDF(*_WITHDRAWAL.names)
+            runs.write.parquet(f"{path}/withdrawn")
+        self.versions.publish(base, [*base.folders, folder], label=label)
 
     def read(self, after: int = 0, until: int | None = None, payloads: bool = False) -> Snapshots:
         """The snapshots of the loads that follow load ``after``, up to load ``until``."""
-        until = self.last_load() if until is None else until
-        stored = Snapshots(**self._loads.read(slice(after, until)))
-        if until - after > 1:
-            stored = _without_replaced(stored)
-        unwanted = ["load"] if payloads else ["load", "payload"]
-        return Snapshots(*(rows.drop(*unwanted) for rows in stored))
+        return _as_given(self._valid(self.versions.folders()[after:until]), payloads)
+
+    def read_recent(self, after: int = 0, until: int | None = None) -> Snapshots:
+        """Like ``read``, for those who want each clan's newest snapshot.
+
+        The members of an hour that has no such snapshot are left out, and their files unopened.
+        """
+        stored = self._valid(self.versions.folders()[after:until])
+        newest = stored.clans.groupBy("clan_tag").agg(F.max("run_hour").alias("run_hour"))
+        hours = [hour for (hour,) in newest.select("run_hour").distinct().collect()]
+        return _as_given(stored._replace(members=stored.members.where(_is_among(hours))))
+
+    def withdrawn_runs(self, after: int = 0, until: int | None = None) -> DataFrame | None:
+        """The ``snapshot_ts`` of the runs that these loads withdraw; ``None`` if none does."""
+        withdrawals = self._withdrawals(self.versions.folders()[after:until])
+        return None if withdrawals is None else withdrawals.selectExpr("withdrawn_ts snapshot_ts")
+
+    def last_run_size(self) -> DataFrame:
+        """``snapshot_ts`` and stored ``length`` in bytes of the newest run; no row without one.
+
+        Of a file that also holds other runs or replaced rows, the run has its share by rows.
+        """
+        folders = self.versions.folders()
+        run = greatest_instant(self._valid(folders).clans, "snapshot_ts")
+        if run is None:
+            return literal_rows(self.spark, [], record(snapshot_ts=TIMESTAMP, length=DOUBLE))
+        columns = [*SNAPSHOT_KEY, "load", "_metadata.file_path", "_metadata.file_size"]
+        of_hour = F.col("run_hour") == _hour(F.lit(run))
+        stored = Snapshots(*(rows.where(of_hour).select(columns) for rows in self._scan(folders)))
+        per_row = union_all(stored).groupBy("file_path").agg(F.expr("max(file_size) / count(*) AS n"))
+        own = union_all(self._valid(folders, stored)).where(F.col("snapshot_ts") == run)
+        by_file = own.groupBy("snapshot_ts", "file_path").count().join(per_row, "file_path")
+        return by_file.groupBy("snapshot_ts").agg(F.expr("round(sum(count * n)) AS length"))
+
+    def _scan(self, folders: list[str]) -> Snapshots:
+        def scan(name: str) -> DataFrame:
+            if not folders:
+                return literal_rows(self.spark, [], _RAW_SCHEMAS[name])
+            # Spark otherwise refuses partitions that lie below several roots.
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            return reader.schema(_RAW_SCHEMAS[name]).parquet(*(f"{at}/{name}" for at in folders))
+
+        return Snapshots(*map(scan, _RAW_SCHEMAS))
+
+    def _valid(self, folders: list[str], stored: Snapshots | None = None) -> Snapshots:
+        """The rows of some loads, or those of them given, that no later one replaces."""
+        stored = stored or self._scan(folders)
+        if (withdrawals := self._withdrawals(folders[1:])) is not None:
+            listed = broadcast_if_small(withdrawals)
+            withdrawn = F.expr("snapshot_ts = withdrawn_ts AND load < withdrawn_by")
+            stored = Snapshots(*(rows.join(listed, withdrawn, "left_anti") for rows in stored))
+        return _without_replaced(stored) if len(folders) > 1 else stored
+
+    def _withdrawals(self, folders: list[str]) -> DataFrame | None:
+        paths = [f"{folder}/withdrawn" for folder in folders if folder.endswith(_WITHDRAWS)]
+        return self.spark.read.schema(_WITHDRAWAL).parquet(*paths) if paths else None
+
+
+def _hour(instant: Column | str) -> Column:
+    return F.floor(F.unix_seconds(instant) / 3600)
+
+
+def _is_among(hours: list[int]) -> Column:
+    return F.expr(f"run_hour IN ({', '.join(map(str, hours)) or 'NULL'})")
+
+
+def _as_given(stored: Snapshots, payloads: bool = False) -> Snapshots:
+    unwanted = ["load", "run_hour"] if payloads else ["load", "run_hour", "payload"]
+    return Snapshots(*(rows.drop(*unwanted) for rows in stored))
 
 
 def _without_replaced(stored: Snapshots) -> Snapshots:
@@ -74,10 +163,14 @@ def _without_replaced(stored: Snapshots) -> Snapshots:
 
 
 class Staged(NamedTuple):
-    """The seven normalized tables as of a run. Without any run, they are empty."""
+    """The seven normalized tables as of a run. Without any run, they are empty.
+
+    ``label`` names the write that staged them, for jobs that must take it up only once.
+    """
 
     snapshot_ts: datetime | None
     tables: dict[str, DataFrame]
+    label: str | None = None
 
 
 class StagingArea:
@@ -89,17 +182,15 @@ class StagingArea:
 
     def write(self, snapshot_ts: datetime, tables: Mapping[str, DataFrame]) -> Staged:
         """Stage ``tables`` under a run, in place of any that were staged under it before."""
-        run = self._run(to_micros(snapshot_ts))
-        run.replace(tables)
-        return Staged(snapshot_ts, run.read())
+        self._run(to_micros(snapshot_ts)).replace(tables)
+        return self._staged(to_micros(snapshot_ts))
 
     def newest(self) -> Staged:
         """The latest run whose tables were all written."""
         runs = map(int, Files(self.spark).subfolders(self.path))
         for micros in sorted(runs, reverse=True):
-            run = self._run(micros)
-            if run.versions.latest().version:
-                return Staged(from_micros(micros), run.read())
+            if self._run(micros).versions.latest().version:
+                return self._staged(micros)
         return self.nothing()
 
     def nothing(self) -> Staged:
@@ -107,5 +198,9 @@ class StagingArea:
         empty = {name: literal_rows(self.spark, [], s) for name, s in _STAGED_SCHEMAS.items()}
         return Staged(None, empty)
 
+    def _staged(self, micros: int) -> Staged:
+        run = self._run(micros)
+        return Staged(from_micros(micros), run.read(), f"{micros}-{run.versions.latest().version}")
+
     def _run(self, micros: int) -> TableSet:
         return TableSet(self.spark, f"{self.path}/{micros}", _STAGED_SCHEMAS)

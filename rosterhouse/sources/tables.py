@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rosterhouse.operators.dedup import keep_first
-from rosterhouse.runtime import concurrently, literal_rows, together
+from rosterhouse.runtime import concurrently, literal_rows
 from rosterhouse.sources.files import Files
 
 # Appended folders are gathered into one whenever this many of like age have piled up.
@@ -191,15 +191,12 @@ class HistoryTable(Table):
         latest = self.versions.latest()
         return self._scan(latest, latest.folders[max(len(_closed(latest)) - with_last_closed, 0) :])
 
-    def replace_active(self, active: DataFrame, closed: DataFrame, label: str | None) -> None:
-        """Replace the active rows and add ``closed`` ones, in one step."""
+    def replace_active(self, active: DataFrame, closed: DataFrame | None, label: str | None) -> None:
+        """Replace the active rows and add any ``closed`` ones, in one step."""
         base = self.versions.latest()
         if label is None or base.label != label:
-            written = together(
-                self.spark,
-                lambda: self._save(base, closed, "-closed"),
-                lambda: self._save(base, active),
-            )
+            parts = [(active, "")] if closed is None else [(closed, "-closed"), (active, "")]
+            written = concurrently(self.spark, lambda part: self._save(base, *part), parts)
             folders = self._gathered(base, _closed(base)) + written
             self.versions.publish(base, folders, active.schema, label)
 

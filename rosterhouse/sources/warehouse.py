@@ -1,16 +1,29 @@
 """The seven warehouse tables and the merges that maintain them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rosterhouse.model import TABLES, TableSpec
+from rosterhouse.model import STRING, TABLES, TableSpec, record
 from rosterhouse.operators import constraints, scd
 from rosterhouse.operators.ids import greatest_id
 from rosterhouse.operators.joins import broadcast_if_small
-from rosterhouse.sources.tables import HistoryTable, Table
+from rosterhouse.runtime import literal_rows
+from rosterhouse.sources.bucketed import BucketedTable
+from rosterhouse.sources.files import Files
+from rosterhouse.sources.tables import HistoryTable, Table, Versions
+
+
+class TableState(NamedTuple):
+    """Names one published state of a warehouse table."""
+
+    edition: int
+    version: int
 
 
 class Warehouse:
@@ -20,9 +33,13 @@ class Warehouse:
     table until the first merge, and is never written to.
 
     A merge publishes a table in one step, so a version is never closed without its successor.
-    It reads and rewrites open versions only, and raises ``QualityError`` rather than store a null
-    or repeated key. Merging the same rows again finds nothing to do. A merge that has the ``label``
-    of the one before it is a retry, and only finishes what that one left undone.
+    It rewrites only open versions, or the buckets of the players who changed, and raises
+    ``QualityError`` rather than store a null or repeated key. Merging the same rows again finds
+    nothing to do. A merge that has the ``label`` of the one before it is a retry, and only finishes
+    what that one left undone.
+
+    To replace all seven tables in one step, they are written as a new *edition*. Later merges
+    carry on in that.
     """
 
     def __init__(
@@ -30,11 +47,22 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.path = path
+        self.editions = Versions(spark, f"{path}/editions")
         self._adopted = dict(adopted or {})
 
-    def stored(self, name: str) -> Table:
-        kind = HistoryTable if TABLES[name].keeps_history else Table
-        return kind(self.spark, f"{self.path}/{name}", TABLES[name].stored_schema)
+    def stored(self, name: str) -> Table | BucketedTable:
+        spec, path = TABLES[name], f"{self._home()}/{name}"
+        if spec.bucket_key:
+            return BucketedTable(self.spark, path, spec.bucket_key, spec.keys, spec.schema)
+        return (HistoryTable if spec.keeps_history else Table)(self.spark, path, spec.stored_schema)
+
+    def change_log(self, name: str) -> Table:
+        return Table(self.spark, f"{self._home()}/changes/{name}")
+
+    def quarantine(self, name: str) -> Table:
+        """The rows that constraints have kept out of a table, each with the ``rule`` it broke."""
+        schema = StructType([*TABLES[name].stored_schema, *record(rule=STRING)])
+        return Table(self.spark, f"{self._home()}/quarantine/{name}", schema)
 
     def read(self, name: str) -> DataFrame:
         """A table with all its versions. Only a missing table reads as empty; errors are raised."""
@@ -43,23 +71,87 @@ class Warehouse:
         return self.stored(name).read()
 
     def read_all(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in TABLES}
+        """All seven tables by name, from one and the same edition."""
+        edition = Warehouse(self.spark, self._home(), self._adopted)
+        return {name: edition.read(name) for name in TABLES}
+
+    def read_active(self, name: str, with_last_closed: bool = False) -> DataFrame:
+        """A table without the files that hold only closed versions, or all but the last of them."""
+        if TABLES[name].keeps_history and not self._stands_in(name):
+            return self.stored(name).read_active(with_last_closed)
+        return self.read(name)
+
+    def read_within(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The active rows that agree with a row of ``wanted``. Other buckets are not opened."""
+        listed = broadcast_if_small(wanted)
+        if TABLES[name].bucket_key in wanted.columns and not self._stands_in(name):
+            table = self.stored(name)
+            rows = table.read_buckets(table.buckets_of(listed))
+        else:
+            rows = self.read_active(name)
+        return rows.join(listed, wanted.columns, "left_semi")
 
     def current(self, name: str) -> DataFrame:
         """A table's present state in its business columns: one row per key."""
-        spec, rows = TABLES[name], self._changeable(name)
+        spec, rows = TABLES[name], self.read_active(name)
         if spec.keeps_history:
             rows = scd.current_versions(rows, spec.keys)
         return rows.select(*spec.schema.names)
 
     def changes(self, name: str) -> DataFrame:
         """The rows that the last merge found new, changed or rejected, by ``change_type``."""
-        return self._change_log(name).read()
+        return self.change_log(name).read()
 
     def rejected(self, name: str) -> DataFrame:
         """The changes that the last merge refused, as they were not later than the open version."""
         return self.changes(name).where(F.col("change_type") == scd.REJECTED)
 
+    def state(self, name: str) -> TableState:
+        return TableState(self.editions.latest().version, self.stored(name).versions.latest().version)
+
+    def changes_since(self, name: str, earlier: TableState) -> DataFrame | None:
+        """The new and changed rows that lead from an ``earlier`` state to the present one.
+
+        They are known if at most one merge lies between the two. Otherwise, as after a repair or a
+        new edition, the answer is ``None``.
+        """
+        columns = [field for field in TABLES[name].stored_schema if field.name != "end_date"]
+        schema = StructType([*columns, *record(change_type=STRING, changed_columns=STRING)])
+        now, label = self.state(name), self.stored(name).versions.latest().label
+        if now == earlier:
+            return literal_rows(self.spark, [], schema)
+        logged = f"{self.change_log(name).path}/{label}"
+        is_next = earlier.version and now == earlier._replace(version=earlier.version + 1)
+        if is_next and Files(self.spark).exists(logged):
+            return scd.accepted(self.spark.read.schema(schema).parquet(logged))
+        return None
+
+    def find_changes(
+        self,
+        name: str,
+        incoming: DataFrame,
+        at: datetime | None = None,
+        within: DataFrame | None = None,
+    ) -> DataFrame:
+        """What ``merge`` would find to do. Nothing is written."""
+        spec = TABLES[name]
+        incoming = incoming.to(spec.schema)
+        rivals = self.read_active(name) if within is None else self.read_within(name, within)
+        if spec.bucket_key:
+            return scd.diff_aligned(self.stored(name).aligned(incoming), rivals, spec.keys)
+        if not spec.keeps_history:
+            return scd.diff(incoming, rivals, spec.keys)
+        if at is None:
+            raise ValueError(f"{name} keeps history, so a merge needs the time of its snapshot")
+        return scd.history_changes(rivals, incoming, spec.keys, at)
+
+    def with_changes(self, name: str, changes: DataFrame) -> DataFrame:
+        """The whole table as ``changes`` would leave it. Nothing is checked or written."""
+        spec, stored = TABLES[name], self.read(name)
+        if spec.keeps_history:
+            return scd.apply_history_changes(stored, changes, spec.keys, self._last_id(name))
+        return scd.upsert(stored, changes, spec.keys)
+
     def merge(
         self,
         name: str,
@@ -71,59 +163,73 @@ class Warehouse:
         """Merge one row per key. A history table needs the instant ``at`` which they were seen.
 
         If every incoming key agrees with a row of ``within``, such as the players of a load, then
-        only such stored rows are shuffled and compared.
+        only such stored rows are compared.
         """
-        spec, stored = TABLES[name], self._changeable(name)
-        incoming, rivals = incoming.to(spec.schema), stored
-        if within is not None:
-            rivals = stored.join(broadcast_if_small(within), within.columns, "left_semi")
-        if not spec.keeps_history:
-            changes = scd.diff(incoming, rivals, spec.keys)
-        elif at is None:
-            raise ValueError(f"{name} keeps history, so a merge needs the time of its snapshot")
-        else:
-            changes = scd.history_changes(rivals, incoming, spec.keys, at)
-        self._apply(spec, stored, changes, label)
+        self._apply(TABLES[name], self.find_changes(name, incoming, at, within), label)
 
     def merge_observed(self, name: str, observations: DataFrame, label: str | None = None) -> None:
         """Merge the states seen over many snapshots, one per key and ``start_date``, at once."""
-        spec, stored = TABLES[name], self._changeable(name)
-        self._apply(spec, stored, scd.observed_changes(stored, observations, spec.keys), label)
+        spec = TABLES[name]
+        changes = scd.observed_changes(self.read_active(name), observations, spec.keys)
+        self._apply(spec, changes, label)
+
+    def end_versions(self, name: str, ends: DataFrame) -> None:
+        """Give the open versions with the ``id`` of a row of ``ends`` its ``end_date``."""
+        ended = scd.end_versions(self.read_active(name), ends)
+        self.stored(name).replace_active(ended, closed=None, label=None)
+
+    def restore(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows``, which have any ids and dates already, the whole table."""
+        table, rows = self.stored(name), rows.to(TABLES[name].stored_schema)
+        if TABLES[name].keeps_history:
+            table.replace_active(scd.open_versions(rows), scd.closed_versions(rows), label=None)
+        else:
+            table.replace(rows)
+
+    @contextmanager
+    def next_edition(self, label: str | None = None) -> Iterator["Warehouse"]:
+        """An empty warehouse that replaces this one, all at once, if the block raises nothing."""
+        base = self.editions.latest()
+        folder = self.editions.new_folder(base)
+        yield Warehouse(self.spark, f"{self.editions.path}/{folder}")
+        self.editions.publish(base, [folder], label=label)
+
+    def _home(self) -> str:
+        return next(iter(self.editions.folders()), self.path)
 
     def _stands_in(self, name: str) -> bool:
         return name in self._adopted and not self.stored(name).exists()
 
-    def _changeable(self, name: str, with_last_closed: bool = False) -> DataFrame:
-        if TABLES[name].keeps_history and not self._stands_in(name):
-            return self.stored(name).read_active(with_last_closed)
-        return self.read(name)
+    def _last_id(self, name: str) -> int:
+        """The last merge gave out the greatest id, to a version that it left open or closed."""
+        return greatest_id(self.read_active(name, with_last_closed=True))
 
-    def _change_log(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/changes/{name}")
-
-    def _apply(
-        self, spec: TableSpec, stored: DataFrame, changes: DataFrame, label: str | None
-    ) -> None:
+    def _apply(self, spec: TableSpec, changes: DataFrame, label: str | None) -> None:
         """Write as little as the changes allow: nothing, the new rows, or all that can change."""
-        table = self.stored(spec.name)
-        changes = self._change_log(spec.name).replace(changes, label)
-        types = _checked_change_types(changes, spec)
-        rewrite = self._stands_in(spec.name) or scd.CHANGED in types
+        table, log = self.stored(spec.name), self.change_log(spec.name)
+        changes = log.replace(changes, label)
+        # A merged version is labelled with the folder of the changes that made it.
+        (origin,) = log.versions.latest().folders
+        types, stands_in = _checked_change_types(changes, spec), self._stands_in(spec.name)
+        rewrite = stands_in or scd.CHANGED in types
         if not rewrite and scd.NEW not in types:
             table.create()
+        elif spec.keeps_history and rewrite:
+            active, last_id = self.read_active(spec.name), self._last_id(spec.name)
+            rows = scd.apply_history_changes(active, changes, spec.keys, last_id)
+            table.replace_active(scd.open_versions(rows), scd.closed_versions(rows), origin)
         elif spec.keeps_history:
-            # The last merge gave out the greatest id, to a version that it left open or closed.
-            last_id = greatest_id(self._changeable(spec.name, with_last_closed=True))
-            if rewrite:
-                rows = scd.apply_history_changes(stored, changes, spec.keys, last_id)
-                table.replace_active(scd.open_versions(rows), scd.closed_versions(rows), label)
-            else:
-                rows = scd.opened_versions(changes, spec.keys, stored.columns, last_id)
-                table.append(rows, label)
+            columns, last_id = spec.stored_schema.names, self._last_id(spec.name)
+            table.append(scd.opened_versions(changes, spec.keys, columns, last_id), origin)
+        elif spec.bucket_key and not stands_in:
+            buckets = table.buckets_of(changes)
+            arriving = table.aligned(changes.select(spec.schema.names))
+            rows = scd.upsert_aligned(table.read_buckets(buckets), arriving, spec.keys)
+            table.replace_buckets(rows, buckets, origin)
         elif rewrite:
-            table.replace(scd.upsert(stored, changes, spec.keys), label)
+            table.replace(self.with_changes(spec.name, changes), origin)
         else:
-            table.append(changes.select(*stored.columns), label)
+            table.append(changes.select(spec.schema.names), origin)
 
 
 def _checked_change_types(changes: DataFrame, spec: TableSpec) -> set[str]:

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterhouse.jobs import icons, marts, staging
+from rosterhouse.jobs import icons, mart_upkeep, staging
 from rosterhouse.model import BOOLEAN, TABLES, TIMESTAMP, Snapshots, record
 from rosterhouse.operators.dedup import greatest_instant
 from rosterhouse.operators.joins import broadcast_if_small
@@ -79,7 +79,7 @@ class WarehouseLoader(RawStoreJob):
         self._merge(carried, fresh, last_applied, label)
         together(
             self.spark,
-            lambda: marts.refresh_marts(self.lake),
+            lambda: mart_upkeep.update_marts(self.lake),
             lambda: self._rosters.replace(snapshots.newest(carried, fresh, unique=1)._asdict()),
         )
         # Written last: until the runs are listed, a retry goes through the batch again.

@@ -1,6 +1,7 @@
 """The icon job, against a slow and literal reading of each page's tree. The markup is made up."""
 
 import re
+from collections import Counter
 from hashlib import sha256
 from html.parser import HTMLParser
 
@@ -137,6 +138,14 @@ def test_from_pages_to_linked_icons(request, spark, tables):
     assert any(link for *_, link in camps)
     assert_same_rows(rows(icons.camp_icon_links(spark, folder)), camps)
 
+    linked = Counter(link for *_, link in camps)
+    published = [
+        (key, len(fetched[url]), sha256(fetched[url]).hexdigest(), linked[key])
+        for key, url in stored.items()
+    ]
+    unlinked = (None, None, None, linked[None])
+    assert_same_rows(rows(icons.icon_publish(spark, folder)), [*published, unlinked])
+
 
 def test_a_second_run_replaces_icons_and_reports_what_it_could_not_fetch(spark, lake, tmp_path):
     listing = {"listing_id": 1, "category": "Category:Heroes", "categorymembers": [{"title": "K"}]}
@@ -164,8 +173,11 @@ def test_links_name_files_and_outlast_the_next_merge(spark, lake, tmp_path):
     assert cli.main(["icons", folder, lake.path, "--files", str(tmp_path / "files")], spark) == 0
     linked = rows(lake.warehouse.read("player_camp").select("icon_link"))
     assert (tmp_path / "files" / linked[0][0]).read_bytes() == b"picture"
+    state = lake.warehouse.state("player_camp")
     merge_staged(lake)
+    assert cli.main(["icons", folder, lake.path, "--files", str(tmp_path / "files")], spark) == 0
     assert rows(lake.warehouse.read("player_camp").select("icon_link")) == linked
+    assert lake.warehouse.state("player_camp") == state
 
 
 def test_a_caption_may_cover_every_level(spark, tmp_path):

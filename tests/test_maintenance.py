@@ -1,13 +1,25 @@
 """The occasional jobs, run from the command line on a lake that has data of its own."""
 
+import json
+
 import pytest
 
 from rosterhouse import cli
 from rosterhouse.functions.times import OPEN_END
-from rosterhouse.jobs import ingest, maintenance
+from rosterhouse.jobs import ingest, maintenance, merge, staging
 from rosterhouse.plans import snapshots
 from rosterhouse.sources.inputs import Inputs
-from tests.builders import at, clan, crawl, input_table, member, snapshots_of, write_inputs
+from tests.builders import (
+    at,
+    clan,
+    crawl,
+    input_table,
+    item,
+    local_path,
+    member,
+    snapshots_of,
+    write_inputs,
+)
 from tests.compare import rows
 
 
@@ -65,3 +77,41 @@ def test_thinning_leaves_every_newest_roster_whole(spark, lake, awkward_dir):
     raw = Inputs(spark, awkward_dir).snapshots()
     before, after = (snapshots.newest(parts) for parts in (raw, maintenance.thin(raw, lake)))
     assert list(map(rows, before)) == list(map(rows, after))
+
+
+def test_a_player_has_left_at_the_first_complete_snapshot_without_them(spark, lake, tmp_path):
+    def load(*given: dict) -> None:
+        lake.raw.write(snapshots_of(spark, list(given)))
+        staged = staging.stage(staging.update_newest(lake), lake)
+        lake.warehouse.merge("player", staged.tables["player"], staged.snapshot_ts)
+
+    load(clan("#A", 0, members=1), member("#A", 0, "#LEFT"), clan("#B", 0), member("#B", 0, "#LOST"))
+    emptied = [clan("#A", hours, members=0) for hours in (2, 3)]
+    load(clan("#A", 1, members=1), *emptied, clan("#B", 1))
+    for _ in range(2):
+        assert cli.main(["close-departed", str(tmp_path), lake.path], spark) == 0
+        assert lake.warehouse.state("player").version == 2
+    load(clan("#A", 4, members=1), member("#A", 4, "#LEFT"))
+
+    versions = lake.warehouse.read("player")
+    assert rows(versions.select("tag", "start_date", "end_date")) == [
+        ("#LEFT", at(0), at(2)),
+        ("#LEFT", at(4), OPEN_END),
+        ("#LOST", at(0), OPEN_END),
+    ]
+    assert versions.select("id").distinct().count() == 3
+
+
+def test_a_profile_is_one_nested_json_line(spark, lake):
+    camp = {"troops": [item("bow", None), item("Hog", 10)], "league": {"id": 7, "name": "Gold"}}
+    staging.stage(snapshots_of(spark, [clan("#A", 0, name="A"), member("#A", 0, "#P", **camp)]), lake)
+    merge.merge_staged(lake)
+    assert cli.main(["export-profiles", lake.path], spark) == 0
+    (folder,) = lake.export("player_profiles").versions.folders()
+    profile = json.loads("".join(file.read_text() for file in local_path(folder).glob("*.json")))
+    assert (profile["clan"]["name"], profile["league"]) == ("A", camp["league"])
+    assert [(held["name"], held.get("level")) for held in profile["camp"]] == [
+        ("Hog", 10),
+        ("bow", None),
+    ]
+    assert profile["achievements"] == []

@@ -106,6 +106,8 @@ def test_a_merge_reports_what_it_rejects_and_only_appends_what_is_new(spark, lak
     assert rows(lake.warehouse.rejected("player").select("name")) == [("Earlier Ann",)]
     assert [name for _, _, name, *_ in rows(lake.warehouse.read("player"))] == ["Ann", "Bob"]
     assert after[:-1] == before
+    refused = scd.rejected_values(lake.warehouse.changes("player"), PLAYER.keys, PLAYER.values)
+    assert rows(refused.drop("stored_id")) == [("P", "name", at(5), at(4), "Ann", "Earlier Ann")]
 
 
 def test_items_of_one_name_merge_unless_their_identity_says_more(spark):

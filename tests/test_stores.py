@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterhouse.jobs import ingest
+from rosterhouse.jobs import ingest, staging, top_players
 from rosterhouse.model import INT, PLAYER, PLAYER_SNAPSHOT, TABLES, record
 from rosterhouse.operators.constraints import QualityError
 from rosterhouse.plans import documents, sizes
@@ -109,6 +109,32 @@ def test_writing_a_raw_snapshot_again_replaces_just_that_snapshot(spark, lake):
     assert rows(stored.members.select("tag")) == [("#KEPT",), ("#NEW",)]
 
 
+def test_runs_without_any_clans_newest_snapshot_stay_unopened(spark, lake):
+    for first in (0, 10):
+        hours = {hour: "#STALE" if hour < 4 else "#A" for hour in range(first, first + 10)}
+        runs = [(clan(tag, n), member(tag, n, "#P", trophies=n)) for n, tag in hours.items()]
+        lake.raw.write(snapshots_of(spark, [row for run in runs for row in run]))
+    files = local_path(lake.raw.versions.path).glob("*/members*/*/*.parquet")
+    for hour, file in enumerate(sorted(files, key=lambda file: file.parent.name)):
+        if hour not in (3, 19):
+            # Made unreadable for the test: opening it would fail the query.
+            file.write_bytes(b"no Parquet")
+    assert hour == 19
+    assert rows(top_players.from_nested_files(lake)) == [("#A", None, 19), ("#STALE", None, 3)]
+    assert rows(staging.update_newest(lake).members.select("trophies")) == [(3,), (19,)]
+
+
+def test_a_withdrawn_run_gives_way_to_the_one_before_it(spark, lake):
+    runs = [clan("#A", 0), member("#A", 0, "#OLD"), clan("#A", 1), member("#A", 1, "#NEW")]
+    lake.raw.write(snapshots_of(spark, runs))
+    staging.update_newest(lake)
+    spoilt = frame(spark, "snapshot_ts timestamp", [(at(1),)])
+    lake.raw.write(snapshots_of(spark, []), withdraw=spoilt)
+    for left in (lake.raw.read(), staging.recent_snapshots(lake), staging.update_newest(lake)):
+        assert rows(left.members.select("tag")) == [("#OLD",)]
+    assert rows(lake.raw.last_run_size().select("snapshot_ts")) == [(at(0),)]
+
+
 def test_an_unfinished_staged_run_is_not_the_newest(lake):
     local_path(lake.staging.path, "5", "v00000001-unfinished", "clan").mkdir(parents=True)
     staged = lake.staging.newest()
@@ -134,6 +160,19 @@ def test_documents_get_rising_ids_and_are_deleted_one_by_one(spark, lake):
     assert rows(lake.documents.read()) == [row for row in first if row[1] != "a/1"] + [second]
 
 
+def test_a_stored_collection_is_searched_without_parsing_and_reads_back_unchanged(spark, lake):
+    # The malformed documents are made up for the test.
+    texts = ['{"n":1}', '{"n":1.0}', '{"n":0.5}', '{ "z": 0, "n": 1 }', '{"n":', "null", "", None]
+    given = frame(spark, "path string, data string", [("a", text) for text in texts])
+    stored = lake.documents.append(given)
+    assert [data for *_, data in rows(stored)] == texts
+    assert lake.documents.table.read().where("data IS NULL").count() == 4
+
+    found = documents.find(lake.documents.parsed(), documents.matching(equals={"n": 1}))
+    assert sorted(data for *_, data in rows(found)) == [texts[3], texts[0]]
+    assert "parseJson" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_flat_tables_give_back_every_nested_value(spark, lake, awkward_dir):
     members, table = Inputs(spark, awkward_dir).read("player_snapshots"), lake.wide("member")
     table.replace_dates(ingest.flat_rows(members))

@@ -10,9 +10,19 @@ from pyspark.errors import StreamingQueryException
 from rosterhouse.functions.times import OPEN_END, utc_text
 from rosterhouse.queries import streams_sql
 from rosterhouse.sources.tables import StoredTable, Versions
-from rosterhouse.streaming import documents, loads, run_log, snapshots
+from rosterhouse.streaming import crawls, documents, loads, run_log, snapshots
 from tests.awkward import awkward_tables
-from tests.builders import at, clan, item, local_path, member, snapshots_of, write_file
+from tests.builders import (
+    at,
+    clan,
+    crawl,
+    item,
+    local_path,
+    member,
+    response,
+    snapshots_of,
+    write_file,
+)
 from tests.compare import assert_matches_sql, rows
 
 
@@ -38,6 +48,7 @@ INBOX_JOBS = {
     snapshots.TopPlayers: (streams_sql.STREAM_TOP_PLAYER, "/live/"),
     snapshots.SnapshotCompleteness: (streams_sql.STREAM_SNAPSHOT_COMPLETENESS, "/state/"),
     documents.DocumentLanding: (streams_sql.STREAM_DOCUMENT_LANDING, "/live/documents/clan"),
+    crawls.CrawlAssembly: (streams_sql.STREAM_CRAWL_ASSEMBLY, "/raw"),
     run_log.TaskDurations: (streams_sql.STREAM_TASK_DURATIONS, "/live/"),
 }
 
@@ -92,6 +103,27 @@ def test_landing_never_reads_what_it_has_landed(lake, tmp_path):
     assert rows(job.result()) == [("a/b/member1", 0, "member"), ("a/b/member2", 0, "bad_data")]
 
 
+def test_an_answer_completes_changes_or_withdraws_a_crawl(lake, tmp_path):
+    *lists, detail = crawl(0, {"#A": {"#P": {"trophies": 1}}})
+    *_, refetched = crawl(0, {"#A": {"#P": {"trophies": 2}}}, first_id=10)
+    # The cut body is made up for the test.
+    spoiling = response(20, 0, "ranking", "7", '{"items": [')
+    batches = [[detail], lists, [refetched], [detail | {"response_id": 5}], [spoiling]]
+    job, seen = crawls.CrawlAssembly(lake, str(tmp_path)), []
+    for number, batch in enumerate(batches):
+        write_file(tmp_path / "api_responses" / f"{number}.parquet", "api_responses", batch)
+        job.catch_up()
+        (status,) = rows(job.result().select("response_count", "complete", "trophy_sum"))
+        seen.append((*status, rows(lake.raw.read().members.select("trophies")), lake.raw.last_load()))
+    assert seen == [
+        (1, False, None, [], 0),
+        (4, True, 1, [(1,)], 1),
+        (5, True, 2, [(2,)], 2),
+        (6, True, 2, [(2,)], 2),
+        (7, False, None, [], 3),
+    ]
+
+
 def test_a_load_is_not_staged_before_it_is_whole(spark, lake):
     lake.raw.write(snapshots_of(spark, [clan("#A", 0), member("#A", 0, "#P")]))
     unfinished = local_path(lake.raw.versions.path, "v00000002-unfinished", "clans", "0.parquet")
