@@ -56,8 +56,9 @@ def top_rows(numbers: Slices, eligible: np.ndarray, k: int) -> np.ndarray:
 
 
 def read(numbers: Slices, column: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The numbers at the given places, modulo 2 ** 64."""
-    values, word, bit = np.zeros(len(row), np.uint64), row // 64, (row % 64).astype(np.uint64)
-    for digit in reversed(numbers):
-        values = values << 1 | digit[column, word] >> bit & 1
-    return values
+    """The numbers at the given places, as Python's integers of any size."""
+    low, word, bit = np.zeros(len(row), np.uint64), row // 64, (row % 64).astype(np.uint64)
+    for digit in reversed(numbers[:64]):
+        low = low << 1 | digit[column, word] >> bit & 1
+    high = read(numbers[64:], column, row) if len(numbers) > 64 else 0
+    return high << 64 | low.astype(object)

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterhouse.functions.numbers import is_finite
 from rosterhouse.llm.bit_slices import Slices, add, read, to_bitmap, to_slices, top_rows
 from rosterhouse.llm.tasks import prepare_tasks
 from rosterhouse.runtime import materialize
@@ -27,20 +28,21 @@ _QUERIES_AT_ONCE = 128
 _BLOCKS_PER_STRIPE = 16
 # The sums of all subsets of this many components are added once, and then shared by all queries.
 _GROUP = 4
-# If no squared length reaches this, every inner product fits 64 bits.
-_MAX_SQUARED_LENGTH = 9e18
+_LONG = np.iinfo(np.int64)
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
-    Left out are rows with a null id or vector, with a null or non-finite component, or so long
-    (3e9 after scaling) that a score might not fit 64 bits. Other columns are ignored.
+    These whole numbers are doubles, which hold them exactly however large they are. Left out are
+    rows with a null id or vector, or with a null or non-finite component. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared < _MAX_SQUARED_LENGTH))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    parts = F.col("embedding").cast("array<double>")
+    finite = F.forall(parts, lambda x: is_finite(x))
+    # Spark's own floor would stop at the greatest long.
+    nearest = F.transform(parts, lambda x: F.rint(x * scale))
+    vector = F.zip_with(parts, nearest, lambda x, whole: whole - (whole > x * scale).cast("int"))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -51,7 +53,7 @@ def build_index(vectors: DataFrame, block_rows: int = 8192) -> DataFrame:
     the values have beyond that.
     """
     prepare_tasks(vectors.sparkSession)
-    schema = "ids array<long>, least array<long>, slices array<binary>"
+    schema = "ids array<long>, least array<double>, slices array<binary>"
     return materialize(vectors.mapInArrow(partial(_slice_blocks, rows=block_rows), schema))
 
 
@@ -61,7 +63,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, skip_own: bool = T
     ``queries`` are quantised vectors. Ties go to the smaller id, and with ``skip_own`` a query
     finds no row of its own id. Components that a shorter vector lacks are 0. Repeated rows of the
     index each take a place; of queries with one id, only the least vector is searched. An empty
-    side gives no rows.
+    side gives no rows. Scores are exact at any size, but one that is returned must fit a long.
     """
     spark = prepare_tasks(index.sparkSession)
     queries = materialize(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
@@ -76,10 +78,14 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, skip_own: bool = T
         "lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     )
     best = blocks.join(asked, ["lane", "stripe"]).mapInArrow(
-        partial(_search_blocks, k=k, skip_own=skip_own), "query_id long, vec_id long, score long"
+        partial(_search_blocks, k=k, skip_own=skip_own),
+        "query_id long, vec_id long, score long, overflow long",
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    order = Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    too_large = "raise_error('a best score of query ' || query_id || ' does not fit a long')"
+    score = f"if(overflow = 0, score, {too_large}) AS score"
+    return ranked.selectExpr("query_id", "rank", "vec_id", score)
 
 
 def _slice_blocks(batches: Batches, rows: int) -> Batches:
@@ -91,12 +97,12 @@ def _slice_blocks(batches: Batches, rows: int) -> Batches:
             least = values.min(axis=0)
             slices = [bitmap.tobytes() for bitmap in to_slices((values - least).T)]
             ids = block["vec_id"].to_numpy()
-            yield pa.record_batch({"ids": [ids], "least": [least], "slices": [slices]})
+            yield pa.record_batch({"ids": [ids], "least": [least.astype(float)], "slices": [slices]})
 
 
 def _search_blocks(batches: Batches, k: int, skip_own: bool) -> Batches:
     for cell in (cell for batch in batches for cell in batch.to_struct_array()):
-        ids, least = cell["ids"].values.to_numpy(), cell["least"].values.to_numpy()
+        ids, least = cell["ids"].values.to_numpy(), _exact(cell["least"].values.to_numpy())
         slices = [np.frombuffer(bitmap, "<u8") for bitmap in cell["slices"].as_py()]
         sums = _subset_sums([bitmap.reshape(len(least) // _GROUP, _GROUP, -1) for bitmap in slices])
         for offset in range(0, len(cell["queries"]), _QUERIES_AT_ONCE):
@@ -105,9 +111,10 @@ def _search_blocks(batches: Batches, k: int, skip_own: bool) -> Batches:
             scores, surplus = _weighted_sums(sums, weights)
             eligible = to_bitmap((ids != query_ids[:, None]) | (not skip_own))
             query, row = np.nonzero(top_rows(scores, eligible, k))
-            beyond_least = (read(scores, query, row) - np.uint64(surplus % 2**64)).view(np.int64)
-            found = [query_ids[query], ids[row], beyond_least + (weights @ least)[query]]
-            yield pa.record_batch(found, ["query_id", "vec_id", "score"])
+            exact = read(scores, query, row) - surplus + (weights @ least)[query]
+            fitted = exact.clip(_LONG.min, _LONG.max).astype(np.int64)
+            found = [query_ids[query], ids[row], fitted, np.sign(exact - fitted).astype(np.int64)]
+            yield pa.record_batch(found, ["query_id", "vec_id", "score", "overflow"])
 
 
 def _subset_sums(components: Slices) -> Slices:
@@ -128,7 +135,7 @@ def _weighted_sums(sums: Slices, weights: np.ndarray) -> tuple[Slices, int]:
     total, sign_digit = [], int(np.abs(weights).max()).bit_length()
     grouped = weights.reshape(len(weights), -1, _GROUP)
     for place in range(sign_digit + 1):
-        subsets = (grouped >> place & 1) @ (1 << np.arange(_GROUP))
+        subsets = (grouped >> place & 1).astype(int) @ (1 << np.arange(_GROUP))
         selected: Slices = []
         for group, subset in enumerate(subsets.T):
             selected = add(selected, [digit[group, subset] for digit in sums])
@@ -141,4 +148,11 @@ def _weighted_sums(sums: Slices, weights: np.ndarray) -> tuple[Slices, int]:
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """The vectors as rows, filled up with zeros, or cut where the other side has only zeros."""
     even = pc.list_slice(vectors, 0, width, return_fixed_size_list=True)
-    return even.flatten().fill_null(0).to_numpy().reshape(len(vectors), width)
+    return _exact(even.flatten().fill_null(0).to_numpy().reshape(len(vectors), width))
+
+
+def _exact(vectors: np.ndarray) -> np.ndarray:
+    """Whole doubles as 64-bit integers if all their inner products fit, or else as Python's own."""
+    if np.abs(vectors).max() * math.sqrt(vectors.shape[-1]) < 2**31:
+        return vectors.astype(np.int64)
+    return np.frompyfunc(int, 1, 1)(vectors)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rosterhouse.llm import queries, queries_sql
+from rosterhouse.llm import queries, queries_sql, vector_search
 from rosterhouse.llm.bit_slices import add, read, to_bitmap, to_slices, top_rows
 from rosterhouse.llm.vector_search import build_index, quantise, search
 from tests.compare import assert_same_rows, rows
@@ -39,17 +39,28 @@ def test_sliced_sums_and_their_top_rows(pairs, shift):
 
 
 @pytest.mark.parametrize(("values", "k"), [((-0.001, 0.0, 0.002), 5), ((-9e5, 0.3, 7.0, 8e5), 200)])
-def test_the_search_is_exact_with_ties_and_odd_rows(spark, values, k):
+def test_the_search_is_exact_with_ties_and_odd_rows(spark, monkeypatch, values, k):
+    monkeypatch.setattr(vector_search, "_QUERIES_PER_BLOCK", 64)
     chance = random.Random(k)
     usable = [(n, chance.choices(values, k=chance.choice([5, 5, 5, 2, 9]))) for n in range(-5, 150)]
     usable += [(200, []), (201, [1.0] * 5), (201, [1.0] * 5)]
     chance.shuffle(usable)
     unusable = [(None, [1.0]), (300, None), (301, [None, 1.0]), (302, [math.nan])]
-    every = vectors(spark, [*usable, *unusable, (303, [-math.inf]), (304, [1e30])])
+    every = vectors(spark, [*usable, *unusable, (303, [-math.inf])])
     result = search(build_index(every, block_rows=40), every, k)
     assert_same_rows(rows(result), by_brute_force(usable, k))
 
 
+def test_every_finite_vector_takes_part_and_only_a_returned_score_must_fit(spark):
+    given = [(1, [0.5, 0.5]), (2, [3e6, 0.0]), (3, [1e30, -1e30]), (4, [-1e30, 1.0]), (5, [-0.1])]
+    every = vectors(spark, given)
+    index, query = build_index(every), every.where("vec_id = 1")
+    best = [row for row in by_brute_force(given, 3) if row[0] == 1]
+    assert rows(search(index, query, 3)) == best and best[0] == (1, 1, 2, 1_572_864_000_000)
+    with pytest.raises(Exception, match="does not fit a long"):
+        search(index, query, 4).collect()
+
+
 def test_empty_sides_and_finding_oneself(spark):
     one, none = vectors(spark, [(1, [0.5])]), vectors(spark, [])
     assert search(build_index(none), one).isEmpty() and search(build_index(one), none).isEmpty()
