@@ -1,27 +1,23 @@
 """Restoring words that were disguised by leetspeak, spacing or repeated letters.
 
 The disguise is taken for a noisy channel. Each character of a token may stand for a few others or
-for none, each at a price, and these choices make a lattice. The Viterbi algorithm finds the
-reading with the least sum of those prices and of its cost under a character language model, which
-is counted over the whole corpus. All costs are negative log probabilities.
+for none, each at a price, and so may the white space between short tokens. These choices make a
+lattice. The Viterbi algorithm finds the reading with the least sum of those prices and of its cost
+under the corpus's character language model. All costs are negative log probabilities.
 """
 
 import math
 import re
 import string
 import unicodedata
-from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial, reduce
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rosterhouse.llm.columns import whole_text
-from rosterhouse.llm.tasks import prepare_tasks
+from rosterhouse.llm.character_model import ORDER, CharacterModel, folded
 
 # The letters that a digit or sign is commonly written for.
 LEETSPEAK = {
@@ -37,10 +33,9 @@ _DOUBLING_COST = 5.0
 _STRETCHING_COST = 0.3
 _STRAY_SIGN_COST = 6.0
 _SPACING_COST = 0.1
+# A token this short that costs this much as a word may be a piece of one.
+_LONGEST_FRAGMENT, _FRAGMENT_COST = 4, 13.0
 
-# A gram is one integer with 12 bits for each of five characters. Zero is the edge of a word.
-_ORDER, _BITS = 5, 12
-_CODE_POINTS = 1 << 16
 _CACHE_ENTRIES = 1 << 17
 _LONGEST_CACHED = 64
 
@@ -53,42 +48,6 @@ _DOUBLED = re.compile(r"(.)\1")
 _DOUBTFUL = re.compile(r"(?<=(.))\1|[\W\d_]")
 
 
-def count_character_grams(docs: DataFrame, model_size: int = 250_000) -> dict[int, int]:
-    """The ``model_size`` commonest grams in the words of all ``docs``, and their counts.
-
-    Words are runs of letters, in lower case.
-    """
-    prepare_tasks(docs.sparkSession)
-    by_batch = docs.select(whole_text()).mapInArrow(_count_grams, "gram long, count long")
-    counts = by_batch.groupBy("gram").agg(F.sum("count").alias("count"))
-    common = counts.orderBy(F.desc("count"), "gram").limit(model_size).toArrow()
-    return dict(zip(common["gram"].to_pylist(), common["count"].to_pylist()))
-
-
-class CharacterModel:
-    """The cost of a gram's last character after the others, with Witten-Bell smoothing."""
-
-    def __init__(self, gram_counts: dict[int, int]) -> None:
-        self._orders = []
-        for mask in ((1 << _BITS * length) - 1 for length in range(1, _ORDER + 1)):
-            counts, totals, kinds = Counter(), Counter(), Counter()
-            for gram, count in gram_counts.items():
-                counts[gram & mask] += count
-            for gram, count in counts.items():
-                totals[gram >> _BITS] += count
-                kinds[gram >> _BITS] += 1
-            self._orders.append((mask, counts, totals, kinds))
-
-    def cost(self, characters: str) -> float:
-        gram = reduce(lambda gram, code: gram << _BITS | code, map(_code, characters))
-        chance = 1 / 256
-        for mask, counts, totals, kinds in self._orders:
-            context = (gram & mask) >> _BITS
-            if variety := kinds[context]:
-                chance = (counts[gram & mask] + variety * chance) / (totals[context] + variety)
-        return -math.log(chance)
-
-
 class Restorer:
     """Maps texts to their likeliest readings: words in lower case, set apart by single spaces.
 
@@ -96,24 +55,41 @@ class Restorer:
     its own reading.
     """
 
-    def __init__(self, gram_counts: dict[int, int]) -> None:
+    def __init__(self, gram_counts: pa.Table) -> None:
         gram_cost = lru_cache(_CACHE_ENTRIES)(CharacterModel(gram_counts).cost)
 
         def cost_after(context: str, letters: str) -> float:
             cost = 0.0
             for letter in letters:
-                context = context[1 - _ORDER :] + letter
+                context = context[1 - ORDER :] + letter
                 cost += gram_cost(context)
             return cost
 
         self._decode = partial(_viterbi, cost_after)
         self._recall = lru_cache(_CACHE_ENTRIES)(self._decode)
+        self._is_no_word = lru_cache(_CACHE_ENTRIES)(
+            lambda token: cost_after("", f"{token} ") > _FRAGMENT_COST
+        )
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        tokens = pc.utf8_split_whitespace(_with_spaced_letters_joined(_folded(texts)))
-        coded = pc.utf8_rtrim(tokens.flatten(), _TRAILING).dictionary_encode()
-        readings = pa.array(map(self._reading, coded.dictionary.to_pylist()), pa.string())
-        words = pa.ListArray.from_arrays(tokens.offsets, readings.take(coded.indices))
+        split = pc.utf8_split_whitespace(folded(texts))
+        coded = pc.utf8_rtrim(split.values, _TRAILING).dictionary_encode()
+        tokens, codes = coded.dictionary.to_pylist(), np.array(coded.indices)
+        lengths = pc.utf8_length(coded.dictionary).to_numpy()
+        is_fragment = lengths <= _LONGEST_FRAGMENT
+        is_fragment[is_fragment] = [self._is_no_word(tokens[at]) for at in is_fragment.nonzero()[0]]
+        is_last = pc.utf8_length(split.values).to_numpy() > lengths[codes]
+        is_last[split.offsets.to_numpy()[1:] - 1] = True
+
+        # Tokens with doubtful gaps between them make one lattice, in the place of the first.
+        gaps, nothing = _doubtful_gaps(lengths[codes], is_fragment[codes], is_last), len(tokens)
+        tokens.append("")
+        for first, last in np.flatnonzero(np.diff(gaps, prepend=False)).reshape(-1, 2).tolist():
+            tokens.append(" ".join(tokens[code] for code in codes[first : last + 1]))
+            codes[first], codes[first + 1 : last + 1] = len(tokens) - 1, nothing
+
+        readings = pa.array(map(self._reading, tokens), pa.string())
+        words = pa.ListArray.from_arrays(split.offsets, readings.take(codes))
         return pc.utf8_rtrim(pc.binary_join(words, ""), " ")
 
     def _reading(self, token: str) -> str:
@@ -137,8 +113,8 @@ def _viterbi(cost_after: Callable[[str, str], float], token: str) -> str:
         for context, (spent, trail) in readings.items():
             for letters, price in arcs:
                 written = letters if context else letters.strip()
-                cost = spent + price + (contested and cost_after(context, written[: _ORDER - 1]))
-                after = "" if letters == " " else (context + letters)[1 - _ORDER :]
+                cost = spent + price + (contested and cost_after(context, written[: ORDER - 1]))
+                after = "" if letters == " " else (context + letters)[1 - ORDER :]
                 if after not in extended or cost < extended[after][0]:
                     extended[after] = (cost, (trail, written))
         readings = extended
@@ -161,7 +137,7 @@ def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
         if done < at:
             yield [(token[done:at], 0.0)]
         done = at + 1
-        if token.endswith(seen * _ORDER, 0, at):
+        if token.endswith(seen * ORDER, 0, at):
             continue
         if unicodedata.category(seen)[0] in "LM":
             arcs = [(seen, 0.0)]
@@ -181,46 +157,17 @@ def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
     yield [(" ", 0.0)]
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of each batch, from its distinct tokens and how often each occurs."""
-    codes = np.array([_code(chr(point)) for point in range(_CODE_POINTS)], np.uint16)
-    for batch in batches:
-        split = pc.utf8_split_whitespace(_folded(batch[0]))
-        tokens, counts = pc.value_counts(split.flatten()).flatten()
-        text = " ".join([" " * (_ORDER - 2), *tokens.to_pylist(), ""])
-        coded = codes.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
-        grams = np.zeros(len(coded) - _ORDER + 1, np.int64)
-        for place in range(_ORDER):
-            grams <<= _BITS
-            grams |= coded[place : place + len(grams)]
-            if place < _ORDER - 1:
-                # Whatever lies before the edge of a word is no context for it.
-                grams *= coded[place : place + len(grams)] > 0
-        distinct = pa.array(grams).dictionary_encode()
-        weights = np.repeat(counts.to_numpy(), pc.utf8_length(tokens).to_numpy() + 1)
-        totals = np.bincount(distinct.indices.to_numpy(), weights).astype(np.int64)
-        found = pa.record_batch({"gram": distinct.dictionary, "count": totals})
-        yield found.filter(pc.not_equal(found["gram"], 0))
-
-
-def _folded(texts: pa.Array) -> pa.Array:
-    normal = (unicodedata.normalize("NFKC", text).lower() for text in texts.to_pylist())
-    return pa.array(normal, pa.string())
-
-
-def _with_spaced_letters_joined(texts: pa.Array) -> pa.Array:
-    """Make one token of each run of three or more single characters, by underscores for spaces."""
-    suspect = pc.match_substring_regex(texts, r"\S \S \S[.,;:!?]*(?:[\s\pZ]|$)")
-    joined = (
-        _SET_APART.sub(lambda run: run[0].replace(" ", "_"), text)
-        for text in texts.filter(suspect).to_pylist()
-    )
-    return pc.replace_with_mask(texts, suspect, pa.array(joined, pa.string()))
-
-
-def _code(character: str) -> int:
-    """A letter's 12 bits, or 0 for anything else. Beyond the alphabets, letters share codes."""
-    point = ord(character)
-    if point >= _CODE_POINTS or unicodedata.category(character)[0] not in "LM":
-        return 0
-    return point if point < 0x800 else 0x800 | point & 0x7FF
+def _doubtful_gaps(lengths: np.ndarray, is_fragment: np.ndarray, is_last: np.ndarray) -> np.ndarray:
+    """For each token, whether the white space after it may have been put into a word.
+
+    So it may in a run of three or more single characters, and between two short tokens of which one
+    is no word by itself. Nothing follows a token that ``is_last`` in its clause or text.
+    """
+
+    def with_next(flags: np.ndarray) -> np.ndarray:
+        return flags & np.roll(flags, -1) & ~is_last
+
+    pairs = with_next(lengths == 1)
+    set_apart = pairs & (np.roll(pairs, 1) | np.roll(pairs, -1))
+    is_short = (lengths > 0) & (lengths <= _LONGEST_FRAGMENT) & ~(set_apart | np.roll(set_apart, 1))
+    return set_apart | with_next(is_short) & (is_fragment | np.roll(is_fragment, -1))

@@ -4,6 +4,9 @@ One insult makes a document toxic however long it is, so the classifier is a noi
 word of the restored text has its own chance of making the document toxic. A word gets that chance
 by Bayes' rule from the labels of the examples that hold it. Insults come in families, so a *stem*
 whose words are mostly toxic raises their prior, and stands in for those that no example has.
+
+Related texts share rare words, which would all look guilty. So the suspects in a toxic example
+share its blame, the better attested taking more.
 """
 
 import math
@@ -12,12 +15,14 @@ from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterhouse.llm.character_model import count_character_grams
 from rosterhouse.llm.columns import pack, unpack, whole_text
-from rosterhouse.llm.deobfuscation import Restorer, count_character_grams
+from rosterhouse.llm.deobfuscation import Restorer
 from rosterhouse.llm.tasks import per_worker, prepare_tasks
+from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.runtime import materialize
 
 # How many toxic words and stems are expected before any label is seen, however large the
@@ -26,8 +31,8 @@ _EXPECTED_WORDS, _WORD_PURITY = 15, 0.98
 _EXPECTED_STEMS, _STEM_PURITY = 1, 0.85
 # The same rate for a word that has harmless uses too. It takes two such to make a text toxic.
 _AMBIGUOUS_PURITY, _AMBIGUOUS_CHANCE = 0.8, 0.35
-# Related texts share rare words. So a word without a toxic stem needs this share of toxic examples.
-_LEAST_SHARE = 0.01
+# A toxic example counts in full against this many equal suspects.
+_BLAME = 8
 _SHORTEST_STEM, _LONGEST_STEM = 4, 12
 # Smaller chances count as none, since thousands of them would add up in a long text.
 _LEAST_CHANCE = 0.1
@@ -42,29 +47,27 @@ class ToxicityModel:
     A word ends in a space. The longest entry that fits a word of a text gives its chance.
     """
 
-    gram_counts: dict[int, int]
+    gram_counts: pa.Table
     chances: dict[str, float]
 
 
 class _Background(NamedTuple):
-    """What is usual: the ``rate`` at which any word stands in toxic examples, and two totals."""
+    """What is usual: the ``rate`` at which any word stands in toxic examples, among ``words``."""
 
     rate: float
     words: int
-    toxic_examples: int
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, model_size: int = 100_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
     """Count the language model over all ``docs``, and learn chances from those with a label.
 
     ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. The chances are fitted on at most
-    ``max_examples`` of them, picked by a hash of the id; nothing else is sampled. The model keeps
-    the ``model_size`` stems, and as many words, that have the most evidence.
+    ``max_examples`` of them, picked by a hash of the id. That bounds the model as well; nothing
+    else is sampled or cut, and texts of any length are read whole.
 
-    Null ids and labels are ignored, copies and most near copies of a text count once, and of
-    conflicting labels toxic wins. Without examples of both kinds, the model calls nothing toxic.
+    Null ids and labels are ignored, as are other columns. Repeated rows and texts that are equal
+    once restored count once, and of an id's conflicting labels toxic wins. Without examples of both
+    kinds, the model calls nothing toxic.
     """
     gram_counts = count_character_grams(docs)
     chosen = (
@@ -74,16 +77,16 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = materialize(_count_words(restore_texts(examples, gram_counts)))
-    totals = words.agg(F.sum("toxic"), F.sum("clean"), F.count("*"), F.max("toxic"))
-    toxic, clean, *sizes = totals.first()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = materialize(_distinct_examples(restore_texts(labelled, gram_counts)))
+    words = materialize(_count_words(examples))
+    toxic, clean, count = words.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not toxic or not clean:
         return ToxicityModel(gram_counts, {})
 
-    usual, words = _Background(toxic / (toxic + clean), *sizes), words.where("word != ''")
-    stems = materialize(_best_known(_stem_chances(words, usual), model_size))
-    known = _best_known(_word_chances(words, stems, usual), model_size)
+    usual = _Background(toxic / (toxic + clean), count)
+    stems = materialize(_stem_chances(words, usual))
+    known = _word_chances(words, stems, _blamed(words, examples, usual), usual)
     entries = stems.select("entry", "chance").union(known.select("entry", "chance"))
     return ToxicityModel(gram_counts, dict(entries.collect()))
 
@@ -91,8 +94,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that a whole text is toxic, and its ``toxic_words``.
 
-    Only the text is read, and a null or empty one scores 0. Every input row gives one output row,
-    and other columns pass through, unless a new one has their name.
+    Only the text is read, however long, and a null or empty one scores 0. Every input row gives one
+    output row, and other columns pass through, unless a new one has their name.
     """
     judge = per_worker(prepare_tasks(docs.sparkSession), lambda parts: _Judge(**parts), vars(model))
 
@@ -104,8 +107,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unpack(scored, score=F.col("score"), toxic_words=F.col("toxic_words"))
 
 
-def restore_texts(docs: DataFrame, gram_counts: dict[int, int]) -> DataFrame:
-    """Add ``restored``, the likeliest plain words of each text; empty for a null one."""
+def restore_texts(docs: DataFrame, gram_counts: pa.Table) -> DataFrame:
+    """Add or replace ``restored``, the likeliest plain words of each text; empty for a null one."""
     restorer = per_worker(prepare_tasks(docs.sparkSession), Restorer, gram_counts)
 
     @F.arrow_udf("string")
@@ -116,7 +119,7 @@ def restore_texts(docs: DataFrame, gram_counts: dict[int, int]) -> DataFrame:
 
 
 class _Judge:
-    def __init__(self, gram_counts: dict[int, int], chances: dict[str, float]) -> None:
+    def __init__(self, gram_counts: pa.Table, chances: dict[str, float]) -> None:
         self._restore = Restorer(gram_counts)
         self._entries = ahocorasick.Automaton()
         for entry, chance in chances.items():
@@ -135,20 +138,38 @@ class _Judge:
         return 1.0 - math.prod(1 - chance for chance in found.values()), sorted(found)
 
 
+def _distinct_examples(restored: DataFrame) -> DataFrame:
+    """The distinct ``words`` of each distinct ``example``, and whether it is ``toxic``."""
+    words = "array_except(split(restored, ' '), array('')) AS words"
+    examples = restored.selectExpr("md5(restored) AS example", "toxic", words)
+    return examples.dropDuplicates(["example", "toxic"])
+
+
 def _count_words(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` examples each ``word`` is. All have the empty word."""
-    fingerprint = F.expr("slice(sort_array(transform(words, word -> xxhash64(word))), 1, 6)")
+    """In how many ``toxic`` and ``clean`` examples each ``word`` is."""
     return (
-        examples.selectExpr("toxic", "array_union(split(restored, ' '), array('')) AS words")
-        .groupBy("toxic", fingerprint)
-        .agg(F.min("words").alias("words"))
-        .select("toxic", F.explode("words").alias("word"))
+        examples.select("toxic", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.expr("count_if(toxic) AS toxic"), F.expr("count_if(NOT toxic) AS clean"))
         .withColumn("suspect", F.expr("toxic >= 19 * clean"))
     )
 
 
+def _blamed(words: DataFrame, examples: DataFrame, usual: _Background) -> DataFrame:
+    """The words that seem toxic without a stem, also on just their share of each example."""
+    seems_toxic = _chance(_common_prior(usual), usual) > _LEAST_CHANCE
+    suspects = materialize(words.where(seems_toxic))
+    held = examples.where("toxic").select("example", F.explode("words").alias("word"))
+    share = _BLAME * F.col("toxic") / F.sum("toxic").over(Window.partitionBy("example"))
+    blame = (
+        held.join(broadcast_if_small(suspects), "word")
+        .withColumn("share", F.least(share, F.lit(1.0)).cast("decimal(7,6)"))
+        .groupBy("word", "clean", "suspect")
+        .agg(F.sum("share").cast("double").alias("toxic"))
+    )
+    return suspects.join(blame.where(seems_toxic), "word", "left_semi")
+
+
 def _stem_chances(words: DataFrame, usual: _Background) -> DataFrame:
     """The stems that seem toxic: the ``prior`` of their words, and the ``chance`` of an unseen one.
 
@@ -171,19 +192,17 @@ def _stem_chances(words: DataFrame, usual: _Background) -> DataFrame:
     )
 
 
-def _word_chances(words: DataFrame, stems: DataFrame, usual: _Background) -> DataFrame:
-    """The ``chance`` of each word that seems toxic, or whose stem does."""
-    of_stems = _by_stem(words).join(F.broadcast(stems.select("entry", "prior")), "entry")
-    common = (F.col("toxic") >= _LEAST_SHARE * usual.toxic_examples) & F.expr("toxic > clean")
+def _word_chances(
+    words: DataFrame, stems: DataFrame, blamed: DataFrame, usual: _Background
+) -> DataFrame:
+    """The ``chance`` of each word that is ``blamed``, or whose stem seems toxic."""
+    of_stems = _by_stem(words).join(broadcast_if_small(stems.select("entry", "prior")), "entry")
     priors = (
-        of_stems.unionByName(words.where(common), allowMissingColumns=True)
+        of_stems.unionByName(blamed, allowMissingColumns=True)
         .groupBy(*words.columns)
         .agg(F.max("prior").alias("prior"))
     )
-    prior = F.greatest("prior", F.lit(_EXPECTED_WORDS / (usual.words + _EXPECTED_WORDS)))
-    chance = F.when(F.col("suspect"), _posterior(prior, _WORD_PURITY, usual) * _WORD_PURITY).when(
-        F.expr("toxic > clean"), _posterior(prior, _AMBIGUOUS_PURITY, usual) * _AMBIGUOUS_CHANCE
-    )
+    chance = _chance(F.greatest("prior", _common_prior(usual)), usual)
     return priors.withColumns(
         {
             "entry": F.concat("word", F.lit(" ")),
@@ -192,6 +211,17 @@ def _word_chances(words: DataFrame, stems: DataFrame, usual: _Background) -> Dat
     ).where("chance > 0 OR prior IS NOT NULL")
 
 
+def _common_prior(usual: _Background) -> Column:
+    return F.lit(_EXPECTED_WORDS / (usual.words + _EXPECTED_WORDS))
+
+
+def _chance(prior: Column, usual: _Background) -> Column:
+    """That a word makes a text toxic, going by its counts; null if most of its uses are clean."""
+    return F.when(F.col("suspect"), _posterior(prior, _WORD_PURITY, usual) * _WORD_PURITY).when(
+        F.expr("toxic > clean"), _posterior(prior, _AMBIGUOUS_PURITY, usual) * _AMBIGUOUS_CHANCE
+    )
+
+
 def _posterior(prior: Column, purity: float, usual: _Background) -> Column:
     """How likely ``toxic`` and ``clean`` come from the rate ``purity``, not the ``usual`` one."""
     purity = max(purity, (1 + usual.rate) / 2)
@@ -207,7 +237,3 @@ def _by_stem(words: DataFrame) -> DataFrame:
     lengths = F.sequence(F.lit(_SHORTEST_STEM), F.least(F.length("word"), F.lit(_LONGEST_STEM)))
     cut = words.where(F.length("word") >= _SHORTEST_STEM).withColumn("length", F.explode(lengths))
     return cut.withColumn("entry", F.left("word", "length"))
-
-
-def _best_known(entries: DataFrame, count: int) -> DataFrame:
-    return entries.orderBy(F.expr("-toxic - clean"), "entry").limit(count)

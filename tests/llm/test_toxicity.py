@@ -2,12 +2,14 @@
 
 import random
 import zlib
+from itertools import product
 
 import pyarrow as pa
 import pytest
 
 from rosterhouse.llm import queries
-from rosterhouse.llm.deobfuscation import Restorer, count_character_grams
+from rosterhouse.llm.character_model import CharacterModel, count_character_grams
+from rosterhouse.llm.deobfuscation import Restorer, _lattice
 from rosterhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tests.compare import rows
 from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
@@ -19,6 +21,11 @@ DISGUISES = {
     "stuuuupid": "stupid",
     "loooserrr": "loser",
     "the i d i o t was": "the idiot was",
+    "id iot": "idiot",
+    "mo ron.": "moron",
+    "s  c  u  m": "scum",
+    "l\no\ns\ne\nr": "loser",
+    "it is a. b c": "it is a b c",
     "p.a.t.h.e.t.i.c": "pathetic",
     "w 0 r t h l 3 s s": "worthless",
     "d1sgu555t1ng": "disgusting",
@@ -35,7 +42,27 @@ def model(spark, small_dir):
 
 def test_grams_are_counted_over_all_words(spark):
     counts = count_character_grams(documents(spark, [(1, "Ab, ab"), (2, "7 É"), (3, None)]))
-    assert counts == {0x061: 2, 0x061_062: 2, 0x061_062_000: 2, 0x0E9: 1, 0x0E9_000: 1}
+    expected = {"    a": 2, "   ab": 2, "  ab ": 2, "    é": 1, "   é ": 1, "b": 2, " ": 3, "ba": 0}
+    assert dict(zip(expected, map(CharacterModel(counts).count, expected))) == expected
+
+
+def test_a_rare_language_is_counted_among_many_common_grams(spark):
+    common = prose(random.Random(1), 130_000, "абвгдежзиклмнопрстуфхцчшщыэюя")
+    counts = count_character_grams(documents(spark, enumerate([common, common, "kill little"])))
+    assert Restorer(counts)(pa.array(["k111 1itt1e"])).to_pylist() == ["kill little"]
+
+
+@pytest.mark.parametrize("token", ["1d10t", "5tuuup1d", "m.0.r.0.n", "lo ser", "x7-4ll", "tr@5h3d"])
+def test_the_decoded_reading_is_the_cheapest_of_all_paths(model, token):
+    gram_cost = CharacterModel(model.gram_counts).cost
+
+    def priced(path: tuple) -> tuple[float, str]:
+        words = "".join(letters for letters, _ in path).split()
+        grams = (f"{word} "[:end][-5:] for word in words for end in range(1, len(word) + 2))
+        return sum(price for _, price in path) + sum(map(gram_cost, grams)), " ".join(words)
+
+    _, cheapest = min(map(priced, product(*_lattice(token))))
+    assert Restorer(model.gram_counts)(pa.array([token])).to_pylist() == [cheapest]
 
 
 def test_disguised_words_are_restored(model):
@@ -70,6 +97,31 @@ def test_a_word_with_harmless_uses_needs_a_second_one(spark):
     ]
 
 
+def test_many_rare_insults_are_learned_but_not_the_words_that_near_copies_share(spark):
+    chance = random.Random(8)
+    usual, insults = prose(chance, 500).split(), prose(chance, 400, "kqvwxyz").split()
+    insults = list({f"{a}{b}" for a, b in zip(insults[::2], insults[1::2])})
+    related = prose(chance, 150, "fghjp")
+    endings = insults * 20 + [f"{related} {insults[0]}"] * 40 + [""] * 4000
+    texts = [(n, " ".join([*chance.choices(usual, k=300), end])) for n, end in enumerate(endings)]
+    docs = with_clashing_columns(documents(spark, texts + texts[:5]))
+    labels = docs.selectExpr("doc_id", f"int(doc_id < {len(endings) - 4000}) AS toxic")
+    model = fit_toxicity(docs, labels.union(labels.selectExpr("doc_id", "0")))
+
+    scored = score_toxicity(documents(spark, enumerate([related, " ".join(usual), *insults])), model)
+    verdicts = [toxic for _, toxic in rows(scored.selectExpr("doc_id", "score >= 0.5"))]
+    assert verdicts == [False, False] + [True] * len(insults)
+
+
+def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path):
+    queries.read_table(spark, tiny_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
+    labels = queries.read_table(spark, tiny_dir, "labels").selectExpr("doc_id", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    first, second = (rows(queries.toxicity_scores(spark, str(at))) for at in (tiny_dir, tmp_path))
+    assert first == second
+
+
 def test_without_usable_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([(1, None), (None, 1), (7, 1)], "doc_id long, toxic int")
     for given in ([], [(1, "idiot"), (None, "idiot"), (2, None)]):
