@@ -318,6 +318,9 @@ _HINTS = {
     "unknown-license": ["<licensed> under (?:the |an? )?[^ ]+", "<spdx> license identifier [^ ]+"],
 }
 
+_NO_FURTHER_DIGIT = "(?! [0-9]{1,2} )"
+_LEADING_WORDS = "licen[cs]ed?|(?:licen[cs]ed|released|distributed|available) under(?: the)?"
+
 
 def _versioned_rules() -> Iterator[Rule]:
     for versions, name, short in _VERSIONED:
@@ -325,10 +328,13 @@ def _versioned_rules() -> Iterator[Rule]:
             label, digits = f"{short}-{version.removesuffix('.0')}", _digits(version)
             yield Rule(label, Priority.IDENTIFIER, f"<spdx> license identifier {short} {digits}")
             yield Rule(label, Priority.STATEMENT, f"{name} (?:{short} )?(?:version |v ?)?{digits}")
-            yield Rule(label, Priority.STATEMENT, f"<{short}> (?:version |v ?)?{digits}")
-            if short.endswith("gpl"):
+            abbreviated = f"<{short}> (?:version |v ?)?{digits}{_NO_FURTHER_DIGIT}"
+            if not short.endswith("gpl"):
+                yield from _ambiguous_rules(label, abbreviated)
+            else:
                 joined = f"<{short}v{digits[0]}>{digits[1:]}"
                 published = f"{name} as published by the free software foundation (?:either )?"
+                yield Rule(label, Priority.STATEMENT, abbreviated)
                 yield Rule(label, Priority.STATEMENT, joined)
                 yield Rule(label, Priority.STATEMENT, f"{published}version {digits}")
         yield Rule(short, Priority.NAME, name)
@@ -340,11 +346,20 @@ def _commons_rules() -> Iterator[Rule]:
         for suffix, version in [("", ""), *endings.items()]:
             label, words = f"cc-{code}{suffix}", code.replace("-", " ") + version
             yield Rule(label, Priority.IDENTIFIER, f"<creativecommons> org licenses {words}")
-            yield Rule(label, Priority.STATEMENT, f"<cc> {words}")
+            if words == "by":
+                yield from _ambiguous_rules(label, "<cc> by(?! (?:sa|nd|nc|[0-9]) )")
+            else:
+                yield Rule(label, Priority.STATEMENT, f"<cc> {words}")
             spelt_out = f"(?:creative commons|cc) <attribution>{terms}{version}"
             yield Rule(label, Priority.STATEMENT, spelt_out)
 
 
+def _ambiguous_rules(label: str, signature: str) -> Iterator[Rule]:
+    """A short name that may as well be a product's, or plain words, needs a licence word by it."""
+    yield Rule(label, Priority.STATEMENT, f"{signature} licen[cs]ed?")
+    yield Rule(label, Priority.STATEMENT, f"(?:{_LEADING_WORDS}) {signature}")
+
+
 def _listed_rules(priority: Priority, signatures: dict[str, list[str]]) -> Iterator[Rule]:
     return (Rule(label, priority, each) for label, listed in signatures.items() for each in listed)
 

@@ -28,6 +28,9 @@ NOTICES = {
     "Licensed under the Frobnitz terms": ["unknown-license"],
     "This is not licensed under the GPL, and not in the public domain.": [],
     "not released under the MIT License": ["mit"],
+    "Restart Apache 2.4 after editing, or Apache 2. Please cc by Friday.": [],
+    "License: Apache-2.0. Pictures are released under CC BY.": ["apache-2", "cc-by"],
+    "Released under CC BY-SA": ["cc-by-sa"],
     "Er kam mit Licensee Apache; submit license fees": [],
 }
 
