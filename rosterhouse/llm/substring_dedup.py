@@ -5,16 +5,18 @@ that no repeat can straddle. A *window* is the string of the minimum length at o
 its *anchor* is the least hash of the short strings in it; equal windows have equal anchors. A
 *segment* is a run of neighbouring windows that owe their anchor to the same spot.
 
-1. Texts are cut into segments, and the copies of a segment are combined into one row.
-2. A segment that is alone with its anchor can match no other. The others fetch their bytes.
+1. Texts are cut into segments. One that is alone with its anchor can match no other.
+2. The others fetch their bytes, but of a segment's copies only two do, its *witnesses*. So a
+   passage of a million documents costs the sort no more than a passage of two.
 3. Tasks take whole anchors, sort the suffixes of their segments in two stages, and mark the
-   neighbours whose common prefix is a whole window.
-4. An anchor with more distinct segments than a task may hold is split into single windows, which
-   are matched by their 128-bit digests.
-5. The findings go back to the documents as bounds of ranges, and the bytes are cut out.
+   neighbours whose common prefix is a whole window. Nothing else marks a window as repeated.
+4. An anchor with more distinct segments than a task may hold is split into single windows, each
+   anchored by its own hash, and those go through the same steps.
+5. What is marked in a segment's first witness is cut out of all its copies.
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -41,6 +43,7 @@ _BYTE_HASHES = scramble(np.arange(256, dtype=np.uint64))
 # Both keep the working arrays of a step within the processor's cache.
 _WINDOWS_AT_ONCE = 32_768
 _SEGMENTS_AT_ONCE = 1024
+_PIECES_AT_ONCE = 128
 
 
 def remove_repeats(docs: DataFrame, window: int = 200, bucket_segments: int = 4096) -> DataFrame:
@@ -51,53 +54,79 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_segments: int = 40
     rest of a cut character becomes U+FFFD. A task sorts at most ``bucket_segments`` of one anchor.
 
     All occurrences go, overlapping ones and those in the same document too; none crosses two
-    documents. A null text is empty. Every row is a document of its own, whatever its id, so a
-    repeated row repeats all its text. Other columns are ignored.
+    documents. A null text is empty, and a very long one is read whole. Every row is a document of
+    its own, whatever its id, so a repeated row repeats all its text. Other columns are ignored.
     """
     prepare_tasks(docs.sparkSession, bulky_results=True)
     texts = docs.select(document_key().alias("doc"), whole_text().cast("binary").alias("bytes"))
-    doc = f"doc {texts.schema['doc'].dataType.simpleString()}"
+    repeats = materialize_and_release(_repeats(texts, _cut_segments, window, bucket_segments))
+    ranges = repeats.groupBy("doc").agg(F.flatten(F.collect_set(F.array("start", "end"))))
+    return (
+        texts.join(ranges.toDF("doc", "ranges"), "doc", "left")
+        .mapInArrow(
+            partial(_cut_out, window=window),
+            f"{_doc(texts)}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
+        )
+        .selectExpr("doc.doc_id", "n_bytes", "spans", "kept", "make_valid_utf8(string(kept)) text")
+    )
+
+
+def _repeats(texts: DataFrame, cut: Callable, window: int, bucket_segments: int) -> DataFrame:
+    """``doc``, ``start`` and ``end`` of runs of repeated windows, in the segments of a ``cut``."""
     segments = materialize_and_release(
         texts.mapInArrow(
-            partial(_cut_segments, window=window),
-            f"{doc}, start int, end int, anchor long, digest long",
+            partial(cut, window=window),
+            f"{_doc(texts)}, start int, end int, anchor long, digest binary",
         )
-        .groupBy("anchor", "digest")
-        .agg(F.min(F.struct("doc", "start", "end")).alias("place"), F.count("*").alias("copies"))
-        .selectExpr("anchor", "place.*", "copies = 1 AS single")
     )
-    rivals = segments.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    contested = materialize_and_release(join_summary(segments, rivals, ["anchor"], "inner"))
-
-    repeats = (
-        _with_bytes(contested.where(F.col("rivals") <= bucket_segments), texts, window)
+    witnesses = materialize_and_release(_witnesses(segments))
+    found = materialize_and_release(
+        _with_bytes(witnesses.where(F.col("rivals") <= bucket_segments), texts, window)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_sorted_repeats, window=window), f"{doc}, start int, end int")
+        .mapInArrow(partial(_sorted_repeats, window=window), "digest binary, low int, high int")
     )
-    crowded = contested.where(F.col("rivals") > bucket_segments)
+    crowded = witnesses.where(F.col("rivals") > bucket_segments)
     if not crowded.isEmpty():
-        repeats = repeats.union(_matched_repeats(_with_bytes(crowded, texts, window), window))
-
-    # A window is repeated, unless its segment has no copy, unless it was found in another segment.
-    # So, along a text, being repeated flips at every bound of either kind of range.
-    flips = (
-        segments.where("single")
-        .select("doc", "start", "end")
-        .union(repeats)
-        .groupBy("doc")
-        .agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("flips"))
+        pieces = _with_bytes(crowded, texts, window).selectExpr("struct(digest, leads) doc", "bytes")
+        inner = _repeats(materialize_and_release(pieces), _cut_windows, window, sys.maxsize)
+        runs = inner.where("doc.leads").groupBy("doc.digest").agg(_runs("start", "end"))
+        found = found.union(runs.select("digest", F.inline("runs")))
+    return segments.join(found, "digest").selectExpr("doc", "start + low start", "start + high end")
+
+
+def _witnesses(segments: DataFrame) -> DataFrame:
+    """Up to two copies of each segment that is not alone with its anchor; the first ``leads``.
+
+    ``rivals`` is the number of distinct segments that have the anchor.
+    """
+    place = F.struct("doc", "start", "end")
+    shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
+    distinct = materialize_and_release(
+        join_summary(segments, shared, ["anchor"], "left_semi")
+        .groupBy("anchor", "digest")
+        .agg(F.slice(F.array(F.min(place), F.max(place)), 1, F.expr("int(least(count(*), 2))")))
+        .toDF("anchor", "digest", "places")
     )
+    rivals = distinct.groupBy("anchor").agg(F.count("*").alias("rivals"))
     return (
-        texts.join(flips, "doc", "left")
-        .mapInArrow(
-            partial(_cut_out, window=window),
-            f"{doc}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
-        )
-        .selectExpr("doc.doc_id", "n_bytes", "spans", "kept", "make_valid_utf8(string(kept)) text")
+        join_summary(distinct, rivals, ["anchor"], "inner")
+        .select("*", F.posexplode("places"))
+        .selectExpr("anchor", "digest", "rivals", "pos = 0 AS leads", "col.*")
     )
 
 
+def _runs(start: str, end: str) -> Column:
+    """Aggregates disjoint ranges into ``runs`` of those that abut."""
+    starts, ends = F.collect_list(start), F.collect_list(end)
+    bounds = (F.array_except(starts, ends), F.array_except(ends, starts))
+    return F.arrays_zip(*map(F.sort_array, bounds)).alias("runs")
+
+
+def _doc(texts: DataFrame) -> str:
+    return f"doc {texts.schema['doc'].dataType.simpleString()}"
+
+
 def _cut_segments(batches: Batches, window: int) -> Batches:
     """A row per segment, whose windows begin from ``start`` up to ``end``."""
     for batch in batches:
@@ -112,18 +141,37 @@ def _cut_segments(batches: Batches, window: int) -> Batches:
         ends = np.minimum(np.append(starts[1:], len(data)), (offsets + lengths - window + 1)[row])
         starts, ends, row = (values[starts < ends] for values in (starts, ends, row))
         pieces = map(data.__getitem__, map(slice, starts, ends + window - 1))
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64)
         yield pa.record_batch(
             {
                 "doc": batch["doc"].take(row),
                 "start": (starts - offsets[row]).astype(np.int32),
                 "end": (ends - offsets[row]).astype(np.int32),
                 "anchor": anchors[np.searchsorted(moves, starts, "right") - 1].view(np.int64),
-                "digest": digests.view(np.int64),
+                "digest": pa.array(map(xxhash.xxh3_128_digest, pieces), pa.binary()),
             }
         )
 
 
+def _cut_windows(batches: Batches, window: int) -> Batches:
+    """Like ``_cut_segments``, with each window a segment and anchored by a hash of its own."""
+    for batch in batches:
+        for some in pa.table(batch).to_batches(_PIECES_AT_ONCE):
+            texts = some["bytes"].to_pylist()
+            counts = np.array([len(text) - window + 1 for text in texts])
+            row, starts = np.repeat(np.arange(len(texts)), counts), spread(0 * counts, counts)
+            windows = (texts[n][at : at + window] for n, at in zip(row.tolist(), starts.tolist()))
+            digests = list(map(xxhash.xxh3_128_digest, windows))
+            yield pa.record_batch(
+                {
+                    "doc": some["doc"].take(row),
+                    "start": starts.astype(np.int32),
+                    "end": starts.astype(np.int32) + 1,
+                    "anchor": np.frombuffer(b"".join(digests), np.int64)[::2],
+                    "digest": digests,
+                }
+            )
+
+
 def _anchor_moves(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose anchor lies at another spot than their predecessor's, and those anchors.
 
@@ -163,16 +211,16 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _with_bytes(segments: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     def piece(text: Column, segment: Column) -> Column:
         own = text.substr(segment.start + 1, segment.end - segment.start + (window - 1))
-        return segment.withField("bytes", own).dropFields("end")
+        return segment.withField("bytes", own).dropFields("start", "end")
 
-    wanted = F.collect_list(F.struct("anchor", "start", "end", "single")).alias("wanted")
+    wanted = F.collect_list(F.struct("anchor", "digest", "leads", "start", "end")).alias("wanted")
     fetched = texts.join(segments.groupBy("doc").agg(wanted), "doc").dropDuplicates(["doc"])
     pieces = let(F.col("bytes"), lambda text: F.transform("wanted", lambda own: piece(text, own)))
     return fetched.select("doc", F.inline(pieces))
 
 
 def _sorted_repeats(batches: Batches, window: int) -> Batches:
-    """The ranges of windows in segments without a copy that a suffix array finds repeated."""
+    """The windows of leading witnesses, from ``low`` up to ``high``, that the sort finds twice."""
     for batch in whole_groups(batches, ["anchor"], _SEGMENTS_AT_ONCE):
         pieces = batch["bytes"].to_pylist()
         text, lengths = TERMINATOR.join(pieces), np.array([len(piece) for piece in pieces])
@@ -184,36 +232,20 @@ def _sorted_repeats(batches: Batches, window: int) -> Batches:
         repeated[order[:-1][equal]] = repeated[order[1:][equal]] = True
         starts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
         row = np.searchsorted(offsets, starts, "right") - 1
-        shift = (batch["start"].to_numpy() - offsets)[row]
         yield pa.record_batch(
             {
-                "doc": batch["doc"].take(row),
-                "start": (starts + shift).astype(np.int32),
-                "end": (ends + shift).astype(np.int32),
+                "digest": batch["digest"].take(row),
+                "low": (starts - offsets[row]).astype(np.int32),
+                "high": (ends - offsets[row]).astype(np.int32),
             }
-        ).filter(batch["single"].take(row))
-
-
-def _matched_repeats(pieces: DataFrame, window: int) -> DataFrame:
-    """What ``_sorted_repeats`` would find, by an aggregation that any number of tasks share."""
-    windows = pieces.withColumn(
-        "offset", F.explode(F.sequence(F.lit(0), F.length("bytes") - window))
-    ).selectExpr(
-        "doc",
-        "single",
-        "start + offset AS start",
-        f"unhex(md5(substring(bytes, offset + 1, {window}))) AS digest",
-    )
-    repeated = windows.groupBy("digest").count().where("count > 1")
-    found = join_summary(windows.where("single"), repeated, ["digest"], "semi")
-    return found.selectExpr("doc", "start", "start + 1 AS end")
+        ).filter(batch["leads"].take(row))
 
 
 def _cut_out(batches: Batches, window: int) -> Batches:
     for batch in batches:
         texts = batch["bytes"].to_pylist()
-        flips = batch["flips"].fill_null([]).to_numpy(zero_copy_only=False)
-        spans = [_removed_spans(own, len(text), window) for own, text in zip(flips, texts)]
+        ranges = batch["ranges"].fill_null([]).to_numpy(zero_copy_only=False)
+        spans = [_removed_spans(own, window) for own in ranges]
         listed = pa.StructArray.from_arrays(list(np.concatenate(spans).T), ["start", "end"])
         yield pa.record_batch(
             {
@@ -225,10 +257,9 @@ def _cut_out(batches: Batches, window: int) -> Batches:
         )
 
 
-def _removed_spans(flips: np.ndarray, length: int, window: int) -> np.ndarray:
-    """The maximal runs of bytes that repeated windows cover, as rows of start and end."""
-    ranges = np.sort(np.append(flips, [0, max(length - window + 1, 0)])).reshape(-1, 2)
-    spans = ranges[ranges[:, 0] < ranges[:, 1]] + [0, window - 1]
+def _removed_spans(ranges: np.ndarray, window: int) -> np.ndarray:
+    """The maximal runs of bytes that disjoint ranges of windows cover, as rows of start and end."""
+    spans = np.sort(ranges).reshape(-1, 2) + [0, window - 1]
     outer = np.ones(spans.shape, bool)
     outer[1:, 0] = outer[:-1, 1] = spans[1:, 0] > spans[:-1, 1]
     return spans[outer].reshape(-1, 2)

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rosterhouse.llm import queries
+from rosterhouse.llm import queries, substring_dedup
 from rosterhouse.llm.substring_dedup import remove_repeats
 from rosterhouse.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
 from tests.compare import assert_same_rows, rows
@@ -64,6 +64,17 @@ def test_repeats_are_removed_exactly(spark, window, bucket_segments):
     assert_same_rows(rows(result.drop("text")), by_counting(docs, window))
 
 
+@pytest.mark.parametrize("bucket_segments", [0, 4096])
+def test_nothing_goes_unless_the_sort_finds_it(spark, monkeypatch, bucket_segments):
+    def none_in_common(text, order, depth):
+        return np.zeros(len(order) - 1)
+
+    monkeypatch.setattr(substring_dedup, "adjacent_common_prefixes", none_in_common)
+    copies = documents(spark, enumerate([prose(random.Random(1), 200)] * 5))
+    result = remove_repeats(copies, bucket_segments=bucket_segments)
+    assert rows(result.select("spans")) == [([],)] * 5
+
+
 def test_a_cut_character_leaves_valid_text(spark):
     result = remove_repeats(documents(spark, [(1, "abcé!"), (2, "abcè?")]), window=4)
     assert rows(result.select("doc_id", "text")) == [(1, "\ufffd!"), (2, "\ufffd?")]
