@@ -39,7 +39,7 @@ def parse(text: Column | str, as_written: bool = False) -> Column:
     """
     if as_written:
         marked = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_MARK}$2"')
-        text = F.coalesce(F.when(F.rlike(text, F.lit(_HAS_FRAGILE_NUMBER)), marked), text)
+        text = F.coalesce(F.when(has_fragile_numbers(text), marked), text)
 
     def sole_value(entries: Column) -> Column:
         is_whole = F.try_variant_get(entries, "$[1]", "string") == _MARK
@@ -48,6 +48,11 @@ def parse(text: Column | str, as_written: bool = False) -> Column:
     return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))), sole_value)
 
 
+def has_fragile_numbers(text: Column | str) -> Column:
+    """Whether parsing ``as_written`` may make a difference. If not, it gives a plain variant."""
+    return F.rlike(text, F.lit(_HAS_FRAGILE_NUMBER))
+
+
 def parse_once(text: Column | str, as_written: bool = False) -> Column:
     """Like ``parse``, for ``withColumn``: later filters cannot be pushed below it.
 

@@ -8,6 +8,6 @@ from rosterhouse.sources.lake import Lake
 
 
 def export_profiles(lake: Lake) -> DataFrame:
-    """Replace the export ``player_profiles`` by a JSON line per current player, and read it back."""
+    """Replace the export ``player_profiles`` by a JSON line per current player, and return it."""
     tables = {name: lake.warehouse.read_active(name) for name in TABLES}
     return lake.export("player_profiles").replace(player_profiles(tables))

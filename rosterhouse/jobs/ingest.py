@@ -14,7 +14,7 @@ from rosterhouse.model import DATE, STRING, TIMESTAMP, Snapshots, record
 from rosterhouse.operators import flatten
 from rosterhouse.operators.conform import conform
 from rosterhouse.plans import crawl, documents, snapshots
-from rosterhouse.runtime import checkpoint, concurrently, literal_rows, together
+from rosterhouse.runtime import checkpoint, concurrently, literal_rows, materialize, together
 from rosterhouse.sources.lake import Lake
 
 # The columns that a flat table has beside those of its payloads.
@@ -28,7 +28,7 @@ def validate_responses(
     responses: DataFrame, lake: Lake, top_clans: int = crawl.TOP_CLANS
 ) -> DataFrame:
     """Check every response, set the bad ones aside, and return all verdicts."""
-    inspected = checkpoint(crawl.inspect(responses, top_clans))
+    inspected = checkpoint(crawl.inspect(responses, top_clans).drop("payload"))
     _set_aside(inspected, lake)
     return inspected
 
@@ -37,13 +37,13 @@ def crawled_entities(
     responses: DataFrame, lake: Lake, top_clans: int = crawl.TOP_CLANS
 ) -> DataFrame:
     """Report what failed, and return the clans and members of the complete crawls."""
-    inspected = checkpoint(crawl.inspect(responses, top_clans))
+    inspected = materialize(crawl.inspect(responses, top_clans))
     routes, _ = together(
         lake.spark, lambda: crawl.follow(inspected), lambda: _set_aside(inspected, lake)
     )
     entities, _ = together(
         lake.spark,
-        lambda: crawl.entities(responses, routes),
+        lambda: crawl.entities(inspected, routes),
         lambda: lake.report("failed_crawls").replace(crawl.failures(routes)),
     )
     return entities
@@ -74,13 +74,8 @@ def create_wide_tables(payloads: DataFrame, lake: Lake) -> DataFrame:
 
 
 def load_wide_tables(entities: DataFrame, lake: Lake) -> None:
-    """Load crawled entities into the flat tables, which get their columns from the first load.
-
-    The entities are stored first, so that their bodies are read and parsed only once.
-    """
-    dated = checkpoint(entities).withColumns(
-        {"member_tag": F.col("tag"), "run_date": utc_date("snapshot_ts")}
-    )
+    """Load crawled entities into the flat tables, which get their columns from the first load."""
+    dated = entities.withColumns({"member_tag": F.col("tag"), "run_date": utc_date("snapshot_ts")})
     incoming = Snapshots(*(dated.where(F.col("kind") == kind) for kind in _OWN_COLUMNS))
 
     def create_if_missing() -> None:

@@ -45,20 +45,21 @@ def import_objects(objects: DataFrame, lake: Lake) -> DataFrame:
             *_ENTITY,
             F.col("snapshot_ts").alias("landed_at"),
             json_values.fields(json_values.parse("data", as_written=True)).alias("fields"),
+            json_values.has_fragile_numbers("data").alias("is_fragile"),
         )
         lake.raw.write(_without_known_strays(crawl.to_snapshots(entities), lake), label)
     return lake.report("imported_objects").replace(decoded.drop("data"))
 
 
 def with_stored_values(report: DataFrame, lake: Lake) -> DataFrame:
-    """An import's report with the ``name``, ``points`` and ``item_count`` that the raw store has."""
+    """An import's report with the ``name``, ``points`` and ``item_count`` in the raw store."""
     stored = snapshots.inventory(lake.raw.read()).withColumnRenamed("kind", "status")
     described = report.join(stored, ["status", *_ENTITY], "left")
     return described.select(*report.columns, "name", "points", "item_count")
 
 
 def _decoded(objects: DataFrame) -> DataFrame:
-    """``object_key``, ``status``, and of a clan or member its snapshot, ``tag`` and JSON ``data``."""
+    """``object_key``, ``status``, and a clan's or member's snapshot, ``tag`` and JSON ``data``."""
     address = paths.entity_address("key", extension="parquet")
     addressed = objects.select("key", address.alias("address"), "content")
     data = from_parquet(F.expr("if(address IS NULL, NULL, content)"))
@@ -79,5 +80,6 @@ def _without_known_strays(incoming: Snapshots, lake: Lake) -> Snapshots:
         return incoming
     recorded = broadcast_if_small(incoming.clans.select(SNAPSHOT_KEY))
     strays = incoming.members.select(_ENTITY).join(recorded, SNAPSHOT_KEY, "left_anti")
-    known = broadcast_if_small(snapshots.members_of(lake.raw.read().members, strays).select(_ENTITY))
+    stored = snapshots.members_of(lake.raw.read().members, strays)
+    known = broadcast_if_small(stored.select(_ENTITY))
     return incoming._replace(members=incoming.members.join(known, _ENTITY, "left_anti"))

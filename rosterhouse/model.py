@@ -14,6 +14,7 @@ BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 BINARY = T.BinaryType()
+VARIANT = T.VariantType()
 
 
 def record(**fields: T.DataType) -> T.StructType:

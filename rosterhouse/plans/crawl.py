@@ -5,8 +5,8 @@ entries to clans, and their member lists to players. Requests are retried, and t
 is its last response with status 200. A crawl is all or nothing, because half a roster would look
 like a wave of departures.
 
-Bodies are large and links are small. So responses are first reduced to a verdict and their links,
-the crawls are followed on those alone, and only the bodies that are wanted are joined back.
+Bodies are large and links are small. So each body is parsed once and gets a verdict and its links,
+the crawls are followed on those columns alone, and only the payloads that are wanted are read.
 """
 
 from collections.abc import Iterable
@@ -21,7 +21,7 @@ from rosterhouse.functions.text import tag_url
 from rosterhouse.model import CLAN_SNAPSHOT, PLAYER_SNAPSHOT, Snapshots
 from rosterhouse.operators.dedup import keep_first, keep_last
 from rosterhouse.operators.joins import broadcast_if_small, join_summary
-from rosterhouse.runtime import checkpoint
+from rosterhouse.runtime import checkpoint, materialize
 
 TOP_CLANS = 25
 API_URL = "https://api.example/v1/"
@@ -47,17 +47,9 @@ _REQUEST = ["run_ts", "endpoint", "request_key"]
 def inspect(responses: DataFrame, top_clans: int = TOP_CLANS) -> DataFrame:
     """Each response with its ``verdict``, ``entry_count`` and the request keys it ``links`` to.
 
-    Only a response that is not ``ok`` keeps its ``body``, so the result is small.
+    Only one that is not ``ok`` keeps its ``body``. The others have the ``payload``, parsed as
+    written, and say whether it ``is_fragile``; see ``json_values.has_fragile_numbers``.
     """
-    summary = {
-        "entry_count": F.expr("if(verdict = 'ok', array_size(entries), NULL)"),
-        "body": F.expr("if(verdict = 'ok', NULL, body)"),
-    }
-    return judge(responses, top_clans).withColumns(summary).drop("payload", "entries")
-
-
-def judge(responses: DataFrame, top_clans: int = TOP_CLANS) -> DataFrame:
-    """Add the parsed ``payload``, the ``entries`` that it lists, its ``verdict`` and ``links``."""
     endpoint, entries = F.col("endpoint"), F.col("entries")
     lacks_field = (endpoint != "player") & entries.isNull()
     for name, keys in PRUNED_KEYS.items():
@@ -75,12 +67,18 @@ def judge(responses: DataFrame, top_clans: int = TOP_CLANS) -> DataFrame:
         endpoint == "locations",
         F.transform(F.slice(_countries(), 1, 1), lambda entry: _location_id(entry).cast("string")),
     ).otherwise(F.transform(followed, lambda entry: js.as_string(js.field(entry, "tag"))))
-    return _parsed(responses).withColumns({"verdict": verdict, "links": links})
+    summary = {
+        "entry_count": F.expr("if(verdict = 'ok', array_size(entries), NULL)"),
+        "is_fragile": js.has_fragile_numbers("body"),
+        "body": F.expr("if(verdict = 'ok', NULL, body)"),
+    }
+    judged = _parsed(responses).withColumns({"verdict": verdict, "links": links})
+    return judged.withColumns(summary).drop("entries")
 
 
 def rejected(inspected: DataFrame) -> DataFrame:
     """The responses that are not ``ok``, as they landed, with their verdict."""
-    return inspected.where("verdict != 'ok'").drop("links", "entry_count")
+    return inspected.where("verdict != 'ok'").drop("links", "entry_count", "payload", "is_fragile")
 
 
 def with_answer_flag(inspected: DataFrame) -> DataFrame:
@@ -142,8 +140,10 @@ def follow(inspected: DataFrame) -> DataFrame:
 
     For each endpoint, a route has the id of the ``{endpoint}_answer``, and after the first the
     ``{endpoint}_key`` requested. One that was cut short has the ``failure`` that ended it.
+
+    The links are read once per endpoint, so ``inspected`` should be stored.
     """
-    requests = checkpoint(_requests(inspected))
+    requests = _requests(inspected)
     # One country per crawl. A crawl without an answered lookup keeps its row, to be reported.
     lookup = """min_by(struct(request_key, response_id AS locations_answer, verdict, links),
                        if(endpoint = 'locations' AND verdict IS NOT NULL, request_key, NULL))"""
@@ -166,7 +166,7 @@ def follow(inspected: DataFrame) -> DataFrame:
             .withColumnsRenamed(reached)
             .drop("verdict")
         )
-    return checkpoint(routes.drop("links"))
+    return materialize(routes.drop("links"))
 
 
 def failures(routes: DataFrame) -> DataFrame:
@@ -184,29 +184,29 @@ def needed_answers(routes: DataFrame, endpoints: Iterable[str] = ENDPOINTS) -> D
     return complete.select("clan_key", answers).toDF("clan_tag", "response_id").distinct()
 
 
-def entities(responses: DataFrame, routes: DataFrame) -> DataFrame:
+def entities(inspected: DataFrame, routes: DataFrame) -> DataFrame:
     """The clans and members of the crawls in which no route failed.
 
-    Has ``kind`` (``clan`` or ``member``), ``clan_tag``, ``snapshot_ts``, ``tag``, ``landed_at``
-    and the pruned payload as the map ``fields``.
+    Has ``kind`` (``clan`` or ``member``), ``clan_tag``, ``snapshot_ts``, ``tag``, ``landed_at``,
+    the pruned payload as the map ``fields``, and whether that ``is_fragile``.
     """
-    wanted = broadcast_if_small(needed_answers(routes, PRUNED_KEYS))
-
-    is_clan = F.col("endpoint") == "clan"
-    pruned = F.when(is_clan, F.lit(PRUNED_KEYS["clan"])).otherwise(F.lit(PRUNED_KEYS["player"]))
-    fields = js.fields(js.parse("body", as_written=True))
-    return responses.join(wanted, "response_id").select(
-        F.when(is_clan, "clan").otherwise("member").alias("kind"),
+    wanted = broadcast_if_small(materialize(needed_answers(routes, PRUNED_KEYS)))
+    clan_keys, player_keys = (f"key IN {tuple(keys)}" for keys in PRUNED_KEYS.values())
+    is_pruned = f"if(endpoint = 'clan', {clan_keys}, {player_keys})"
+    answers = inspected.join(wanted, "response_id").withColumn("fields", js.fields("payload"))
+    return answers.selectExpr(
+        "if(endpoint = 'clan', 'clan', 'member') AS kind",
         "clan_tag",
-        F.col("run_ts").alias("snapshot_ts"),
-        F.col("request_key").alias("tag"),
-        F.col("fetched_at").alias("landed_at"),
-        F.map_filter(fields, lambda key, _: ~F.array_contains(pruned, key)).alias("fields"),
+        "run_ts AS snapshot_ts",
+        "request_key AS tag",
+        "fetched_at AS landed_at",
+        f"map_filter(fields, (key, value) -> NOT {is_pruned}) AS fields",
+        "is_fragile",
     )
 
 
 def to_snapshots(crawled: DataFrame) -> Snapshots:
-    """Entities in the typed snapshot columns, with everything that was sent kept in ``payload``."""
+    """Entities in the typed snapshot columns, and as sent in ``payload`` or ``document``."""
     own_columns = crawled.columns
 
     def value(field: StructField) -> Column:
@@ -217,15 +217,21 @@ def to_snapshots(crawled: DataFrame) -> Snapshots:
 
     def typed(kind: str, schema: StructType) -> DataFrame:
         rows = crawled.where(F.col("kind") == kind)
-        return rows.select(*map(value, schema), js.encode("fields").alias("payload"))
+        return rows.select(*map(value, schema), *_whole_payload("payload"))
 
     return Snapshots(typed("clan", CLAN_SNAPSHOT), typed("member", PLAYER_SNAPSHOT))
 
 
 def to_documents(crawled: DataFrame) -> DataFrame:
-    """Entities as documents of ``path`` and ``data``."""
+    """Entities as a ``path`` with either its ``data`` or its parsed ``document``."""
     path = document_path("clan_tag", "snapshot_ts", F.expr("if(kind = 'member', tag, NULL)"))
-    return crawled.select(path.alias("path"), js.encode("fields").alias("data"))
+    return crawled.select(path.alias("path"), *_whole_payload("data"))
+
+
+def _whole_payload(text_name: str) -> tuple[Column, Column]:
+    """``fields`` as the variant ``document``, or as text where that would respell a number."""
+    text = F.when(F.col("is_fragile"), js.encode("fields")).alias(text_name)
+    return text, F.expr("if(is_fragile, NULL, to_variant_object(fields)) AS document")
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
@@ -234,7 +240,7 @@ def _parsed(responses: DataFrame) -> DataFrame:
     listed = F.when(endpoint == "clan", js.field("payload", "memberList")).when(
         endpoint.isin("locations", "ranking"), js.field("payload", "items")
     )
-    payload = js.parse_once(F.expr("if(status = 200, body, NULL)"))
+    payload = js.parse_once(F.expr("if(status = 200, body, NULL)"), as_written=True)
     return responses.withColumn("payload", payload).withColumn("entries", js.elements(listed))
 
 

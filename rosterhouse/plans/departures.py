@@ -27,8 +27,8 @@ def departures(player: DataFrame, raw: Snapshots) -> DataFrame:
     """The open versions of players who are on no newest roster, and whose clan has shown them gone.
 
     Has ``id``, ``tag``, ``clan_id``, ``start_date``, when the player was ``last_seen_at`` in any
-    clan, and ``left_at``: the first complete snapshot of the version's clan after both. Absence from
-    an incomplete one proves nothing.
+    clan, and ``left_at``: the first complete snapshot of the version's clan after both. Absence
+    from an incomplete one proves nothing.
     """
     seen = raw.members.groupBy("tag").agg(F.max("snapshot_ts").alias("last_seen_at"))
     absent = open_versions(player).join(newest_members(raw).select("tag"), "tag", "left_anti")

@@ -90,12 +90,13 @@ def entities(documents: DataFrame) -> DataFrame:
     key = [*SNAPSHOT_KEY, "tag"]
     is_entity = F.col("tag").isNotNull() | F.col("path").endswith("/clan_info.json")
     first = keep_first(_addressed(documents).where(is_entity), key, ["write_seq"], keep=["data"])
-    return _with_fields(first).selectExpr(
+    return _with_fields(first).withColumn("is_fragile", js.has_fragile_numbers("data")).selectExpr(
         "if(tag IS NULL, 'clan', 'member') AS kind",
         *SNAPSHOT_KEY,
         "coalesce(tag, clan_tag) AS tag",
         "snapshot_ts AS landed_at",
         "fields",
+        "is_fragile",
     )
 
 

@@ -24,8 +24,8 @@ def clans_with_new_versions(changes: Changes) -> DataFrame:
 def players_with_new_progress(changes: Changes, player_achievement: DataFrame) -> DataFrame:
     """The ``player_tag`` of each player with a new version, new progress or a newly named entry."""
     named = _entries_naming(player_achievement, "achievement_id", changes["achievement"])
-    tags = [changes["player"].select("tag"), changes["player_achievement"].select("player_id"), named]
-    return union_all(part.toDF("player_tag") for part in tags).distinct()
+    changed = changes["player"].select("tag"), changes["player_achievement"].select("player_id")
+    return union_all(part.toDF("player_tag") for part in (*changed, named)).distinct()
 
 
 def clans_with_new_levels(changes: Changes, player: DataFrame, player_camp: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def clans_with_new_levels(changes: Changes, player: DataFrame, player_camp: Data
 
 
 def new_descriptions(changes: Changes) -> DataFrame:
-    """``troop_name``, ``troop_type`` and ``village`` of the items that are now described otherwise."""
+    """``troop_name``, ``troop_type`` and ``village`` of the items now described otherwise."""
     changed = changes["item"].where(F.col("change_type") == scd.CHANGED)
     described = _touching(changed, "type", "village")
     return described.selectExpr("name AS troop_name", "type AS troop_type", "village")

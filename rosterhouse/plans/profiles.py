@@ -59,5 +59,5 @@ def _listed(entries: DataFrame, dimension: DataFrame, kind: str) -> DataFrame:
 
 
 def _spelt(name: str, value: str) -> Column:
-    pairs = F.transform(name, lambda entry: F.concat_ws("", entry["name"], F.lit("="), entry[value]))
+    pairs = F.expr(f"transform({name}, entry -> concat_ws('', entry.name, '=', entry.{value}))")
     return F.array_join(pairs, ";").alias(name)

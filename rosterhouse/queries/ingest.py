@@ -7,6 +7,7 @@ from rosterhouse.functions import json_values as js
 from rosterhouse.jobs import ingest
 from rosterhouse.operators.flatten import payload_value
 from rosterhouse.plans import crawl, snapshots
+from rosterhouse.runtime import checkpoint
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 
@@ -36,7 +37,8 @@ def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawls that store nothing, each with the first request that let it down, and why."""
-    return crawl.failures(crawl.follow(crawl.inspect(_responses(spark, data_dir))))
+    inspected = checkpoint(crawl.inspect(_responses(spark, data_dir)).drop("payload"))
+    return crawl.failures(crawl.follow(inspected))
 
 
 def ingest_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

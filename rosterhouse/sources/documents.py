@@ -2,21 +2,21 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import StructType
 
 from rosterhouse.functions import json_values
-from rosterhouse.model import DOCUMENT, record
+from rosterhouse.model import DOCUMENT, VARIANT, record
 from rosterhouse.operators.ids import greatest_id
 from rosterhouse.sources.tables import Table
 
-_STORED = StructType([*DOCUMENT, *record(document=VariantType())])
+_STORED = StructType([*DOCUMENT, *record(document=VARIANT)])
 
 
 class Collection:
     """Documents (``write_seq``, ``path``, ``data``) that are parsed once, when they are written.
 
     They are stored as variants, so no search parses text. ``data`` still reads back exactly as it
-    was given: where the variant would be spelt otherwise, or the text is malformed, that is kept too.
+    was given: text that is malformed, or that the variant would spell otherwise, is kept too.
 
     ``write_seq`` is a document's id. A path can be written again, and later writes have greater
     numbers.
@@ -34,10 +34,10 @@ class Collection:
 
     def restore(self, documents: DataFrame) -> None:
         """Make ``documents``, which already have their ids, the whole collection."""
-        self.table.replace(_to_stored(documents.to(DOCUMENT)))
+        self.table.replace(_to_stored(documents))
 
     def append(self, documents: DataFrame) -> DataFrame:
-        """Add rows of ``path`` and ``data``, and return them as stored, with their ids.
+        """Add rows of ``path`` and ``data`` or ``document``, and return them with their ids.
 
         Ids rise from write to write, so only the last that added any is read. Tasks number their
         own rows, so no document is shuffled.
@@ -45,7 +45,7 @@ class Collection:
         ends = (greatest_id(_with_text(part), "write_seq") for part in self.table.parts())
         last = next(filter(None, ends), 0)
         number = F.monotonically_increasing_id() + (last + 1)
-        self.table.append(_to_stored(documents.select(number.alias("write_seq"), "path", "data")))
+        self.table.append(_to_stored(documents.withColumn("write_seq", number)))
         return _with_text(next(self.table.parts())).drop("document")
 
     def delete(self, condition: Column) -> int:
@@ -61,7 +61,8 @@ class Collection:
 
 
 def _to_stored(documents: DataFrame) -> DataFrame:
-    parsed = documents.withColumn("document", json_values.parse_once("data"))
+    document = F.coalesce("document", json_values.parse("data"))
+    parsed = documents.to(_STORED).withColumn("document", document)
     return parsed.withColumn("data", F.nullif("data", F.to_json("document")))
 
 

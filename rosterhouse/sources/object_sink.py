@@ -61,7 +61,7 @@ def write_objects(objects: DataFrame, folder: str) -> int:
 
 @dataclass(frozen=True)
 class _Job:
-    """Where one write goes, the session's ``settings`` for that store, and its ``drafts`` folder."""
+    """Where one write goes, the session's ``settings`` for that store, and its ``drafts``."""
 
     uri: str
     settings: dict[str, str]

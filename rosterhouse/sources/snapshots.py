@@ -19,6 +19,7 @@ from rosterhouse.model import (
     STRING,
     TABLES,
     TIMESTAMP,
+    VARIANT,
     Snapshots,
     record,
 )
@@ -30,8 +31,9 @@ from rosterhouse.sources.files import Files
 from rosterhouse.sources.tables import TableSet, Versions
 
 SNAPSHOT_SCHEMAS = {"clans": CLAN_SNAPSHOT, "members": PLAYER_SNAPSHOT}
+_KEPT_BESIDE = record(payload=STRING, document=VARIANT, load=INT, run_hour=BIGINT)
 _RAW_SCHEMAS = {
-    f"{name}_by_hour": StructType([*schema, *record(payload=STRING, load=INT, run_hour=BIGINT)])
+    f"{name}_by_hour": StructType([*schema, *_KEPT_BESIDE])
     for name, schema in SNAPSHOT_SCHEMAS.items()
 }
 _WITHDRAWAL = record(withdrawn_ts=TIMESTAMP, withdrawn_by=INT)
@@ -42,9 +44,11 @@ _STAGED_SCHEMAS = {name: spec.schema for name, spec in TABLES.items()}
 class RawStore:
     """Nested snapshots, written in loads that are numbered from 1 and appear whole.
 
-    Beside its typed columns, a row keeps its JSON ``payload``, so that fields which the model does
-    not know yet can be read later. A load is partitioned by the hour of its runs. Loads are never
-    rewritten: a snapshot that a later load holds again, or withdraws, is left out on reading.
+    Beside its typed columns, a row keeps what was sent, as the JSON ``payload`` or the variant
+    ``document``, so that fields which the model does not know yet can be read later.
+
+    A load is partitioned by the hour of its runs. Loads are never rewritten: a snapshot that a
+    later load holds again, or withdraws, is left out on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -59,7 +63,7 @@ class RawStore:
     ) -> None:
         """Add a load. It must hold whole runs, as streams take it up once it is published.
 
-        In the same step, earlier loads lose the runs whose ``snapshot_ts`` is listed in ``withdraw``.
+        In the same step, earlier loads lose the runs whose ``snapshot_ts`` is in ``withdraw``.
         """
         base = self.versions.latest()
         folder = self.versions.new_folder(base) + _WITHDRAWS * (withdraw is not None)
@@ -108,10 +112,11 @@ class RawStore:
         columns = [*SNAPSHOT_KEY, "load", "_metadata.file_path", "_metadata.file_size"]
         of_hour = F.col("run_hour") == _hour(F.lit(run))
         stored = Snapshots(*(rows.where(of_hour).select(columns) for rows in self._scan(folders)))
-        per_row = union_all(stored).groupBy("file_path").agg(F.expr("max(file_size) / count(*) AS n"))
+        row_bytes = F.expr("max(file_size) / count(*) AS row_bytes")
+        per_row = union_all(stored).groupBy("file_path").agg(row_bytes)
         own = union_all(self._valid(folders, stored)).where(F.col("snapshot_ts") == run)
         by_file = own.groupBy("snapshot_ts", "file_path").count().join(per_row, "file_path")
-        return by_file.groupBy("snapshot_ts").agg(F.expr("round(sum(count * n)) AS length"))
+        return by_file.groupBy("snapshot_ts").agg(F.expr("round(sum(count * row_bytes)) AS length"))
 
     def _scan(self, folders: list[str]) -> Snapshots:
         def scan(name: str) -> DataFrame:
@@ -146,8 +151,9 @@ def _is_among(hours: list[int]) -> Column:
 
 
 def _as_given(stored: Snapshots, payloads: bool = False) -> Snapshots:
-    unwanted = ["load", "run_hour"] if payloads else ["load", "run_hour", "payload"]
-    return Snapshots(*(rows.drop(*unwanted) for rows in stored))
+    text = ["coalesce(payload, to_json(document)) AS payload"] if payloads else []
+    parts = zip(stored, SNAPSHOT_SCHEMAS.values())
+    return Snapshots(*(rows.selectExpr(*schema.names, *text) for rows, schema in parts))
 
 
 def _without_replaced(stored: Snapshots) -> Snapshots:

@@ -191,7 +191,9 @@ class HistoryTable(Table):
         latest = self.versions.latest()
         return self._scan(latest, latest.folders[max(len(_closed(latest)) - with_last_closed, 0) :])
 
-    def replace_active(self, active: DataFrame, closed: DataFrame | None, label: str | None) -> None:
+    def replace_active(
+        self, active: DataFrame, closed: DataFrame | None = None, label: str | None = None
+    ) -> None:
         """Replace the active rows and add any ``closed`` ones, in one step."""
         base = self.versions.latest()
         if label is None or base.label != label:

@@ -107,7 +107,8 @@ class Warehouse:
         return self.changes(name).where(F.col("change_type") == scd.REJECTED)
 
     def state(self, name: str) -> TableState:
-        return TableState(self.editions.latest().version, self.stored(name).versions.latest().version)
+        edition, table = self.editions.latest(), self.stored(name).versions.latest()
+        return TableState(edition.version, table.version)
 
     def changes_since(self, name: str, earlier: TableState) -> DataFrame | None:
         """The new and changed rows that lead from an ``earlier`` state to the present one.
@@ -175,14 +176,13 @@ class Warehouse:
 
     def end_versions(self, name: str, ends: DataFrame) -> None:
         """Give the open versions with the ``id`` of a row of ``ends`` its ``end_date``."""
-        ended = scd.end_versions(self.read_active(name), ends)
-        self.stored(name).replace_active(ended, closed=None, label=None)
+        self.stored(name).replace_active(scd.end_versions(self.read_active(name), ends))
 
     def restore(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, which have any ids and dates already, the whole table."""
         table, rows = self.stored(name), rows.to(TABLES[name].stored_schema)
         if TABLES[name].keeps_history:
-            table.replace_active(scd.open_versions(rows), scd.closed_versions(rows), label=None)
+            table.replace_active(scd.open_versions(rows), scd.closed_versions(rows))
         else:
             table.replace(rows)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rosterhouse.functions import json_values
-from rosterhouse.model import API_RESPONSE, BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, record
+from rosterhouse.model import API_RESPONSE, BIGINT, BOOLEAN, STRING, TIMESTAMP, VARIANT, record
 from rosterhouse.operators.dedup import least_instant
 from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.plans import crawl
@@ -14,7 +14,8 @@ from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.tables import UpsertTable
 from rosterhouse.streaming.job import InboxJob
 
-_LOGGED = StructType([*API_RESPONSE, *record(verdict=STRING, links=ArrayType(STRING), trophies=INT)])
+_INSPECTION = record(payload=VARIANT, is_fragile=BOOLEAN, verdict=STRING, links=ArrayType(STRING))
+_LOGGED = StructType([*API_RESPONSE, *_INSPECTION]).add("trophies", "integer")
 _STATUS = record(
     run_ts=TIMESTAMP,
     response_count=BIGINT,
@@ -31,9 +32,9 @@ class CrawlAssembly(InboxJob):
     """Keeps the raw store as if all responses so far had been ingested at once.
 
     Responses come in any order, and none is too late: a new answer can complete a crawl, change it
-    or spoil it. So each is logged with its verdict and links, and a batch follows again just the
-    crawls that it touches, on those links alone. Only a crawl whose needed answers have changed is
-    written again, in one load that also withdraws what it had stored.
+    or spoil it. So each is parsed and logged with its verdict and links, and a batch follows again
+    just the crawls that it touches, on those links alone. Only a crawl whose needed answers have
+    changed is written again, in one load that also withdraws what it had stored.
     """
 
     name = "crawl_assembly"
@@ -56,7 +57,7 @@ class CrawlAssembly(InboxJob):
             return rows.where(F.col("run_ts") >= earliest).join(touched, "run_ts", "left_semi")
 
         trophies = json_values.as_integer(json_values.field("payload", "trophies"))
-        self._log.append(crawl.judge(batch).withColumn("trophies", trophies).to(_LOGGED), label)
+        self._log.append(crawl.inspect(batch).withColumn("trophies", trophies).to(_LOGGED), label)
         responses = of_touched(self._log.read())
         routes = crawl.follow(responses)
         before = of_touched(self._status.read()).selectExpr("run_ts", "answers_digest AS stored")

@@ -85,7 +85,8 @@ def test_a_player_has_left_at_the_first_complete_snapshot_without_them(spark, la
         staged = staging.stage(staging.update_newest(lake), lake)
         lake.warehouse.merge("player", staged.tables["player"], staged.snapshot_ts)
 
-    load(clan("#A", 0, members=1), member("#A", 0, "#LEFT"), clan("#B", 0), member("#B", 0, "#LOST"))
+    uncounted = [clan("#B", 0), member("#B", 0, "#LOST")]
+    load(clan("#A", 0, members=1), member("#A", 0, "#LEFT"), *uncounted)
     emptied = [clan("#A", hours, members=0) for hours in (2, 3)]
     load(clan("#A", 1, members=1), *emptied, clan("#B", 1))
     for _ in range(2):
@@ -104,7 +105,8 @@ def test_a_player_has_left_at_the_first_complete_snapshot_without_them(spark, la
 
 def test_a_profile_is_one_nested_json_line(spark, lake):
     camp = {"troops": [item("bow", None), item("Hog", 10)], "league": {"id": 7, "name": "Gold"}}
-    staging.stage(snapshots_of(spark, [clan("#A", 0, name="A"), member("#A", 0, "#P", **camp)]), lake)
+    roster = [clan("#A", 0, name="A"), member("#A", 0, "#P", **camp)]
+    staging.stage(snapshots_of(spark, roster), lake)
     merge.merge_staged(lake)
     assert cli.main(["export-profiles", lake.path], spark) == 0
     (folder,) = lake.export("player_profiles").versions.folders()

@@ -114,7 +114,8 @@ def test_an_answer_completes_changes_or_withdraws_a_crawl(lake, tmp_path):
         write_file(tmp_path / "api_responses" / f"{number}.parquet", "api_responses", batch)
         job.catch_up()
         (status,) = rows(job.result().select("response_count", "complete", "trophy_sum"))
-        seen.append((*status, rows(lake.raw.read().members.select("trophies")), lake.raw.last_load()))
+        stored = rows(lake.raw.read().members.select("trophies"))
+        seen.append((*status, stored, lake.raw.last_load()))
     assert seen == [
         (1, False, None, [], 0),
         (4, True, 1, [(1,)], 1),

@@ -73,9 +73,11 @@ def test_a_merge_shuffles_no_stored_camp_and_rewrites_only_touched_buckets(spark
     with settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": "13"}):
         changes = lake.warehouse.find_changes(spec.name, incoming)
         upserted = scd.upsert_aligned(table.read(), table.aligned(incoming), spec.keys)
-        assert "Exchange" not in nodes_above_stored_rows(changes) + nodes_above_stored_rows(upserted)
+        assert "Exchange" not in nodes_above_stored_rows(changes)
+        assert "Exchange" not in nodes_above_stored_rows(upserted)
         assert rows(changes) == rows(scd.diff(incoming, table.read(), spec.keys))
-        assert rows(upserted) == ordered({*FIRST_LOAD[spec.name], *load} - {("#P1", "bow", 1, None)})
+        by_key = {row[:2]: row for row in FIRST_LOAD[spec.name] + load}
+        assert rows(upserted) == ordered(by_key.values())
         lake.warehouse.merge(spec.name, incoming, within=incoming.select("player_id"))
 
     assert rows(table.read()) == rows(upserted)
@@ -121,8 +123,8 @@ def test_an_update_that_stopped_is_finished_from_the_same_changes(spark, standin
 
     merge(standing, 1, **load)
     assert cli.main(["update-marts", standing.path], spark) == 0
-    changes = standing.report("clan_stats_changes").read().groupBy("clan_tag", "change_type").count()
-    assert rows(changes) == [("#C3", "delete", 2), ("#NEW", "insert", 2)]
+    changes = standing.report("clan_stats_changes").read().groupBy("clan_tag", "change_type")
+    assert rows(changes.count()) == [("#C3", "delete", 2), ("#NEW", "insert", 2)]
     assert any("/v00000001" in folder for folder in standing.mart("clan_stats").versions.folders())
 
 
