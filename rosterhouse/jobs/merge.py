@@ -18,7 +18,7 @@ from rosterhouse.model import (
 )
 from rosterhouse.operators import scd
 from rosterhouse.operators.conform import row_counts, union_named
-from rosterhouse.operators.joins import join_null_safe
+from rosterhouse.operators.joins import broadcast_if_small, join_null_safe
 from rosterhouse.plans import normalize, snapshots
 from rosterhouse.runtime import checkpoint, concurrently
 from rosterhouse.sources.lake import Lake
@@ -26,16 +26,21 @@ from rosterhouse.sources.snapshots import Staged
 from rosterhouse.sources.warehouse import Warehouse
 
 
-def merge_staged(lake: Lake) -> Staged:
+def merge_staged(lake: Lake, players: DataFrame | None = None) -> Staged:
     """Merge the newest staged snapshot into all seven tables, side by side, and return it.
 
-    Without one, the tables that are missing are created and nothing changes.
+    Without one, the tables that are missing are created and nothing changes. If only some
+    ``players`` can have changed since the last merge, no other's camp or achievements are compared.
     """
     staged = lake.staging.newest()
     incoming = incoming_tables(staged, lake)
 
     def merge(name: str) -> None:
-        lake.warehouse.merge(name, incoming[name], staged.snapshot_ts or EPOCH)
+        rows, within = incoming[name], None
+        if players is not None and TABLES[name].bucket_key:
+            within = broadcast_if_small(players.toDF("player_id"))
+            rows = rows.join(within, "player_id", "left_semi")
+        lake.warehouse.merge(name, rows, staged.snapshot_ts or EPOCH, within=within)
 
     concurrently(lake.spark, merge, TABLES)
     return staged

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterhouse.jobs import constrained, ingest, mart_upkeep, merge, quality, staging
 from rosterhouse.sources.inputs import Inputs
@@ -38,17 +38,35 @@ def refresh(
     if lake.raw.versions.latest().label != delivery:
         entities = ingest.crawled_entities(inputs.read_spread("api_responses"), lake)
         ingest.load_raw_store(entities, lake, delivery)
+    players = _unmerged_players(lake)
+    merges = MERGES | {"report": partial(merge.merge_staged, players=players)}
     newest = staging.update_newest(lake, inputs.snapshots(optional=True))
-    _once_per_load(lake, "staging", lambda lake: staging.stage(newest, lake))
+    _once_per_load(lake, "staging", lambda lake: staging.stage(newest, lake, players))
     _once_per_load(lake, "size_baseline", quality.save_size_baseline)
-    _once_per_load(lake, "merge", MERGES[on_violation])
+    _once_per_load(lake, "merge", merges[on_violation])
     _once_per_load(lake, "marts", mart_upkeep.update_marts)
     _once_per_load(lake, "checks", quality.check_warehouse)
     return lake
 
 
+def _unmerged_players(lake: Lake) -> DataFrame | None:
+    """The only players who can differ from what was last merged; ``None`` if any can.
+
+    After a constrained merge that is so, since rows that it refused may be wanted now.
+    """
+    merged = _progress(lake, "merge").latest().label
+    if merged in (None, str(lake.raw.last_load())):
+        return None
+    was_constrained = lake.warehouse.editions.latest().label == lake.staging.newest().label
+    return None if was_constrained else staging.players_since(lake, int(merged))
+
+
+def _progress(lake: Lake, stage: str) -> Versions:
+    return Versions(lake.spark, f"{lake.path}/progress/{stage}")
+
+
 def _once_per_load(lake: Lake, name: str, stage: Callable[[Lake], object]) -> None:
-    progress, load = Versions(lake.spark, f"{lake.path}/progress/{name}"), str(lake.raw.last_load())
+    progress, load = _progress(lake, name), str(lake.raw.last_load())
     done = progress.latest()
     if done.label != load:
         stage(lake)

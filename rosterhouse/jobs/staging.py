@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from rosterhouse.model import Snapshots
 from rosterhouse.operators.conform import row_counts
+from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.plans import normalize, snapshots
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.snapshots import Staged
 
+_PER_PLAYER = {
+    "player_achievement": normalize.player_achievement,
+    "player_camp": normalize.player_camp,
+}
+
 
 def update_newest(lake: Lake, *adopted: Snapshots, until_load: int | None = None) -> Snapshots:
     """Fold the raw loads that are not yet in the newest snapshots into them, and return those.
@@ -37,12 +43,37 @@ def recent_snapshots(lake: Lake) -> Snapshots:
     return snapshots.overlay(*carried, later) if carried else later
 
 
-def stage(newest: Snapshots, lake: Lake) -> Staged:
-    """Write the seven normalized tables under the newest run's time; nothing without a run."""
+def players_since(lake: Lake, load: int) -> DataFrame | None:
+    """The ``tag`` of each player whose rows the raw loads after ``load`` can change.
+
+    That takes the rosters which those loads replace, so it is worked out and kept before they are
+    folded in. If it is too late for that, or they withdraw runs, the answer is ``None``.
+    """
+    kept, label = lake.table("state/load_players"), f"{load}-{lake.raw.last_load()}"
+    if lake.newest.versions.latest().label == str(load) and lake.raw.withdrawn_runs(load) is None:
+        arriving = lake.raw.read(load)
+        members = lake.newest.read()["members"].unionByName(arriving.members)
+        kept.replace(snapshots.crawled_players(members, arriving.clans), label)
+    return kept.read() if kept.versions.latest().label == label else None
+
+
+def stage(newest: Snapshots, lake: Lake, players: DataFrame | None = None) -> Staged:
+    """Write the seven normalized tables under the newest run's time; nothing without a run.
+
+    If only some ``players`` can have changed since the last staging, the camps and achievements of
+    all others are copied from it, without a shuffle.
+    """
     run = snapshots.last_run(newest.clans)
     if run is None:
         return lake.staging.nothing()
-    return lake.staging.write(run, normalize.tables(newest))
+    tables = normalize.tables(newest)
+    if players is not None:
+        listed, earlier = broadcast_if_small(players), lake.staging.newest().tables
+        members = newest.members.join(listed, "tag", "left_semi")
+        for name, split in _PER_PLAYER.items():
+            others = earlier[name].join(listed.toDF("player_id"), "player_id", "left_anti")
+            tables[name] = others.unionByName(split(members))
+    return lake.staging.write(run, tables)
 
 
 def staging_report(newest: Snapshots, staged: Staged) -> DataFrame:

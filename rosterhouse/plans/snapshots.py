@@ -106,6 +106,12 @@ def newest_by_source(*sources: Snapshots, per: Sequence[str] = ()) -> list[Snaps
     return [Snapshots(*map(kept, source)) for source in numbered]
 
 
+def crawled_players(members: DataFrame, crawled: DataFrame) -> DataFrame:
+    """The ``tag`` of everyone on any roster of the ``crawled`` clans. No one else can change."""
+    clans = broadcast_if_small(crawled.select("clan_tag").distinct())
+    return members.join(clans, "clan_tag", "left_semi").select("tag").distinct()
+
+
 def freshness(clans: DataFrame) -> DataFrame:
     """Per clan: its number of ``snapshots``, the newest one's time, and its ``hours_behind``.
 

@@ -55,7 +55,7 @@ class BucketedTable(StoredTable):
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
         count = self._fresh_count()
-        self._write(rows.repartition(count, self.key), count, range(self._bucket_count()), label)
+        self._write(rows.repartition(count, self.key), count, None, label)
         return self.read()
 
     def replace_buckets(
@@ -65,8 +65,9 @@ class BucketedTable(StoredTable):
         self._write(rows, self._bucket_count(), buckets, label)
 
     def _write(
-        self, rows: DataFrame, count: int, replaced: Collection[int], label: str | None
+        self, rows: DataFrame, count: int, replaced: Collection[int] | None, label: str | None
     ) -> None:
+        """Publish ``rows`` in the place of the ``replaced`` buckets, or else of everything."""
         base = self.versions.latest()
         if label is not None and base.label == label:
             return
@@ -78,7 +79,7 @@ class BucketedTable(StoredTable):
             )
         names = Files(self.spark).subfolders(f"{self.path}/{folder}")
         written = [f"{folder}/{name}" for name in names if name.startswith("bucket=")]
-        kept = [name for name in base.folders if _number(name) not in replaced]
+        kept = [] if replaced is None else [f for f in base.folders if _number(f) not in replaced]
         self.versions.publish(base, kept + written, rows.schema, label)
 
     def _scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:

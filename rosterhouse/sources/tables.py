@@ -215,11 +215,11 @@ class TableSet:
         self.versions = Versions(spark, path)
         self._schemas = schemas
 
-    def read(self, writes: slice = slice(None)) -> dict[str, DataFrame]:
-        """Every table by name, empty before the first write. ``writes`` picks among appends."""
-        folders = self.versions.folders()[writes]
+    def read(self) -> dict[str, DataFrame]:
+        """Every table by name, empty before the first write."""
+        folders = self.versions.folders()
         return {
-            name: self.spark.read.schema(schema).parquet(*(f"{path}/{name}" for path in folders))
+            name: self.spark.read.schema(schema).parquet(f"{folders[0]}/{name}")
             if folders
             else literal_rows(self.spark, [], schema)
             for name, schema in self._schemas.items()
@@ -227,13 +227,6 @@ class TableSet:
 
     def replace(self, tables: Mapping[str, DataFrame], label: str | None = None) -> None:
         base = self.versions.latest()
-        self.versions.publish(base, [self._write(base, tables)], label=label)
-
-    def append(self, tables: Mapping[str, DataFrame], label: str | None = None) -> None:
-        base = self.versions.latest()
-        self.versions.publish(base, [*base.folders, self._write(base, tables)], label=label)
-
-    def _write(self, base: Manifest, tables: Mapping[str, DataFrame]) -> str:
         folder = self.versions.new_folder(base)
 
         def write(name: str) -> None:
@@ -241,7 +234,7 @@ class TableSet:
             rows.write.parquet(f"{self.versions.path}/{folder}/{name}")
 
         concurrently(self.spark, write, self._schemas)
-        return folder
+        self.versions.publish(base, [folder], label=label)
 
 
 class UpsertTable:

@@ -66,7 +66,7 @@ class CrawlAssembly(InboxJob):
         changed = status.where("NOT answers_digest <=> stored")
         if self.lake.raw.versions.latest().label != label and not changed.isEmpty():
             entities = crawl.entities(responses, routes.join(changed, "run_ts", "left_semi"))
-            outdated = changed.where("stored IS NOT NULL")
+            outdated = changed.where("stored IS NOT NULL").selectExpr("run_ts AS snapshot_ts")
             withdraw = None if outdated.isEmpty() else outdated
             self.lake.raw.write(crawl.to_snapshots(entities), label, withdraw)
         # Written last: until then, a retry finds the same crawls changed.

@@ -92,10 +92,7 @@ class WarehouseLoader(RawStoreJob):
     ) -> None:
         clans, members = (old.unionByName(new) for old, new in zip(carried, fresh))
         spans = snapshots.roster_spans(clans)
-        # Only the players on a crawled clan's old or new rosters can change.
-        crawled = broadcast_if_small(fresh.clans.select("clan_tag").distinct())
-        listed = members.join(crawled, "clan_tag", "left_semi")
-        tags = broadcast_if_small(listed.select("tag").distinct())
+        tags = broadcast_if_small(snapshots.crawled_players(members, fresh.clans))
         affected = members.join(tags, "tag", "left_semi")
         overwritten = history.last_held_tables(members, affected, spans)
         camps, item = overwritten["player_camp"], overwritten["item"]

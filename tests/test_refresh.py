@@ -13,7 +13,7 @@ from rosterhouse.jobs import merge, quality, staging, top_players
 from rosterhouse.jobs.refresh import refresh
 from rosterhouse.model import TABLES
 from rosterhouse.operators.constraints import QualityError
-from rosterhouse.plans import marts, snapshots
+from rosterhouse.plans import marts, normalize, snapshots
 from rosterhouse.queries.normalized import normalize_snapshot
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.tables import Versions
@@ -103,6 +103,21 @@ def test_a_clan_that_is_not_crawled_stays_as_it_was(refreshed):
     assert rows(best) == [("#A", at(1), "Ann", 5100), ("#B", at(0), "Вера", 3000)]
 
 
+def test_the_second_run_splits_only_its_own_players_but_stages_all(refreshed):
+    assert rows(staging.players_since(refreshed, 1)) == [("#P1",), ("#P2",), ("#P4",)]
+    assert staging.players_since(refreshed, 0) is None
+    whole = normalize.player_camp(staging.update_newest(refreshed).members)
+    assert rows(refreshed.staging.newest().tables["player_camp"]) == rows(whole)
+
+
+def test_a_player_whom_a_crawled_clan_lets_go_can_change_too(spark, lake):
+    rosters = [clan("#A", 0), member("#A", 0, "#LEAVES"), clan("#B", 0), member("#B", 0, "#IDLE")]
+    lake.raw.write(snapshots_of(spark, rosters))
+    staging.update_newest(lake)
+    lake.raw.write(snapshots_of(spark, [clan("#A", 1), member("#A", 1, "#JOINS")]))
+    assert rows(staging.players_since(lake, 1)) == [("#JOINS",), ("#LEAVES",)]
+
+
 def test_running_again_publishes_nothing(spark, refreshed, monkeypatch):
     assert refreshed.raw.last_load() == 2
     monkeypatch.delattr(Versions, "publish")
