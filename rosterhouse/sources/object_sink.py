@@ -48,6 +48,8 @@ def write_objects(objects: DataFrame, folder: str) -> int:
     spark = objects.sparkSession
     job = _new_job(spark, folder)
     spark.dataSource.register(_ObjectFiles)
+    # Spark looks the source up in the thread's active session, and a new thread has none.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
     # Spark hides the value of an option whose name speaks of a secret.
     writer = objects.select("key", "content").write.option("secret_job", json.dumps(asdict(job)))
     writer.format(_ObjectFiles.name()).mode("append").save()

@@ -2,6 +2,7 @@
 
 import io
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -52,7 +53,8 @@ def test_every_key_reads_back_and_a_second_write_changes_no_file(spark, tmp_path
     written = files()
     store.put(frame(spark, OBJECT, given))
     assert files() == written and not list(tmp_path.glob(".*"))
-    store.put(frame(spark, OBJECT, [("a", b"b")]))
+    with ThreadPoolExecutor() as another_thread:
+        another_thread.submit(store.put, frame(spark, OBJECT, [("a", b"b")])).result()
     assert stored(store) == ordered((dict(given) | {"a": b"b"}).items())
 
 
