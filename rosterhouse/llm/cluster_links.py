@@ -4,6 +4,11 @@ A cluster is dealt into blocks of bounded size, and every two blocks meet in a *
 largest is shared by many tasks. Most pairs of a large group of near copies need no tile at all.
 Jaccard distance obeys the triangle inequality, so the texts within half the allowed distance of
 the cluster's centre, its *core*, are all linked to each other, and are merely counted.
+
+Pages of one template make a large cluster without a core. A prefix filter (Xiao et al., 2008)
+takes it apart: with shingles ordered rarest first, two similar texts share one that stands early
+in both, and earlier still in the smaller. Texts that no such shingle connects part ways, and the
+*passive* ones, which can only be the larger of a pair, need not meet each other.
 """
 
 from collections.abc import Iterator
@@ -11,20 +16,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterhouse.llm.chosen_path import least_linked
 from rosterhouse.llm.shingles import shingle_sets, similarities
 from rosterhouse.llm.tasks import run_bounds, whole_groups
+from rosterhouse.operators.graph import connected_components
 from rosterhouse.operators.joins import join_summary
 from rosterhouse.runtime import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
 _ROWS_AT_ONCE = 8192
+_SHINGLES_AT_ONCE = 32_768
 # A text counts for at least this many shingles, which bounds the rows of a block as well.
 _LEAST_LOAD = 512
+# Up to this many blocks, comparing them all is cheaper than filtering first.
+_FEW_BLOCKS = 3
 
 
 def exact_links(members: DataFrame, words: int, threshold: float, block_shingles: int) -> DataFrame:
@@ -43,14 +52,26 @@ def exact_links(members: DataFrame, words: int, threshold: float, block_shingles
     cores = materialize(cores.limit(0) if sized.isEmpty() else cores)
     members = members.join(cores, "node", "left").fillna({"core": False})
 
-    core = F.col("core")
-    clusters = members.groupBy("cluster").agg(
-        blocks(~core).alias("outer_blocks"),
-        blocks(core).alias("core_blocks"),
-        F.min(F.when(core, F.col("node"))).alias("core_node"),
-        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
-    )
-    members = join_summary(members, materialize(clusters), ["cluster"], "inner")
+    core, passive = F.col("core"), F.col("passive")
+
+    def summary(members: DataFrame) -> DataFrame:
+        clusters = members.groupBy("cluster").agg(
+            blocks(~core & ~passive).alias("outer_blocks"),
+            blocks(passive).alias("passive_blocks"),
+            blocks(core).alias("core_blocks"),
+            F.min(F.when(core, F.col("node"))).alias("core_node"),
+            F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+        )
+        return materialize(clusters)
+
+    members = members.withColumn("passive", F.lit(False))
+    clusters = summary(members)
+    crowded = clusters.where(F.col("outer_blocks") > _FEW_BLOCKS).select("cluster")
+    if not crowded.isEmpty():
+        filtered = _prefix_filtered(members.join(crowded, "cluster", "left_semi"), words, threshold)
+        members = members.join(crowded, "cluster", "left_anti").unionByName(filtered)
+        clusters = summary(members)
+    members = join_summary(members, clusters, ["cluster"], "inner")
     compared = _tiles(members).mapInArrow(
         partial(_compare, words=words, threshold=threshold), "src long, dst long, links long"
     )
@@ -86,16 +107,58 @@ def _cores(members: DataFrame, words: int, closeness: float) -> DataFrame:
     return paired.applyInArrow(measure, "node long, core boolean")
 
 
+def _prefix_filtered(members: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The members that can have a link at all, in finer clusters, and if they are ``passive``."""
+
+    def listed(batches: Batches) -> Batches:
+        for batch in batches:
+            sets = shingle_sets(batch["text"], words)
+            owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+            rows = pa.table(batch.select(["cluster", "node", "size"]).take(owners))
+            rows = rows.append_column("shingle", [np.concatenate(sets).view(np.int64)])
+            yield from rows.to_batches(_SHINGLES_AT_ONCE)
+
+    key = ["cluster", "shingle"]
+    shingles = members.mapInArrow(listed, "cluster long, node long, size long, shingle long")
+    shared = join_summary(shingles, shingles.groupBy(key).count().where("count > 1"), key, "inner")
+    # If this is the first shingle that two texts share, they overlap in at most this part of one.
+    from_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+    reach = from_end / F.col("size") + 1e-9
+    prefixes = materialize(
+        shared.withColumn("reach", reach)
+        .where(F.col("reach") >= threshold)
+        .select(*key, "node", (F.col("reach") >= 2 * threshold / (1 + threshold)).alias("early"))
+    )
+    hubs = prefixes.groupBy(key).agg(
+        F.expr("min(node) FILTER (WHERE early) AS hub"), F.count("*").alias("holders")
+    )
+    met = join_summary(prefixes, hubs.where("hub IS NOT NULL AND holders > 1"), key, "inner")
+    links = materialize(met.groupBy("node", "hub").agg(F.max("early").alias("early")))
+    roles = links.groupBy("node").agg(F.max("early").alias("early"))
+    parts = connected_components(links.selectExpr("node AS src", "hub AS dst"))
+    placed = members.join(roles.join(parts, "node", "left"), "node").withColumns(
+        {"cluster": F.coalesce("component", "node"), "passive": F.expr("NOT (early OR core)")}
+    )
+    return placed.select(members.columns)
+
+
 def _tiles(members: DataFrame) -> DataFrame:
-    """A copy of each text for every tile of its block. No two blocks of a core make a tile."""
-    block = """if(core, outer_blocks + pmod(xxhash64(node), core_blocks),
-                  pmod(xxhash64(node), outer_blocks))"""
-    others = "sequence(0, outer_blocks + if(core, 0, core_blocks) - 1)"
-    tile = "least(block, other) * (outer_blocks + core_blocks) + greatest(block, other) AS tile"
+    """A copy of each text for every tile of its block.
+
+    The outer blocks come first, then the passive ones, then the core's. No two passive blocks make
+    a tile, and no two of the core.
+    """
+    total = "(outer_blocks + passive_blocks + core_blocks)"
+    first = "CASE WHEN core THEN outer_blocks + passive_blocks WHEN passive THEN outer_blocks END"
+    alike = "CASE WHEN core THEN core_blocks WHEN passive THEN passive_blocks ELSE 0 END"
+    block = "nvl(first, 0) + pmod(xxhash64(node), if(first IS NULL, outer_blocks, alike))"
+    tile = f"least(block, other) * {total} + greatest(block, other) AS tile"
     return (
-        members.where("outer_blocks > 0")
+        members.withColumns({"first": F.expr(first), "alike": F.expr(alike)})
+        .where(f"alike < {total}")
         .withColumn("block", F.expr(block))
-        .withColumn("other", F.explode(F.expr(others)))
+        .withColumn("other", F.expr(f"explode(sequence(0, {total} - alike - 1))"))
+        .withColumn("other", F.expr("if(other >= first, other + alike, other)"))
         .selectExpr("cluster", tile, "int(sign(block - other)) AS side", "node", "copies", "text")
         .repartition("cluster", "tile")
         .sortWithinPartitions("cluster", "tile", "side", "node")

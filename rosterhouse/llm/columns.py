@@ -43,9 +43,13 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
 
 
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``document_key`` in the column ``doc`` of ``chosen``."""
-    packed = pack(docs, doc=document_key())
-    return unpack(packed.join(chosen.select("doc"), "doc").dropDuplicates(["doc"]))
+    """One whole row of ``docs`` for each ``document_key`` in the column ``doc`` of ``chosen``.
+
+    Of rows with one key, that is the one whose other columns are least as JSON text.
+    """
+    rivals = pack(docs, doc=document_key()).join(chosen.select("doc"), "doc")
+    others = F.to_json(F.col("row").dropFields("text"))
+    return unpack(rivals.groupBy("doc").agg(F.min_by("row", others).alias("row")))
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

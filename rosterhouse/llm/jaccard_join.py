@@ -50,9 +50,9 @@ def similar_documents(
     ``n_links`` counts the other rows that a row is linked to, and ``doc`` is its ``document_key``.
 
     Words are lower-cased and end at white space. A shorter text is one shingle, so null, empty and
-    blank texts are copies of each other. Repeated rows all count, and a null id comes last. Other
-    columns are ignored. A task holds at most ``task_bucket`` sketches of one bucket, and about
-    ``tile_shingles`` shingles on either side of a tile.
+    blank texts are copies of each other; a very long one is read whole. Repeated rows all count,
+    and a null id comes last. Other columns are ignored. A task holds at most ``task_bucket``
+    sketches of one bucket, and about ``tile_shingles`` shingles on either side of a tile.
     """
     prepare_tasks(docs.sparkSession)
     texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
@@ -100,7 +100,10 @@ def similar_documents(
 
 
 def drop_similar(docs: DataFrame, words: int = 5, search: ChosenPath = ChosenPath()) -> DataFrame:
-    """The one row of each class that ``similar_documents`` keeps, with all its columns."""
+    """The one row of each class that ``similar_documents`` keeps, with all its columns.
+
+    Of rows that are equal in id and text, the other columns decide; see ``one_row_each``.
+    """
     return one_row_each(docs, similar_documents(docs, words, search).where("kept"))
 
 

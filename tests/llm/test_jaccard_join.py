@@ -61,15 +61,34 @@ def test_classes_and_links_are_those_of_brute_force(spark, corpus, options):
     assert_same_rows(rows(result.drop("doc")), by_brute_force(corpus))
 
 
-def test_a_large_group_of_close_copies_is_counted_and_not_compared(spark, monkeypatch):
-    base, tiled, tiles = prose(random.Random(9), 100), [], cluster_links._tiles
-    docs = documents(spark, [(number, f"{base} {number}") for number in range(6000)])
+@pytest.fixture
+def tiled(monkeypatch) -> list:
+    """The copies of texts that each join has dealt into tiles."""
+    recorded, tiles = [], cluster_links._tiles
 
     def recording(members):
-        tiled.append(tiles(members))
-        return tiled[-1]
+        recorded.append(tiles(members))
+        return recorded[-1]
 
     monkeypatch.setattr(cluster_links, "_tiles", recording)
+    return recorded
+
+
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_pages_of_one_template_do_not_meet_each_other(spark, tiled, with_bare_template):
+    chance = random.Random(11)
+    template = prose(chance, 174)
+    pages = [f"{template} {prose(chance, 30)}" for _ in range(600)]
+    docs = list(enumerate([*pages, f"{pages[0]} more", *[template] * with_bare_template]))
+    result = similar_documents(documents(spark, docs), tile_shingles=10_000)
+    assert_same_rows(rows(result.drop("doc")), by_brute_force(docs))
+    # Of some thirty blocks, a page meets at most the near copies' and the template's.
+    assert tiled[0].count() <= (2.5 * len(pages) if with_bare_template else 2)
+
+
+def test_a_large_group_of_close_copies_is_counted_and_not_compared(spark, tiled):
+    base = prose(random.Random(9), 100)
+    docs = documents(spark, [(number, f"{base} {number}") for number in range(6000)])
     result = similar_documents(docs, task_bucket=1000).select("class_id", "class_size", "n_links")
     assert rows(result) == [(0, 6000, 5999)] * 6000 and tiled[0].isEmpty()
 
@@ -93,8 +112,8 @@ def test_pairs_on_the_threshold_last_to_the_greatest_depth_as_often_as_promised(
 
 
 def test_one_whole_row_of_each_class_stays(spark):
-    given = [(2, "a b", "x"), (1, "A B", "y"), (1, "A B", "y"), (None, "c", None), (4, None, "z")]
-    docs = with_clashing_columns(documents(spark, given))
+    given = [(2, "a b", "x"), (1, "A B", "z"), (1, "A B", "y"), (None, "c", None), (4, None, "z")]
+    docs = with_clashing_columns(documents(spark, given + given))
     kept = drop_similar(docs)
     assert kept.columns == docs.columns
     assert_same_rows(rows(kept.select("doc_id", "text", "source")), given[2:])
