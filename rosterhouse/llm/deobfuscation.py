@@ -6,7 +6,6 @@ lattice. The Viterbi algorithm finds the reading with the least sum of those pri
 under the corpus's character language model. All costs are negative log probabilities.
 """
 
-import math
 import re
 import string
 import unicodedata
@@ -41,7 +40,6 @@ _LONGEST_CACHED = 64
 
 # At the end of a token, these stand for no letter.
 _TRAILING = "!" + "".join(sign for sign in string.punctuation if sign not in LEETSPEAK)
-_SET_APART = re.compile(r"(?<!\S)\S(?: \S){2,}(?=[.,;:!?]*(?!\S))")
 _SPACED = re.compile(r".(?:[\W_].){2,}+\W*")
 _DOUBLED = re.compile(r"(.)\1")
 # A character that may not be what it seems: a repetition, or anything but a letter.

@@ -64,7 +64,8 @@ class MixPlan:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix of the planned ``docs``: their rows with ``shard`` and ``epoch``, in order.
 
-        A shard lies whole and shuffled in one partition, ready to be written.
+        Those two replace any columns of their names. A shard lies whole and shuffled in one
+        partition, ready to be written.
         """
         placed = pack(docs, doc=document_key("source")).join(self.placements, "doc")
         dealt = placed.repartitionById(min(self.shards, _MOST_TASKS), F.col("shard").cast("int"))

@@ -51,7 +51,7 @@ _ROW = pa.schema({"segment": pa.int64(), **_DOCUMENT, **_POSTING})
 
 
 class LinkIndex(NamedTuple):
-    """The aligned ``documents``, each in a ``slot`` of a ``segment``, and the pairs' ``postings``."""
+    """The aligned ``documents``, each in a ``slot`` of a ``segment``, and their ``postings``."""
 
     documents: DataFrame
     postings: DataFrame
@@ -92,7 +92,7 @@ def index_links(
 
 
 def pair_counts(index: LinkIndex) -> DataFrame:
-    """For each linked ``a_id`` and ``b_id``: its ``documents`` and ``links``, and if it ``is_best``.
+    """Per linked ``a_id`` and ``b_id``: its ``documents`` and ``links``, and if it ``is_best``.
 
     The best pairs of an A id are those in most documents, ties included. They translate one
     vocabulary into the other.

@@ -29,9 +29,9 @@ def read_model(path: str | None = None) -> bytes:
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """Add the ``piece_ids`` of each whole text, and whether decoding them makes the ``round_trip``.
 
-    No start or end mark is added. A null or empty text has no pieces, and the spelling of a control
-    piece is ordinary text. Every input row gives one output row, and other columns pass through,
-    unless a new one has their name.
+    No start or end mark is added. A null or empty text has no pieces, a very long one is not cut,
+    and the spelling of a control piece is ordinary text. Every input row gives one output row, and
+    other columns pass through, unless a new one has their name.
     """
     spark = prepare_tasks(docs.sparkSession, bulky_results=True)
     transducer = per_worker(spark, lambda content: Transducer(parse_model(content)), model)
@@ -48,7 +48,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 def decode(rows: DataFrame, model: bytes) -> DataFrame:
-    """Add ``decoded``, the text that ``piece_ids`` stands for.
+    """Add or replace ``decoded``, the text that ``piece_ids`` stands for.
 
     That is the encoded text itself if the model neither rewrites nor drops characters, except that
     the word mark U+2581 comes back as a space. A null list is empty, a null or foreign id is the

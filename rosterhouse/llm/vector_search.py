@@ -35,7 +35,7 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
     These whole numbers are doubles, which hold them exactly however large they are. Left out are
-    rows with a null id or vector, or with a null or non-finite component. Other columns are ignored.
+    rows with a null id or vector, or a null or non-finite component. Other columns are ignored.
     """
     parts = F.col("embedding").cast("array<double>")
     finite = F.forall(parts, lambda x: is_finite(x))
@@ -96,8 +96,8 @@ def _slice_blocks(batches: Batches, rows: int) -> Batches:
             values = _matrix(block["vector"], math.ceil(longest / _GROUP) * _GROUP)
             least = values.min(axis=0)
             slices = [bitmap.tobytes() for bitmap in to_slices((values - least).T)]
-            ids = block["vec_id"].to_numpy()
-            yield pa.record_batch({"ids": [ids], "least": [least.astype(float)], "slices": [slices]})
+            ids, least = block["vec_id"].to_numpy(), least.astype(float)
+            yield pa.record_batch({"ids": [ids], "least": [least], "slices": [slices]})
 
 
 def _search_blocks(batches: Batches, k: int, skip_own: bool) -> Batches:

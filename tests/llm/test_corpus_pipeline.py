@@ -64,6 +64,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row.round_trip for row in results["sentencepiece"])
 
 
+def test_a_very_long_text_that_is_given_twice_comes_through_once(spark, tmp_path):
+    text = prose(random.Random(8), 100_000)
+    folder = write_corpus(tmp_path, {1: text}, set())
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs, counts = docs.union(docs), []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder))
+        counts.append(docs.count())
+    library = sentencepiece.SentencePieceProcessor(model_proto=read_model())
+    assert counts == [2, 2, 1, 1, 1] and library.decode(docs.first().piece_ids) == text
+
+
 def test_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, {}, set()))
     assert "piece_ids" in result.columns and result.isEmpty()

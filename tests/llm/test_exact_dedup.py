@@ -1,12 +1,15 @@
 """Exact copies: who stays, and that content rather than a digest decides."""
 
+import hashlib
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from rosterhouse.llm import queries, queries_sql
 from rosterhouse.llm.exact_dedup import drop_copies, exact_duplicates, sha256
 from tests.compare import assert_same_rows, rows
-from tests.llm.corpus import assert_matches_sql, documents, with_clashing_columns
+from tests.llm.corpus import assert_matches_sql, documents, sample_rows, with_clashing_columns
 
 LONG = "word " * 300_000
 
@@ -62,3 +65,16 @@ def test_an_empty_table(spark):
 def test_the_query_matches_sql(spark, small_dir):
     result = queries.exact_copies(spark, small_dir)
     assert_matches_sql(result, small_dir, "documents", queries_sql.EXACT_COPIES)
+
+
+def test_the_query_equals_grouping_in_a_dictionary(spark, small_dir):
+    groups = defaultdict(list)
+    for doc_id, text in sample_rows(small_dir, "documents", "doc_id", "text"):
+        groups[b"".join(text.encode().split())].append((-len(text), doc_id))
+    expected = [
+        (doc_id, best, len(group), doc_id == best, hashlib.sha256(content).hexdigest())
+        for content, group in groups.items()
+        for _, best in [min(group)]
+        for _, doc_id in group
+    ]
+    assert_same_rows(rows(queries.exact_copies(spark, small_dir)), expected)

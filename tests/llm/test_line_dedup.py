@@ -1,5 +1,7 @@
 """Duplicate lines: the rules, the bitmaps, and lines that most documents have."""
 
+from hashlib import sha256
+
 from rosterhouse.llm import queries, queries_sql
 from rosterhouse.llm.line_dedup import dedup_lines, keep_bitmaps
 from tests.compare import assert_same_rows, rows
@@ -8,6 +10,7 @@ from tests.llm.corpus import (
     assert_matches_sql,
     documents,
     plan_of,
+    sample_rows,
     with_clashing_columns,
 )
 
@@ -62,3 +65,14 @@ def test_the_query_matches_sql_without_python(spark, small_dir):
     plan = plan_of(result)
     assert "rangepartitioning(hash" in plan and "Python" not in plan and "Arrow" not in plan
     assert_matches_sql(result, small_dir, "documents", queries_sql.REPEATED_LINES)
+
+
+def test_the_query_equals_reading_the_documents_in_order(spark, small_dir):
+    owners, expected = {}, []
+    for doc_id, text in sorted(sample_rows(small_dir, "documents", "doc_id", "text")):
+        lines = text.encode().split(b"\n")
+        keyed = ((line, line.strip().lower().decode()) for line in lines)
+        kept = [line for line, k in keyed if len(k) < 10 or owners.setdefault(k, doc_id) == doc_id]
+        digest = sha256(b"\n".join(kept)).hexdigest()
+        expected.append((doc_id, len(lines), len(lines) - len(kept), digest))
+    assert_same_rows(rows(queries.repeated_lines(spark, small_dir)), expected)

@@ -32,6 +32,20 @@ def assert_targets_are_met(grouped):
         assert max(epochs) <= 3 and max(epochs) - min(epochs) <= 1
 
 
+def reshared_targets(sizes):
+    """Share all words by the weights 1, 2, 3, ..., and each excess again among the others."""
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    sharing, targets = {name: place % 3 + 1 for place, name in enumerate(names)}, {}
+    while True:
+        unit = (sum(sizes.values()) - sum(targets.values())) / sum(sharing.values())
+        full = [name for name, weight in sharing.items() if weight * unit > 3 * sizes[name]]
+        if not full:
+            return targets | {name: weight * unit for name, weight in sharing.items()}
+        for name in full:
+            targets[name] = 3 * sizes[name]
+            del sharing[name]
+
+
 @pytest.fixture(scope="module")
 def corpus():
     chance = random.Random(2)
@@ -109,4 +123,6 @@ def test_the_query_meets_every_target(spark, small_dir):
     sizes = {doc_id: len(text.encode().split()) for doc_id, text in texts}
     assert {row.doc_id: row.size for own in grouped.values() for row in own} == sizes
     assert sum(own[0].target for own in grouped.values()) == pytest.approx(sum(sizes.values()))
+    expected = reshared_targets({source: own[0].source_size for source, own in grouped.items()})
+    assert {source: own[0].target for source, own in grouped.items()} == pytest.approx(expected)
     assert_targets_are_met(grouped)

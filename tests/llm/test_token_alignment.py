@@ -71,7 +71,8 @@ def odd_documents() -> list[tuple]:
     chance = random.Random(5)
     texts = ["".join(chance.choices(BITS, k=chance.randint(1, 12))) for _ in range(600)]
     texts += [None, "", " ", "a mark ▁ is lost", "<|endoftext|>\x00", "again " * 70_000]
-    return [*enumerate([*texts, prose(chance, 20_000)]), (None, "twice"), (7, "twice"), (7, "twice")]
+    texts.append(prose(chance, 20_000))
+    return [*enumerate(texts), (None, "twice"), (7, "twice"), (7, "twice")]
 
 
 @pytest.mark.parametrize("segment_words", [100, 10**6])

@@ -108,7 +108,8 @@ def test_many_rare_insults_are_learned_but_not_the_words_that_near_copies_share(
     labels = docs.selectExpr("doc_id", f"int(doc_id < {len(endings) - 4000}) AS toxic")
     model = fit_toxicity(docs, labels.union(labels.selectExpr("doc_id", "0")))
 
-    scored = score_toxicity(documents(spark, enumerate([related, " ".join(usual), *insults])), model)
+    unseen = documents(spark, enumerate([related, " ".join(usual), *insults]))
+    scored = score_toxicity(unseen, model)
     verdicts = [toxic for _, toxic in rows(scored.selectExpr("doc_id", "score >= 0.5"))]
     assert verdicts == [False, False] + [True] * len(insults)
 
