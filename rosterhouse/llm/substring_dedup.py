@@ -65,31 +65,34 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_segments: int = 40
         texts.join(ranges.toDF("doc", "ranges"), "doc", "left")
         .mapInArrow(
             partial(_cut_out, window=window),
-            f"{_doc(texts)}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
+            f"{_doc(texts)}, n_bytes long, spans array<struct<start long, end long>>, kept binary",
         )
         .selectExpr("doc.doc_id", "n_bytes", "spans", "kept", "make_valid_utf8(string(kept)) text")
     )
 
 
 def _repeats(texts: DataFrame, cut: Callable, window: int, bucket_segments: int) -> DataFrame:
-    """``doc``, ``start`` and ``end`` of runs of repeated windows, in the segments of a ``cut``."""
-    segments = materialize_and_release(
-        texts.mapInArrow(
-            partial(cut, window=window),
-            f"{_doc(texts)}, start int, end int, anchor long, digest binary",
-        )
-    )
+    """``doc``, ``start`` and ``end`` of runs of repeated windows, in the segments of a ``cut``.
+
+    Most segments are alone with their anchor. The texts are cut twice, so as not to store those.
+    """
+    schema = f"{_doc(texts)}, start int, end int, anchor long, digest binary"
+    every = texts.mapInArrow(partial(cut, window=window), schema)
+    shared = materialize_and_release(every.groupBy("anchor").count().where("count > 1"))
+    segments = materialize_and_release(join_summary(every, shared, ["anchor"], "left_semi"))
     witnesses = materialize_and_release(_witnesses(segments))
+    sortable = _with_bytes(witnesses.where(F.col("rivals") <= bucket_segments), texts, window)
     found = materialize_and_release(
-        _with_bytes(witnesses.where(F.col("rivals") <= bucket_segments), texts, window)
+        materialize_and_release(sortable)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_sorted_repeats, window=window), "digest binary, low int, high int")
     )
     crowded = witnesses.where(F.col("rivals") > bucket_segments)
     if not crowded.isEmpty():
-        pieces = _with_bytes(crowded, texts, window).selectExpr("struct(digest, leads) doc", "bytes")
-        inner = _repeats(materialize_and_release(pieces), _cut_windows, window, sys.maxsize)
+        fetched = _with_bytes(crowded, texts, window)
+        pieces = materialize_and_release(fetched.selectExpr("struct(digest, leads) doc", "bytes"))
+        inner = _repeats(pieces, _cut_windows, window, sys.maxsize)
         runs = inner.where("doc.leads").groupBy("doc.digest").agg(_runs("start", "end"))
         found = found.union(runs.select("digest", F.inline("runs")))
     return segments.join(found, "digest").selectExpr("doc", "start + low start", "start + high end")
@@ -101,10 +104,8 @@ def _witnesses(segments: DataFrame) -> DataFrame:
     ``rivals`` is the number of distinct segments that have the anchor.
     """
     place = F.struct("doc", "start", "end")
-    shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
     distinct = materialize_and_release(
-        join_summary(segments, shared, ["anchor"], "left_semi")
-        .groupBy("anchor", "digest")
+        segments.groupBy("anchor", "digest")
         .agg(F.slice(F.array(F.min(place), F.max(place)), 1, F.expr("int(least(count(*), 2))")))
         .toDF("anchor", "digest", "places")
     )
