@@ -1,6 +1,7 @@
 """Run a warehouse job. INPUT is a folder of landed tables; LAKE is where the results are kept."""
 
 import argparse
+import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -26,6 +27,7 @@ from rosterhouse.model import CLAN, PLAYER
 from rosterhouse.operators.constraints import QualityError
 from rosterhouse.operators.scd import row_changes
 from rosterhouse.plans.crawl import TOP_CLANS
+from rosterhouse.plans.documents import find, matching
 from rosterhouse.session import build_session
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
@@ -103,6 +105,13 @@ def _top_players(spark: SparkSession, options: argparse.Namespace) -> None:
     lake.report("top_players").replace(_TOP_PLAYER_READERS[options.store](lake)).show()
 
 
+def _find(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Search the document collection by path prefix and field values."""
+    condition = matching(options.prefix, {path: json.loads(text) for path, text in options.equals})
+    found = find(Lake(spark, options.lake).documents.parsed(), condition, dict(options.field))
+    found.show(options.rows, truncate=False)
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy snapshots that were kept as documents, or as a file per entity, into the raw store."""
     lake = Lake(spark, options.lake)
@@ -249,6 +258,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--top-clans", type=int, default=TOP_CLANS, help="clans per ranking")
     sub = command("top-players", _top_players, "lake")
     sub.add_argument("--store", choices=_TOP_PLAYER_READERS, default="nested")
+    sub = command("find", _find, "lake")
+    sub.add_argument("--prefix", default="", help="how the paths begin")
+    sub.add_argument("--equals", nargs=2, action="append", default=[], metavar=("FIELD", "JSON"))
+    sub.add_argument("--field", nargs=2, action="append", default=[], metavar=("NAME", "FIELD"))
+    sub.add_argument("--rows", type=int, default=50, help="how many rows to print")
     sub = command("import", _import, "input", "lake")
     sub.add_argument("--entity-files", action="store_true", help="INPUT is a tree of such files")
     sub.add_argument("--exported-objects", action="store_true", help="INPUT is from export-objects")

@@ -90,8 +90,8 @@ def file_name(key: Column | str) -> Column:
 
 
 def object_key(name: Column | str) -> Column:
-    """The reverse of ``file_name``."""
-    return F.url_decode(F.regexp_replace(name, "@/|[~!]", ""))
+    """The reverse of ``file_name``. A stray name that cannot be decoded stays as it is."""
+    return F.coalesce(F.try_url_decode(F.regexp_replace(name, "@/|[~!]", "")), name)
 
 
 def icon_key(slug: Column | str, level: Column | str, url: Column | str) -> Column:

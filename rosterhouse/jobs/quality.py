@@ -21,7 +21,6 @@ _WAREHOUSE_CHECKS = {
     "broken_intervals": quality.broken_intervals,
     "broken_constraints": quality.broken_constraints,
     "orphans": quality.orphans,
-    "history_checks": quality.history_report,
 }
 
 
@@ -44,7 +43,7 @@ def check_warehouse(lake: Lake) -> DataFrame:
     findings = {name: lake.report(name).read() for name in _WAREHOUSE_CHECKS}
     raw = _measured(lake, {str(lake.raw.last_load()): lake.raw.versions.folders()[-1:]}, "stamp")
     comparison = sizes.growth_over(lake.size_baseline.read(), table_sizes(lake), raw)
-    lines = [findings["history_checks"], quality.findings_report(findings), _as_passed(comparison)]
+    lines = [quality.findings_report(findings), _as_passed(comparison)]
     return lake.report("quality").replace(union_all(lines))
 
 

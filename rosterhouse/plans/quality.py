@@ -1,17 +1,22 @@
 """The warehouse's quality checks. ``tables`` maps warehouse names to tables throughout."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterhouse.model import CLAN, FOREIGN_KEYS, PLAYER, SNAPSHOT_KEY, Snapshots, TableSpec
 from rosterhouse.operators import constraints
 from rosterhouse.operators.conform import union_all, union_named
+from rosterhouse.runtime import literal_rows
 
 # Counts and levels that cannot be below zero.
 NON_NEGATIVE = {"clan": ("members_count", "war_wins"), "player": ("townhall_level",)}
 
+_MARK = StructType().add("check_name", "string").add("weight", "double")
+
 
 def anomalies(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The versions, open or closed, that hold an impossible negative value."""
@@ -85,16 +90,31 @@ def history_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def findings_report(findings: Mapping[str, DataFrame]) -> DataFrame:
-    """Like ``history_report``, from the stored ``findings`` of the checks of these names."""
-    counted = [
-        as_checks(findings[name].agg(F.count("*").alias(name)))
-        for name in ("broken_intervals", "broken_constraints")
+    """The lines of ``history_report`` and those of all other checks, from stored ``findings``.
+
+    Those are the results of ``anomalies``, ``broken_intervals``, ``broken_constraints`` and
+    ``orphans``, by name. The tables themselves are not read again.
+    """
+    names = [
+        *(f"negative_{column}" for columns in NON_NEGATIVE.values() for column in columns),
+        *map("_".join, product(NON_NEGATIVE, ("bad_dates", "duplicate_starts"))),
+        "broken_intervals",
+        "broken_constraints",
     ]
-    orphaned = findings["orphans"].selectExpr(
-        "concat_ws('_', 'orphan', child_table, child_column) AS check_name",
-        "double(orphan_rows) AS measure",
-    )
-    return union_all([*counted, orphaned]).withColumn("passed", F.col("measure") == 0)
+    bad_dates = findings["broken_intervals"].where("problem = 'bad_dates'")
+    shared_starts = findings["broken_constraints"].where("rule = 'unique_tag_start'")
+    orphan_check = "concat_ws('_', 'orphan', child_table, child_column)"
+    marks = [
+        literal_rows(bad_dates.sparkSession, [(name, 0.0) for name in names], _MARK),
+        findings["anomalies"].selectExpr("'negative_' || column_name", "1"),
+        bad_dates.selectExpr("table_name || '_bad_dates'", "1"),
+        shared_starts.selectExpr("table_name || '_duplicate_starts'", "1"),
+        findings["broken_intervals"].selectExpr("'broken_intervals'", "1"),
+        findings["broken_constraints"].selectExpr("'broken_constraints'", "1"),
+        findings["orphans"].selectExpr(orphan_check, "orphan_rows"),
+    ]
+    checks = union_all(part.toDF(*_MARK.names) for part in marks).groupBy("check_name")
+    return checks.agg(F.expr("sum(weight) AS measure"), F.expr("sum(weight) = 0 AS passed"))
 
 
 def as_checks(figures: DataFrame) -> DataFrame:

@@ -138,7 +138,7 @@ class Warehouse:
         spec = TABLES[name]
         incoming = incoming.to(spec.schema)
         rivals = self.read_active(name) if within is None else self.read_within(name, within)
-        if spec.bucket_key:
+        if spec.bucket_key and self.stored(name).exists():
             return scd.diff_aligned(self.stored(name).aligned(incoming), rivals, spec.keys)
         if not spec.keeps_history:
             return scd.diff(incoming, rivals, spec.keys)
@@ -210,8 +210,8 @@ class Warehouse:
         changes = log.replace(changes, label)
         # A merged version is labelled with the folder of the changes that made it.
         (origin,) = log.versions.latest().folders
-        types, stands_in = _checked_change_types(changes, spec), self._stands_in(spec.name)
-        rewrite = stands_in or scd.CHANGED in types
+        types = _checked_change_types(changes, spec)
+        rewrite = self._stands_in(spec.name) or scd.CHANGED in types
         if not rewrite and scd.NEW not in types:
             table.create()
         elif spec.keeps_history and rewrite:
@@ -221,7 +221,7 @@ class Warehouse:
         elif spec.keeps_history:
             columns, last_id = spec.stored_schema.names, self._last_id(spec.name)
             table.append(scd.opened_versions(changes, spec.keys, columns, last_id), origin)
-        elif spec.bucket_key and not stands_in:
+        elif spec.bucket_key and table.exists():
             buckets = table.buckets_of(changes)
             arriving = table.aligned(changes.select(spec.schema.names))
             rows = scd.upsert_aligned(table.read_buckets(buckets), arriving, spec.keys)
@@ -229,7 +229,8 @@ class Warehouse:
         elif rewrite:
             table.replace(self.with_changes(spec.name, changes), origin)
         else:
-            table.append(changes.select(spec.schema.names), origin)
+            add = table.append if table.exists() else table.replace
+            add(changes.select(spec.schema.names), origin)
 
 
 def _checked_change_types(changes: DataFrame, spec: TableSpec) -> set[str]:

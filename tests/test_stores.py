@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterhouse import cli
 from rosterhouse.jobs import ingest, staging, top_players
 from rosterhouse.model import INT, PLAYER, PLAYER_SNAPSHOT, TABLES, record
 from rosterhouse.operators.constraints import QualityError
@@ -160,7 +161,7 @@ def test_documents_get_rising_ids_and_are_deleted_one_by_one(spark, lake):
     assert rows(lake.documents.read()) == [row for row in first if row[1] != "a/1"] + [second]
 
 
-def test_a_stored_collection_is_searched_without_parsing_and_reads_back_unchanged(spark, lake):
+def test_a_stored_collection_is_searched_without_parsing_and_reads_back(spark, lake, capsys):
     # The malformed documents are made up for the test.
     texts = ['{"n":1}', '{"n":1.0}', '{"n":0.5}', '{ "z": 0, "n": 1 }', '{"n":', "null", "", None]
     given = frame(spark, "path string, data string", [("a", text) for text in texts])
@@ -171,6 +172,8 @@ def test_a_stored_collection_is_searched_without_parsing_and_reads_back_unchange
     found = documents.find(lake.documents.parsed(), documents.matching(equals={"n": 1}))
     assert sorted(data for *_, data in rows(found)) == [texts[3], texts[0]]
     assert "parseJson" not in found._jdf.queryExecution().executedPlan().toString()
+    assert cli.main(["find", lake.path, "--equals", "n", "0.5"], spark) == 0
+    assert capsys.readouterr().out.count('{"n"') == 1
 
 
 def test_flat_tables_give_back_every_nested_value(spark, lake, awkward_dir):
