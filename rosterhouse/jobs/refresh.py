@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterhouse.jobs import constrained, ingest, mart_upkeep, merge, quality, staging
+from rosterhouse.plans.snapshots import last_run
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.tables import Versions
@@ -52,13 +53,17 @@ def refresh(
 def _unmerged_players(lake: Lake) -> DataFrame | None:
     """The only players who can differ from what was last merged; ``None`` if any can.
 
-    After a constrained merge that is so, since rows that it refused may be wanted now.
+    That is so after a constrained merge, since rows that it refused may be wanted now, and when the
+    newest staged run has been withdrawn.
     """
     merged = _progress(lake, "merge").latest().label
     if merged in (None, str(lake.raw.last_load())):
         return None
-    was_constrained = lake.warehouse.editions.latest().label == lake.staging.newest().label
-    return None if was_constrained else staging.players_since(lake, int(merged))
+    staged = lake.staging.newest()
+    was_constrained = staged.label == lake.warehouse.editions.latest().label
+    if was_constrained or staged.snapshot_ts != last_run(lake.newest.read()["clans"]):
+        return None
+    return staging.players_since(lake, int(merged))
 
 
 def _progress(lake: Lake, stage: str) -> Versions:

@@ -10,12 +10,11 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
@@ -23,21 +22,13 @@ from pyspark.sql.types import StructType
 from rosterhouse.model import STRING, record
 from rosterhouse.runtime import literal_rows
 from rosterhouse.sources.files import Files
+from rosterhouse.sources.locations import Location, locate
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The name of a job's folder of drafts.
 DRAFTS = r"\.draft-[0-9a-f]{32}"
 
-# Hadoop's settings for S3, with the names that Arrow has for them.
-_S3_SETTINGS = {
-    "fs.s3a.access.key": "access_key",
-    "fs.s3a.secret.key": "secret_key",
-    "fs.s3a.session.token": "session_token",
-    "fs.s3a.endpoint": "endpoint_override",
-    "fs.s3a.endpoint.region": "region",
-}
-
 
 def write_objects(objects: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to the file ``{folder}/{key}``, and return how many there were.
@@ -46,7 +37,8 @@ def write_objects(objects: DataFrame, folder: str) -> int:
     bytes, and other objects stay. A key that would lead out of the folder fails the job.
     """
     spark = objects.sparkSession
-    job = _new_job(spark, folder)
+    Files(spark).make_folder(folder)
+    job = _Job(locate(spark, folder), f".draft-{uuid.uuid4().hex}")
     spark.dataSource.register(_ObjectFiles)
     # Spark looks the source up in the thread's active session, and a new thread has none.
     spark._jsparkSession.setActiveSession(spark._jsparkSession)
@@ -63,28 +55,18 @@ def write_objects(objects: DataFrame, folder: str) -> int:
 
 @dataclass(frozen=True)
 class _Job:
-    """Where one write goes, the session's ``settings`` for that store, and its ``drafts``."""
+    """Where one write goes, and the name of its folder of ``drafts``."""
 
-    uri: str
-    settings: dict[str, str]
+    location: Location
     drafts: str
 
-    def open(self) -> tuple[fs.FileSystem, str]:
-        address = urlsplit(self.uri)
-        host, path = address.hostname or "default", unquote(address.path)
-        if address.scheme == "hdfs":
-            return fs.HadoopFileSystem(host, address.port or 0, extra_conf=self.settings), path
-        if address.scheme == "s3a":
-            return fs.S3FileSystem(**self.settings), host + path
-        return fs.FileSystem.from_uri(self.uri)
-
     def read(self, name: str) -> bytes:
-        system, root = self.open()
+        system, root = self.location.open()
         return _read(system, f"{root}/{self.drafts}/{name}")
 
     def promote(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Move the drafts of some attempts into place. One that is gone has been moved already."""
-        system, root = self.open()
+        system, root = self.location.open()
         for attempt in (attempt for batch in batches for attempt in batch[0].to_pylist()):
             keys = json.loads(self.read(f"{attempt}/keys"))
             for number, key in enumerate(keys):
@@ -95,7 +77,7 @@ class _Job:
             yield pa.record_batch({"objects": [len(keys)]})
 
     def remove_drafts(self) -> None:
-        system, root = self.open()
+        system, root = self.location.open()
         if system.get_file_info(f"{root}/{self.drafts}").type == fs.FileType.Directory:
             system.delete_dir(f"{root}/{self.drafts}")
 
@@ -110,7 +92,7 @@ class _DraftWriter(DataSourceArrowWriter):
         self._job = job
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafted:
-        system, root = self._job.open()
+        system, root = self._job.location.open()
         attempt, keys = uuid.uuid4().hex, []
         drafts = f"{root}/{self._job.drafts}/{attempt}"
         system.create_dir(drafts)
@@ -126,7 +108,7 @@ class _DraftWriter(DataSourceArrowWriter):
         return _Drafted(attempt)
 
     def commit(self, messages: list[_Drafted]) -> None:
-        system, root = self._job.open()
+        system, root = self._job.location.open()
         attempts = "\n".join(message.attempt for message in messages)
         _write(system, f"{root}/{self._job.drafts}/committed", attempts.encode())
 
@@ -140,19 +122,8 @@ class _ObjectFiles(DataSource):
         return "rosterhouse_object_files"
 
     def writer(self, schema: StructType, overwrite: bool) -> _DraftWriter:
-        return _DraftWriter(_Job(**json.loads(self.options["secret_job"])))
-
-
-def _new_job(spark: SparkSession, folder: str) -> _Job:
-    files = Files(spark)
-    files.make_folder(folder)
-    uri = quote(files.resolved(folder), safe=":/@")
-    if uri.startswith("s3a:"):
-        given = files.settings("fs.s3a.")
-        settings = {own: given[name] for name, own in _S3_SETTINGS.items() if given.get(name)}
-    else:
-        settings = files.settings("dfs.")
-    return _Job(uri, settings, f".draft-{uuid.uuid4().hex}")
+        job = json.loads(self.options["secret_job"])
+        return _DraftWriter(_Job(Location(**job["location"]), job["drafts"]))
 
 
 def _read(system: fs.FileSystem, path: str) -> bytes:

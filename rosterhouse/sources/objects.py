@@ -2,8 +2,8 @@
 
 Given a whole tree, Spark's file source would hold an entry for each object in one process, and
 pass over empty files and names that start with ``_`` or ``.``. So executors list and read a tree
-that is mounted on them. Any other store is reached through Spark's own file system, with the
-session's settings, a page of names at a time. No process ever holds a whole folder's listing.
+that is mounted on them, or lies in HDFS or S3. Any other store is reached through Spark's own file
+system, one page of names after another.
 """
 
 import os
@@ -12,9 +12,9 @@ import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched
-from pathlib import Path
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from rosterhouse.model import BIGINT, BINARY, STRING, record
 from rosterhouse.operators.conform import union_all
 from rosterhouse.runtime import checkpoint, literal_rows, scratch_folder
 from rosterhouse.sources.files import Files
+from rosterhouse.sources.locations import Location, locate
 from rosterhouse.sources.object_sink import DRAFTS, write_objects
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,18 +71,23 @@ def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return files.select(*_FILE.names)
 
 
-def list_objects(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+def list_objects(
+    spark: SparkSession, folder: str, prefix: str = "", paged: bool = False
+) -> DataFrame:
     """``key`` and ``length`` of every object whose key starts with ``prefix``; none is opened.
 
-    The tree is listed from the subfolder that the prefix names; a mounted one level by level, and
-    the folders of a level side by side. A missing folder has no objects.
+    The tree is listed level by level, from the subfolder that the prefix names, and the folders of
+    a level side by side. A missing folder has no objects.
+
+    A mounted folder is streamed. Arrow fetches one of HDFS or S3 whole, so a tree there that has
+    millions of names in one folder should be ``paged`` through Spark's file system.
     """
-    root = Files(spark).resolved(folder)
-    if not root.startswith("file:"):
-        pages = (literal_rows(spark, page, _ENTRY) for page in _pages(spark, root, prefix))
+    location = locate(spark, folder)
+    if paged or not location.is_direct:
+        pages = (literal_rows(spark, page, _ENTRY) for page in _pages(spark, location.path, prefix))
         return _gathered(spark, pages, _ENTRY)
 
-    children = partial(_mounted_children, root.removeprefix("file:"), _PAGE_ENTRIES)
+    children = partial(_children, location, _PAGE_ENTRIES)
     levels, folders = [], literal_rows(spark, [(_subfolder(prefix), None)], _ENTRY)
     while not folders.isEmpty():
         spread = folders.repartition(spark.sparkContext.defaultParallelism, "key")
@@ -91,45 +97,57 @@ def list_objects(spark: SparkSession, folder: str, prefix: str = "") -> DataFram
     return union_all(levels).where(~F.col("key").endswith("/"))
 
 
-def read_objects(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """``key``, ``length`` and ``content`` of the objects whose key starts with ``prefix``.
+def read_objects(
+    spark: SparkSession, folder: str, prefix: str = "", paged: bool = False
+) -> DataFrame:
+    """``key``, ``length`` and ``content`` of the objects that ``list_objects`` finds.
 
-    Where the tree is not mounted, Spark opens no file whose name starts with ``_`` or ``.``, and
-    its content is null. An ``ObjectStore`` has no such names.
+    In a store that only Spark reaches, it opens no file whose name starts with ``_`` or ``.``, and
+    the content is null. An ``ObjectStore`` has no such names.
     """
-    root = Files(spark).resolved(folder)
-    if not root.startswith("file:"):
-        pages = (_read_page(spark, root, page) for page in _pages(spark, root, prefix))
-        return _gathered(spark, pages, _OBJECT)
+    location = locate(spark, folder)
+    if not location.is_direct:
+        pages = _pages(spark, location.path, prefix)
+        return _gathered(spark, (_read_page(spark, location.path, page) for page in pages), _OBJECT)
 
-    wanted = list_objects(spark, root, prefix)
+    wanted = list_objects(spark, folder, prefix, paged)
     # Keys are far smaller than the work they stand for, so Spark must not size the tasks.
     work = wanted.agg(F.sum(F.col("length") + _OPENING_BYTES)).first()[0] or 0
     tasks = max(work // _TASK_BYTES, spark.sparkContext.defaultParallelism)
-    read = partial(_mounted_contents, root.removeprefix("file:"))
-    return wanted.repartition(tasks, "key").mapInArrow(read, _OBJECT)
+    return wanted.repartition(tasks, "key").mapInArrow(partial(_contents, location), _OBJECT)
 
 
 def _subfolder(prefix: str) -> str:
     return prefix[: prefix.rfind("/") + 1]
 
 
-def _mounted_children(root: str, page_entries: int, batches: Batches) -> Batches:
-    def entries() -> Iterator[dict]:
-        for parent in (key for batch in batches for key in batch["key"].to_pylist()):
-            if os.path.isdir(f"{root}/{parent}") and not re.fullmatch(f"{DRAFTS}/", parent):
-                for entry in os.scandir(f"{root}/{parent}"):
-                    key = parent + entry.name + "/" * entry.is_dir()
-                    yield {"key": key, "length": entry.stat().st_size}
-
-    for page in batched(entries(), page_entries):
+def _children(location: Location, page_entries: int, batches: Batches) -> Batches:
+    system, root = location.open()
+
+    def names(folder: str) -> Iterator[tuple[str, int]]:
+        if not location.is_mounted:
+            found = system.get_file_info(FileSelector(folder, allow_not_found=True))
+            yield from ((e.base_name + "/" * (not e.is_file), e.size) for e in found)
+        elif os.path.isdir(folder):
+            yield from ((e.name + "/" * e.is_dir(), e.stat().st_size) for e in os.scandir(folder))
+
+    entries = (
+        {"key": parent + name, "length": length}
+        for batch in batches
+        for parent in batch["key"].to_pylist()
+        if not re.fullmatch(f"{DRAFTS}/", parent)
+        for name, length in names(f"{root}/{parent}")
+    )
+    for page in batched(entries, page_entries):
         yield pa.RecordBatch.from_pylist(page, to_arrow_schema(_ENTRY))
 
 
-def _mounted_contents(root: str, batches: Batches) -> Batches:
+def _contents(location: Location, batches: Batches) -> Batches:
+    system, root = location.open()
     objects, held = [], 0
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        objects.append(entry | {"content": Path(root, entry["key"]).read_bytes()})
+        with system.open_input_file(f"{root}/{entry['key']}") as file:
+            objects.append(entry | {"content": file.read()})
         if (held := held + entry["length"] + len(entry["key"])) > _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(objects, to_arrow_schema(_OBJECT))
             objects, held = [], 0

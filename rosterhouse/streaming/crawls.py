@@ -34,7 +34,8 @@ class CrawlAssembly(InboxJob):
     Responses come in any order, and none is too late: a new answer can complete a crawl, change it
     or spoil it. So each is parsed and logged with its verdict and links, and a batch follows again
     just the crawls that it touches, on those links alone. Only a crawl whose needed answers have
-    changed is written again, in one load that also withdraws what it had stored.
+    changed is written again, in one load that also withdraws what it had stored. What a merge has
+    already taken from such a crawl stays in the warehouse.
     """
 
     name = "crawl_assembly"

@@ -14,6 +14,8 @@ from rosterhouse import cli
 from rosterhouse.functions.paths import file_name, object_key
 from rosterhouse.jobs import raw_objects
 from rosterhouse.sources import objects
+from rosterhouse.sources.files import Files
+from rosterhouse.sources.locations import Location, locate
 from rosterhouse.sources.objects import ObjectStore
 from tests.builders import at, clan, frame, snapshots_of
 from tests.compare import ordered, rows
@@ -76,7 +78,7 @@ def test_a_store_that_only_spark_can_open(spark, mounted, monkeypatch):
 
     # The folder that holds the mount leads to no other store, so Spark lists and reads it itself.
     monkeypatch.setattr(objects, "_PAGE_ENTRIES", 7)
-    monkeypatch.delattr(objects, "_mounted_children")
+    monkeypatch.delattr(objects, "_children")
     assert stored(ObjectStore(spark, mounted)) == [(f"data/icons/{k}", v) for k, v in given]
     assert rows(objects.list_objects(spark, mounted, "data/icons/a/")) == [("data/icons/a/b!", 3)]
     assert objects.read_objects(spark, f"{mounted}/data/missing").isEmpty()
@@ -85,13 +87,26 @@ def test_a_store_that_only_spark_can_open(spark, mounted, monkeypatch):
 def test_a_large_folder_is_listed_in_pages_and_read_in_tasks_by_size(spark, tmp_path, monkeypatch):
     for number in range(250):
         (tmp_path / str(number)).write_bytes(bytes(4096))
-    pages = objects._mounted_children(str(tmp_path), 100, [pa.record_batch({"key": [""]})])
-    assert list(map(len, pages)) == [100, 100, 50]
+    assert objects.list_objects(spark, str(tmp_path), paged=True).count() == 250
+    for is_mounted in (False, True):
+        monkeypatch.setattr(Location, "is_mounted", is_mounted)
+        root = [pa.record_batch({"key": [""]})]
+        pages = objects._children(locate(spark, str(tmp_path)), 100, root)
+        assert list(map(len, pages)) == [100, 100, 50]
     monkeypatch.setattr(objects, "_TASK_BYTES", 25 * (4096 + objects._OPENING_BYTES))
     read = objects.read_objects(spark, str(tmp_path))
     assert read.rdd.getNumPartitions() == 10 and read.count() == 250
 
 
+def test_executors_get_the_sessions_settings_for_a_store(spark, monkeypatch):
+    # The addresses are made up for the test, and nothing connects to them.
+    monkeypatch.setattr(Files, "resolved", lambda _, path: path)
+    spark._jsc.hadoopConfiguration().set("fs.s3a.endpoint", "store.example")
+    spark._jsc.hadoopConfiguration().set("dfs.nameservices", "main")
+    assert locate(spark, "s3a://icons/all").settings["endpoint_override"] == "store.example"
+    assert locate(spark, "hdfs://main/icons").settings["dfs.nameservices"] == "main"
+
+
 def parquet(*payloads: dict) -> bytes:
     pq.write_table(pa.Table.from_pylist(payloads), sink := io.BytesIO())
     return sink.getvalue()
