@@ -28,18 +28,20 @@ _NEXT_FRAGILE_NUMBER = (
 )
 
 
-def parse(text: Column | str, as_written: bool = False) -> Column:
+def parse(text: Column | str, as_written: bool | Column = False) -> Column:
     """JSON text as a variant; null unless the whole text is exactly one value.
 
     The parser stops after the first value. So the text is parsed as the first entry of a list, and
     the second must be the mark that was put behind it.
 
     A variant turns 9000.0 into 9000 and rounds long numbers. With ``as_written``, such numbers keep
-    their spelling, in a form that only this module reads; store the value through ``encode``.
+    their spelling, in a form that only this module reads; store the value through ``encode``. A
+    caller who has ``has_fragile_numbers`` in a column can pass that instead.
     """
-    if as_written:
+    if as_written is not False:
+        is_fragile = has_fragile_numbers(text) if as_written is True else as_written
         marked = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_MARK}$2"')
-        text = F.coalesce(F.when(has_fragile_numbers(text), marked), text)
+        text = F.coalesce(F.when(is_fragile, marked), text)
 
     def sole_value(entries: Column) -> Column:
         is_whole = F.try_variant_get(entries, "$[1]", "string") == _MARK
@@ -53,7 +55,7 @@ def has_fragile_numbers(text: Column | str) -> Column:
     return F.rlike(text, F.lit(_HAS_FRAGILE_NUMBER))
 
 
-def parse_once(text: Column | str, as_written: bool = False) -> Column:
+def parse_once(text: Column | str, as_written: bool | Column = False) -> Column:
     """Like ``parse``, for ``withColumn``: later filters cannot be pushed below it.
 
     A pushed-down filter would parse the text again for every field that it looks at.

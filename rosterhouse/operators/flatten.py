@@ -5,7 +5,7 @@ name like ``123`` stays text.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from rosterhouse.functions import json_values
 from rosterhouse.functions.text import column_name
-from rosterhouse.operators.conform import quoted
+from rosterhouse.operators.conform import identifier, quoted
 
 # The column that maps the names of others to the JSON text of values that are not of their type.
 MISFITS = "_misfits"
@@ -22,6 +22,14 @@ _ENCODED_TYPE = "json_type"
 _SCALAR_TYPES = {"BOOLEAN": T.BooleanType(), "INTEGER": T.LongType(), "FLOAT": T.DoubleType()}
 # The kind of JSON value that a column of each type holds as it is.
 _KINDS = {"boolean": "boolean", "bigint": "integer", "double": "float", "string": "string"}
+# SQL that reads a column of each type from a value's kind, its JSON text and any string.
+_READINGS = {
+    "boolean": "if({0}.kind = 'boolean', {0}.json = 'true', NULL)",
+    "int": "if({0}.kind = 'integer', try_cast({0}.json AS int), NULL)",
+    "bigint": "if({0}.kind = 'integer', try_cast({0}.json AS bigint), NULL)",
+    "double": "if({0}.kind IN ('integer', 'float'), double({0}.json), NULL)",
+    "string": "{0}.string",
+}
 
 
 def encode_columns(rows: DataFrame) -> DataFrame:
@@ -97,20 +105,25 @@ def payload_rows(payloads: DataFrame, schema: T.StructType, own: Sequence[str])
     Keys that the table lacks are dropped, and a missing key gives null. No value of a known key is
     lost: one of another type than its column, such as 0.5 among integers, goes to ``MISFITS``.
     """
+    plain = {
+        field.name: field.dataType.simpleString()
+        for field in schema
+        if field.name not in (*own, MISFITS) and _ENCODED_TYPE not in field.metadata
+    }
 
-    def cell(field: T.StructField) -> Column:
-        if field.name in own:
-            return F.col(field.name)
-        if field.name == MISFITS:
-            return _misfits([other for other in schema if other.name not in own])
-        value = F.get("_values", (F.array_position("_filled", field.name) - 1).cast("int"))
-        if _ENCODED_TYPE in field.metadata:
-            return json_values.encode(value)
-        return json_values.as_type(value, field.dataType)
-
-    return _by_column(payloads).select(
-        *(cell(field).alias(field.name, metadata=field.metadata) for field in schema)
-    )
+    def described(value: Column) -> Column:
+        parts = json_values.kind(value), json_values.encode(value), json_values.as_string(value)
+        return F.struct(*parts).cast("struct<kind string, json string, string string>")
+
+    def cell(field: T.StructField) -> str:
+        if field.name in own or field.name == MISFITS:
+            return identifier(field.name)
+        value = f"get(_cells, int(array_position(_filled, {_literal(field.name)})) - 1)"
+        return _READINGS.get(plain.get(field.name), "{0}.json").format(value)
+
+    cells = _by_column(payloads).withColumn("_cells", F.transform("_values", described))
+    rows = cells.withColumn(MISFITS, _misfits(plain))
+    return rows.selectExpr(*(f"{cell(f)} AS {identifier(f.name)}" for f in schema)).to(schema)
 
 
 def payload_value(table: DataFrame, name: str) -> Column:
@@ -123,20 +136,19 @@ def payload_value(table: DataFrame, name: str) -> Column:
     return F.coalesce(F.parse_json(quoted(MISFITS)[name]), typed)
 
 
-def _misfits(fields: Sequence[T.StructField]) -> Column:
-    plain = (field for field in fields if _ENCODED_TYPE not in field.metadata)
-    kinds = {field.name: _KINDS.get(field.dataType.simpleString()) for field in plain}
-    expected = F.from_json(F.lit(json.dumps(kinds)), "map<string,string>")
+def _misfits(types: Mapping[str, str]) -> Column:
+    kinds = {name: _KINDS.get(own) for name, own in types.items()}
+    expected = f"from_json({_literal(json.dumps(kinds))}, 'map<string,string>')[entry._filled]"
+    as_integer = _READINGS["bigint"].format("entry._cells")
+    unfit = f"if({expected} = 'integer', {as_integer} IS NULL, {expected} != entry._cells.kind)"
+    is_misfit = f"(entry, index) -> {unfit} AND array_position(_filled, entry._filled) = index + 1"
+    found = f"map_from_entries(filter(arrays_zip(_filled, _cells), {is_misfit}))"
+    return F.expr(f"transform_values({found}, (name, cell) -> cell.json)")
 
-    def is_misfit(entry: Column, index: Column) -> Column:
-        name, value = entry["_filled"], entry["_values"]
-        kind = expected[name]
-        unfit = F.when(kind == "integer", json_values.as_integer(value, "bigint").isNull())
-        unfit = unfit.otherwise(kind != json_values.kind(value))
-        return unfit & (F.array_position("_filled", name) == index + 1)
 
-    found = F.map_from_entries(F.filter(F.arrays_zip("_filled", "_values"), is_misfit))
-    return F.transform_values(found, lambda _, value: json_values.encode(value))
+def _literal(text: str) -> str:
+    """Any text as SQL, spelt in bytes so that nothing in it needs escaping."""
+    return f"string(X'{text.encode().hex()}')"
 
 
 def _by_column(payloads: DataFrame) -> DataFrame:

@@ -69,7 +69,6 @@ def inspect(responses: DataFrame, top_clans: int = TOP_CLANS) -> DataFrame:
     ).otherwise(F.transform(followed, lambda entry: js.as_string(js.field(entry, "tag"))))
     summary = {
         "entry_count": F.expr("if(verdict = 'ok', array_size(entries), NULL)"),
-        "is_fragile": js.has_fragile_numbers("body"),
         "body": F.expr("if(verdict = 'ok', NULL, body)"),
     }
     judged = _parsed(responses).withColumns({"verdict": verdict, "links": links})
@@ -240,8 +239,9 @@ def _parsed(responses: DataFrame) -> DataFrame:
     listed = F.when(endpoint == "clan", js.field("payload", "memberList")).when(
         endpoint.isin("locations", "ranking"), js.field("payload", "items")
     )
-    payload = js.parse_once(F.expr("if(status = 200, body, NULL)"), as_written=True)
-    return responses.withColumn("payload", payload).withColumn("entries", js.elements(listed))
+    payload = js.parse_once(F.expr("if(status = 200, body, NULL)"), F.col("is_fragile"))
+    flagged = responses.withColumn("is_fragile", js.has_fragile_numbers("body"))
+    return flagged.withColumn("payload", payload).withColumn("entries", js.elements(listed))
 
 
 def _answers(responses: DataFrame, endpoint: str) -> DataFrame:
