@@ -1,3 +1,3 @@
 """A Spark warehouse that turns hourly crawls of clans and players into history and marts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

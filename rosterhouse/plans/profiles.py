@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterhouse.functions.paths import stamp
 from rosterhouse.model import CLAN, PLAYER
 from rosterhouse.operators.joins import broadcast_if_small, join_summary
 from rosterhouse.operators.scd import current_versions
@@ -33,7 +34,9 @@ def player_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, entries in lists.items():
         profiles = profiles.join(entries.toDF("tag", name), "tag", "left")
     never_null = (F.coalesce(name, F.array()).alias(name) for name in lists)
-    return profiles.select(*PLAYER.schema.names, "start_date", "clan", "league", *never_null)
+    # Spark's JSON writer would cut an instant to milliseconds.
+    since = stamp("start_date").alias("start_date")
+    return profiles.select(*PLAYER.schema.names, since, "clan", "league", *never_null)
 
 
 def summaries(profiles: DataFrame) -> DataFrame:

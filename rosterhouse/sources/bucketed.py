@@ -8,6 +8,7 @@ import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ class BucketedTable(StoredTable):
     def _scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:
         if not folders:
             return super()._scan(manifest, folders)
-        location = re.sub(r"['\\]", r"\\\g<0>", f"{self.path}/{{{','.join(folders)}}}")
+        location = re.sub(r"['\\]", r"\\\g<0>", f"{self.path}/{_pattern(folders)}")
         with self._catalog_entry() as name:
             self.spark.sql(
                 f"""CREATE TABLE {name} ({self._layout(manifest).toDDL()}) USING parquet
@@ -117,6 +118,13 @@ class BucketedTable(StoredTable):
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _pattern(folders: list[str]) -> str:
+    """One glob for all ``folders``, which costs a listing per write and not a lookup per bucket."""
+    by_write = groupby(folders, lambda folder: folder.rpartition("=")[0])
+    writes = (f"{write}={{{','.join(str(_number(f)) for f in own)}}}" for write, own in by_write)
+    return f"{{{','.join(writes)}}}"
+
+
 def _number(folder: str) -> int:
     return int(_BUCKET_FOLDER.search(folder)["number"])
 

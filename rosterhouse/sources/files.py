@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._configuration = spark._jsc.hadoopConfiguration()
+        self._locate = lru_cache(maxsize=8)(self._look_up)
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
@@ -97,6 +99,6 @@ class Files:
         system, location = self._locate(folder)
         return system.listStatus(location, self._filter(pattern)) if system.exists(location) else []
 
-    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+    def _look_up(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location

@@ -10,6 +10,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
+from threading import Lock
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,6 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The name of a job's folder of drafts.
 DRAFTS = r"\.draft-[0-9a-f]{32}"
 
+# Spark refuses a source that another thread is registering just then.
+_REGISTERING = Lock()
+
 
 def write_objects(objects: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to the file ``{folder}/{key}``, and return how many there were.
@@ -39,7 +43,8 @@ def write_objects(objects: DataFrame, folder: str) -> int:
     spark = objects.sparkSession
     Files(spark).make_folder(folder)
     job = _Job(locate(spark, folder), f".draft-{uuid.uuid4().hex}")
-    spark.dataSource.register(_ObjectFiles)
+    with _REGISTERING:
+        spark.dataSource.register(_ObjectFiles)
     # Spark looks the source up in the thread's active session, and a new thread has none.
     spark._jsparkSession.setActiveSession(spark._jsparkSession)
     # Spark hides the value of an option whose name speaks of a secret.

@@ -44,15 +44,18 @@ class Versions:
         self.path = path.rstrip("/")
         self.manifest_folder = f"{self.path}/published"
         self._files = Files(spark)
+        self._seen = Manifest()
 
     def latest(self) -> Manifest:
         """The newest manifest. They are numbered from 1, so their count says where to look."""
-        version = self._files.count(self.manifest_folder, "[0-9]*.json")
+        seen = self._seen
+        version = seen.version or self._files.count(self.manifest_folder, "[0-9]*.json")
         while self._files.exists(self._manifest_path(version + 1)):
             version += 1
-        if not version:
-            return Manifest()
-        return Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
+        if version > seen.version:
+            text = self._files.read_text(self._manifest_path(version))
+            seen = self._seen = Manifest(**json.loads(text))
+        return seen
 
     def folders(self) -> list[str]:
         """The paths of the folders that hold the latest version's data, oldest first."""

@@ -49,12 +49,13 @@ class Warehouse:
         self.path = path
         self.editions = Versions(spark, f"{path}/editions")
         self._adopted = dict(adopted or {})
+        self._tables: dict[str, Table | BucketedTable] = {}
 
     def stored(self, name: str) -> Table | BucketedTable:
         spec, path = TABLES[name], f"{self._home()}/{name}"
-        if spec.bucket_key:
-            return BucketedTable(self.spark, path, spec.bucket_key, spec.keys, spec.schema)
-        return (HistoryTable if spec.keeps_history else Table)(self.spark, path, spec.stored_schema)
+        if path not in self._tables:
+            self._tables[path] = _table(self.spark, path, spec)
+        return self._tables[path]
 
     def change_log(self, name: str) -> Table:
         return Table(self.spark, f"{self._home()}/changes/{name}")
@@ -233,6 +234,12 @@ class Warehouse:
             add(changes.select(spec.schema.names), origin)
 
 
+def _table(spark: SparkSession, path: str, spec: TableSpec) -> Table | BucketedTable:
+    if spec.bucket_key:
+        return BucketedTable(spark, path, spec.bucket_key, spec.keys, spec.schema)
+    return (HistoryTable if spec.keeps_history else Table)(spark, path, spec.stored_schema)
+
+
 def _checked_change_types(changes: DataFrame, spec: TableSpec) -> set[str]:
     """The types that occur among ``changes``, provided that these keep the table's key."""
     key = [*spec.keys, "start_date"] if spec.keeps_history else list(spec.keys)

@@ -64,7 +64,8 @@ def standing(lake) -> Lake:
     return lake
 
 
-def test_a_merge_shuffles_no_stored_camp_and_rewrites_only_touched_buckets(spark, lake):
+def test_a_merge_shuffles_no_stored_camp_and_rewrites_only_touched_buckets(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "the clans' lake, 100%"))
     merge(lake, 0, player_camp=FIRST_LOAD["player_camp"])
     spec, table = TABLES["player_camp"], lake.warehouse.stored("player_camp")
     load = [("#P1", "bow", None, None), ("#P1", "hog", 1, None), ("#P1", "new", 2, None)]
