@@ -8,7 +8,9 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache
+from collections.abc import Iterator
+from itertools import batched
+from operator import invert
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,11 +22,11 @@ from tokenizers import Tokenizer
 
 from rosterhouse.llm.piece_model import Kind, Piece, PieceModel, parse_model
 from rosterhouse.llm.piece_transducer import SPACE
+from rosterhouse.llm.text_parts import cut_texts, raw_buffers
 
-_CACHE_ENTRIES = 1 << 18
-_LONGEST_CACHED = 48
-# The bytes with which a character that is white space can begin in UTF-8.
-_MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The most that remembered encodings may take, and about what an entry and each character of it do.
+_CACHE_BYTES, _ENTRY_BYTES, _CHARACTER_BYTES = 120_000_000, 140, 5
+_PARTS_AT_ONCE = 512
 
 
 class TokenizerPair(NamedTuple):
@@ -61,15 +63,18 @@ class Aligner:
     """Tokenizes texts both ways. Where neither tokenizer looks across words, each is done once."""
 
     def __init__(self, files: TokenizerPair) -> None:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._a, self._b = Tokenizer.from_str(files.a), SentencePieceProcessor(model_proto=files.b)
         self._a.encode_special_tokens = True
         model = parse_model(files.b)
-        self._spellings = (_byte_level_spellings(self._a), list(map(_piece_spelling, model.pieces)))
-        self._lengths = [np.array(list(map(len, side))) for side in self._spellings]
+        spellings = _byte_level_spellings(self._a), list(map(_piece_spelling, model.pieces))
+        self._spellings = [pa.array(side, pa.binary()) for side in spellings]
+        self._lengths = [np.array(list(map(len, side))) for side in spellings]
         most = max(map(len, self._spellings))
         self._labels = pa.array(f"{number}{mark}" for number in range(most) for mark in ",|;")
         self._by_word = _works_word_by_word(json.loads(files.a), model)
-        self._recall = lru_cache(_CACHE_ENTRIES)(self._encode)
+        self._known, self._known_bytes = {}, 0
 
     def __call__(self, texts: pa.Array) -> Alignment:
         a, b = self._tokenize(texts)
@@ -91,34 +96,34 @@ class Aligner:
         linked = a.ids[_earlier(a_stops)], b.ids[_earlier(b_stops)]
         return Alignment(pa.record_batch(figures), *linked)
 
-    def _tokenize(self, texts: pa.Array) -> list[_Tokens]:
+    def _tokenize(self, texts: pa.Array) -> Iterator[_Tokens]:
         spaced = pc.binary_join_element_wise(" ", texts.cast(pa.string()).fill_null(""), "")
-        parts, first_parts = _cut(spaced, self._by_word)
-        coded = parts.dictionary_encode()
-        encodings = [
-            self._recall(part) if len(part) <= _LONGEST_CACHED else self._encode(part)
-            for part in coded.dictionary.to_pylist()
-        ]
-        codes = coded.indices.to_numpy()
-        is_faulty = np.array([not a_ids for a_ids, _ in encodings])[codes]
-        is_sound = ~np.logical_or.reduceat(is_faulty, first_parts[:-1])
-        codes = codes[np.repeat(is_sound, np.diff(first_parts))]
-        first_parts = np.append(0, np.cumsum(np.diff(first_parts) * is_sound))
-
-        sides = []
-        for packed, lengths in zip(zip(*encodings), self._lengths):
-            offsets, data = _raw(pa.array(packed, pa.binary()).take(codes))
-            ids, bounds = data.view(np.int32), offsets[first_parts].astype(np.int64) // 4
-            sides.append(_Tokens(ids, lengths[ids].cumsum(), bounds))
-        return sides
-
-    def _encode(self, part: str) -> tuple[bytes, bytes]:
-        """The packed ids of a text that begins with a space; none unless both sides spell it."""
-        sides = self._a.encode(part, add_special_tokens=False).ids, self._b.encode(part[1:])
-        for ids, spellings in zip(sides, self._spellings):
-            if b"".join(map(spellings.__getitem__, ids)) != part.encode():
-                return b"", b""
-        return array("i", sides[0]).tobytes(), array("i", sides[1]).tobytes()
+        coded, first_parts = cut_texts(spaced, self._by_word)
+        offsets, data = raw_buffers(self._packed(coded.dictionary.to_pylist()).take(coded.indices))
+        both, bounds = data.view(np.int32), offsets[first_parts] // 4
+        a_bounds = np.append(0, np.cumsum(both >= 0))[bounds]
+        sides = [(both[both >= 0], a_bounds), (~both[both < 0], bounds - a_bounds)]
+
+        is_sound = np.ones(len(texts), bool)
+        for (ids, bounds), spellings in zip(sides, self._spellings):
+            spelt = pc.binary_join(pa.ListArray.from_arrays(bounds, spellings.take(ids)), b"")
+            is_sound &= pc.equal(spelt, spaced.cast(pa.binary())).to_numpy(zero_copy_only=False)
+
+        for (ids, bounds), lengths in zip(sides, self._lengths):
+            kept, counts = ids[np.repeat(is_sound, np.diff(bounds))], np.diff(bounds) * is_sound
+            yield _Tokens(kept, lengths[kept].cumsum(), np.append(0, counts.cumsum()))
+
+    def _packed(self, parts: list[str]) -> pa.Array:
+        """For each text that begins with a space: its A ids, then the complements of its B ids."""
+        if self._known_bytes > _CACHE_BYTES:
+            self._known, self._known_bytes = {}, 0
+        for new in batched((part for part in parts if part not in self._known), _PARTS_AT_ONCE):
+            by_a = self._a.encode_batch_fast(list(new), add_special_tokens=False)
+            by_b = self._b.encode([part[1:] for part in new], num_threads=1)
+            for part, a, b in zip(new, by_a, by_b):
+                self._known[part] = array("i", [*a.ids, *map(invert, b)]).tobytes()
+            self._known_bytes += _ENTRY_BYTES * len(new) + _CHARACTER_BYTES * sum(map(len, new))
+        return pa.array(list(map(self._known.get, parts)), pa.binary())
 
     def _spelt_groups(
         self, a: _Tokens, b: _Tokens, a_closes: np.ndarray, b_closes: np.ndarray
@@ -138,25 +143,6 @@ def _earlier(flags: np.ndarray) -> np.ndarray:
     return flags.cumsum(dtype=np.int64) - flags
 
 
-def _raw(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and the bytes of an array that is no slice of another."""
-    _, offsets, data = strings.buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(strings) + 1)
-    return offsets, np.frombuffer(data, np.uint8, offsets[-1])
-
-
-def _cut(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
-    """The texts in parts that begin with a lone space, and the number of each text's first."""
-    offsets, data = _raw(texts)
-    begins = np.zeros(len(data) + 1, bool)
-    if by_word:
-        begins[1:-2] = (data[1:-1] == 0x20) & (data[:-2] != 0x20) & ~_MAY_BE_BLANK[data[2:]]
-    begins[offsets] = True
-    cuts = np.flatnonzero(begins).astype(np.int32)
-    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return parts, np.searchsorted(cuts, offsets)
-
-
 def _works_word_by_word(a: dict, b: PieceModel) -> bool:
     """Whether both leave text as it is, and begin a new token at the space before each word."""
     splitter = a["pre_tokenizer"] or {}
