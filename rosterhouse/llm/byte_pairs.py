@@ -9,27 +9,26 @@ others, so the text is never shuffled.
 
 import base64
 import os
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.llm.columns import pack, unpack, whole_text
 from rosterhouse.llm.tasks import per_worker, prepare_tasks
+from rosterhouse.llm.word_split import WORD_PATTERN, Splitter
+from rosterhouse.runtime import materialize
 
 Batches = Iterator[pa.RecordBatch]
 Ranks = dict[bytes, int]
 
-# What the 50k vocabularies take for a word: contractions, letters, digits, signs or white space.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 _LEXICON_WORD_BYTES = 24
 _IDS = pa.list_(pa.int32())
 # Stands between words, and where a token has been merged into its left neighbour.
@@ -46,23 +45,29 @@ def read_ranks(path: str | None = None) -> Ranks:
 def build_lexicon(
     docs: DataFrame, ranks: Ranks, pattern: str = WORD_PATTERN, size: int = 400_000
 ) -> pa.Table:
-    """``word`` and ``token_ids`` of the ``size`` short words that most batches of ``docs`` have.
+    """``word`` and ``token_ids`` of up to ``size`` short words that most batches of ``docs`` have.
 
     A lexicon only saves work: with any other, or none, ``encode`` gives the same ids.
     """
     merges = per_worker(prepare_tasks(docs.sparkSession), Merges, ranks)
+    splitter = per_worker(docs.sparkSession, Splitter, pattern)
 
     def distinct_words(batches: Batches) -> Batches:
         for batch in batches:
-            yield pa.record_batch({"word": _split(batch[0], pattern).values.unique()})
+            yield pa.record_batch({"word": splitter()(batch[0]).values.unique()})
 
     def replayed(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.append_column("token_ids", merges().replay(batch["word"].to_pylist()))
 
     words = docs.select(whole_text()).mapInArrow(distinct_words, "word binary")
-    counts = words.where(F.length("word") <= _LEXICON_WORD_BYTES).groupBy("word").count()
-    common = counts.orderBy(F.desc("count"), "word").limit(size).select("word")
+    short = words.where(F.length("word") <= _LEXICON_WORD_BYTES)
+    # Counts are graded on a logarithmic scale, so that their histogram has at most 256 rows.
+    graded = materialize(short.groupBy("word").agg(F.expr("floor(4 * log2(count(*))) AS grade")))
+    histogram = sorted(graded.groupBy("grade").count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    fitting = [grade for (grade, _), total in zip(histogram, totals) if total <= size]
+    common = graded.where(F.col("grade").isin(fitting)).select("word")
     slices = common.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     return slices.mapInArrow(replayed, "word binary, token_ids array<int>").toArrow()
 
@@ -76,6 +81,9 @@ def encode(
     ``lexicon``, one is built from ``docs``. A null or empty text has no tokens; a text or word of
     any length takes time in proportion. Every input row gives one output row, and other columns
     pass through, unless a new one has their name.
+
+    The ids are those of the tiktoken library, except around characters so new that only its
+    Unicode tables, or only those of ``regex``, take them for letters or digits.
     """
     if lexicon is None:
         lexicon = build_lexicon(docs, ranks, pattern)
@@ -114,12 +122,12 @@ class Merges:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks = ranks
         self._byte_tokens = [ranks[bytes([byte])] for byte in range(256)]
-        self._merged = {
-            (ranks[token[:cut]], ranks[token[cut:]]): rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
+        # For each left token, the rank of its merge with a right one. The last is for no token.
+        self._partners: list[dict[int, int]] = [{} for _ in range(max(ranks.values()) + 2)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    self._partners[ranks[token[:cut]]][ranks[token[cut:]]] = rank
 
     def replay(self, words: Sequence[bytes]) -> pa.Array:
         """The ids of each word. One that is itself a token stays whole."""
@@ -138,61 +146,53 @@ class Merges:
         """Merge in place: the pair of least rank first, and its places from left to right.
 
         The tokens are a linked list, and ``places`` is the inverted index, under each pair's rank.
-        A merge files only its two new pairs; entries that it outdates are dropped when they are due.
+        A merge files only its two new pairs; entries that it outdates are dropped once due.
         """
         before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
-        places: dict[int, list[int]] = {}
-        due: list[int] = []
-        rank_of = self._merged.get
-
-        def file_pair(left: int, right: int) -> None:
-            rank = rank_of((tokens[left], tokens[right]))
-            if rank in places:
-                heappush(places[rank], left)
-            elif rank is not None:
-                places[rank] = [left]
-                heappush(due, rank)
-
-        for pair in pairwise(range(len(tokens))):
-            file_pair(*pair)
+        partners, places = self._partners, defaultdict(list)
+        for at, (left, right) in enumerate(pairwise(tokens)):
+            if right in partners[left]:
+                places[partners[left][right]].append(at)
+
+        due = sorted(places)
         while due:
             rank = due[0]
-            left = heappop(places[rank])
+            at = heappop(places[rank])
             if not places[rank]:
                 del places[heappop(due)]
-            right = after[left]
-            if rank_of((tokens[left], tokens[right])) == rank:
-                tokens[left], tokens[right] = rank, _NO_TOKEN
-                after[left] = after[right]
-                before[after[left]] = left
-                file_pair(before[left], left)
-                file_pair(left, after[left])
+            absorbed = after[at]
+            if partners[tokens[at]].get(tokens[absorbed]) != rank:
+                continue
+            tokens[at], tokens[absorbed] = rank, _NO_TOKEN
+            after[at] = after[absorbed]
+            before[after[at]] = at
+            for touched in (before[at], at):
+                new_rank = partners[tokens[touched]].get(tokens[after[touched]])
+                if new_rank is not None:
+                    if new_rank not in places:
+                        heappush(due, new_rank)
+                    heappush(places[new_rank], touched)
 
 
 class _Encoder:
     def __init__(self, ranks: Ranks, pattern: str, lexicon: pa.Table) -> None:
-        self._merges, self._pattern = Merges(ranks), pattern
-        self._entry_of = {word: entry for entry, word in enumerate(lexicon["word"].to_pylist())}
+        self._merges, self._split = Merges(ranks), Splitter(pattern)
+        self._known = lexicon["word"].combine_chunks()
         self._entries = lexicon["token_ids"].combine_chunks().cast(_IDS)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        split = _split(texts, self._pattern)
+        split = self._split(texts)
         coded = split.values.dictionary_encode()
-        entries = pa.array(map(self._entry_of.get, coded.dictionary.to_pylist()), pa.int32())
-        is_new = entries.is_null().to_numpy(zero_copy_only=False)
-        replayed = self._merges.replay(coded.dictionary.filter(is_new).to_pylist())
-        encodings = pa.concat_arrays([self._entries.take(entries), replayed])
-        place = np.where(is_new, len(entries) - 1 + is_new.cumsum(), np.arange(len(entries)))
+        codes = pc.index_in(self._known, value_set=coded.dictionary)
+        known = codes.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), known)
+        replayed = self._merges.replay(coded.dictionary.take(new).to_pylist())
+        encodings = pa.concat_arrays([self._entries.filter(codes.is_valid()), replayed])
+        place = np.argsort(np.concatenate([known, new]))
         by_word = encodings.take(place[coded.indices.to_numpy()])
         return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
 
-def _split(texts: pa.Array, pattern: str) -> pa.ListArray:
-    words = list(map(regex.compile(pattern).findall, texts.to_pylist()))
-    offsets = list(accumulate(map(len, words), initial=0))
-    return pa.ListArray.from_arrays(offsets, pa.array(chain.from_iterable(words), pa.binary()))
-
-
 def _spellings(ranks: Ranks) -> pa.Array:
     """The bytes of each id, and after the last an empty entry for ids that are none."""
     tokens = {rank: token for token, rank in ranks.items()}

@@ -4,20 +4,16 @@ import os
 import random
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rosterhouse.llm import queries
-from rosterhouse.llm.byte_pairs import (
-    WORD_PATTERN,
-    Merges,
-    build_lexicon,
-    decode,
-    encode,
-    read_ranks,
-)
+from rosterhouse.llm.byte_pairs import Merges, build_lexicon, decode, encode, read_ranks
+from rosterhouse.llm.word_split import WORD_PATTERN, Splitter
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import documents, plan_of, prose, sample_rows, with_clashing_columns
 
@@ -59,6 +55,16 @@ def test_a_replay_equals_merging_each_word_whatever_the_order_of_ranks(tokens, w
     assert Merges(ranks).replay(words).to_pylist() == [merged_alone(w, ranks) for w in words]
 
 
+@pytest.mark.parametrize("pattern", [WORD_PATTERN, r"\S+|\s"])
+def test_words_are_the_matches_of_the_pattern(pattern):
+    chance, split = random.Random(2), Splitter(pattern)
+    bits = [*"' ' ' \n\t\xa0sStmdelr7.é語🦜\0", "re", "ve", "ll"]
+    texts = ["".join(chance.choices(bits, k=chance.randint(0, 9))) for _ in range(30_000)]
+    expected = [[word.encode() for word in regex.findall(pattern, text)] for text in texts]
+    assert split(pa.array(texts).slice(5)).to_pylist() == expected[5:]
+    assert split(pa.array(["", ""])).to_pylist() == [[], []]
+
+
 @pytest.mark.parametrize(
     ("file", "lexicon_size"),
     [("byte_bpe_50k", 0), ("byte_bpe_50k", 1000), ("byte_bpe_multi_50k", 10**6)],
