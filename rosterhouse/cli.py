@@ -95,7 +95,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load landed API responses into a raw store."""
     lake = Lake(spark, options.lake)
     responses = Inputs(spark, options.input).read_spread("api_responses")
-    _LOADERS[options.store](ingest.crawled_entities(responses, lake, options.top_clans), lake)
+    ingest.load_responses(responses, lake, _LOADERS[options.store], options.top_clans)
     lake.report("failed_crawls").read().groupBy("endpoint", "reason").count().show()
 
 

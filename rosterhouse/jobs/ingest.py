@@ -37,16 +37,26 @@ def crawled_entities(
     responses: DataFrame, lake: Lake, top_clans: int = crawl.TOP_CLANS
 ) -> DataFrame:
     """Report what failed, and return the clans and members of the complete crawls."""
+    return load_responses(responses, lake, lambda entities, _: entities, top_clans)
+
+
+def load_responses[R](
+    responses: DataFrame,
+    lake: Lake,
+    load: Callable[[DataFrame, Lake], R],
+    top_clans: int = crawl.TOP_CLANS,
+) -> R:
+    """Run one of the ``load_`` jobs on the complete crawls, while the failed ones are reported."""
     inspected = materialize(crawl.inspect(responses, top_clans))
     routes, _ = together(
         lake.spark, lambda: crawl.follow(inspected), lambda: _set_aside(inspected, lake)
     )
-    entities, _ = together(
+    loaded, _ = together(
         lake.spark,
-        lambda: crawl.entities(inspected, routes),
+        lambda: load(crawl.entities(inspected, routes), lake),
         lambda: lake.report("failed_crawls").replace(crawl.failures(routes)),
     )
-    return entities
+    return loaded
 
 
 def load_raw_store(entities: DataFrame, lake: Lake, label: str | None = None) -> None:
@@ -76,16 +86,19 @@ def create_wide_tables(payloads: DataFrame, lake: Lake) -> DataFrame:
 def load_wide_tables(entities: DataFrame, lake: Lake) -> None:
     """Load crawled entities into the flat tables, which get their columns from the first load."""
     dated = entities.withColumns({"member_tag": F.col("tag"), "run_date": utc_date("snapshot_ts")})
-    incoming = Snapshots(*(dated.where(F.col("kind") == kind) for kind in _OWN_COLUMNS))
+
+    def choose_days() -> _LoadedDays:
+        cells = flatten.with_cells(dated)
+        return _LoadedDays(Snapshots(*(cells.where(f"kind = '{k}'") for k in _OWN_COLUMNS)), lake)
 
     def create_if_missing() -> None:
         if not all(lake.wide(kind).exists() for kind in _OWN_COLUMNS):
             create_wide_tables(dated, lake)
 
-    def flat(payloads: DataFrame, kind: str) -> DataFrame:
-        return flatten.payload_rows(payloads, lake.wide(kind).schema(), _OWN_COLUMNS[kind].names)
+    def flat(cells: DataFrame, kind: str) -> DataFrame:
+        return flatten.payload_rows(cells, lake.wide(kind).schema(), _OWN_COLUMNS[kind].names)
 
-    days, _ = together(lake.spark, lambda: _LoadedDays(incoming, lake), create_if_missing)
+    days, _ = together(lake.spark, choose_days, create_if_missing)
     days.write(days.incoming, flat)
 
 

@@ -22,13 +22,13 @@ _ENCODED_TYPE = "json_type"
 _SCALAR_TYPES = {"BOOLEAN": T.BooleanType(), "INTEGER": T.LongType(), "FLOAT": T.DoubleType()}
 # The kind of JSON value that a column of each type holds as it is.
 _KINDS = {"boolean": "boolean", "bigint": "integer", "double": "float", "string": "string"}
-# SQL that reads a column of each type from a value's kind, its JSON text and any string.
+# SQL that reads a column of each type from a value's kind and its JSON text.
 _READINGS = {
     "boolean": "if({0}.kind = 'boolean', {0}.json = 'true', NULL)",
     "int": "if({0}.kind = 'integer', try_cast({0}.json AS int), NULL)",
     "bigint": "if({0}.kind = 'integer', try_cast({0}.json AS bigint), NULL)",
     "double": "if({0}.kind IN ('integer', 'float'), double({0}.json), NULL)",
-    "string": "{0}.string",
+    "string": "if({0}.kind = 'string', string(try_parse_json({0}.json)), NULL)",
 }
 
 
@@ -99,8 +99,18 @@ def table_schema(columns: Iterable[Row], own: T.StructType) -> T.StructType:
     return T.StructType([*fields, *own.fields, misfits])
 
 
-def payload_rows(payloads: DataFrame, schema: T.StructType, own: Sequence[str]) -> DataFrame:
-    """``payloads`` as rows of ``schema``; the ``own`` columns are copied instead.
+def with_cells(payloads: DataFrame) -> DataFrame:
+    """Add the kind and JSON text of each value of ``fields``. No schema is needed for that yet."""
+
+    def described(value: Column) -> Column:
+        parts = json_values.kind(value), json_values.encode(value)
+        return F.struct(*parts).cast("struct<kind string, json string>")
+
+    return _by_column(payloads).withColumn("_cells", F.transform("_values", described))
+
+
+def payload_rows(cells: DataFrame, schema: T.StructType, own: Sequence[str]) -> DataFrame:
+    """Payloads ``with_cells`` as rows of ``schema``; the ``own`` columns are copied instead.
 
     Keys that the table lacks are dropped, and a missing key gives null. No value of a known key is
     lost: one of another type than its column, such as 0.5 among integers, goes to ``MISFITS``.
@@ -111,17 +121,12 @@ def payload_rows(payloads: DataFrame, schema: T.StructType, own: Sequence[str])
         if field.name not in (*own, MISFITS) and _ENCODED_TYPE not in field.metadata
     }
 
-    def described(value: Column) -> Column:
-        parts = json_values.kind(value), json_values.encode(value), json_values.as_string(value)
-        return F.struct(*parts).cast("struct<kind string, json string, string string>")
-
     def cell(field: T.StructField) -> str:
         if field.name in own or field.name == MISFITS:
             return identifier(field.name)
         value = f"get(_cells, int(array_position(_filled, {_literal(field.name)})) - 1)"
         return _READINGS.get(plain.get(field.name), "{0}.json").format(value)
 
-    cells = _by_column(payloads).withColumn("_cells", F.transform("_values", described))
     rows = cells.withColumn(MISFITS, _misfits(plain))
     return rows.selectExpr(*(f"{cell(f)} AS {identifier(f.name)}" for f in schema)).to(schema)
 

@@ -20,7 +20,7 @@ from rosterhouse.functions.paths import document_path
 from rosterhouse.functions.text import tag_url
 from rosterhouse.model import CLAN_SNAPSHOT, PLAYER_SNAPSHOT, Snapshots
 from rosterhouse.operators.dedup import keep_first, keep_last
-from rosterhouse.operators.joins import broadcast_if_small, join_summary
+from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.runtime import checkpoint, materialize
 
 TOP_CLANS = 25
@@ -138,27 +138,29 @@ def follow(inspected: DataFrame) -> DataFrame:
     """A row per route through a crawl, from its country down to a player or as far as it leads.
 
     For each endpoint, a route has the id of the ``{endpoint}_answer``, and after the first the
-    ``{endpoint}_key`` requested. One that was cut short has the ``failure`` that ended it.
+    ``{endpoint}_key`` requested. ``branch`` numbers a clan's routes to its players from 0. One that
+    was cut short has the ``failure`` that ended it.
 
     The links are read once per endpoint, so ``inspected`` should be stored.
     """
     requests = _requests(inspected)
     # One country per crawl. A crawl without an answered lookup keeps its row, to be reported.
     lookup = """min_by(struct(request_key, response_id AS locations_answer, verdict, links),
-                       if(endpoint = 'locations' AND verdict IS NOT NULL, request_key, NULL))"""
+        if(endpoint = 'locations' AND status = 200, struct(request_key, ~response_id), NULL))"""
     routes = (
-        requests.groupBy("run_ts")
+        inspected.groupBy("run_ts")
         .agg(F.expr(lookup).alias("lookup"))
         .select("run_ts", "lookup.*")
         .select("run_ts", "locations_answer", "links", _failure("locations").alias("failure"))
     )
-    next_key = F.expr("explode_outer(if(failure IS NULL, array_distinct(links), NULL))")
+    next_key = F.expr("posexplode_outer(if(failure IS NULL, array_distinct(links), NULL))")
     for endpoint in ENDPOINTS[1:]:
         answers = requests.where(F.col("endpoint") == endpoint).drop("endpoint", "attempts")
         failure = F.when(F.isnull("request_key"), F.col("failure")).otherwise(_failure(endpoint))
         reached = {"request_key": f"{endpoint}_key", "response_id": f"{endpoint}_answer"}
         routes = (
-            routes.withColumn("request_key", next_key)
+            routes.drop("branch")
+            .select("*", next_key.alias("branch", "request_key"))
             .drop("links")
             .join(answers, ["run_ts", "request_key"], "left")
             .withColumn("failure", failure)
@@ -177,10 +179,17 @@ def failures(routes: DataFrame) -> DataFrame:
 
 def needed_answers(routes: DataFrame, endpoints: Iterable[str] = ENDPOINTS) -> DataFrame:
     """The ``response_id`` of each answer on the complete crawls' routes, once per ``clan_tag``."""
-    failed = routes.where("failure IS NOT NULL").select("run_ts").distinct()
-    answers = F.explode(F.array_compact(F.array(*(f"{name}_answer" for name in endpoints))))
-    complete = join_summary(routes, failed, ["run_ts"], "left_anti")
-    return complete.select("clan_key", answers).toDF("clan_tag", "response_id").distinct()
+    failed = routes.where("failure IS NOT NULL").select("run_ts")
+    # A clan's routes differ only in their player, so the first gives the answers that they share.
+    answers = ", ".join(
+        "player_answer" if name == "player" else f"if(branch > 0, NULL, {name}_answer)"
+        for name in endpoints
+    )
+    return (
+        routes.join(failed, "run_ts", "left_anti")
+        .selectExpr("clan_key AS clan_tag", f"explode(array({answers})) AS response_id")
+        .where("response_id IS NOT NULL")
+    )
 
 
 def entities(inspected: DataFrame, routes: DataFrame) -> DataFrame:
@@ -189,7 +198,7 @@ def entities(inspected: DataFrame, routes: DataFrame) -> DataFrame:
     Has ``kind`` (``clan`` or ``member``), ``clan_tag``, ``snapshot_ts``, ``tag``, ``landed_at``,
     the pruned payload as the map ``fields``, and whether that ``is_fragile``.
     """
-    wanted = broadcast_if_small(materialize(needed_answers(routes, PRUNED_KEYS)))
+    wanted = broadcast_if_small(needed_answers(routes, PRUNED_KEYS))
     clan_keys, player_keys = (f"key IN {tuple(keys)}" for keys in PRUNED_KEYS.values())
     is_pruned = f"if(endpoint = 'clan', {clan_keys}, {player_keys})"
     answers = inspected.join(wanted, "response_id").withColumn("fields", js.fields("payload"))

@@ -1,5 +1,7 @@
 """Landed API responses: what they say, what is wrong with them, and loading them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,15 +45,13 @@ def failed_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the complete crawls as nested snapshots, and list each clan and member stored."""
-    entities, lake = _crawled(spark, data_dir)
-    ingest.load_raw_store(entities, lake)
+    lake = _loaded(spark, data_dir, ingest.load_raw_store)
     return snapshots.inventory(lake.raw.read())
 
 
 def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the complete crawls as documents, and list each one's id, top-level keys and name."""
-    entities, lake = _crawled(spark, data_dir)
-    ingest.load_documents(entities, lake)
+    lake = _loaded(spark, data_dir, ingest.load_documents)
     return lake.documents.parsed().withColumn("fields", js.fields("document")).select(
         "path",
         F.col("write_seq").cast("string").alias("document_id"),
@@ -62,8 +62,7 @@ def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the complete crawls as flat tables, and read the members' main values back."""
-    entities, lake = _crawled(spark, data_dir)
-    ingest.load_wide_tables(entities, lake)
+    lake = _loaded(spark, data_dir, ingest.load_wide_tables)
     members = lake.wide("member").read()
     name, hall, trophies, league, troops = (
         payload_value(members, column)
@@ -85,6 +84,7 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).read_spread("api_responses")
 
 
-def _crawled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lake]:
+def _loaded(spark: SparkSession, data_dir: str, load: Callable[[DataFrame, Lake], object]) -> Lake:
     lake = Lake.scratch(spark)
-    return ingest.crawled_entities(_responses(spark, data_dir), lake), lake
+    ingest.load_responses(_responses(spark, data_dir), lake, load)
+    return lake
