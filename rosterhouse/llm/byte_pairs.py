@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.llm.columns import pack, unpack, whole_text
 from rosterhouse.llm.tasks import per_worker, prepare_tasks
-from rosterhouse.llm.word_split import WORD_PATTERN, Splitter
+from rosterhouse.llm.word_split import WORD_PATTERN, Splitter, character_kinds
 from rosterhouse.runtime import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -49,8 +49,9 @@ def build_lexicon(
 
     A lexicon only saves work: with any other, or none, ``encode`` gives the same ids.
     """
-    merges = per_worker(prepare_tasks(docs.sparkSession), Merges, ranks)
-    splitter = per_worker(docs.sparkSession, Splitter, pattern)
+    spark = prepare_tasks(docs.sparkSession)
+    merges = per_worker(spark, Merges, ranks)
+    splitter = per_worker(spark, lambda parts: Splitter(*parts), (pattern, character_kinds()))
 
     def distinct_words(batches: Batches) -> Batches:
         for batch in batches:
@@ -68,7 +69,7 @@ def build_lexicon(
     totals = accumulate(count for _, count in histogram)
     fitting = [grade for (grade, _), total in zip(histogram, totals) if total <= size]
     common = graded.where(F.col("grade").isin(fitting)).select("word")
-    slices = common.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    slices = common.repartition(spark.sparkContext.defaultParallelism)
     return slices.mapInArrow(replayed, "word binary, token_ids array<int>").toArrow()
 
 
@@ -82,13 +83,14 @@ def encode(
     any length takes time in proportion. Every input row gives one output row, and other columns
     pass through, unless a new one has their name.
 
-    The ids are those of the tiktoken library, except around characters so new that only its
-    Unicode tables, or only those of ``regex``, take them for letters or digits.
+    The ids are those of the tiktoken library. Only with a ``pattern`` of your own can they differ,
+    around characters so new that it and ``regex`` disagree on whether they are letters or digits.
     """
     if lexicon is None:
         lexicon = build_lexicon(docs, ranks, pattern)
     spark = prepare_tasks(docs.sparkSession, bulky_results=True)
-    encoder = per_worker(spark, lambda parts: _Encoder(*parts), (ranks, pattern, lexicon))
+    tables = ranks, pattern, character_kinds(), lexicon
+    encoder = per_worker(spark, lambda parts: _Encoder(*parts), tables)
     spellings = per_worker(spark, _spellings, ranks)
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
@@ -175,8 +177,8 @@ class Merges:
 
 
 class _Encoder:
-    def __init__(self, ranks: Ranks, pattern: str, lexicon: pa.Table) -> None:
-        self._merges, self._split = Merges(ranks), Splitter(pattern)
+    def __init__(self, ranks: Ranks, pattern: str, kinds: np.ndarray, lexicon: pa.Table) -> None:
+        self._merges, self._split = Merges(ranks), Splitter(pattern, kinds)
         self._known = lexicon["word"].combine_chunks()
         self._entries = lexicon["token_ids"].combine_chunks().cast(_IDS)
 

@@ -1,11 +1,13 @@
 """Splitting texts into the words that a byte-level vocabulary encodes apart."""
 
 import sys
+from functools import cache
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 
 from rosterhouse.llm.text_parts import raw_buffers
 
@@ -16,20 +18,32 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SIGN, _LETTER, _DIGIT, _BLANK = range(4)
 
 
+@cache
+def character_kinds() -> np.ndarray:
+    """Whether each code point is a sign, letter, digit or blank to the library of the rank files.
+
+    Python, ``regex`` and tiktoken each have their own version of Unicode, and disagree about
+    thousands of recent letters. So tiktoken is asked: a vocabulary of single bytes leaves of a text
+    just what its pattern matches.
+    """
+    kinds = np.full(sys.maxunicode + 1, _SIGN, np.uint8)
+    every_character = str(np.r_[:0xD800, 0xE000 : len(kinds)].astype("<u4"), "utf-32-le")
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_DIGIT, r"\p{N}"), (_BLANK, r"\s")):
+        sieve = tiktoken.Encoding("kind", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        kinds[list(map(ord, bytes(sieve.encode_ordinary(every_character)).decode()))] = kind
+    return kinds
+
+
 class Splitter:
     """Maps texts to lists of the matches of ``pattern``, as bytes.
 
-    The matches of ``WORD_PATTERN`` end where the kind of character changes, so they are found for
-    a whole batch at once.
+    The matches of ``WORD_PATTERN`` end where the ``character_kinds`` change, so they are found for
+    a whole batch at once. Any other pattern is matched by ``regex``, with its own Unicode tables.
     """
 
-    def __init__(self, pattern: str) -> None:
-        self._pattern = regex.compile(pattern)
-        self._kinds = np.full(sys.maxunicode + 1, _SIGN, np.uint8)
-        every_character = "".join(map(chr, range(len(self._kinds))))
-        for kind, runs in ((_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+"), (_BLANK, r"\s+")):
-            for run in regex.finditer(runs, every_character):
-                self._kinds[run.start() : run.end()] = kind
+    def __init__(self, pattern: str, kinds: np.ndarray) -> None:
+        self._pattern, self._kinds = regex.compile(pattern), kinds
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._pattern.pattern != WORD_PATTERN:

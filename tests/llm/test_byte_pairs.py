@@ -3,6 +3,7 @@
 import os
 import random
 from hashlib import sha256
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 from rosterhouse.llm import queries
 from rosterhouse.llm.byte_pairs import Merges, build_lexicon, decode, encode, read_ranks
-from rosterhouse.llm.word_split import WORD_PATTERN, Splitter
+from rosterhouse.llm.word_split import WORD_PATTERN, Splitter, character_kinds
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import documents, plan_of, prose, sample_rows, with_clashing_columns
 
@@ -57,7 +58,7 @@ def test_a_replay_equals_merging_each_word_whatever_the_order_of_ranks(tokens, w
 
 @pytest.mark.parametrize("pattern", [WORD_PATTERN, r"\S+|\s"])
 def test_words_are_the_matches_of_the_pattern(pattern):
-    chance, split = random.Random(2), Splitter(pattern)
+    chance, split = random.Random(2), Splitter(pattern, character_kinds())
     bits = [*"' ' ' \n\t\xa0sStmdelr7.é語🦜\0", "re", "ve", "ll"]
     texts = ["".join(chance.choices(bits, k=chance.randint(0, 9))) for _ in range(30_000)]
     expected = [[word.encode() for word in regex.findall(pattern, text)] for text in texts]
@@ -81,6 +82,16 @@ def test_odd_rows_get_the_librarys_ids_with_any_lexicon(spark, file, lexicon_siz
     )
 
 
+def test_characters_of_any_unicode_version_get_the_librarys_ids(spark):
+    # The four planes that have letters. A contraction stays whole after a letter, but not a sign.
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = ["".join(f"{chr(point)}'s" for point in block) for block in batched(points, 2048)]
+    ranks, docs = read_ranks(), documents(spark, list(enumerate(texts)))
+    found = dict(encode(docs, ranks).select("doc_id", "token_ids").collect())
+    ids_of = library(ranks).encode_ordinary
+    assert [number for number, text in enumerate(texts) if found[number] != ids_of(text)] == []
+
+
 def test_ids_that_are_null_or_foreign_decode_to_nothing(spark):
     ranks = read_ranks()
     lists = [(0, [ranks[b"a"], None, -1, 10**6, ranks[b"\xff"]]), (1, None), (2, [])]
