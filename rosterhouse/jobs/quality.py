@@ -6,23 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.numbers import mebibytes
+from rosterhouse.jobs.check_upkeep import check_history
 from rosterhouse.model import BIGINT, STRING, TABLES, TableSpec, record
 from rosterhouse.operators import constraints
 from rosterhouse.operators.conform import row_counts, union_all, union_named
 from rosterhouse.plans import quality, sizes
-from rosterhouse.runtime import concurrently, literal_rows, materialize
+from rosterhouse.runtime import literal_rows, materialize, together
 from rosterhouse.sources.files import Files
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.objects import scan_files
 from rosterhouse.sources.tables import Table
 
-_WAREHOUSE_CHECKS = {
-    "anomalies": quality.anomalies,
-    "broken_intervals": quality.broken_intervals,
-    "broken_constraints": quality.broken_constraints,
-    "orphans": quality.orphans,
-}
-
 
 def check_warehouse(lake: Lake) -> DataFrame:
     """Run all checks, keep their findings as reports, and return the summary ``quality``.
@@ -34,13 +28,12 @@ def check_warehouse(lake: Lake) -> DataFrame:
     """
     if not any(lake.warehouse.stored(name).exists() for name in TABLES):
         raise FileNotFoundError(f"there is no warehouse at {lake.path}")
-    tables = lake.warehouse.read_all()
-
-    def run(name: str) -> None:
-        lake.report(name).replace(_WAREHOUSE_CHECKS[name](tables))
-
-    concurrently(lake.spark, run, _WAREHOUSE_CHECKS)
-    findings = {name: lake.report(name).read() for name in _WAREHOUSE_CHECKS}
+    history, orphans = together(
+        lake.spark,
+        lambda: check_history(lake),
+        lambda: lake.report("orphans").replace(quality.orphans(lake.warehouse.read_all())),
+    )
+    findings = history.reports | {"orphans": orphans}
     raw = _measured(lake, {str(lake.raw.last_load()): lake.raw.versions.folders()[-1:]}, "stamp")
     comparison = sizes.growth_over(lake.size_baseline.read(), table_sizes(lake), raw)
     lines = [quality.findings_report(findings), _as_passed(comparison)]

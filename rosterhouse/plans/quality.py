@@ -117,6 +117,23 @@ def findings_report(findings: Mapping[str, DataFrame]) -> DataFrame:
     return checks.agg(F.expr("sum(weight) AS measure"), F.expr("sum(weight) = 0 AS passed"))
 
 
+def findings_by_tag(findings: Mapping[str, DataFrame]) -> DataFrame:
+    """How many ``findings`` of each ``problem`` a clan or player has, as a list of what to mend.
+
+    The findings are those of ``anomalies``, ``broken_intervals`` and ``broken_constraints``.
+    """
+    problems = {
+        "anomalies": "'negative_' || column_name",
+        "broken_intervals": "problem",
+        "broken_constraints": "rule",
+    }
+    listed = union_all(
+        findings[name].selectExpr("table_name", "tag", f"{problem} AS problem")
+        for name, problem in problems.items()
+    )
+    return listed.groupBy(listed.columns).agg(F.count("*").alias("findings"))
+
+
 def as_checks(figures: DataFrame) -> DataFrame:
     """One row of figures as a row of ``check_name`` and ``measure`` for each of its columns."""
     checks = figures.unpivot([], figures.columns, "check_name", "measure")

@@ -158,3 +158,17 @@ PLAYER_CLAN_TIMELINE = f"""
     FROM stored_players p JOIN stored_clans c ON p.clan_id = c.tag
     WHERE p.start_date < p.end_date AND c.start_date < c.end_date
       AND p.start_date < c.end_date AND c.start_date < p.end_date"""
+
+# Both merged tables as the named subqueries clan and player. A version keeps its stored_id, and an
+# added one has an id above all others.
+MERGED_HISTORIES = ", ".join(
+    f"""{name} AS MATERIALIZED (
+        SELECT coalesce(stored_id, ifnull(max(stored_id) OVER (), 0) + row_number() OVER ()) AS id,
+               * REPLACE (if(end_date = '9999-12-31 00:00:00', {OPEN_END},
+                             coalesce(nullif(stored_end, {OPEN_END}),
+                                      if(end_date IS NULL, NULL, {LAST_RUN}))) AS end_date)
+        FROM ({merged})
+        LEFT JOIN (SELECT id AS stored_id, end_date AS stored_end FROM stored_{name}s)
+        USING (stored_id))"""
+    for name, merged in (("clan", SCD2_MERGE_CLANS), ("player", SCD2_MERGE_PLAYERS))
+)

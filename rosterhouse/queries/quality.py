@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterhouse.functions.times import EPOCH
+from rosterhouse.jobs.check_upkeep import check_history
 from rosterhouse.jobs.quality import compare_sizes, full_report, profile_tables
 from rosterhouse.model import ITEM_LISTS
 from rosterhouse.plans import normalize, quality, sizes, snapshots
+from rosterhouse.queries.normalized import norm_clan, norm_player
+from rosterhouse.runtime import concurrently
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 
@@ -39,6 +43,17 @@ def dq_key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.broken_constraints(Inputs(spark, data_dir).histories())
 
 
+def dq_delta_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tag's problems after a merge, from the earlier findings and a check of what changed."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    warehouse, incoming = lake.warehouse, {"clan": norm_clan, "player": norm_player}
+    concurrently(spark, lambda table: warehouse.restore(*table), inputs.histories().items())
+    check_history(lake)
+    at = snapshots.last_run(inputs.read("clan_snapshots")) or EPOCH
+    concurrently(spark, lambda n: warehouse.merge(n, incoming[n](spark, data_dir), at), incoming)
+    return quality.findings_by_tag(check_history(lake).reports)
+
+
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphans under each of the warehouse's six foreign keys."""
     inputs = Inputs(spark, data_dir)

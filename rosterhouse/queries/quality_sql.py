@@ -2,6 +2,7 @@
 
 from rosterhouse.queries import normalized_sql as norm
 from rosterhouse.queries.common_sql import OPEN_END
+from rosterhouse.queries.history_sql import MERGED_HISTORIES
 
 _VERSIONS = """(
     SELECT 'clan' AS table_name, * FROM stored_clans
@@ -38,6 +39,15 @@ DQ_KEY_CONSTRAINTS = " UNION ALL ".join(
     for side in ("start", "end")
 )
 
+DQ_DELTA_CHECK = f"""
+    WITH {MERGED_HISTORIES}
+    SELECT table_name, tag, problem, count(*) AS findings
+    FROM (WITH stored_clans AS (FROM clan), stored_players AS (FROM player)
+          SELECT table_name, tag, problem FROM ({DQ_SCD2_INTERVALS})
+          UNION ALL SELECT table_name, tag, 'negative_' || column_name FROM ({DQ_ANOMALIES})
+          UNION ALL SELECT table_name, tag, rule FROM ({DQ_KEY_CONSTRAINTS}))
+    GROUP BY ALL"""
+
 _WAREHOUSE = f"""
     WITH clan AS (FROM stored_clans), player AS (FROM stored_players),
          league AS ({norm.NORM_LEAGUE}), achievement AS ({norm.NORM_ACHIEVEMENT}),
