@@ -20,6 +20,7 @@ from rosterhouse.jobs import (
     metrics,
     quality,
     raw_objects,
+    release,
     top_players,
 )
 from rosterhouse.jobs.refresh import MERGES, refresh
@@ -83,6 +84,14 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     lake.report("rejected_changes").replace(merge.rejected_changes(lake.warehouse)).show()
 
 
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the quarantined rows whose parents have arrived, and list those still missing."""
+    lake = Lake(spark, options.lake)
+    release.release_quarantined(lake).groupBy("table_name", "outcome").count().show()
+    missing = lake.report("missing_parents").replace(release.missing_parents(lake.warehouse))
+    missing.orderBy("waiting", ascending=False).show(truncate=False)
+
+
 def _update_marts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the marts up to the warehouse's state, and report how the clans' strength changed."""
     lake = Lake(spark, options.lake)
@@ -252,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (command("refresh", _refresh, "input", "lake"), command("merge", _merge, "lake")):
         sub.add_argument("--on-violation", choices=MERGES, default="report", help="of a constraint")
+    command("release", _release, "lake")
     command("update-marts", _update_marts, "lake")
     sub = command("ingest", _ingest, "input", "lake")
     sub.add_argument("--store", choices=_LOADERS, default="nested")

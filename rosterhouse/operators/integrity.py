@@ -74,6 +74,18 @@ class Unique:
         return Split(alone.unionByName(winners), losers)
 
 
+@dataclass(frozen=True)
+class Vacant:
+    """Refuses the rows that agree in ``columns`` with a row of ``taken``; null agrees with none."""
+
+    name: str
+    columns: tuple[str, ...]
+    taken: DataFrame
+
+    def split(self, rows: DataFrame, parents: Parents) -> Split:
+        return _apart(rows, self.taken.select(*self.columns).distinct())
+
+
 @dataclass(frozen=True)
 class References:
     """Refuses the rows whose non-null ``column`` is the ``parent_column`` of no ``parent`` row."""
@@ -92,7 +104,7 @@ class References:
         return Split(rows, rows.limit(0)) if offenders.isEmpty() else _apart(rows, offenders)
 
 
-Rule = NotNull | Unique | References
+Rule = NotNull | Unique | Vacant | References
 
 
 def enforce(rows: DataFrame, rules: Sequence[Rule], parents: Parents) -> Split:

@@ -175,6 +175,13 @@ class Warehouse:
         changes = scd.observed_changes(self.read_active(name), observations, spec.keys)
         self._apply(spec, changes, label)
 
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be free. Versions keep their dates and get new ids."""
+        spec = TABLES[name]
+        columns = [*spec.schema.names, *(["start_date", "end_date"] if spec.keeps_history else [])]
+        marks = f"'{scd.NEW}' AS change_type", "string(NULL) AS changed_columns"
+        self._apply(spec, rows.selectExpr(*columns, *marks), None)
+
     def end_versions(self, name: str, ends: DataFrame) -> None:
         """Give the open versions with the ``id`` of a row of ``ends`` its ``end_date``."""
         self.stored(name).replace_active(scd.end_versions(self.read_active(name), ends))
