@@ -77,11 +77,12 @@ def merge_constrained(lake: Lake, strict: bool = False) -> None:
 
         for level in parents_first(RULES):
             refusals |= zip(level, concurrently(lake.spark, judge, level))
-        if strict and (counts := _counted(refusals)):
+        if strict and (counts := count_refusals(refusals)):
             raise QualityError("the merged warehouse", counts)
 
 
-def _counted(refusals: dict[str, DataFrame]) -> dict[str, int]:
+def count_refusals(refusals: dict[str, DataFrame]) -> dict[str, int]:
+    """How many rows each rule refused, under ``{table}.{rule}``."""
     return {
         f"{name}.{rule}": count
         for name, refused in refusals.items()

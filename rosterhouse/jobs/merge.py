@@ -36,10 +36,7 @@ def merge_staged(lake: Lake, players: DataFrame | None = None) -> Staged:
     incoming = incoming_tables(staged, lake)
 
     def merge(name: str) -> None:
-        rows, within = incoming[name], None
-        if players is not None and TABLES[name].bucket_key:
-            within = broadcast_if_small(players.toDF("player_id"))
-            rows = rows.join(within, "player_id", "left_semi")
+        rows, within = narrowed(name, incoming[name], players, lake.warehouse)
         lake.warehouse.merge(name, rows, staged.snapshot_ts or EPOCH, within=within)
 
     concurrently(lake.spark, merge, TABLES)
@@ -52,6 +49,22 @@ def incoming_tables(staged: Staged, lake: Lake) -> dict[str, DataFrame]:
     return staged.tables | {"player_camp": camps}
 
 
+def narrowed(
+    name: str, rows: DataFrame, players: DataFrame | None, warehouse: Warehouse
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ``rows`` that can differ from a table, and their players; ``None`` if any can.
+
+    Beside the given ``players``, those are the ones whose changes have been held back.
+    """
+    if players is None or not TABLES[name].bucket_key:
+        return rows, None
+    within, held = players.toDF("player_id"), warehouse.held(name)
+    if held.exists():
+        within = within.union(held.read().select("player_id")).distinct()
+    within = broadcast_if_small(within)
+    return rows.join(within, "player_id", "left_semi"), within
+
+
 def rejected_changes(warehouse: Warehouse) -> DataFrame:
     """The values that the last merges of clans and players refused as too early, one per row."""
     return union_named(

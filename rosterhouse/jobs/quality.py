@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.functions.numbers import mebibytes
 from rosterhouse.jobs.check_upkeep import check_history
+from rosterhouse.jobs.reference_upkeep import check_references
 from rosterhouse.model import BIGINT, STRING, TABLES, TableSpec, record
 from rosterhouse.operators import constraints
 from rosterhouse.operators.conform import row_counts, union_all, union_named
@@ -29,9 +30,7 @@ def check_warehouse(lake: Lake) -> DataFrame:
     if not any(lake.warehouse.stored(name).exists() for name in TABLES):
         raise FileNotFoundError(f"there is no warehouse at {lake.path}")
     history, orphans = together(
-        lake.spark,
-        lambda: check_history(lake),
-        lambda: lake.report("orphans").replace(quality.orphans(lake.warehouse.read_all())),
+        lake.spark, lambda: check_history(lake), lambda: check_references(lake).orphans
     )
     findings = history.reports | {"orphans": orphans}
     raw = _measured(lake, {str(lake.raw.last_load()): lake.raw.versions.folders()[-1:]}, "stamp")

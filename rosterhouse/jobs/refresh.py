@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterhouse.jobs import constrained, ingest, mart_upkeep, merge, quality, staging
+from rosterhouse.jobs import constrained, ingest, mart_upkeep, merge, quality, screening, staging
 from rosterhouse.plans.snapshots import last_run
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
@@ -14,6 +14,7 @@ from rosterhouse.sources.tables import Versions
 # The merge for each way of dealing with rows that break a constraint.
 MERGES = {
     "report": merge.merge_staged,
+    "hold": screening.merge_screened,
     "quarantine": constrained.merge_constrained,
     "fail": partial(constrained.merge_constrained, strict=True),
 }
@@ -40,7 +41,7 @@ def refresh(
         entities = ingest.crawled_entities(inputs.read_spread("api_responses"), lake)
         ingest.load_raw_store(entities, lake, delivery)
     players = _unmerged_players(lake)
-    merges = MERGES | {"report": partial(merge.merge_staged, players=players)}
+    merges = MERGES | {way: partial(MERGES[way], players=players) for way in ("report", "hold")}
     newest = staging.update_newest(lake, inputs.snapshots(optional=True))
     _once_per_load(lake, "staging", lambda lake: staging.stage(newest, lake, players))
     _once_per_load(lake, "size_baseline", quality.save_size_baseline)

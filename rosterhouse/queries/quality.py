@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterhouse.functions.times import EPOCH
+from rosterhouse.jobs import merge, screening, staging
 from rosterhouse.jobs.check_upkeep import check_history
 from rosterhouse.jobs.quality import compare_sizes, full_report, profile_tables
-from rosterhouse.model import ITEM_LISTS
-from rosterhouse.plans import normalize, quality, sizes, snapshots
+from rosterhouse.jobs.reference_upkeep import check_references
+from rosterhouse.model import ITEM_LISTS, TABLES
+from rosterhouse.plans import normalize, quality, references, sizes, snapshots
 from rosterhouse.queries.normalized import norm_clan, norm_player
-from rosterhouse.runtime import concurrently
+from rosterhouse.runtime import concurrently, together
 from rosterhouse.sources.inputs import Inputs
 from rosterhouse.sources.lake import Lake
 
@@ -61,6 +63,30 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphans(inputs.histories() | normalize.tables_without_history(members))
 
 
+def dq_missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parents still missing after a merge, from the earlier ledger and what the merge added."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+
+    def take_over() -> None:
+        concurrently(spark, lambda own: lake.warehouse.restore(*own), inputs.histories().items())
+        for name in TABLES:
+            lake.warehouse.stored(name).create()
+        check_references(lake)
+
+    together(spark, take_over, lambda: _stage_newest(inputs, lake))
+    merge.merge_staged(lake)
+    return references.missing_parents(check_references(lake).ledger)
+
+
+def screened_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that the newest snapshots bring, and any constraint that held it back."""
+    inputs = Inputs(spark, data_dir)
+    lake = Lake.scratch(spark, adopted=inputs.histories())
+    _stage_newest(inputs, lake)
+    screening.merge_screened(lake)
+    return screening.screening_report(lake.warehouse)
+
+
 def dq_roster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw snapshots whose member rows do not add up to what the clan declared."""
     return quality.incomplete_snapshots(Inputs(spark, data_dir).snapshots())
@@ -88,3 +114,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     locations = {name: [inputs.path(name)] for name in PROFILED_TABLES}
     return profile_tables(locations, Lake.scratch(spark))
+
+
+def _stage_newest(inputs: Inputs, lake: Lake) -> None:
+    staging.stage(staging.update_newest(lake, inputs.snapshots()), lake)

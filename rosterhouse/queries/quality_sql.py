@@ -1,8 +1,9 @@
 """Plain SQL for the results of ``queries.quality``."""
 
+from rosterhouse.model import FOREIGN_KEYS, TABLES, TableSpec
 from rosterhouse.queries import normalized_sql as norm
-from rosterhouse.queries.common_sql import OPEN_END
-from rosterhouse.queries.history_sql import MERGED_HISTORIES
+from rosterhouse.queries.common_sql import LAST_RUN, OPEN_END
+from rosterhouse.queries.history_sql import MERGED_HISTORIES, merge_outcomes
 
 _VERSIONS = """(
     SELECT 'clan' AS table_name, * FROM stored_clans
@@ -48,11 +49,63 @@ DQ_DELTA_CHECK = f"""
           UNION ALL SELECT table_name, tag, rule FROM ({DQ_KEY_CONSTRAINTS}))
     GROUP BY ALL"""
 
-_WAREHOUSE = f"""
-    WITH clan AS (FROM stored_clans), player AS (FROM stored_players),
-         league AS ({norm.NORM_LEAGUE}), achievement AS ({norm.NORM_ACHIEVEMENT}),
-         item AS ({norm.NORM_ITEM}), player_camp AS ({norm.NORM_PLAYER_CAMP}),
-         player_achievement AS ({norm.NORM_PLAYER_ACHIEVEMENT})"""
+_WITHOUT_HISTORY = f"""
+    league AS ({norm.NORM_LEAGUE}), achievement AS ({norm.NORM_ACHIEVEMENT}),
+    item AS ({norm.NORM_ITEM}), player_camp AS ({norm.NORM_PLAYER_CAMP}),
+    player_achievement AS ({norm.NORM_PLAYER_ACHIEVEMENT})"""
+
+_WAREHOUSE = f"WITH clan AS (FROM stored_clans), player AS (FROM stored_players),{_WITHOUT_HISTORY}"
+
+DQ_MISSING_PARENTS = f"WITH {MERGED_HISTORIES}, {_WITHOUT_HISTORY}" + " UNION ALL ".join(
+    f"""SELECT '{child}' AS child_table, '{column}' AS child_column,
+               c.{column}::VARCHAR AS missing_key, count(*) AS orphan_rows
+        FROM {child} c ANTI JOIN {parent} p ON p.{key} = c.{column}
+        WHERE c.{column} IS NOT NULL GROUP BY ALL"""
+    for child, column, parent, key in FOREIGN_KEYS
+)
+
+
+def _screened(spec: TableSpec) -> str:
+    """A table's changes with their ``rule``. Of the stored tables, only the histories have rows."""
+    incoming = getattr(norm, f"NORM_{spec.name.upper()}")
+    if spec.keeps_history:
+        stored = f"stored_{spec.name}s"
+        changes = f"""SELECT *, replace(outcome, 'inserted', 'new') AS change_type
+            FROM ({merge_outcomes(stored, incoming, ",".join(spec.values))})
+            WHERE outcome != 'unchanged'"""
+        rules = f"""WHEN change_type = 'rejected' THEN NULL
+            WHEN tag IN (SELECT tag FROM {stored} WHERE start_date = {LAST_RUN})
+                THEN 'unique_tag_start'
+            WHEN change_type = 'changed' AND tag IN (
+                SELECT tag FROM {stored} WHERE end_date IN ({LAST_RUN}, {OPEN_END})
+                GROUP BY tag HAVING count(*) > 1) THEN 'unique_tag_end'"""
+    else:
+        changes = f"SELECT *, 'new' AS change_type FROM ({incoming})"
+        required = (name for name in spec.schema.names if name in (*spec.keys, "name"))
+        rules = " ".join(f"WHEN {name} IS NULL THEN 'not_null'" for name in required)
+    references = " ".join(
+        f"""WHEN c.{column} IS NOT NULL AND NOT EXISTS (
+            FROM ({_known(parent, key)}) p WHERE p.{key} = c.{column}) THEN 'unknown_{parent}'"""
+        for child, column, parent, key in FOREIGN_KEYS
+        if child == spec.name
+    )
+    return f"SELECT *, CASE {rules} {references} END AS rule FROM ({changes}) c"
+
+
+def _known(parent: str, key: str) -> str:
+    stored = f"UNION ALL SELECT tag FROM stored_{parent}s" if TABLES[parent].keeps_history else ""
+    return f"SELECT {key} FROM judged_{parent} WHERE rule IS NULL {stored}"
+
+
+_PARENTS_FIRST = "clan league achievement item player player_achievement player_camp".split()
+_JUDGED = ", ".join(f"judged_{n} AS MATERIALIZED ({_screened(TABLES[n])})" for n in _PARENTS_FIRST)
+
+SCREENED_MERGE = f"WITH {_JUDGED}" + " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, concat_ws('/', {", ".join(spec.keys)}) AS row_key,
+               change_type, rule
+        FROM judged_{name}"""
+    for name, spec in TABLES.items()
+)
 
 DQ_FOREIGN_KEYS = _WAREHOUSE + " UNION ALL ".join(
     f"""SELECT '{child}' AS child_table, '{column}' AS child_column, count(key) AS checked_rows,

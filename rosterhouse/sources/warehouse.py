@@ -13,7 +13,7 @@ from rosterhouse.model import STRING, TABLES, TableSpec, record
 from rosterhouse.operators import constraints, scd
 from rosterhouse.operators.ids import greatest_id
 from rosterhouse.operators.joins import broadcast_if_small
-from rosterhouse.runtime import literal_rows
+from rosterhouse.runtime import literal_rows, materialize
 from rosterhouse.sources.bucketed import BucketedTable
 from rosterhouse.sources.files import Files
 from rosterhouse.sources.tables import HistoryTable, Table, Versions
@@ -65,6 +65,11 @@ class Warehouse:
         schema = StructType([*TABLES[name].stored_schema, *record(rule=STRING)])
         return Table(self.spark, f"{self._home()}/quarantine/{name}", schema)
 
+    def held(self, name: str) -> Table:
+        """The changes that the last screened merge held back, each with the ``rule`` it broke."""
+        schema = StructType([*TABLES[name].schema, *record(change_type=STRING, rule=STRING)])
+        return Table(self.spark, f"{self._home()}/held/{name}", schema)
+
     def read(self, name: str) -> DataFrame:
         """A table with all its versions. Only a missing table reads as empty; errors are raised."""
         if self._stands_in(name):
@@ -92,6 +97,24 @@ class Warehouse:
             rows = self.read_active(name)
         return rows.join(listed, wanted.columns, "left_semi")
 
+    def known_keys(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The values of the one column of ``wanted`` that a table has, in any version.
+
+        Closed versions are read only if the active rows leave some unaccounted for.
+        """
+
+        def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+            matching = rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
+            return matching.select(keys.columns).distinct()
+
+        wanted = materialize(wanted)
+        found = among(self.read_active(name), wanted)
+        if not TABLES[name].keeps_history or self._stands_in(name):
+            return found
+        found = materialize(found)
+        rest = wanted.join(found, wanted.columns, "left_anti")
+        return found if rest.isEmpty() else found.union(among(self.read(name), rest))
+
     def current(self, name: str) -> DataFrame:
         """A table's present state in its business columns: one row per key."""
         spec, rows = TABLES[name], self.read_active(name)
@@ -169,6 +192,10 @@ class Warehouse:
         """
         self._apply(TABLES[name], self.find_changes(name, incoming, at, within), label)
 
+    def apply_changes(self, name: str, changes: DataFrame) -> None:
+        """Merge some of what ``find_changes`` has found in the table as it still is."""
+        self._apply(TABLES[name], changes, None)
+
     def merge_observed(self, name: str, observations: DataFrame, label: str | None = None) -> None:
         """Merge the states seen over many snapshots, one per key and ``start_date``, at once."""
         spec = TABLES[name]
