@@ -17,7 +17,6 @@ from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.plans import quality
 from rosterhouse.runtime import concurrently, materialize
 from rosterhouse.sources.lake import Lake
-from rosterhouse.sources.warehouse import TableState, Warehouse
 
 # Each check, and which of its findings depend on one tag alone. The others are about repeated ids
 # and null keys, which a merge can neither cause nor mend.
@@ -46,7 +45,8 @@ def check_history(lake: Lake) -> HistoryFindings:
     # An adopted table has no version, so nothing would tell when it changes.
     label = json.dumps(states) if all(state.version for state in states.values()) else None
     described, *others = {report.versions.latest().label for report in reports.values()}
-    touched = _changed_tags(warehouse, described) if described and not others else {}
+    backlog = None if others else warehouse.backlog(described)
+    touched = {name: own.select("tag") for name, own in backlog.changes.items()} if backlog else {}
 
     def extract(name: str) -> DataFrame:
         if not touched:
@@ -65,17 +65,6 @@ def check_history(lake: Lake) -> HistoryFindings:
     return HistoryFindings(dict(zip(_CHECKS, concurrently(lake.spark, update, _CHECKS))), checked)
 
 
-def _changed_tags(warehouse: Warehouse, described: str) -> dict[str, DataFrame]:
-    """Per table, each ``tag`` that has changed since; nothing unless that is known for all."""
-    changes = {
-        name: warehouse.changes_since(name, TableState(*state))
-        for name, state in json.loads(described).items()
-    }
-    if any(rows is None for rows in changes.values()):
-        return {}
-    return {name: rows.select("tag") for name, rows in changes.items()}
-
-
 def _with_earlier(
     found: DataFrame, earlier: DataFrame, touched: Mapping[str, DataFrame], of_one_tag: str
 ) -> DataFrame:

@@ -16,11 +16,10 @@ from rosterhouse.jobs.marts import MARTS
 from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.operators.scd import open_versions
 from rosterhouse.plans import mart_deltas, marts
-from rosterhouse.plans.mart_deltas import Changes
 from rosterhouse.runtime import checkpoint, concurrently
 from rosterhouse.sources.bucketed import BucketedTable
 from rosterhouse.sources.lake import Lake
-from rosterhouse.sources.warehouse import TableState, Warehouse
+from rosterhouse.sources.warehouse import Backlog, Warehouse
 
 
 class MartUpdate(NamedTuple):
@@ -58,12 +57,8 @@ def update_mart(name: str, lake: Lake) -> MartUpdate:
         nothing = table.read_buckets(())
         return MartUpdate(nothing, nothing, nothing.select(group))
 
-    changes = {
-        source: warehouse.changes_since(source, TableState(*state))
-        for source, state in json.loads(shown or "{}").items()
-    }
-    if changes and all(rows is not None for rows in changes.values()):
-        return _apply(work_out(changes, warehouse), table, label)
+    if backlog := warehouse.backlog(shown):
+        return _apply(work_out(backlog, warehouse), table, label)
     rows = mart.build(*map(warehouse.read, mart.sources))
     before = lake.mart(name).read() if table.exists() else rows.limit(0)
     return MartUpdate(before, table.replace(rows, label), None)
@@ -83,13 +78,14 @@ def _apply(delta: _Delta, table: BucketedTable, label: str) -> MartUpdate:
     return MartUpdate(before, table.read_buckets(buckets), delta.groups)
 
 
-def _clan_activity(changes: Changes, warehouse: Warehouse) -> _Delta:
-    clans = broadcast_if_small(mart_deltas.clans_with_new_versions(changes))
+def _clan_activity(backlog: Backlog, warehouse: Warehouse) -> _Delta:
+    clans = broadcast_if_small(mart_deltas.clans_with_new_versions(backlog.changes))
     return _Delta(clans, marts.clan_activity(warehouse.read_within("clan", clans.toDF("tag"))))
 
 
-def _player_activity(changes: Changes, warehouse: Warehouse) -> _Delta:
-    affected = mart_deltas.players_with_new_progress(changes, warehouse.read("player_achievement"))
+def _player_activity(backlog: Backlog, warehouse: Warehouse) -> _Delta:
+    progress = warehouse.read("player_achievement")
+    affected = mart_deltas.players_with_new_progress(backlog.changes, progress)
     players = broadcast_if_small(checkpoint(affected))
     fresh = marts.player_activity(
         warehouse.read_within("player_achievement", players.toDF("player_id")),
@@ -99,8 +95,8 @@ def _player_activity(changes: Changes, warehouse: Warehouse) -> _Delta:
     return _Delta(players, fresh)
 
 
-def _clan_stats(changes: Changes, warehouse: Warehouse) -> _Delta:
-    recent = warehouse.read_active("player", with_last_closed=True)
+def _clan_stats(backlog: Backlog, warehouse: Warehouse) -> _Delta:
+    changes, recent = backlog.changes, warehouse.read_active("player", last_closed=backlog.merges)
     affected = mart_deltas.clans_with_new_levels(changes, recent, warehouse.read("player_camp"))
     clans = broadcast_if_small(checkpoint(affected))
     members = checkpoint(open_versions(warehouse.read_within("player", clans.toDF("clan_id"))))
@@ -114,7 +110,7 @@ def _clan_stats(changes: Changes, warehouse: Warehouse) -> _Delta:
 
 
 # Each mart with the column that names its groups, and the way to its delta.
-_UPKEEP: dict[str, tuple[str, Callable[[Changes, Warehouse], _Delta]]] = {
+_UPKEEP: dict[str, tuple[str, Callable[[Backlog, Warehouse], _Delta]]] = {
     "clan_activity": ("clan_tag", _clan_activity),
     "clan_stats": ("clan_tag", _clan_stats),
     "player_activity": ("player_tag", _player_activity),

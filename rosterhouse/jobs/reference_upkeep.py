@@ -17,7 +17,7 @@ from rosterhouse.operators import scd
 from rosterhouse.plans import references
 from rosterhouse.runtime import concurrently, materialize
 from rosterhouse.sources.lake import Lake
-from rosterhouse.sources.warehouse import TableState, Warehouse
+from rosterhouse.sources.warehouse import Warehouse
 
 
 class ReferenceFindings(NamedTuple):
@@ -39,12 +39,8 @@ def check_references(lake: Lake) -> ReferenceFindings:
     label = json.dumps(states) if all(state.version for state in states.values()) else None
     described = report.versions.latest().label
     if label is None or label != described:
-        changes = {
-            name: warehouse.changes_since(name, TableState(*state))
-            for name, state in json.loads(described or "{}").items()
-        }
-        if changes and all(rows is not None for rows in changes.values()):
-            entries = _updated(report.read(), changes, warehouse)
+        if backlog := warehouse.backlog(described):
+            entries = _updated(report.read(), backlog.changes, warehouse)
         else:
             entries = _counted(warehouse.read_all())
         report.replace(references.ledger(dict(zip(FOREIGN_KEYS, entries))), label)

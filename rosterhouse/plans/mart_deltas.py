@@ -1,7 +1,7 @@
-"""Which rows of a mart the changes of one merge can affect.
+"""Which rows of a mart the changes of one or more merges can affect.
 
-``changes`` maps warehouse tables to the rows that the merge added or changed, with their
-``change_type`` and ``changed_columns``. All other tables are as the merge left them.
+``changes`` maps warehouse tables to the rows that the merges added or changed, as given by
+``Warehouse.changes_since``. All other tables are as the last merge left them.
 """
 
 from collections.abc import Mapping
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.operators import scd
 from rosterhouse.operators.conform import union_all
+from rosterhouse.operators.dedup import keep_last
 from rosterhouse.operators.joins import broadcast_if_small
 
 Changes = Mapping[str, DataFrame]
@@ -31,7 +32,7 @@ def players_with_new_progress(changes: Changes, player_achievement: DataFrame) -
 def clans_with_new_levels(changes: Changes, player: DataFrame, player_camp: DataFrame) -> DataFrame:
     """The ``clan_tag`` of each clan whose levels have to be aggregated again.
 
-    Those are the new clans, the clans of the versions that the merge closed or opened, and those
+    Those are the new clans, the clans of the versions that a merge closed or opened, and those
     with a member whose levels changed. ``player`` needs no versions that were closed earlier.
     """
     opened = changes["player"]
@@ -50,7 +51,7 @@ def clans_with_new_levels(changes: Changes, player: DataFrame, player_camp: Data
 def new_descriptions(changes: Changes) -> DataFrame:
     """``troop_name``, ``troop_type`` and ``village`` of the items now described otherwise."""
     changed = changes["item"].where(F.col("change_type") == scd.CHANGED)
-    described = _touching(changed, "type", "village")
+    described = keep_last(_touching(changed, "type", "village"), ["id"], ["log_file"])
     return described.selectExpr("name AS troop_name", "type AS troop_type", "village")
 
 

@@ -53,10 +53,12 @@ class Versions:
         while self._files.exists(self._manifest_path(version + 1)):
             version += 1
         if version > seen.version:
-            text = self._files.read_text(self._manifest_path(version))
-            seen = self._seen = Manifest(**json.loads(text))
+            seen = self._seen = self.numbered(version)
         return seen
 
+    def numbered(self, version: int) -> Manifest:
+        return Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
+
     def folders(self) -> list[str]:
         """The paths of the folders that hold the latest version's data, oldest first."""
         return [f"{self.path}/{name}" for name in self.latest().folders]
@@ -189,10 +191,10 @@ class Table(StoredTable):
 class HistoryTable(Table):
     """A table whose closed versions lie in folders of their own, which a merge leaves alone."""
 
-    def read_active(self, with_last_closed: bool = False) -> DataFrame:
-        """The rows that are not yet filed as closed, and if asked those that were filed last."""
+    def read_active(self, last_closed: int = 0) -> DataFrame:
+        """The rows not yet filed as closed, and at least those of the ``last_closed`` filings."""
         latest = self.versions.latest()
-        return self._scan(latest, latest.folders[max(len(_closed(latest)) - with_last_closed, 0) :])
+        return self._scan(latest, latest.folders[max(len(_closed(latest)) - last_closed, 0) :])
 
     def replace_active(
         self, active: DataFrame, closed: DataFrame | None = None, label: str | None = None

@@ -1,5 +1,6 @@
 """The seven warehouse tables and the merges that maintain them."""
 
+import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -18,6 +19,9 @@ from rosterhouse.sources.bucketed import BucketedTable
 from rosterhouse.sources.files import Files
 from rosterhouse.sources.tables import HistoryTable, Table, Versions
 
+# Beyond a week of hourly merges, their changes are no cheaper to go through than the tables.
+_LONGEST_BACKLOG = 168
+
 
 class TableState(NamedTuple):
     """Names one published state of a warehouse table."""
@@ -26,6 +30,13 @@ class TableState(NamedTuple):
     version: int
 
 
+class Backlog(NamedTuple):
+    """Each table's ``changes_since`` some state, and the most ``merges`` that any has had since."""
+
+    changes: dict[str, DataFrame]
+    merges: int
+
+
 class Warehouse:
     """Stored warehouse tables, each with the changes that its last merge found.
 
@@ -81,10 +92,10 @@ class Warehouse:
         edition = Warehouse(self.spark, self._home(), self._adopted)
         return {name: edition.read(name) for name in TABLES}
 
-    def read_active(self, name: str, with_last_closed: bool = False) -> DataFrame:
-        """A table without the files that hold only closed versions, or all but the last of them."""
+    def read_active(self, name: str, last_closed: int = 0) -> DataFrame:
+        """A table without the files of versions closed before the ``last_closed`` merges."""
         if TABLES[name].keeps_history and not self._stands_in(name):
-            return self.stored(name).read_active(with_last_closed)
+            return self.stored(name).read_active(last_closed)
         return self.read(name)
 
     def read_within(self, name: str, wanted: DataFrame) -> DataFrame:
@@ -137,19 +148,33 @@ class Warehouse:
     def changes_since(self, name: str, earlier: TableState) -> DataFrame | None:
         """The new and changed rows that lead from an ``earlier`` state to the present one.
 
-        They are known if at most one merge lies between the two. Otherwise, as after a repair or a
-        new edition, the answer is ``None``.
+        A key has a row for each merge that changed it, and ``log_file`` sorts those in time. The
+        answer is ``None`` if anything but merges lies between the two states, such as a repair or a
+        new edition, if a merge's log has been expired, or if there were very many.
         """
         columns = [field for field in TABLES[name].stored_schema if field.name != "end_date"]
         schema = StructType([*columns, *record(change_type=STRING, changed_columns=STRING)])
-        now, label = self.state(name), self.stored(name).versions.latest().label
+        now, versions = self.state(name), self.stored(name).versions
         if now == earlier:
-            return literal_rows(self.spark, [], schema)
-        logged = f"{self.change_log(name).path}/{label}"
-        is_next = earlier.version and now == earlier._replace(version=earlier.version + 1)
-        if is_next and Files(self.spark).exists(logged):
-            return scd.accepted(self.spark.read.schema(schema).parquet(logged))
-        return None
+            return literal_rows(self.spark, [], schema.add("log_file", STRING))
+        since = range(earlier.version + 1, now.version + 1)
+        is_recent = now.edition == earlier.edition and 0 < len(since) <= _LONGEST_BACKLOG
+        if not (earlier.version and is_recent):
+            return None
+        log = self.change_log(name).path
+        logged = [f"{log}/{versions.numbered(version).label}" for version in since]
+        if not all(map(Files(self.spark).exists, logged)):
+            return None
+        changes = self.spark.read.schema(schema).parquet(*logged)
+        return scd.accepted(changes.withColumn("log_file", F.col("_metadata.file_path")))
+
+    def backlog(self, described: str | None) -> Backlog | None:
+        """What has changed since the states of some tables, given by name as JSON, if known."""
+        earlier = {name: TableState(*own) for name, own in json.loads(described or "{}").items()}
+        changes = {name: self.changes_since(name, state) for name, state in earlier.items()}
+        if not changes or any(rows is None for rows in changes.values()):
+            return None
+        return Backlog(changes, max(self.state(n).version - earlier[n].version for n in earlier))
 
     def find_changes(
         self,
@@ -237,7 +262,7 @@ class Warehouse:
 
     def _last_id(self, name: str) -> int:
         """The last merge gave out the greatest id, to a version that it left open or closed."""
-        return greatest_id(self.read_active(name, with_last_closed=True))
+        return greatest_id(self.read_active(name, last_closed=1))
 
     def _apply(self, spec: TableSpec, changes: DataFrame, label: str | None) -> None:
         """Write as little as the changes allow: nothing, the new rows, or all that can change."""

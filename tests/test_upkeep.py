@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from rosterhouse import cli
+from rosterhouse.jobs.check_upkeep import check_history
 from rosterhouse.jobs.mart_upkeep import update_marts
 from rosterhouse.jobs.marts import MARTS
+from rosterhouse.jobs.reference_upkeep import check_references
 from rosterhouse.model import TABLES
 from rosterhouse.operators import scd
-from rosterhouse.runtime import concurrently, literal_rows
+from rosterhouse.plans import quality
+from rosterhouse.runtime import concurrently, literal_rows, together
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.tables import Versions
 from tests.builders import at, settings
@@ -129,6 +132,40 @@ def test_an_update_that_stopped_is_finished_from_the_same_changes(spark, standin
     assert any("/v00000001" in folder for folder in standing.mart("clan_stats").versions.folders())
 
 
+def test_marts_and_checks_catch_up_with_several_merges_at_once(spark, standing):
+    def check() -> list:
+        return together(spark, lambda: check_history(standing), lambda: check_references(standing))
+
+    check()
+    loads = [
+        [("#P1", None, 1, "#C2", None)],
+        [("#P1", None, -1, "#C3", None), ("#NEW", None, 1, "#NOWHERE", None)],
+        [("#P4", None, 1, "#C5", None), ("#NEW", None, 2, "#NOWHERE", None)],
+    ]
+    for hours, players in enumerate(loads, 1):
+        merge(standing, hours, player=players, item=[("bow", "Bow", f"type {-hours}", "home", 9)])
+    updates, (history, references) = together(spark, lambda: update_marts(standing), check)
+
+    assert rows(updates["clan_stats"].redone) == [*((f"#C{n}",) for n in "12345"), ("#NOWHERE",)]
+    assert_marts_equal_a_rebuild(standing)
+    tables = standing.warehouse.read_all()
+    assert set(rows(history.checked["player"].select("tag"))) == {("#NEW",), ("#P1",), ("#P4",)}
+    assert rows(history.reports["anomalies"]) == rows(quality.anomalies(tables)) != []
+    assert ("player", "clan_id", "#NOWHERE", 2) in rows(references.ledger)
+    assert rows(references.orphans) == rows(quality.orphans(tables))
+
+
+def test_changes_are_not_known_across_anything_but_merges(lake):
+    warehouse = lake.warehouse
+    merge(lake, 0, league=[(1, "Gold")])
+    earlier = warehouse.state("league")
+    warehouse.restore("league", warehouse.read("league").limit(0))
+    restored = warehouse.state("league")
+    merge(lake, 1, league=[(2, "Silver")])
+    assert warehouse.changes_since("league", earlier) is None
+    assert rows(warehouse.changes_since("league", restored).select("id")) == [(2,)]
+
+
 def test_marts_are_rebuilt_when_the_changes_since_are_not_known(standing):
     for hours in (1, 2):
         merge(standing, hours, player_camp=[(f"#P{hours}", "bow", 9, None)])
