@@ -98,8 +98,10 @@ class References:
     def split(self, rows: DataFrame, parents: Parents) -> Split:
         used = rows.select(self.column).dropna().distinct()
         known = parents(self.parent).select(F.col(self.parent_column).alias(self.column)).distinct()
+        # These are all keys of a table, however small its compressed files may look.
+        known = known.withColumn("_known", F.lit(True)).hint("merge")
         # An anti-join would be moved below the distinct, and shuffle every child row.
-        matched = used.join(known.withColumn("_known", F.lit(True)), self.column, "left")
+        matched = used.join(known, self.column, "left")
         offenders = checkpoint(matched.where("_known IS NULL").select(self.column))
         return Split(rows, rows.limit(0)) if offenders.isEmpty() else _apart(rows, offenders)
 

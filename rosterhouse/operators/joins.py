@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterhouse.runtime import checkpoint
+from rosterhouse.runtime import checkpoint, is_tiny
 
 # The most that is broadcast, measured as JSON text, which is about its size in a hash table.
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+# However short a row is, its key, its copy and their pointers take about this much there.
+_LEAST_ROW_BYTES = 96
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -16,14 +18,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Left to itself, Spark learns the size of an aggregate only after it has begun to shuffle the
     other side, which may be the whole raw history. A session with broadcasts turned off gets none.
-    Rows that Spark's own estimate already puts below its threshold need neither step.
+    Only rows that would fit even if they had been compressed extremely well need neither step.
     """
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(estimate) <= min(threshold, MAX_BROADCAST_BYTES):
+    if threshold >= 0 and is_tiny(rows, MAX_BROADCAST_BYTES):
         return F.broadcast(rows)
     stored = checkpoint(rows)
-    size = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+    size = f"coalesce(sum(greatest(octet_length(to_json(struct(*))), {_LEAST_ROW_BYTES})), 0)"
     if threshold >= 0 and stored.selectExpr(size).first()[0] <= MAX_BROADCAST_BYTES:
         return F.broadcast(stored)
     return stored.hint("merge")

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Long keys that repeat take hundreds of times more in memory than in a Parquet file.
+_MOST_EXPANSION = 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -52,6 +55,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_tiny(rows: DataFrame, memory_bytes: int) -> bool:
+    """Whether Spark's estimate, which comes from file sizes, leaves no doubt that ``rows`` fit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) * _MOST_EXPANSION <= memory_bytes
+
+
 def concurrently[A, R](spark: SparkSession, job: Callable[[A], R], items: Iterable[A]) -> list[R]:
     """Run ``job`` on each of a few items at once, so that their Spark jobs share the cluster.
 
