@@ -42,9 +42,10 @@ def review(
     so they should be stored.
     """
     content = [*spec.schema.names, *(["start_date"] if spec.keeps_history else [])]
+    # These grow with the quarantine, however small their compressed files may look.
+    present = published.select(content).hint("merge")
     absent, redundant = (
-        join_null_safe(orphans, published.select(content), content, how)
-        for how in ("left_anti", "left_semi")
+        join_null_safe(orphans, present, content, how) for how in ("left_anti", "left_semi")
     )
     ready, waiting = enforce(checkpoint(absent), references, parents)
     if spec.keeps_history:

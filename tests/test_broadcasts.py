@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rosterhouse.model import PLAYER_CAMP
-from rosterhouse.operators import joins
+from rosterhouse.operators import joins, readmission
 from rosterhouse.runtime import materialize
 from tests.compare import rows
 
@@ -31,3 +31,11 @@ def test_changes_to_a_bucketed_table_are_not_broadcast(spark, lake):
     merged = lake.warehouse.with_changes("player_camp", stored_camps(spark, 30, level=2))
     assert not broadcasts(merged)
     assert dict(rows(merged.groupBy("level").count())) == {1: 70, 2: 30}
+
+
+def test_a_review_does_not_broadcast_the_published_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+    orphans, published = stored_camps(spark, 100), stored_camps(spark, 30)
+    verdicts = readmission.review(orphans, published, PLAYER_CAMP, [], None)
+    assert not broadcasts(verdicts)
+    assert dict(rows(verdicts.groupBy("outcome").count())) == {"released": 70, "redundant": 30}
