@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterhouse.functions import json_values
 from rosterhouse.functions.numbers import mebibytes
 from rosterhouse.functions.paths import document_path
 from rosterhouse.functions.times import EPOCH
@@ -21,6 +20,7 @@ from rosterhouse.runtime import checkpoint, literal_rows, materialize
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.objects import scan_files
 
+_JSON_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 _COMPARISON = record(
     storage_form=STRING,
     size_mib=DOUBLE,
@@ -83,8 +83,11 @@ def _load_nested(prepared: Snapshots, lake: Lake) -> list[str]:
 
 def _load_documents(prepared: Snapshots, lake: Lake) -> list[str]:
     def as_documents(rows: DataFrame, member_tag: Column) -> DataFrame:
-        data = json_values.encode(F.struct(*rows.drop(*SNAPSHOT_KEY).columns))
-        return rows.select(document_path(*SNAPSHOT_KEY, member_tag), data).toDF("path", "data")
+        # JSON has no type for an instant.
+        rows = rows.withColumn("landed_at", F.date_format("landed_at", _JSON_INSTANT))
+        document = F.to_variant_object(F.struct(*rows.drop(*SNAPSHOT_KEY).columns))
+        path = document_path(*SNAPSHOT_KEY, member_tag)
+        return rows.select(path, document).toDF("path", "document")
 
     clans = as_documents(prepared.clans, F.lit(None))
     lake.documents.append(clans.unionByName(as_documents(prepared.members, F.col("tag"))))

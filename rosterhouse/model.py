@@ -61,6 +61,8 @@ PLAYER_SNAPSHOT = record(
 )
 # The columns that say which clan, at which run, a snapshot row belongs to.
 SNAPSHOT_KEY = ["clan_tag", "snapshot_ts"]
+# Member rows that agree in these are copies.
+MEMBER_KEY = [*SNAPSHOT_KEY, "tag"]
 
 API_RESPONSE = record(
     response_id=BIGINT,

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.times import from_micros
+from rosterhouse.operators.joins import sift
 
 Order = Sequence[Column | str]
 
@@ -32,6 +33,22 @@ def keep_last(
     return _choose(F.max_by, rows, keys, order, keep)
 
 
+def sift_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and those that surely are alone with it."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return sift(rows, counts.where("_rows > 1").select(*keys))
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, of wide rows that are copies if they agree in ``keys``.
+
+    Only the keys, and the rows that may have a copy, are shuffled. ``rows`` are read several
+    times, so they should be stored.
+    """
+    suspects, alone = sift_repeated(rows, keys)
+    return alone.unionByName(suspects.dropDuplicates(list(keys)))
+
+
 def greatest_instant(rows: DataFrame, column: str) -> datetime | None:
     """The latest value of a timestamp column, in UTC; ``None`` without rows."""
     return _instant(rows, F.max(column))

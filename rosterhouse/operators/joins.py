@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterhouse.operators.conform import identifier
 from rosterhouse.runtime import checkpoint, is_tiny
 
 # The most that is broadcast, measured as JSON text, which is about its size in a hash table.
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 # However short a row is, its key, its copy and their pointers take about this much there.
 _LEAST_ROW_BYTES = 96
+# The most 64-bit words that a sieve has. Up to ten million keys, few others slip through.
+_SIEVE_WORDS = 1 << 20
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -30,6 +33,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return stored.hint("merge")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with a row of ``keys``, and those that surely do not.
+
+    No row is shuffled. The keys are broadcast as a Bloom filter of bounded size, so the more there
+    are, the more other rows join the first part. Both sides must have the same types.
+    """
+    digest = f"xxhash64({', '.join(map(identifier, keys.columns))})"
+    word = F.expr(f"pmod({digest}, {_SIEVE_WORDS})")
+    places = (f"int(shiftright({digest}, {shift}) & 63)" for shift in (52, 58))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    sieve = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    caught = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(sieve, caught, "left_semi"), rows.join(sieve, caught, "left_anti")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on like-named ``keys`` with null equal to null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.times import OPEN_END, utc_date
-from rosterhouse.model import ITEM_LISTS, SNAPSHOT_KEY, Snapshots
+from rosterhouse.model import ITEM_LISTS, MEMBER_KEY, SNAPSHOT_KEY, Snapshots
 from rosterhouse.operators.conform import union_all
-from rosterhouse.operators.dedup import greatest_instant, keep_first, keep_last
+from rosterhouse.operators.dedup import drop_copies, greatest_instant, keep_first, keep_last
 from rosterhouse.operators.joins import broadcast_if_small, join_summary
 from rosterhouse.operators.ordering import with_neighbours
 from rosterhouse.runtime import checkpoint
@@ -34,7 +34,7 @@ def once(snapshots: Snapshots) -> Snapshots:
     """The snapshots without repeated rows. Rows that agree in their key are copies."""
     return Snapshots(
         snapshots.clans.dropDuplicates(SNAPSHOT_KEY),
-        snapshots.members.dropDuplicates([*SNAPSHOT_KEY, "tag"]),
+        drop_copies(snapshots.members, MEMBER_KEY),
     )
 
 
