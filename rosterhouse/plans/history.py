@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.times import OPEN_END
-from rosterhouse.model import CLAN, PLAYER, SNAPSHOT_KEY, Snapshots
+from rosterhouse.model import CLAN, ITEM_LISTS, MEMBER_KEY, PLAYER, SNAPSHOT_KEY, Snapshots
 from rosterhouse.operators import scd
+from rosterhouse.operators.dedup import keep_first
 from rosterhouse.operators.intervals import join_overlapping, least_in_force
-from rosterhouse.operators.joins import broadcast_if_small
+from rosterhouse.operators.joins import broadcast_if_small, join_null_safe, sift
 from rosterhouse.plans import normalize
 from rosterhouse.plans.snapshots import roster_spans
-from rosterhouse.runtime import checkpoint
+from rosterhouse.runtime import checkpoint, materialize
+
+_LONGEST_HELD = ("age", "clan_tag")
 
 
 def clan_observations(clans: DataFrame) -> DataFrame:
@@ -57,22 +60,42 @@ def player_history(snapshots: Snapshots) -> DataFrame:
     return scd.to_versions(observations, PLAYER.keys, PLAYER.values)
 
 
-def last_held_tables(
-    members: DataFrame, affected: DataFrame, spans: DataFrame
-) -> dict[str, DataFrame]:
+def deciding_members(members: DataFrame, tags: DataFrame, spans: DataFrame) -> DataFrame:
+    """The lists that may have the last word on an entry, with ``age`` and ``is_affected``, stored.
+
+    Of a player's rows that name the same things, only the one that held longest can. Those are
+    chosen by 64-bit digests of the names, so the lists of all others are neither split nor sorted.
+    ``is_affected`` is true for the players in ``tags``.
+    """
+    digests = {
+        "earned": F.xxhash64("achievements.name"),
+        "held": F.xxhash64(*(f"{name}.name" for name in ITEM_LISTS)),
+    }
+    named = members.withColumns(digests).select(*MEMBER_KEY, *digests)
+    aged = named.join(spans, SNAPSHOT_KEY).withColumn("age", -F.unix_micros("held_until"))
+    first = keep_first(aged, ["tag", *digests], _LONGEST_HELD, keep=[*SNAPSHOT_KEY, "age"])
+    affected = tags.withColumn("is_affected", F.lit(True))
+    chosen = checkpoint(first.drop(*digests).join(affected, "tag", "left"))
+    lists = members.select(*MEMBER_KEY, "league", "achievements", *ITEM_LISTS)
+    likely, _ = sift(lists, chosen.select(MEMBER_KEY))
+    return materialize(join_null_safe(likely, chosen.hint("shuffle_hash"), MEMBER_KEY, "inner"))
+
+
+def last_held_tables(members: DataFrame, tags: DataFrame, spans: DataFrame) -> dict[str, DataFrame]:
     """The tables without history as merging every run in turn would leave them.
 
     A key keeps the row of the last run that had it. The rosters that had it then are those that
     held longest, so they take precedence, and among them the smallest clan tag as usual.
 
-    Only the ``affected`` part of the members gives rows, except that any of them may describe an
-    item.
+    Only the members with one of the distinct ``tags`` give rows, except that any member may
+    describe an item.
     """
-    precedence, age = ["age", "clan_tag"], -F.unix_micros("held_until")
-    members, affected = (
-        rows.join(spans, SNAPSHOT_KEY).withColumn("age", age) for rows in (members, affected)
+    deciding = deciding_members(members, tags, spans)
+    tables = normalize.tables_without_history(
+        deciding.where("is_affected"), _LONGEST_HELD, item_holders=deciding
     )
-    return normalize.tables_without_history(affected, precedence, item_holders=members)
+    sightings = members.join(tags, "tag", "left_semi").join(spans, SNAPSHOT_KEY, "left_semi")
+    return tables | {"league": normalize.league(sightings)}
 
 
 def player_clan_timeline(player: DataFrame, clan: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ class WarehouseLoader(RawStoreJob):
         spans = snapshots.roster_spans(clans)
         tags = broadcast_if_small(snapshots.crawled_players(members, fresh.clans))
         affected = members.join(tags, "tag", "left_semi")
-        overwritten = history.last_held_tables(members, affected, spans)
+        overwritten = history.last_held_tables(members, tags, spans)
         camps, item = overwritten["player_camp"], overwritten["item"]
         overwritten["player_camp"] = icons.with_links(camps, item, self.lake)
         warehouse = self.lake.warehouse

@@ -10,7 +10,7 @@ from rosterhouse.jobs import metrics
 from rosterhouse.model import SNAPSHOT_KEY
 from rosterhouse.operators import joins
 from rosterhouse.operators.dedup import drop_copies
-from rosterhouse.plans import snapshots
+from rosterhouse.plans import history, snapshots
 from rosterhouse.runtime import checkpoint
 from tests.builders import clan, frame, item, member, snapshots_of
 from tests.compare import ordered, rows
@@ -41,3 +41,16 @@ def test_compared_documents_are_whole_and_stored_once(spark, lake):
     stored = lake.documents.read().where("path LIKE '%member%'").first().data
     given = raw.members.drop(*SNAPSHOT_KEY).select(json_values.encode(F.struct("*"))).first()[0]
     assert json.loads(stored) == json.loads(given)
+
+
+def test_of_rows_that_name_the_same_things_only_the_last_is_split(spark):
+    crawls = [clan("#A", hour) for hour in range(4)]
+    for hour in range(5):
+        troops = [item("Hog", hour), *([item("Bow", 9)] if hour == 1 else [])]
+        crawls.append(member("#A", hour, "#P", troops=troops, league={"id": hour, "name": "L"}))
+    raw = snapshots_of(spark, crawls)
+    given = raw.members, frame(spark, "tag string", [("#P",)]), snapshots.roster_spans(raw.clans)
+    assert rows(history.deciding_members(*given).select("league.id")) == [(1,), (3,)]
+    tables = history.last_held_tables(*given)
+    assert rows(tables["player_camp"].select("level")) == [(3,), (9,)]
+    assert rows(tables["league"].select("id")) == [(0,), (1,), (2,), (3,)]
