@@ -13,6 +13,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.inferShreddingSchema": "false",
     # By default, no hot join key is split if any later step would then need one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default, a task sorts and spills all its decoded rows before it writes them by day or hour.
+    "spark.sql.maxConcurrentOutputFileWriters": "128",
 }
 
 # These only affect speed and housekeeping, and give way to the cluster's own configuration.

@@ -54,3 +54,13 @@ def test_of_rows_that_name_the_same_things_only_the_last_is_split(spark):
     tables = history.last_held_tables(*given)
     assert rows(tables["player_camp"].select("level")) == [(3,), (9,)]
     assert rows(tables["league"].select("id")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_lake_writes_by_date_without_sorting(lake):
+    sql, path = lake.spark.sql, lake.path
+    sql(f"CREATE TABLE dated (id long) USING parquet PARTITIONED BY (day int) LOCATION '{path}'")
+    try:
+        (plan,) = sql("EXPLAIN INSERT INTO dated SELECT id, int(id % 4) FROM range(9)").first()
+    finally:
+        sql("DROP TABLE dated")
+    assert "InsertInto" in plan and "Sort [" not in plan
