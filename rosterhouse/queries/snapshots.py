@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterhouse.jobs import ingest, maintenance, metrics
-from rosterhouse.model import BIGINT, DATE, Snapshots, record
+from rosterhouse.model import BIGINT, DATE, MEMBER_KEY, Snapshots, record
+from rosterhouse.operators.dedup import drop_copies
 from rosterhouse.plans import snapshots
 from rosterhouse.runtime import literal_rows
 from rosterhouse.sources.inputs import Inputs
@@ -96,6 +97,6 @@ def wide_table_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flat_members(spark: SparkSession, data_dir: str) -> WideTable:
     table = Lake.scratch(spark).wide("member")
-    members = Inputs(spark, data_dir).read_spread("player_snapshots").distinct()
+    members = drop_copies(Inputs(spark, data_dir).read_spread("player_snapshots"), MEMBER_KEY)
     table.replace_dates(ingest.flat_rows(members))
     return table

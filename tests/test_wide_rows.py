@@ -1,6 +1,7 @@
 """Nested member rows are large once decoded, so few of them are shuffled, sorted or repeated."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from rosterhouse.model import SNAPSHOT_KEY
 from rosterhouse.operators import joins
 from rosterhouse.operators.dedup import drop_copies
 from rosterhouse.plans import history, snapshots
+from rosterhouse.queries.snapshots import wide_table_find
 from rosterhouse.runtime import checkpoint
-from tests.builders import clan, frame, item, member, snapshots_of
+from rosterhouse.sources.wide_tables import WideTable
+from tests.builders import clan, frame, item, member, snapshots_of, write_inputs
 from tests.compare import ordered, rows
 
 
@@ -64,3 +67,17 @@ def test_a_lake_writes_by_date_without_sorting(lake):
     finally:
         sql("DROP TABLE dated")
     assert "InsertInto" in plan and "Sort [" not in plan
+
+
+def test_the_flat_table_is_filled_without_grouping_by_lists(spark, tmp_path, monkeypatch):
+    plans, replace_dates = [], WideTable.replace_dates
+
+    def recording(table: WideTable, flat) -> None:
+        plans.append(flat._jdf.queryExecution().executedPlan().toString())
+        replace_dates(table, flat)
+
+    monkeypatch.setattr(WideTable, "replace_dates", recording)
+    players = [member("#A", 0, tag, trophies=3000) for tag in ("#P", "#P", "#Q")]
+    found = wide_table_find(spark, write_inputs(tmp_path, player_snapshots=players))
+    assert rows(found.select("tag")) == [("#P",), ("#Q",)]
+    assert not re.search(r"hashpartitioning\(.*troops", plans[0])
