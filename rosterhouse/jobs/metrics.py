@@ -77,7 +77,7 @@ def compare_storage_forms(raw: Snapshots, lake: Lake) -> DataFrame:
 
 
 def _load_nested(prepared: Snapshots, lake: Lake) -> list[str]:
-    lake.raw.write(prepared)
+    lake.raw.copy(prepared)
     return lake.raw.versions.folders()
 
 

@@ -38,6 +38,10 @@ _RAW_SCHEMAS = {
 }
 _WITHDRAWAL = record(withdrawn_ts=TIMESTAMP, withdrawn_by=INT)
 _WITHDRAWS = "-withdraws"
+# Up to this many member rows, a shuffle costs less than the small files that it avoids.
+_MOST_GATHERED_ROWS = 100_000
+# A task holds an unfinished page for every column of every hour that it writes.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "4000"}
 _STAGED_SCHEMAS = {name: spec.schema for name, spec in TABLES.items()}
 
 
@@ -65,21 +69,14 @@ class RawStore:
 
         In the same step, earlier loads lose the runs whose ``snapshot_ts`` is in ``withdraw``.
         """
-        base = self.versions.latest()
-        folder = self.versions.new_folder(base) + _WITHDRAWS * (withdraw is not None)
-        path, load = f"{self.versions.path}/{folder}", F.lit(base.version + 1)
-        parts = dict(zip(_RAW_SCHEMAS, snapshots))
+        self._write(snapshots, label, withdraw, gather=True)
 
-        def write(name: str) -> None:
-            rows = parts[name].withColumns({"load": load, "run_hour": _hour("snapshot_ts")})
-            by_hour = rows.to(_RAW_SCHEMAS[name]).hint("rebalance", "run_hour")
-            by_hour.write.partitionBy("run_hour").parquet(f"{path}/{name}")
+    def copy(self, snapshots: Snapshots) -> None:
+        """Like ``write``, for snapshots that are stored elsewhere, such as a whole history.
 
-        concurrently(self.spark, write, parts)
-        if withdraw is not None:
-            runs = withdraw.select("snapshot_ts", load).toDF(*_WITHDRAWAL.names)
-            runs.write.parquet(f"{path}/withdrawn")
-        self.versions.publish(base, [*base.folders, folder], label=label)
+        Unless they are few, each task writes those that it has read, and none is shuffled.
+        """
+        self._write(snapshots, None, None, gather=snapshots.members.count() <= _MOST_GATHERED_ROWS)
 
     def read(self, after: int = 0, until: int | None = None, payloads: bool = False) -> Snapshots:
         """The snapshots of the loads that follow load ``after``, up to load ``until``."""
@@ -118,6 +115,27 @@ class RawStore:
         by_file = own.groupBy("snapshot_ts", "file_path").count().join(per_row, "file_path")
         return by_file.groupBy("snapshot_ts").agg(F.expr("round(sum(count * row_bytes)) AS length"))
 
+    def _write(
+        self, snapshots: Snapshots, label: str | None, withdraw: DataFrame | None, gather: bool
+    ) -> None:
+        """Publish a load. To ``gather`` each hour's rows first makes for fewer files."""
+        base = self.versions.latest()
+        folder = self.versions.new_folder(base) + _WITHDRAWS * (withdraw is not None)
+        path, load = f"{self.versions.path}/{folder}", F.lit(base.version + 1)
+        parts = dict(zip(_RAW_SCHEMAS, snapshots))
+
+        def write(name: str) -> None:
+            rows = parts[name].withColumns({"load": load, "run_hour": _hour("snapshot_ts")})
+            rows = rows.to(_RAW_SCHEMAS[name])
+            placed = rows.hint("rebalance", "run_hour") if gather else rows
+            placed.write.options(**_SHORT_PAGES).partitionBy("run_hour").parquet(f"{path}/{name}")
+
+        concurrently(self.spark, write, parts)
+        if withdraw is not None:
+            runs = withdraw.select("snapshot_ts", load).toDF(*_WITHDRAWAL.names)
+            runs.write.parquet(f"{path}/withdrawn")
+        self.versions.publish(base, [*base.folders, folder], label=label)
+
     def _scan(self, folders: list[str]) -> Snapshots:
         def scan(name: str) -> DataFrame:
             if not folders:

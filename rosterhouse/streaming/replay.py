@@ -40,7 +40,7 @@ def replay_rows(
 def replay_runs(job: RawStoreJob, raw: Snapshots, deliveries: int = 2) -> None:
     """Write all of ``raw`` to the job's raw store, as loads of whole runs in order of time."""
     for due in _ranges(raw.clans, "snapshot_ts", deliveries):
-        job.lake.raw.write(snapshots.where(raw, due))
+        job.lake.raw.copy(snapshots.where(raw, due))
         job.catch_up()
 
 

@@ -81,3 +81,14 @@ def test_the_flat_table_is_filled_without_grouping_by_lists(spark, tmp_path, mon
     found = wide_table_find(spark, write_inputs(tmp_path, player_snapshots=players))
     assert rows(found.select("tag")) == [("#P",), ("#Q",)]
     assert not re.search(r"hashpartitioning\(.*troops", plans[0])
+
+
+@pytest.mark.parametrize(("most", "files"), [(60, 2), (59, 6)])
+def test_a_long_history_is_stored_by_the_tasks_that_read_it(spark, lake, monkeypatch, most, files):
+    monkeypatch.setattr("rosterhouse.sources.snapshots._MOST_GATHERED_ROWS", most)
+    players = [member("#A", n % 2, f"#{n}", trophies=n) for n in range(60)]
+    raw = snapshots_of(spark, [clan("#A", 0), clan("#A", 1), *players])
+    lake.raw.copy(raw._replace(members=checkpoint(raw.members.repartition(3, "tag"))))
+    stored, columns = lake.raw.read().members, [*SNAPSHOT_KEY, "tag", "trophies"]
+    assert len(stored.inputFiles()) == files
+    assert rows(stored.select(columns)) == rows(raw.members.select(columns))
