@@ -143,7 +143,7 @@ def _export_objects(spark: SparkSession, options: argparse.Namespace) -> None:
 def _export_profiles(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write each current player as one nested JSON document, and print the folder."""
     lake = Lake(spark, options.lake)
-    exports.export_profiles(lake)
+    exports.export_profiles(lake, options.compression)
     print(*lake.export("player_profiles").versions.folders())
 
 
@@ -277,7 +277,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--entity-files", action="store_true", help="INPUT is a tree of such files")
     sub.add_argument("--exported-objects", action="store_true", help="INPUT is from export-objects")
     command("export-objects", _export_objects, "lake", "folder")
-    command("export-profiles", _export_profiles, "lake")
+    sub = command("export-profiles", _export_profiles, "lake")
+    sub.add_argument("--compression", choices=["none", "gzip"], default="none")
     command("backfill", _backfill, "input", "lake")
     command("close-departed", _close_departed, "input", "lake")
     sub = command("thin", _thin, "input", "lake")

@@ -7,7 +7,11 @@ from rosterhouse.plans.profiles import player_profiles
 from rosterhouse.sources.lake import Lake
 
 
-def export_profiles(lake: Lake) -> DataFrame:
-    """Replace the export ``player_profiles`` by a JSON line per current player, and return it."""
+def export_profiles(lake: Lake, compression: str = "gzip") -> DataFrame:
+    """Replace the export ``player_profiles`` by a JSON line per current player, and return it.
+
+    Every line spells out the same field names and item ids, so as plain text, with the
+    ``compression`` ``none``, the export is many times as large as the warehouse.
+    """
     tables = {name: lake.warehouse.read_active(name) for name in TABLES}
-    return lake.export("player_profiles").replace(player_profiles(tables))
+    return lake.export("player_profiles", compression).replace(player_profiles(tables))

@@ -58,9 +58,9 @@ class Lake:
     def metrics(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/metrics/{name}", file_format="json")
 
-    def export(self, name: str) -> Table:
-        """JSON lines for other systems to read."""
-        return Table(self.spark, f"{self.path}/exports/{name}", file_format="json")
+    def export(self, name: str, compression: str | None = None) -> Table:
+        """JSON lines for other systems to read. ``compression`` matters only for writing."""
+        return Table(self.spark, f"{self.path}/exports/{name}", None, "json", compression)
 
     def objects(self, name: str) -> ObjectStore:
         return ObjectStore(self.spark, f"{self.path}/objects/{name}")

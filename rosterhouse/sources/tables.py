@@ -102,12 +102,14 @@ class StoredTable:
         path: str,
         schema: StructType | None = None,
         file_format: str = "parquet",
+        compression: str | None = None,
     ) -> None:
         self.spark = spark
         self.versions = Versions(spark, path)
         self.path = self.versions.path
         self._schema = schema
         self._format = file_format
+        self._write_options = {"compression": compression} if compression else {}
 
     def exists(self) -> bool:
         return self.versions.latest().version > 0
@@ -169,7 +171,7 @@ class Table(StoredTable):
 
     def _save(self, base: Manifest, rows: DataFrame, suffix: str = "") -> str:
         folder = self.versions.new_folder(base) + suffix
-        rows.write.format(self._format).save(f"{self.path}/{folder}")
+        rows.write.format(self._format).options(**self._write_options).save(f"{self.path}/{folder}")
         return folder
 
     def _gathered(self, base: Manifest, folders: list[str]) -> list[str]:
