@@ -14,6 +14,7 @@ from rosterhouse.model import STRING, TABLES, TableSpec, record
 from rosterhouse.operators import constraints, scd
 from rosterhouse.operators.ids import greatest_id
 from rosterhouse.operators.joins import broadcast_if_small
+from rosterhouse.operators.partitions import spread
 from rosterhouse.runtime import literal_rows, materialize
 from rosterhouse.sources.bucketed import BucketedTable
 from rosterhouse.sources.files import Files
@@ -21,6 +22,8 @@ from rosterhouse.sources.tables import HistoryTable, Table, Versions
 
 # Beyond a week of hourly merges, their changes are no cheaper to go through than the tables.
 _LONGEST_BACKLOG = 168
+# What a key with a hashed name in it takes while it is counted.
+_KEY_BYTES = 200
 
 
 class TableState(NamedTuple):
@@ -307,7 +310,8 @@ def _checked_change_types(changes: DataFrame, spec: TableSpec) -> set[str]:
     key = [*spec.keys, "start_date"] if spec.keeps_history else list(spec.keys)
     required = [name for name in key if name not in spec.nullable_keys]
     rules = {"primary_key": F.col("count") > 1} | {f"not_null_{n}": F.isnull(n) for n in required}
-    per_key = changes.groupBy("change_type", *key).count()
+    keys = spread(changes.select("change_type", *key), key, _KEY_BYTES)
+    per_key = keys.groupBy("change_type", *key).count()
     found = per_key.groupBy("change_type").agg(*(F.count_if(c).alias(r) for r, c in rules.items()))
     types = found.collect()
     if broken := {rule: n for rule in rules if (n := sum(row[rule] for row in types))}:
