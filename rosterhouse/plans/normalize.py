@@ -7,12 +7,12 @@ and entries within a row by list and position. Repeated rows need not be removed
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterhouse.functions.text import name_id
 from rosterhouse.model import ITEM_LISTS, Snapshots
-from rosterhouse.operators.dedup import keep_first
+from rosterhouse.operators.dedup import keep_first, sift_repeated
 from rosterhouse.operators.joins import broadcast_if_small
 
 # Every achievement has three stars to earn.
@@ -22,6 +22,9 @@ ICON_PLACEHOLDER = "icon_link"
 
 BY_CLAN = ("clan_tag",)
 
+# Searching a list for each of its own entries beats sorting only while the list is short.
+_LONGEST_SEARCHED = 500
+
 
 def achievement_entries(members: DataFrame, carry: Sequence[str] = BY_CLAN) -> DataFrame:
     """A row per named achievement: ``tag``, ``carry``, ``position``, ``name`` and ``stars``."""
@@ -93,8 +96,7 @@ def achievement(members: DataFrame) -> DataFrame:
 
 def player_achievement(members: DataFrame, precedence: Sequence[str] = BY_CLAN) -> DataFrame:
     """The stars that each player has earned on each achievement."""
-    entries = achievement_entries(members, precedence)
-    first = keep_first(entries, ["tag", "name"], [*precedence, "position"], keep=["stars"])
+    first = _first_entries(members, ["achievements"], precedence, ["name"], "stars")
     return first.select(name_id("name"), "tag", "stars").toDF(
         "achievement_id", "player_id", "progress"
     )
@@ -121,8 +123,7 @@ def player_camp(
     members: DataFrame, precedence: Sequence[str] = BY_CLAN, identity: Sequence[str] = ("name",)
 ) -> DataFrame:
     """The level at which each player holds each item; see ``item`` for ``identity``."""
-    order = [*precedence, "list_number", "position"]
-    first = keep_first(item_entries(members, precedence), ["tag", *identity], order, keep=["level"])
+    first = _first_entries(members, ITEM_LISTS, precedence, identity, "level")
     return first.select("tag", name_id(*identity), "level", F.lit(ICON_PLACEHOLDER)).toDF(
         "player_id", "item_id", "level", "icon_link"
     )
@@ -164,5 +165,39 @@ def candidate_rows(newest: Snapshots) -> dict[str, DataFrame]:
     }
 
 
+def _first_entries(
+    members: DataFrame,
+    lists: Sequence[str],
+    precedence: Sequence[str],
+    identity: Sequence[str],
+    value: str,
+) -> DataFrame:
+    """Per ``tag`` and ``identity``, the ``value`` of the first named entry in ``lists``.
+
+    A player with a single row is settled within that row. Only the entries of the others, and of
+    very long lists, are sorted and shuffled.
+    """
+
+    def chained(field: str) -> Column:
+        return F.concat(*(F.coalesce(f"{name}.{field}", F.array()) for name in lists)).alias(field)
+
+    def entries(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select("tag", *precedence, *map(chained, [*identity, value]))
+            .select("tag", *precedence, F.arrays_zip(*identity).alias("_all"), value)
+            .select("*", F.posexplode_outer("_all").alias("position", "_own"))
+            .withColumn(value, F.get(value, "position"))
+            .select("*", "_own.*")
+            .where("name IS NOT NULL")
+        )
+
+    shared, alone = sift_repeated(members, ["tag"])
+    is_short = F.size(chained("name")) <= _LONGEST_SEARCHED
+    settled = entries(alone.where(is_short)).where("array_position(_all, _own) = position + 1")
+    rivals = entries(shared.unionByName(alone.where(~is_short)))
+    first = keep_first(rivals, ["tag", *identity], [*precedence, "position"], keep=[value])
+    return settled.select(first.columns).unionByName(first)
+
+
 def _with_league(members: DataFrame) -> DataFrame:
     return members.where("league.id IS NOT NULL")

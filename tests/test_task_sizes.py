@@ -1,11 +1,15 @@
 """More rows make more tasks, and not larger ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterhouse.model import LEAGUE
 from rosterhouse.operators import partitions
 from rosterhouse.operators.constraints import QualityError
-from rosterhouse.runtime import literal_rows
+from rosterhouse.plans import normalize
+from rosterhouse.runtime import checkpoint, literal_rows
+from tests.builders import item, member, snapshots_of
+from tests.compare import ordered, rows
 
 
 @pytest.fixture
@@ -28,3 +32,25 @@ def test_the_keys_of_a_merge_are_checked_by_tasks_of_bounded_size(spark, lake, t
     with pytest.raises(QualityError) as refusal:
         lake.warehouse.merge("league", leagues)
     assert refusal.value.counts == {"primary_key": 1} and task_counts == [5]
+
+
+def test_the_camp_of_a_player_on_one_roster_is_not_shuffled(spark):
+    players = [member("#A", 0, f"#{n}", troops=[item("Hog", 1)] * 2) for n in range(30)]
+    members = checkpoint(snapshots_of(spark, players).members.repartition(3))
+    camps, task = normalize.player_camp(members), F.spark_partition_id()
+    assert rows(camps.select("player_id", task)) == rows(members.select("tag", task))
+
+
+@pytest.mark.parametrize("longest", [2, 500])
+def test_the_first_entry_counts_within_a_row_and_across_rosters(spark, monkeypatch, longest):
+    monkeypatch.setattr(normalize, "_LONGEST_SEARCHED", longest)
+    troops = [None, item(None, 1), item("Hog", None), item("Hog", 2)]
+    players = [
+        member("#A", 0, "#P", troops=troops, spells=[item("Hog", 3), item("Bow", 4)]),
+        member("#B", 0, "#Q", troops=[item("Hog", 5), item("Bow", 6)]),
+        member("#A", 0, "#Q", spells=[None, item("Hog", 7)]),
+        member("#A", 0, "#R"),
+    ]
+    camps = normalize.player_camp(snapshots_of(spark, players).members)
+    expected = [("#P", None), ("#P", 4), ("#Q", 6), ("#Q", 7)]
+    assert rows(camps.select("player_id", "level")) == ordered(expected)
