@@ -17,8 +17,12 @@ from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.dedup import drop_copies, greatest_instant, keep_first, keep_last
 from rosterhouse.operators.joins import broadcast_if_small, join_summary
 from rosterhouse.operators.ordering import with_neighbours
+from rosterhouse.operators.partitions import spread
 from rosterhouse.runtime import checkpoint
 
+# About what a member row takes with its lists decoded.
+_MEMBER_BYTES = 5000
+
 
 def last_run(clans: DataFrame) -> datetime | None:
     """The time of the newest snapshot of any clan."""
@@ -82,7 +86,7 @@ def newest(*sources: Snapshots, unique: int = 0) -> Snapshots:
     The first ``unique`` sources are known to have no repeats, and pass without a shuffle.
     """
     kept = newest_by_source(*sources)
-    kept[unique:] = map(once, kept[unique:])
+    kept[unique:] = map(_once_in_one_pass, kept[unique:])
     return Snapshots(*map(union_all, zip(*kept)))
 
 
@@ -226,5 +230,11 @@ def thinned(snapshots: Snapshots, keep_all_for: timedelta = timedelta(hours=24))
     return once(Snapshots(*map(thin, snapshots)))
 
 
+def _once_in_one_pass(picked: Snapshots) -> Snapshots:
+    """Like ``once``, for a small part of a history whose lists should not be decoded twice."""
+    members = spread(picked.members, MEMBER_KEY, _MEMBER_BYTES)
+    return Snapshots(picked.clans.dropDuplicates(SNAPSHOT_KEY), members.dropDuplicates(MEMBER_KEY))
+
+
 def _newest_stamps(clans: DataFrame, time: str) -> DataFrame:
     return clans.groupBy("clan_tag").agg(F.max(time).alias(time))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rosterhouse.model import LEAGUE
 from rosterhouse.operators import partitions
 from rosterhouse.operators.constraints import QualityError
-from rosterhouse.plans import normalize
+from rosterhouse.plans import normalize, snapshots
 from rosterhouse.runtime import checkpoint, literal_rows
-from tests.builders import item, member, snapshots_of
+from tests.builders import clan, item, member, snapshots_of
 from tests.compare import ordered, rows
 
 
@@ -54,3 +54,8 @@ def test_the_first_entry_counts_within_a_row_and_across_rosters(spark, monkeypat
     camps = normalize.player_camp(snapshots_of(spark, players).members)
     expected = [("#P", None), ("#P", 4), ("#Q", 6), ("#Q", 7)]
     assert rows(camps.select("player_id", "level")) == ordered(expected)
+
+
+def test_the_newest_snapshots_lose_their_copies_in_tasks_of_bounded_size(spark, task_counts):
+    raw = snapshots_of(spark, [clan("#A", 0), *(member("#A", 0, f"#{n % 9}") for n in range(10))])
+    assert snapshots.newest(raw).members.count() == 9 and task_counts == [5]
