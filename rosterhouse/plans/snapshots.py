@@ -77,7 +77,8 @@ def newest_rosters(snapshots: Snapshots, *columns: str) -> DataFrame:
 
     The raw history, which is many times their size, is then scanned only once.
     """
-    return checkpoint(newest_members(snapshots).select("clan_tag", "tag", *columns).distinct())
+    members = newest_members(snapshots).select("clan_tag", "tag", *columns)
+    return checkpoint(spread(members, ["clan_tag", "tag"], _MEMBER_BYTES).distinct())
 
 
 def newest(*sources: Snapshots, unique: int = 0) -> Snapshots:

@@ -59,3 +59,9 @@ def test_the_first_entry_counts_within_a_row_and_across_rosters(spark, monkeypat
 def test_the_newest_snapshots_lose_their_copies_in_tasks_of_bounded_size(spark, task_counts):
     raw = snapshots_of(spark, [clan("#A", 0), *(member("#A", 0, f"#{n % 9}") for n in range(10))])
     assert snapshots.newest(raw).members.count() == 9 and task_counts == [5]
+
+
+def test_the_newest_rosters_are_stored_in_parts_of_bounded_size(spark, task_counts):
+    raw = snapshots_of(spark, [clan("#A", 0), *(member("#A", 0, f"#{n % 9}") for n in range(10))])
+    rosters = snapshots.newest_rosters(raw, "troops")
+    assert rosters.count() == 9 and rosters.rdd.getNumPartitions() == 5
