@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _UNCONVERTIBLE = (pa.ArrowException, OSError, ValueError, OverflowError, RecursionError)
+# On a single row, these only take time.
+_PLAIN = {"compression": "none", "use_dictionary": False, "write_statistics": False}
 
 
 def to_parquet(data: Column | str) -> Column:
@@ -52,7 +54,7 @@ def _encoded(data: str | None) -> bytes:
         if not isinstance(payload, dict) or not payload:
             return b""
         sink = pa.BufferOutputStream()
-        parquet.write_table(pa.Table.from_pylist([payload]), sink, store_schema=False)
+        parquet.write_table(pa.Table.from_pylist([payload]), sink, store_schema=False, **_PLAIN)
     except _UNCONVERTIBLE:
         return b""
     return sink.getvalue().to_pybytes()
@@ -64,7 +66,14 @@ def _decoded(content: bytes | None) -> str | None:
         rows = table.slice(0, 1).to_pylist()
     except _UNCONVERTIBLE:
         return None
-    return json.dumps(_finite(rows[0]), default=str) if rows else None
+    return _as_json(rows[0]) if rows else None
+
+
+def _as_json(row: dict) -> str:
+    try:
+        return json.dumps(row, default=str, allow_nan=False)
+    except ValueError:
+        return json.dumps(_finite(row), default=str)
 
 
 def _finite(value: object) -> object:
