@@ -20,7 +20,7 @@ from rosterhouse.operators import scd
 from rosterhouse.operators.conform import row_counts, union_named
 from rosterhouse.operators.joins import broadcast_if_small, join_null_safe
 from rosterhouse.plans import normalize, snapshots
-from rosterhouse.runtime import checkpoint, concurrently
+from rosterhouse.runtime import checkpoint, concurrently, materialize
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.snapshots import Staged
 from rosterhouse.sources.warehouse import Warehouse
@@ -104,10 +104,10 @@ def merge_report(staged: Staged, warehouse: Warehouse) -> DataFrame:
 def load_camps_daily(raw: Snapshots, lake: Lake) -> DataFrame:
     """Upsert the players' item levels as of the end of each crawled day, and return the table.
 
-    The raw snapshots are read once, not once per day.
+    The raw snapshots are read once, not once per day. Repeated rows go when the lists are split.
     """
     columns = ["clan_tag", "tag", *ITEM_LISTS, "run_date", "next_date"]
-    held = checkpoint(snapshots.day_end_members(raw).select(columns).distinct())
+    held = materialize(snapshots.day_end_members(raw).select(columns))
     for day in snapshots.run_dates(raw.clans):
         players = snapshots.day_players(held, day)
         camps = normalize.player_camp(snapshots.day_load(held, day))

@@ -15,7 +15,7 @@ from rosterhouse.functions.times import OPEN_END, utc_date
 from rosterhouse.model import ITEM_LISTS, MEMBER_KEY, SNAPSHOT_KEY, Snapshots
 from rosterhouse.operators.conform import union_all
 from rosterhouse.operators.dedup import drop_copies, greatest_instant, keep_first, keep_last
-from rosterhouse.operators.joins import broadcast_if_small, join_summary
+from rosterhouse.operators.joins import broadcast_if_small
 from rosterhouse.operators.ordering import with_neighbours
 from rosterhouse.operators.partitions import spread
 from rosterhouse.runtime import checkpoint
@@ -210,7 +210,7 @@ def day_load(held: DataFrame, day: date) -> DataFrame:
     For all other players, a load would only repeat the one before.
     """
     holding = held.where((F.col("run_date") <= day) & (F.col("next_date") > day))
-    return join_summary(holding, day_players(held, day), ["tag"], "left_semi")
+    return holding.join(broadcast_if_small(day_players(held, day)), "tag", "left_semi")
 
 
 def thinned(snapshots: Snapshots, keep_all_for: timedelta = timedelta(hours=24)) -> Snapshots:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterhouse.functions import json_values
-from rosterhouse.jobs import metrics
+from rosterhouse.jobs import merge, metrics
 from rosterhouse.model import SNAPSHOT_KEY
 from rosterhouse.operators import joins
 from rosterhouse.operators.dedup import drop_copies
@@ -92,3 +92,17 @@ def test_a_long_history_is_stored_by_the_tasks_that_read_it(spark, lake, monkeyp
     stored, columns = lake.raw.read().members, [*SNAPSHOT_KEY, "tag", "trophies"]
     assert len(stored.inputFiles()) == files
     assert rows(stored.select(columns)) == rows(raw.members.select(columns))
+
+
+def test_daily_loads_hold_no_lists_to_find_repeated_rows(spark, lake, monkeypatch):
+    players = [member("#A", hour, "#P", troops=[item("Hog", hour)]) for hour in (0, 24, 24)]
+    raw = snapshots_of(spark, [clan("#A", 0), clan("#A", 24), *players])
+    compared, distinct = set(), type(raw.members).distinct
+
+    def recording(repeating):
+        compared.update(repeating.columns)
+        return distinct(repeating)
+
+    monkeypatch.setattr(type(raw.members), "distinct", recording)
+    assert rows(merge.load_camps_daily(raw, lake).select("player_id", "level")) == [("#P", 24)]
+    assert "troops" not in compared
