@@ -82,6 +82,13 @@ def upsert_aligned(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     return keep_last(both, keys, ["_is_change"], keep=stored.columns)
 
 
+def overlay_aligned(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``upsert_aligned``, but rows that repeat a key all stay, for constraints to judge."""
+    both = union_all([changes.select(*stored.columns, F.lit(True).alias("_is_change")), stored])
+    marked = both.withColumn("_has_change", F.max("_is_change").over(Window.partitionBy(*keys)))
+    return marked.where("_is_change <=> _has_change").select(stored.columns)
+
+
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose row differs between two states of a table that has one row per key.
 

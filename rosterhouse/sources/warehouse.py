@@ -205,7 +205,7 @@ class Warehouse:
             return scd.apply_history_changes(stored, changes, spec.keys, self._last_id(name))
         if spec.bucket_key and self.stored(name).exists():
             arriving = self.stored(name).aligned(changes.select(spec.schema.names))
-            return scd.upsert_aligned(stored, arriving, spec.keys)
+            return scd.overlay_aligned(stored, arriving, spec.keys)
         return scd.upsert(stored, changes, spec.keys)
 
     def merge(
