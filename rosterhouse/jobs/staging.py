@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterhouse.model import Snapshots
 from rosterhouse.operators.conform import row_counts
-from rosterhouse.operators.joins import broadcast_if_small
+from rosterhouse.operators.joins import sift
 from rosterhouse.plans import normalize, snapshots
 from rosterhouse.sources.lake import Lake
 from rosterhouse.sources.snapshots import Staged
@@ -68,10 +68,10 @@ def stage(newest: Snapshots, lake: Lake, players: DataFrame | None = None) -> St
         return lake.staging.nothing()
     tables = normalize.tables(newest)
     if players is not None:
-        listed, earlier = broadcast_if_small(players), lake.staging.newest().tables
-        members = newest.members.join(listed, "tag", "left_semi")
+        # Both sieves let the same further players slip through, who are then split to no effect.
+        (members, _), earlier = sift(newest.members, players), lake.staging.newest().tables
         for name, split in _PER_PLAYER.items():
-            others = earlier[name].join(listed.toDF("player_id"), "player_id", "left_anti")
+            _, others = sift(earlier[name], players.toDF("player_id"))
             tables[name] = others.unionByName(split(members))
     return lake.staging.write(run, tables)
 

@@ -37,8 +37,10 @@ def clan_stats(
     mean_level = exact_mean(
         F.expr("sum(level * versions)"), F.expr("sum(versions) FILTER (WHERE level IS NOT NULL)")
     )
+    # A clan's members lie in different tasks, so grouping before the shuffle would reduce little.
     levels = (
-        player_camp.join(memberships, "player_id")
+        _join_players(player_camp, memberships)
+        .repartition("clan_tag", "item_id")
         .groupBy("clan_tag", "item_id")
         .agg(
             mean_level.alias("avg_level"),
@@ -69,7 +71,7 @@ def player_activity(
     )
     names = achievement.selectExpr("id AS achievement_id", "name AS achievement_name")
     return (
-        player_achievement.join(players, "player_id")
+        _join_players(player_achievement, players)
         .join(names, "achievement_id")
         .selectExpr(
             "player_id AS player_tag",
@@ -123,6 +125,11 @@ def average_clan_size(clan: DataFrame) -> DataFrame:
     )
 
 
+def _join_players(entries: DataFrame, players: DataFrame) -> DataFrame:
+    """Stream ``entries`` past their players: they are never sorted, nor taken for a small table."""
+    return entries.join(players.hint("shuffle_hash"), "player_id")
+
+
 def _narrowed(mart: DataFrame, village: str | None, troop_type: str | None) -> DataFrame:
     for column, wanted in (("village", village), ("troop_type", troop_type)):
         if wanted is not None:

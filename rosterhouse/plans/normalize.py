@@ -108,11 +108,9 @@ def item(
     """The items that anyone holds, each as its first entry describes it.
 
     An item is its name, so same-named ones of two villages merge unless ``identity`` says more.
-    Hashing first finds each item's leading roster, so that only the entries of those are sorted.
+    Only the entries of the rosters that can lead for some item are sorted.
     """
-    holders = item_entries(members, precedence).select(*identity, *precedence).distinct()
-    leading = broadcast_if_small(keep_first(holders, identity, precedence).select(*precedence))
-    entries = item_entries(members.join(leading, list(precedence), "left_semi"), precedence)
+    entries = item_entries(_leading_holders(members, precedence, identity), precedence)
     order = [*precedence, "tag", "list_number", "position"]
     described = ["name", "type", "village", "max_level"]
     first = keep_first(entries, identity, order, keep=described)
@@ -165,6 +163,33 @@ def candidate_rows(newest: Snapshots) -> dict[str, DataFrame]:
     }
 
 
+def _leading_holders(
+    members: DataFrame, precedence: Sequence[str], identity: Sequence[str]
+) -> DataFrame:
+    """Some of ``members``, among which are all that come first in ``precedence`` for any item.
+
+    Each task names its own first roster per item, so a row per task and item is all that is
+    shuffled. It goes by the rows' places, since Spark would sort all entries to compare text.
+    """
+    roster = F.xxhash64(*precedence)
+    held = members.select(*precedence, *(_chained(ITEM_LISTS, field) for field in identity))
+    placed = held.sortWithinPartitions(*precedence).select(
+        F.spark_partition_id().alias("_task"),
+        F.monotonically_increasing_id().alias("_place"),
+        roster.alias("_roster"),
+        *identity,
+    )
+    entries = placed.select("_task", "_place", "_roster", F.inline(F.arrays_zip(*identity)))
+    first = entries.groupBy("_task", *identity).agg(F.min_by("_roster", "_place").alias("_roster"))
+    leading = broadcast_if_small(first.select("_roster"))
+    return members.join(leading, roster == F.col("_roster"), "left_semi")
+
+
+def _chained(lists: Sequence[str], field: str) -> Column:
+    """One ``field`` of all entries of ``lists``. The entries' other fields are not read."""
+    return F.concat(*(F.coalesce(f"{name}.{field}", F.array()) for name in lists)).alias(field)
+
+
 def _first_entries(
     members: DataFrame,
     lists: Sequence[str],
@@ -178,12 +203,9 @@ def _first_entries(
     very long lists, are sorted and shuffled.
     """
 
-    def chained(field: str) -> Column:
-        return F.concat(*(F.coalesce(f"{name}.{field}", F.array()) for name in lists)).alias(field)
-
     def entries(rows: DataFrame) -> DataFrame:
         return (
-            rows.select("tag", *precedence, *map(chained, [*identity, value]))
+            rows.select("tag", *precedence, *(_chained(lists, f) for f in [*identity, value]))
             .select("tag", *precedence, F.arrays_zip(*identity).alias("_all"), value)
             .select("*", F.posexplode_outer("_all").alias("position", "_own"))
             .withColumn(value, F.get(value, "position"))
@@ -192,7 +214,7 @@ def _first_entries(
         )
 
     shared, alone = sift_repeated(members, ["tag"])
-    is_short = F.size(chained("name")) <= _LONGEST_SEARCHED
+    is_short = F.size(_chained(lists, "name")) <= _LONGEST_SEARCHED
     settled = entries(alone.where(is_short)).where("array_position(_all, _own) = position + 1")
     rivals = entries(shared.unionByName(alone.where(~is_short)))
     first = keep_first(rivals, ["tag", *identity], [*precedence, "position"], keep=[value])

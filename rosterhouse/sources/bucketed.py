@@ -73,9 +73,12 @@ class BucketedTable(StoredTable):
         if label is not None and base.label == label:
             return
         folder = f"{self.versions.new_folder(base)}-of-{count}"
-        writer = rows.withColumn("bucket", self._bucket(count)).write.partitionBy("bucket")
+        # A sort is fast only if its first column tells rows apart. ``sortBy`` would put the bucket
+        # first, which is the same for all rows of a task.
+        ordered = rows.sortWithinPartitions(*self._order)
+        writer = ordered.withColumn("bucket", self._bucket(count)).write.partitionBy("bucket")
         with self._catalog_entry() as name:
-            writer.bucketBy(count, self.key).sortBy(*self._order).saveAsTable(
+            writer.bucketBy(count, self.key).saveAsTable(
                 name, format="parquet", path=f"{self.path}/{folder}"
             )
         names = Files(self.spark).subfolders(f"{self.path}/{folder}")

@@ -22,7 +22,7 @@ from rosterhouse.sources.tables import HistoryTable, Table, Versions
 
 # Beyond a week of hourly merges, their changes are no cheaper to go through than the tables.
 _LONGEST_BACKLOG = 168
-# What a key with a hashed name in it takes while it is counted.
+# The most that a key takes while it is counted.
 _KEY_BYTES = 200
 
 
@@ -306,14 +306,22 @@ def _table(spark: SparkSession, path: str, spec: TableSpec) -> Table | BucketedT
 
 
 def _checked_change_types(changes: DataFrame, spec: TableSpec) -> set[str]:
-    """The types that occur among ``changes``, provided that these keep the table's key."""
+    """The types that occur among ``changes``, provided that these keep the table's key.
+
+    Keys are long, so their digests are counted. Only keys that this leaves in doubt are compared.
+    """
     key = [*spec.keys, "start_date"] if spec.keeps_history else list(spec.keys)
-    required = [name for name in key if name not in spec.nullable_keys]
-    rules = {"primary_key": F.col("count") > 1} | {f"not_null_{n}": F.isnull(n) for n in required}
-    keys = spread(changes.select("change_type", *key), key, _KEY_BYTES)
-    per_key = keys.groupBy("change_type", *key).count()
-    found = per_key.groupBy("change_type").agg(*(F.count_if(c).alias(r) for r, c in rules.items()))
-    types = found.collect()
-    if broken := {rule: n for rule in rules if (n := sum(row[rule] for row in types))}:
-        raise constraints.QualityError(spec.name, broken)
-    return {row.change_type for row in types}
+    nulls = {f"not_null_{n}": F.isnull(n) for n in key if n not in spec.nullable_keys}
+    keys = changes.select("change_type", *key, F.xxhash64(*key).alias("_digest"))
+    lacking = F.array_contains(F.array(*nulls.values()), True).alias("_lacking")
+    digests = spread(keys.select("change_type", "_digest", lacking), ["_digest"], _KEY_BYTES)
+    counts, in_doubt = digests.groupBy(digests.columns).count(), F.expr("count > 1 OR _lacking")
+    doubts = dict(counts.groupBy("change_type").agg(F.count_if(in_doubt)).collect())
+    if any(doubts.values()):
+        suspects = keys.join(counts.where(in_doubt).hint("merge"), "_digest", "left_semi")
+        per_key = suspects.groupBy("change_type", "_digest", *key).count()
+        rules = {"primary_key": F.col("count") > 1} | nulls
+        found = per_key.agg(*(F.count_if(c).alias(rule) for rule, c in rules.items())).first()
+        if broken := {rule: n for rule, n in found.asDict().items() if n}:
+            raise constraints.QualityError(spec.name, broken)
+    return set(doubts)
