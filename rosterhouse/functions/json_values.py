@@ -5,6 +5,7 @@ Spark's JSON readers coerce: the number 123 reads as the string "123", and ``tru
 Absent, null and mistyped values are all null.
 """
 
+import re
 import secrets
 from collections.abc import Mapping
 
@@ -26,6 +27,8 @@ _NEXT_FRAGILE_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,19}+(?![\d.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+(?:[,\]}]|\z))"
 )
+# The types that a cast leaves as they are, with what the schema of a variant calls them.
+_VARIANT_NAMES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}
 
 
 def parse(text: Column | str, as_written: bool | Column = False) -> Column:
@@ -138,14 +141,24 @@ def as_integer(value: Column, width: T.DataType | str = "int", or_digits: bool =
 
 
 def as_type(
-    value: Column, data_type: T.DataType, renamed: Mapping[str, str] | None = None
+    value: Column,
+    data_type: T.DataType,
+    renamed: Mapping[str, str] | None = None,
+    is_fragile: Column | None = None,
 ) -> Column:
     """A value of any nested type. ``renamed`` maps struct fields to JSON keys spelt otherwise.
 
     The value is taken apart in one pass, since every lookup in a variant copies what it finds.
+    If ``has_fragile_numbers`` is given as ``is_fragile``, a list of flat objects is checked as a
+    whole, and only one that may hold a mistyped value is read value by value.
     """
     keys = renamed or {}
-    return _typed(value.try_cast(_outline(data_type, keys)), data_type, keys)
+    by_value = _typed(value.try_cast(_outline(data_type, keys)), data_type, keys)
+    if is_fragile is None or not _lists_flat_objects(data_type):
+        return by_value
+    sent = [T.StructField(keys.get(f.name, f.name), f.dataType) for f in data_type.elementType]
+    whole = value.try_cast(T.ArrayType(T.StructType(sent))).cast(data_type.toNullable())
+    return F.when(~is_fragile & _lists_only(value, sent), whole).otherwise(by_value)
 
 
 def equals(value: Column, expected: Scalar) -> Column:
@@ -179,6 +192,25 @@ def decode(text: Column | str, data_type: T.DataType) -> Column:
     return F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), holder)["value"]
 
 
+def _lists_flat_objects(data_type: T.DataType) -> bool:
+    match data_type:
+        case T.ArrayType(elementType=T.StructType() as entry):
+            return all(f.dataType.simpleString() in _VARIANT_NAMES for f in entry)
+    return False
+
+
+def _lists_only(value: Column, members: list[T.StructField]) -> Column:
+    """Whether the value surely lists objects whose ``members`` are well typed, null or absent.
+
+    The schema of a list may merge keys that differ in case, so any spelling counts against it.
+    """
+    mistyped = "|".join(
+        f"(?iu:{re.escape(f.name)})`?: (?!{_VARIANT_NAMES[f.dataType.simpleString()]}|VOID)"
+        for f in members
+    )
+    return F.schema_of_variant(value).rlike(f"(?s)^ARRAY<OBJECT(?!.*[< `](?:{mistyped}))")
+
+
 def _outline(data_type: T.DataType, keys: Mapping[str, str]) -> T.DataType:
     """The lists and objects of ``data_type``, under their JSON keys and with variants as leaves."""
     match data_type:

@@ -221,7 +221,7 @@ def to_snapshots(crawled: DataFrame) -> Snapshots:
         if field.name in own_columns:
             return F.col(field.name)
         sent = F.col("fields")[PAYLOAD_KEYS.get(field.name, field.name)]
-        return js.as_type(sent, field.dataType, PAYLOAD_KEYS).alias(field.name)
+        return js.as_type(sent, field.dataType, PAYLOAD_KEYS, F.col("is_fragile")).alias(field.name)
 
     def typed(kind: str, schema: StructType) -> DataFrame:
         rows = crawled.where(F.col("kind") == kind)
